@@ -6,41 +6,44 @@ gives other values. These draws hash a seed together with the row's identity ins
 
 from staffgauge.functions.expressions import literal
 
+# A number, or an expression for one. Draws of different numbers from one ticket are independent.
+Draw = int | str
+
 
 def ticket(seed: int, purpose: str, *keys: str) -> str:
     """64 random bits for a row. A single ``BIGINT`` key maps to its bits without collisions."""
     return f"xxhash64({seed}L, {literal(purpose)}, {', '.join(keys)})"
 
 
-def uniform(row_ticket: str, name: str) -> str:
-    """A draw strictly between 0 and 1. Draws of different names are independent."""
-    bits = f"shiftrightunsigned(xxhash64({row_ticket}, {literal(name)}), 12)"
-    return f"(({bits} + 0.5D) * {2.0**-52}D)"
+def uniform(row_ticket: str, draw: Draw) -> str:
+    """A draw strictly between 0 and 1."""
+    return f"((shiftrightunsigned(xxhash64({row_ticket}, {draw}), 12) + 0.5D) * {2.0**-52}D)"
 
 
-def between(row_ticket: str, name: str, low: float, high: float) -> str:
+def between(row_ticket: str, draw: Draw, low: float, high: float) -> str:
     """A uniform draw between two bounds."""
-    return f"({low}D + {high - low}D * {uniform(row_ticket, name)})"
+    return f"({low}D + {high - low}D * {uniform(row_ticket, draw)})"
 
 
-def position(row_ticket: str, name: str, count: str) -> str:
+def position(row_ticket: str, draw: Draw, count: str) -> str:
     """A whole number from 1 to ``count``, each equally likely."""
-    return f"(1 + pmod(xxhash64({row_ticket}, {literal(name)}), {count}))"
-
-
-def _cosine(row_ticket: str, name: str) -> str:
-    return f"cos(pi() * {uniform(row_ticket, f'{name} angle')})"
+    return f"(1 + pmod(xxhash64({row_ticket}, {draw}), {count}))"
 
 
-def normal(row_ticket: str, name: str) -> str:
+def normal(row_ticket: str, draw: Draw) -> str:
     """A standard normal draw (Box and Muller, 1958)."""
-    return f"(sqrt(-2 * ln({uniform(row_ticket, name)})) * {_cosine(row_ticket, name)})"
+    return f"(sqrt(-2 * ln({uniform(row_ticket, draw)})) * {_cosine(row_ticket, draw)})"
 
 
-def symmetric_beta(row_ticket: str, name: str, shape: float) -> str:
+def symmetric_beta(row_ticket: str, draw: Draw, shape: float) -> str:
     """A Beta(shape, shape) draw without rejection.
 
     See Devroye, "Random variate generation in one line of code", 1996.
     """
-    radius = f"sqrt(pow({uniform(row_ticket, name)}, {-1 / shape}D) - 1)"
-    return f"((1 + sin(atan({radius} * {_cosine(row_ticket, name)}))) / 2)"
+    radius = f"sqrt(pow({uniform(row_ticket, draw)}, {-1 / shape}D) - 1)"
+    return f"((1 + sin(atan({radius} * {_cosine(row_ticket, draw)}))) / 2)"
+
+
+def _cosine(row_ticket: str, draw: Draw) -> str:
+    """The cosine of a random angle that is independent of the same draw's uniform value."""
+    return f"cos(pi() * {uniform(f'~{row_ticket}', draw)})"

@@ -51,6 +51,11 @@ def relabel(code: str, labels: Mapping[str, str], default: str | None = None) ->
     return choose(code, branches, "NULL" if default is None else literal(default))
 
 
+def let(name: str, value: str, body: str) -> str:
+    """``body`` with ``value`` computed once as ``name``, even where a lambda uses it repeatedly."""
+    return f"get(transform(array({value}), {name} -> {body}), 0)"
+
+
 def record(**fields: str) -> str:
     """A struct of the named expressions."""
     return f"struct({', '.join(f'{value} AS `{name}`' for name, value in fields.items())})"

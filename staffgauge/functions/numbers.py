@@ -13,8 +13,11 @@ def is_finite(value: str) -> str:
 
 
 def finite(value: str) -> str:
-    """The value, or null if it is NaN or infinite."""
-    return f"if({is_finite(value)}, {value}, NULL)"
+    """The value, or null if it is NaN or infinite.
+
+    Zero times infinity is NaN. Unlike a test and a branch, this lets Spark compute the value once.
+    """
+    return f"nanvl(({value}) + 0 * ({value}), NULL)"
 
 
 def ratio(numerator: str, denominator: str) -> str:

@@ -1,6 +1,6 @@
 """What all families share: settings, examples, the training history and early stopping."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple, Protocol
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from staffgauge.domain import SEED
 from staffgauge.functions.expressions import one_of
-from staffgauge.operators.feature_sets import FeatureSets, feature_columns
+from staffgauge.operators.feature_sets import FeatureSets, as_matrix
 
 
 @dataclass(frozen=True)
@@ -24,8 +24,8 @@ class TrainSettings:
     weight_decay: float = 1e-4
     hidden_width: int = 128
     dropout: float = 0.3
-    learning_rate: float = 1e-3
-    batch_size: int = 32
+    learning_rate: float = 3e-3
+    batch_size: int = 64
     shards: int | None = None
 
     def __post_init__(self):
@@ -43,10 +43,15 @@ class Examples:
     features: FeatureSets
     by: str
 
-    def of(self, *splits: str) -> DataFrame:
+    @property
+    def identity(self) -> list[str]:
+        """The columns that tell rows apart even where their features are equal."""
+        return [column for column in self.rows.columns if column not in ("headcount", "vector")]
+
+    def of(self, *splits: str, also: Sequence[str] = ()) -> DataFrame:
         """The rows of some splits with only what fitting needs, their data set as ``dataset``."""
-        chosen, columns = self.rows.where(one_of("split", splits)), feature_columns(self.features)
-        return chosen.selectExpr(f"{self.by} AS dataset", "split", "headcount", *columns)
+        chosen = self.rows.where(one_of("split", splits))
+        return chosen.selectExpr(f"{self.by} AS dataset", "split", "headcount", "vector", *also)
 
 
 class Round(NamedTuple):
@@ -135,16 +140,12 @@ class Fit(NamedTuple):
     history: History
 
 
-def as_matrices(
-    batch: pa.RecordBatch, features: FeatureSets, split: str
-) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+def as_matrices(batch: pa.RecordBatch, split: str) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
     """Each data set's features and headcounts in a batch of :meth:`Examples.of`."""
     in_split = pc.equal(batch["split"], split)
-    for dataset, columns in features.items():
+    for dataset in batch["dataset"].filter(in_split).unique().to_pylist():
         own = batch.filter(pc.and_(in_split, pc.equal(batch["dataset"], dataset)))
-        if own.num_rows:
-            matrix = np.column_stack([own[column].to_numpy() for column in columns])
-            yield dataset, matrix, own["headcount"].to_numpy()
+        yield dataset, as_matrix(own["vector"]), own["headcount"].to_numpy()
 
 
 def error_sums(headcounts: np.ndarray, predictions: np.ndarray) -> np.ndarray:

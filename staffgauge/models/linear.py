@@ -64,23 +64,22 @@ def fit_linear(
     examples: Examples, families: Sequence[str], settings: TrainSettings
 ) -> dict[Run, Fit]:
     """Fit ``ridge`` or ``splines`` or both to every data set."""
-    features = examples.features
 
     def cross_products(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
         for batch in batches:
-            for dataset, matrix, headcounts in as_matrices(batch, features, "train"):
+            for dataset, matrix, headcounts in as_matrices(batch, "train"):
                 for family in families:
                     columns = np.column_stack([_terms(matrix, KNOTS[family]), headcounts])
                     yield Run(dataset, family).name, columns.T @ columns
 
     sums = sum_by_name(examples.of("train"), cross_products)
-    runs = [Run(dataset, family) for dataset in features for family in families]
+    runs = [Run(dataset, family) for dataset in examples.features for family in families]
     moments = {run.name: _moments(sums[run.name]) for run in runs}
     paths = {run.name: _solve(moments[run.name], run.family, settings) for run in runs}
 
     def errors_per_round(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
         for batch in batches:
-            for dataset, matrix, headcounts in as_matrices(batch, features, "validation"):
+            for dataset, matrix, headcounts in as_matrices(batch, "validation"):
                 for family in families:
                     name = Run(dataset, family).name
                     per_round = paths[name] @ _terms(matrix, KNOTS[family]).T

@@ -17,6 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from staffgauge.functions.draws import ticket
+from staffgauge.functions.expressions import named, with_columns
 from staffgauge.models.fitting import (
     Examples,
     Fit,
@@ -30,7 +31,6 @@ from staffgauge.models.fitting import (
 )
 from staffgauge.models.layers import Chain, build_layers
 from staffgauge.models.partial_sums import sum_by_name
-from staffgauge.operators.feature_sets import FeatureSets, feature_columns
 from staffgauge.storage import materialize
 
 # A shard needs enough rows per data set for a useful number of steps, but not so many that it
@@ -110,16 +110,20 @@ def fit_networks(
     examples: Examples, families: Sequence[str], settings: TrainSettings
 ) -> dict[Run, Fit]:
     """Fit any of ``mlp``, ``resnet`` and ``attention`` to every data set."""
-    shards, shard_count = _sharded(examples, settings)
+    figures = named(rows="count(*)", mean="avg(headcount)")
+    datasets = examples.of("train").groupBy("dataset").agg(*figures).collect()
+    cores = examples.rows.sparkSession.sparkContext.defaultParallelism
+    shard_count = settings.shards or _shard_count(max(one.rows for one in datasets), cores)
+    shards = _deal_out(examples, shard_count, settings.seed)
     runs = {
-        Run(dataset, family): _untrained(family, len(own), settings)
-        for dataset, own in examples.features.items()
+        Run(dataset, family): _untrained(family, len(examples.features[dataset]), mean, settings)
+        for dataset, _, mean in sorted(datasets)
         for family in families
     }
     running = dict(runs)
     for epoch in count():
         starts = {run: (progress.network, progress.rate) for run, progress in running.items()}
-        work = partial(_epoch_on_shard, examples.features, starts, settings, epoch)
+        work = partial(_epoch_on_shard, starts, settings, epoch)
         sums = sum_by_name(shards, work, shard_count)
         for run, progress in running.items():
             if epoch:
@@ -130,35 +134,29 @@ def fit_networks(
             return {run: Fit(progress.best, progress.history) for run, progress in runs.items()}
 
 
-def _untrained(architecture: str, inputs: int, settings: TrainSettings) -> _Progress:
+def _untrained(architecture: str, inputs: int, mean: float, settings: TrainSettings) -> _Progress:
+    """Random weights around an output bias of the mean headcount, which saves the first epochs."""
     shape = (architecture, inputs, settings.hidden_width, settings.dropout)
     weights = build_layers(*shape).initial(np.random.default_rng(settings.seed))
+    weights[-1] = mean
     return _Progress(Network(*shape, weights.astype(np.float32)), settings.learning_rate)
 
 
-def _sharded(examples: Examples, settings: TrainSettings) -> tuple[DataFrame, int]:
-    """The train and validation rows, dealt out at random and stored, and the number of shards."""
-    rows = examples.of("train", "validation")
-    shards = settings.shards
-    if not shards:
-        size = rows.count() / len(examples.features)
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        shards = max(2, min(cores, int(size / MIN_SHARD_ROWS)), math.ceil(size / MAX_SHARD_ROWS))
+def _shard_count(rows: int, cores: int) -> int:
+    return max(2, min(cores, math.ceil(rows / MIN_SHARD_ROWS)), math.ceil(rows / MAX_SHARD_ROWS))
+
+
+def _deal_out(examples: Examples, shards: int, seed: int) -> DataFrame:
+    """Store the train and validation rows in random shards, in random order."""
+    own = ticket(seed, "shard", *examples.identity)
+    rows = examples.of("train", "validation", also=[f"{own} AS ticket"])
     # Single precision halves what every epoch hands to its tasks.
-    singles = {column: f"float({column})" for column in feature_columns(examples.features)}
-    dealt = rows.selectExpr(
-        "dataset",
-        "split",
-        "headcount",
-        *(f"{single} AS {column}" for column, single in singles.items()),
-        f"{ticket(settings.seed, 'shard', *singles.values())} AS ticket",
-    )
-    shuffled = dealt.repartition(shards, "ticket").sortWithinPartitions("ticket", "headcount")
-    return materialize(shuffled.drop("ticket")), shards
+    singles = with_columns(rows, vector="cast(vector AS ARRAY<FLOAT>)")
+    shuffled = singles.repartition(shards, "ticket").sortWithinPartitions("ticket")
+    return materialize(shuffled.drop("ticket"))
 
 
 def _epoch_on_shard(
-    features: FeatureSets,
     starts: dict[Run, tuple[Network, float]],
     settings: TrainSettings,
     epoch: int,
@@ -168,11 +166,11 @@ def _epoch_on_shard(
     seed = [settings.seed, epoch, TaskContext.get().partitionId()]
     learners = {run: _Learner(*start, settings, seed) for run, start in starts.items()}
     for batch in batches:
-        for dataset, matrix, headcounts in as_matrices(batch, features, "validation"):
+        for dataset, matrix, headcounts in as_matrices(batch, "validation"):
             for run, (network, _) in starts.items():
                 if run.dataset == dataset:
                     yield f"{run.name} validation", error_sums(headcounts, network.predict(matrix))
-        for dataset, matrix, headcounts in as_matrices(batch, features, "train"):
+        for dataset, matrix, headcounts in as_matrices(batch, "train"):
             for run, learner in learners.items():
                 if run.dataset == dataset:
                     learner.learn(matrix, headcounts.astype(np.float32))
@@ -204,8 +202,8 @@ class _Learner:
 
     def weighted_result(self) -> np.ndarray:
         """The rows seen, their squared error, and the weights times the rows."""
-        weighted = self.weights.astype(np.float64) * self.rows
-        return np.concatenate([[self.rows, self.squared_error], weighted])
+        totals = np.array([self.rows, self.squared_error], np.float32)
+        return np.concatenate([totals, self.weights * self.rows])
 
     def _step(self) -> None:
         self.steps += 1

@@ -7,10 +7,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from staffgauge.functions.expressions import with_columns
+
 # No task, and not the final collection either, takes in more partial sums of an array than this.
 FAN_IN = 32
 
-_SCHEMA = "name STRING, sums ARRAY<DOUBLE>"
+_SCHEMA = "name STRING, kind STRING, content BINARY"
 
 Summands = Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[str, np.ndarray]]]
 
@@ -33,7 +35,7 @@ def sum_by_name(
         partial = partial.selectExpr("*", "spark_partition_id() AS branch")
     while partitions > fan_in:
         partitions = math.ceil(partitions / fan_in)
-        grouped = partial.selectExpr("name", "sums", f"branch % {partitions} AS branch")
+        grouped = with_columns(partial, branch=f"branch % {partitions}")
         partial = grouped.groupBy("name", "branch").applyInArrow(_merged, f"{_SCHEMA}, branch INT")
     return _added(_unpacked(partial.toArrow()))
 
@@ -50,9 +52,9 @@ def _added(arrays: Iterable[tuple[str, np.ndarray]]) -> dict[str, np.ndarray]:
 
 
 def _packed(sums: dict[str, np.ndarray]) -> pa.Table:
-    values = pa.array(list(sums.values()), pa.list_(pa.float64()))
-    return pa.table({"name": pa.array(list(sums), pa.string()), "sums": values})
+    rows = [{"name": n, "kind": a.dtype.str, "content": a.tobytes()} for n, a in sums.items()]
+    return pa.Table.from_pylist(rows)
 
 
 def _unpacked(table: pa.Table) -> Iterator[tuple[str, np.ndarray]]:
-    return zip(table["name"].to_pylist(), (cell.values.to_numpy() for cell in table["sums"]))
+    return ((row["name"], np.frombuffer(row["content"], row["kind"])) for row in table.to_pylist())

@@ -10,19 +10,28 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffgauge.functions.expressions import choose, literal, named, one_of, relabel, text_array
+from staffgauge.functions.expressions import (
+    choose,
+    let,
+    literal,
+    named,
+    one_of,
+    record,
+    relabel,
+    text_array,
+)
 from staffgauge.functions.numbers import finite
 from staffgauge.functions.ratings import whole_norm
 from staffgauge.models.fitting import Regressor
 from staffgauge.models.norm_model import NormModel
 from staffgauge.models.trees import Trees
 from staffgauge.operators.cleaning import clean
-from staffgauge.operators.feature_sets import feature_columns
+from staffgauge.operators.feature_sets import as_matrix, pack, per_dataset
 from staffgauge.operators.scaling import standardize
 
 
 def score(rows: DataFrame, models: Sequence[NormModel], by: str = "profession") -> DataFrame:
-    """Replace the unscaled features of each row by a ``family`` and its ``prediction``.
+    """Replace each row's cleaned, unscaled ``vector`` by a ``family`` and its ``prediction``.
 
     A row comes once for each model of its data set, or once with nulls if there is none.
     """
@@ -30,10 +39,11 @@ def score(rows: DataFrame, models: Sequence[NormModel], by: str = "profession")
 
 
 def score_inputs(inputs: DataFrame, models: Sequence[NormModel]) -> DataFrame:
-    """Score raw model inputs, cleaning and splitting them as each model's training did."""
+    """Score raw feature columns, cleaning and splitting them as each model's training did."""
+    bounds = {model.run.name: model.bounds for model in models}
     splits = choose("model", {model.run.name: model.split.expression for model in models})
     paired = _paired(inputs, models, "profession").where("model IS NOT NULL")
-    cleaned = clean(paired, {model.run.name: model.bounds for model in models}, "model")
+    cleaned = clean(pack(paired, bounds, "model"), bounds, "model")
     return _predict(cleaned.selectExpr("*", f"{splits} AS split"), models)
 
 
@@ -43,23 +53,16 @@ def score_requests(requests: DataFrame, models: Sequence[NormModel]) -> DataFram
     The last entry of a name counts. A feature without a finite amount is 0 before scaling.
     """
     features = {model.run.dataset: model.features for model in models}
+    wanted = per_dataset("profession", features, "ARRAY<STRING>")
     others = [column for column in requests.columns if column != "features"]
-    listed = requests.selectExpr(
-        *others, "reverse(features.feature) AS names", "reverse(features.amount) AS amounts"
-    )
-    columns = feature_columns(features)
-    found = listed.selectExpr(
-        *others,
-        *(f"get(amounts, int(array_position(names, {literal(c)})) - 1) AS {c}" for c in columns),
-    )
-    given = {
-        name: " + ".join(f"int({finite(feature)} IS NOT NULL)" for feature in own)
-        for name, own in features.items()
-    }
-    complete = found.selectExpr(
+    amount = "get(listed.amounts, int(array_position(listed.names, name)) - 1)"
+    last_first = record(names="reverse(features.feature)", amounts="reverse(features.amount)")
+    found = let("listed", last_first, f"transform({wanted}, name -> {amount})")
+    given = requests.selectExpr(*others, f"transform({found}, x -> {finite('x')}) AS given")
+    complete = given.selectExpr(
         *others,
-        f"{choose('profession', given)} AS features_given",
-        *(f"nvl({finite(column)}, 0D) AS {column}" for column in columns),
+        "size(array_compact(given)) AS features_given",
+        "transform(given, amount -> nvl(amount, 0D)) AS vector",
     )
     return score(complete, models).drop("family").select("*", *named(norm=whole_norm("prediction")))
 
@@ -74,32 +77,23 @@ def _paired(rows: DataFrame, models: Sequence[NormModel], by: str) -> DataFrame:
 
 def _predict(paired: DataFrame, models: Sequence[NormModel]) -> DataFrame:
     """Tree models score their own rows on the JVM; all others share one vectorized function."""
-    scaling = {model.run.name: model.scales for model in models}
-    scaled, columns = standardize(paired, scaling, "model"), feature_columns(scaling)
-    trees = {model.run.name: model for model in models if isinstance(model.regressor, Trees)}
-    parts = [
-        model.regressor.transform(scaled.where(f"model = {literal(name)}"), model.features)
-        for name, model in trees.items()
-    ]
-    others = {
-        model.run.name: (model.regressor, [columns.index(feature) for feature in model.features])
-        for model in models
-        if model.run.name not in trees
-    }
+    scaled = standardize(paired, {model.run.name: model.scales for model in models}, "model")
+    others = {model.run.name: model.regressor for model in models}
+    trees = {name: others.pop(name) for name in list(others) if isinstance(others[name], Trees)}
+    parts = [trees[name].transform(scaled.where(f"model = {literal(name)}")) for name in trees]
     predict = F.arrow_udf(partial(_predict_batch, others), "double", F.ArrowUDFType.SCALAR)
     rest = scaled.where(f"model IS NULL OR NOT {one_of('model', trees)}")
-    parts.append(rest.withColumn("prediction", predict("model", *columns)))
+    parts.append(rest.withColumn("prediction", predict("model", "vector")))
     family = relabel("model", {model.run.name: model.run.family for model in models})
-    kept = (column for column in paired.columns if column not in {"model", *columns})
+    kept = (column for column in paired.columns if column not in ("model", "vector"))
     return reduce(DataFrame.union, parts).selectExpr(*kept, f"{family} AS family", "prediction")
 
 
 def _predict_batch(
-    regressors: Mapping[str, tuple[Regressor, list[int]]], model: pa.Array, *columns: pa.Array
+    regressors: Mapping[str, Regressor], models: pa.Array, vectors: pa.Array
 ) -> pa.Array:
-    matrix = np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
-    predictions, unscored = np.zeros(len(model)), np.ones(len(model), bool)
-    for name, (regressor, places) in regressors.items():
-        own = pc.indices_nonzero(pc.equal(model, name)).to_numpy()
-        predictions[own], unscored[own] = regressor.predict(matrix[np.ix_(own, places)]), False
-    return pa.array(predictions, mask=unscored)
+    predictions = np.zeros(len(models))
+    for name in models.drop_null().unique().to_pylist():
+        own = pc.indices_nonzero(pc.equal(models, name))
+        predictions[own] = regressors[name].predict(as_matrix(vectors.take(own)))
+    return pc.if_else(models.is_valid(), predictions, None)

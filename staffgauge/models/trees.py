@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
     GBTRegressionModel,
     GBTRegressor,
@@ -18,7 +18,7 @@ from staffgauge.functions.metrics import headcount_metrics
 from staffgauge.models.fitting import Examples, Fit, History, Round, Run, TrainSettings
 from staffgauge.session import side_by_side
 
-FOREST = {"numTrees": 30, "maxDepth": 7, "minInstancesPerNode": 5, "maxBins": 64}
+FOREST = {"numTrees": 20, "maxDepth": 6, "minInstancesPerNode": 5, "maxBins": 64}
 BOOSTING = {"stepSize": 0.1, "maxDepth": 3, "minInstancesPerNode": 5, "maxBins": 64}
 
 _COLUMNS = {"featuresCol": "_vector", "labelCol": "headcount"}
@@ -37,9 +37,9 @@ class Trees:
         """The number of nodes in all trees."""
         return self.ensemble.totalNumNodes
 
-    def transform(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``."""
-        return self.ensemble.transform(_assembled(rows, features)).drop("_vector")
+        return self.ensemble.transform(_with_ml_vector(rows)).drop("_vector")
 
     def save(self, folder: str) -> dict:
         """Write the trees into ``folder`` in MLlib's own format."""
@@ -60,8 +60,7 @@ def fit_trees(
 
     def fit(run: Run) -> Fit:
         own = rows.where(f"dataset = {literal(run.dataset)}")
-        assembled = _assembled(own, examples.features[run.dataset])
-        vectors = assembled.select("split", "headcount", "_vector").persist()
+        vectors = _with_ml_vector(own).select("split", "headcount", "_vector").persist()
         try:
             return (_fit_forest if run.family == "forest" else _fit_boosted)(vectors, settings)
         finally:
@@ -71,8 +70,8 @@ def fit_trees(
     return dict(zip(runs, side_by_side(rows.sparkSession, (partial(fit, run) for run in runs))))
 
 
-def _assembled(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol="_vector").transform(rows)
+def _with_ml_vector(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_vector", array_to_vector("vector"))
 
 
 def _fit_forest(vectors: DataFrame, settings: TrainSettings) -> Fit:

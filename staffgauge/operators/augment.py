@@ -14,13 +14,8 @@ from pyspark.sql import DataFrame
 
 from staffgauge.domain import SEED, require_known
 from staffgauge.functions import draws
-from staffgauge.functions.expressions import choose, text_array, with_columns
-from staffgauge.operators.feature_sets import (
-    FeatureSets,
-    feature_columns,
-    replace_columns,
-    with_fitted,
-)
+from staffgauge.functions.expressions import text_array, with_columns
+from staffgauge.operators.feature_sets import FeatureSets, per_dataset, per_feature
 from staffgauge.operators.neighbours import NEIGHBOURS, nearest_neighbours
 from staffgauge.operators.ranking import number_rows
 from staffgauge.operators.scaling import fit_scaling
@@ -32,6 +27,9 @@ DEFAULT_METHODS = METHODS[:3]
 # Added to every deviation, so that even a constant feature gets a trace of noise.
 _DEVIATION_FLOOR = 1e-8
 
+# Numbers of the draws that a sample makes once. Its cells use the numbers from 0 up.
+_PARENT, _PARTNER, _WEIGHT = -1, -2, -3
+
 
 @dataclass(frozen=True)
 class AugmentSettings:
@@ -56,72 +54,64 @@ class Augmenter:
     """Makes synthetic rows from cleaned districts, separately for each profession.
 
     Each drawing method takes the number of rows wanted per profession and returns them with
-    ``sample_no``, the codes of their parents, ``headcount`` and the features.
+    ``sample_no``, the codes of their parents, ``headcount`` and ``vector``.
     """
 
-    def __init__(
-        self, parents: DataFrame, features: FeatureSets, settings: AugmentSettings | None = None
-    ):
-        self._features = features
-        self._settings = settings or AugmentSettings()
-        used = set(feature_columns(features))
-        self._values = ["headcount", *filter(used.__contains__, parents.columns)]
-        self._parents = parents.selectExpr("profession", "ilce_kod", *self._values)
-        self._numbered, self.sizes = number_rows(self._parents, ["ilce_kod"], within="profession")
+    def __init__(self, parents: DataFrame, features: FeatureSets, settings: AugmentSettings):
+        self.features = features
+        self._settings = settings
+        districts = parents.selectExpr("profession", "ilce_kod", "headcount", "vector")
+        self._numbered, self.sizes = number_rows(districts, ["ilce_kod"], within="profession")
 
     def noise(self, counts: Mapping[str, int]) -> DataFrame:
         """Random districts plus Gaussian noise in proportion to each column's deviation."""
-        noisy_columns = {name: ["headcount", *own] for name, own in self._features.items()}
-        deviations = fit_scaling(self._numbered, noisy_columns)
-        rows, figures = with_fitted(self._with_parents(counts, "noise"), deviations, "profession")
-
-        def noisy(column: str) -> str:
-            settings, (_, deviation) = self._settings, figures[column]
-            level = settings.headcount_noise if column == "headcount" else settings.feature_noise
-            spread = f"{level}D * ({deviation} + {_DEVIATION_FLOOR}D)"
-            return f"parent.{column} + {spread} * {draws.normal('ticket', column)}"
-
-        return self._finish(rows, {column: noisy(column) for column in self._values})
+        settings = self._settings
+        cells = {name: ["headcount", *own] for name, own in self.features.items()}
+        districts = self._as("parent", "row_no").selectExpr("profession", "parent.cells AS vector")
+        scales = per_feature("profession", fit_scaling(districts, cells), "deviation")
+        level = f"if(place = 0, {settings.headcount_noise}D, {settings.feature_noise}D)"
+        spread = f"{level} * (own.deviation + {_DEVIATION_FLOOR}D)"
+        noise = f"transform({scales}, (own, place) -> {spread} * {draws.normal('ticket', 'place')})"
+        noisy = f"zip_with(parent.cells, {noise}, (value, noise) -> value + noise)"
+        return self._finish(self._with_parents(counts, "noise"), noisy)
 
     def smote(self, counts: Mapping[str, int]) -> DataFrame:
         """Random districts, each moved part of the way to one of its nearest neighbours."""
         k, seed = self._settings.neighbours, self._settings.seed
-        neighbours = nearest_neighbours(self._numbered, self._features, k, seed=seed)
+        neighbours = nearest_neighbours(self._numbered, k, seed=seed)
         drawn = with_columns(
             self._with_parents(self._where_pairs_exist(counts), "smote"),
             ilce_kod="parent.ilce_kod",
-            neighbour_rank=f"int({draws.position('ticket', 'rank', f'least({k}, size - 1)')})",
-            weight=draws.between("ticket", "weight", *self._settings.step_range),
+            neighbour_rank=f"int({draws.position('ticket', _PARTNER, f'least({k}, size - 1)')})",
+            weight=draws.between("ticket", _WEIGHT, *self._settings.step_range),
         )
         pairs = drawn.join(neighbours, ["profession", "ilce_kod", "neighbour_rank"]).join(
             self._as("partner", "ilce_kod AS neighbour_ilce_kod"),
             ["profession", "neighbour_ilce_kod"],
         )
-        moved = {c: f"parent.{c} + weight * (partner.{c} - parent.{c})" for c in self._values}
-        return self._finish(pairs, moved, "partner.ilce_kod AS partner_ilce_kod", "weight")
+        return self._blend(pairs, "own + weight * (other - own)")
 
     def mixup(self, counts: Mapping[str, int]) -> DataFrame:
         """Blends of two different random districts, mostly close to one of the two."""
-        step = draws.position("ticket", "partner", "size - 1")
+        step = draws.position("ticket", _PARTNER, "size - 1")
         drawn = with_columns(
             self._with_parents(self._where_pairs_exist(counts), "mixup"),
             row_no=f"1 + (row_no - 1 + {step}) % size",
-            weight=draws.symmetric_beta("ticket", "weight", self._settings.blend_shape),
+            weight=draws.symmetric_beta("ticket", _WEIGHT, self._settings.blend_shape),
         )
         pairs = drawn.join(self._as("partner", "row_no"), ["profession", "row_no"])
-        blended = {c: f"weight * parent.{c} + (1 - weight) * partner.{c}" for c in self._values}
-        return self._finish(pairs, blended, "partner.ilce_kod AS partner_ilce_kod", "weight")
+        return self._blend(pairs, "weight * own + (1 - weight) * other")
 
     def synthesize(self, methods: Sequence[str], counts: Mapping[str, int]) -> DataFrame:
         """The rows of several methods in one table, told apart by ``origin``."""
         require_known("augmentation method", methods, METHODS)
         jobs = [partial(self._rows_of, method, counts) for method in dict.fromkeys(methods)]
-        parts = side_by_side(self._parents.sparkSession, jobs)
+        parts = side_by_side(self._numbered.sparkSession, jobs)
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
     def _rows_of(self, method: str, counts: Mapping[str, int]) -> DataFrame:
         if method == "jitter":
-            copies = jitter(self._numbered, self._features, self._settings)
+            copies = jitter(self._numbered, self._settings)
             rows = copies.withColumnsRenamed({"row_no": "sample_no", "ilce_kod": "parent_ilce_kod"})
         else:
             rows = {"noise": self.noise, "smote": self.smote, "mixup": self.mixup}[method](counts)
@@ -131,46 +121,45 @@ class Augmenter:
         return {name: count for name, count in counts.items() if self.sizes[name] > 1}
 
     def _per_profession(self, numbers: Mapping[str, int]) -> str:
-        return choose("profession", {name: f"{numbers.get(name, 0)}L" for name in self._features})
+        return per_dataset("profession", numbers, "BIGINT")
 
     def _as(self, role: str, key: str) -> DataFrame:
-        values = f"struct(ilce_kod, {', '.join(self._values)}) AS {role}"
-        return self._numbered.selectExpr("profession", key, values)
+        """The districts for one role. Their ``cells`` are the headcount and then the features."""
+        district = f"struct(ilce_kod, array_prepend(vector, headcount) AS cells) AS {role}"
+        return self._numbered.selectExpr("profession", key, district)
 
     def _with_parents(self, counts: Mapping[str, int], method: str) -> DataFrame:
         """The wanted samples, each with its random ``ticket`` and the ``parent`` that it drew."""
-        numbers = self._parents.sparkSession.range(1, max(counts.values(), default=0) + 1)
+        numbers = self._numbered.sparkSession.range(1, max(counts.values(), default=0) + 1)
         samples = numbers.selectExpr(
-            f"explode({text_array(self._features)}) AS profession", "id AS sample_no"
+            f"explode({text_array(self.features)}) AS profession", "id AS sample_no"
         ).where(f"sample_no <= {self._per_profession(counts)}")
         ticket = draws.ticket(self._settings.seed, method, "profession", "sample_no")
         sized = with_columns(samples, ticket=ticket, size=self._per_profession(self.sizes))
-        drawn = with_columns(sized, row_no=draws.position("ticket", "parent", "size"))
+        drawn = with_columns(sized, row_no=draws.position("ticket", _PARENT, "size"))
         return drawn.join(self._as("parent", "row_no"), ["profession", "row_no"])
 
-    def _finish(self, rows: DataFrame, values: dict[str, str], *lineage: str) -> DataFrame:
-        values["headcount"] = f"greatest({values['headcount']}, {self._settings.lowest_headcount}D)"
-        return rows.selectExpr(
+    def _blend(self, pairs: DataFrame, of_own_and_other: str) -> DataFrame:
+        cells = f"zip_with(parent.cells, partner.cells, (own, other) -> {of_own_and_other})"
+        return self._finish(pairs, cells, "partner.ilce_kod AS partner_ilce_kod", "weight")
+
+    def _finish(self, rows: DataFrame, cells: str, *lineage: str) -> DataFrame:
+        return with_columns(rows, cells=cells).selectExpr(
             "profession",
             "sample_no",
             "parent.ilce_kod AS parent_ilce_kod",
             *lineage,
-            *(f"{value} AS {column}" for column, value in values.items()),
+            f"greatest(cells[0], {self._settings.lowest_headcount}D) AS headcount",
+            "slice(cells, 2, size(cells)) AS vector",
         )
 
 
-def jitter(
-    rows: DataFrame, features: FeatureSets, settings: AugmentSettings | None = None
-) -> DataFrame:
+def jitter(rows: DataFrame, settings: AugmentSettings = AugmentSettings()) -> DataFrame:
     """Multiply every feature of every row by its own factor close to 1. Nothing is shuffled."""
-    settings = settings or AugmentSettings()
-    low, high = 1 - settings.jitter, 1 + settings.jitter
     ticket = draws.ticket(settings.seed, "jitter", "profession", "ilce_kod")
-    shaken = {
-        column: f"{column} * {draws.between('ticket', column, low, high)}"
-        for column in feature_columns(features)
-    }
-    return replace_columns(with_columns(rows, ticket=ticket), shaken).drop("ticket")
+    factor = draws.between("own", "place", 1 - settings.jitter, 1 + settings.jitter)
+    factors = f"transform(array_repeat({ticket}, size(vector)), (own, place) -> {factor})"
+    return with_columns(rows, vector=f"zip_with(vector, {factors}, (value, by) -> value * by)")
 
 
 def augment_training_rows(
@@ -178,7 +167,7 @@ def augment_training_rows(
     features: FeatureSets,
     methods: Sequence[str] = DEFAULT_METHODS,
     factor: float = 1.0,
-    settings: AugmentSettings | None = None,
+    settings: AugmentSettings = AugmentSettings(),
 ) -> DataFrame:
     """Add about ``factor`` synthetic rows per train row. Other splits are never used as parents.
 

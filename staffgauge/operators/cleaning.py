@@ -5,13 +5,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from staffgauge.functions.expressions import named
-from staffgauge.operators.feature_sets import (
-    FeatureSets,
-    feature_values,
-    replace_columns,
-    with_fitted,
-)
+from staffgauge.functions.expressions import named, with_columns
+from staffgauge.operators.feature_sets import FeatureSets, feature_values, per_feature
 from staffgauge.operators.joins import small_table
 from staffgauge.operators.quantiles import (
     OrderStatistics,
@@ -46,7 +41,7 @@ def fit_cleaning(
     by: str = "profession",
     clips: Callable[[str], bool] = is_outlier_prone,
 ) -> Cleaning:
-    """Find each feature's median and, where ``clips`` says so, the percentiles of its filled values.
+    """Find each feature's median and, if ``clips`` says so, the percentiles after filling.
 
     Filling inserts equal values at the middle rank, so a rank among the filled values is a known
     rank among the present ones. Medians and percentiles therefore share their passes.
@@ -54,8 +49,6 @@ def fit_cleaning(
     values, series = feature_values(rows, features, by)
 
     def wanted_ranks(number: int, found: OrderStatistics) -> set[int]:
-        if number not in series:
-            return set()
         ranks = set(quantile_ranks(found.count, 0.5))
         for share in CLIP_SHARES if clips(series[number][1]) else ():
             filled_ranks = quantile_ranks(found.count + found.missing, share)
@@ -64,26 +57,18 @@ def fit_cleaning(
 
     statistics = order_statistics(values, wanted_ranks)
     cleaning = {name: {} for name in features}
-    for number, (name, feature) in series.items():
+    for number, (name, feature) in enumerate(series):
         found = statistics.get(number)
         cleaning[name][feature] = _bounds(found, clips(feature)) if found else Bounds(0.0)
     return cleaning
 
 
-def clean(
-    rows: DataFrame, cleaning: Cleaning, by: str = "profession", count_as: str | None = None
-) -> DataFrame:
-    """Fill and clip. With ``count_as``, add a column that counts each row's filled features."""
-    fitted, figures = with_fitted(rows, cleaning, by)
-    if count_as:
-        filled = (f"int({c} IS NULL AND {fill} IS NOT NULL)" for c, (fill, _, _) in figures.items())
-        fitted = fitted.selectExpr("*", f"{' + '.join(filled)} AS {count_as}")
+def clean(rows: DataFrame, cleaning: Cleaning, by: str = "profession") -> DataFrame:
+    """Fill and clip the features in ``vector``."""
+    bounds = per_feature(by, cleaning, *Bounds._fields)
     # ``greatest`` and ``least`` skip a null bound, which leaves unclipped features as they are.
-    cleaned = {
-        column: f"least(greatest(coalesce({column}, {fill}), {low}), {high})"
-        for column, (fill, low, high) in figures.items()
-    }
-    return replace_columns(fitted, cleaned)
+    cleaned = "(value, own) -> least(greatest(coalesce(value, own.fill), own.low), own.high)"
+    return with_columns(rows, vector=f"zip_with(vector, {bounds}, {cleaned})")
 
 
 def summarize_features(
@@ -91,7 +76,7 @@ def summarize_features(
 ) -> DataFrame:
     """One row per data set and ``feature``, with the given aggregates over its ``value``."""
     values, series = feature_values(rows, features, by)
-    names = [{"series": number, by: name, "feature": f} for number, (name, f) in series.items()]
+    names = [{"series": at, by: name, "feature": one} for at, (name, one) in enumerate(series)]
     summary = values.groupBy("series").agg(*named(**aggregates))
     return summary.join(small_table(rows.sparkSession, names), "series").select(
         by, "feature", *aggregates

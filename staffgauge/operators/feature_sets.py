@@ -1,71 +1,82 @@
 """Several data sets in one table, each with its own features and its own fitted statistics.
 
-A column, by default ``profession``, names the data set that a row belongs to. Keeping the sets
-together lets one pass over the rows fit or transform all of them.
+A column, by default ``profession``, names the data set that a row belongs to, and the array column
+``vector`` holds the row's features in that data set's order. Keeping the sets together lets one
+pass fit or transform all of them. Keeping the features together keeps generated code small: with
+an expression per column it outgrows what the JVM will compile, and runs about seven times slower.
 """
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping
+from itertools import accumulate
+from typing import Any, NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from staffgauge.functions.expressions import literal, one_of, text_array
+from staffgauge.domain import FEATURES
+from staffgauge.functions.expressions import let, literal, with_columns
 
 # The ordered features of each data set, by its name.
-FeatureSets = Mapping[str, Iterable[str]]
+FeatureSets = Mapping[str, Collection[str]]
 
 
 def feature_columns(features: FeatureSets) -> list[str]:
-    """Every column that is a feature of some data set."""
-    return list(dict.fromkeys(column for own in features.values() for column in own))
+    """Every feature of some data set, in the order of the feature table."""
+    used = dict.fromkeys(column for own in features.values() for column in own)
+    return [column for column in dict.fromkeys([*FEATURES, *used]) if column in used]
 
 
-def feature_values(
-    rows: DataFrame, features: FeatureSets, by: str
-) -> tuple[DataFrame, dict[int, tuple[str, str]]]:
-    """The cells as ``series`` and ``value``, and the data set and feature that each series is.
+def per_dataset(by: str, values: Mapping[str, Any], kind: str) -> str:
+    """The value of a row's data set. The values are a constant of the plan, so there is no join."""
+    return f"from_json({literal(json.dumps(values))}, 'MAP<STRING, {kind}>')[{by}]"
 
-    In this form one small aggregate serves every feature. Series that the second result doesn't
-    list come from columns that aren't features of their data set.
-    """
-    names, columns = list(features), feature_columns(features)
-    series = {
-        number * len(columns) + columns.index(feature): (name, feature)
-        for number, name in enumerate(names)
-        for feature in features[name]
-    }
-    first = f"(array_position({text_array(names)}, {by}) - 1) * {len(columns)} AS first"
-    cells = (
-        rows.where(one_of(by, names))
-        .selectExpr(first, f"array({', '.join(columns)}) AS cells")
-        .selectExpr("first", "posexplode_outer(cells) AS (place, value)")
-    )
-    return cells.selectExpr("first + place AS series", "value"), series
 
+def per_feature(by: str, fitted: Mapping[str, Mapping[str, NamedTuple]], *fields: str) -> str:
+    """An array that lines up with ``vector`` and holds the named statistics of each feature."""
+    lists = {name: [one._asdict() for one in own.values()] for name, own in fitted.items()}
+    return per_dataset(by, lists, f"ARRAY<STRUCT<{', '.join(f'{f}: DOUBLE' for f in fields)}>>")
 
-def with_fitted(
-    rows: DataFrame, fitted: Mapping[str, Mapping[str, Sequence[float | None]]], by: str
-) -> tuple[DataFrame, dict[str, list[str]]]:
-    """Give every row its data set's statistics, and return the expressions for each feature's.
 
-    The statistics are a constant of the plan, so applying them needs no join. They are null for
-    a column that isn't a feature of the row's data set.
-    """
-    columns = feature_columns(fitted)
-    width = max((len(figures) for own in fitted.values() for figures in own.values()), default=0)
-    flat = {
-        name: [figure for column in columns for figure in own.get(column, [None] * width)]
-        for name, own in fitted.items()
-    }
-    constant = f"from_json({literal(json.dumps(flat))}, 'MAP<STRING, ARRAY<DOUBLE>>')"
-    figures = {
-        column: [f"_fitted[{place * width + part}]" for part in range(width)]
-        for place, column in enumerate(columns)
+def pack(rows: DataFrame, features: FeatureSets, by: str = "profession") -> DataFrame:
+    """Replace the feature columns by ``vector``."""
+    columns = feature_columns(features)
+    places = {name: [columns.index(feature) for feature in own] for name, own in features.items()}
+    own_cells = f"transform({per_dataset(by, places, 'ARRAY<INT>')}, place -> cells[place])"
+    vector = let("cells", f"array({', '.join(columns)})", own_cells)
+    return rows.selectExpr(*(c for c in rows.columns if c not in columns), f"{vector} AS vector")
+
+
+def unpack(rows: DataFrame, features: FeatureSets, by: str = "profession") -> DataFrame:
+    """Replace ``vector`` by a column per feature, which is null in data sets without it."""
+    columns = feature_columns(features)
+    places = {
+        name: [[*own].index(column) if column in own else None for column in columns]
+        for name, own in features.items()
     }
-    return rows.selectExpr("*", f"try_element_at({constant}, {by}) AS _fitted"), figures
+    all_cells = f"transform({per_dataset(by, places, 'ARRAY<INT>')}, place -> vector[place])"
+    cells = (f"get(vector, {place}) AS {column}" for place, column in enumerate(columns))
+    at = rows.columns.index("vector")
+    before, after = rows.columns[:at], rows.columns[at + 1 :]
+    return with_columns(rows, vector=all_cells).selectExpr(*before, *cells, *after)
+
+
+def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Inside a task, one or more vectors of the same data set as the rows of a matrix."""
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
 
 
-def replace_columns(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
-    """Rewrite columns in place and drop the statistics that :func:`with_fitted` added."""
-    kept = (column for column in rows.columns if column != "_fitted")
-    return rows.selectExpr(*(f"{expressions[c]} AS {c}" if c in expressions else c for c in kept))
+def feature_values(
+    rows: DataFrame, features: FeatureSets, by: str
+) -> tuple[DataFrame, list[tuple[str, str]]]:
+    """The cells as ``series`` and ``value``, and the data set and feature that each series is.
+
+    In this form one small aggregate serves every feature.
+    """
+    starts = dict(zip(features, accumulate(map(len, features.values()), initial=0)))
+    numbered = rows.selectExpr(f"{per_dataset(by, starts, 'INT')} AS first", "vector")
+    cells = numbered.selectExpr("first", "posexplode_outer(vector) AS (place, value)")
+    series = [(name, feature) for name, own in features.items() for feature in own]
+    return cells.selectExpr("first + place AS series", "value"), series

@@ -134,9 +134,10 @@ def inputs_from_raw(
 def inputs_from_table(
     features: DataFrame, professions: Sequence[str] = (*PROFESSIONS,), also: Sequence[str] = ()
 ) -> DataFrame:
-    """As :func:`inputs_from_raw`, starting from a stored feature table."""
+    """As :func:`inputs_from_raw`, from a stored feature table. Non-finite cells are missing."""
+    doubles = {column: finite(column) for column, kind in features.dtypes if kind == "double"}
     largest_first = "area DESC NULLS LAST, central_flag DESC NULLS LAST"
-    chosen = top_per_group(features, ["profession", *KEYS], largest_first, 1)
+    chosen = top_per_group(with_columns(features, **doubles), ["profession", *KEYS], largest_first, 1)
     return _target_and_features(chosen, professions, also)
 
 

@@ -1,7 +1,12 @@
 """The work that the neighbour search does on one bounded cell, inside a task."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+from staffgauge.operators.feature_sets import as_matrix
 
 PLANES_SCHEMA = (
     "dataset STRING, cell BIGINT, node BIGINT, normal ARRAY<DOUBLE>, cut DOUBLE, cut_id BIGINT"
@@ -12,13 +17,13 @@ _ROUNDING = 1e-12
 _QUERIES_PER_BLOCK = 128
 
 
-def fit_planes(sample: pa.Table, smallest_cut: int) -> pa.Table:
-    """Halve a cell's sample across its longest direction until no part exceeds ``smallest_cut``.
+def fit_planes(sample: pa.Table, largest_part: int) -> pa.Table:
+    """Halve a cell's sample across its longest direction until no part exceeds ``largest_part``.
 
     Points on a plane are divided by their ids, so every cut makes progress.
     """
     sample = sample.sort_by("id")
-    vectors, ids = _vectors(sample), sample["id"].to_numpy()
+    vectors, ids = as_matrix(sample["vector"]), sample["id"].to_numpy()
     owner = {column: sample[column][0].as_py() for column in ("dataset", "cell")}
     planes, parts = [], [(owner["cell"], np.arange(len(ids)))]
     while parts:
@@ -30,7 +35,7 @@ def fit_planes(sample: pa.Table, smallest_cut: int) -> pa.Table:
         cut = {"cut": heights[lower[-1]], "cut_id": ids[members[lower[-1]]]}
         planes.append({**owner, "node": node, "normal": normal, **cut})
         halves = ((2 * node, lower), (2 * node + 1, upper))
-        parts += [(half, np.sort(members[own])) for half, own in halves if len(own) > smallest_cut]
+        parts += [(half, np.sort(members[own])) for half, own in halves if len(own) > largest_part]
     return pa.Table.from_pylist(planes)
 
 
@@ -41,23 +46,24 @@ def follow_planes(points: pa.Table, planes: pa.Table, reach: float | None = None
     """
     if not points.num_rows or not planes.num_rows:
         return points
-    vectors, ids = _vectors(points), points["id"].to_numpy()
+    vectors, ids = as_matrix(points["vector"]), points["id"].to_numpy()
     if reach is not None:
         radii = points["radius"].to_numpy()
         margins = radii * (reach + _ROUNDING) + _ROUNDING * np.abs(vectors).sum(axis=1)
-    by_node = {plane["node"]: plane for plane in planes.to_pylist()}
+    cuts = zip(as_matrix(planes["normal"]), planes["cut"].to_numpy(), planes["cut_id"].to_numpy())
+    by_node = dict(zip(planes["node"].to_pylist(), cuts))
     arrived, cells = [], []
     parts = [(points["cell"][0].as_py(), np.arange(len(ids)))]
     while parts:
         node, members = parts.pop()
-        if node not in by_node:
+        if node not in by_node or not len(members):
             arrived.append(members)
             cells.append(np.full(len(members), node))
             continue
-        plane = by_node[node]
-        above = _heights(vectors[members], np.array(plane["normal"])) - plane["cut"]
+        normal, cut, cut_id = by_node[node]
+        above = _heights(vectors[members], normal) - cut
         if reach is None:
-            lower = (above < 0) | ((above == 0) & (ids[members] <= plane["cut_id"]))
+            lower = (above < 0) | ((above == 0) & (ids[members] <= cut_id))
             upper = ~lower
         else:
             lower, upper = above <= margins[members], above >= -margins[members]
@@ -66,6 +72,16 @@ def follow_planes(points: pa.Table, planes: pa.Table, reach: float | None = None
     return moved.set_column(moved.column_names.index("cell"), "cell", [np.concatenate(cells)])
 
 
+def follow_top_planes(
+    planes: pa.Table, reach: float | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """:func:`follow_planes` for points of any data set that all start at the root."""
+    for batch in batches:
+        for dataset in batch["dataset"].unique():
+            own = (part.filter(pc.equal(part["dataset"], dataset)) for part in (batch, planes))
+            yield from follow_planes(*map(pa.table, own), reach).to_batches()
+
+
 def search_own_cell(residents: pa.Table, k: int) -> pa.Table:
     """The residents with their k nearest ``hits`` among each other."""
     unlimited = np.full(residents.num_rows, np.inf)
@@ -83,7 +99,7 @@ def _hits(queries: pa.Table, radii: np.ndarray, residents: pa.Table, k: int) ->
     asker = neighbour = np.empty(0, np.int64)
     distance = np.empty(0)
     if queries.num_rows and residents.num_rows:
-        asking, living = _vectors(queries), _vectors(residents)
+        asking, living = as_matrix(queries["vector"]), as_matrix(residents["vector"])
         asker, resident = _shortlist(asking, radii, living, k + 1)
         neighbour = residents["id"].to_numpy()[resident]
         distance = np.sqrt(np.square(asking[asker] - living[resident]).sum(axis=1))
@@ -119,10 +135,6 @@ def _shortlist(
     return np.divmod(np.concatenate(found), len(living))
 
 
-def _vectors(points: pa.Table) -> np.ndarray:
-    return points["vector"].combine_chunks().flatten().to_numpy().reshape(points.num_rows, -1)
-
-
 def _heights(vectors: np.ndarray, normal: np.ndarray) -> np.ndarray:
     # Unlike a matrix product, this gives a point the same height in whatever batch it comes.
     return np.einsum("ij,j->i", vectors, normal)

@@ -22,8 +22,10 @@ def lookup_side(per_key: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataF
     Up to ``max_rows`` it is broadcast and those rows don't move. Beyond that it is a plain stored
     table, against which adaptive execution can split a hot key; against an aggregate it cannot.
     """
-    stored = materialize(per_key)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    head = per_key.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows:
+        return materialize(per_key)
+    return F.broadcast(per_key.sparkSession.createDataFrame(head))
 
 
 def left_join_repeated(unique: DataFrame, repeated: DataFrame, keys: Sequence[str]) -> DataFrame:

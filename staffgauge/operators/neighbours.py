@@ -10,18 +10,20 @@ Rows with equal features are settled beforehand, so a mass of copies costs no se
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 
 from staffgauge.domain import SEED
 from staffgauge.functions.draws import ticket, uniform
 from staffgauge.functions.expressions import named, with_columns
-from staffgauge.operators.feature_sets import FeatureSets, feature_columns
 from staffgauge.operators.geometry import (
     PLANES_SCHEMA,
     fit_planes,
     follow_planes,
+    follow_top_planes,
     search_cell,
     search_own_cell,
 )
@@ -30,43 +32,47 @@ from staffgauge.operators.ranking import top_per_group
 from staffgauge.storage import materialize
 
 NEIGHBOURS = 5
-MAX_CELL_ROWS = 2048
-MAX_SAMPLE_ROWS = 32_768
 SAMPLES_PER_FULL_CELL = 128
-# A cell with more visitors than this receives them in several tasks.
-MAX_VISITORS = 16_384
 
-_CELL = ["dataset", "cell"]
+_CELL = ["cell", "dataset"]
 _HITS = "hits ARRAY<STRUCT<neighbour: BIGINT, distance: DOUBLE>>"
 
+# The planes of one level of the tree. Those of the top level come from one bounded sample per data
+# set and travel with the job. Deeper levels grow with the data and stay in a table.
+Level = pa.Table | DataFrame
+
+
+@dataclass(frozen=True)
+class TaskLimits:
+    """The most rows that one task gets: of a cell, of a cell's sample, and visiting a cell."""
+
+    residents: int = 2048
+    sample: int = 32_768
+    visitors: int = 16_384
+
 
 def nearest_neighbours(
     rows: DataFrame,
-    features: FeatureSets,
     k: int = NEIGHBOURS,
     *,
     by: str = "profession",
     reach: float = 1.0,
     seed: int = SEED,
-    cell_rows: int = MAX_CELL_ROWS,
-    sample_rows: int = MAX_SAMPLE_ROWS,
-    visitors: int = MAX_VISITORS,
+    limits: TaskLimits = TaskLimits(),
 ) -> DataFrame:
-    """The ``k`` nearest other districts of the same data set by Euclidean distance.
+    """The ``k`` nearest other districts of a data set, by the Euclidean distance of ``vector``.
 
     Ties go to the smaller district code. The result is exact with a ``reach`` of 1. A smaller one
     crosses only the planes within that share of the search radius: it visits fewer cells and may
     miss a neighbour, though never one nearer than that share of the farthest that it reports.
     """
-    vector = ", ".join(f"if({c} IS NULL, 0D, {c})" for c in feature_columns(features))
-    points = rows.selectExpr(f"{by} AS dataset", "ilce_kod AS id", f"array({vector}) AS vector")
-    # Among equal rows, only the k + 1 with the smallest codes can be anyone's neighbours.
-    candidates = materialize(top_per_group(points, ["dataset", "vector"], "id", k + 1))
-    rooted = candidates.selectExpr("dataset", "1L AS cell", "id", "vector")
-    housed, levels = _cut_into_cells(rooted, seed, cell_rows, sample_rows, visitors)
-    pairs = _search(housed, levels, k, reach, visitors).union(_among_copies(points, candidates, k))
-    nearest = top_per_group(pairs, ["dataset", "id"], "distance, neighbour", k)
-    return nearest.selectExpr(
+    if k < 1 or not 0 <= reach <= 1:
+        raise ValueError("k must be at least 1, and reach must lie between 0 and 1")
+    points = rows.selectExpr(f"{by} AS dataset", "1L AS cell", "ilce_kod AS id", "vector")
+    candidates, among_copies = _settle_copies(points, k)
+    housed, levels = _cut_into_cells(candidates, seed, limits)
+    pairs = _search(housed, levels, k, reach, limits).union(among_copies)
+    return top_per_group(pairs, ["id", "dataset"], "distance, neighbour", k).selectExpr(
         f"dataset AS {by}",
         "id AS ilce_kod",
         "rank_no AS neighbour_rank",
@@ -75,33 +81,51 @@ def nearest_neighbours(
     )
 
 
+def _settle_copies(points: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """The points that need a search, and the neighbours of all others.
+
+    Among equal points only the k + 1 with the smallest ids can be anyone's neighbours, and the
+    first k of those are the neighbours of all the rest.
+    """
+    marked = with_columns(points, fingerprint="xxhash64(dataset, vector)")
+    floods = lookup_side(marked.groupBy("fingerprint").count().where(f"count > {k + 1}"))
+    copies = marked.join(floods, "fingerprint", "left_semi")
+    equal = ["fingerprint", "dataset", "vector"]
+    firsts = top_per_group(copies, equal, "id", k + 1).drop("rank_no")
+    lists = firsts.groupBy(equal).agg(*named(ids="sort_array(collect_list(id))"))
+    rest = copies.join(lookup_side(lists), equal).where("id > element_at(ids, -1)")
+    return (
+        marked.join(floods, "fingerprint", "left_anti").unionByName(firsts).drop("fingerprint"),
+        rest.selectExpr("dataset", "id", f"explode(slice(ids, 1, {k})) AS neighbour", "0D"),
+    )
+
+
 def _cut_into_cells(
-    points: DataFrame, seed: int, cell_rows: int, sample_rows: int, visitors: int
-) -> tuple[DataFrame, list[DataFrame]]:
-    """The points with their final cells, and the planes of each level of the tree."""
-    rate = min(1.0, SAMPLES_PER_FULL_CELL / cell_rows)
+    points: DataFrame, seed: int, limits: TaskLimits
+) -> tuple[DataFrame, list[Level]]:
+    """The points with their final cells, and the planes that lead there."""
+    rate = min(1.0, SAMPLES_PER_FULL_CELL / limits.residents)
     # Aiming at half-full cells leaves room for sampling error.
-    fit = partial(fit_planes, smallest_cut=int(rate * cell_rows / 2))
+    largest_part = int(rate * limits.residents / 2)
+
+    def fit(sample: pa.Table) -> pa.Table:
+        return fit_planes(sample, largest_part)
+
     levels = []
-    while True:
-        crowded = lookup_side(points.groupBy(_CELL).count().where(f"count > {cell_rows}"))
-        if crowded.isEmpty():
-            return points, levels
-        draw = uniform(ticket(seed, "cells", "id"), f"level {len(levels)}")
-        sample = points.join(crowded, _CELL).where(f"{draw} < least({rate}D, {sample_rows} / count)")
-        planes = materialize(sample.groupBy(_CELL).applyInArrow(lambda t: fit(t), PLANES_SCHEMA))
-        points = materialize(_visit(points, planes, crowded, visitors, follow_planes, points.schema))
-        levels.append(planes)
+    while not (crowded := _cells_over(points, limits.residents)).isEmpty():
+        draw = uniform(ticket(seed, "cells", "id"), len(levels))
+        is_drawn = f"{draw} < least({rate}D, {limits.sample} / count)"
+        samples = points.join(crowded, _CELL).where(is_drawn).groupBy(_CELL)
+        planes = samples.applyInArrow(fit, PLANES_SCHEMA)
+        levels.append(materialize(planes) if levels else planes.toArrow())
+        points = materialize(_descend(points, levels[-1], limits))
+    return points, levels
 
 
 def _search(
-    housed: DataFrame, levels: list[DataFrame], k: int, reach: float, visitors: int
+    housed: DataFrame, levels: list[Level], k: int, reach: float, limits: TaskLimits
 ) -> DataFrame:
     """Pairs of ``id`` and ``neighbour`` with their ``distance``, among which are the k nearest."""
-
-    def busy_cells(probes: DataFrame) -> DataFrame:
-        return lookup_side(probes.groupBy(_CELL).count().where(f"count > {visitors}"))
-
     at_home = housed.groupBy(_CELL).applyInArrow(
         lambda residents: search_own_cell(residents, k), f"{housed.schema.toDDL()}, {_HITS}"
     )
@@ -113,24 +137,37 @@ def _search(
         "dataset", "1L AS cell", "id", "vector", "cell AS home", f"{radius} AS radius"
     )
     for planes in levels:
-        route = partial(follow_planes, reach=reach)
-        routed = _visit(probes, planes, busy_cells(probes), visitors, route, probes.schema)
-        probes = materialize(routed.where("cell != home"))
-    search, schema = partial(search_cell, k=k), f"dataset STRING, id BIGINT, {_HITS}"
-    away = _visit(probes, housed, busy_cells(probes), visitors, search, schema)
+        probes = materialize(_descend(probes, planes, limits, reach).where("cell != home"))
+    schema = f"dataset STRING, id BIGINT, {_HITS}"
+    away = _visit(probes, housed, limits, partial(search_cell, k=k), schema)
     return at_home.select(away.columns).union(away).selectExpr("dataset", "id", "inline(hits)")
 
 
+def _descend(
+    points: DataFrame, planes: Level, limits: TaskLimits, reach: float | None = None
+) -> DataFrame:
+    """Take the points down one level: to their own cells, or to all cells within ``reach``."""
+    if isinstance(planes, pa.Table):
+        return points.mapInArrow(partial(follow_top_planes, planes, reach), points.schema)
+    follow = partial(follow_planes, reach=reach)
+    return _visit(points, planes, limits, follow, points.schema.toDDL())
+
+
 def _visit(
-    guests: DataFrame, hosts: DataFrame, busy: DataFrame, visitors: int, work: Callable, schema
+    guests: DataFrame,
+    hosts: DataFrame,
+    limits: TaskLimits,
+    work: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
 ) -> DataFrame:
-    """Run ``work`` on each cell's guests and hosts. ``busy`` counts the guests of crowded cells.
+    """Run ``work`` on each cell's guests and hosts.
 
-    Those guests are salted into shifts, and the cell's few hosts attend every shift.
+    The guests of a busy cell are salted into shifts, and the cell's few hosts attend every shift.
     """
-    shifts = f"nvl(ceil(count / {visitors}), 1L)"
+    busy = _cells_over(guests, limits.visitors)
+    shifts = f"nvl(ceil(count / {limits.visitors}), 1L)"
 
-    def in_shifts(rows: DataFrame, shift: str):
+    def in_shifts(rows: DataFrame, shift: str) -> GroupedData:
         salted = with_columns(rows.join(busy, _CELL, "left"), shift=shift)
         return salted.select(*rows.columns, "shift").groupBy(*_CELL, "shift")
 
@@ -141,11 +178,5 @@ def _visit(
     )
 
 
-def _among_copies(points: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-    """The neighbours of the rows that weren't candidates: their k copies with the smallest codes."""
-    equal = ["dataset", "vector"]
-    full = lookup_side(candidates.where(f"rank_no = {k + 1}").select(*equal, *named(last="id")))
-    firsts = candidates.where(f"rank_no <= {k}").join(full, equal).groupBy(*equal, "last")
-    lists = lookup_side(firsts.agg(*named(neighbours="collect_list(id)")))
-    further = points.join(lists, equal).where("id > last")
-    return further.selectExpr("dataset", "id", "explode(neighbours) AS neighbour", "0D AS distance")
+def _cells_over(points: DataFrame, rows: int) -> DataFrame:
+    return lookup_side(points.groupBy(_CELL).count().where(f"count > {rows}"))

@@ -7,11 +7,11 @@ values take two passes and a trillion take four or five.
 """
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-import pandas as pd
+import numpy as np
 from pyspark.sql import DataFrame
 
 from staffgauge.functions.expressions import named
@@ -37,13 +37,22 @@ class OrderStatistics:
 
 
 class _Bracket(NamedTuple):
-    """``count`` values of a series, from ``low`` to ``high``, with ``below`` smaller ones."""
+    """``size`` values of a series, from ``low`` to ``high``, with ``below`` smaller ones."""
 
     series: int
     low: float
     high: float
     below: int
-    count: int
+    size: int
+
+
+class _Cells(NamedTuple):
+    """The non-empty cells of a histogram in rising order, and the nulls beside them."""
+
+    counts: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
+    missing: int
 
 
 def order_statistics(
@@ -51,23 +60,21 @@ def order_statistics(
     wanted_ranks: Callable[[int, OrderStatistics], Iterable[int]],
     max_listed: int = MAX_LISTED_VALUES,
 ) -> dict[int, OrderStatistics]:
-    """Select by rank from ``values``, which has an integer ``series`` and a finite or null ``value``.
+    """Select by rank from rows of an integer ``series`` and a finite or null ``value``.
 
     ``wanted_ranks`` is asked once per series, when the series has been counted.
     """
-    octave_cell = f"signum(value) * floor((log2(abs(value)) + {_OCTAVE_OFFSET}) * {CELLS_PER_OCTAVE})"
+    octaves = f"nvl(log2(abs(double(value))) + {_OCTAVE_OFFSET}, 0)"
+    first_cell = f"floor(signum(value) * {octaves} * {CELLS_PER_OCTAVE})"
     found, brackets = {}, {}
-    for series, cells in _histogram(values, "series", octave_cell):
-        present = cells[~cells["is_missing"]]
-        count = int(present["count"].sum())
-        found[series] = OrderStatistics(count, int(cells["count"].sum()) - count)
-        ranks = set(wanted_ranks(series, found[series]))
-        brackets |= _narrow(series, present, 0, ranks, found[series].at)
+    for series, cells in _histogram(values, "series", first_cell):
+        found[series] = OrderStatistics(int(cells.counts.sum()), cells.missing)
+        brackets |= _narrow(series, found[series], cells, 0, wanted_ranks(series, found[series]))
     while brackets:
         searches, brackets = list(brackets.items()), {}
         for number, cells in _subdivide(values, [bracket for bracket, _ in searches], max_listed):
             bracket, ranks = searches[number]
-            brackets |= _narrow(bracket.series, cells, bracket.below, ranks, found[bracket.series].at)
+            brackets |= _narrow(bracket.series, found[bracket.series], cells, bracket.below, ranks)
     return found
 
 
@@ -83,44 +90,48 @@ def interpolate(value_at: Callable[[int], float], count: int, share: float) -> f
     return lower + (share * (count - 1)) % 1 * (upper - lower)
 
 
-def _histogram(values: DataFrame, owner: str, *cell: str) -> Iterable[tuple[int, pd.DataFrame]]:
-    """Each owner's non-empty cells in rising order, with their counts and extreme values."""
-    keys = named(owner=owner, is_missing="value IS NULL", **{f"_{i}": c for i, c in enumerate(cell)})
-    figures = named(count="count(*)", low="nvl(min(value), 0)", high="nvl(max(value), 0)")
-    cells = values.groupBy(*keys).agg(*figures).toArrow().to_pandas()
-    return ((int(number), own) for number, own in cells.sort_values("low").groupby("owner"))
+def _histogram(values: DataFrame, owner: str, *cell: str) -> Iterator[tuple[int, _Cells]]:
+    """Count the values of each ``owner`` by ``cell``, which must rise with the value."""
+    keys = named(owner=owner, **{f"cell_{at}": part for at, part in enumerate(cell)})
+    figures = named(rows="count(*)", low="min(value)", high="max(value)")
+    cells = values.groupBy(*keys).agg(*figures).select("owner", "rows", "low", "high").toArrow()
+    cells = cells.sort_by([("owner", "ascending"), ("low", "ascending")])
+    owners = np.unique(cells["owner"].to_numpy(), return_index=True, return_counts=True)
+    for number, start, length in zip(*owners):
+        own = cells.slice(start, length)
+        counts, lows, highs = (own.drop_null()[name].to_numpy() for name in ("rows", "low", "high"))
+        yield int(number), _Cells(counts, lows, highs, int(np.sum(own["rows"]) - counts.sum()))
 
 
 def _subdivide(
     values: DataFrame, brackets: list[_Bracket], max_listed: int
-) -> Iterable[tuple[int, pd.DataFrame]]:
+) -> Iterator[tuple[int, _Cells]]:
     ranges = [{"number": number, **bracket._asdict()} for number, bracket in enumerate(brackets)]
     inside = values.join(small_table(values.sparkSession, ranges), "series")
     # Halving first keeps the difference of two extreme values from overflowing.
     width = "(high / 2 - low / 2)"
-    listed = f"count <= {max_listed} OR {width} = 0"
+    listed = f"size <= {max_listed} OR {width} = 0"
     return _histogram(
-        inside.where("value BETWEEN low AND high"),
+        inside.where("value >= low AND value <= high"),
         "number",
-        f"if({listed}, NULL, floor((value / 2 - low / 2) / {width} * {CELLS_PER_BRACKET}))",
-        f"if({listed}, value, NULL)",
+        f"if({listed}, 0, floor((value / 2 - low / 2) / {width} * {CELLS_PER_BRACKET}))",
+        f"if({listed}, value, 0)",
     )
 
 
 def _narrow(
-    series: int, cells: pd.DataFrame, below: int, ranks: Iterable[int], answers: dict[int, float]
+    series: int, found: OrderStatistics, cells: _Cells, below: int, ranks: Iterable[int]
 ) -> dict[_Bracket, list[int]]:
     """Answer the ranks that the cells decide, and return the cells that hold the others."""
-    ends = cells["count"].cumsum().to_numpy() + below
-    still_open = {}
+    ends, still_open = cells.counts.cumsum() + below, {}
     for rank in ranks:
         at = ends.searchsorted(rank, side="right")
-        low, high, count = (cells[column].iat[at].item() for column in ("low", "high", "count"))
-        first = int(ends[at]) - count
+        size, low, high = cells.counts.item(at), cells.lows.item(at), cells.highs.item(at)
+        first = ends.item(at) - size
         if rank == first or low == high:
-            answers[rank] = low
-        elif rank == first + count - 1:
-            answers[rank] = high
+            found.at[rank] = low
+        elif rank == first + size - 1:
+            found.at[rank] = high
         else:
-            still_open.setdefault(_Bracket(series, low, high, first, count), []).append(rank)
+            still_open.setdefault(_Bracket(series, low, high, first, size), []).append(rank)
     return still_open

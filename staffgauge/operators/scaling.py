@@ -5,13 +5,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from staffgauge.functions.expressions import named
-from staffgauge.operators.feature_sets import (
-    FeatureSets,
-    feature_values,
-    replace_columns,
-    with_fitted,
-)
+from staffgauge.functions.expressions import named, with_columns
+from staffgauge.operators.feature_sets import FeatureSets, feature_values, per_feature
 
 
 class Scale(NamedTuple):
@@ -37,20 +32,16 @@ def fit_scaling(rows: DataFrame, features: FeatureSets, by: str = "profession")
     measured = values.where("value IS NOT NULL").groupBy("series").agg(*named(**SCALE_AGGREGATES))
     scales = {number: Scale(mean, deviation) for number, mean, deviation in measured.collect()}
     scaling = {name: {} for name in features}
-    for number, (name, feature) in series.items():
+    for number, (name, feature) in enumerate(series):
         scaling[name][feature] = scales.get(number, Scale())
     return scaling
 
 
 def standardize(rows: DataFrame, scaling: Scaling, by: str = "profession") -> DataFrame:
     """Subtract each feature's mean and divide by its deviation, or by 1 if it was constant."""
-    divisors = {
-        name: {feature: (mean, deviation or 1.0) for feature, (mean, deviation) in own.items()}
-        for name, own in scaling.items()
-    }
-    fitted, figures = with_fitted(rows, divisors, by)
-    scaled = {c: f"({c} - {mean}) / {divisor}" for c, (mean, divisor) in figures.items()}
-    return replace_columns(fitted, scaled)
+    scales = per_feature(by, scaling, *Scale._fields)
+    scaled = "(value, own) -> (value - own.mean) / if(own.deviation = 0, 1D, own.deviation)"
+    return with_columns(rows, vector=f"zip_with(vector, {scales}, {scaled})")
 
 
 def scaling_document(scaling: Scaling) -> dict[str, list[dict]]:

@@ -1,7 +1,7 @@
 """Similar districts, and the synthetic training rows that are made from districts."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,9 +13,10 @@ from staffgauge.operators.augment import (
     AugmentSettings,
     jitter,
 )
+from staffgauge.operators.feature_sets import unpack
 from staffgauge.operators.neighbours import NEIGHBOURS, nearest_neighbours
 from staffgauge.operators.scaling import standardize
-from staffgauge.plans.preparation import cleaned_inputs, save_scaling, training_sets, with_features
+from staffgauge.plans.preparation import cleaned_inputs, save_scaling, training_sets
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +26,7 @@ APPROXIMATE_REACH = 0.3
 
 def nearest_districts(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:
     """Each district's most similar districts by its cleaned, unscaled features, exactly."""
-    return nearest_neighbours(*cleaned_inputs(spark, data_dir), k)
+    return nearest_neighbours(cleaned_inputs(spark, data_dir)[0], k)
 
 
 def nearest_districts_approx(
@@ -36,30 +37,31 @@ def nearest_districts_approx(
     seed: int = SEED,
 ) -> DataFrame:
     """Near districts at true distances, from a search that visits fewer cells than the exact one."""
-    return nearest_neighbours(*cleaned_inputs(spark, data_dir), k, reach=reach, seed=seed)
+    return nearest_neighbours(cleaned_inputs(spark, data_dir)[0], k, reach=reach, seed=seed)
 
 
 def augment_noise(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """As many noisy copies of randomly drawn districts as there are districts."""
     augmenter = _augmenter(spark, data_dir, seed)
-    return augmenter.noise(augmenter.sizes)
+    return unpack(augmenter.noise(augmenter.sizes), augmenter.features)
 
 
 def augment_smote(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Half as many rows as districts, each between a district and one of its nearest neighbours."""
     augmenter = _augmenter(spark, data_dir, seed)
-    return augmenter.smote({name: size // 2 for name, size in augmenter.sizes.items()})
+    return unpack(augmenter.smote(_halves(augmenter.sizes)), augmenter.features)
 
 
 def augment_mixup(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Half as many rows as districts, each a blend of two random districts."""
     augmenter = _augmenter(spark, data_dir, seed)
-    return augmenter.mixup({name: size // 2 for name, size in augmenter.sizes.items()})
+    return unpack(augmenter.mixup(_halves(augmenter.sizes)), augmenter.features)
 
 
 def augment_jitter(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """One copy of every district with each feature changed by a few percent."""
-    return jitter(*cleaned_inputs(spark, data_dir), AugmentSettings(seed=seed))
+    cleaned, features = cleaned_inputs(spark, data_dir)
+    return unpack(jitter(cleaned, AugmentSettings(seed=seed)), features)
 
 
 def augmented_training_set(
@@ -79,7 +81,12 @@ def augmented_training_set(
         sizes = sets.rows.where("split = 'train'").groupBy("profession").count().collect()
         log.info("Train rows grew from %d to %s", sets.split.sizes["train"], dict(sizes))
     identity = ("profession", "origin", "sample_id", "split", "parent_ilce_kod", "partner_ilce_kod")
-    return with_features(standardize(sets.rows, scaling), sets.features, *identity)
+    rows = sets.rows.select(*identity, "headcount", "vector")
+    return unpack(standardize(rows, scaling), sets.features)
+
+
+def _halves(sizes: Mapping[str, int]) -> dict[str, int]:
+    return {profession: size // 2 for profession, size in sizes.items()}
 
 
 def _augmenter(spark: SparkSession, data_dir: str, seed: int) -> Augmenter:

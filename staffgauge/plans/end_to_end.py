@@ -9,6 +9,7 @@ from staffgauge.models.fitting import TrainSettings
 from staffgauge.models.norm_model import DEFAULT_FAMILY, FAMILIES, fit_models
 from staffgauge.models.scoring import score, score_inputs
 from staffgauge.operators import gaps, reports
+from staffgauge.operators.feature_sets import pack
 from staffgauge.operators.features import available_features, inputs_from_table
 from staffgauge.operators.training_sets import clean_and_split
 from staffgauge.plans.features import build_feature_tables, load_feature_tables
@@ -46,7 +47,7 @@ def staffing_norms_end_to_end(
         inputs = materialize(inputs_from_table(load_feature_tables(spark, f"{folder}/features")))
         if "training" in stages:
             features = available_features(inputs, {n: p.features for n, p in PROFESSIONS.items()})
-            sets = clean_and_split(inputs, features, settings.seed)
+            sets = clean_and_split(pack(inputs, features), features, settings.seed)
             fitted = fit_models(sets, [family], settings)
             models = save_and_reload(spark, f"{folder}/models", fitted)
         else:

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from staffgauge.domain import KEYS, PROFESSIONS, YEARS, require_known
-from staffgauge.functions.expressions import with_columns
-from staffgauge.functions.numbers import NO_NUMBER, finite
+from staffgauge.functions.numbers import NO_NUMBER
 from staffgauge.operators import features, totals
 from staffgauge.operators.audit import audit_keys
 from staffgauge.session import side_by_side
@@ -110,9 +109,7 @@ def load_feature_table(spark: SparkSession, folder: str, profession: str) -> Dat
     paths = [f"{folder}/{subfolder}{profession}_features" for subfolder in FEATURE_SUBFOLDERS]
     for path in paths:
         if exists(spark, path):
-            table = read_csv(spark, path, features.FEATURE_TABLE_TYPES)
-            doubles = (column for column, kind in table.dtypes if kind == "double")
-            return with_columns(table, **{column: finite(column) for column in doubles})
+            return read_csv(spark, path, features.FEATURE_TABLE_TYPES)
     raise FileNotFoundError(f"No feature table for {profession} at {' or '.join(paths)}")
 
 

@@ -15,7 +15,12 @@ from staffgauge.operators import merges
 from staffgauge.operators.totals import TREND_BASE_YEARS, TREND_YEAR
 from staffgauge.session import side_by_side
 from staffgauge.sources.datasets import write_parquet
-from staffgauge.sources.deliveries import accepted_records, deliveries_in_folder, rejections, unpack
+from staffgauge.sources.deliveries import (
+    accepted_records,
+    deliveries_in_folder,
+    open_files,
+    rejections,
+)
 from staffgauge.sources.stored_table import StoredTable
 from staffgauge.sources.tables import read_table, spread
 from staffgauge.storage import materialize, output_folder
@@ -27,25 +32,25 @@ def read_staff_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """Delivered staff files of mixed charsets and layouts as one typed table."""
-    return accepted_records(_unpacked(spark, data_dir, "staff", output_dir, folder), "staff")
+    return accepted_records(_opened(spark, data_dir, "staff", output_dir, folder), "staff")
 
 
 def read_population_workbooks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """The first sheet of every delivered population workbook as one typed table."""
-    unpacked = _unpacked(spark, data_dir, "population", output_dir, folder)
-    return accepted_records(unpacked, "population").withColumnRenamed("record_no", "sheet_row")
+    opened = _opened(spark, data_dir, "population", output_dir, folder)
+    return accepted_records(opened, "population").withColumnRenamed("record_no", "sheet_row")
 
 
 def read_farmland_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """Farmland per delivery and district, over whichever years each delivered file has."""
-    unpacked = _unpacked(spark, data_dir, "farmland", output_dir, folder)
+    opened = _opened(spark, data_dir, "farmland", output_dir, folder)
     # A year's total is null exactly if the file lacks that year.
     sums = {f"y{y}": f"sum(if(array_contains(header, 'y{y}'), nvl(y{y}, 0D), NULL))" for y in YEARS}
-    districts = accepted_records(unpacked, "farmland", "header").groupBy("delivery_id", *KEYS)
+    districts = accepted_records(opened, "farmland", "header").groupBy("delivery_id", *KEYS)
     newest_first = YEARS[::-1]
     present = f"array_compact(array({', '.join(sums)}))"
     base = f"coalesce({', '.join(f'y{year}' for year in TREND_BASE_YEARS)})"
@@ -61,7 +66,7 @@ def read_farmland_files(
 
 def delivery_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered record or file that isn't loaded, with the reason to report to its sender."""
-    return rejections(unpack(spread(read_table(spark, data_dir, "deliveries")))).drop("cells")
+    return rejections(open_files(spread(read_table(spark, data_dir, "deliveries")))).drop("cells")
 
 
 def merge_staff_deliveries(
@@ -74,10 +79,10 @@ def merge_staff_deliveries(
     def store_register() -> None:
         register.write(merges.register_rows(read_table(spark, data_dir, "staff")), number=0)
 
-    _, unpacked = side_by_side(
-        spark, [store_register, lambda: _unpacked(spark, data_dir, "staff", output_dir, folder)]
+    _, opened = side_by_side(
+        spark, [store_register, lambda: _opened(spark, data_dir, "staff", output_dir, folder)]
     )
-    records = accepted_records(unpacked, "staff", "received_at", "header")
+    records = accepted_records(opened, "staff", "received_at", "header")
     register.write(merges.staff_corrections(register.read(), records))
     return register.read().drop("received_at", "record_no")
 
@@ -102,7 +107,7 @@ def refresh_workload_totals(
     return merges.merged_workload(table)
 
 
-def _unpacked(
+def _opened(
     spark: SparkSession, data_dir: str, topic: str, output_dir: str | None, folder: str | None
 ) -> DataFrame:
     """Open the topic's files once, and quarantine what cannot be loaded."""
@@ -110,7 +115,7 @@ def _unpacked(
         files = deliveries_in_folder(spark, folder, topic)
     else:
         files = read_table(spark, data_dir, "deliveries").where(f"topic = '{topic}'")
-    unpacked = materialize(unpack(spread(files)))
+    opened = materialize(open_files(spread(files)))
     quarantine = f"{output_folder(spark, output_dir, 'intake')}/quarantine/{topic}"
-    write_parquet(rejections(unpacked), quarantine)
-    return unpacked
+    write_parquet(rejections(opened), quarantine)
+    return opened

@@ -6,11 +6,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffgauge.domain import HELD_OUT_PROVINCES, KEYS, PROFESSIONS, SEED, require_known
+from staffgauge.domain import FEATURES, HELD_OUT_PROVINCES, KEYS, PROFESSIONS, SEED, require_known
 from staffgauge.functions.expressions import named, with_columns
 from staffgauge.operators import splits
 from staffgauge.operators.cleaning import clean, fit_cleaning, summarize_features
-from staffgauge.operators.feature_sets import FeatureSets, feature_columns
+from staffgauge.operators.feature_sets import FeatureSets, feature_columns, pack, unpack
 from staffgauge.operators.features import available_features, inputs_from_raw, staff_by_profession
 from staffgauge.operators.joins import small_table
 from staffgauge.operators.scaling import (
@@ -43,8 +43,14 @@ def stored_inputs(
     wanted = {name: PROFESSIONS[name].features for name in professions}
     needs_production = any("production" in feature for feature in feature_columns(wanted))
     sources = [name for name in ALL_SOURCES if name != "production" or needs_production]
-    inputs = materialize(inputs_from_raw(read_sources(spark, data_dir, sources), professions, also))
-    return inputs, available_features(inputs, wanted)
+    inputs = inputs_from_raw(read_sources(spark, data_dir, sources), professions, also)
+    return store_packed(inputs, wanted)
+
+
+def store_packed(inputs: DataFrame, wanted: FeatureSets) -> tuple[DataFrame, FeatureSets]:
+    """Store model inputs with the wanted features that they have as ``vector``, and list those."""
+    features = available_features(inputs, wanted)
+    return materialize(pack(inputs, features).drop(*FEATURES)), features
 
 
 def training_sets(
@@ -54,30 +60,25 @@ def training_sets(
     return clean_and_split(*stored_inputs(spark, data_dir, professions), seed)
 
 
-def with_features(rows: DataFrame, features: FeatureSets, *leading: str) -> DataFrame:
-    """Select the ``leading`` columns, then ``headcount`` and the features in their table order."""
-    used = set(feature_columns(features))
-    return rows.selectExpr(*leading, "headcount", *filter(used.__contains__, rows.columns))
-
-
 def impute_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model inputs with every missing feature replaced by its profession's exact median."""
     inputs, features = stored_inputs(spark, data_dir)
     medians = fit_cleaning(inputs, features, clips=lambda feature: False)
-    return clean(inputs, medians, count_as="filled_count")
+    counted = with_columns(inputs, filled_count="size(filter(vector, value -> value IS NULL))")
+    return unpack(clean(counted, medians), features)
 
 
 def cleaned_inputs(
     spark: SparkSession, data_dir: str, also: Sequence[str] = ()
 ) -> tuple[DataFrame, FeatureSets]:
-    """The rows of :func:`clean_features` and each profession's features."""
+    """Cleaned model inputs with their ``vector``, and each profession's features."""
     inputs, features = stored_inputs(spark, data_dir, also=also)
     return clean(inputs, fit_cleaning(inputs, features)), features
 
 
 def clean_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model inputs, filled, with ratios and workloads clipped so that outliers can't dominate."""
-    return cleaned_inputs(spark, data_dir)[0]
+    return unpack(*cleaned_inputs(spark, data_dir))
 
 
 def standardize_features(
@@ -91,7 +92,7 @@ def standardize_features(
     marked = with_columns(cleaned, held_out=splits.is_held_out(provinces)).drop("il_adi")
     scaling = fit_scaling(marked.where("NOT held_out"), features)
     save_scaling(spark, output_dir, scaling)
-    return standardize(marked, scaling)
+    return unpack(standardize(marked, scaling), features)
 
 
 def save_scaling(spark: SparkSession, output_dir: str | None, scaling: Scaling) -> None:
@@ -128,7 +129,8 @@ def feature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     features = available_features(inputs, {name: p.features for name, p in PROFESSIONS.items()})
     estimates = f"percentile_approx(value, array(0.01, 0.5, 0.99), {SKETCH_ACCURACY})"
     quantiles = {name: f"{estimates}[{at}]" for at, name in enumerate(("p01", "p50", "p99"))}
-    return summarize_features(inputs, features, value_count="count(value)", **quantiles)
+    packed = pack(inputs, features)
+    return summarize_features(packed, features, value_count="count(value)", **quantiles)
 
 
 def split_train_validation_test(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
@@ -196,4 +198,5 @@ def prepare_training_sets(
     sets = training_sets(spark, data_dir, professions, seed)
     scaling = sets.fit_scaling()
     save_scaling(spark, output_dir, scaling)
-    return with_features(standardize(sets.rows, scaling), sets.features, "profession", *KEYS, "split")
+    rows = sets.rows.select("profession", *KEYS, "split", "headcount", "vector")
+    return unpack(standardize(rows, scaling), sets.features)

@@ -1,4 +1,8 @@
-"""Reports on where staff is missing or in excess, by the current estimate for each district."""
+"""Reports on where staff is missing or in excess.
+
+A report judges each district by its current estimate in the raw tables. Given an ``analysis_dir``,
+it reads the analysis tables that were published there instead.
+"""
 
 import logging
 from collections import defaultdict
@@ -18,7 +22,7 @@ from staffgauge.operators.features import staff_by_profession
 from staffgauge.operators.totals import work_totals
 from staffgauge.session import side_by_side
 from staffgauge.sources.datasets import read_csv, write_csv
-from staffgauge.sources.tables import read_tables
+from staffgauge.sources.tables import read_table, read_tables
 from staffgauge.storage import materialize, output_folder, write_document
 
 log = logging.getLogger(__name__)
@@ -90,9 +94,11 @@ def load_analysis_table(spark: SparkSession, folder: str, name: str = "combined"
     return read_csv(spark, f"{folder}/{name}_analysis", ANALYSIS_TYPES)
 
 
-def status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_summary(
+    spark: SparkSession, data_dir: str, analysis_dir: str | None = None
+) -> DataFrame:
     """How many districts are balanced, in deficit, in surplus or unclear, and their shares."""
-    return reports.summarize_statuses(gap_table(spark, data_dir))
+    return reports.summarize_statuses(_findings(spark, data_dir, analysis_dir))
 
 
 def district_page(
@@ -102,56 +108,78 @@ def district_page(
     status: str | None = DEFICIT,
     limit: int = 50,
     offset: int = 10,
+    analysis_dir: str | None = None,
 ) -> DataFrame:
     """One page of the districts with a status in a profession, and their number before paging."""
-    return reports.page_of_districts(_analysis(spark, data_dir), profession, status, limit, offset)
+    analysis = _analysis(spark, data_dir, analysis_dir)
+    return reports.page_of_districts(analysis, profession, status, limit, offset)
 
 
 def district_lookup(
-    spark: SparkSession, data_dir: str, province: str = "şovrant", district: str = "ÇÖRVEK"
+    spark: SparkSession,
+    data_dir: str,
+    province: str = "şovrant",
+    district: str = "ÇÖRVEK",
+    analysis_dir: str | None = None,
 ) -> DataFrame:
     """The analysis of one district, found by its two names in any case, per profession."""
-    tables = read_tables(spark, data_dir, *GAP_SOURCES, *SIZE_SOURCES)
-    found = reports.find_district(tables["staff"], province, district).select(KEYS).first()
+    named_rows = _districts(spark, data_dir, analysis_dir)
+    found = reports.find_district(named_rows, province, district).select(KEYS).first()
     if found is None:
         log.warning("No district is named %r in a province named %r", district, province)
     # With the keys known, every scan can skip the row groups that don't hold the district.
     own = f"il_kod = {found.il_kod} AND ilce_kod = {found.ilce_kod}" if found else "false"
-    tables = {name: table.where(own) for name, table in tables.items()}
-    analysis = gaps.analysis_table(tables, gaps.current_predictions(tables["estimates"]))
-    return reports.explain_statuses(analysis)
+    return reports.explain_statuses(_analysis(spark, data_dir, analysis_dir).where(own))
 
 
 def district_search(
-    spark: SparkSession, data_dir: str, pattern: str = "il[vz]|^çal", as_text: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    pattern: str = "il[vz]|^çal",
+    as_text: bool = False,
+    analysis_dir: str | None = None,
 ) -> DataFrame:
     """The first districts whose names match a pattern in any case, and the number of all hits."""
-    return reports.search_districts(_analysis(spark, data_dir), pattern, as_text)
+    return reports.search_districts(_analysis(spark, data_dir, analysis_dir), pattern, as_text)
 
 
-def district_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_documents(
+    spark: SparkSession, data_dir: str, analysis_dir: str | None = None
+) -> DataFrame:
     """Every district's detail view as a nested JSON document, ready to be served by key."""
-    return reports.as_documents(_analysis(spark, data_dir))
+    return reports.as_documents(_analysis(spark, data_dir, analysis_dir))
 
 
 def top_deficits(
-    spark: SparkSession, data_dir: str, profession: str | None = None, limit: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    profession: str | None = None,
+    limit: int = 10,
+    analysis_dir: str | None = None,
 ) -> DataFrame:
     """The districts that lack the most staff, in one profession or in each."""
-    return reports.largest_gaps(gap_table(spark, data_dir), DEFICIT, limit, profession)
+    findings = _findings(spark, data_dir, analysis_dir)
+    return reports.largest_gaps(findings, DEFICIT, limit, profession)
 
 
 def top_surpluses(
-    spark: SparkSession, data_dir: str, profession: str | None = None, limit: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    profession: str | None = None,
+    limit: int = 10,
+    analysis_dir: str | None = None,
 ) -> DataFrame:
     """The districts with the most excess staff, in one profession or in each."""
-    return reports.largest_gaps(gap_table(spark, data_dir), SURPLUS, limit, profession)
+    findings = _findings(spark, data_dir, analysis_dir)
+    return reports.largest_gaps(findings, SURPLUS, limit, profession)
 
 
-def province_gap_leaders(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+def province_gap_leaders(
+    spark: SparkSession, data_dir: str, limit: int = 10, analysis_dir: str | None = None
+) -> DataFrame:
     """The provinces with the most surplus staff, and those with the most missing staff."""
-    tables = read_tables(spark, data_dir, *GAP_SOURCES)
-    return reports.leading_provinces(_gap_rows(tables), tables["staff"], limit)
+    findings = _findings(spark, data_dir, analysis_dir)
+    return reports.leading_provinces(findings, _districts(spark, data_dir, analysis_dir), limit)
 
 
 def dashboard_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +215,21 @@ def _gap_rows(tables: Mapping[str, DataFrame], only_recorded: bool = False) -> D
     return gaps.gap_rows(tables["staff"], predictions, only_recorded)
 
 
-def _analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+def _districts(spark: SparkSession, data_dir: str, analysis_dir: str | None) -> DataFrame:
+    if analysis_dir:
+        return load_analysis_table(spark, analysis_dir)
+    return read_table(spark, data_dir, "staff")
+
+
+def _findings(spark: SparkSession, data_dir: str, analysis_dir: str | None) -> DataFrame:
+    if analysis_dir:
+        return gaps.by_profession(load_analysis_table(spark, analysis_dir))
+    return gap_table(spark, data_dir)
+
+
+def _analysis(spark: SparkSession, data_dir: str, analysis_dir: str | None = None) -> DataFrame:
+    if analysis_dir:
+        return load_analysis_table(spark, analysis_dir)
     tables = read_tables(spark, data_dir, *GAP_SOURCES, *SIZE_SOURCES)
     return gaps.analysis_table(tables, gaps.current_predictions(tables["estimates"]))
 

@@ -27,12 +27,12 @@ from staffgauge.operators.augment import (
 )
 from staffgauge.operators.cleaning import clean, fit_cleaning
 from staffgauge.operators.feature_sets import FeatureSets
-from staffgauge.operators.features import available_features, inputs_from_raw
+from staffgauge.operators.features import inputs_from_raw
 from staffgauge.operators.ranking import mark_best
 from staffgauge.operators.splits import NESTED_SHARES, is_held_out
 from staffgauge.operators.training_sets import TrainingSets, clean_and_split
 from staffgauge.plans.features import COMMON_SOURCES, read_sources
-from staffgauge.plans.preparation import fit_province_split, training_sets, with_features
+from staffgauge.plans.preparation import fit_province_split, store_packed, training_sets
 from staffgauge.plans.training import timestamp
 from staffgauge.session import local_table, side_by_side
 from staffgauge.sources.datasets import write_csv
@@ -102,8 +102,7 @@ def holdout_studies(
     require_known("hold-out method", methods, HOLDOUT_METHODS)
     require_known("model", [family], FAMILIES)
     raw = inputs_from_raw(read_sources(spark, data_dir, COMMON_SOURCES), also=["il_adi"])
-    features = available_features(raw, dict.fromkeys(PROFESSIONS, COMMON_FEATURES))
-    inputs = materialize(with_features(raw, features, "profession", "ilce_kod", "il_adi"))
+    inputs, features = store_packed(raw, dict.fromkeys(PROFESSIONS, COMMON_FEATURES))
 
     tables, summary = {}, {}
     for method in methods:

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffgauge.functions.expressions import literal, named
+from staffgauge.functions.expressions import literal, with_columns
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -41,22 +41,18 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFr
     Files may be UTF-8, with or without a byte order mark, or Windows-1254, which is assumed for
     every record that isn't valid UTF-8. Empty cells and unreadable numbers give null.
     """
-    cells = spark.read.options(**_CSV_FORMAT, multiLine=True, encoding=_BYTE_CHARSET).csv(path)
+    reader = spark.read.options(**_CSV_FORMAT, multiLine=True, encoding=_BYTE_CHARSET)
     mark = BYTE_ORDER_MARK.encode().decode(_BYTE_CHARSET)
-    header = [name.removeprefix(mark).strip('"') for name in cells.columns]
-    present = {column: kind for column, kind in types.items() if column in header}
-    raw = {c: f"string(encode({c}, '{_BYTE_CHARSET}'))" for c in present if present[c] == "string"}
-    is_utf8 = f"is_valid_utf8(concat_ws(' ', array({', '.join(raw.values())})))" if raw else "true"
+    header = [name.removeprefix(mark).strip('"') for name in reader.csv(path).columns]
+    schema = ", ".join(f"`{name}` {types.get(name, 'string')}" for name in header)
+    rows = reader.schema(schema).csv(path).selectExpr(*filter(header.__contains__, types))
+
+    raw = {c: f"string(encode({c}, '{_BYTE_CHARSET}'))" for c, kind in rows.dtypes if kind == "string"}
+    is_utf8 = f"is_valid_utf8(concat_ws(' ', {', '.join(raw.values())}))"
     as_read = literal(_UPPER_BYTES.decode(_BYTE_CHARSET))
     as_meant = literal(_UPPER_BYTES.decode("windows-1254", "replace"))
-
-    def typed(column: str) -> str:
-        if column in raw:
-            return f"if(_is_utf8, {raw[column]}, translate({column}, {as_read}, {as_meant}))"
-        return f"try_cast({column} AS {present[column]})"
-
-    checked = cells.toDF(*header).selectExpr("*", f"{is_utf8} AS _is_utf8")
-    return checked.select(named(**{column: typed(column) for column in present}))
+    texts = {c: f"if({is_utf8}, {raw[c]}, translate({c}, {as_read}, {as_meant}))" for c in raw}
+    return with_columns(rows, **texts)
 
 
 def write_json_lines(rows: DataFrame, path: str) -> None:

@@ -44,7 +44,7 @@ TOPICS = {
 }
 WORKBOOK_TOPICS = frozenset({"population"})
 
-_UNPACKED = pa.schema(
+_OPENED = pa.schema(
     {
         "delivery_id": pa.int64(),
         "topic": pa.string(),
@@ -77,13 +77,13 @@ def deliveries_in_folder(spark: SparkSession, folder: str, topic: str) -> DataFr
     )
 
 
-def unpack(deliveries: DataFrame) -> DataFrame:
+def open_files(deliveries: DataFrame) -> DataFrame:
     """One row per file, with its ``outcome``, and one per record, with its ``record_no``.
 
     ``reason`` says why a record or a file is rejected and is null for all others.
     """
     files = deliveries.select("delivery_id", "topic", "file_name", "received_at", "payload")
-    rows = files.mapInArrow(_unpack_batches, from_arrow_schema(_UNPACKED, prefer_timestamp_ntz=True))
+    rows = files.mapInArrow(_open_batches, from_arrow_schema(_OPENED, prefer_timestamp_ntz=True))
     keyed = with_columns(rows, il_kod=parse_whole("cells[0]"), ilce_kod=parse_whole("cells[1]"))
     return with_columns(
         keyed,
@@ -96,8 +96,8 @@ def unpack(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def accepted_records(unpacked: DataFrame, topic: str, *also: str) -> DataFrame:
-    """The typed records of a topic, optionally with further columns of ``unpacked``.
+def accepted_records(opened: DataFrame, topic: str, *also: str) -> DataFrame:
+    """The typed records of a topic, optionally with further columns of ``opened``.
 
     ``header`` lists the topic's columns that the record's file has.
     """
@@ -105,19 +105,19 @@ def accepted_records(unpacked: DataFrame, topic: str, *also: str) -> DataFrame:
         column: parse(f"cells[{index}]")
         for index, (column, parse) in enumerate(TOPICS[topic].items(), start=len(KEYS))
     }
-    records = unpacked.where(f"topic = '{topic}' AND record_no IS NOT NULL AND reason IS NULL")
+    records = opened.where(f"topic = '{topic}' AND record_no IS NOT NULL AND reason IS NULL")
     return records.select("delivery_id", "record_no", *KEYS, *named(**typed), *also)
 
 
-def rejections(unpacked: DataFrame) -> DataFrame:
+def rejections(opened: DataFrame) -> DataFrame:
     """Rejected records and unreadable files, with the reason for each."""
-    rejected = unpacked.where("reason IS NOT NULL")
+    rejected = opened.where("reason IS NOT NULL")
     return rejected.select("delivery_id", "topic", "file_name", "record_no", "reason", "cells")
 
 
-def intake_log(unpacked: DataFrame) -> DataFrame:
+def intake_log(opened: DataFrame) -> DataFrame:
     """What became of each delivery, and how many of its records were accepted and rejected."""
-    return unpacked.groupBy("delivery_id", "topic").agg(
+    return opened.groupBy("delivery_id", "topic").agg(
         *named(
             outcome="max(outcome)",
             charset="max(charset)",
@@ -127,13 +127,13 @@ def intake_log(unpacked: DataFrame) -> DataFrame:
     )
 
 
-def _unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for file in batch.to_pylist() for row in _unpack_file(file))
+def _open_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for file in batch.to_pylist() for row in _open_file(file))
     while chunk := list(islice(rows, RECORDS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(chunk, _UNPACKED)
+        yield pa.RecordBatch.from_pylist(chunk, _OPENED)
 
 
-def _unpack_file(file: dict) -> Iterator[dict]:
+def _open_file(file: dict) -> Iterator[dict]:
     topic, payload = file["topic"], file.pop("payload")
     if topic not in TOPICS or not payload:
         yield {**file, "outcome": "empty" if topic in TOPICS else "ignored"}

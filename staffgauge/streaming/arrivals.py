@@ -5,7 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from staffgauge.session import side_by_side
-from staffgauge.sources.deliveries import TOPICS, accepted_records, intake_log, rejections, unpack
+from staffgauge.sources.deliveries import (
+    TOPICS,
+    accepted_records,
+    intake_log,
+    open_files,
+    rejections,
+)
 from staffgauge.sources.stored_table import StoredTable
 from staffgauge.sources.tables import spread, stream_table
 from staffgauge.storage import output_folder
@@ -25,15 +31,15 @@ def stream_file_intake(
         return StoredTable(spark, f"{folder}/{name}")
 
     def load(deliveries: DataFrame, number: int) -> None:
-        unpacked = unpack(spread(deliveries)).persist()
-        outputs = {f"{topic}_records": accepted_records(unpacked, topic) for topic in TOPICS}
-        outputs |= {"rejections": rejections(unpacked), "intake_log": intake_log(unpacked)}
+        opened = open_files(spread(deliveries)).persist()
+        outputs = {f"{topic}_records": accepted_records(opened, topic) for topic in TOPICS}
+        outputs |= {"rejections": rejections(opened), "intake_log": intake_log(opened)}
         # After a stop the batch comes again, and each table that has it already skips it.
         writes = (partial(table(name).write, rows, number) for name, rows in outputs.items())
         try:
             side_by_side(spark, writes)
         finally:
-            unpacked.unpersist()
+            opened.unpersist()
 
     log = table("intake_log")
     arrivals = stream_table(spark, data_dir, "deliveries", pace.files_per_batch)
