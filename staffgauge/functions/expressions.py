@@ -5,6 +5,9 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Spark substitutes ``${name}`` even within quotes, so the dollar sign is escaped as well.
+_ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
+
 
 def named(**expressions: str) -> list[Column]:
     """Aliased columns for ``select`` and ``agg``, in the order given."""
@@ -18,7 +21,7 @@ def with_columns(rows: DataFrame, /, **expressions: str) -> DataFrame:
 
 def literal(text: str) -> str:
     """A quoted string constant."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"'{text.translate(_ESCAPES)}'"
 
 
 def one_of(value: str, choices: Iterable[str]) -> str:

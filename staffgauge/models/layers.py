@@ -51,6 +51,20 @@ class Linear(Layer):
         return x @ matrix[:-1] + matrix[-1], back
 
 
+class Output(Linear):
+    """The final map to one number.
+
+    Its inputs are never negative, so its weights start with alternating signs: a narrow network
+    whose draws leaned one way could not move its estimates the other way for many epochs.
+    """
+
+    def __init__(self, inputs: int):
+        super().__init__(inputs, 1)
+
+    def initial(self, rng: np.random.Generator) -> np.ndarray:
+        return np.abs(super().initial(rng)) * (-1) ** np.arange(self.size)
+
+
 class SelfAttention(Linear):
     """Query, key and value maps over a single token.
 
@@ -153,10 +167,10 @@ def build_layers(architecture: str, inputs: int, width: int, dropout: float) ->
     if architecture == "resnet":
         branch = Chain(hidden(width, width), Linear(width, width), BatchNorm(width), shortcut=True)
         blocks = [branch, Rectifier()] * RESIDUAL_BLOCKS
-        return Chain(hidden(inputs, width, dropout=0.0), *blocks, Linear(width, 1))
+        return Chain(hidden(inputs, width, dropout=0.0), *blocks, Output(width))
     stem = {
         "mlp": hidden(inputs, width),
         "attention": Chain(Linear(inputs, width), SelfAttention(width)),
     }[architecture]
     half, quarter = width // 2, width // 4
-    return Chain(stem, hidden(width, half), hidden(half, quarter), Linear(quarter, 1))
+    return Chain(stem, hidden(width, half), hidden(half, quarter), Output(quarter))

@@ -70,6 +70,8 @@ def fit_models(
 ) -> list[NormModel]:
     """Fit every family to every data set. Validation rows only decide when to stop."""
     groups = by_trainer(families)
+    if sets.split.sizes.get("train") == 0:
+        raise ValueError("There are too few districts: the split leaves no train rows")
     scaling = scaling or sets.fit_scaling()
     examples = Examples(standardize(sets.rows, scaling, sets.by), sets.features, sets.by)
     models = []

@@ -1,14 +1,13 @@
 """Applying fitted models to districts and to planners' requests. Works on streams too."""
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from staffgauge.functions.expressions import (
     choose,
@@ -22,7 +21,8 @@ from staffgauge.functions.expressions import (
 )
 from staffgauge.functions.numbers import finite
 from staffgauge.functions.ratings import whole_norm
-from staffgauge.models.fitting import Regressor
+from staffgauge.models.linear import LinearSplines
+from staffgauge.models.networks import Network
 from staffgauge.models.norm_model import NormModel
 from staffgauge.models.trees import Trees
 from staffgauge.operators.cleaning import clean
@@ -38,13 +38,18 @@ def score(rows: DataFrame, models: Sequence[NormModel], by: str = "profession")
     return _predict(_paired(rows, models, by), models)
 
 
-def score_inputs(inputs: DataFrame, models: Sequence[NormModel]) -> DataFrame:
-    """Score raw feature columns, cleaning and splitting them as each model's training did."""
+def score_inputs(
+    inputs: DataFrame, models: Sequence[NormModel], only: str | None = None
+) -> DataFrame:
+    """Score raw feature columns, cleaning and splitting them as each model's training did.
+
+    With ``only``, just the districts of that split are scored.
+    """
     bounds = {model.run.name: model.bounds for model in models}
-    splits = choose("model", {model.run.name: model.split.expression for model in models})
-    paired = _paired(inputs, models, "profession").where("model IS NOT NULL")
-    cleaned = clean(pack(paired, bounds, "model"), bounds, "model")
-    return _predict(cleaned.selectExpr("*", f"{splits} AS split"), models)
+    split = choose("model", {model.run.name: model.split.expression for model in models})
+    paired = _paired(inputs, models, "profession").selectExpr("*", f"{split} AS split")
+    chosen = paired.where(f"split = {literal(only)}" if only else "model IS NOT NULL")
+    return _predict(clean(pack(chosen, bounds, "model"), bounds, "model"), models)
 
 
 def score_requests(requests: DataFrame, models: Sequence[NormModel]) -> DataFrame:
@@ -81,19 +86,21 @@ def _predict(paired: DataFrame, models: Sequence[NormModel]) -> DataFrame:
     others = {model.run.name: model.regressor for model in models}
     trees = {name: others.pop(name) for name in list(others) if isinstance(others[name], Trees)}
     parts = [trees[name].transform(scaled.where(f"model = {literal(name)}")) for name in trees]
-    predict = F.arrow_udf(partial(_predict_batch, others), "double", F.ArrowUDFType.SCALAR)
     rest = scaled.where(f"model IS NULL OR NOT {one_of('model', trees)}")
-    parts.append(rest.withColumn("prediction", predict("model", "vector")))
+    schema = f"{rest.drop('vector').schema.toDDL()}, prediction DOUBLE"
+    parts.append(rest.mapInArrow(partial(_predict_batches, others), schema))
     family = relabel("model", {model.run.name: model.run.family for model in models})
     kept = (column for column in paired.columns if column not in ("model", "vector"))
     return reduce(DataFrame.union, parts).selectExpr(*kept, f"{family} AS family", "prediction")
 
 
-def _predict_batch(
-    regressors: Mapping[str, Regressor], models: pa.Array, vectors: pa.Array
-) -> pa.Array:
-    predictions = np.zeros(len(models))
-    for name in models.drop_null().unique().to_pylist():
-        own = pc.indices_nonzero(pc.equal(models, name))
-        predictions[own] = regressors[name].predict(as_matrix(vectors.take(own)))
-    return pc.if_else(models.is_valid(), predictions, None)
+def _predict_batches(
+    regressors: Mapping[str, LinearSplines | Network], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        models, predictions = batch["model"], np.zeros(batch.num_rows)
+        for name in models.drop_null().unique().to_pylist():
+            own = pc.indices_nonzero(pc.equal(models, name))
+            predictions[own] = regressors[name].predict(as_matrix(batch["vector"].take(own)))
+        known = pc.if_else(models.is_valid(), predictions, None)
+        yield batch.drop_columns("vector").append_column("prediction", known)

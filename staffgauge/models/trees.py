@@ -38,8 +38,8 @@ class Trees:
         return self.ensemble.totalNumNodes
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``prediction``."""
-        return self.ensemble.transform(_with_ml_vector(rows)).drop("_vector")
+        """Replace ``vector`` by ``prediction``."""
+        return self.ensemble.transform(_with_ml_vector(rows)).drop("vector", "_vector")
 
     def save(self, folder: str) -> dict:
         """Write the trees into ``folder`` in MLlib's own format."""

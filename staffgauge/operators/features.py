@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from staffgauge.domain import FEATURES, KEYS, NAMES, PROFESSIONS, STAFF_MEASURES, YEARS
-from staffgauge.functions.expressions import choose, named, record, stacked
+from staffgauge.functions.expressions import choose, named, record, stacked, with_columns
 from staffgauge.functions.numbers import NO_NUMBER, finite, parse_decimal_comma, ratio
 from staffgauge.operators import totals
 from staffgauge.operators.joins import left_join_repeated

@@ -68,8 +68,8 @@ def follow_planes(points: pa.Table, planes: pa.Table, reach: float | None = None
         else:
             lower, upper = above <= margins[members], above >= -margins[members]
         parts += [(2 * node, members[lower]), (2 * node + 1, members[upper])]
-    moved = points.take(np.concatenate(arrived))
-    return moved.set_column(moved.column_names.index("cell"), "cell", [np.concatenate(cells)])
+    moved, column = points.take(np.concatenate(arrived)), points.column_names.index("cell")
+    return moved.set_column(column, moved.field(column), [np.concatenate(cells)])
 
 
 def follow_top_planes(

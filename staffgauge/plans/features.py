@@ -13,27 +13,21 @@ from staffgauge.operators import features, totals
 from staffgauge.operators.audit import audit_keys
 from staffgauge.session import side_by_side
 from staffgauge.sources.datasets import read_csv, write_csv
-from staffgauge.sources.tables import read_table, read_tables, spread
+from staffgauge.sources.tables import (
+    ALL_SOURCES,
+    COMMON_SOURCES,
+    read_sources,
+    read_table,
+    read_tables,
+)
 from staffgauge.storage import exists, output_folder
 
 log = logging.getLogger(__name__)
 
-# What the features of a district, whatever the profession, are made from.
-COMMON_SOURCES = ("staff", "district_areas", "population", "farmland", "livestock", "inspections")
-ALL_SOURCES = (*COMMON_SOURCES, "production", "workload")
-
 # Where the loader looks for feature tables within a data folder, in this order.
 FEATURE_SUBFOLDERS = ("data/processed/", "")
 
 
-def read_sources(
-    spark: SparkSession, data_dir: str, sources: Sequence[str] = ALL_SOURCES
-) -> dict[str, DataFrame]:
-    """The raw tables that features are made from, with the register spread over all cores."""
-    tables = read_tables(spark, data_dir, *sources)
-    return {**tables, "staff": spread(tables["staff"], *KEYS)}
-
-
 def source_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the raw tables before merging: which rows would the district keys lose or multiply?"""
     tables = read_tables(spark, data_dir, *ALL_SOURCES)

@@ -21,9 +21,8 @@ from staffgauge.operators.scaling import (
     standardize,
 )
 from staffgauge.operators.training_sets import TrainingSets, clean_and_split
-from staffgauge.plans.features import ALL_SOURCES, read_sources
 from staffgauge.session import side_by_side
-from staffgauge.sources.tables import read_table
+from staffgauge.sources.tables import ALL_SOURCES, read_sources, read_table
 from staffgauge.storage import materialize, output_folder, write_document
 
 log = logging.getLogger(__name__)

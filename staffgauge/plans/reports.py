@@ -48,10 +48,10 @@ def workload_baseline_status(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = staff_by_profession(tables["staff"]).join(
         work_totals(tables["workload"]), ["profession", *KEYS], "left"
     )
-    points = materialize(
-        joined.select("profession", *named(y="nvl(headcount, 0D)", work_count="double(work_count)"))
-    )
-    cleaned = clean(points, fit_cleaning(points, dict.fromkeys(PROFESSIONS, ["work_count"])))
+    features = dict.fromkeys(PROFESSIONS, ["work_count"])
+    point = named(y="nvl(headcount, 0D)", vector="array(double(work_count))")
+    points = materialize(joined.select("profession", *point))
+    cleaned = unpack(clean(points, fit_cleaning(points, features)), features)
     slope = "if(min(work_count) = max(work_count), 0D, regr_slope(y, work_count))"
     lines = cleaned.groupBy("profession").agg(
         *named(districts="count(*)", slope=slope, intercept=f"avg(y) - {slope} * avg(work_count)")

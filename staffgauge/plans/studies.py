@@ -31,11 +31,11 @@ from staffgauge.operators.features import inputs_from_raw
 from staffgauge.operators.ranking import mark_best
 from staffgauge.operators.splits import NESTED_SHARES, is_held_out
 from staffgauge.operators.training_sets import TrainingSets, clean_and_split
-from staffgauge.plans.features import COMMON_SOURCES, read_sources
 from staffgauge.plans.preparation import fit_province_split, store_packed, training_sets
 from staffgauge.plans.training import timestamp
 from staffgauge.session import local_table, side_by_side
 from staffgauge.sources.datasets import write_csv
+from staffgauge.sources.tables import COMMON_SOURCES, read_sources
 from staffgauge.storage import materialize, output_folder, write_document
 
 # No augmentation, each method alone, and all of them together. The earlier setting wins a tie.

@@ -33,11 +33,10 @@ from staffgauge.operators.features import inputs_from_raw
 from staffgauge.operators.ranking import mark_best
 from staffgauge.operators.splits import ALL_TRAIN
 from staffgauge.operators.training_sets import TrainingSets
-from staffgauge.plans.features import read_sources
 from staffgauge.plans.preparation import stored_inputs, training_sets
 from staffgauge.session import local_table, side_by_side
 from staffgauge.sources.datasets import write_parquet
-from staffgauge.sources.tables import read_table
+from staffgauge.sources.tables import read_sources, read_table
 from staffgauge.storage import output_folder, write_document
 
 log = logging.getLogger(__name__)
@@ -236,7 +235,7 @@ def evaluate_models(
     status = relative_status("headcount", "prediction")
     errors = headcount_metrics("num_samples", "mae", "rmse", "r2", "mape")
     counts = status_counts("surplus", "deficit", "balanced", status=status)
-    tested = score_inputs(inputs, models).where("split = 'test'")
+    tested = score_inputs(inputs, models, only="test")
     measured = tested.groupBy("profession", "family").agg(*named(**errors, **counts))
     results = [row.asDict() for row in measured.collect()]
     folder = output_folder(spark, output_dir, "results")

@@ -37,12 +37,13 @@ class StoredTable:
                 continue
         return None
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        manifest = self.manifest()
-        if manifest is None:
+    def read(self, if_missing: StructType | None = None) -> DataFrame:
+        """The current rows. Before the first batch, none of the schema ``if_missing``."""
+        if manifest := self.manifest():
+            return self._current(manifest["folders"], manifest["schema"]).drop("_batch")
+        if if_missing is None:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
-        return self._current(manifest["folders"], manifest["schema"]).drop("_batch")
+        return self.spark.createDataFrame([], if_missing)
 
     def write(
         self, rows: DataFrame, number: int | None = None, notes: Mapping[str, str] | None = None

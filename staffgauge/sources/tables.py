@@ -1,10 +1,11 @@
 """The raw Parquet tables, read against their declared schemas."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffgauge.domain import STAFF_COLUMNS, YEARS
+from staffgauge.domain import KEYS, STAFF_COLUMNS, YEARS
 from staffgauge.session import side_by_side
 
 _KEYS = {"il_kod": "bigint", "ilce_kod": "bigint"}
@@ -62,6 +63,10 @@ SCHEMAS = {
     },
 }
 
+# The tables behind the features that all professions share, and those behind all features.
+COMMON_SOURCES = ("staff", "district_areas", "population", "farmland", "livestock", "inspections")
+ALL_SOURCES = (*COMMON_SOURCES, "production", "workload")
+
 # Columns that a table may lack. Whatever is derived from them is then left out.
 OPTIONAL_COLUMNS = frozenset({*_YEARS, *_STAFF, "remark"})
 
@@ -108,6 +113,14 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, D
     return dict(zip(tables, side_by_side(spark, reads)))
 
 
+def read_sources(
+    spark: SparkSession, data_dir: str, sources: Sequence[str] = ALL_SOURCES
+) -> dict[str, DataFrame]:
+    """The raw tables that features are made from, with the register spread over all cores."""
+    tables = read_tables(spark, data_dir, *sources)
+    return {**tables, "staff": spread(tables["staff"], *KEYS)}
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from staffgauge.plans.training import request_models
 from staffgauge.sources.stored_table import StoredTable
 from staffgauge.sources.tables import stream_table
 from staffgauge.storage import output_folder
-from staffgauge.streaming.runner import Pace, into_table, once_per, run
+from staffgauge.streaming.runner import Pace, keep_current, once_per
 
 
 def stream_requested_norms(
@@ -40,5 +40,4 @@ def stream_requested_norms(
         "norm",
     )
     table = StoredTable(spark, f"{folder}/answers")
-    run(pace, into_table(once_per(answers, "request_id"), table))
-    return table.read()
+    return keep_current(once_per(answers, "request_id"), table, pace)

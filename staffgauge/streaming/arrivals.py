@@ -44,4 +44,4 @@ def stream_file_intake(
     log = table("intake_log")
     arrivals = stream_table(spark, data_dir, "deliveries", pace.files_per_batch)
     run(pace, for_each_batch(arrivals, load, log.path))
-    return log.read()
+    return log.read(if_missing=intake_log(open_files(arrivals)).schema)

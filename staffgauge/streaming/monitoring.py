@@ -13,7 +13,7 @@ from staffgauge.sources.run_files import VERSION_ORDER, file_role, parse_files
 from staffgauge.sources.stored_table import StoredTable
 from staffgauge.sources.tables import read_table, stream_table
 from staffgauge.storage import output_folder
-from staffgauge.streaming.runner import Pace, into_table, once_per, run
+from staffgauge.streaming.runner import Pace, keep_current, once_per
 
 
 def stream_status_board(
@@ -28,8 +28,7 @@ def stream_status_board(
     # Joining after the aggregate means that a much-scored district is one row in the join.
     latest = named(prediction=f"max({ESTIMATE_BY_AGE}).predicted")
     current = estimates.where(SETS_A_NORM).groupBy(keys).agg(*latest).join(headcounts, keys)
-    run(pace, into_table(current.select("*", *named(**assessment())), table))
-    return status_board(staff, table.read())
+    return status_board(staff, keep_current(with_columns(current, **assessment()), table, pace))
 
 
 def status_board(staff: DataFrame, statuses: DataFrame) -> DataFrame:
@@ -49,8 +48,8 @@ def stream_model_metrics(
     table = StoredTable(spark, f"{output_folder(spark, output_dir, 'stream')}/model_metrics", MODEL)
     estimates = usable_estimates(stream_table(spark, data_dir, "estimates", pace.files_per_batch))
     metrics = log_metrics("num_samples", "mae", "rmse", "r2")
-    run(pace, into_table(once_per(estimates, "estimate_id").groupBy(MODEL).agg(*metrics), table))
-    return table.read()
+    models = once_per(estimates, "estimate_id").groupBy(MODEL)
+    return keep_current(models.agg(*metrics), table, pace)
 
 
 def stream_best_models(
@@ -75,6 +74,5 @@ def stream_best_models(
     winners = with_columns(pairs, best=f"greatest({', '.join(entrants)})").selectExpr(
         *keys, "best.name AS model_name", "best.r2", "best.file_id"
     )
-    run(pace, into_table(winners, table))
     # A pair that has lost its last usable file is stored without an R², which deletes it.
-    return table.read().where("r2 IS NOT NULL")
+    return keep_current(winners, table, pace).where("r2 IS NOT NULL")

@@ -53,6 +53,14 @@ def run(pace: Pace, *writers: DataStreamWriter) -> None:
             query.stop()
 
 
+def keep_current(
+    stream: DataFrame, table: StoredTable, pace: Pace, *alongside: DataStreamWriter
+) -> DataFrame:
+    """Run a stream into a table and return the table's rows, which are none before any batch."""
+    run(pace, into_table(stream, table), *alongside)
+    return table.read(if_missing=stream.schema)
+
+
 def once_per(stream: DataFrame, key: str) -> DataFrame:
     """Pass on the first row of each key, however long after it a copy arrives.
 

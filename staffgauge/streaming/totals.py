@@ -8,7 +8,7 @@ from staffgauge.operators.totals import IS_COUNTED_WORK, adult_population, work_
 from staffgauge.sources.stored_table import StoredTable
 from staffgauge.sources.tables import stream_table
 from staffgauge.storage import output_folder
-from staffgauge.streaming.runner import Pace, into_table, run
+from staffgauge.streaming.runner import Pace, into_table, keep_current
 
 
 def stream_workload_totals(
@@ -21,8 +21,7 @@ def stream_workload_totals(
     bookings = stream_table(spark, data_dir, "workload", pace.files_per_batch)
     totals = work_totals(bookings, entries="count(*)", last_received_at="max(received_at)")
     uncounted = bookings.where(f"NOT nvl({IS_COUNTED_WORK}, false)")
-    run(pace, into_table(totals, table), into_table(uncounted, quarantine))
-    return table.read()
+    return keep_current(totals, table, pace, into_table(uncounted, quarantine))
 
 
 def stream_monthly_workload(
@@ -37,8 +36,7 @@ def stream_monthly_workload(
         bookings.where("worked_at IS NOT NULL"), month_start="trunc(date(worked_at), 'MONTH')"
     )
     late = "count_if(trunc(date(received_at), 'MONTH') > month_start)"
-    run(pace, into_table(work_totals(dated, by, entries="count(*)", late_entries=late), table))
-    return table.read()
+    return keep_current(work_totals(dated, by, entries="count(*)", late_entries=late), table, pace)
 
 
 def stream_latest_population(
@@ -48,5 +46,4 @@ def stream_latest_population(
     folder = output_folder(spark, output_dir, "stream")
     table = StoredTable(spark, f"{folder}/latest_population", KEYS)
     counts = stream_table(spark, data_dir, "population", pace.files_per_batch)
-    run(pace, into_table(adult_population(counts), table))
-    return table.read()
+    return keep_current(adult_population(counts), table, pace)

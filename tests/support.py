@@ -32,12 +32,17 @@ def raw_table(name, records):
 
 
 def write_tables(folder, like=None, **tables):
-    """A data folder with the given Arrow tables, and all others linked from the folder ``like``."""
+    """A data folder with the given Arrow tables, and all others linked from the folder ``like``.
+
+    A table given as ``None`` becomes an empty folder.
+    """
     Path(folder).mkdir(parents=True, exist_ok=True)
     for name in SCHEMAS:
         path = Path(folder, f"{name}.parquet")
-        if name in tables:
+        if tables.get(name) is not None:
             pq.write_table(tables[name], path)
+        elif name in tables:
+            path.mkdir()
         elif like:
             path.symlink_to(Path(like, path.name))
     return str(folder)
@@ -118,4 +123,6 @@ def _close(left, right, tolerance):
     if isinstance(left, float):
         both_nan = math.isnan(left) and math.isnan(right)
         return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
+    if isinstance(left, list):
+        return len(left) == len(right) and all(_close(*pair, tolerance) for pair in zip(left, right))
     return left == right

@@ -89,6 +89,10 @@ def unruly_dir(tiny_dir, tmp_path_factory):
             share = 0 if column in NEVER_NULL.get(name, ()) else 1 / 6
             columns[column] = pc.if_else(rng.random(len(table)) < share, None, table[column])
         rows = np.arange(len(table))
+        if name == "estimates":
+            # Rows of one id are always copies of each other, also after blanking.
+            _, first, own = np.unique(table["estimate_id"], return_index=True, return_inverse=True)
+            rows = first[own]
         if name not in NEVER_REPEATED:
             rows = np.concatenate([rows, np.full(len(rows) // 2, rng.choice(rows))])
         tables[name] = pa.table(columns).take(rng.permutation(rows))
