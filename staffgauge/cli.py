@@ -14,6 +14,7 @@ from staffgauge.plans import (
     end_to_end,
     estimates,
     features,
+    importing,
     intake,
     preparation,
     reports,
@@ -25,7 +26,7 @@ from staffgauge.session import start_session
 from staffgauge.streaming import answers, arrivals, monitoring, totals
 
 _MODULES = (
-    *(features, intake, preparation, augmentation, training, studies, end_to_end),
+    *(importing, features, intake, preparation, augmentation, training, studies, end_to_end),
     *(reports, estimates, results, totals, arrivals, monitoring, answers),
 )
 
@@ -55,7 +56,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in _options(job):
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_syntax(parameter))
         command.add_argument("--show", type=int, default=20, help="result rows to print")
-        command.add_argument("--save-as", help="a new folder to write the whole result to as Parquet")
+        command.add_argument("--save-as", help="a new folder for the whole result as Parquet")
         command.add_argument(
             "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
         )

@@ -47,7 +47,10 @@ def json_elements(value: str) -> str:
 
 def json_doubles(value: str) -> str:
     """A JSON array as doubles, with null for each element that isn't a finite number."""
-    return f"transform({json_elements(value)}, element -> {json_double('element')})"
+    only_numbers = f"schema_of_variant({value}) RLIKE '^ARRAY<(BIGINT|DECIMAL|DOUBLE)'"
+    at_once = f"transform(try_cast({value} AS ARRAY<DOUBLE>), number -> {finite('number')})"
+    one_by_one = f"transform({json_elements(value)}, element -> {json_double('element')})"
+    return f"if({only_numbers}, {at_once}, {one_by_one})"
 
 
 def json_member(value: str, path: str) -> str:

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 
+from staffgauge.functions.expressions import let, record
+
 NO_NUMBER = "double(NULL)"
 
 _DECIMAL_PATTERN = r"r'^ *+[+-]?([0-9]++[.]?[0-9]*+|[.][0-9]++)([eE][+-]?[0-9]++)? *+\z'"
@@ -59,12 +61,15 @@ def parse_whole(text: str) -> str:
     The text is whole exactly if rounding keeps its significant digits. Comparing digits rather
     than doubles stays right for codes beyond 2**53.
     """
-    digits = f"trim(BOTH '0' FROM regexp_replace({text}, '[eE].*|[^0-9]', ''))"
+    parts = record(
+        digits=f"trim(BOTH '0' FROM regexp_replace({text}, '[eE].*|[^0-9]', ''))",
+        size=f"abs({parse_decimal(text)})",
+    )
     rounded = f"try_cast(try_cast({text} AS DECIMAL(38, 0)) AS BIGINT)"
-    return f"""CASE
-        WHEN {text} RLIKE r'^[0-9]++\\z' THEN try_cast({text} AS BIGINT)
-        WHEN NOT {text} RLIKE {_DECIMAL_PATTERN} THEN NULL
-        WHEN {digits} = '' THEN 0L
-        WHEN abs(try_cast({text} AS DOUBLE)) NOT BETWEEN 1 AND 1e19 THEN NULL
-        WHEN {digits} = trim(BOTH '-0' FROM string({rounded})) THEN {rounded}
+    if_whole = f"""CASE
+        WHEN number.size = 0 AND number.digits = '' THEN 0L
+        WHEN number.size BETWEEN 1 AND 1e19
+            AND number.digits = trim(BOTH '-0' FROM string({rounded})) THEN {rounded}
     END"""
+    only_digits = f"{text} RLIKE r'^[0-9]++\\z'"
+    return f"if({only_digits}, try_cast({text} AS BIGINT), {let('number', parts, if_whole)})"

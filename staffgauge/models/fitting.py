@@ -16,7 +16,10 @@ from staffgauge.operators.feature_sets import FeatureSets, as_matrix
 
 @dataclass(frozen=True)
 class TrainSettings:
-    """How long and how cautiously to train. The last five settings concern the networks."""
+    """How long and how cautiously to train.
+
+    The last five settings concern the networks, which choose the last two by the amount of data.
+    """
 
     rounds: int = 100
     patience: int = 15
@@ -25,14 +28,14 @@ class TrainSettings:
     hidden_width: int = 128
     dropout: float = 0.3
     learning_rate: float = 3e-3
-    batch_size: int = 64
+    batch_size: int | None = None
     shards: int | None = None
 
     def __post_init__(self):
-        if min(self.rounds, self.patience) < 1:
-            raise ValueError("rounds and patience must be at least 1")
-        if self.hidden_width < 4 or self.batch_size < 2 or not 0 <= self.dropout < 1:
-            raise ValueError("Networks need a width from 4, batches from 2 and a dropout below 1")
+        if min(self.rounds, self.patience, self.batch_size or 1, self.shards or 1) < 1:
+            raise ValueError("Rounds, patience, batch size and shards must be at least 1")
+        if self.hidden_width < 4 or not 0 <= self.dropout < 1:
+            raise ValueError("Networks need a width of at least 4 and a dropout from 0 to below 1")
 
 
 @dataclass(frozen=True)

@@ -17,6 +17,10 @@ Rng = np.random.Generator | None
 Step = tuple[np.ndarray, Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 
+def _column_sums(*factors: np.ndarray) -> np.ndarray:
+    return np.einsum(",".join(["ij"] * len(factors)) + "->j", *factors)
+
+
 class Layer:
     """A layer without weights."""
 
@@ -45,7 +49,7 @@ class Linear(Layer):
 
         def back(slope: np.ndarray, gradient: np.ndarray) -> np.ndarray:
             own = gradient.reshape(matrix.shape)
-            own[:-1], own[-1] = x.T @ slope, slope.sum(axis=0)
+            own[:-1], own[-1] = x.T @ slope, _column_sums(slope)
             return slope @ matrix[:-1].T
 
         return x @ matrix[:-1] + matrix[-1], back
@@ -96,23 +100,23 @@ class BatchNorm(Layer):
 
     def __call__(self, weights: np.ndarray, x: np.ndarray, rng: Rng) -> Step:
         gain, shift, running_mean, running_variance = weights.reshape(4, -1)
-        mean, variance, rows = running_mean, running_variance, len(x)
-        from_batch = rng is not None and rows > 1
+        rows, from_batch = len(x), rng is not None and len(x) > 1
+        mean = _column_sums(x) / rows if from_batch else running_mean
+        centred = x - mean
+        variance = _column_sums(centred, centred) / rows if from_batch else running_variance
         if from_batch:
-            mean = x.sum(axis=0) / rows
-            variance = np.square(x - mean).sum(axis=0) / rows
             running_mean += self.momentum * (mean - running_mean)
             running_variance += self.momentum * (variance * rows / (rows - 1) - running_variance)
         scale = 1 / np.sqrt(variance + self.epsilon)
-        normal = (x - mean) * scale
 
         def back(slope: np.ndarray, gradient: np.ndarray) -> np.ndarray:
             own = gradient.reshape(4, -1)
-            own[0], own[1] = (slope * normal).sum(axis=0), slope.sum(axis=0)
-            through_batch = (normal * own[0] + own[1]) / rows if from_batch else 0
-            return (slope - through_batch) * (gain * scale)
+            own[0], own[1] = _column_sums(slope, centred) * scale, _column_sums(slope)
+            if from_batch:
+                slope = slope - centred * (own[0] * scale / rows) - own[1] / rows
+            return slope * (gain * scale)
 
-        return normal * gain + shift, back
+        return centred * (gain * scale) + shift, back
 
 
 class Rectifier(Layer):
@@ -122,10 +126,11 @@ class Rectifier(Layer):
         self.dropout = dropout
 
     def __call__(self, weights: np.ndarray, x: np.ndarray, rng: Rng) -> Step:
-        gate = x > 0
+        passing, share = x > 0, 1.0
         if rng is not None and self.dropout:
-            kept = rng.random(x.shape, np.float32) >= self.dropout
-            gate = (gate & kept) * np.float32(1 / (1 - self.dropout))
+            share = 1 - self.dropout
+            passing &= rng.random(x.shape, np.float32) < share
+        gate = passing.astype(x.dtype) * (1 / share)
         return x * gate, lambda slope, gradient: slope * gate
 
 

@@ -36,7 +36,10 @@ from staffgauge.storage import materialize
 # A shard needs enough rows per data set for a useful number of steps, but not so many that it
 # drifts far from the other shards within an epoch.
 MIN_SHARD_ROWS = 256
-MAX_SHARD_ROWS = 65_536
+MAX_SHARD_ROWS = 262_144
+# Larger batches cost less per row, so they grow once a shard has rows for this many steps.
+STEPS_PER_EPOCH = 32
+BATCH_SIZES = (64, 512)
 
 MAX_GRADIENT_NORM = 1.0
 ADAM_DECAYS = (0.9, 0.999)
@@ -113,8 +116,8 @@ def fit_networks(
     figures = named(rows="count(*)", mean="avg(headcount)")
     datasets = examples.of("train").groupBy("dataset").agg(*figures).collect()
     cores = examples.rows.sparkSession.sparkContext.defaultParallelism
-    shard_count = settings.shards or _shard_count(max(one.rows for one in datasets), cores)
-    shards = _deal_out(examples, shard_count, settings.seed)
+    settings = _sized(settings, max(one.rows for one in datasets), cores)
+    shards = _deal_out(examples, settings.shards, settings.seed)
     runs = {
         Run(dataset, family): _untrained(family, len(examples.features[dataset]), mean, settings)
         for dataset, _, mean in sorted(datasets)
@@ -124,7 +127,7 @@ def fit_networks(
     for epoch in count():
         starts = {run: (progress.network, progress.rate) for run, progress in running.items()}
         work = partial(_epoch_on_shard, starts, settings, epoch)
-        sums = sum_by_name(shards, work, shard_count)
+        sums = sum_by_name(shards, work, settings.shards)
         for run, progress in running.items():
             if epoch:
                 progress.record(sums.get(f"{run.name} validation"))
@@ -142,8 +145,12 @@ def _untrained(architecture: str, inputs: int, mean: float, settings: TrainSetti
     return _Progress(Network(*shape, weights.astype(np.float32)), settings.learning_rate)
 
 
-def _shard_count(rows: int, cores: int) -> int:
-    return max(2, min(cores, math.ceil(rows / MIN_SHARD_ROWS)), math.ceil(rows / MAX_SHARD_ROWS))
+def _sized(settings: TrainSettings, rows: int, cores: int) -> TrainSettings:
+    """Fill in the number of shards and the batch size for ``rows`` train rows per data set."""
+    busy_cores = min(cores, math.ceil(rows / MIN_SHARD_ROWS))
+    shards = settings.shards or max(2, busy_cores, math.ceil(rows / MAX_SHARD_ROWS))
+    batch_size = int(np.clip(rows / shards / STEPS_PER_EPOCH, *BATCH_SIZES))
+    return replace(settings, shards=shards, batch_size=settings.batch_size or batch_size)
 
 
 def _deal_out(examples: Examples, shards: int, seed: int) -> DataFrame:

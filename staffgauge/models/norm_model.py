@@ -17,7 +17,7 @@ from staffgauge.operators.cleaning import Bounds
 from staffgauge.operators.scaling import Scale, Scaling, standardize
 from staffgauge.operators.splits import Split
 from staffgauge.operators.training_sets import TrainingSets
-from staffgauge.storage import matching_paths, read_document, write_document
+from staffgauge.storage import exists, read_document, write_document
 
 
 class Trainer(NamedTuple):
@@ -124,5 +124,4 @@ def load_model(spark: SparkSession, folder: str, run: Run) -> NormModel:
 
 def saved_runs(spark: SparkSession, folder: str, runs: Sequence[Run]) -> list[Run]:
     """Those of ``runs`` whose model is in ``folder``."""
-    files = {path.rpartition("/")[2] for path in matching_paths(spark, f"{folder}/*_model.json")}
-    return [run for run in runs if f"{run.name}_model.json" in files]
+    return [run for run in runs if exists(spark, f"{folder}/{run.name}_model.json")]

@@ -177,7 +177,7 @@ def augment_training_rows(
     if not methods or factor < 0:
         raise ValueError("Augmentation needs at least one method and a factor of at least 0")
     augmenter = Augmenter(rows.where("split = 'train'"), features, settings)
-    counts = {name: rows_per_method(size, methods, factor) for name, size in augmenter.sizes.items()}
+    counts = {name: rows_per_method(n, methods, factor) for name, n in augmenter.sizes.items()}
     return with_synthetic_rows(rows, augmenter.synthesize(methods, counts))
 
 

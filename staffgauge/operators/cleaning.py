@@ -14,6 +14,7 @@ from staffgauge.operators.quantiles import (
     order_statistics,
     quantile_ranks,
 )
+from staffgauge.session import local_table
 
 CLIP_SHARES = (0.01, 0.99)
 
@@ -71,6 +72,26 @@ def clean(rows: DataFrame, cleaning: Cleaning, by: str = "profession") -> DataFr
     return with_columns(rows, vector=f"zip_with(vector, {bounds}, {cleaned})")
 
 
+def estimate_quantiles(
+    rows: DataFrame, features: FeatureSets, shares: Mapping[str, float], slack: float
+) -> DataFrame:
+    """Each feature's ``value_count`` and named quantiles, within ``slack`` of their true ranks."""
+    values, series = feature_values(rows, features, "profession")
+
+    def ranks(count: int) -> dict[str, int]:
+        return {name: quantile_ranks(count, share)[0] for name, share in shares.items() if count}
+
+    found = order_statistics(values, lambda _, own: ranks(own.count).values(), slack=slack)
+    records = []
+    for number, (name, feature) in enumerate(series):
+        own = found.get(number, OrderStatistics(0, 0))
+        estimates = {column: own.at[rank] for column, rank in ranks(own.count).items()}
+        records.append(dict(profession=name, feature=feature, value_count=own.count, **estimates))
+    doubles = ", ".join(f"{column} DOUBLE" for column in shares)
+    schema = f"profession STRING, feature STRING, value_count BIGINT, {doubles}"
+    return local_table(rows.sparkSession, records, schema)
+
+
 def summarize_features(
     rows: DataFrame, features: FeatureSets, by: str = "profession", **aggregates: str
 ) -> DataFrame:

@@ -44,8 +44,7 @@ def pack(rows: DataFrame, features: FeatureSets, by: str = "profession") -> Data
     """Replace the feature columns by ``vector``."""
     columns = feature_columns(features)
     places = {name: [columns.index(feature) for feature in own] for name, own in features.items()}
-    own_cells = f"transform({per_dataset(by, places, 'ARRAY<INT>')}, place -> cells[place])"
-    vector = let("cells", f"array({', '.join(columns)})", own_cells)
+    vector = _picked(f"array({', '.join(columns)})", places, by)
     return rows.selectExpr(*(c for c in rows.columns if c not in columns), f"{vector} AS vector")
 
 
@@ -56,11 +55,10 @@ def unpack(rows: DataFrame, features: FeatureSets, by: str = "profession") -> Da
         name: [[*own].index(column) if column in own else None for column in columns]
         for name, own in features.items()
     }
-    all_cells = f"transform({per_dataset(by, places, 'ARRAY<INT>')}, place -> vector[place])"
+    widened = with_columns(rows, vector=_picked("vector", places, by))
     cells = (f"get(vector, {place}) AS {column}" for place, column in enumerate(columns))
     at = rows.columns.index("vector")
-    before, after = rows.columns[:at], rows.columns[at + 1 :]
-    return with_columns(rows, vector=all_cells).selectExpr(*before, *cells, *after)
+    return widened.selectExpr(*rows.columns[:at], *cells, *rows.columns[at + 1 :])
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -80,3 +78,9 @@ def feature_values(
     cells = numbered.selectExpr("first", "posexplode_outer(vector) AS (place, value)")
     series = [(name, feature) for name, own in features.items() for feature in own]
     return cells.selectExpr("first + place AS series", "value"), series
+
+
+def _picked(array: str, places: Mapping[str, list[int | None]], by: str) -> str:
+    """The elements of ``array`` at the places listed for the row's data set."""
+    own_places = per_dataset(by, places, "ARRAY<INT>")
+    return let("elements", array, f"transform({own_places}, place -> elements[place])")

@@ -6,7 +6,7 @@ whatever is derived from them.
 """
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -113,10 +113,15 @@ def profession_features(tables: Tables, professions: Sequence[str] = (*PROFESSIO
     return _by_profession(_with_every_geography(tables, professions), professions)
 
 
-def own_columns(features: DataFrame, profession: str) -> DataFrame:
-    """One profession's rows of the feature table, without the work ratios that it doesn't have."""
-    foreign = [name for name in WORK_RATIOS if name not in PROFESSIONS[profession].features]
-    return features.where(f"profession = '{profession}'").drop("profession", *foreign)
+def own_columns(features: DataFrame, profession: str, registered: Collection[str]) -> DataFrame:
+    """One profession's rows of the feature table, without the columns that it doesn't have.
+
+    ``registered`` are the columns of the register that the table was made from.
+    """
+    spec = PROFESSIONS[profession]
+    foreign = [name for name in WORK_RATIOS if name not in spec.features]
+    absent = [name for name, column in spec.staff_columns.items() if column not in registered]
+    return features.where(f"profession = '{profession}'").drop("profession", *foreign, *absent)
 
 
 def inputs_from_raw(
@@ -126,6 +131,9 @@ def inputs_from_raw(
 
     The geography row is chosen before the join, so the wide rows never need to be compared.
     """
+    for name in professions:
+        if PROFESSIONS[name].staff_columns["headcount"] not in tables["staff"].columns:
+            raise ValueError(f"The register has no headcounts for {name}")
     sides = [*_measures(tables, professions), largest_geography(tables["district_areas"])]
     districts = _with_ratios(attach(tables["staff"], sides), DISTRICT_RATIOS)
     return _target_and_features(_by_profession(districts, professions), professions, also)
@@ -137,7 +145,8 @@ def inputs_from_table(
     """As :func:`inputs_from_raw`, from a stored feature table. Non-finite cells are missing."""
     doubles = {column: finite(column) for column, kind in features.dtypes if kind == "double"}
     largest_first = "area DESC NULLS LAST, central_flag DESC NULLS LAST"
-    chosen = top_per_group(with_columns(features, **doubles), ["profession", *KEYS], largest_first, 1)
+    rows = with_columns(features, **doubles)
+    chosen = top_per_group(rows, ["ilce_kod", "il_kod", "profession"], largest_first, 1)
     return _target_and_features(chosen, professions, also)
 
 
@@ -147,8 +156,8 @@ def available_features(
     """The wanted features of each profession that ``inputs`` has. Absent ones are reported."""
     columns, features = set(inputs.columns), {}
     for profession, listed in wanted.items():
-        features[profession] = [feature for feature in listed if feature in columns]
-        log.info("%s uses %d features: %s", profession, len(features[profession]), features[profession])
+        features[profession] = used = [feature for feature in listed if feature in columns]
+        log.info("%s uses %d features: %s", profession, len(used), ", ".join(used))
         if absent := [feature for feature in listed if feature not in columns]:
             log.warning("%s goes without the absent features %s", profession, absent)
     return features
@@ -225,8 +234,6 @@ def _target_and_features(
     rows: DataFrame, professions: Sequence[str], also: Sequence[str]
 ) -> DataFrame:
     columns = set(rows.columns)
-    if "headcount" not in columns:
-        raise ValueError(f"The register has no headcounts for {', '.join(professions)}")
     used = columns & {feature for name in professions for feature in PROFESSIONS[name].features}
     features = (f"{_if_feature(f, f'double({f})')} AS {f}" for f in FEATURES if f in used)
     return rows.selectExpr("profession", *KEYS, *also, "nvl(headcount, 0D) AS headcount", *features)

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffgauge.functions.expressions import named
 from staffgauge.session import local_table
 from staffgauge.storage import materialize
 
@@ -29,12 +30,14 @@ def lookup_side(per_key: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataF
 
 
 def left_join_repeated(unique: DataFrame, repeated: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join ``repeated``, in which one key may have very many rows, to rows without null keys.
+    """Left-join ``repeated``, in which most keys have one row but any key may have very many.
 
-    Adaptive execution only splits the large side of an outer join if that is the preserved side.
-    So the matches come from an inner join, which it can split, and the rest from an anti-join.
-    ``unique`` is read twice and should be stored.
+    Adaptive execution cannot split a hot key on the right of a left join. So single rows are joined
+    as an aggregate, and only the other keys go through an inner join, which it can split.
     """
-    matched = unique.join(repeated, list(keys))
-    unmatched = unique.join(repeated.select(*keys).distinct(), list(keys), "left_anti")
-    return matched.unionByName(unmatched, allowMissingColumns=True)
+    others = ", ".join(column for column in repeated.columns if column not in keys)
+    summary = repeated.groupBy(*keys).agg(*named(_rows="count(*)", _one=f"max(struct({others}))"))
+    joined = materialize(unique.join(summary, list(keys), "left"))
+    single = joined.where("nvl(_rows, 0) <= 1").selectExpr(*unique.columns, "_one.*")
+    several = joined.where("_rows > 1").drop("_rows", "_one").join(repeated, list(keys))
+    return single.unionByName(several)

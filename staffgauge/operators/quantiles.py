@@ -59,22 +59,26 @@ def order_statistics(
     values: DataFrame,
     wanted_ranks: Callable[[int, OrderStatistics], Iterable[int]],
     max_listed: int = MAX_LISTED_VALUES,
+    slack: float = 0.0,
 ) -> dict[int, OrderStatistics]:
     """Select by rank from rows of an integer ``series`` and a finite or null ``value``.
 
-    ``wanted_ranks`` is asked once per series, when the series has been counted.
+    ``wanted_ranks`` is asked once per series, when the series has been counted. With ``slack`` an
+    answer may rank lower than wanted by less than that share of the series, which ends the search
+    after about two passes at any size.
     """
     octaves = f"nvl(log2(abs(double(value))) + {_OCTAVE_OFFSET}, 0)"
     first_cell = f"floor(signum(value) * {octaves} * {CELLS_PER_OCTAVE})"
     found, brackets = {}, {}
     for series, cells in _histogram(values, "series", first_cell):
         found[series] = OrderStatistics(int(cells.counts.sum()), cells.missing)
-        brackets |= _narrow(series, found[series], cells, 0, wanted_ranks(series, found[series]))
+        ranks = wanted_ranks(series, found[series])
+        brackets |= _narrow(series, found[series], cells, 0, ranks, slack)
     while brackets:
         searches, brackets = list(brackets.items()), {}
         for number, cells in _subdivide(values, [bracket for bracket, _ in searches], max_listed):
-            bracket, ranks = searches[number]
-            brackets |= _narrow(bracket.series, found[bracket.series], cells, bracket.below, ranks)
+            (series, _, _, below, _), ranks = searches[number]
+            brackets |= _narrow(series, found[series], cells, below, ranks, slack)
     return found
 
 
@@ -120,7 +124,12 @@ def _subdivide(
 
 
 def _narrow(
-    series: int, found: OrderStatistics, cells: _Cells, below: int, ranks: Iterable[int]
+    series: int,
+    found: OrderStatistics,
+    cells: _Cells,
+    below: int,
+    ranks: Iterable[int],
+    slack: float,
 ) -> dict[_Bracket, list[int]]:
     """Answer the ranks that the cells decide, and return the cells that hold the others."""
     ends, still_open = cells.counts.cumsum() + below, {}
@@ -128,7 +137,7 @@ def _narrow(
         at = ends.searchsorted(rank, side="right")
         size, low, high = cells.counts.item(at), cells.lows.item(at), cells.highs.item(at)
         first = ends.item(at) - size
-        if rank == first or low == high:
+        if rank == first or low == high or size <= slack * found.count:
             found.at[rank] = low
         elif rank == first + size - 1:
             found.at[rank] = high

@@ -43,7 +43,7 @@ class Split:
         """The name of a row's part."""
         own = _ticket(self.seed)
         cases = [f"WHEN {is_held_out(self.held_out)} THEN 'external'"]
-        cases += [f"WHEN {own} <= {last}L THEN '{part}'" for part, last in self.last_tickets.items()]
+        cases += [f"WHEN {own} <= {end}L THEN '{part}'" for part, end in self.last_tickets.items()]
         return f"CASE {' '.join(cases)} ELSE 'train' END"
 
     def assign(self, rows: DataFrame) -> DataFrame:
@@ -72,7 +72,8 @@ def split_size_columns(districts: str, shares: Shares = STANDARD_SHARES) -> dict
     """:func:`split_sizes` as expressions over a count."""
     sizes, left = {}, districts
     for part, share in shares.items():
-        sizes[part] = f"(({left}) * {share.numerator} + {share.denominator - 1}) DIV {share.denominator}"
+        parts, whole = share.as_integer_ratio()
+        sizes[part] = f"(({left}) * {parts} + {whole - 1}) DIV {whole}"
         left = f"{left} - {sizes[part]}"
     return {**sizes, "train": left}
 
@@ -87,7 +88,8 @@ def fit_split(
 
     def last_ranks(count: int) -> dict[str, int]:
         sizes = split_sizes(count, shares)
-        return {part: end - 1 for part, end in zip(shares, accumulate(sizes.values())) if sizes[part]}
+        ends = dict(zip(shares, accumulate(sizes.values())))
+        return {part: end - 1 for part, end in ends.items() if sizes[part]}
 
     drawn = districts.where(f"NOT {is_held_out(held_out)}")
     tickets = drawn.selectExpr("0 AS series", f"{_ticket(seed)} AS value")

@@ -46,7 +46,7 @@ def year_totals(table: DataFrame, prefix: str, with_trend: bool = False) -> Data
     figures[f"{prefix}_mean"] = mean_of(list(figures.values()))
     if with_trend:
         figures[f"{prefix}_trend"] = _trend(years)
-    return sums.selectExpr(*KEYS, *(f"{finite(value)} AS {name}" for name, value in figures.items()))
+    return sums.select(*KEYS, *named(**{name: finite(value) for name, value in figures.items()}))
 
 
 def inspection_counts(inspections: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def nearest_districts_approx(
     reach: float = APPROXIMATE_REACH,
     seed: int = SEED,
 ) -> DataFrame:
-    """Near districts at true distances, from a search that visits fewer cells than the exact one."""
+    """Near districts at true distances, found by visiting fewer cells than the exact search."""
     return nearest_neighbours(cleaned_inputs(spark, data_dir)[0], k, reach=reach, seed=seed)
 
 

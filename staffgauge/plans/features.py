@@ -4,8 +4,7 @@ import logging
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from staffgauge.domain import KEYS, PROFESSIONS, YEARS, require_known
 from staffgauge.functions.numbers import NO_NUMBER
@@ -20,7 +19,7 @@ from staffgauge.sources.tables import (
     read_table,
     read_tables,
 )
-from staffgauge.storage import exists, output_folder
+from staffgauge.storage import exists, output_folder, write_document
 
 log = logging.getLogger(__name__)
 
@@ -70,7 +69,8 @@ def workload_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def district_base(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every district with its geography, population, yearly totals, inspections and ratios."""
-    return features.district_features(read_sources(spark, data_dir, (*COMMON_SOURCES, "production")))
+    tables = read_sources(spark, data_dir, (*COMMON_SOURCES, "production"))
+    return features.district_features(tables)
 
 
 def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,15 +85,20 @@ def build_feature_tables(
 ) -> DataFrame:
     """Write ``<profession>_features`` as CSV for every profession, and return all their rows."""
     folder = output_folder(spark, output_dir, "features")
-    table = features.profession_features(read_sources(spark, data_dir))
-
-    def publish(profession: str) -> None:
-        own, written = features.own_columns(table, profession), Observation()
-        counted = own.observe(written, F.count("*").alias("rows"))
-        write_csv(counted, f"{folder}/{profession}_features", byte_order_mark=True)
-        log.info("%s: %d rows, %d columns", profession, written.get["rows"], len(own.columns))
-
-    side_by_side(spark, (partial(publish, profession) for profession in PROFESSIONS))
+    sources = read_sources(spark, data_dir)
+    table = features.profession_features(sources)
+
+    def publish(profession: str) -> dict:
+        own = features.own_columns(table, profession, sources["staff"].columns)
+        write_csv(own, f"{folder}/{profession}_features", byte_order_mark=True)
+        return {"profession": profession, "columns": len(own.columns)}
+
+    jobs = [table.count, *(partial(publish, profession) for profession in PROFESSIONS)]
+    rows, *written = side_by_side(spark, jobs)
+    shapes = [{**shape, "rows": rows // len(PROFESSIONS)} for shape in written]
+    write_document(spark, f"{folder}/feature_tables.json", shapes)
+    for shape in shapes:
+        log.info("%(profession)s: %(rows)d rows, %(columns)d columns", shape)
     return table
 
 
@@ -114,6 +119,8 @@ def load_feature_tables(
 
     def load(profession: str) -> DataFrame:
         table = load_feature_table(spark, folder, profession)
+        if "headcount" not in table.columns:
+            raise ValueError(f"The feature table of {profession} has no headcounts")
         return table.selectExpr(f"'{profession}' AS profession", "*")
 
     tables = side_by_side(spark, (partial(load, profession) for profession in professions))

@@ -1,4 +1,4 @@
-"""The preparation job: fill, clip, split, augment and standardize, so that a model can be fitted."""
+"""The preparation job: fill, clip, split and standardize, so that a model can be fitted."""
 
 import logging
 from collections.abc import Sequence
@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from staffgauge.domain import FEATURES, HELD_OUT_PROVINCES, KEYS, PROFESSIONS, SEED, require_known
 from staffgauge.functions.expressions import named, with_columns
 from staffgauge.operators import splits
-from staffgauge.operators.cleaning import clean, fit_cleaning, summarize_features
+from staffgauge.operators.cleaning import (
+    clean,
+    estimate_quantiles,
+    fit_cleaning,
+    summarize_features,
+)
 from staffgauge.operators.feature_sets import FeatureSets, feature_columns, pack, unpack
 from staffgauge.operators.features import available_features, inputs_from_raw, staff_by_profession
 from staffgauge.operators.joins import small_table
@@ -27,9 +32,6 @@ from staffgauge.storage import materialize, output_folder, write_document
 
 log = logging.getLogger(__name__)
 
-# The sketch behind estimated quantiles misses a rank by at most the inverse of this share.
-SKETCH_ACCURACY = 5000
-
 
 def stored_inputs(
     spark: SparkSession,
@@ -53,7 +55,10 @@ def store_packed(inputs: DataFrame, wanted: FeatureSets) -> tuple[DataFrame, Fea
 
 
 def training_sets(
-    spark: SparkSession, data_dir: str, professions: Sequence[str] = (*PROFESSIONS,), seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    professions: Sequence[str] = (*PROFESSIONS,),
+    seed: int = SEED,
 ) -> TrainingSets:
     """The standard training sets of the professions, from the raw tables."""
     return clean_and_split(*stored_inputs(spark, data_dir, professions), seed)
@@ -95,7 +100,7 @@ def standardize_features(
 
 
 def save_scaling(spark: SparkSession, output_dir: str | None, scaling: Scaling) -> None:
-    """Keep feature order, means and deviations as ``scaling.json``, for scoring other rows later."""
+    """Keep feature order, means and deviations as ``scaling.json``, to apply to other rows."""
     folder = output_folder(spark, output_dir, "scaling")
     write_document(spark, f"{folder}/scaling.json", scaling_document(scaling))
 
@@ -122,18 +127,17 @@ def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_columns(statistics, clip_low="double(clip_low)", clip_high="double(clip_high)")
 
 
-def feature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated 1st, 50th and 99th percentiles of every raw feature, from a single pass."""
-    inputs = inputs_from_raw(read_sources(spark, data_dir))
-    features = available_features(inputs, {name: p.features for name, p in PROFESSIONS.items()})
-    estimates = f"percentile_approx(value, array(0.01, 0.5, 0.99), {SKETCH_ACCURACY})"
-    quantiles = {name: f"{estimates}[{at}]" for at, name in enumerate(("p01", "p50", "p99"))}
-    packed = pack(inputs, features)
-    return summarize_features(packed, features, value_count="count(value)", **quantiles)
+def feature_quantiles_approx(spark: SparkSession, data_dir: str, slack: float = 0.001) -> DataFrame:
+    """Estimated 1st, 50th and 99th percentiles of every raw feature, in fewer passes than exact.
+
+    An estimate misses its rank by less than the share ``slack`` of the feature's values.
+    """
+    shares = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
+    return estimate_quantiles(*stored_inputs(spark, data_dir), shares, slack)
 
 
 def split_train_validation_test(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """A fifth of the districts for testing, a tenth of the rest for validation, the rest to train."""
+    """A fifth of the districts to test, a tenth of the rest to validate, the others to train."""
     districts = read_table(spark, data_dir, "staff").select(KEYS)
     return splits.fit_split(districts, splits.STANDARD_SHARES, seed).assign(districts)
 

@@ -18,6 +18,7 @@ from staffgauge.functions.expressions import named
 from staffgauge.functions.ratings import relative_status, status_counts
 from staffgauge.operators import gaps, reports
 from staffgauge.operators.cleaning import clean, fit_cleaning
+from staffgauge.operators.feature_sets import unpack
 from staffgauge.operators.features import staff_by_profession
 from staffgauge.operators.totals import work_totals
 from staffgauge.session import side_by_side
@@ -91,7 +92,7 @@ def write_analysis_tables(analysis: DataFrame, folder: str) -> DataFrame:
 def load_analysis_table(spark: SparkSession, folder: str, name: str = "combined") -> DataFrame:
     """Read the combined table or one profession's from :func:`write_analysis_tables`."""
     require_known("analysis table", [name], ("combined", *PROFESSIONS))
-    return read_csv(spark, f"{folder}/{name}_analysis", ANALYSIS_TYPES)
+    return read_csv(spark, f"{folder}/{name}_analysis", ANALYSIS_TYPES, keep_empty_text=True)
 
 
 def status_summary(

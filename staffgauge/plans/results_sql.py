@@ -169,7 +169,9 @@ WITH entries AS (
     SELECT *, doc -> method -> profession AS entry
     FROM (
         SELECT study_id, doc, method, unnest(['veteriner', 'gida', 'ziraat']) AS profession
-        FROM (SELECT *, unnest(['province_based', 'holdout']) AS method FROM {_readable("external")})
+        FROM (
+            SELECT *, unnest(['province_based', 'holdout']) AS method FROM {_readable("external")}
+        )
     )
 )
 SELECT study_id, method, profession,

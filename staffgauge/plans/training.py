@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from staffgauge.domain import KEYS, PROFESSIONS, STATUSES, require_known
-from staffgauge.functions.expressions import choose, named, one_of, position_in, with_columns
+from staffgauge.functions.expressions import choose, named, one_of
 from staffgauge.functions.metrics import headcount_metrics
 from staffgauge.functions.ratings import relative_status, status_counts
 from staffgauge.models.fitting import Run, TrainSettings
@@ -43,6 +43,16 @@ log = logging.getLogger(__name__)
 
 GRID_FAMILIES = ("ridge", "splines", "forest")
 
+_GRID_COLUMNS = """
+    profession STRING, family_no INT, family STRING, input_dim INT,
+    train_rows BIGINT, validation_rows BIGINT, test_rows BIGINT, model_size BIGINT,
+    val_mse DOUBLE, test_mse DOUBLE, test_mae DOUBLE, test_r2 DOUBLE
+"""
+_CURVE_COLUMNS = """
+    profession STRING, round_no INT, train_loss DOUBLE, val_loss DOUBLE, val_mae DOUBLE,
+    val_r2 DOUBLE, validation_rows BIGINT, is_best BOOLEAN
+"""
+
 
 class Trained(NamedTuple):
     """A model as it was read back from its files, and the record of its run."""
@@ -147,20 +157,11 @@ def train_model_grid(
     require_known("model", families, FAMILIES)
     sets = training_sets(spark, data_dir, seed=settings.seed)
     runs = train_and_record(sets, families, settings, output_folder(spark, output_dir, "models"))
-    records = local_table(spark, [{**record, "config": None} for _, record in runs]).selectExpr(
-        "profession",
-        f"{position_in('model', families)} AS family_no",
-        "model AS family",
-        "int(input_dim) AS input_dim",
-        "train_rows",
-        "validation_rows",
-        "test_rows",
-        "model_size",
-        "val_mse",
-        "test_mse",
-        "test_mae",
-        "test_r2",
+    lines = (
+        {**record, "family": model.run.family, "family_no": families.index(model.run.family) + 1}
+        for model, record in runs
     )
+    records = local_table(spark, lines, _GRID_COLUMNS)
     return mark_best(records, ["profession"], "test_r2 DESC, family_no")
 
 
@@ -215,7 +216,7 @@ def validation_curve(
         for model in save_and_reload(spark, folder, fit_models(sets, [family], settings))
         for number, errors in enumerate(model.history.rounds, start=1)
     ]
-    return with_columns(local_table(spark, rounds).drop("lr"), round_no="int(round_no)")
+    return local_table(spark, rounds, _CURVE_COLUMNS)
 
 
 def evaluate_models(

@@ -7,6 +7,8 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
@@ -22,6 +24,11 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Jobs make several passes of the same shape, which need not be compiled again each time.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The streams' state grows with the number of keys, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A result file that repeats a key is still valid JSON.
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -36,9 +43,15 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def local_table(spark: SparkSession, records: Iterable[Mapping]) -> DataFrame:
-    """A few records, such as one per model, as a table that is part of the plan itself."""
-    return spark.createDataFrame(pa.Table.from_pylist(list(records)))
+def local_table(
+    spark: SparkSession, records: Iterable[Mapping], schema: str | None = None
+) -> DataFrame:
+    """A few records, such as one per model, as a table that is part of the plan itself.
+
+    Given a ``schema``, only its columns are taken, and a record that lacks one has null there.
+    """
+    columns = to_arrow_schema(StructType.fromDDL(schema)) if schema else None
+    return spark.createDataFrame(pa.Table.from_pylist(list(records), columns))
 
 
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:

@@ -28,26 +28,32 @@ def write_csv(rows: DataFrame, path: str, *, byte_order_mark: bool = False) -> N
         rows = rows.withColumnRenamed(rows.columns[0], BYTE_ORDER_MARK + rows.columns[0])
     rows.write.mode("overwrite").options(
         **_CSV_FORMAT,
-        emptyValue="",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=ROWS_PER_CSV_FILE,
     ).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, types: Mapping[str, str], keep_empty_text: bool = False
+) -> DataFrame:
     """Read those columns of ``types`` that the header has, in a single pass.
 
     Files may be UTF-8, with or without a byte order mark, or Windows-1254, which is assumed for
-    every record that isn't valid UTF-8. Empty cells and unreadable numbers give null.
+    every record that isn't valid UTF-8. Empty cells and unreadable numbers give null, but with
+    ``keep_empty_text`` a pair of quotes gives empty text.
     """
     reader = spark.read.options(**_CSV_FORMAT, multiLine=True, encoding=_BYTE_CHARSET)
+    if keep_empty_text:
+        # The parser puts this into unquoted empty cells, and no Latin-1 text can equal it.
+        reader = reader.option("nullValue", "\N{EMPTY SET}")
     mark = BYTE_ORDER_MARK.encode().decode(_BYTE_CHARSET)
     header = [name.removeprefix(mark).strip('"') for name in reader.csv(path).columns]
     schema = ", ".join(f"`{name}` {types.get(name, 'string')}" for name in header)
     rows = reader.schema(schema).csv(path).selectExpr(*filter(header.__contains__, types))
 
-    raw = {c: f"string(encode({c}, '{_BYTE_CHARSET}'))" for c, kind in rows.dtypes if kind == "string"}
+    strings = [column for column, kind in rows.dtypes if kind == "string"]
+    raw = {column: f"string(encode({column}, '{_BYTE_CHARSET}'))" for column in strings}
     is_utf8 = f"is_valid_utf8(concat_ws(' ', {', '.join(raw.values())}))"
     as_read = literal(_UPPER_BYTES.decode(_BYTE_CHARSET))
     as_meant = literal(_UPPER_BYTES.decode("windows-1254", "replace"))

@@ -8,10 +8,10 @@ from pyspark.sql.types import StructType
 
 from staffgauge.operators.ranking import top_per_group
 from staffgauge.sources.datasets import write_parquet
-from staffgauge.storage import matching_paths, read_document, write_document
+from staffgauge.storage import exists, matching_paths, read_document, write_document
 
-# A table with keys is rewritten as one folder once it consists of this many.
-MAX_FOLDERS = 16
+# A table with keys is rewritten as a whole after this many batches, so that reading stays cheap.
+BATCHES_PER_REWRITE = 16
 
 
 @dataclass(frozen=True)
@@ -29,18 +29,13 @@ class StoredTable:
 
     def manifest(self) -> dict | None:
         """The last complete batch's ``number`` and ``notes``, or ``None`` before the first."""
-        for path in reversed(matching_paths(self.spark, f"{self.path}/manifest-*.json")):
-            try:
-                return read_document(self.spark, path)
-            except ValueError:
-                # The writer stopped within this manifest, so its batch never counted.
-                continue
-        return None
+        newest_first = matching_paths(self.spark, f"{self.path}/manifest-*")
+        return next(filter(None, map(self._manifest_at, newest_first)), None)
 
     def read(self, if_missing: StructType | None = None) -> DataFrame:
         """The current rows. Before the first batch, none of the schema ``if_missing``."""
         if manifest := self.manifest():
-            return self._current(manifest["folders"], manifest["schema"]).drop("_batch")
+            return self._rows(manifest).drop("_batch")
         if if_missing is None:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
         return self.spark.createDataFrame([], if_missing)
@@ -48,24 +43,40 @@ class StoredTable:
     def write(
         self, rows: DataFrame, number: int | None = None, notes: Mapping[str, str] | None = None
     ) -> bool:
-        """Store ``rows`` as batch ``number``, by default the next. False if it is stored already."""
-        before = self.manifest() or {"number": -1, "folders": []}
-        number = before["number"] + 1 if number is None else number
-        if number <= before["number"]:
+        """Store ``rows`` as batch ``number``, by default the next. False if already stored."""
+        if number is None:
+            number = last["number"] + 1 if (last := self.manifest()) else 0
+        elif self._manifest_at(self._part("manifest", number)):
             return False
+        before = self._manifest_at(self._part("manifest", number - 1)) if number else {}
+        if before is None:
+            raise ValueError(f"The table at {self.path} lacks the batch before number {number}")
         batch = rows.selectExpr("*", f"{number}L AS _batch")
-        folders, schema = [*before["folders"], f"batch-{number:010d}"], batch.schema.jsonValue()
-        write_parquet(batch, f"{self.path}/{folders[-1]}")
-        if self.keys and len(folders) >= MAX_FOLDERS:
-            whole, folders = self._current(folders, schema), [f"whole-{number:010d}"]
-            write_parquet(whole, f"{self.path}/{folders[0]}")
-        manifest = {"number": number, "folders": folders, "schema": schema, "notes": notes or {}}
-        write_document(self.spark, f"{self.path}/manifest-{number:010d}.json", manifest)
+        write_parquet(batch, self._part("batch", number))
+        manifest = {**before, "number": number, "schema": batch.schema.jsonValue(), "notes": notes}
+        if self.keys and (number + 1) % BATCHES_PER_REWRITE == 0:
+            write_parquet(self._rows(manifest), self._part("whole", number))
+            manifest["whole"] = number
+        write_document(self.spark, self._part("manifest", number), manifest)
         return True
 
-    def _current(self, folders: Sequence[str], schema: dict) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(schema))
-        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+    def _part(self, kind: str, number: int) -> str:
+        return f"{self.path}/{kind}-{number:010d}"
+
+    def _manifest_at(self, path: str) -> dict | None:
+        try:
+            return read_document(self.spark, path) if exists(self.spark, path) else None
+        except ValueError:
+            # The writer stopped within this manifest, so its batch never counted.
+            return None
+
+    def _rows(self, manifest: dict) -> DataFrame:
+        whole = manifest.get("whole")
+        folders = [] if whole is None else [self._part("whole", whole)]
+        first = 0 if whole is None else whole + 1
+        folders += [self._part("batch", number) for number in range(first, manifest["number"] + 1)]
+        rows = self.spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(*folders)
         if self.keys and len(folders) > 1:
-            return top_per_group(rows, self.keys, "_batch DESC", 1).drop("rank_no")
+            # The most specific key leads, which lets the sort decide by its prefix.
+            return top_per_group(rows, self.keys[::-1], "_batch DESC", 1).drop("rank_no")
         return rows

@@ -54,9 +54,9 @@ def _linked_parts(archive: zipfile.ZipFile, part: str, kind: str) -> dict[str, s
     folder, name = posixpath.split(part)
     links = ElementTree.fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels")))
     return {
-        link.attrib["Id"]: posixpath.normpath(posixpath.join("/", folder, link.attrib["Target"]))[1:]
-        for link in links
-        if link.attrib["Type"].endswith(kind)
+        link["Id"]: posixpath.normpath(posixpath.join("/", folder, link["Target"])).lstrip("/")
+        for link in (element.attrib for element in links)
+        if link["Type"].endswith(kind)
     }
 
 

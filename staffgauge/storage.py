@@ -4,6 +4,7 @@ import functools
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,10 +55,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, in sorted order."""
+def matching_paths(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a glob pattern, from the last in sorted order to the first."""
     file_system, location = _locate(spark, pattern)
-    return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
+    for found in reversed(file_system.globStatus(location) or []):
+        yield found.getPath().toString()
 
 
 def write_document(spark: SparkSession, path: str, document: Any) -> None:

@@ -14,7 +14,7 @@ from staffgauge.sources.tables import SchemaError, read_table
 from staffgauge.storage import output_folder, shared_folder
 from tests.support import assert_same_rows, frame, sample_table, tuples, write_tables
 
-NAMES = ["Şanlıova", " padded ", 'a "b", c', "a\r\nb", "a\rb", "a\nb", "\\", "Ã¼", "x" * 5000, None]
+NAMES = ["Şanlı", " pad ", 'a "b", c', "a\r\nb", "a\rb", "a\nb", "\\", "Ã¼", "x" * 5000, "", None]
 
 
 @pytest.mark.parametrize("marked", [True, False])
@@ -25,7 +25,8 @@ def test_csv_round_trip(spark, tmp_path, marked):
     write_csv(rows, str(tmp_path / "set"), byte_order_mark=marked)
     header = b"\xef\xbb\xbf" * marked + b"code,name,size\n"
     assert all(file.read_bytes().startswith(header) for file in tmp_path.glob("set/*.csv"))
-    assert_same_rows(read_csv(spark, str(tmp_path / "set"), dict(rows.dtypes)), rows, tolerance=0)
+    loaded = read_csv(spark, str(tmp_path / "set"), dict(rows.dtypes), keep_empty_text=True)
+    assert_same_rows(loaded, rows, tolerance=0)
 
 
 def test_loader_prefers_the_processed_folder_and_reads_any_charset(spark, tmp_path):
@@ -85,12 +86,13 @@ def batch(spark, *rows):
 
 
 def test_stored_table_upserts_through_rewrites(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "MAX_FOLDERS", 3)
+    monkeypatch.setattr(stored_table, "BATCHES_PER_REWRITE", 3)
     table = StoredTable(spark, str(tmp_path), ["key"])
     for number in range(4):
         table.write(batch(spark, (number, f"added {number}"), (9, f"changed {number}")))
     assert tuples(table.read()) == [*((n, f"added {n}") for n in range(4)), (9, "changed 3")]
-    assert len(table.manifest()["folders"]) == 2
+    folders = {file.split("/")[-2] for file in table.read().inputFiles()}
+    assert folders == {"whole-0000000002", "batch-0000000003"}
 
 
 def test_stored_table_takes_a_batch_once(spark, tmp_path):
@@ -107,7 +109,7 @@ def test_stored_table_ignores_what_a_stopped_write_left_behind(spark, tmp_path):
     table.write(batch(spark, (1, "whole")))
     # Made up for the test: a batch's files, and a manifest that breaks off.
     batch(spark, (1, "half"), (2, "half")).write.parquet(str(tmp_path / "batch-0000000001"))
-    (tmp_path / "manifest-0000000001.json").write_text('{"number": 1, "fol')
+    (tmp_path / "manifest-0000000001").write_text('{"number": 1, "fol')
     assert tuples(table.read()) == [(1, "whole")]
     table.write(batch(spark, (1, "again")))
     assert tuples(table.read()) == [(1, "again")]

@@ -10,9 +10,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
-from staffgauge.domain import STAFF_COLUMNS
-from staffgauge.plans import intake
-from staffgauge.plans.features_sql import WORKLOAD_TOTALS
+from staffgauge.domain import PROFESSIONS, STAFF_COLUMNS
+from staffgauge.plans import features, importing, intake
+from staffgauge.plans.features_sql import STAFF_NUMBERS, WORKLOAD_TOTALS, YEARLY_TOTALS
+from staffgauge.sources.datasets import write_csv
 from staffgauge.sources.deliveries import intake_log, open_files
 from staffgauge.sources.tables import read_table
 from staffgauge.sources.workbooks import UnreadableWorkbook, first_sheet
@@ -227,3 +228,22 @@ def test_workload_refreshes_count_every_booking_once(spark, tiny_dir, tmp_path):
     expected = duck(tiny_dir, WORKLOAD_TOTALS).drop_columns("entries")
     assert_same_rows(refreshed.select(expected.column_names), expected)
     assert_same_rows(intake.refresh_workload_totals(spark, tiny_dir, output), refreshed)
+
+
+def test_exports_become_raw_tables(spark, tiny_dir, tmp_path):
+    exports, raw = tmp_path / "exports", str(tmp_path / "raw")
+    for table in ("staff", "district_areas", "farmland", "production", "livestock", "inspections"):
+        write_csv(read_table(spark, tiny_dir, table), str(exports / f"{table}.csv"))
+    (exports / "population.xlsx").write_bytes(POPULATION)
+    for name in PROFESSIONS:
+        bookings = 'il_kod,ilce_kod,islem_adeti,islem_suresi\n"45.0","007",3,\n"x","7",1,1\n'
+        (exports / f"workload_{name}.csv").write_text(bookings)
+
+    audit = importing.import_tables(spark, raw, str(exports)).where("table_name = 'workload'")
+    assert audit.first()[1:3] == (6, 3)
+    assert_same_rows(features.staff_numbers(spark, raw), duck(tiny_dir, STAFF_NUMBERS))
+    assert_same_rows(features.yearly_totals(spark, raw), duck(tiny_dir, YEARLY_TOTALS))
+    assert tuples(features.latest_adult_population(spark, raw)) == [(45, 7, 2024, 1500)]
+    assert set(tuples(features.workload_totals(spark, raw))) == {
+        (name, 45, 7, 3, 0, 1) for name in PROFESSIONS
+    }

@@ -26,7 +26,7 @@ def places(spark):
 
 def test_published_tables_load_back(spark, published):
     folder, table = published
-    assert_same_rows(reports.load_analysis_table(spark, folder), table.replace("", None))
+    assert_same_rows(reports.load_analysis_table(spark, folder), table)
     food = reports.load_analysis_table(spark, folder, "gida")
     assert food.columns[-4:] == ["gida_headcount", "gida_norm", "gida_gap", "gida_status"]
 
