@@ -15,9 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from staffgauge.functions.draws import ticket
-from staffgauge.functions.expressions import named, with_columns
+from staffgauge.functions.draws import ticket, uniform
+from staffgauge.functions.expressions import named, position_in, with_columns
 from staffgauge.models.fitting import (
     Examples,
     Fit,
@@ -33,8 +34,8 @@ from staffgauge.models.layers import Chain, build_layers
 from staffgauge.models.partial_sums import sum_by_name
 from staffgauge.storage import materialize
 
-# A shard needs enough rows per data set for a useful number of steps, but not so many that it
-# drifts far from the other shards within an epoch.
+# A shard needs enough rows for a useful number of steps, but not so many that it drifts
+# far from the other shards within an epoch.
 MIN_SHARD_ROWS = 256
 MAX_SHARD_ROWS = 262_144
 # Larger batches cost less per row, so they grow once a shard has rows for this many steps.
@@ -116,7 +117,7 @@ def fit_networks(
     figures = named(rows="count(*)", mean="avg(headcount)")
     datasets = examples.of("train").groupBy("dataset").agg(*figures).collect()
     cores = examples.rows.sparkSession.sparkContext.defaultParallelism
-    settings = _sized(settings, max(one.rows for one in datasets), cores)
+    settings = _sized(settings, sum(one.rows for one in datasets), cores)
     shards = _deal_out(examples, settings.shards, settings.seed)
     runs = {
         Run(dataset, family): _untrained(family, len(examples.features[dataset]), mean, settings)
@@ -146,7 +147,7 @@ def _untrained(architecture: str, inputs: int, mean: float, settings: TrainSetti
 
 
 def _sized(settings: TrainSettings, rows: int, cores: int) -> TrainSettings:
-    """Fill in the number of shards and the batch size for ``rows`` train rows per data set."""
+    """Fill in the number of shards and the batch size for so many train rows."""
     busy_cores = min(cores, math.ceil(rows / MIN_SHARD_ROWS))
     shards = settings.shards or max(2, busy_cores, math.ceil(rows / MAX_SHARD_ROWS))
     batch_size = int(np.clip(rows / shards / STEPS_PER_EPOCH, *BATCH_SIZES))
@@ -154,12 +155,17 @@ def _sized(settings: TrainSettings, rows: int, cores: int) -> TrainSettings:
 
 
 def _deal_out(examples: Examples, shards: int, seed: int) -> DataFrame:
-    """Store the train and validation rows in random shards, in random order."""
+    """Store the train and validation rows in random shards, in random order.
+
+    Each data set gets its own stretch of shards, so that a task reports back only a few networks.
+    """
     own = ticket(seed, "shard", *examples.identity)
     rows = examples.of("train", "validation", also=[f"{own} AS ticket"])
+    place = f"{position_in('dataset', examples.features)} - 1 + {uniform('ticket', 0)}"
+    shard = F.expr(f"int(({place}) * {shards} / {len(examples.features)})")
     # Single precision halves what every epoch hands to its tasks.
     singles = with_columns(rows, vector="cast(vector AS ARRAY<FLOAT>)")
-    shuffled = singles.repartition(shards, "ticket").sortWithinPartitions("ticket")
+    shuffled = singles.repartitionById(shards, shard).sortWithinPartitions("ticket")
     return materialize(shuffled.drop("ticket"))
 
 
@@ -171,16 +177,17 @@ def _epoch_on_shard(
 ) -> Iterator[tuple[str, np.ndarray]]:
     """Validate the starting networks on a shard, and train copies of them on it."""
     seed = [settings.seed, epoch, TaskContext.get().partitionId()]
-    learners = {run: _Learner(*start, settings, seed) for run, start in starts.items()}
+    learners = {}
     for batch in batches:
         for dataset, matrix, headcounts in as_matrices(batch, "validation"):
-            for run, (network, _) in starts.items():
-                if run.dataset == dataset:
-                    yield f"{run.name} validation", error_sums(headcounts, network.predict(matrix))
+            for run in (run for run in starts if run.dataset == dataset):
+                predictions = starts[run][0].predict(matrix)
+                yield f"{run.name} validation", error_sums(headcounts, predictions)
         for dataset, matrix, headcounts in as_matrices(batch, "train"):
-            for run, learner in learners.items():
-                if run.dataset == dataset:
-                    learner.learn(matrix, headcounts.astype(np.float32))
+            for run in (run for run in starts if run.dataset == dataset):
+                if run not in learners:
+                    learners[run] = _Learner(*starts[run], settings, seed)
+                learners[run].learn(matrix, headcounts.astype(np.float32))
     for run, learner in learners.items():
         yield f"{run.name} train", learner.weighted_result()
 
