@@ -1,6 +1,7 @@
 """The work that the neighbour search does on one bounded cell, inside a task."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,64 +13,58 @@ PLANES_SCHEMA = (
     "dataset STRING, cell BIGINT, node BIGINT, normal ARRAY<DOUBLE>, cut DOUBLE, cut_id BIGINT"
 )
 
+# A task cuts its cell into blocks in turn, judging by every 16th resident, and only compares a
+# point with the blocks that it reaches.
+_BLOCK_ROWS = 768
+_SAMPLE_STRIDE = 16
+_QUERIES_AT_ONCE = 128
+
 # A generous bound on the relative rounding error of a dot product of some dozen doubles.
 _ROUNDING = 1e-12
-_QUERIES_PER_BLOCK = 128
 
 
-def fit_planes(sample: pa.Table, largest_part: int) -> pa.Table:
-    """Halve a cell's sample across its longest direction until no part exceeds ``largest_part``.
+class _Points(NamedTuple):
+    vectors: np.ndarray
+    ids: np.ndarray
 
-    Points on a plane are divided by their ids, so every cut makes progress.
-    """
-    sample = sample.sort_by("id")
-    vectors, ids = as_matrix(sample["vector"]), sample["id"].to_numpy()
+    @classmethod
+    def of(cls, rows: pa.Table) -> "_Points":
+        return cls(as_matrix(rows["vector"]), rows["id"].to_numpy())
+
+    def take(self, chosen: np.ndarray) -> "_Points":
+        return _Points(self.vectors[chosen], self.ids[chosen])
+
+
+class _Plane(NamedTuple):
+    """Points right on the plane are divided by their ids, so every cut makes progress."""
+
+    normal: np.ndarray
+    cut: float
+    cut_id: int
+
+
+def fit_planes(sample: pa.Table, largest_part: int) -> pa.Table:
+    """The planes that cut a cell's sample into parts of at most ``largest_part`` points."""
     owner = {column: sample[column][0].as_py() for column in ("dataset", "cell")}
-    planes, parts = [], [(owner["cell"], np.arange(len(ids)))]
-    while parts:
-        node, members = parts.pop()
-        normal = _longest_direction(vectors[members])
-        heights = _heights(vectors[members], normal)
-        order = np.argsort(heights, kind="stable")
-        lower, upper = np.array_split(order, 2)
-        cut = {"cut": heights[lower[-1]], "cut_id": ids[members[lower[-1]]]}
-        planes.append({**owner, "node": node, "normal": normal, **cut})
-        halves = ((2 * node, lower), (2 * node + 1, upper))
-        parts += [(half, np.sort(members[own])) for half, own in halves if len(own) > largest_part]
-    return pa.Table.from_pylist(planes)
+    planes = _cut(_Points.of(sample.sort_by("id")), owner["cell"], largest_part)
+    rows = [{**owner, "node": node, **plane._asdict()} for node, plane in planes.items()]
+    return pa.Table.from_pylist(rows)
 
 
-def follow_planes(points: pa.Table, planes: pa.Table, reach: float | None = None) -> pa.Table:
+def follow_planes(rows: pa.Table, planes: pa.Table, reach: float | None = None) -> pa.Table:
     """Move each point of a cell into the part that it lies in.
 
     With ``reach``, copy it into every part that comes within that share of its ``radius``.
     """
-    if not points.num_rows or not planes.num_rows:
-        return points
-    vectors, ids = as_matrix(points["vector"]), points["id"].to_numpy()
-    if reach is not None:
-        radii = points["radius"].to_numpy()
-        margins = radii * (reach + _ROUNDING) + _ROUNDING * np.abs(vectors).sum(axis=1)
-    cuts = zip(as_matrix(planes["normal"]), planes["cut"].to_numpy(), planes["cut_id"].to_numpy())
-    by_node = dict(zip(planes["node"].to_pylist(), cuts))
-    arrived, cells = [], []
-    parts = [(points["cell"][0].as_py(), np.arange(len(ids)))]
-    while parts:
-        node, members = parts.pop()
-        if node not in by_node or not len(members):
-            arrived.append(members)
-            cells.append(np.full(len(members), node))
-            continue
-        normal, cut, cut_id = by_node[node]
-        above = _heights(vectors[members], normal) - cut
-        if reach is None:
-            lower = (above < 0) | ((above == 0) & (ids[members] <= cut_id))
-            upper = ~lower
-        else:
-            lower, upper = above <= margins[members], above >= -margins[members]
-        parts += [(2 * node, members[lower]), (2 * node + 1, members[upper])]
-    moved, column = points.take(np.concatenate(arrived)), points.column_names.index("cell")
-    return moved.set_column(column, moved.field(column), [np.concatenate(cells)])
+    if not rows.num_rows or not planes.num_rows:
+        return rows
+    columns = as_matrix(planes["normal"]), planes["cut"].to_numpy(), planes["cut_id"].to_numpy()
+    tree = dict(zip(planes["node"].to_pylist(), map(_Plane, *columns)))
+    ranges = None if reach is None else reach * rows["radius"].to_numpy()
+    parts = dict(_route(_Points.of(rows), tree, rows["cell"][0].as_py(), ranges))
+    cells = np.repeat(list(parts), [len(members) for members in parts.values()])
+    moved, column = rows.take(np.concatenate(list(parts.values()))), rows.column_names.index("cell")
+    return moved.set_column(column, moved.field(column), [cells])
 
 
 def follow_top_planes(
@@ -79,37 +74,100 @@ def follow_top_planes(
     for batch in batches:
         for dataset in batch["dataset"].unique():
             own = (part.filter(pc.equal(part["dataset"], dataset)) for part in (batch, planes))
-            yield from follow_planes(*map(pa.table, own), reach).to_batches()
-
-
-def search_own_cell(residents: pa.Table, k: int) -> pa.Table:
-    """The residents with their k nearest ``hits`` among each other."""
-    unlimited = np.full(residents.num_rows, np.inf)
-    return residents.append_column("hits", _hits(residents, unlimited, residents, k))
-
-
-def search_cell(probes: pa.Table, residents: pa.Table, k: int) -> pa.Table:
-    """For each probe, up to k nearest residents within its ``radius``."""
-    hits = _hits(probes, probes["radius"].to_numpy(), residents, k)
-    return probes.select(["dataset", "id"]).append_column("hits", hits)
+            yield from follow_planes(*map(pa.table, own), reach).to_batches(batch.num_rows)
+
+
+def search_own_cell(rows: pa.Table, k: int, reach: float) -> pa.Table:
+    """A cell's residents with their k nearest ``hits`` among each other."""
+    residents = _Points.of(rows)
+    tree, blocks = _blocks(residents)
+    radii = np.full(rows.num_rows, np.inf)
+    first = _hits(residents, radii, residents, zip(blocks.values(), blocks.values()), k)
+    has_enough = first.value_lengths().to_numpy() == k
+    last_hits = first.offsets.to_numpy()[1:][has_enough] - 1
+    radii[has_enough] = first.values.field("distance").to_numpy()[last_hits]
+    meetings = ((own, blocks.get(node)) for node, own in _route(residents, tree, 1, reach * radii))
+    return rows.append_column("hits", _hits(residents, radii, residents, meetings, k))
+
+
+def search_cell(visitors: pa.Table, rows: pa.Table, k: int, reach: float) -> pa.Table:
+    """For each visitor, up to k nearest of a cell's residents within its ``radius``."""
+    if not visitors.num_rows or not rows.num_rows:
+        return pa.table({})
+    probes, residents, radii = _Points.of(visitors), _Points.of(rows), visitors["radius"].to_numpy()
+    tree, blocks = _blocks(residents)
+    meetings = ((own, blocks.get(node)) for node, own in _route(probes, tree, 1, reach * radii))
+    hits = _hits(probes, radii, residents, meetings, k)
+    return visitors.select(["dataset", "id"]).append_column("hits", hits)
+
+
+def _cut(points: _Points, root: int, largest_part: int) -> dict[int, _Plane]:
+    """Halve points, given by rising id, across their longest direction until parts are small."""
+    planes, parts = {}, [(root, points)]
+    while parts:
+        node, part = parts.pop()
+        normal = _longest_direction(part.vectors)
+        heights = _heights(part.vectors, normal)
+        lower, upper = np.array_split(np.argsort(heights, kind="stable"), 2)
+        planes[node] = _Plane(normal, heights[lower[-1]], part.ids[lower[-1]])
+        halves = ((2 * node, lower), (2 * node + 1, upper))
+        parts += [(n, part.take(np.sort(half))) for n, half in halves if len(half) > largest_part]
+    return planes
 
 
-def _hits(queries: pa.Table, radii: np.ndarray, residents: pa.Table, k: int) -> pa.Array:
-    """Each query's nearest residents other than itself, by rising distance and then by id."""
-    asker = neighbour = np.empty(0, np.int64)
-    distance = np.empty(0)
-    if queries.num_rows and residents.num_rows:
-        asking, living = as_matrix(queries["vector"]), as_matrix(residents["vector"])
-        asker, resident = _shortlist(asking, radii, living, k + 1)
-        neighbour = residents["id"].to_numpy()[resident]
-        distance = np.sqrt(np.square(asking[asker] - living[resident]).sum(axis=1))
-        order = np.lexsort((neighbour, distance, asker))
-        order = order[neighbour[order] != queries["id"].to_numpy()[asker[order]]]
-        order = order[np.arange(len(order)) - np.searchsorted(asker[order], asker[order]) < k]
-        asker, neighbour, distance = asker[order], neighbour[order], distance[order]
-    starts = np.searchsorted(asker, np.arange(queries.num_rows + 1)).astype(np.int32)
-    pairs = pa.StructArray.from_arrays([neighbour, distance], ["neighbour", "distance"])
-    return pa.ListArray.from_arrays(starts, pairs)
+def _route(
+    points: _Points, planes: dict[int, _Plane], root: int, ranges: np.ndarray | None = None
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each leaf with the points that lie in it or, given ``ranges``, that close to it."""
+    if ranges is not None:
+        ranges = ranges + _ROUNDING * (ranges + np.abs(points.vectors).sum(axis=1))
+    parts = [(root, np.arange(len(points.ids)))]
+    while parts:
+        node, members = parts.pop()
+        if node not in planes:
+            yield node, members
+            continue
+        above = _heights(points.vectors[members], planes[node].normal) - planes[node].cut
+        if ranges is None:
+            lower = (above < 0) | ((above == 0) & (points.ids[members] <= planes[node].cut_id))
+            upper = ~lower
+        else:
+            lower, upper = above <= ranges[members], above >= -ranges[members]
+        halves = ((2 * node, members[lower]), (2 * node + 1, members[upper]))
+        parts += [(child, half) for child, half in halves if len(half)]
+
+
+def _blocks(residents: _Points) -> tuple[dict[int, _Plane], dict[int, np.ndarray]]:
+    """The planes within a cell, and the residents of each block."""
+    planes = {}
+    if len(residents.ids) > _BLOCK_ROWS:
+        sample = residents.take(np.argsort(residents.ids)[::_SAMPLE_STRIDE])
+        planes = _cut(sample, 1, _BLOCK_ROWS // _SAMPLE_STRIDE)
+    return planes, dict(_route(residents, planes, 1))
+
+
+def _hits(
+    queries: _Points,
+    radii: np.ndarray,
+    residents: _Points,
+    meetings: Iterable[tuple[np.ndarray, np.ndarray | None]],
+    k: int,
+) -> pa.ListArray:
+    """Each query's nearest other residents among those it meets, by distance and then by id."""
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    for asking, living in meetings:
+        if living is not None:
+            own, near = queries.take(asking), residents.take(living)
+            left, right = _shortlist(own.vectors, radii[asking], near.vectors, k + 1)
+            distances = np.linalg.norm(own.vectors[left] - near.vectors[right], axis=1)
+            others = own.ids[left] != near.ids[right]
+            found.append((asking[left][others], near.ids[right][others], distances[others]))
+    asker, neighbour, distance = map(np.concatenate, zip(*found))
+    order = np.lexsort((neighbour, distance, asker))
+    order = order[np.arange(len(order)) - np.searchsorted(asker[order], asker[order]) < k]
+    starts = np.searchsorted(asker[order], np.arange(len(radii) + 1)).astype(np.int32)
+    pairs = pa.record_batch({"neighbour": neighbour[order], "distance": distance[order]})
+    return pa.ListArray.from_arrays(starts, pairs.to_struct_array())
 
 
 def _shortlist(
@@ -120,18 +178,20 @@ def _shortlist(
     A matrix product gives all squared distances quickly but not exactly, so every resident that
     rounding could have misplaced is kept.
     """
-    centre = np.median(living, axis=0)
+    centre = np.median(living[::_SAMPLE_STRIDE], axis=0)
     asking, living = asking - centre, living - centre
-    asking_norms, living_norms = np.square(asking).sum(axis=1), np.square(living).sum(axis=1)
-    last, found = min(count, len(living)) - 1, []
-    for start in range(0, len(asking), _QUERIES_PER_BLOCK):
-        block = slice(start, start + _QUERIES_PER_BLOCK)
-        # The query's own norm is the same along a row, so it moves to the other side of the test.
-        partial = (-2 * asking[block]) @ living.T + living_norms
-        own = asking_norms[block]
-        farthest = np.minimum(np.partition(partial, last)[:, last] + own, np.square(radii[block]))
-        limit = farthest + _ROUNDING * (own + np.abs(farthest)) - own
-        found.append(np.flatnonzero(~(partial > limit[:, None])) + start * len(living))
+    norms = np.square(asking).sum(axis=1)
+    left = np.column_stack([-2 * asking, np.ones(len(asking)), norms])
+    right = np.column_stack([living, np.square(living).sum(axis=1), np.ones(len(living))]).T
+    found = []
+    for start in range(0, len(asking), _QUERIES_AT_ONCE):
+        some = slice(start, start + _QUERIES_AT_ONCE)
+        squares, limits = left[some] @ right, np.square(radii[some])
+        crowded = np.count_nonzero(squares <= limits[:, None], axis=1) > 2 * count
+        if crowded.any():
+            limits[crowded] = np.partition(squares[crowded], count - 1)[:, count - 1]
+        limits += _ROUNDING * (norms[some] + np.abs(limits))
+        found.append(np.flatnonzero(~(squares > limits[:, None])) + start * len(living))
     return np.divmod(np.concatenate(found), len(living))
 
 

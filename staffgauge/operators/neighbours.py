@@ -33,6 +33,9 @@ from staffgauge.storage import materialize
 
 NEIGHBOURS = 5
 SAMPLES_PER_FULL_CELL = 128
+# Large cells mean few visits, but even a small data set is shared out over some tasks.
+MIN_CELLS = 4
+MIN_CELL_CAPACITY = 512
 
 _CELL = ["cell", "dataset"]
 _HITS = "hits ARRAY<STRUCT<neighbour: BIGINT, distance: DOUBLE>>"
@@ -46,9 +49,9 @@ Level = pa.Table | DataFrame
 class TaskLimits:
     """The most rows that one task gets: of a cell, of a cell's sample, and visiting a cell."""
 
-    residents: int = 2048
+    residents: int = 32_768
     sample: int = 32_768
-    visitors: int = 16_384
+    visitors: int = 65_536
 
 
 def nearest_neighbours(
@@ -66,8 +69,8 @@ def nearest_neighbours(
     crosses only the planes within that share of the search radius: it visits fewer cells and may
     miss a neighbour, though never one nearer than that share of the farthest that it reports.
     """
-    if k < 1 or not 0 <= reach <= 1:
-        raise ValueError("k must be at least 1, and reach must lie between 0 and 1")
+    if k < 1 or not 0 < reach <= 1:
+        raise ValueError("k must be at least 1, and reach above 0 and at most 1")
     points = rows.selectExpr(f"{by} AS dataset", "1L AS cell", "ilce_kod AS id", "vector")
     candidates, among_copies = _settle_copies(points, k)
     housed, levels = _cut_into_cells(candidates, seed, limits)
@@ -104,21 +107,24 @@ def _cut_into_cells(
     points: DataFrame, seed: int, limits: TaskLimits
 ) -> tuple[DataFrame, list[Level]]:
     """The points with their final cells, and the planes that lead there."""
-    rate = min(1.0, SAMPLES_PER_FULL_CELL / limits.residents)
-    # Aiming at half-full cells leaves room for sampling error.
-    largest_part = int(rate * limits.residents / 2)
+    sizes = _cells_over(points, 0)
+    largest = max((row["count"] for row in sizes.collect()), default=0)
+    capacity = min(limits.residents, max(MIN_CELL_CAPACITY, largest // MIN_CELLS))
+    rate = min(1.0, SAMPLES_PER_FULL_CELL / capacity)
 
     def fit(sample: pa.Table) -> pa.Table:
-        return fit_planes(sample, largest_part)
+        # Aiming at half-full cells leaves room for sampling error.
+        return fit_planes(sample, largest_part=int(rate * capacity / 2))
 
-    levels = []
-    while not (crowded := _cells_over(points, limits.residents)).isEmpty():
+    levels, crowded = [], sizes.where(f"count > {capacity}")
+    while not crowded.isEmpty():
         draw = uniform(ticket(seed, "cells", "id"), len(levels))
         is_drawn = f"{draw} < least({rate}D, {limits.sample} / count)"
         samples = points.join(crowded, _CELL).where(is_drawn).groupBy(_CELL)
         planes = samples.applyInArrow(fit, PLANES_SCHEMA)
         levels.append(materialize(planes) if levels else planes.toArrow())
-        points = materialize(_descend(points, levels[-1], limits))
+        points = materialize(_descend(points, levels[-1], _shifts(crowded, limits)))
+        crowded = _cells_over(points, capacity)
     return points, levels
 
 
@@ -127,7 +133,7 @@ def _search(
 ) -> DataFrame:
     """Pairs of ``id`` and ``neighbour`` with their ``distance``, among which are the k nearest."""
     at_home = housed.groupBy(_CELL).applyInArrow(
-        lambda residents: search_own_cell(residents, k), f"{housed.schema.toDDL()}, {_HITS}"
+        lambda residents: search_own_cell(residents, k, reach), f"{housed.schema.toDDL()}, {_HITS}"
     )
     if not levels:
         return at_home.selectExpr("dataset", "id", "inline(hits)")
@@ -136,47 +142,57 @@ def _search(
     probes = at_home.selectExpr(
         "dataset", "1L AS cell", "id", "vector", "cell AS home", f"{radius} AS radius"
     )
+    # The probes multiply on their way down. Rather than storing and counting them all, a few
+    # scouts go ahead to find out which cells will be busy.
+    stride = max(1, limits.visitors // SAMPLES_PER_FULL_CELL)
+    scouts, shifts = probes.where(f"pmod(xxhash64(id, dataset), {stride}) = 0"), None
     for planes in levels:
-        probes = materialize(_descend(probes, planes, limits, reach).where("cell != home"))
-    schema = f"dataset STRING, id BIGINT, {_HITS}"
-    away = _visit(probes, housed, limits, partial(search_cell, k=k), schema)
+        probes = _descend(probes, planes, shifts, reach).where("cell != home")
+        scouts = _descend(scouts, planes, shifts, reach).where("cell != home")
+        shifts = _shifts(_cells_over(scouts, limits.visitors, stride), limits)
+    search = partial(search_cell, k=k, reach=reach)
+    away = _visit(probes, housed, shifts, search, f"dataset STRING, id BIGINT, {_HITS}")
     return at_home.select(away.columns).union(away).selectExpr("dataset", "id", "inline(hits)")
 
 
 def _descend(
-    points: DataFrame, planes: Level, limits: TaskLimits, reach: float | None = None
+    points: DataFrame, planes: Level, shifts: DataFrame | None, reach: float | None = None
 ) -> DataFrame:
     """Take the points down one level: to their own cells, or to all cells within ``reach``."""
     if isinstance(planes, pa.Table):
         return points.mapInArrow(partial(follow_top_planes, planes, reach), points.schema)
     follow = partial(follow_planes, reach=reach)
-    return _visit(points, planes, limits, follow, points.schema.toDDL())
+    return _visit(points, planes, shifts, follow, points.schema.toDDL())
 
 
 def _visit(
     guests: DataFrame,
     hosts: DataFrame,
-    limits: TaskLimits,
+    shifts: DataFrame,
     work: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
 ) -> DataFrame:
     """Run ``work`` on each cell's guests and hosts.
 
-    The guests of a busy cell are salted into shifts, and the cell's few hosts attend every shift.
+    The guests of a busy cell are salted into ``shifts``, and the cell's hosts attend every shift.
     """
-    busy = _cells_over(guests, limits.visitors)
-    shifts = f"nvl(ceil(count / {limits.visitors}), 1L)"
 
     def in_shifts(rows: DataFrame, shift: str) -> GroupedData:
-        salted = with_columns(rows.join(busy, _CELL, "left"), shift=shift)
+        salted = with_columns(rows.join(shifts, _CELL, "left"), shift=shift)
         return salted.select(*rows.columns, "shift").groupBy(*_CELL, "shift")
 
-    guest_shifts = in_shifts(guests, f"pmod(xxhash64(id), {shifts})")
-    host_shifts = in_shifts(hosts, f"explode(sequence(0L, {shifts} - 1))")
+    guest_shifts = in_shifts(guests, "pmod(xxhash64(id), nvl(shifts, 1L))")
+    host_shifts = in_shifts(hosts, "explode(sequence(0L, nvl(shifts, 1L) - 1))")
     return guest_shifts.cogroup(host_shifts).applyInArrow(
         lambda left, right: work(left.drop_columns("shift"), right), schema
     )
 
 
-def _cells_over(points: DataFrame, rows: int) -> DataFrame:
-    return lookup_side(points.groupBy(_CELL).count().where(f"count > {rows}"))
+def _cells_over(points: DataFrame, rows: int, weight: int = 1) -> DataFrame:
+    """The cells whose ``count`` exceeds ``rows`` when each point stands for ``weight`` rows."""
+    counted = points.groupBy(_CELL).agg(*named(count=f"{weight} * count(*)"))
+    return lookup_side(counted.where(f"count > {rows}"))
+
+
+def _shifts(busy: DataFrame, limits: TaskLimits) -> DataFrame:
+    return busy.select(*_CELL, *named(shifts=f"ceil(count / {limits.visitors})"))

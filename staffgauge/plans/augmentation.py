@@ -21,7 +21,7 @@ from staffgauge.plans.preparation import cleaned_inputs, save_scaling, training_
 log = logging.getLogger(__name__)
 
 # The share of its search radius within which the approximate search looks across a plane.
-APPROXIMATE_REACH = 0.3
+APPROXIMATE_REACH = 0.5
 
 
 def nearest_districts(spark: SparkSession, data_dir: str, k: int = NEIGHBOURS) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from staffgauge.domain import PROFESSIONS
@@ -14,10 +15,12 @@ from tests.support import assert_same_rows, duck, frame
 TIGHT = TaskLimits(residents=32, sample=100, visitors=60)
 
 
-def by_all_pairs(point_sets, k=5):
+def by_all_pairs(point_sets, k=5, only=None):
     rows = []
     for name, (ids, vectors) in point_sets.items():
         for own, vector in zip(ids, vectors):
+            if only and own not in only:
+                continue
             distances = np.sqrt(np.square(vectors - vector).sum(axis=1))
             others = [at for at in np.lexsort((ids, distances))[: k + 1] if ids[at] != own][:k]
             rows += [(name, own, rank, ids[at], distances[at]) for rank, at in enumerate(others, 1)]
@@ -62,6 +65,16 @@ def test_more_neighbours_than_a_cell_holds(spark):
     assert_same_rows(found, by_all_pairs(point_sets, k=40))
 
 
+def test_search_is_exact_where_tasks_cut_their_cells_into_blocks(spark):
+    rng = np.random.default_rng(11)
+    [(ids, vectors)] = with_ids(cloud=rng.lognormal(size=(40_000, 3)).round(2)).values()
+    found = nearest_neighbours(as_rows(spark, {"cloud": (ids, vectors)})).toArrow()
+    asked = [*ids[:300], *ids[vectors.argmax(axis=0)]]
+    assert found.num_rows == 5 * len(ids)
+    expected = by_all_pairs({"cloud": (ids, vectors)}, only=set(asked))
+    assert_same_rows(found.filter(pc.field("ilce_kod").isin(asked)), expected)
+
+
 def test_short_reach_finds_most_neighbours_whatever_the_layout(spark):
     point_sets = with_ids(cloud=np.random.default_rng(5).lognormal(size=(5000, 5)))
     rows, reach = as_rows(spark, point_sets), augmentation.APPROXIMATE_REACH
