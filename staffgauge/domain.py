@@ -70,6 +70,9 @@ FEATURES = (
 # Features that describe the district itself and that every profession uses.
 COMMON_FEATURES = tuple(f for f in FEATURES if not f.startswith(("production_", "work_", "staff_")))
 
+# Features that are 0 where a district has no staff, and so give its headcount away.
+TELLTALE_FEATURES = ("staff_age", "staff_efficiency")
+
 
 def _features_without(*prefixes: str) -> tuple[str, ...]:
     return tuple(feature for feature in FEATURES if not feature.startswith(prefixes))
@@ -118,9 +121,19 @@ PROFESSIONS = {
     ),
 }
 
+ALL_PROFESSIONS = tuple(PROFESSIONS)
 STAFF_COLUMNS = tuple(c for spec in PROFESSIONS.values() for c in spec.staff_columns.values())
 
 
+def wanted_features(
+    professions: Collection[str] = ALL_PROFESSIONS, strict: bool = False
+) -> dict[str, list[str]]:
+    """Each profession's features; if ``strict``, without those that give the headcount away."""
+    require_known("profession", professions, PROFESSIONS)
+    barred = TELLTALE_FEATURES if strict else ()
+    return {p: [f for f in PROFESSIONS[p].features if f not in barred] for p in professions}
+
+
 def require_known(what: str, names: Iterable[str], known: Collection[str]) -> None:
     """Raise a ``ValueError`` that lists the choices if any of ``names`` isn't among them."""
     for name in names:

@@ -18,12 +18,15 @@ from staffgauge.operators.feature_sets import FeatureSets, as_matrix
 class TrainSettings:
     """How long and how cautiously to train.
 
-    The last five settings concern the networks, which choose the last two by the amount of data.
+    A ``strict`` run fits even its cleaning to the train rows alone, and leaves out the features
+    that give the headcount away. The last five settings concern the networks, which choose the
+    last two by the amount of data.
     """
 
     rounds: int = 100
     patience: int = 15
     seed: int = SEED
+    strict: bool = False
     weight_decay: float = 1e-4
     hidden_width: int = 128
     dropout: float = 0.3

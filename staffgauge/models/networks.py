@@ -9,7 +9,6 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property, partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -118,14 +117,24 @@ def fit_networks(
     datasets = examples.of("train").groupBy("dataset").agg(*figures).collect()
     cores = examples.rows.sparkSession.sparkContext.defaultParallelism
     settings = _sized(settings, sum(one.rows for one in datasets), cores)
-    shards = _deal_out(examples, settings.shards, settings.seed)
     runs = {
         Run(dataset, family): _untrained(family, len(examples.features[dataset]), mean, settings)
         for dataset, _, mean in sorted(datasets)
         for family in families
     }
-    running = dict(runs)
-    for epoch in count():
+    # The cache spares every epoch a read of the shared folder, from which lost blocks come back.
+    shards = _deal_out(examples, settings.shards, settings.seed).persist()
+    try:
+        _train(shards, runs, settings)
+    finally:
+        shards.unpersist()
+    return {run: Fit(progress.best, progress.history) for run, progress in runs.items()}
+
+
+def _train(shards: DataFrame, running: dict[Run, _Progress], settings: TrainSettings) -> None:
+    """Advance all runs by one epoch per job until each has stopped."""
+    epoch = 0
+    while running:
         starts = {run: (progress.network, progress.rate) for run, progress in running.items()}
         work = partial(_epoch_on_shard, starts, settings, epoch)
         sums = sum_by_name(shards, work, settings.shards)
@@ -134,8 +143,7 @@ def fit_networks(
                 progress.record(sums.get(f"{run.name} validation"))
             progress.advance(sums[f"{run.name} train"])
         running = {run: own for run, own in running.items() if not own.history.is_over(settings)}
-        if not running:
-            return {run: Fit(progress.best, progress.history) for run, progress in runs.items()}
+        epoch += 1
 
 
 def _untrained(architecture: str, inputs: int, mean: float, settings: TrainSettings) -> _Progress:

@@ -11,13 +11,20 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from staffgauge.domain import FEATURES, KEYS, NAMES, PROFESSIONS, STAFF_MEASURES, YEARS
-from staffgauge.functions.expressions import choose, named, record, stacked, with_columns
+from staffgauge.domain import (
+    ALL_PROFESSIONS,
+    FEATURES,
+    KEYS,
+    NAMES,
+    PROFESSIONS,
+    STAFF_MEASURES,
+    YEARS,
+)
+from staffgauge.functions.expressions import choose, named, one_of, record, stacked, with_columns
 from staffgauge.functions.numbers import NO_NUMBER, finite, parse_decimal_comma, ratio
 from staffgauge.operators import totals
 from staffgauge.operators.joins import left_join_repeated
 from staffgauge.operators.ranking import top_per_group
-from staffgauge.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -108,7 +115,7 @@ def district_features(tables: Tables) -> DataFrame:
     return _in_table_order(_with_every_geography(tables, ()))
 
 
-def profession_features(tables: Tables, professions: Sequence[str] = (*PROFESSIONS,)) -> DataFrame:
+def profession_features(tables: Tables, professions: Sequence[str] = ALL_PROFESSIONS) -> DataFrame:
     """The feature table: :func:`district_features` with each profession's work and staff."""
     return _by_profession(_with_every_geography(tables, professions), professions)
 
@@ -125,7 +132,7 @@ def own_columns(features: DataFrame, profession: str, registered: Collection[str
 
 
 def inputs_from_raw(
-    tables: Tables, professions: Sequence[str] = (*PROFESSIONS,), also: Sequence[str] = ()
+    tables: Tables, professions: Sequence[str] = ALL_PROFESSIONS, also: Sequence[str] = ()
 ) -> DataFrame:
     """Target and features with one row per district and profession, and the columns ``also``.
 
@@ -139,15 +146,13 @@ def inputs_from_raw(
     return _target_and_features(_by_profession(districts, professions), professions, also)
 
 
-def inputs_from_table(
-    features: DataFrame, professions: Sequence[str] = (*PROFESSIONS,), also: Sequence[str] = ()
-) -> DataFrame:
+def inputs_from_table(features: DataFrame) -> DataFrame:
     """As :func:`inputs_from_raw`, from a stored feature table. Non-finite cells are missing."""
     doubles = {column: finite(column) for column, kind in features.dtypes if kind == "double"}
     largest_first = "area DESC NULLS LAST, central_flag DESC NULLS LAST"
     rows = with_columns(features, **doubles)
     chosen = top_per_group(rows, ["ilce_kod", "il_kod", "profession"], largest_first, 1)
-    return _target_and_features(chosen, professions, also)
+    return _target_and_features(chosen, ALL_PROFESSIONS, also=())
 
 
 def available_features(
@@ -168,15 +173,16 @@ def _measures(tables: Tables, professions: Sequence[str]) -> list[DataFrame]:
         totals.adult_population(tables["population"]).drop("yil"),
         totals.inspection_counts(tables["inspections"]),
     ]
-    for measure in filter(tables.__contains__, YEARLY_MEASURES):
-        sides.append(totals.year_totals(tables[measure], measure, measure == "farmland"))
+    for measure in YEARLY_MEASURES:
+        if measure in tables:
+            sides.append(totals.year_totals(tables[measure], measure, measure == "farmland"))
     if professions and "workload" in tables:
         sides.append(totals.work_totals_side_by_side(tables["workload"], professions))
     return sides
 
 
 def _with_every_geography(tables: Tables, professions: Sequence[str]) -> DataFrame:
-    districts = materialize(attach(tables["staff"], _measures(tables, professions)))
+    districts = attach(tables["staff"], _measures(tables, professions))
     rows = left_join_repeated(districts, geography(tables["district_areas"]), KEYS)
     return _with_ratios(rows, DISTRICT_RATIOS)
 
@@ -187,7 +193,7 @@ def _ratios(rows: DataFrame, ratios: Mapping[str, tuple[str, str]]) -> dict[str,
 
     def newest(measure: str) -> str | None:
         candidates = [measure, *(f"{measure}_{year}" for year in reversed(YEARS))]
-        return next(filter(columns.__contains__, candidates), None)
+        return next((column for column in candidates if column in columns), None)
 
     sides = {name: tuple(map(newest, measures)) for name, measures in ratios.items()}
     return {name: ratio(*pair) for name, pair in sides.items() if all(pair)}
@@ -221,8 +227,8 @@ def _by_profession(districts: DataFrame, professions: Sequence[str]) -> DataFram
 
 def _if_feature(feature: str, value: str) -> str:
     """The value for the professions that have the feature, and null for the others."""
-    without = [f"'{name}'" for name, spec in PROFESSIONS.items() if feature not in spec.features]
-    return f"if(profession IN ({', '.join(without)}), NULL, {value})" if without else value
+    without = [name for name, spec in PROFESSIONS.items() if feature not in spec.features]
+    return f"if({one_of('profession', without)}, NULL, {value})" if without else value
 
 
 def _in_table_order(rows: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffgauge.domain import (
+    ALL_PROFESSIONS,
     DEFICIT,
     KEYS,
     NAMES,
@@ -103,7 +104,7 @@ def largest_gaps(gaps: DataFrame, status: str, limit: int, profession: str | Non
     """The districts furthest in deficit or in surplus, for one profession or for each."""
     require_known("status", [status], (DEFICIT, SURPLUS))
     require_between("limit", limit, 1, MAX_TOP_ROWS)
-    professions = list(PROFESSIONS) if profession is None else [profession]
+    professions = ALL_PROFESSIONS if profession is None else [profession]
     require_known("profession", professions, PROFESSIONS)
     rows = gaps.where(f"status = '{status}' AND {one_of('profession', professions)}")
     order = f"gap {'ASC' if status == DEFICIT else 'DESC'}, il_kod, ilce_kod"

@@ -52,12 +52,19 @@ def clean_and_split(
     features: FeatureSets,
     seed: int = SEED,
     shares: Shares = STANDARD_SHARES,
+    strict: bool = False,
 ) -> TrainingSets:
-    """Clean stored model inputs over all districts, and split them alike in every profession."""
+    """Split stored model inputs alike in every profession, and clean them.
+
+    Medians and clip bounds come from all districts, or if ``strict`` from the train rows alone.
+    """
     districts = inputs.where(f"profession = '{next(iter(features))}'")
-    cleaning, split = side_by_side(
-        inputs.sparkSession,
-        [partial(fit_cleaning, inputs, features), partial(fit_split, districts, shares, seed)],
-    )
+    draw_split = partial(fit_split, districts, shares, seed)
+    if strict:
+        split = draw_split()
+        cleaning = fit_cleaning(inputs.where(f"{split.expression} = 'train'"), features)
+    else:
+        jobs = [draw_split, partial(fit_cleaning, inputs, features)]
+        split, cleaning = side_by_side(inputs.sparkSession, jobs)
     log.info("Districts per split: %s", split.sizes)
     return TrainingSets(split.assign(clean(inputs, cleaning)), cleaning, split)

@@ -2,20 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffgauge.domain import KEYS, PROFESSIONS, require_known
+from staffgauge.domain import ALL_PROFESSIONS, KEYS, require_known, wanted_features
 from staffgauge.functions.expressions import named
 from staffgauge.functions.ratings import assessment
 from staffgauge.models.fitting import TrainSettings
-from staffgauge.models.norm_model import DEFAULT_FAMILY, FAMILIES, fit_models
+from staffgauge.models.norm_model import DEFAULT_FAMILY, FAMILIES, NormModel, fit_models
 from staffgauge.models.scoring import score, score_inputs
 from staffgauge.operators import gaps, reports
 from staffgauge.operators.feature_sets import pack
 from staffgauge.operators.features import available_features, inputs_from_table
 from staffgauge.operators.training_sets import clean_and_split
 from staffgauge.plans.features import build_feature_tables, load_feature_tables
-from staffgauge.plans.preparation import training_sets
 from staffgauge.plans.reports import SIZE_SOURCES, write_analysis_tables
-from staffgauge.plans.training import load_models, save_and_reload
+from staffgauge.plans.training import load_models, save_and_reload, sets_for
 from staffgauge.sources.datasets import write_csv
 from staffgauge.sources.tables import read_tables
 from staffgauge.storage import materialize, output_folder
@@ -46,12 +45,9 @@ def staffing_norms_end_to_end(
     if "scoring" in stages:
         inputs = materialize(inputs_from_table(load_feature_tables(spark, f"{folder}/features")))
         if "training" in stages:
-            features = available_features(inputs, {n: p.features for n, p in PROFESSIONS.items()})
-            sets = clean_and_split(pack(inputs, features), features, settings.seed)
-            fitted = fit_models(sets, [family], settings)
-            models = save_and_reload(spark, f"{folder}/models", fitted)
+            models = save_and_reload(spark, f"{folder}/models", _fit(inputs, family, settings))
         else:
-            models = load_models(spark, f"{folder}/models", list(PROFESSIONS), [family])
+            models = load_models(spark, f"{folder}/models", ALL_PROFESSIONS, [family])
         assessed = score_inputs(inputs, models).select(*_SCORED, *named(**assessment()))
         assessed.write.mode("overwrite").partitionBy("profession").parquet(f"{folder}/scored")
     scored = spark.read.parquet(f"{folder}/scored").select(*_SCORED, *assessment())
@@ -68,8 +64,14 @@ def learned_analysis_tables(
 ) -> DataFrame:
     """Publish the analysis tables from freshly learned norms instead of logged estimates."""
     require_known("model", [family], FAMILIES)
-    sets = training_sets(spark, data_dir, seed=settings.seed)
+    sets = sets_for(spark, data_dir, settings)
     scored = score(sets.rows, fit_models(sets, [family], settings))
     tables = read_tables(spark, data_dir, "staff", *SIZE_SOURCES)
     analysis = gaps.analysis_table(tables, gaps.side_by_side_predictions(scored))
     return write_analysis_tables(analysis, output_folder(spark, output_dir, "analysis"))
+
+
+def _fit(inputs: DataFrame, family: str, settings: TrainSettings) -> list[NormModel]:
+    features = available_features(inputs, wanted_features(strict=settings.strict))
+    sets = clean_and_split(pack(inputs, features), features, settings.seed, strict=settings.strict)
+    return fit_models(sets, [family], settings)

@@ -6,7 +6,14 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffgauge.domain import KEYS, PROFESSIONS, YEARS, require_known
+from staffgauge.domain import (
+    ALL_PROFESSIONS,
+    KEYS,
+    PROFESSIONS,
+    YEARS,
+    require_known,
+    wanted_features,
+)
 from staffgauge.functions.numbers import NO_NUMBER
 from staffgauge.operators import features, totals
 from staffgauge.operators.audit import audit_keys
@@ -76,7 +83,7 @@ def district_base(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each profession's target and features, with exactly one row per district."""
     inputs = features.inputs_from_raw(read_sources(spark, data_dir))
-    features.available_features(inputs, {name: spec.features for name, spec in PROFESSIONS.items()})
+    features.available_features(inputs, wanted_features())
     return inputs
 
 
@@ -113,7 +120,7 @@ def load_feature_table(spark: SparkSession, folder: str, profession: str) -> Dat
 
 
 def load_feature_tables(
-    spark: SparkSession, folder: str, professions: Sequence[str] = (*PROFESSIONS,)
+    spark: SparkSession, folder: str, professions: Sequence[str] = ALL_PROFESSIONS
 ) -> DataFrame:
     """Read several professions' feature tables into one, told apart by ``profession``."""
 

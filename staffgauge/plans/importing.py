@@ -52,7 +52,7 @@ def _typed_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
         raise FileNotFoundError(f"There is no export at {path}")
     whole = {column: kind for column, kind in SCHEMAS[table].items() if kind in ("int", "bigint")}
     rows = read_csv(spark, path, SCHEMAS[table] | dict.fromkeys(whole, "string"))
-    present = filter(whole.__contains__, rows.columns)
+    present = [column for column in rows.columns if column in whole]
     return with_columns(rows, **{c: f"try_cast({parse_whole(c)} AS {whole[c]})" for c in present})
 
 

@@ -6,7 +6,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffgauge.domain import FEATURES, HELD_OUT_PROVINCES, KEYS, PROFESSIONS, SEED, require_known
+from staffgauge.domain import (
+    ALL_PROFESSIONS,
+    FEATURES,
+    HELD_OUT_PROVINCES,
+    KEYS,
+    SEED,
+    wanted_features,
+)
 from staffgauge.functions.expressions import named, with_columns
 from staffgauge.operators import splits
 from staffgauge.operators.cleaning import (
@@ -34,17 +41,13 @@ log = logging.getLogger(__name__)
 
 
 def stored_inputs(
-    spark: SparkSession,
-    data_dir: str,
-    professions: Sequence[str] = (*PROFESSIONS,),
-    also: Sequence[str] = (),
+    spark: SparkSession, data_dir: str, wanted: FeatureSets | None = None, also: Sequence[str] = ()
 ) -> tuple[DataFrame, FeatureSets]:
-    """The professions' model inputs, computed once for all later passes, and their features."""
-    require_known("profession", professions, PROFESSIONS)
-    wanted = {name: PROFESSIONS[name].features for name in professions}
+    """Model inputs, computed once for all later passes, and the wanted features that they have."""
+    wanted = wanted or wanted_features()
     needs_production = any("production" in feature for feature in feature_columns(wanted))
     sources = [name for name in ALL_SOURCES if name != "production" or needs_production]
-    inputs = inputs_from_raw(read_sources(spark, data_dir, sources), professions, also)
+    inputs = inputs_from_raw(read_sources(spark, data_dir, sources), list(wanted), also)
     return store_packed(inputs, wanted)
 
 
@@ -57,11 +60,13 @@ def store_packed(inputs: DataFrame, wanted: FeatureSets) -> tuple[DataFrame, Fea
 def training_sets(
     spark: SparkSession,
     data_dir: str,
-    professions: Sequence[str] = (*PROFESSIONS,),
+    professions: Sequence[str] = ALL_PROFESSIONS,
     seed: int = SEED,
+    strict: bool = False,
 ) -> TrainingSets:
     """The standard training sets of the professions, from the raw tables."""
-    return clean_and_split(*stored_inputs(spark, data_dir, professions), seed)
+    inputs, features = stored_inputs(spark, data_dir, wanted_features(professions, strict))
+    return clean_and_split(inputs, features, seed, strict=strict)
 
 
 def impute_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,8 +128,7 @@ def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
         for f, (fill, low, high) in own.items()
     ]
     keys = ["profession", "feature"]
-    statistics = counts.join(small_table(spark, bounds), keys).join(moments, keys)
-    return with_columns(statistics, clip_low="double(clip_low)", clip_high="double(clip_high)")
+    return counts.join(small_table(spark, bounds), keys).join(moments, keys)
 
 
 def feature_quantiles_approx(spark: SparkSession, data_dir: str, slack: float = 0.001) -> DataFrame:
@@ -194,11 +198,16 @@ def prepare_training_sets(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    professions: Sequence[str] = (*PROFESSIONS,),
+    professions: Sequence[str] = ALL_PROFESSIONS,
     seed: int = SEED,
+    strict: bool = False,
 ) -> DataFrame:
-    """Cleaned and split districts, standardized by the train rows; saves ``scaling.json``."""
-    sets = training_sets(spark, data_dir, professions, seed)
+    """Cleaned and split districts, standardized by the train rows; saves ``scaling.json``.
+
+    If ``strict``, cleaning is fitted to the train rows too, and the features that give the
+    headcount away are left out.
+    """
+    sets = training_sets(spark, data_dir, professions, seed, strict)
     scaling = sets.fit_scaling()
     save_scaling(spark, output_dir, scaling)
     rows = sets.rows.select("profession", *KEYS, "split", "headcount", "vector")

@@ -31,6 +31,11 @@ log = logging.getLogger(__name__)
 GAP_SOURCES = ("staff", "estimates")
 SIZE_SOURCES = ("district_areas", "population", "livestock")
 
+# What the browsing reports show when they are called without arguments.
+DEFAULT_OFFSET = 10
+DEFAULT_PROVINCE, DEFAULT_DISTRICT = "şovrant", "ÇÖRVEK"
+DEFAULT_PATTERN = "il[vz]|^çal"
+
 ANALYSIS_TYPES = {
     **dict.fromkeys(KEYS, "bigint"),
     **dict.fromkeys(NAMES, "string"),
@@ -108,7 +113,7 @@ def district_page(
     profession: str | None = "veteriner",
     status: str | None = DEFICIT,
     limit: int = 50,
-    offset: int = 10,
+    offset: int = DEFAULT_OFFSET,
     analysis_dir: str | None = None,
 ) -> DataFrame:
     """One page of the districts with a status in a profession, and their number before paging."""
@@ -119,8 +124,8 @@ def district_page(
 def district_lookup(
     spark: SparkSession,
     data_dir: str,
-    province: str = "şovrant",
-    district: str = "ÇÖRVEK",
+    province: str = DEFAULT_PROVINCE,
+    district: str = DEFAULT_DISTRICT,
     analysis_dir: str | None = None,
 ) -> DataFrame:
     """The analysis of one district, found by its two names in any case, per profession."""
@@ -136,7 +141,7 @@ def district_lookup(
 def district_search(
     spark: SparkSession,
     data_dir: str,
-    pattern: str = "il[vz]|^çal",
+    pattern: str = DEFAULT_PATTERN,
     as_text: bool = False,
     analysis_dir: str | None = None,
 ) -> DataFrame:

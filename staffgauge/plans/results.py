@@ -133,7 +133,22 @@ def all_runs_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """Write test, augmentation and hold-out runs as one flat CSV table for comparison."""
-    files = _files(spark, data_dir, folder)
+    return _publish(_all_runs(_files(spark, data_dir, folder)), output_dir, "all_runs")
+
+
+def study_documents(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """All runs of each study as one JSON document that lists them by kind, ready to be served."""
+    run = f"struct(run_no, profession, variant_name, {', '.join(_RUN_FIGURES)})"
+    # A study's runs come from at most eleven files, which bounds the lists.
+    lists = {
+        kind: f"sort_array(collect_list({run}) FILTER (WHERE kind = '{kind}'))"
+        for kind in ("test_results", "augmentation", "external")
+    }
+    studies = _all_runs(_files(spark, data_dir, folder)).groupBy("study_id")
+    return studies.agg(*named(document=f"to_json({record(**lists)})"))
+
+
+def _all_runs(files: DataFrame) -> DataFrame:
     tested = run_results.evaluations(run_results.evaluation_files(files))
     augmented = run_results.augmentation_runs(files)
     held_out = with_columns(run_results.holdout_runs(files), r2="external_r2", mae="external_mae")
@@ -142,10 +157,9 @@ def all_runs_table(
         with_columns(augmented, kind="'augmentation'", variant_name="augmentation"),
         with_columns(held_out, kind="'external'", variant_name="method"),
     ]
-    runs = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), kinds).selectExpr(
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), kinds).selectExpr(
         "study_id", "kind", "profession", "variant_name", "nvl(run_no, 0) AS run_no", *_RUN_FIGURES
     )
-    return _publish(runs, output_dir, "all_runs")
 
 
 def _files(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:

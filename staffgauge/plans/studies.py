@@ -31,8 +31,8 @@ from staffgauge.operators.features import inputs_from_raw
 from staffgauge.operators.ranking import mark_best
 from staffgauge.operators.splits import NESTED_SHARES, is_held_out
 from staffgauge.operators.training_sets import TrainingSets, clean_and_split
-from staffgauge.plans.preparation import fit_province_split, store_packed, training_sets
-from staffgauge.plans.training import timestamp
+from staffgauge.plans.preparation import fit_province_split, store_packed
+from staffgauge.plans.training import sets_for, timestamp
 from staffgauge.session import local_table, side_by_side
 from staffgauge.sources.datasets import write_csv
 from staffgauge.sources.tables import COMMON_SOURCES, read_sources
@@ -59,7 +59,7 @@ def augmentation_study(
     scaled, fitted and tested together.
     """
     require_known("model", [family], FAMILIES)
-    sets, sizes = _under_every_setting(training_sets(spark, data_dir, seed=settings.seed), factor)
+    sets, sizes = _under_every_setting(sets_for(spark, data_dir, settings), factor)
     models = fit_models(sets, [family], settings)
     tested = score(sets.rows.where("split = 'test'"), models, sets.by)
     trials = tested.groupBy("profession", "augmentation", sets.by)
@@ -110,7 +110,7 @@ def holdout_studies(
         if by_province:
             sets = _without_provinces(inputs, features, provinces, settings.seed)
         else:
-            sets = clean_and_split(inputs, features, settings.seed, NESTED_SHARES)
+            sets = clean_and_split(inputs, features, settings.seed, NESTED_SHARES, settings.strict)
         errors = _errors_by_scope(sets, fit_models(sets, [family], settings), by_province)
         sides = _errors_by_side(errors)
         noted = {"external_provinces": list(provinces)} if by_province else {}
@@ -233,4 +233,5 @@ def _write_holdout_results(spark: SparkSession, folder: str, summary: Mapping[st
     ]
     figures = (f"double({side}_{name}) AS {side}_{name}" for side in _SIDES for name in _ERRORS)
     table = local_table(spark, flat).selectExpr("method", "profession", *figures)
+    # At most one row per method and profession, which belong in one file.
     write_csv(table.coalesce(1), f"{folder}/external_test_results")

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from staffgauge.domain import KEYS, PROFESSIONS, STATUSES, require_known
+from staffgauge.domain import ALL_PROFESSIONS, KEYS, PROFESSIONS, STATUSES, require_known
 from staffgauge.functions.expressions import choose, named, one_of
 from staffgauge.functions.metrics import headcount_metrics
 from staffgauge.functions.ratings import relative_status, status_counts
@@ -31,13 +31,14 @@ from staffgauge.operators.augment import METHODS
 from staffgauge.operators.cleaning import clean, fit_cleaning
 from staffgauge.operators.features import inputs_from_raw
 from staffgauge.operators.ranking import mark_best
+from staffgauge.operators.residuals import residual_bins
 from staffgauge.operators.splits import ALL_TRAIN
 from staffgauge.operators.training_sets import TrainingSets
 from staffgauge.plans.preparation import stored_inputs, training_sets
 from staffgauge.session import local_table, side_by_side
-from staffgauge.sources.datasets import write_parquet
+from staffgauge.sources.datasets import write_csv, write_parquet
 from staffgauge.sources.tables import read_sources, read_table
-from staffgauge.storage import output_folder, write_document
+from staffgauge.storage import materialize, output_folder, write_document
 
 log = logging.getLogger(__name__)
 
@@ -66,6 +67,16 @@ def timestamp() -> str:
     return datetime.now(UTC).isoformat(timespec="seconds")
 
 
+def sets_for(
+    spark: SparkSession,
+    data_dir: str,
+    settings: TrainSettings,
+    professions: Sequence[str] = ALL_PROFESSIONS,
+) -> TrainingSets:
+    """The training sets that a run with these settings learns from."""
+    return training_sets(spark, data_dir, professions, settings.seed, settings.strict)
+
+
 def save_and_reload(
     spark: SparkSession, folder: str, models: Sequence[NormModel]
 ) -> list[NormModel]:
@@ -132,7 +143,7 @@ def train_norm_model(
     """Learn one profession's norm with early stopping, and score every district with the result."""
     require_known("model", [family], FAMILIES)
     require_known("augmentation method", augmentation, METHODS)
-    sets = training_sets(spark, data_dir, [profession], settings.seed)
+    sets = sets_for(spark, data_dir, settings, [profession])
     [(model, _)] = train_and_record(
         sets.augmented(augmentation, factor) if augmentation else sets,
         [family],
@@ -155,7 +166,7 @@ def train_model_grid(
 ) -> DataFrame:
     """Train every profession with several families on one split, and mark each one's best."""
     require_known("model", families, FAMILIES)
-    sets = training_sets(spark, data_dir, seed=settings.seed)
+    sets = sets_for(spark, data_dir, settings)
     runs = train_and_record(sets, families, settings, output_folder(spark, output_dir, "models"))
     lines = (
         {**record, "family": model.run.family, "family_no": families.index(model.run.family) + 1}
@@ -185,7 +196,7 @@ def train_neural_networks(
 ) -> DataFrame:
     """Train the neural networks on one profession, and score every district with each of them."""
     require_known("network", networks, ARCHITECTURES)
-    sets = training_sets(spark, data_dir, [profession], settings.seed)
+    sets = sets_for(spark, data_dir, settings, [profession])
     folder = output_folder(spark, output_dir, "models")
     models = save_and_reload(spark, folder, fit_models(sets, networks, settings))
     size = choose("family", {model.run.family: f"{model.regressor.size}L" for model in models})
@@ -203,7 +214,7 @@ def validation_curve(
 ) -> DataFrame:
     """Each profession's errors after every round of training, with the round that was kept."""
     require_known("model", [family], FAMILIES)
-    sets = training_sets(spark, data_dir, seed=settings.seed)
+    sets = sets_for(spark, data_dir, settings)
     folder = output_folder(spark, output_dir, "models")
     rounds = [
         {
@@ -224,12 +235,14 @@ def evaluate_models(
     data_dir: str,
     model_dir: str,
     output_dir: str | None = None,
-    professions: Sequence[str] = (*PROFESSIONS,),
-    families: Sequence[str] = (*FAMILIES,),
+    professions: Sequence[str] = ALL_PROFESSIONS,
+    families: Sequence[str] = tuple(FAMILIES),
+    histogram_bins: int | None = None,
 ) -> DataFrame:
     """Test the saved models on their test districts, using only their files and the raw tables.
 
     Writes ``<profession>_<model>_test_results.json``. Models that aren't there are skipped.
+    With ``histogram_bins``, ``residual_histogram`` shows how each model's errors are distributed.
     """
     models = load_models(spark, model_dir, professions, families)
     inputs = inputs_from_raw(read_sources(spark, data_dir), professions)
@@ -237,9 +250,13 @@ def evaluate_models(
     errors = headcount_metrics("num_samples", "mae", "rmse", "r2", "mape")
     counts = status_counts("surplus", "deficit", "balanced", status=status)
     tested = score_inputs(inputs, models, only="test")
+    folder = output_folder(spark, output_dir, "results")
+    if histogram_bins:
+        tested = materialize(tested.selectExpr("*", "headcount - prediction AS residual"))
+        histogram = residual_bins(tested, ["profession", "family"], histogram_bins)
+        write_csv(histogram, f"{folder}/residual_histogram")
     measured = tested.groupBy("profession", "family").agg(*named(**errors, **counts))
     results = [row.asDict() for row in measured.collect()]
-    folder = output_folder(spark, output_dir, "results")
     for result in results:
         run = Run(result["profession"], result["family"])
         document = {
@@ -262,7 +279,7 @@ def evaluate_saved_models(
     """Fit and save one model per profession, then test the models from their files alone."""
     folder = output_folder(spark, output_dir, "evaluation")
     model_dir = f"{folder}/models"
-    for model in fit_models(training_sets(spark, data_dir, seed=settings.seed), [family], settings):
+    for model in fit_models(sets_for(spark, data_dir, settings), [family], settings):
         save_model(spark, model_dir, model)
     return evaluate_models(spark, data_dir, model_dir, f"{folder}/results", families=[family])
 
@@ -289,7 +306,7 @@ def request_models(
 ) -> list[NormModel]:
     """The models of one family from ``model_dir``, or else linear norms fitted into ``folder``."""
     if model_dir:
-        return load_models(spark, model_dir, list(PROFESSIONS), [family])
+        return load_models(spark, model_dir, ALL_PROFESSIONS, [family])
     return fit_linear_norms(spark, data_dir, f"{folder}/models")[1]
 
 

@@ -50,7 +50,7 @@ def read_csv(
     mark = BYTE_ORDER_MARK.encode().decode(_BYTE_CHARSET)
     header = [name.removeprefix(mark).strip('"') for name in reader.csv(path).columns]
     schema = ", ".join(f"`{name}` {types.get(name, 'string')}" for name in header)
-    rows = reader.schema(schema).csv(path).selectExpr(*filter(header.__contains__, types))
+    rows = reader.schema(schema).csv(path).selectExpr(*(name for name in types if name in header))
 
     strings = [column for column, kind in rows.dtypes if kind == "string"]
     raw = {column: f"string(encode({column}, '{_BYTE_CHARSET}'))" for column in strings}

@@ -106,8 +106,8 @@ def assert_same_rows(actual, expected, tolerance=1e-9):
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     for left, right in zip(_in_order(actual), _in_order(expected)):
-        different = {c: (left[c], right[c]) for c in left if not _close(left[c], right[c], tolerance)}
-        assert not different, f"{different} in {left}"
+        missed = {c: right[c] for c in left if not _close(left[c], right[c], tolerance)}
+        assert not missed, f"Expected {missed} in {left}"
 
 
 def _in_order(table):
@@ -124,5 +124,5 @@ def _close(left, right, tolerance):
         both_nan = math.isnan(left) and math.isnan(right)
         return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
     if isinstance(left, list):
-        return len(left) == len(right) and all(_close(*pair, tolerance) for pair in zip(left, right))
+        return all(_close(*pair, tolerance) for pair in zip(left, right, strict=True))
     return left == right

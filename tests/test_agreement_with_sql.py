@@ -19,6 +19,7 @@ from staffgauge.plans import (
     results,
     results_sql,
 )
+from staffgauge.session import side_by_side
 from staffgauge.sources.tables import SCHEMAS
 from tests.support import assert_same_rows, duck, sample_table, write_tables
 
@@ -99,8 +100,11 @@ def unruly_dir(tiny_dir, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("unruly"), **tables)
 
 
-@pytest.mark.parametrize("tables", ["data_dir", "unruly_dir"])
 @pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
-def test_query_agrees_with_its_sql(spark, request, query, tables):
-    folder = request.getfixturevalue(tables)
-    assert_same_rows(query(spark, folder), duck(folder, SQL_OF[query]))
+def test_query_agrees_with_its_sql(spark, data_dir, unruly_dir, query):
+    tidy, unruly = side_by_side(
+        spark,
+        [lambda: query(spark, data_dir).toArrow(), lambda: query(spark, unruly_dir).toArrow()],
+    )
+    assert_same_rows(tidy, duck(data_dir, SQL_OF[query]))
+    assert_same_rows(unruly, duck(unruly_dir, SQL_OF[query]))

@@ -108,7 +108,8 @@ def small_sets(spark, **train_sizes):
         for name, size in train_sizes.items()
         for code in range(size + 2)
     ]
-    schema = "profession STRING, ilce_kod BIGINT, split STRING, headcount DOUBLE, vector ARRAY<DOUBLE>"
+    schema = "profession STRING, ilce_kod BIGINT, split STRING"
+    schema += ", headcount DOUBLE, vector ARRAY<DOUBLE>"
     return frame(spark, schema, rows), dict.fromkeys(train_sizes, ["x", "y"])
 
 

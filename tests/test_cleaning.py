@@ -62,7 +62,8 @@ def test_only_ratios_and_workloads_are_clipped(spark):
 
 
 def test_data_sets_keep_their_own_features_and_medians(spark):
-    rows = [("a", v, 9.0) for v in (1.0, 2.0, 3.0, 10.0, None)] + [("b", None, 4.0), ("b", 7.0, None)]
+    rows = [("a", v, 9.0) for v in (1.0, 2.0, 3.0, 10.0, None)]
+    rows += [("b", None, 4.0), ("b", 7.0, None)]
     features = {"a": ["area"], "b": ["population", "area"]}
     result = cleaned(spark, features, "profession STRING, area DOUBLE, population DOUBLE", rows)
     assert tuples(result) == [("a", v, None) for v in (1, 2, 2.5, 3, 10)] + [("b", 7, 4)] * 2
@@ -105,6 +106,15 @@ def test_prepared_features_are_scaled_by_their_train_rows(spark, data_dir, tmp_p
         assert own.drop(columns=["il_kod", "split", "headcount", *scales]).isna().all(axis=None)
 
 
+def test_strict_preparation_learns_from_train_rows_alone(spark, tiny_dir):
+    sets = preparation.training_sets(spark, tiny_dir, ["gida"], strict=True)
+    train = [row.ilce_kod for row in sets.rows.where("split = 'train'").collect()]
+    cells = duck(tiny_dir, INPUT_CELLS).to_pandas().query("profession == 'gida'")
+    medians = cells[cells["ilce_kod"].isin(train)].groupby("feature")["raw"].median()
+    fills = {feature: bounds.fill for feature, bounds in sets.cleaning["gida"].items()}
+    assert fills == pytest.approx(medians.drop(["staff_age", "staff_efficiency"]).to_dict())
+
+
 def test_unknown_profession_is_rejected(spark, tiny_dir):
     with pytest.raises(ValueError, match="Unknown profession 'tekniker'"):
         preparation.prepare_training_sets(spark, tiny_dir, professions=["tekniker"])
@@ -118,6 +128,7 @@ def test_estimated_quantiles_are_within_a_thousandth_of_their_rank(spark, data_d
         values = np.sort(cells.get_group((row.profession, row.feature)).dropna())
         assert row.value_count == len(values)
         for share, estimate in ((0.01, row.p01), (0.5, row.p50), (0.99, row.p99)):
-            ranks = np.floor((share - 0.001) * len(values)) - 1, np.ceil((share + 0.001) * len(values))
-            low, high = values[np.clip(ranks, 0, len(values) - 1).astype(int)]
+            first = np.floor((share - 0.001) * len(values)) - 1
+            last = np.ceil((share + 0.001) * len(values))
+            low, high = values[np.clip([first, last], 0, len(values) - 1).astype(int)]
             assert low <= estimate <= high

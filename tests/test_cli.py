@@ -23,7 +23,7 @@ def test_every_command_explains_itself(capsys):
 
 def test_a_report_is_printed_and_saved(spark, tiny_dir, tmp_path, capsys):
     saved = str(tmp_path / "top")
-    cli.main(["top-surpluses", tiny_dir, "--profession", "gida", "--limit", "2", "--save-as", saved])
+    cli.main(["top-surpluses", tiny_dir, "--profession=gida", "--limit=2", "--save-as", saved])
     assert "rank_no" in capsys.readouterr().out
     assert list(pd.read_parquet(saved)["profession"]) == ["gida", "gida"]
 

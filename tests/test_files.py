@@ -30,10 +30,11 @@ def test_csv_round_trip(spark, tmp_path, marked):
 
 
 def test_loader_prefers_the_processed_folder_and_reads_any_charset(spark, tmp_path):
+    processed = "data/processed/gida_features"
     files = {
         "gida_features/old.csv": "il_adi,il_kod,other\nstale,9,\n".encode(),
-        "data/processed/gida_features/a.csv": "il_adi,il_kod,other\nIğdır €,1,\n".encode("cp1254"),
-        "data/processed/gida_features/b.csv": '"il_adi",il_kod,other\r\nŞİ,x,\r\n'.encode("utf-8-sig"),
+        f"{processed}/a.csv": "il_adi,il_kod,other\nIğdır €,1,\n".encode("cp1254"),
+        f"{processed}/b.csv": '"il_adi",il_kod,other\r\nŞİ,x,\r\n'.encode("utf-8-sig"),
     }
     for name, content in files.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)

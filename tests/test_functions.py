@@ -14,21 +14,23 @@ def check(spark, expression, kind, cases):
 
 
 def test_decimal_comma_text(spark):
-    readable = {"1,5": 1.5, " 1.5 ": 1.5, "+1,50": 1.5, "-2": -2.0, ",5": 0.5, "3,": 3.0, "1E2": 100.0}
-    junk = ["", " ", None, "1.234,5", "1d", "1f", "nan", "inf", "1e999", "0x10", "1\n", "\t1", "١٢", "."]
+    readable = {"1,5": 1.5, " 1.5 ": 1.5, "+1,50": 1.5, "-2": -2, ",5": 0.5, "3,": 3, "1E2": 100}
+    junk = ["", " ", None, "1.234,5", "1d", "1f", "nan", "inf", "1e999", "0x10", "."]
+    junk += ["1\n", "\t1", "١٢"]
     check(spark, numbers.parse_decimal_comma("x"), "STRING", readable | dict.fromkeys(junk))
 
 
 def test_whole_numbers_are_exact_over_64_bits(spark):
     whole = {"45": 45, "45.0": 45, " 045": 45, "4.5e1": 45, "450e-1": 45, "-0.0": 0, "1e3": 1000}
     large = {"9007199254740993.0": 2**53 + 1, str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63)}
-    junk = ["45.5", "45,0", "x", "", None, str(2**63), "45." + "0" * 40 + "1", "1e-999999999", "1e99"]
+    junk = ["45.5", "45,0", "x", "", None, str(2**63), "1e99"]
+    junk += ["45." + "0" * 40 + "1", "1e-999999999"]
     check(spark, numbers.parse_whole("x"), "STRING", whole | large | dict.fromkeys(junk))
 
 
 def test_only_finite_values_and_quotients_survive(spark):
     check(spark, numbers.finite("x"), "DOUBLE", {1e308: 1e308, NAN: None, -INF: None, None: None})
-    check(spark, numbers.ratio("6D", "x"), "DOUBLE", {3.0: 2.0, 0.0: None, None: None, 1e-320: None})
+    check(spark, numbers.ratio("6D", "x"), "DOUBLE", {3: 2, 0: None, None: None, 1e-320: None})
 
 
 def test_change_from_a_zero_base_is_zero(spark):
@@ -67,7 +69,8 @@ def test_bands_and_labels(spark):
     check(spark, ratings.r2_band("x"), "DOUBLE", bands)
     check(spark, ratings.status_label("x"), "STRING", {"norm_eksigi": "Eksik", "?": "Belirsiz"})
     check(spark, ratings.status_description("x"), "STRING", {"?": "Bilinmeyen durum"})
-    check(spark, ratings.display_name("x"), "STRING", {"": "Bilinmiyor", None: "Bilinmiyor", " ": " "})
+    names = {"": "Bilinmiyor", None: "Bilinmiyor", " ": " "}
+    check(spark, ratings.display_name("x"), "STRING", names)
 
 
 def measure(spark, pairs):
@@ -77,7 +80,8 @@ def measure(spark, pairs):
 
 def test_error_metrics(spark):
     expected = (6, 0.766667, 0.793333, 0.890693, 0.927879, 42.666667)
-    assert tuple(measure(spark, [case[:2] for case in RATED[:6]])) == pytest.approx(expected, abs=1e-6)
+    measured = measure(spark, [case[:2] for case in RATED[:6]])
+    assert tuple(measured) == pytest.approx(expected, abs=1e-6)
 
 
 def test_error_metrics_of_constant_observations(spark):

@@ -25,10 +25,10 @@ MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 
 def workbook(rows, shared=""):
     """A workbook whose first sheet is stored second, behind a draft."""
-    sheets = '<sheet name="Data" r:id="b"/><sheet name="Draft" r:id="a"/>'
+    sheets = '<sheets><sheet name="Data" r:id="b"/><sheet name="Draft" r:id="a"/></sheets>'
     parts = {
         "_rels/.rels": f'<R><L Id="w" Type="{LINK}/officeDocument" Target="xl/workbook.xml"/></R>',
-        "xl/workbook.xml": f'<workbook {MAIN} xmlns:r="{LINK}"><sheets>{sheets}</sheets></workbook>',
+        "xl/workbook.xml": f'<workbook {MAIN} xmlns:r="{LINK}">{sheets}</workbook>',
         "xl/_rels/workbook.xml.rels": f"""<R>
             <L Id="a" Type="{LINK}/worksheet" Target="worksheets/sheet1.xml"/>
             <L Id="b" Type="{LINK}/worksheet" Target="/xl/worksheets/sheet2.xml"/>
@@ -50,7 +50,8 @@ def texts(*values):
 
 POPULATION = workbook(
     f"""<row>{texts("deger", "ilce_kod", "il_kod", "yil", "gorunum_ad")}</row>
-    <row><c><v>1.5E3</v></c><c><v>7</v></c>{texts(" 45.0")}<c><v>2024</v></c><c t="s"><v>0</v></c></row>
+    <row><c><v>1.5E3</v></c><c><v>7</v></c>{texts(" 45.0")}
+        <c><v>2024</v></c><c t="s"><v>0</v></c></row>
     <row r="3"><c r="A3"/></row>
     <row r="5"><c r="B5"><v>8</v></c><c r="C5"><v>45</v></c><c r="D5"><v>2024.5</v></c></row>
     <row><c t="b"><v>1</v></c>{texts("9", "45", "9999999999", " x ")}</row>
@@ -162,7 +163,10 @@ def test_workbooks_in_a_folder(spark, tmp_path):
     ]
     quarantine = spark.read.parquet(str(tmp_path / "quarantine/population"))
     listed = quarantine.selectExpr("substring_index(file_name, '/', -1)", "record_no", "reason")
-    assert tuples(listed) == [("cut.xlsx", None, "unreadable file"), ("good.xlsx", 7, "no valid key")]
+    assert tuples(listed) == [
+        ("cut.xlsx", None, "unreadable file"),
+        ("good.xlsx", 7, "no valid key"),
+    ]
 
 
 def test_no_damage_to_a_workbook_raises_another_error():
@@ -221,7 +225,8 @@ def test_staff_merge_ends_alike_in_any_batching(spark, tmp_path, runs):
 
 
 def test_workload_refreshes_count_every_booking_once(spark, tiny_dir, tmp_path):
-    so_far = sample_table(tiny_dir, "workload").filter(pc.field("received_at") < datetime(2024, 12, 20))
+    has_arrived = pc.field("received_at") < datetime(2024, 12, 20)
+    so_far = sample_table(tiny_dir, "workload").filter(has_arrived)
     output = str(tmp_path / "out")
     intake.refresh_workload_totals(spark, write_tables(tmp_path / "raw", workload=so_far), output)
     refreshed = intake.refresh_workload_totals(spark, tiny_dir, output).toArrow()

@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from staffgauge.functions.expressions import with_columns
 from staffgauge.models.fitting import History, Round, TrainSettings
 from staffgauge.models.layers import ARCHITECTURES, build_layers
 from staffgauge.models.norm_model import FAMILIES, fit_models, load_model, save_model
@@ -28,7 +29,8 @@ def inputs(spark):
     patchy = [None if code % 40 == 0 else value for code, value in enumerate(population)]
     rows = [("gida", at, headcount[at], area[at], 1.0, patchy[at], work[at]) for at in range(1500)]
     doubles = ", ".join(f"{column} DOUBLE" for column in ("headcount", *FEATURES["gida"]))
-    return materialize(frame(spark, f"profession STRING, ilce_kod BIGINT, {doubles}", rows).coalesce(2))
+    schema = f"profession STRING, ilce_kod BIGINT, {doubles}"
+    return materialize(frame(spark, schema, rows).coalesce(2))
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +54,8 @@ def test_family_learns_and_keeps_the_round_that_it_reports(models, scored, famil
     test, validation = parts["test"], parts["validation"]
     assert r2(test.headcount, test.prediction) > (0.15 if family == "ridge" else 0.6)
     errors, best = validation.headcount - validation.prediction, models[family].history.best
-    measured = np.mean(errors**2), np.mean(abs(errors)), r2(validation.headcount, validation.prediction)
+    explained = r2(validation.headcount, validation.prediction)
+    measured = np.mean(errors**2), np.mean(abs(errors)), explained
     assert (best.val_loss, best.val_mae, best.val_r2) == pytest.approx(measured, rel=1e-4)
     assert models[family].regressor.size > 0
 
@@ -65,11 +68,10 @@ def test_reloaded_models_score_raw_inputs_alike(spark, inputs, models, scored, t
 
 
 def test_test_headcounts_influence_nothing(sets, models):
-    altered = sets.rows.selectExpr(
-        *(c if c != "headcount" else "if(split = 'test', 99, headcount) headcount" for c in sets.rows.columns)
-    )
+    altered = with_columns(sets.rows, headcount="if(split = 'test', 99, headcount)")
     for model in fit_models(replace(sets, rows=altered), ["splines", "mlp"], BRIEF):
-        np.testing.assert_array_equal(model.regressor.weights, models[model.run.family].regressor.weights)
+        original = models[model.run.family]
+        np.testing.assert_array_equal(model.regressor.weights, original.regressor.weights)
 
 
 @pytest.mark.parametrize("family", ["splines", "forest", "resnet"])
@@ -87,7 +89,8 @@ def test_requests_take_the_last_finite_entry_or_zero(spark, models, family):
     answers = sorted(score_requests(frame(spark, schema, requests), [models[family]]).collect())
     assert [answer.features_given for answer in answers] == [2, 1, 1, 0, 0, 0, None]
     some, none = answers[0].prediction, answers[3].prediction
-    assert [answer.prediction for answer in answers] == pytest.approx([some] * 3 + [none] * 3 + [None])
+    expected = [some, some, some, none, none, none, None]
+    assert [answer.prediction for answer in answers] == pytest.approx(expected)
     assert (answers[0].norm, answers[6].norm) == (max(1, round(some)), None)
 
 
@@ -119,8 +122,8 @@ def test_gradients_match_finite_differences(architecture):
     gradient = np.zeros(layers.size)
     forward(weights)[1](slope, gradient)
     steps = 1e-6 * np.eye(layers.size)
-    differences = [np.sum(slope * (forward(weights + s)[0] - forward(weights - s)[0])) for s in steps]
-    np.testing.assert_allclose(gradient, np.array(differences) / 2e-6, atol=1e-5)
+    changes = np.array([forward(weights + step)[0] - forward(weights - step)[0] for step in steps])
+    np.testing.assert_allclose(gradient, (slope * changes).sum(axis=(1, 2)) / 2e-6, atol=1e-5)
 
 
 def test_partial_sums_merge_through_a_tree(spark):

@@ -47,7 +47,8 @@ def test_query_shuffles_no_more_than_it_must_and_needs_no_python(spark, tiny_dir
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark, tiny_dir):
-    assert re.search("WindowGroupLimit.*Partial", executed_plan(reports.top_deficits(spark, tiny_dir)))
+    plan = executed_plan(reports.top_deficits(spark, tiny_dir))
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 def test_a_lookup_pushes_its_keys_into_every_scan(spark, tiny_dir):
@@ -70,7 +71,7 @@ def skewed(spark):
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
     with configured(spark, small_limits):
-        yield spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id % 900) AS key", "hash(id) AS load")
+        yield spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id % 900) AS key", "hash(id) load")
 
 
 def test_a_much_repeated_key_is_split_in_a_left_join(spark, skewed):

@@ -19,7 +19,8 @@ def published(spark, tiny_dir, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def places(spark):
-    names = [("İzmir", "Çankaya"), ("IĞDIR", None), (None, "a.b"), ("izmir", "çankaya"), ("x\nçan", "")]
+    names = [("İzmir", "Çankaya"), ("IĞDIR", None), (None, "a.b"), ("izmir", "çankaya")]
+    names += [("x\nçan", "")]
     rows = ((9 - code, code, *pair) for code, pair in enumerate(names))
     return frame(spark, "il_kod BIGINT, ilce_kod BIGINT, il_adi STRING, ilce_adi STRING", rows)
 
@@ -107,7 +108,7 @@ def test_percentages_round_halves_to_even(spark):
 
 
 def test_equal_residuals_get_a_range_of_one(spark):
-    residuals = frame(spark, "model STRING, residual DOUBLE", [("a", 2), ("a", 2), ("b", 0), ("b", 4)])
+    residuals = frame(spark, "model STRING, residual DOUBLE", zip("aabb", [2, 2, 0, 4]))
     assert tuples(residual_bins(residuals, ["model"], bins=2).drop("mean_residual")) == [
         ("a", 1, 1.5, 2, 0),
         ("a", 2, 2, 2.5, 2),
@@ -117,7 +118,7 @@ def test_equal_residuals_get_a_range_of_one(spark):
 
 
 def test_documents_hold_the_analysis_table(spark, tiny_dir):
-    documents = {row.ilce_kod: row.document for row in reports.district_documents(spark, tiny_dir).collect()}
+    documents = dict(reports.district_documents(spark, tiny_dir).drop("il_kod").collect())
     for row in duck(tiny_dir, reports_sql.ANALYSIS_TABLE).drop_columns("il_kod").to_pylist():
         document = json.loads(documents.pop(row.pop("ilce_kod")))
         flat = {name: document[name] for name in ("il_adi", "ilce_adi")} | document["demographics"]

@@ -1,11 +1,13 @@
 """Result files that are odd or broken. All texts here are made up for the tests."""
 
+import json
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 
-from staffgauge.plans import results
-from tests.support import raw_table, tuples, write_tables
+from staffgauge.plans import results, results_sql
+from tests.support import assert_same_rows, duck, raw_table, tuples, write_tables
 
 TESTED = "gida_mlp_test_results.json"
 
@@ -31,7 +33,8 @@ def versions(folder, *files):
 
 def test_only_one_complete_object_is_readable(spark, tmp_path):
     whole = ["{}", ' \n{"a": NaN, "b": [-Infinity]}\n', '{"a": "}],\\""}', '{"a": 1, "a": 2}']
-    broken = [None, "", '{"a": 1', '{"a": 1} x', "{},{}", "{}]", "[]", "null", "{'a': 1}", '{"a": 1,}']
+    broken = [None, "", '{"a": 1', '{"a": 1} x', "{},{}", "{}]", "{'a': 1}", '{"a": 1,}']
+    broken += ["[]", "null"]
     folder = studies(tmp_path, TESTED, *whole, *broken)
     files = results.current_run_files(spark, folder, str(tmp_path / "out"))
     expected = [True] * len(whole) + [False] * len(broken)
@@ -78,7 +81,11 @@ def test_early_stopping_ignores_what_comes_after_the_stop(spark, tmp_path):
     losses = ["[5, 4, 4, 6, 3]", "[null, NaN, 1]", "[3, 2, 2]", "[]"]
     folder = studies(tmp_path, "gida_mlp_history.json", *(f'{{"val_loss": {v}}}' for v in losses))
     points = results.early_stop_points(spark, folder, patience=2).drop("profession", "model_name")
-    assert tuples(points) == [(0, 5, 4, True, 2, 4), (1, 3, 2, True, None, None), (2, 3, 3, False, 2, 2)]
+    assert tuples(points) == [
+        (0, 5, 4, True, 2, 4),
+        (1, 3, 2, True, None, None),
+        (2, 3, 3, False, 2, 2),
+    ]
 
 
 def test_lift_is_measured_against_the_first_baseline(spark, tmp_path):
@@ -107,3 +114,14 @@ def test_only_objects_are_holdout_entries(spark, tmp_path):
         ("gida", None, "poor", "poor"),
         ("veteriner", pytest.approx(-0.2), "excellent", "good"),
     ]
+
+
+def test_study_documents_hold_all_runs(spark, data_dir):
+    listed = [
+        {"study_id": study, "kind": kind, **run}
+        for study, document in results.study_documents(spark, data_dir).collect()
+        for kind, runs in json.loads(document).items()
+        for run in runs
+    ]
+    expected = duck(data_dir, results_sql.ALL_RUNS)
+    assert_same_rows(pa.Table.from_pylist(listed, expected.schema), expected)

@@ -45,7 +45,8 @@ def test_assignment_depends_on_the_seed_but_not_on_the_layout(spark):
 
 
 def test_assignment_is_unrelated_to_the_order_of_codes(spark):
-    tested = np.array([part == "test" for _, part in sorted(assignment(districts(spark, 20_000)).items())])
+    parts = assignment(districts(spark, 20_000))
+    tested = np.array([parts[code] == "test" for code in sorted(parts)])
     shares = tested.reshape(10, -1).mean(axis=1)
     assert np.abs(shares - 0.2).max() < 5 * np.sqrt(0.2 * 0.8 / 2000)
     assert abs(np.corrcoef(tested[1:], tested[:-1])[0, 1]) < 5 / np.sqrt(len(tested))
@@ -65,7 +66,8 @@ def test_split_jobs(spark, data_dir):
 
 
 def test_only_exact_province_names_are_held_out(spark, data_dir, caplog):
-    rows = preparation.split_by_province(spark, data_dir, [*HELD_OUT_PROVINCES, "Nowhere"]).collect()
+    provinces = [*HELD_OUT_PROVINCES, "Nowhere"]
+    rows = preparation.split_by_province(spark, data_dir, provinces).collect()
     for row in rows:
         assert row.held_out == (row.split == "external") == (row.il_adi in HELD_OUT_PROVINCES)
     sizes = Counter(row.split for row in rows)

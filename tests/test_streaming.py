@@ -108,7 +108,8 @@ def test_each_delivery_is_loaded_once(spark, inbox, data_dir):
     box = inbox("deliveries")
     log = box.run_in_parts(arrivals.stream_file_intake, sample_table(data_dir, "deliveries"))
     assert_same_rows(log, intake_log(open_files(read_table(spark, data_dir, "deliveries"))))
-    staff, rejected = (StoredTable(spark, str(box.output / n)) for n in ("staff_records", "rejections"))
+    staff = StoredTable(spark, str(box.output / "staff_records"))
+    rejected = StoredTable(spark, str(box.output / "rejections"))
     assert_same_rows(staff.read(), intake.read_staff_files(spark, data_dir))
     assert_same_rows(rejected.read().drop("cells"), intake.delivery_rejections(spark, data_dir))
 
@@ -117,6 +118,6 @@ def test_each_request_is_answered_once(spark, inbox, tiny_dir):
     box, requests = inbox("norm_requests"), sample_table(tiny_dir, "norm_requests")
     answered = box.run_in_parts(answers.stream_requested_norms, pa.concat_tables([requests] * 2))
     assert answered.count() == len(requests["request_id"].unique())
-    in_batch = training.predict_requested_norms(spark, tiny_dir, model_dir=str(box.output / "models"))
+    in_batch = training.predict_requested_norms(spark, tiny_dir, model_dir=f"{box.output}/models")
     scored = answered.where("outcome = 'scored'").drop("requested_at", "outcome")
     assert_same_rows(scored, in_batch.drop("features_given"))

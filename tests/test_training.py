@@ -50,9 +50,10 @@ def test_linear_norm_is_the_ridge_solution(spark, data_dir, linear_norms):
 
 def test_requests_are_answered_once_each(spark, data_dir, linear_norms, tmp_path):
     answers = training.predict_requested_norms(spark, data_dir, str(tmp_path)).collect()
-    requests = {row["request_id"]: row for row in sample_table(data_dir, "norm_requests").to_pylist()}
+    sent = sample_table(data_dir, "norm_requests").to_pylist()
+    requests = {request["request_id"]: request["features"] or [] for request in sent}
     for answer in answers:
-        listed = {e["feature"]: e["amount"] for e in requests.pop(answer.request_id)["features"] or []}
+        listed = {entry["feature"]: entry["amount"] for entry in requests.pop(answer.request_id)}
         amounts = np.array([listed.get(f) for f in PROFESSIONS[answer.profession].features], float)
         expected = linear_norms[answer.profession][1](np.where(np.isfinite(amounts), amounts, 0))
         assert answer.prediction == pytest.approx(expected, rel=1e-8, abs=1e-8)
@@ -143,7 +144,10 @@ def test_saved_models_are_tested_from_their_files(spark, data_dir, tmp_path, cap
         assert written["classification_counts"]["dengede"] == row.balanced
         assert written["r2"] == row.r2 > 0.5
     models = str(tmp_path / "models")
-    again = training.evaluate_models(spark, data_dir, models, None, ["gida"], ["splines", "mlp"])
+    chosen = {"professions": ["gida"], "families": ["splines", "mlp"], "histogram_bins": 30}
+    again = training.evaluate_models(spark, data_dir, models, str(tmp_path), **chosen)
+    histogram = read_csv_files(tmp_path / "residual_histogram")
+    assert (len(histogram), histogram["estimates"].sum()) == (30, 200)
     assert_same_rows(again, tested.where("profession = 'gida'"))
     assert "gida_mlp" in caplog.text
 
@@ -152,7 +156,8 @@ def test_augmentation_study(spark, data_dir, tmp_path):
     study = studies.augmentation_study(spark, data_dir, str(tmp_path / "1")).toPandas()
     summary = read_json(tmp_path, "1", "augmentation_summary.json")["professions"]
     for name in PROFESSIONS:
-        runs = study[study["profession"] == name].set_index("augmentation").loc[[*studies.AUGMENTATIONS]]
+        runs = study.set_index(["profession", "augmentation"]).loc[name]
+        runs = runs.reindex(studies.AUGMENTATIONS)
         assert list(runs["train_size"]) == [720, 1440, 1440, 1440, 1440]
         assert runs["r2"].nunique() == 5 and runs["r2"].min() > 0.5
         np.testing.assert_allclose(runs["r2_lift"], runs["r2"] - runs["r2"]["none"])
@@ -169,9 +174,11 @@ def test_province_holdout(spark, data_dir, tmp_path):
     for name in PROFESSIONS:
         scopes = study[study["profession"] == name].set_index("scope")
         provinces, external = scopes.drop(["internal", "external"]), scopes.loc["external"]
-        assert set(provinces.index) == set(HELD_OUT_PROVINCES) == set(written[name]["external_provinces"])
+        assert set(provinces.index) == set(HELD_OUT_PROVINCES)
+        assert written[name]["external_provinces"] == list(HELD_OUT_PROVINCES)
         assert provinces["districts"].sum() == external["districts"]
-        assert np.average(provinces["mae"], weights=provinces["districts"]) == pytest.approx(external["mae"])
+        pooled = np.average(provinces["mae"], weights=provinces["districts"])
+        assert pooled == pytest.approx(external["mae"])
         np.testing.assert_allclose(scopes["r2_gap"], scopes["r2"] - scopes["r2"]["internal"])
         assert min(written[name]["internal_r2"], written[name]["external_r2"]) > 0.3
 
@@ -187,7 +194,8 @@ def test_random_holdout(spark, data_dir, tmp_path):
 def test_end_to_end_and_resuming_without_the_raw_tables(spark, data_dir, tmp_path):
     result = end_to_end.staffing_norms_end_to_end(spark, data_dir, str(tmp_path)).toArrow()
     scored = result.to_pandas()
-    assert all(held_out_r2(own) > 0.5 and len(own) == 1000 for _, own in scored.groupby("profession"))
+    assert list(scored.groupby("profession").size()) == [1000] * 3
+    assert all(held_out_r2(own) > 0.5 for _, own in scored.groupby("profession"))
     assert (scored["gap"] == scored["headcount"] - scored["prediction"].round().clip(lower=1)).all()
     counts = read_csv_files(tmp_path / "status_counts").set_index("profession")
     assert counts["deficit"]["all"] == (scored["status"] == "norm_eksigi").sum()
