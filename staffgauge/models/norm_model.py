@@ -17,7 +17,7 @@ from staffgauge.operators.cleaning import Bounds
 from staffgauge.operators.scaling import Scale, Scaling, standardize
 from staffgauge.operators.splits import Split
 from staffgauge.operators.training_sets import TrainingSets
-from staffgauge.storage import exists, read_document, write_document
+from staffgauge.storage import read_document, write_document
 
 
 class Trainer(NamedTuple):
@@ -104,9 +104,11 @@ def save_model(spark: SparkSession, folder: str, model: NormModel) -> None:
     write_document(spark, f"{folder}/{model.run.name}_model.json", document)
 
 
-def load_model(spark: SparkSession, folder: str, run: Run) -> NormModel:
-    """Read a model that :func:`save_model` wrote."""
+def load_model(spark: SparkSession, folder: str, run: Run) -> NormModel | None:
+    """Read a model that :func:`save_model` wrote, if there is one."""
     saved = read_document(spark, f"{folder}/{run.name}_model.json")
+    if saved is None:
+        return None
 
     def per_feature(kind: type) -> dict:
         return {one["name"]: kind(*map(one.get, kind._fields)) for one in saved["features"]}
@@ -120,8 +122,3 @@ def load_model(spark: SparkSession, folder: str, run: Run) -> NormModel:
         history=History.from_arrays(saved["history"]),
         seconds=saved["seconds"],
     )
-
-
-def saved_runs(spark: SparkSession, folder: str, runs: Sequence[Run]) -> list[Run]:
-    """Those of ``runs`` whose model is in ``folder``."""
-    return [run for run in runs if exists(spark, f"{folder}/{run.name}_model.json")]

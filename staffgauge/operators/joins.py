@@ -12,9 +12,11 @@ from staffgauge.storage import materialize
 MAX_BROADCAST_ROWS = 100_000
 
 
-def small_table(spark: SparkSession, records: Sequence[Mapping]) -> DataFrame:
+def small_table(
+    spark: SparkSession, records: Sequence[Mapping], schema: str | None = None
+) -> DataFrame:
     """A few records, such as one per feature or per partition, as a table to broadcast."""
-    return F.broadcast(local_table(spark, records))
+    return F.broadcast(local_table(spark, records, schema))
 
 
 def lookup_side(per_key: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

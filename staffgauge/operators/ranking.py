@@ -3,10 +3,11 @@
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from staffgauge.operators.joins import small_table
+from staffgauge.session import side_by_side
 from staffgauge.storage import materialize
 
 # Spark finds a page by passing all rows up to its end through one task.
@@ -51,18 +52,30 @@ def number_rows(
     for place, series, first_id, size in sorted(runs):
         shifts.append({"_range": place, "_series": series, "_shift": counts[series] + 1 - first_id})
         counts[series] += size
-    if not shifts:
-        return stored.withColumnRenamed("_id", "row_no"), counts
-    numbered = placed.join(small_table(rows.sparkSession, shifts), ["_range", "_series"])
+    schema = "_range BIGINT, _series STRING, _shift BIGINT"
+    numbered = placed.join(small_table(rows.sparkSession, shifts, schema), ["_range", "_series"])
     return numbered.selectExpr(*rows.columns, "_id + _shift AS row_no"), counts
 
 
-def page(rows: DataFrame, order: Sequence[str], limit: int, offset: int, total: str) -> DataFrame:
-    """One page of ordered rows, between their ``row_no`` and the count of all rows as ``total``."""
-    if offset > MAX_ROWS_TO_SKIP:
-        numbered, counts = number_rows(rows, order)
+def page(rows: DataFrame, keys: Sequence[str], limit: int, offset: int, total: str) -> DataFrame:
+    """One page of rows by their whole-number keys, between ``row_no`` and the count ``total``.
+
+    The page's keys are found first, for which Spark drops every join that only adds columns. The
+    full rows are then computed for those keys alone.
+    """
+    spark, only_keys = rows.sparkSession, rows.select(*keys)
+
+    def keys_on_page() -> list[Row]:
+        if offset <= MAX_ROWS_TO_SKIP:
+            return only_keys.orderBy(*keys).offset(offset).limit(limit).collect()
+        numbered, _ = number_rows(only_keys, keys)
         wanted = numbered.where(f"row_no BETWEEN {offset + 1} AND {offset + limit}")
-        return wanted.selectExpr("row_no", *rows.columns, f"{counts.total()}L AS {total}")
-    row_no = F.expr(f"{offset}L + row_number() OVER (ORDER BY {', '.join(order)}) AS row_no")
-    wanted = rows.orderBy(*order).offset(offset).limit(limit)
-    return wanted.select(row_no, "*", rows.groupBy().count().scalar().alias(total))
+        return sorted(wanted.drop("row_no").collect())
+
+    found, count = side_by_side(spark, [keys_on_page, only_keys.count])
+    numbers = [{**row.asDict(), "row_no": number} for number, row in enumerate(found, offset + 1)]
+    schema = ", ".join(f"{column} BIGINT" for column in (*keys, "row_no"))
+    nearby = (f"{key} IN ({', '.join(str(row[key]) for row in found) or 'NULL'})" for key in keys)
+    on_page = rows.where(" AND ".join(nearby)).join(small_table(spark, numbers, schema), list(keys))
+    counted = on_page.selectExpr("row_no", *rows.columns, f"{count}L AS {total}")
+    return counted.orderBy("row_no").limit(limit)

@@ -24,7 +24,6 @@ from staffgauge.models.norm_model import (
     fit_models,
     load_model,
     save_model,
-    saved_runs,
 )
 from staffgauge.models.scoring import score, score_inputs, score_requests
 from staffgauge.operators.augment import METHODS
@@ -97,12 +96,12 @@ def load_models(
     require_known("profession", professions, PROFESSIONS)
     require_known("model", families, FAMILIES)
     asked = [Run(profession, family) for profession in professions for family in families]
-    present = saved_runs(spark, model_dir, asked)
-    if not present:
+    found = side_by_side(spark, (partial(load_model, spark, model_dir, run) for run in asked))
+    if not any(found):
         raise FileNotFoundError(f"None of the models asked for is saved in {model_dir}")
-    if missing := [run.name for run in asked if run not in present]:
+    if missing := [run.name for run, model in zip(asked, found) if model is None]:
         log.warning("Skipping models that aren't saved in %s: %s", model_dir, ", ".join(missing))
-    return side_by_side(spark, (partial(load_model, spark, model_dir, run) for run in present))
+    return [model for model in found if model]
 
 
 def train_and_record(
@@ -301,15 +300,6 @@ def linear_norm_fit(spark: SparkSession, data_dir: str, output_dir: str | None =
     return score(rows, models).select("profession", *KEYS, "headcount", "prediction")
 
 
-def request_models(
-    spark: SparkSession, data_dir: str, folder: str, model_dir: str | None, family: str
-) -> list[NormModel]:
-    """The models of one family from ``model_dir``, or else linear norms fitted into ``folder``."""
-    if model_dir:
-        return load_models(spark, model_dir, ALL_PROFESSIONS, [family])
-    return fit_linear_norms(spark, data_dir, f"{folder}/models")[1]
-
-
 def predict_requested_norms(
     spark: SparkSession,
     data_dir: str,
@@ -319,10 +309,14 @@ def predict_requested_norms(
 ) -> DataFrame:
     """Answer planners' incomplete feature records with a whole-number norm each.
 
+    The models are those of ``family`` in ``model_dir``, or else freshly fitted linear norms.
     Requests for a profession without a model are set aside in ``rejected_requests``.
     """
     folder = output_folder(spark, output_dir, "requests")
-    models = request_models(spark, data_dir, folder, model_dir, family)
+    if model_dir:
+        models = load_models(spark, model_dir, ALL_PROFESSIONS, [family])
+    else:
+        _, models = fit_linear_norms(spark, data_dir, f"{folder}/models")
     requests = read_table(spark, data_dir, "norm_requests")
     answerable = f"nvl({one_of('profession', (model.run.dataset for model in models))}, false)"
     write_parquet(requests.where(f"NOT {answerable}").distinct(), f"{folder}/rejected_requests")

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from staffgauge.operators.ranking import top_per_group
 from staffgauge.sources.datasets import write_parquet
-from staffgauge.storage import exists, matching_paths, read_document, write_document
+from staffgauge.storage import matching_paths, read_document, write_document
 
 # A table with keys is rewritten as a whole after this many batches, so that reading stays cheap.
 BATCHES_PER_REWRITE = 16
@@ -30,7 +30,7 @@ class StoredTable:
     def manifest(self) -> dict | None:
         """The last complete batch's ``number`` and ``notes``, or ``None`` before the first."""
         newest_first = matching_paths(self.spark, f"{self.path}/manifest-*")
-        return next(filter(None, map(self._manifest_at, newest_first)), None)
+        return next(filter(None, (read_document(self.spark, path) for path in newest_first)), None)
 
     def read(self, if_missing: StructType | None = None) -> DataFrame:
         """The current rows. Before the first batch, none of the schema ``if_missing``."""
@@ -46,9 +46,9 @@ class StoredTable:
         """Store ``rows`` as batch ``number``, by default the next. False if already stored."""
         if number is None:
             number = last["number"] + 1 if (last := self.manifest()) else 0
-        elif self._manifest_at(self._part("manifest", number)):
+        elif self._manifest_of(number):
             return False
-        before = self._manifest_at(self._part("manifest", number - 1)) if number else {}
+        before = self._manifest_of(number - 1) if number else {}
         if before is None:
             raise ValueError(f"The table at {self.path} lacks the batch before number {number}")
         batch = rows.selectExpr("*", f"{number}L AS _batch")
@@ -63,20 +63,19 @@ class StoredTable:
     def _part(self, kind: str, number: int) -> str:
         return f"{self.path}/{kind}-{number:010d}"
 
-    def _manifest_at(self, path: str) -> dict | None:
-        try:
-            return read_document(self.spark, path) if exists(self.spark, path) else None
-        except ValueError:
-            # The writer stopped within this manifest, so its batch never counted.
-            return None
+    def _manifest_of(self, number: int) -> dict | None:
+        return read_document(self.spark, self._part("manifest", number))
 
     def _rows(self, manifest: dict) -> DataFrame:
-        whole = manifest.get("whole")
-        folders = [] if whole is None else [self._part("whole", whole)]
-        first = 0 if whole is None else whole + 1
-        folders += [self._part("batch", number) for number in range(first, manifest["number"] + 1)]
-        rows = self.spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(*folders)
-        if self.keys and len(folders) > 1:
-            # The most specific key leads, which lets the sort decide by its prefix.
-            return top_per_group(rows, self.keys[::-1], "_batch DESC", 1).drop("rank_no")
-        return rows
+        reader = self.spark.read.schema(StructType.fromJson(manifest["schema"]))
+        start = manifest.get("whole", 0)
+        base = reader.parquet(self._part("whole" if "whole" in manifest else "batch", start))
+        later = [self._part("batch", number) for number in range(start + 1, manifest["number"] + 1)]
+        if not later:
+            return base
+        changes = reader.parquet(*later)
+        if self.keys:
+            # While the changes are few, this is a broadcast join and the base never moves.
+            base = base.join(changes, list(self.keys), "left_anti").select(base.columns)
+            changes = top_per_group(changes, self.keys, "_batch DESC", 1).drop("rank_no")
+        return base.union(changes)

@@ -73,11 +73,15 @@ def write_document(spark: SparkSession, path: str, document: Any) -> None:
         stream.close()
 
 
-def read_document(spark: SparkSession, path: str) -> Any:
-    """Read a file that :func:`write_document` wrote."""
+def read_document(spark: SparkSession, path: str) -> Any | None:
+    """Read what :func:`write_document` wrote, or ``None`` if it never did or stopped halfway."""
     file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
     stream = file_system.open(location)
     try:
         return json.loads(stream.readAllBytes())
+    except ValueError:
+        return None
     finally:
         stream.close()

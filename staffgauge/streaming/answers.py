@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffgauge.domain import PROFESSIONS
+from staffgauge.domain import ALL_PROFESSIONS
 from staffgauge.models.fitting import Run
-from staffgauge.models.norm_model import saved_runs
+from staffgauge.models.norm_model import NormModel, load_model
 from staffgauge.models.scoring import score_requests
-from staffgauge.plans.training import request_models
+from staffgauge.plans.training import fit_linear_norms, load_models
 from staffgauge.sources.stored_table import StoredTable
 from staffgauge.sources.tables import stream_table
 from staffgauge.storage import output_folder
@@ -26,10 +26,10 @@ def stream_requested_norms(
     Without ``model_dir`` the first run fits the linear norms, and later runs go on with the same.
     """
     folder = output_folder(spark, output_dir, "stream")
-    own = [Run(profession, family) for profession in PROFESSIONS]
-    if not model_dir and saved_runs(spark, f"{folder}/models", own) == own:
-        model_dir = f"{folder}/models"
-    models = request_models(spark, data_dir, folder, model_dir, family)
+    if model_dir:
+        models = load_models(spark, model_dir, ALL_PROFESSIONS, [family])
+    else:
+        models = _linear_norms(spark, data_dir, f"{folder}/models")
     requests = stream_table(spark, data_dir, "norm_requests", pace.files_per_batch)
     answers = score_requests(requests, models).selectExpr(
         "request_id",
@@ -41,3 +41,8 @@ def stream_requested_norms(
     )
     table = StoredTable(spark, f"{folder}/answers")
     return keep_current(once_per(answers, "request_id"), table, pace)
+
+
+def _linear_norms(spark: SparkSession, data_dir: str, model_dir: str) -> list[NormModel]:
+    saved = [load_model(spark, model_dir, Run(name, "ridge")) for name in ALL_PROFESSIONS]
+    return saved if all(saved) else fit_linear_norms(spark, data_dir, model_dir)[1]

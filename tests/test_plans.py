@@ -57,6 +57,12 @@ def test_a_lookup_pushes_its_keys_into_every_scan(spark, tiny_dir):
     assert plan.count("EqualTo(ilce_kod,") == plan.count("FileScan") == 5
 
 
+def test_a_page_reads_the_sizes_of_its_own_districts_only(spark, tiny_dir):
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = executed_plan(reports.district_page(spark, tiny_dir, limit=3))
+    assert plan.count("In(ilce_kod,") == plan.count("FileScan") == 5
+
+
 def test_a_result_file_is_parsed_once(spark, tiny_dir):
     assert executed_plan(results.augmentation_lift(spark, tiny_dir)).count("from_json") == 1
 
