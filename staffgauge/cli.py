@@ -7,8 +7,12 @@ import logging
 import typing
 from collections.abc import Callable, Iterator, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
+from staffgauge.domain import PROFESSIONS, STATUSES
+from staffgauge.models.norm_model import FAMILIES
+from staffgauge.operators.augment import METHODS
 from staffgauge.plans import (
     augmentation,
     end_to_end,
@@ -25,16 +29,33 @@ from staffgauge.plans import (
 from staffgauge.session import start_session
 from staffgauge.streaming import answers, arrivals, monitoring, totals
 
-_MODULES = (
-    *(importing, features, intake, preparation, augmentation, training, studies, end_to_end),
-    *(reports, estimates, results, totals, arrivals, monitoring, answers),
-)
+_BUILDING = (importing, features, intake, preparation, augmentation, training, studies, end_to_end)
+_REPORTING = (reports, estimates, results)
+_STREAMING = (totals, arrivals, monitoring, answers)
+
+_OPTION_HELP = {
+    "output_dir": "where to write; without it, a new folder within spark.checkpoint.dir",
+    "folder": "read the files in this folder instead of the raw table",
+    "analysis_dir": "read the analysis tables published here instead of the raw tables",
+    "model_dir": "the folder of the saved models",
+    "export_dir": "the folder of the CSV and workbook exports",
+    **dict.fromkeys(("profession", "professions"), ", ".join(PROFESSIONS)),
+    **dict.fromkeys(("family", "families"), ", ".join(FAMILIES)),
+    "status": ", ".join(STATUSES.values()),
+    "start_at": ", ".join(end_to_end.STAGES),
+    "augmentation": ", ".join(METHODS),
+    "factor": "synthetic rows per train row",
+    "patience": "rounds without improvement after which training stops",
+    "strict": "clean by the train rows alone and drop features that give the headcount away",
+    "as_text": "take the pattern literally",
+    "interval": "keep running and look for new files this often, as in '1 minute'",
+}
 
 
 def jobs() -> dict[str, Callable]:
     """The public functions that take a session and a data folder and return tables, by command."""
     found = {}
-    for module in _MODULES:
+    for module in _BUILDING + _REPORTING + _STREAMING:
         for name, function in vars(module).items():
             if inspect.isfunction(function) and function.__module__ == module.__name__:
                 signature = inspect.signature(function)
@@ -72,7 +93,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark, job = start_session(dict(s.split("=", 1) for s in given.conf)), jobs()[given.job]
     try:
         result = job(spark, given.data_dir, **_values(job, vars(given)))
-    except (ValueError, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     for name, table in ({"": result} if isinstance(result, DataFrame) else result).items():
         if given.save_as:
@@ -107,10 +128,13 @@ def _values(target: Callable, given: dict) -> dict:
 def _syntax(parameter: inspect.Parameter) -> dict:
     """How to read a parameter of type ``T``, ``T | None`` or ``Sequence[T]``."""
     kind = next(iter(typing.get_args(parameter.annotation)), parameter.annotation)
+    about = _OPTION_HELP.get(parameter.name, "")
     if kind is bool:
-        return {"action": "store_true"}
+        return {"action": "store_true", "help": about}
     is_list = typing.get_origin(parameter.annotation) is Sequence
-    syntax = {"type": kind, "nargs": "+" if is_list else None}
+    syntax = {"type": kind, "nargs": "+" if is_list else None, "help": about}
     if parameter.default is parameter.empty:
         return {**syntax, "required": True}
-    return {**syntax, "default": parameter.default, "help": "default: %(default)s"}
+    if parameter.default:
+        syntax["help"] += " (default: %(default)s)"
+    return {**syntax, "default": parameter.default}

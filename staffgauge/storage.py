@@ -2,6 +2,7 @@
 
 import functools
 import json
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -9,6 +10,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -33,7 +36,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, given: str | None, job: str) -> str:
     """The folder that the caller gave, or else a new one for this run in the shared folder."""
-    return given or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+    if given:
+        return given
+    folder = f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+    log.info("No output folder was given; writing to %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
