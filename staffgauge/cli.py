@@ -93,7 +93,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark, job = start_session(dict(s.split("=", 1) for s in given.conf)), jobs()[given.job]
     try:
         result = job(spark, given.data_dir, **_values(job, vars(given)))
-    except (ValueError, FileNotFoundError, AnalysisException) as error:
+    except (ValueError, FileNotFoundError, FileExistsError, AnalysisException) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     for name, table in ({"": result} if isinstance(result, DataFrame) else result).items():
         if given.save_as:

@@ -15,7 +15,7 @@ from staffgauge.operators.training_sets import clean_and_split
 from staffgauge.plans.features import build_feature_tables, load_feature_tables
 from staffgauge.plans.reports import SIZE_SOURCES, write_analysis_tables
 from staffgauge.plans.training import load_models, save_and_reload, sets_for
-from staffgauge.sources.datasets import write_csv
+from staffgauge.sources.datasets import write_csv, write_parquet
 from staffgauge.sources.tables import read_tables
 from staffgauge.storage import materialize, output_folder
 
@@ -49,7 +49,7 @@ def staffing_norms_end_to_end(
         else:
             models = load_models(spark, f"{folder}/models", ALL_PROFESSIONS, [family])
         assessed = score_inputs(inputs, models).select(*_SCORED, *named(**assessment()))
-        assessed.write.mode("overwrite").partitionBy("profession").parquet(f"{folder}/scored")
+        write_parquet(assessed, f"{folder}/scored", folder_per="profession")
     scored = spark.read.parquet(f"{folder}/scored").select(*_SCORED, *assessment())
     write_csv(reports.summarize_statuses(scored), f"{folder}/status_counts")
     return scored

@@ -12,7 +12,7 @@ from staffgauge.session import side_by_side
 from staffgauge.sources.datasets import read_csv
 from staffgauge.sources.deliveries import accepted_records, deliveries_in_folder, open_files
 from staffgauge.sources.tables import ALL_SOURCES, SCHEMAS, conform
-from staffgauge.storage import exists
+from staffgauge.storage import exists, materialize
 
 
 def import_tables(spark: SparkSession, data_dir: str, export_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def import_tables(spark: SparkSession, data_dir: str, export_dir: str) -> DataFr
 
 def _exported(spark: SparkSession, folder: str, table: str) -> DataFrame:
     if table == "population" and exists(spark, workbooks := f"{folder}/population.xlsx"):
-        return accepted_records(open_files(deliveries_in_folder(spark, workbooks, table)), table)
+        return _sheet_rows(spark, workbooks, table)
     if table != "workload":
         return _typed_csv(spark, f"{folder}/{table}.csv", table)
     if exists(spark, f"{folder}/workload.csv"):
@@ -46,6 +46,14 @@ def _exported(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return reduce(stack, map(_with_booking_times, parts))
 
 
+def _sheet_rows(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """An import must be complete, so unlike a delivery an unreadable workbook stops it."""
+    opened = materialize(open_files(deliveries_in_folder(spark, path, table)))
+    if unreadable := opened.where("outcome != 'loaded'").select("file_name").first():
+        raise ValueError(f"{unreadable.file_name} is not a readable workbook")
+    return accepted_records(opened, table)
+
+
 def _typed_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Spreadsheets write whole numbers as ``45``, ``45.0`` or ``045``; anything else gives null."""
     if not exists(spark, path):

@@ -13,7 +13,7 @@ from staffgauge.domain import (
     PROFESSIONS,
     require_known,
 )
-from staffgauge.functions.expressions import choose, named, position_in, text_array, with_columns
+from staffgauge.functions.expressions import named, position_in, text_array, with_columns
 from staffgauge.functions.metrics import headcount_metrics
 from staffgauge.models.fitting import TrainSettings
 from staffgauge.models.norm_model import DEFAULT_FAMILY, FAMILIES, NormModel, fit_models
@@ -26,7 +26,7 @@ from staffgauge.operators.augment import (
     with_synthetic_rows,
 )
 from staffgauge.operators.cleaning import clean, fit_cleaning
-from staffgauge.operators.feature_sets import FeatureSets
+from staffgauge.operators.feature_sets import FeatureSets, per_dataset
 from staffgauge.operators.features import inputs_from_raw
 from staffgauge.operators.ranking import mark_best
 from staffgauge.operators.splits import NESTED_SHARES, is_held_out
@@ -59,16 +59,17 @@ def augmentation_study(
     scaled, fitted and tested together.
     """
     require_known("model", [family], FAMILIES)
-    sets, sizes = _under_every_setting(sets_for(spark, data_dir, settings), factor)
+    sets = _under_every_setting(sets_for(spark, data_dir, settings), factor)
     models = fit_models(sets, [family], settings)
+    counted = sets.rows.where("split = 'train'").groupBy(sets.by).count().collect()
     tested = score(sets.rows.where("split = 'test'"), models, sets.by)
     trials = tested.groupBy("profession", "augmentation", sets.by)
-    rounds = {model.run.dataset: str(len(model.history.rounds)) for model in models}
+    rounds = {model.run.dataset: len(model.history.rounds) for model in models}
     runs = trials.agg(*named(**headcount_metrics(*_ERRORS))).selectExpr(
         "profession",
         "augmentation",
-        f"{choose('augmentation', {name: f'{n}L' for name, n in sizes.items()})} AS train_size",
-        f"{choose(sets.by, rounds)} AS rounds",
+        f"{per_dataset(sets.by, dict(counted), 'BIGINT')} AS train_size",
+        f"{per_dataset(sets.by, rounds, 'INT')} AS rounds",
         *_ERRORS,
         "r2 - max(if(augmentation = 'none', r2, NULL)) OVER (PARTITION BY profession) AS r2_lift",
     )
@@ -135,8 +136,8 @@ def random_holdout_study(
     return holdout_studies(spark, data_dir, output_dir, ["holdout"])["holdout"]
 
 
-def _under_every_setting(sets: TrainingSets, factor: float) -> tuple[TrainingSets, dict[str, int]]:
-    """One data set per profession and setting, and each setting's number of train rows."""
+def _under_every_setting(sets: TrainingSets, factor: float) -> TrainingSets:
+    """One data set per profession and augmentation setting."""
     districts, methods = sets.split.sizes["train"], DEFAULT_METHODS
     alone = rows_per_method(districts, methods[:1], factor)
     together = rows_per_method(districts, methods, factor)
@@ -153,9 +154,7 @@ def _under_every_setting(sets: TrainingSets, factor: float) -> tuple[TrainingSet
     rows = rows.selectExpr("*", f"explode({used_by}) AS augmentation")
     rows = with_columns(rows, trial="concat(profession, '_', augmentation)")
     cleaning = {f"{p}_{name}": own for p, own in sets.cleaning.items() for name in AUGMENTATIONS}
-    added = {"none": 0, **dict.fromkeys(methods, alone), "all": together * len(methods)}
-    sizes = {name: districts + count for name, count in added.items()}
-    return replace(sets, rows=rows, cleaning=cleaning, by="trial"), sizes
+    return replace(sets, rows=rows, cleaning=cleaning, by="trial")
 
 
 def _augmentation_summary(results: Sequence[dict]) -> dict:

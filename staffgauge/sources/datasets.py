@@ -2,9 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from staffgauge.functions.expressions import literal, with_columns
+from staffgauge.storage import require_replaceable
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -26,7 +27,7 @@ def write_csv(rows: DataFrame, path: str, *, byte_order_mark: bool = False) -> N
     """
     if byte_order_mark:
         rows = rows.withColumnRenamed(rows.columns[0], BYTE_ORDER_MARK + rows.columns[0])
-    rows.write.mode("overwrite").options(
+    _replacing(rows, path).options(
         **_CSV_FORMAT,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
@@ -37,7 +38,7 @@ def write_csv(rows: DataFrame, path: str, *, byte_order_mark: bool = False) -> N
 def read_csv(
     spark: SparkSession, path: str, types: Mapping[str, str], keep_empty_text: bool = False
 ) -> DataFrame:
-    """Read those columns of ``types`` that the header has, in a single pass.
+    """Read those columns of ``types`` that the header has, which must be alike in all files.
 
     Files may be UTF-8, with or without a byte order mark, or Windows-1254, which is assumed for
     every record that isn't valid UTF-8. Empty cells and unreadable numbers give null, but with
@@ -63,9 +64,14 @@ def read_csv(
 
 def write_json_lines(rows: DataFrame, path: str) -> None:
     """Replace the data set at ``path`` with one UTF-8 JSON object per row, nulls included."""
-    rows.write.mode("overwrite").json(path, ignoreNullFields=False)
+    _replacing(rows, path).json(path, ignoreNullFields=False)
 
 
-def write_parquet(rows: DataFrame, path: str) -> None:
-    """Replace the data set at ``path`` with Parquet files."""
-    rows.write.mode("overwrite").parquet(path)
+def write_parquet(rows: DataFrame, path: str, folder_per: str | None = None) -> None:
+    """Replace the data set at ``path`` with Parquet files, optionally partitioned by a column."""
+    _replacing(rows, path).parquet(path, partitionBy=folder_per)
+
+
+def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    require_replaceable(rows.sparkSession, path)
+    return rows.write.mode("overwrite")

@@ -69,6 +69,14 @@ def matching_paths(spark: SparkSession, pattern: str) -> Iterator[str]:
         yield found.getPath().toString()
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to write over anything but an empty folder or a data set that Spark has written."""
+    file_system, location = _locate(spark, path)
+    is_taken = file_system.exists(location) and len(file_system.listStatus(location)) > 0
+    if is_taken and not any(matching_paths(spark, f"{path}/{{part-*,_SUCCESS,_temporary}}")):
+        raise FileExistsError(f"{path} is not an earlier output, so it will not be replaced")
+
+
 def write_document(spark: SparkSession, path: str, document: Any) -> None:
     """Write one small UTF-8 JSON file, such as a model or a run record, replacing an older one."""
     content = json.dumps(document, ensure_ascii=False).encode()

@@ -29,6 +29,14 @@ def test_csv_round_trip(spark, tmp_path, marked):
     assert_same_rows(loaded, rows, tolerance=0)
 
 
+def test_only_earlier_output_is_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("kept")
+    for taken in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write_csv(spark.range(1), str(taken))
+    assert (tmp_path / "notes.txt").read_text() == "kept"
+
+
 def test_loader_prefers_the_processed_folder_and_reads_any_charset(spark, tmp_path):
     processed = "data/processed/gida_features"
     files = {
