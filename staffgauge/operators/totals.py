@@ -1,4 +1,4 @@
-"""Raw tables reduced to one row per district. All aggregates also work on streams."""
+"""Raw tables reduced to one row per district. The streams use the same aggregates."""
 
 from collections.abc import Sequence
 
@@ -49,6 +49,23 @@ def year_totals(table: DataFrame, prefix: str, with_trend: bool = False) -> Data
     return sums.select(*KEYS, *named(**{name: finite(value) for name, value in figures.items()}))
 
 
+def delivered_year_totals(records: DataFrame) -> DataFrame:
+    """Per delivery and district, the newest total, mean and trend over the years in ``header``."""
+    # A year's total is null exactly if the file lacks that year.
+    sums = {f"y{y}": f"sum(if(array_contains(header, 'y{y}'), nvl(y{y}, 0D), NULL))" for y in YEARS}
+    districts = records.groupBy("delivery_id", *KEYS).agg(*named(records="count(*)", **sums))
+    newest_first = YEARS[::-1]
+    present = f"array_compact(array({', '.join(sums)}))"
+    base = f"coalesce({', '.join(f'y{year}' for year in TREND_BASE_YEARS)})"
+    figures = named(
+        newest_year=f"coalesce({', '.join(f'nvl2(y{y}, {y}, NULL)' for y in newest_first)})",
+        newest_total=f"coalesce({', '.join(f'y{year}' for year in newest_first)})",
+        mean_total=f"try_divide(aggregate({present}, 0D, (a, b) -> a + b), size({present}))",
+        trend=relative_change(base, f"y{TREND_YEAR}"),
+    )
+    return districts.select("delivery_id", *KEYS, "records", *figures)
+
+
 def inspection_counts(inspections: DataFrame) -> DataFrame:
     """The inspections made in each district."""
     rows = inspections.where(HAS_KEYS)

@@ -8,11 +8,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffgauge.domain import KEYS, YEARS
-from staffgauge.functions.expressions import named
-from staffgauge.functions.numbers import relative_change
 from staffgauge.operators import merges
-from staffgauge.operators.totals import TREND_BASE_YEARS, TREND_YEAR
+from staffgauge.operators.totals import delivered_year_totals
 from staffgauge.session import side_by_side
 from staffgauge.sources.datasets import write_parquet
 from staffgauge.sources.deliveries import (
@@ -48,20 +45,7 @@ def read_farmland_files(
 ) -> DataFrame:
     """Farmland per delivery and district, over whichever years each delivered file has."""
     opened = _opened(spark, data_dir, "farmland", output_dir, folder)
-    # A year's total is null exactly if the file lacks that year.
-    sums = {f"y{y}": f"sum(if(array_contains(header, 'y{y}'), nvl(y{y}, 0D), NULL))" for y in YEARS}
-    districts = accepted_records(opened, "farmland", "header").groupBy("delivery_id", *KEYS)
-    newest_first = YEARS[::-1]
-    present = f"array_compact(array({', '.join(sums)}))"
-    base = f"coalesce({', '.join(f'y{year}' for year in TREND_BASE_YEARS)})"
-    figures = named(
-        newest_year=f"coalesce({', '.join(f'nvl2(y{y}, {y}, NULL)' for y in newest_first)})",
-        newest_total=f"coalesce({', '.join(f'y{year}' for year in newest_first)})",
-        mean_total=f"try_divide(aggregate({present}, 0D, (a, b) -> a + b), size({present}))",
-        trend=relative_change(base, f"y{TREND_YEAR}"),
-    )
-    totals = districts.agg(*named(records="count(*)", **sums))
-    return totals.select("delivery_id", *KEYS, "records", *figures)
+    return delivered_year_totals(accepted_records(opened, "farmland", "header"))
 
 
 def delivery_rejections(spark: SparkSession, data_dir: str) -> DataFrame:

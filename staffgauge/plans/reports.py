@@ -11,16 +11,10 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staffgauge.domain import DEFICIT, KEYS, NAMES, PROFESSIONS, SURPLUS, require_known
-from staffgauge.functions.expressions import named
-from staffgauge.functions.ratings import relative_status, status_counts
 from staffgauge.operators import gaps, reports
-from staffgauge.operators.cleaning import clean, fit_cleaning
-from staffgauge.operators.feature_sets import unpack
-from staffgauge.operators.features import staff_by_profession
-from staffgauge.operators.totals import work_totals
+from staffgauge.operators.baseline import judge_by_workload
 from staffgauge.session import side_by_side
 from staffgauge.sources.datasets import read_csv, write_csv
 from staffgauge.sources.tables import read_table, read_tables
@@ -51,22 +45,7 @@ ANALYSIS_TYPES = {
 def workload_baseline_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quickest full answer: each profession's statuses under a straight line in workload."""
     tables = read_tables(spark, data_dir, "staff", "workload")
-    joined = staff_by_profession(tables["staff"]).join(
-        work_totals(tables["workload"]), ["profession", *KEYS], "left"
-    )
-    features = dict.fromkeys(PROFESSIONS, ["work_count"])
-    point = named(y="nvl(headcount, 0D)", vector="array(double(work_count))")
-    points = materialize(joined.select("profession", *point))
-    cleaned = unpack(clean(points, fit_cleaning(points, features)), features)
-    slope = "if(min(work_count) = max(work_count), 0D, regr_slope(y, work_count))"
-    lines = cleaned.groupBy("profession").agg(
-        *named(districts="count(*)", slope=slope, intercept=f"avg(y) - {slope} * avg(work_count)")
-    )
-    status = relative_status("y", "(intercept + slope * work_count)")
-    counts = status_counts("balanced", "surplus", "deficit", status=status)
-    # There is one line per profession, however many districts there are.
-    on_lines = cleaned.join(F.broadcast(lines), "profession")
-    return on_lines.groupBy(lines.columns).agg(*named(**counts))
+    return judge_by_workload(tables["staff"], tables["workload"])
 
 
 def gap_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,18 +30,21 @@ def stream_file_intake(
     def table(name: str) -> StoredTable:
         return StoredTable(spark, f"{folder}/{name}")
 
+    log = table("intake_log")
+
     def load(deliveries: DataFrame, number: int) -> None:
         opened = open_files(spread(deliveries)).persist()
         outputs = {f"{topic}_records": accepted_records(opened, topic) for topic in TOPICS}
-        outputs |= {"rejections": rejections(opened), "intake_log": intake_log(opened)}
-        # After a stop the batch comes again, and each table that has it already skips it.
         writes = (partial(table(name).write, rows, number) for name, rows in outputs.items())
+        # The first write fills the cache, and the log comes last so that it never runs ahead.
+        # After a stop the batch comes again, and each table that has it already skips it.
         try:
+            table("rejections").write(rejections(opened), number)
             side_by_side(spark, writes)
+            log.write(intake_log(opened), number)
         finally:
             opened.unpersist()
 
-    log = table("intake_log")
     arrivals = stream_table(spark, data_dir, "deliveries", pace.files_per_batch)
     run(pace, for_each_batch(arrivals, load, log.path))
     return log.read(if_missing=intake_log(open_files(arrivals)).schema)
