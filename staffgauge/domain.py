@@ -5,6 +5,8 @@ from dataclasses import dataclass
 
 # A district is identified by its province code and its district code.
 KEYS = ["il_kod", "ilce_kod"]
+# For grouping and joining. Spark sorts fastest when the first key alone decides most comparisons.
+MATCH_KEYS = ["ilce_kod", "il_kod"]
 NAMES = ["il_adi", "ilce_adi"]
 
 YEARS = (2020, 2021, 2022, 2023, 2024)

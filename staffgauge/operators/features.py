@@ -15,6 +15,7 @@ from staffgauge.domain import (
     ALL_PROFESSIONS,
     FEATURES,
     KEYS,
+    MATCH_KEYS,
     NAMES,
     PROFESSIONS,
     STAFF_MEASURES,
@@ -102,12 +103,12 @@ def geography(district_areas: DataFrame) -> DataFrame:
 def largest_geography(district_areas: DataFrame) -> DataFrame:
     """One row per district: that with the largest area, then the largest central flag."""
     largest = named(largest="max(struct(area, central_flag))")
-    return geography(district_areas).groupBy(KEYS).agg(*largest).select(*KEYS, "largest.*")
+    return geography(district_areas).groupBy(MATCH_KEYS).agg(*largest).select(*KEYS, "largest.*")
 
 
 def attach(districts: DataFrame, sides: Iterable[DataFrame]) -> DataFrame:
     """Left-join tables that have at most one row per district."""
-    return reduce(lambda joined, side: joined.join(side, KEYS, "left"), sides, districts)
+    return reduce(lambda joined, side: joined.join(side, MATCH_KEYS, "left"), sides, districts)
 
 
 def district_features(tables: Tables) -> DataFrame:
@@ -151,7 +152,7 @@ def inputs_from_table(features: DataFrame) -> DataFrame:
     doubles = {column: finite(column) for column, kind in features.dtypes if kind == "double"}
     largest_first = "area DESC NULLS LAST, central_flag DESC NULLS LAST"
     rows = with_columns(features, **doubles)
-    chosen = top_per_group(rows, ["ilce_kod", "il_kod", "profession"], largest_first, 1)
+    chosen = top_per_group(rows, [*MATCH_KEYS, "profession"], largest_first, 1)
     return _target_and_features(chosen, ALL_PROFESSIONS, also=())
 
 
@@ -183,7 +184,7 @@ def _measures(tables: Tables, professions: Sequence[str]) -> list[DataFrame]:
 
 def _with_every_geography(tables: Tables, professions: Sequence[str]) -> DataFrame:
     districts = attach(tables["staff"], _measures(tables, professions))
-    rows = left_join_repeated(districts, geography(tables["district_areas"]), KEYS)
+    rows = left_join_repeated(districts, geography(tables["district_areas"]), MATCH_KEYS)
     return _with_ratios(rows, DISTRICT_RATIOS)
 
 

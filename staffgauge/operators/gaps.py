@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from staffgauge.domain import KEYS, NAMES, PROFESSIONS
+from staffgauge.domain import KEYS, MATCH_KEYS, NAMES, PROFESSIONS
 from staffgauge.functions.expressions import named, one_of, record, stacked
 from staffgauge.functions.numbers import NO_NUMBER, is_finite
 from staffgauge.functions.ratings import assessment
@@ -26,13 +26,13 @@ def current_predictions(estimates: DataFrame) -> DataFrame:
         f"{name}_prediction": f"max(if(profession = '{name}', {ESTIMATE_BY_AGE}, NULL)).predicted"
         for name in PROFESSIONS
     }
-    return estimates.where(SETS_A_NORM).groupBy(KEYS).agg(*named(**latest))
+    return estimates.where(SETS_A_NORM).groupBy(MATCH_KEYS).agg(*named(**latest))
 
 
 def side_by_side_predictions(scored: DataFrame) -> DataFrame:
     """Districts scored once per profession, in the layout of :func:`current_predictions`."""
     own = {f"{p}_prediction": f"max(if(profession = '{p}', prediction, NULL))" for p in PROFESSIONS}
-    return scored.groupBy(KEYS).agg(*named(**own))
+    return scored.groupBy(MATCH_KEYS).agg(*named(**own))
 
 
 def gap_rows(staff: DataFrame, predictions: DataFrame, only_recorded: bool = False) -> DataFrame:
@@ -55,7 +55,7 @@ def analysis_table(tables: Mapping[str, DataFrame], predictions: DataFrame) -> D
         _with_predictions(tables["staff"], predictions),
         [
             adult_population(tables["population"]),
-            geography(tables["district_areas"]).groupBy(KEYS).agg(*named(area="max(area)")),
+            geography(tables["district_areas"]).groupBy(MATCH_KEYS).agg(*named(area="max(area)")),
             year_totals(tables["livestock"], "livestock"),
         ],
     )
@@ -78,4 +78,4 @@ def by_profession(districts: DataFrame, fields: Sequence[str] = FINDINGS) -> Dat
 
 def _with_predictions(staff: DataFrame, predictions: DataFrame) -> DataFrame:
     headcounts = {f"{p}_headcount": staff_measures(staff, p)["headcount"] for p in PROFESSIONS}
-    return staff.select(*KEYS, *NAMES, *named(**headcounts)).join(predictions, KEYS, "left")
+    return staff.select(*KEYS, *NAMES, *named(**headcounts)).join(predictions, MATCH_KEYS, "left")

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from staffgauge.domain import KEYS, PROFESSIONS, YEARS
+from staffgauge.domain import KEYS, MATCH_KEYS, PROFESSIONS, YEARS
 from staffgauge.functions.expressions import named, one_of
 from staffgauge.functions.numbers import finite, mean_of, relative_change, total
 
@@ -28,7 +28,7 @@ def adult_population(population: DataFrame) -> DataFrame:
         f"{HAS_KEYS} AND contains(gorunum_ad, '{ADULT_MARK}')"
         " AND deger IS NOT NULL AND NOT isnan(deger)"
     )
-    latest = counts.groupBy(KEYS).agg(*named(latest="max(struct(yil, deger))"))
+    latest = counts.groupBy(MATCH_KEYS).agg(*named(latest="max(struct(yil, deger))"))
     return latest.select(*KEYS, *named(yil="latest.yil", population=finite("latest.deger")))
 
 
@@ -40,8 +40,9 @@ def year_totals(table: DataFrame, prefix: str, with_trend: bool = False) -> Data
     years = [year for year in YEARS if f"y{year}" in table.columns]
     rows = table.where(HAS_KEYS)
     if not years:
-        return rows.select(KEYS).distinct()
-    sums = rows.groupBy(KEYS).agg(*named(**{f"y{y}": total(f"nanvl(y{y}, 0D)") for y in years}))
+        return rows.select(MATCH_KEYS).distinct()
+    per_year = {f"y{year}": total(f"nanvl(y{year}, 0D)") for year in years}
+    sums = rows.groupBy(MATCH_KEYS).agg(*named(**per_year))
     figures = {f"{prefix}_{year}": f"y{year}" for year in years}
     figures[f"{prefix}_mean"] = mean_of(list(figures.values()))
     if with_trend:
@@ -69,7 +70,8 @@ def delivered_year_totals(records: DataFrame) -> DataFrame:
 def inspection_counts(inspections: DataFrame) -> DataFrame:
     """The inspections made in each district."""
     rows = inspections.where(HAS_KEYS)
-    return rows.groupBy(KEYS).agg(*named(inspections=total("denetim_sayisi")))
+    sums = rows.groupBy(MATCH_KEYS).agg(*named(inspections=total("denetim_sayisi")))
+    return sums.select(*KEYS, "inspections")
 
 
 def work_totals(workload: DataFrame, by: Sequence[str] = KEYS, **others: str) -> DataFrame:
@@ -93,7 +95,7 @@ def work_totals_side_by_side(workload: DataFrame, professions: Sequence[str]) ->
         for name, amount in WORK_AMOUNTS.items()
     }
     rows = workload.where(f"{HAS_KEYS} AND {one_of('profession', professions)}")
-    return rows.groupBy(KEYS).agg(*named(**sums))
+    return rows.groupBy(MATCH_KEYS).agg(*named(**sums))
 
 
 def _trend(years: Sequence[int]) -> str:

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffgauge.domain import KEYS, STAFF_COLUMNS, YEARS
+from staffgauge.domain import MATCH_KEYS, STAFF_COLUMNS, YEARS
 from staffgauge.session import side_by_side
 
 _KEYS = {"il_kod": "bigint", "ilce_kod": "bigint"}
@@ -118,7 +118,7 @@ def read_sources(
 ) -> dict[str, DataFrame]:
     """The raw tables that features are made from, with the register spread over all cores."""
     tables = read_tables(spark, data_dir, *sources)
-    return {**tables, "staff": spread(tables["staff"], *KEYS)}
+    return {**tables, "staff": spread(tables["staff"], *MATCH_KEYS)}
 
 
 def stream_table(
