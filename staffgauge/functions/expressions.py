@@ -1,6 +1,8 @@
 """Literals, lookups and aliases for expression text."""
 
+import json
 from collections.abc import Iterable, Mapping
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,11 @@ def literal(text: str) -> str:
     return f"'{text.translate(_ESCAPES)}'"
 
 
+def constant(value: Any, kind: str) -> str:
+    """Nested lists and dicts as one constant of the SQL type ``kind``, parsed while planning."""
+    return f"from_json({literal(json.dumps(value))}, '{kind}')"
+
+
 def one_of(value: str, choices: Iterable[str]) -> str:
     """Whether ``value`` equals one of the texts exactly."""
     listed = ", ".join(map(literal, choices))

@@ -1,11 +1,12 @@
 """Filling missing features with exact medians and clipping outliers to exact percentiles."""
 
 from collections.abc import Callable, Mapping
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from staffgauge.functions.expressions import named, with_columns
+from staffgauge.functions.expressions import constant, named, with_columns
 from staffgauge.operators.feature_sets import FeatureSets, feature_values, per_feature
 from staffgauge.operators.joins import small_table
 from staffgauge.operators.quantiles import (
@@ -48,15 +49,13 @@ def fit_cleaning(
     rank among the present ones. Medians and percentiles therefore share their passes.
     """
     values, series = feature_values(rows, features, by)
-
-    def wanted_ranks(number: int, found: OrderStatistics) -> set[int]:
-        ranks = set(quantile_ranks(found.count, 0.5))
-        for share in CLIP_SHARES if clips(series[number][1]) else ():
-            filled_ranks = quantile_ranks(found.count + found.missing, share)
-            ranks.update(_rank_before_filling(rank, found) for rank in filled_ranks)
-        return ranks - {None}
-
-    statistics = order_statistics(values, wanted_ranks)
+    is_clipped = constant([clips(feature) for _, feature in series], "ARRAY<BOOLEAN>")
+    ranks = quantile_ranks("count", 0.5) + [
+        f"if({is_clipped}[series], {_rank_before_filling(rank)}, NULL)"
+        for share in CLIP_SHARES
+        for rank in quantile_ranks("count + missing", share)
+    ]
+    statistics = order_statistics(values, ranks)
     cleaning = {name: {} for name in features}
     for number, (name, feature) in enumerate(series):
         found = statistics.get(number)
@@ -77,15 +76,12 @@ def estimate_quantiles(
 ) -> DataFrame:
     """Each feature's ``value_count`` and named quantiles, within ``slack`` of their true ranks."""
     values, series = feature_values(rows, features, "profession")
-
-    def ranks(count: int) -> dict[str, int]:
-        return {name: quantile_ranks(count, share)[0] for name, share in shares.items() if count}
-
-    found = order_statistics(values, lambda _, own: ranks(own.count).values(), slack=slack)
+    ranks = [quantile_ranks("count", share)[0] for share in shares.values()]
+    found = order_statistics(values, ranks, slack=slack)
     records = []
     for number, (name, feature) in enumerate(series):
-        own = found.get(number, OrderStatistics(0, 0))
-        estimates = {column: own.at[rank] for column, rank in ranks(own.count).items()}
+        own = found.get(number, OrderStatistics(0, 0, []))
+        estimates = dict(zip(shares, own.values))
         records.append(dict(profession=name, feature=feature, value_count=own.count, **estimates))
     doubles = ", ".join(f"{column} DOUBLE" for column in shares)
     schema = f"profession STRING, feature STRING, value_count BIGINT, {doubles}"
@@ -104,22 +100,21 @@ def summarize_features(
     )
 
 
-def _rank_before_filling(rank: int, found: OrderStatistics) -> int | None:
-    """The rank that a filled series' value had before, or ``None`` for a filled-in value."""
-    middle = found.count // 2
-    if rank < middle:
-        return rank
-    return None if rank < middle + found.missing else rank - found.missing
+def _rank_before_filling(rank: str) -> str:
+    """The rank that a filled series' value had before, or null for a filled-in value."""
+    return f"""CASE
+        WHEN {rank} < count DIV 2 THEN {rank}
+        WHEN {rank} >= count DIV 2 + missing THEN {rank} - missing
+    END"""
 
 
 def _bounds(found: OrderStatistics, clipped: bool) -> Bounds:
-    median = interpolate(found.at.get, found.count, 0.5) if found.count else 0.0
+    middle, *tails = batched(found.values, 2)
+    median = interpolate(*middle, found.count, 0.5) if found.count else 0.0
     if not clipped:
         return Bounds(median)
-
-    def filled_at(rank: int) -> float:
-        before = _rank_before_filling(rank, found)
-        return median if before is None else found.at[before]
-
-    size = found.count + found.missing
-    return Bounds(median, *(interpolate(filled_at, size, share) for share in CLIP_SHARES))
+    limits = []
+    for around, share in zip(tails, CLIP_SHARES):
+        lower, upper = (median if value is None else value for value in around)
+        limits.append(interpolate(lower, upper, found.count + found.missing, share))
+    return Bounds(median, *limits)

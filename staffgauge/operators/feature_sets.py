@@ -6,7 +6,6 @@ pass fit or transform all of them. Keeping the features together keeps generated
 an expression per column it outgrows what the JVM will compile, and runs about seven times slower.
 """
 
-import json
 from collections.abc import Collection, Mapping
 from itertools import accumulate
 from typing import Any, NamedTuple
@@ -17,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from staffgauge.domain import FEATURES
-from staffgauge.functions.expressions import let, literal, with_columns
+from staffgauge.functions.expressions import constant, let, with_columns
 
 # The ordered features of each data set, by its name.
 FeatureSets = Mapping[str, Collection[str]]
@@ -31,7 +30,7 @@ def feature_columns(features: FeatureSets) -> list[str]:
 
 def per_dataset(by: str, values: Mapping[str, Any], kind: str) -> str:
     """The value of a row's data set. The values are a constant of the plan, so there is no join."""
-    return f"from_json({literal(json.dumps(values))}, 'MAP<STRING, {kind}>')[{by}]"
+    return f"{constant(values, f'MAP<STRING, {kind}>')}[{by}]"
 
 
 def per_feature(by: str, fitted: Mapping[str, Mapping[str, NamedTuple]], *fields: str) -> str:

@@ -15,6 +15,7 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql.types import StructType
 
 from staffgauge.domain import SEED
 from staffgauge.functions.draws import ticket, uniform
@@ -71,7 +72,7 @@ def nearest_neighbours(
     """
     if k < 1 or not 0 < reach <= 1:
         raise ValueError("k must be at least 1, and reach above 0 and at most 1")
-    points = rows.selectExpr(f"{by} AS dataset", "1L AS cell", "ilce_kod AS id", "vector")
+    points = rows.selectExpr(f"{by} AS dataset", "1L AS cell", "bigint(ilce_kod) AS id", "vector")
     candidates, among_copies = _settle_copies(points, k)
     housed, levels = _cut_into_cells(candidates, seed, limits)
     pairs = _search(housed, levels, k, reach, limits).union(among_copies)
@@ -133,7 +134,8 @@ def _search(
 ) -> DataFrame:
     """Pairs of ``id`` and ``neighbour`` with their ``distance``, among which are the k nearest."""
     at_home = housed.groupBy(_CELL).applyInArrow(
-        lambda residents: search_own_cell(residents, k, reach), f"{housed.schema.toDDL()}, {_HITS}"
+        lambda residents: search_own_cell(residents, k, reach),
+        StructType([*housed.schema, *StructType.fromDDL(_HITS)]),
     )
     if not levels:
         return at_home.selectExpr("dataset", "id", "inline(hits)")
@@ -162,7 +164,7 @@ def _descend(
     if isinstance(planes, pa.Table):
         return points.mapInArrow(partial(follow_top_planes, planes, reach), points.schema)
     follow = partial(follow_planes, reach=reach)
-    return _visit(points, planes, shifts, follow, points.schema.toDDL())
+    return _visit(points, planes, shifts, follow, points.schema)
 
 
 def _visit(
@@ -170,7 +172,7 @@ def _visit(
     hosts: DataFrame,
     shifts: DataFrame,
     work: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
+    schema: StructType | str,
 ) -> DataFrame:
     """Run ``work`` on each cell's guests and hosts.
 

@@ -1,146 +1,127 @@
 """Exact order statistics of many series at once, without sorting or gathering their values.
 
 Spark's exact ``percentile`` holds all distinct values of a group in one task. Here each pass is a
-histogram that combines on the map side: it tells in which cell a wanted rank lies, and the next
-pass subdivides only that cell. A pass narrows the search about a thousandfold, so thousands of
-values take two passes and a trillion take four or five.
+histogram with a bounded number of cells, which combines on the map side. It tells in which cell a
+wanted rank lies; only those cells are collected, and the next pass subdivides them. A pass narrows
+the search about a thousandfold, so thousands of values take two passes and a trillion four or five.
 """
 
-import math
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, field
+from collections.abc import Sequence
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-from staffgauge.functions.expressions import named
+from staffgauge.functions.expressions import constant, named, with_columns
 from staffgauge.operators.joins import small_table
 
 # The first pass needs no range: its cells are fixed slices of every power of two.
 CELLS_PER_OCTAVE = 32
 CELLS_PER_BRACKET = 1024
-# A bracket of at most this many values gets one cell per value, which ends its search.
-MAX_LISTED_VALUES = 4096
+# A cell of at most this many values is subdivided value by value, which ends its search.
+MAX_LISTED_VALUES = 16_384
 
 # Lifts the logarithm of the smallest positive double above 0, so that the sign stays apart.
 _OCTAVE_OFFSET = 1075
 
+_CELL_FIGURES = {"size": "count(value)", "low": "min(value)", "high": "max(value)"}
 
-@dataclass
-class OrderStatistics:
-    """How many values a series has and lacks, and its values at the wanted ranks, from 0."""
 
-    count: int
-    missing: int
-    at: dict[int, float] = field(default_factory=dict)
-
-
-class _Bracket(NamedTuple):
-    """``size`` values of a series, from ``low`` to ``high``, with ``below`` smaller ones."""
-
-    series: int
-    low: float
-    high: float
-    below: int
-    size: int
-
-
-class _Cells(NamedTuple):
-    """The non-empty cells of a histogram in rising order, and the nulls beside them."""
+class OrderStatistics(NamedTuple):
+    """How many values a series has and lacks, and its value at each of the wanted ranks."""
 
-    counts: np.ndarray
-    lows: np.ndarray
-    highs: np.ndarray
+    count: int
     missing: int
+    values: list[float | None]
 
 
 def order_statistics(
     values: DataFrame,
-    wanted_ranks: Callable[[int, OrderStatistics], Iterable[int]],
+    ranks: Sequence[str],
     max_listed: int = MAX_LISTED_VALUES,
     slack: float = 0.0,
 ) -> dict[int, OrderStatistics]:
     """Select by rank from rows of an integer ``series`` and a finite or null ``value``.
 
-    ``wanted_ranks`` is asked once per series, when the series has been counted. With ``slack`` an
-    answer may rank lower than wanted by less than that share of the series, which ends the search
-    after about two passes at any size.
+    Each rank, counted from 0, is an expression over ``series`` and that series' ``count`` and
+    ``missing``; a null rank or one out of range gives null. With ``slack`` an answer may rank too
+    low by less than that share of the series, which takes about two passes at any size.
     """
-    octaves = f"nvl(log2(abs(double(value))) + {_OCTAVE_OFFSET}, 0)"
-    first_cell = f"floor(signum(value) * {octaves} * {CELLS_PER_OCTAVE})"
-    found, brackets = {}, {}
-    for series, cells in _histogram(values, "series", first_cell):
-        found[series] = OrderStatistics(int(cells.counts.sum()), cells.missing)
-        ranks = wanted_ranks(series, found[series])
-        brackets |= _narrow(series, found[series], cells, 0, ranks, slack)
-    while brackets:
-        searches, brackets = list(brackets.items()), {}
-        for number, cells in _subdivide(values, [bracket for bracket, _ in searches], max_listed):
-            (series, _, _, below, _), ranks = searches[number]
-            brackets |= _narrow(series, found[series], cells, below, ranks, slack)
-    return found
-
-
-def quantile_ranks(count: int, share: float) -> tuple[int, ...]:
-    """The ranks between which a quantile of ``count`` values is interpolated."""
-    place = share * (count - 1)
-    return (math.floor(place), math.ceil(place)) if count else ()
-
-
-def interpolate(value_at: Callable[[int], float], count: int, share: float) -> float:
-    """The quantile at position ``share * (count - 1)`` of the sorted values."""
-    lower, upper = map(value_at, quantile_ranks(count, share))
+    cells = _first_cells(values, ranks)
+    per_series = {cell.series: cell for cell in cells}
+    answers = {}
+    while True:
+        brackets = []
+        for cell in cells:
+            near_enough = cell.size <= slack * per_series[cell.series]["count"]
+            ends = {cell.below: cell.low, cell.below + cell.size - 1: cell.high}
+            if near_enough or cell.low == cell.high or ends.keys() >= set(cell.inside):
+                answers |= {(cell.series, rank): ends.get(rank, cell.low) for rank in cell.inside}
+            else:
+                brackets.append(cell)
+        if not brackets:
+            break
+        cells = _finer_cells(values, brackets, max_listed)
+    return {
+        series: OrderStatistics(
+            own["count"], own.missing, [answers.get((series, rank)) for rank in own.ranks]
+        )
+        for series, own in per_series.items()
+    }
+
+
+def quantile_ranks(count: str, share: float) -> list[str]:
+    """The two ranks around position ``share * (count - 1)``, where a quantile lies."""
+    return [f"{rounded}({share}D * ({count} - 1))" for rounded in ("floor", "ceil")]
+
+
+def interpolate(lower: float, upper: float, count: int, share: float) -> float:
+    """The quantile between the values at its :func:`quantile_ranks`."""
     return lower + (share * (count - 1)) % 1 * (upper - lower)
 
 
-def _histogram(values: DataFrame, owner: str, *cell: str) -> Iterator[tuple[int, _Cells]]:
-    """Count the values of each ``owner`` by ``cell``, which must rise with the value."""
-    keys = named(owner=owner, **{f"cell_{at}": part for at, part in enumerate(cell)})
-    figures = named(rows="count(*)", low="min(value)", high="max(value)")
-    cells = values.groupBy(*keys).agg(*figures).select("owner", "rows", "low", "high").toArrow()
-    cells = cells.sort_by([("owner", "ascending"), ("low", "ascending")])
-    owners = np.unique(cells["owner"].to_numpy(), return_index=True, return_counts=True)
-    for number, start, length in zip(*owners):
-        own = cells.slice(start, length)
-        counts, lows, highs = (own.drop_null()[name].to_numpy() for name in ("rows", "low", "high"))
-        yield int(number), _Cells(counts, lows, highs, int(np.sum(own["rows"]) - counts.sum()))
+def _first_cells(values: DataFrame, ranks: Sequence[str]) -> list[Row]:
+    """The cells that hold a wanted rank, and each series' lowest cell so that none is left out."""
+    octaves = f"nvl(log2(abs(double(value))) + {_OCTAVE_OFFSET}, 0)"
+    cell = named(cell=f"floor(signum(value) * {octaves} * {CELLS_PER_OCTAVE})")
+    cells = values.groupBy("series", *cell).agg(*named(**_CELL_FIGURES, rows="count(*)"))
+    counted = with_columns(
+        cells,
+        below=_smaller_values("series"),
+        count="sum(size) OVER (PARTITION BY series)",
+        missing="sum(rows - size) OVER (PARTITION BY series)",
+    )
+    wanted = with_columns(counted, ranks=f"cast(array({', '.join(ranks)}) AS ARRAY<BIGINT>)")
+    return _with_ranks_inside(wanted).where("size(inside) > 0 OR below = 0").collect()
 
 
-def _subdivide(
-    values: DataFrame, brackets: list[_Bracket], max_listed: int
-) -> Iterator[tuple[int, _Cells]]:
-    ranges = [{"number": number, **bracket._asdict()} for number, bracket in enumerate(brackets)]
+def _finer_cells(values: DataFrame, brackets: Sequence[Row], max_listed: int) -> list[Row]:
+    """Subdivide the given cells, and return the parts that hold a wanted rank."""
+    ranges = [
+        {"series": one.series, "bracket": at, "many": one.size, "lo": one.low, "hi": one.high}
+        for at, one in enumerate(brackets)
+    ]
     inside = values.join(small_table(values.sparkSession, ranges), "series")
     # Halving first keeps the difference of two extreme values from overflowing.
-    width = "(high / 2 - low / 2)"
-    listed = f"size <= {max_listed} OR {width} = 0"
-    return _histogram(
-        inside.where("value >= low AND value <= high"),
-        "number",
-        f"if({listed}, 0, floor((value / 2 - low / 2) / {width} * {CELLS_PER_BRACKET}))",
-        f"if({listed}, value, 0)",
+    width = "(hi / 2 - lo / 2)"
+    listed = f"many <= {max_listed} OR {width} = 0"
+    cell = named(
+        part=f"if({listed}, 0, floor((value / 2 - lo / 2) / {width} * {CELLS_PER_BRACKET}))",
+        single=f"if({listed}, value, 0)",
     )
+    grouped = inside.where("value >= lo AND value <= hi").groupBy("series", "bracket", *cell)
+    before = constant([one.below for one in brackets], "ARRAY<BIGINT>")
+    ranks = constant([one.inside for one in brackets], "ARRAY<ARRAY<BIGINT>>")
+    placed = with_columns(
+        grouped.agg(*named(**_CELL_FIGURES)),
+        below=f"{before}[bracket] + {_smaller_values('bracket')}",
+        ranks=f"{ranks}[bracket]",
+    )
+    return _with_ranks_inside(placed).where("size(inside) > 0").collect()
+
+
+def _smaller_values(owner: str) -> str:
+    return f"sum(size) OVER (PARTITION BY {owner} ORDER BY low) - size"
 
 
-def _narrow(
-    series: int,
-    found: OrderStatistics,
-    cells: _Cells,
-    below: int,
-    ranks: Iterable[int],
-    slack: float,
-) -> dict[_Bracket, list[int]]:
-    """Answer the ranks that the cells decide, and return the cells that hold the others."""
-    ends, still_open = cells.counts.cumsum() + below, {}
-    for rank in ranks:
-        at = ends.searchsorted(rank, side="right")
-        size, low, high = cells.counts.item(at), cells.lows.item(at), cells.highs.item(at)
-        first = ends.item(at) - size
-        if rank == first or low == high or size <= slack * found.count:
-            found.at[rank] = low
-        elif rank == first + size - 1:
-            found.at[rank] = high
-        else:
-            still_open.setdefault(_Bracket(series, low, high, first, size), []).append(rank)
-    return still_open
+def _with_ranks_inside(cells: DataFrame) -> DataFrame:
+    return with_columns(cells, inside="filter(ranks, at -> at >= below AND at < below + size)")

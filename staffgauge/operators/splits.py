@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from staffgauge.domain import SEED
 from staffgauge.functions.draws import ticket
 from staffgauge.functions.expressions import one_of, with_columns
-from staffgauge.operators.quantiles import order_statistics
+from staffgauge.operators.quantiles import OrderStatistics, order_statistics
 
 # Each part takes its share, rounded up, of the districts that the parts before it have left.
 # What remains is for training.
@@ -85,18 +85,13 @@ def fit_split(
     held_out: Sequence[str] = (),
 ) -> Split:
     """Split ``districts``, which has one row per ``ilce_kod``."""
-
-    def last_ranks(count: int) -> dict[str, int]:
-        sizes = split_sizes(count, shares)
-        ends = dict(zip(shares, accumulate(sizes.values())))
-        return {part: end - 1 for part, end in ends.items() if sizes[part]}
-
     drawn = districts.where(f"NOT {is_held_out(held_out)}")
     tickets = drawn.selectExpr("0 AS series", f"{_ticket(seed)} AS value")
-    found = order_statistics(tickets, lambda _, series: last_ranks(series.count).values()).get(0)
-    count = found.count if found else 0
-    last_tickets = {part: found.at[rank] for part, rank in last_ranks(count).items()}
-    return Split(seed, last_tickets, split_sizes(count, shares), list(held_out))
+    sizes = split_size_columns("count", shares)
+    ends = accumulate((sizes[part] for part in shares), lambda before, own: f"{before} + {own}")
+    found = order_statistics(tickets, [f"{end} - 1" for end in ends])
+    count, _, last_tickets = found.get(0, OrderStatistics(0, 0, []))
+    return Split(seed, dict(zip(shares, last_tickets)), split_sizes(count, shares), list(held_out))
 
 
 def _ticket(seed: int) -> str:

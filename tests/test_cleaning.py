@@ -13,17 +13,14 @@ from staffgauge.plans.preparation_sql import CLEAN_FEATURES
 from tests.support import duck, frame, read_json, tuples
 
 
-def spread_of_ranks(_, series):
-    return np.linspace(0, series.count - 1, 23).astype(int).tolist() if series.count else []
-
-
 def assert_selects_exactly(spark, kind, all_series, max_listed):
     cells = [(number, value) for number, values in enumerate(all_series) for value in values]
-    values = frame(spark, f"series INT, value {kind}", cells)
-    for number, found in order_statistics(values, spread_of_ranks, max_listed).items():
-        present = sorted(value for value in all_series[number] if value is not None)
-        assert (found.count, found.missing) == (len(present), all_series[number].count(None))
-        assert found.at == {rank: present[rank] for rank in spread_of_ranks(number, found)}
+    ranks = [f"(count - 1) * {step} DIV 22" for step in range(23)] + ["NULL", "-1", "count"]
+    found = order_statistics(frame(spark, f"series INT, value {kind}", cells), ranks, max_listed)
+    for number, values in enumerate(all_series):
+        present = sorted(value for value in values if value is not None)
+        at = [present[(len(present) - 1) * step // 22] if present else None for step in range(23)]
+        assert found[number] == (len(present), values.count(None), [*at, None, None, None])
 
 
 @pytest.mark.parametrize("max_listed", [2, 4096])

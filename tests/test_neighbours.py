@@ -65,6 +65,13 @@ def test_more_neighbours_than_a_cell_holds(spark):
     assert_same_rows(found, by_all_pairs(point_sets, k=40))
 
 
+def test_columns_that_cannot_be_null(spark):
+    columns = "'a' AS profession", "int(id) AS ilce_kod", "array(double(id)) AS vector"
+    line = spark.range(300).selectExpr(*columns)
+    expected = by_all_pairs({"a": (np.arange(300), np.arange(300.0)[:, None])}, k=1)
+    assert_same_rows(nearest_neighbours(line, k=1, limits=TIGHT), expected)
+
+
 def test_search_is_exact_where_tasks_cut_their_cells_into_blocks(spark):
     rng = np.random.default_rng(11)
     [(ids, vectors)] = with_ids(cloud=rng.lognormal(size=(40_000, 3)).round(2)).values()
