@@ -31,9 +31,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A result file that repeats a key is still valid JSON.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Both make every exchange between Python and the JVM cheaper.
+    # Recording the Python line of every column operation makes plans slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.python.unix.domain.socket.enabled": "true",
     # Free the shared folder of checkpoints that nothing uses any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

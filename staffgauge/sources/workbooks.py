@@ -50,7 +50,7 @@ def _first_sheet_rows(archive: zipfile.ZipFile) -> Iterator[tuple[int, dict[int,
 
 
 def _linked_parts(archive: zipfile.ZipFile, part: str, kind: str) -> dict[str, str]:
-    """The archive members of one kind that ``part`` links to, by link id."""
+    """The archive members that ``part`` links to with a type ending in ``kind``, by link id."""
     folder, name = posixpath.split(part)
     links = ElementTree.fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels")))
     return {

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staffgauge.domain import KEYS
 from staffgauge.functions.expressions import with_columns
-from staffgauge.operators.totals import IS_COUNTED_WORK, adult_population, work_totals
+from staffgauge.operators.totals import HAS_KEYS, IS_COUNTED_WORK, adult_population, work_totals
 from staffgauge.sources.stored_table import StoredTable
 from staffgauge.sources.tables import stream_table
 from staffgauge.storage import output_folder
@@ -20,7 +20,10 @@ def stream_workload_totals(
     quarantine = StoredTable(spark, f"{folder}/uncounted_work")
     bookings = stream_table(spark, data_dir, "workload", pace.files_per_batch)
     totals = work_totals(bookings, entries="count(*)", last_received_at="max(received_at)")
-    uncounted = bookings.where(f"NOT nvl({IS_COUNTED_WORK}, false)")
+    uncounted = with_columns(
+        bookings.where(f"NOT nvl({IS_COUNTED_WORK}, false)"),
+        reason=f"if({HAS_KEYS}, 'unknown profession', 'no valid key')",
+    )
     return keep_current(totals, table, pace, into_table(uncounted, quarantine))
 
 

@@ -1,5 +1,8 @@
 """Scalar and aggregate expressions on hand-made values."""
 
+import math
+from decimal import Decimal, InvalidOperation
+
 import numpy as np
 import pytest
 
@@ -28,6 +31,27 @@ def test_whole_numbers_are_exact_over_64_bits(spark):
     check(spark, numbers.parse_whole("x"), "STRING", whole | large | dict.fromkeys(junk))
 
 
+def exactly(text):
+    try:
+        return Decimal(text)
+    except InvalidOperation:
+        return Decimal("NaN")
+
+
+def test_random_number_texts_are_read_like_exact_decimals(spark):
+    rng = np.random.default_rng(12)
+    letters = list("0000123459999..eE+- ")
+    texts = {"".join(rng.choice(letters, rng.integers(1, 13))) for _ in range(30_000)}
+    values = {text: exactly(text) for text in sorted(texts)}
+    doubles = {text: float(v) if math.isfinite(v) else None for text, v in values.items()}
+    wholes = {
+        text: int(v) if math.isfinite(v) and -(2**63) <= v < 2**63 and v == int(v) else None
+        for text, v in values.items()
+    }
+    check(spark, numbers.parse_decimal("x"), "STRING", doubles)
+    check(spark, numbers.parse_whole("x"), "STRING", wholes)
+
+
 def test_only_finite_values_and_quotients_survive(spark):
     check(spark, numbers.finite("x"), "DOUBLE", {1e308: 1e308, NAN: None, -INF: None, None: None})
     check(spark, numbers.ratio("6D", "x"), "DOUBLE", {3: 2, 0: None, None: None, 1e-320: None})

@@ -42,6 +42,26 @@ def test_only_one_complete_object_is_readable(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out/unreadable_files")).count() == len(broken)
 
 
+def is_one_object(text):
+    try:
+        return isinstance(json.loads(text), dict)
+    except ValueError:
+        return False
+
+
+def test_damaged_texts_are_judged_like_a_strict_parser_would(spark, tmp_path):
+    text = '{"r2": -1.5e-1, "a": [NaN, true, null, {"b": "x\\"y"}], "mae": 20}'
+    damaged = [
+        text[:at] + inserted + text[at + removed :]
+        for at in range(len(text) + 1)
+        for removed in (0, 1, len(text))
+        for inserted in ("", *'{}[],:"\\0-.e \n')
+    ]
+    files = results.current_run_files(spark, studies(tmp_path, TESTED, *damaged))
+    judged = {damaged[row.study_id]: row.readable for row in files.collect()}
+    assert judged == {text: is_one_object(text) for text in damaged}
+
+
 def test_the_last_version_counts_even_if_it_is_broken(spark, tmp_path):
     folder = versions(
         tmp_path,

@@ -73,8 +73,9 @@ def test_stream_agrees_with_its_sql(inbox, tiny_dir, job, table, copies, sql):
 
 def test_uncounted_work_is_quarantined(spark, tiny_dir, tmp_path):
     counted = totals.stream_workload_totals(spark, tiny_dir, str(tmp_path)).groupBy().sum("entries")
-    uncounted = StoredTable(spark, str(tmp_path / "uncounted_work")).read().count()
-    assert 0 < uncounted == len(sample_table(tiny_dir, "workload")) - counted.first()[0]
+    uncounted = StoredTable(spark, str(tmp_path / "uncounted_work")).read()
+    assert uncounted.count() == len(sample_table(tiny_dir, "workload")) - counted.first()[0]
+    assert {row.reason for row in uncounted.collect()} == {"unknown profession", "no valid key"}
 
 
 def test_a_stream_without_any_file_gives_an_empty_table(inbox):

@@ -6,6 +6,7 @@ import pytest
 
 from staffgauge.domain import HELD_OUT_PROVINCES, PROFESSIONS
 from staffgauge.models.fitting import TrainSettings
+from staffgauge.models.norm_model import FAMILIES
 from staffgauge.plans import end_to_end, reports, results, studies, training
 from staffgauge.plans.preparation_sql import CLEAN_FEATURES
 from tests.support import assert_same_rows, duck, r2, read_json, sample_table
@@ -121,6 +122,17 @@ def test_model_grid(spark, data_dir, tmp_path):
     assert sorted(sizes.to_numpy().tolist()) == [[28, 720, 80, 200], [35, 720, 80, 200]]
 
 
+def test_finished_runs_stay_saved_when_another_family_fails(spark, tiny_dir, tmp_path, monkeypatch):
+    def fail(*_):
+        raise RuntimeError("out of trees")
+
+    monkeypatch.setitem(FAMILIES, "forest", FAMILIES["forest"]._replace(fit=fail))
+    with pytest.raises(RuntimeError, match="out of trees"):
+        training.train_model_grid(spark, tiny_dir, str(tmp_path))
+    saved = training.load_models(spark, str(tmp_path), list(PROFESSIONS), training.GRID_FAMILIES)
+    assert len(saved) == len(list(tmp_path.glob("*_results.json"))) == 6
+
+
 def test_neural_networks(spark, data_dir):
     scored = training.train_neural_networks(spark, data_dir).toPandas()
     sizes = scored.groupby("network")["parameter_count"].first().to_dict()
