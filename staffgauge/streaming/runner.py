@@ -65,7 +65,8 @@ def once_per(stream: DataFrame, key: str) -> DataFrame:
     """Pass on the first row of each key, however long after it a copy arrives.
 
     Streams drop duplicates only after the shuffle, so a flood of copies would meet in one task.
-    Dropping them per input partition first leaves that task one copy from each.
+    Dropping them per input partition first leaves that task one copy from each, at the price of
+    keeping the keys twice.
     """
     thinned = stream.selectExpr("*", "spark_partition_id() AS _salt").dropDuplicates([key, "_salt"])
     return thinned.drop("_salt").dropDuplicates([key])
