@@ -148,22 +148,23 @@ def _link_neighbours(texts: DataFrame, members: DataFrame, likeness: Likeness) -
     which connects a mass of near copies in linear time. What that leaves apart is then compared.
     """
     wanted = texts.join(join_side(members.select("id").distinct()), "id", "left_semi")
-    sets = materialize(_full_sets(wanted, likeness))
     loads = members.groupBy("hub").agg(*named(first="min(id)", shards=_shards("true", likeness)))
-    members = members.join(join_side(loads), "hub")
+    loaded = members.join(join_side(loads), "hub").join(_full_sets(wanted, likeness), "id")
+    loaded = materialize(loaded)
     tiles = "if(id = first, sequence(0, shards - 1), array(pmod(xxhash64(id), shards)))"
-    dealt = with_columns(members, label="id", tiles=tiles)
-    links = connected_components(_verify(dealt, sets, likeness))
+    links = connected_components(_verify(with_columns(loaded, label="id", tiles=tiles), likeness))
 
-    crowded = members.where("shards > 1").join(links, "id", "left")
-    labelled = materialize(crowded.selectExpr("hub", "id", "size", "coalesce(parent, id) AS label"))
+    crowded = loaded.where("shards > 1")
+    labelled = crowded.join(links, "id", "left")
+    labelled = materialize(labelled.selectExpr("hub", "id", "size", "nvl(parent, id) AS label"))
     spread = labelled.groupBy("hub").agg(*named(is_divided="min(label) < max(label)"))
     divided = join_side(spread.where("is_divided"))
     if divided.isEmpty():
         return links
+    sets = crowded.join(divided, "hub", "left_semi").select("hub", "id", "shingles")
     hopeful = _without_loners(labelled.join(divided, "hub", "left_semi"), sets, likeness)
-    more = _verify(_tiles_across_labels(hopeful, likeness), sets, likeness)
-    return connected_components(links.union(more))
+    dealt = _tiles_across_labels(hopeful, likeness).join(sets, ["hub", "id"])
+    return connected_components(links.union(_verify(dealt, likeness)))
 
 
 def _shards(condition: str, likeness: Likeness) -> str:
@@ -176,7 +177,7 @@ def _without_loners(members: DataFrame, sets: DataFrame, likeness: Likeness) ->
     Those are mostly documents that fell into one bucket because of a common passage.
     """
     least, whole = likeness.ratio
-    uses = members.join(sets, "id").selectExpr("hub", "id", "explode(shingles) AS shingle")
+    uses = sets.selectExpr("hub", "id", "explode(shingles) AS shingle")
     users = uses.groupBy("hub", "shingle").agg(*named(id="min(id)", users="count(*)"))
     private = users.where("users = 1").groupBy("hub", "id").agg(*named(own="count(*)"))
     counted = members.join(private, ["hub", "id"], "left")
@@ -197,15 +198,14 @@ def _tiles_across_labels(members: DataFrame, likeness: Likeness) -> DataFrame:
     return with_columns(dealt, tiles=f"transform({partners}, other -> {tile})")
 
 
-def _verify(members: DataFrame, sets: DataFrame, likeness: Likeness) -> DataFrame:
+def _verify(members: DataFrame, likeness: Likeness) -> DataFrame:
     def link_tile(tile: pa.Table) -> pa.Table:
         before = tile["label"].to_numpy()
         after = _merge_labels(before, *flat_values(tile["shingles"].combine_chunks()), likeness)
         changed = np.unique(np.stack([before, after])[:, before != after], axis=1)
         return pa.table({"id": changed[0], "parent": changed[1]})
 
-    dealt = members.join(sets, "id")
-    dealt = dealt.selectExpr("hub", "explode(tiles) AS tile", "label", "shingles")
+    dealt = members.selectExpr("hub", "explode(tiles) AS tile", "label", "shingles")
     return dealt.groupBy("hub", "tile").applyInArrow(link_tile, LINKS)
 
 
