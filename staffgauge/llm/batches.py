@@ -18,23 +18,25 @@ LETTERS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
 NON_ASCII = bytes(range(128, 256))
 
 
-def text_udf(compute: Callable[..., pa.Array], kind: str) -> Callable:
+def text_udf(compute: Callable[..., pa.Array], kind: str, size: int = CHUNK_BYTES) -> Callable:
     """A column function of the SQL type ``kind`` that hands ``compute`` one chunk at a time.
 
     Its first argument is the text. Further columns are cut into the same chunks.
     """
 
     def apply(texts: pa.Array, *others: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(*chunk) for chunk in chunks(texts, *others)])
+        return pa.concat_arrays([compute(*chunk) for chunk in chunks(texts, *others, size=size)])
 
     apply.__name__ = getattr(compute, "__name__", "compute")
     return F.arrow_udf(apply, kind)
 
 
-def chunks(texts: pa.Array, *others: pa.Array) -> Iterator[tuple[pa.Array, ...]]:
-    """Runs of whole texts of about ``CHUNK_BYTES``, as UTF-8 bytes, with null as empty."""
+def chunks(
+    texts: pa.Array, *others: pa.Array, size: int = CHUNK_BYTES
+) -> Iterator[tuple[pa.Array, ...]]:
+    """Runs of whole texts of about ``size`` bytes, as UTF-8 bytes, with null as empty."""
     texts = texts.cast(pa.binary()).fill_null(b"")
-    first_rows = np.flatnonzero(np.diff(_offsets(texts)[:-1] // CHUNK_BYTES)) + 1
+    first_rows = np.flatnonzero(np.diff(_offsets(texts)[:-1] // size)) + 1
     for first, end in zip([0, *first_rows], [*first_rows, len(texts)]):
         yield tuple(column[first:end] for column in (texts, *others))
 

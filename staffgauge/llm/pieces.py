@@ -4,10 +4,12 @@ import json
 import os
 from array import array
 from collections.abc import Callable, Iterable, Sequence
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -27,6 +29,10 @@ from staffgauge.llm.batches import (
 CACHE_BYTES = 160 << 20
 _ENTRY_BYTES = 120
 
+# A piece is looked up once per chunk, so large chunks save lookups.
+LARGE_CHUNK = 8 << 20
+_PIECES_PER_CALL = 1024
+
 # The split pattern of word-level tokenizers: contractions, letters, single digits, other signs.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_SPLIT = {
@@ -86,21 +92,26 @@ class PieceEncoder:
             return np.frombuffer(data, np.int32), offsets // 4
         pieces = _split(texts)
         vocabulary, codes = pieces.distinct()
-        data, offsets = flat_bytes(pa.array(self._recall(vocabulary), pa.binary()).take(codes))
+        data, offsets = flat_bytes(self._recall(vocabulary).take(codes))
         return np.frombuffer(data, np.int32), offsets[pieces.bounds] // 4
 
-    def _recall(self, pieces: list[bytes]) -> list[bytes]:
+    def _recall(self, pieces: list[bytes]) -> pa.Array:
         if self._known_bytes > CACHE_BYTES:
             self._known, self._known_bytes = {}, 0
-        new = [piece for piece in pieces if piece not in self._known]
+        recalled = pa.array(map(self._known.get, pieces), pa.binary())
+        is_new = recalled.is_null()
+        new = [pieces[place] for place in np.flatnonzero(is_new).tolist()]
         packed = self._packed(new)
         self._known.update(zip(new, packed))
         self._known_bytes += _ENTRY_BYTES * len(new) + sum(map(len, new + packed))
-        return list(map(self._known.get, pieces))
+        return pc.replace_with_mask(recalled, is_new, pa.array(packed, pa.binary()))
 
     def _packed(self, pieces: list[bytes]) -> list[bytes]:
-        encoded = self._encode([piece.decode(errors="replace") for piece in pieces])
-        return [array("i", ids).tobytes() for ids in encoded]
+        return [
+            array("i", ids).tobytes()
+            for some in batched(pieces, _PIECES_PER_CALL)
+            for ids in self._encode([piece.decode(errors="replace") for piece in some])
+        ]
 
 
 def _split(texts: pa.Array) -> Words:
@@ -151,4 +162,4 @@ def tokenize(documents: DataFrame, tokenizer_path: str, end_id: int | None = Non
             return lists(ids, bounds)
         return lists(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))
 
-    return documents.withColumn("ids", text_udf(token_ids, "ARRAY<INT>")("text"))
+    return documents.withColumn("ids", text_udf(token_ids, "ARRAY<INT>", LARGE_CHUNK)("text"))
