@@ -8,6 +8,7 @@ import heapq
 import json
 import re
 import sys
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -16,7 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffgauge.llm.batches import flat_values, lists, per_worker, text_udf
+from staffgauge.llm.batches import chunks, flat_values, lists, per_worker, records
+from staffgauge.llm.frames import add_fields
 from staffgauge.llm.pieces import PieceEncoder, load_tokenizer, read_tokenizer
 
 # Up to this many symbols, scanning the whole rank array beats keeping a heap.
@@ -28,23 +30,31 @@ _DECODED_ROWS = 256
 type Ranks = dict[tuple[int, int], int]
 
 
-def encode_texts(documents: DataFrame, tokenizer_path: str) -> DataFrame:
+def encode_texts(documents: DataFrame, tokenizer_path: str, and_decode: bool = False) -> DataFrame:
     """Add ``ids``: the tokens of each whole text, with none added, cut off or padded.
 
     Special tokens that the text spells out get their ids. A null text counts as empty.
+    ``and_decode`` also adds what :func:`decode_ids` would, without a second worker for each task.
     """
+    spark, definition = documents.sparkSession, _read_supported(tokenizer_path)
 
     def build(definition: str) -> PieceEncoder:
         encoder = _Encoder(definition)
         return PieceEncoder(definition, lambda pieces: map(encoder.encode, pieces))
 
-    encoder = per_worker(documents.sparkSession, build, _read_supported(tokenizer_path))
+    encoder = per_worker(spark, build, definition)
+    decoder = per_worker(spark, _Decoder, definition, False) if and_decode else None
 
-    def encode(texts: pa.Array) -> pa.Array:
-        return lists(*encoder()(texts))
+    # The results are several times the size of the texts, so they leave chunk by chunk.
+    @F.arrow_udf("ids ARRAY<INT>, decoded STRING" if and_decode else "ids ARRAY<INT>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for (texts,) in chunks(batch):
+                ids = lists(*encoder()(texts))
+                yield records(ids=ids, **{"decoded": decoder().decode(ids)} if decoder else {})
 
     # Marked as it is, the optimizer computes it once however often the ids are used.
-    return documents.withColumn("ids", text_udf(encode, "ARRAY<INT>").asNondeterministic()("text"))
+    return add_fields(documents, encode.asNondeterministic()("text"))
 
 
 def decode_ids(rows: DataFrame, tokenizer_path: str, readable: bool = False) -> DataFrame:
@@ -57,9 +67,10 @@ def decode_ids(rows: DataFrame, tokenizer_path: str, readable: bool = False) ->
     decoder = per_worker(rows.sparkSession, _Decoder, _read_supported(tokenizer_path), readable)
 
     @F.arrow_udf("STRING")
-    def decode(ids: pa.Array) -> pa.Array:
-        parts = (ids.slice(first, _DECODED_ROWS) for first in range(0, len(ids), _DECODED_ROWS))
-        return pa.concat_arrays(list(map(decoder().decode, parts)))
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in batches:
+            for first in range(0, len(ids), _DECODED_ROWS):
+                yield decoder().decode(ids.slice(first, _DECODED_ROWS))
 
     return rows.withColumn("decoded", decode("ids"))
 

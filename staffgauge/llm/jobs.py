@@ -72,8 +72,8 @@ def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str = TOKENIZER) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
-    encoded = bpe.encode_texts(read_documents(spark, data_dir), tokenizer)
-    return bpe.decode_ids(encoded, tokenizer).selectExpr(
+    encoded = bpe.encode_texts(read_documents(spark, data_dir), tokenizer, and_decode=True)
+    return encoded.selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(cast(ids AS ARRAY<STRING>), ' '), 256) AS ids_sha256",
