@@ -55,8 +55,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, with a digest of what they decode to. A null text has no tokens."""
-    decoded = bpe.decode_ids(bpe.encode_texts(docs, jobs.TOKENIZER), jobs.TOKENIZER)
-    return decoded.selectExpr(
+    return bpe.encode_texts(docs, jobs.TOKENIZER, and_decode=True).selectExpr(
         "doc_id", "ids", "bigint(size(ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256"
     )
 
