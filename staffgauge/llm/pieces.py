@@ -146,13 +146,7 @@ def tokenize(documents: DataFrame, tokenizer_path: str, end_id: int | None = Non
     """
 
     def build(definition: str) -> PieceEncoder:
-        tokenizer = load_tokenizer(definition)
-
-        def encode(pieces: list[str]) -> Iterable[list[int]]:
-            encodings = tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-            return (encoding.ids for encoding in encodings)
-
-        return PieceEncoder(definition, encode)
+        return PieceEncoder(definition, _LibraryEncoder(definition))
 
     encoder = per_worker(documents.sparkSession, build, read_tokenizer(tokenizer_path))
 
@@ -163,3 +157,31 @@ def tokenize(documents: DataFrame, tokenizer_path: str, end_id: int | None = Non
         return lists(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))
 
     return documents.withColumn("ids", text_udf(token_ids, "ARRAY<INT>", LARGE_CHUNK)("text"))
+
+
+class _LibraryEncoder:
+    """Encodes pieces with the tokenizers library, which has a high cost for each separate text.
+
+    Where tokens mark the ends of words, pieces of letters go in as one text and are parted again at
+    those marks. Each has at least one, so as many marks as pieces prove that this is right.
+    """
+
+    def __init__(self, definition: str):
+        config, self._tokenizer = json.loads(definition), load_tokenizer(definition)
+        mark = config["model"].get("end_of_word_suffix") if _is_word_level(config) else None
+        tokens = self._tokenizer.get_vocab().items()
+        self._word_ends = {number for token, number in tokens if mark and token.endswith(mark)}
+
+    def __call__(self, pieces: list[str]) -> list[list[int]]:
+        words = list(filter(str.isalpha, pieces)) if self._word_ends else []
+        [ids] = self._encode([" ".join(words)])
+        ends = [place for place, token in enumerate(ids, 1) if token in self._word_ends]
+        parted = {word: ids[first:end] for word, first, end in zip(words, [0, *ends], ends)}
+        found = parted if len(ends) == len(words) else {}
+        others = [piece for piece in pieces if piece not in found]
+        found.update(zip(others, self._encode(others)))
+        return list(map(found.get, pieces))
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
