@@ -10,6 +10,7 @@ reports it, and the union of the candidates needs no shuffle of pairs.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffgauge.functions.expressions import named, with_columns
-from staffgauge.llm.batches import as_matrix, bounds_of, lists, matrix_rows, records
+from staffgauge.llm.batches import as_matrix, bounds_of, flat_bytes, lists, records
 from staffgauge.llm.cells import CellTree
 from staffgauge.llm.components import connected_components, unite
 from staffgauge.llm.frames import join_side
@@ -27,7 +28,8 @@ from staffgauge.storage import materialize
 
 # Steps per unit length. Squared distances stay below 2**24, where float32 is still exact.
 _GRID = 1024
-_STRIP_ROWS = 128
+_LEAF_ROWS = 256
+_STRIP_ROWS = 1024
 _ROUTED_ROWS = 1024
 
 _HAS_DIRECTION = (
@@ -97,13 +99,17 @@ def _range_join(
     space = _Subspaces(length, layout.block_size, min_cosine)
     rotation = space.rotation(layout.seed)
 
-    @F.arrow_udf("ARRAY<SMALLINT>")
-    def rotate(vectors: pa.Array) -> pa.Array:
-        scaled, norms = _scaled(as_matrix(vectors, length))
-        return matrix_rows(np.rint(scaled / norms[:, None] @ rotation * _GRID).astype(np.int16))
-
-    alike = originals.where(f"size(vector) = {length}")
-    points = materialize(alike.select("id", "copies", "vector", rotate("vector").alias("grid")))
+    # As bytes, the many copies of a row are moved without looking at their numbers.
+    @F.arrow_udf("vector BINARY, grid BINARY")
+    def rotate(rows: pa.Array) -> pa.Array:
+        vectors = as_matrix(rows, length)
+        vectors = vectors if vectors.dtype == np.float32 else vectors.astype(np.float64)
+        scaled, norms = _scaled(vectors)
+        grid = np.rint(scaled / norms[:, None] @ rotation * _GRID).astype(np.int16)
+        return records(vector=_packed(vectors), grid=_packed(grid))
+
+    alike = originals.where(f"size(vector) = {length}").withColumn("point", rotate("vector"))
+    points = materialize(alike.select("id", "copies", "point.*"))
     visits = _visit_cells(points, count, space, layout)
 
     # The cells are bounded by the blocks and the sample, whatever the number of vectors.
@@ -156,8 +162,22 @@ class _Subspaces:
 
     def by_block(self, grid: pa.Array | pa.ChunkedArray) -> np.ndarray:
         """Grid coordinates indexed by block, row and axis."""
-        flat = as_matrix(grid, self.blocks * self.block_size)
-        return flat.reshape(len(flat), self.blocks, self.block_size).swapaxes(0, 1)
+        flat = np.frombuffer(_joined(grid), np.int16)
+        return flat.reshape(len(grid), self.blocks, self.block_size).swapaxes(0, 1)
+
+    def vectors(self, packed: pa.ChunkedArray) -> np.ndarray:
+        """The vectors as they were given, in single or double precision."""
+        data = _joined(packed)
+        width = len(data) // (len(packed) * self.length)
+        return np.frombuffer(data, f"f{width}").reshape(len(packed), self.length)
+
+
+def _packed(matrix: np.ndarray) -> pa.Array:
+    return pa.array(map(np.ndarray.tobytes, matrix), pa.binary())
+
+
+def _joined(rows: pa.Array | pa.ChunkedArray) -> bytes:
+    return b"".join(flat_bytes(part)[0] for part in pa.chunked_array(rows.cast(pa.binary())).chunks)
 
 
 def _visit_cells(points: DataFrame, count: int, space: _Subspaces, layout: Layout) -> DataFrame:
@@ -196,38 +216,70 @@ def _scaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _join_tile(tile: pa.Table, space: _Subspaces) -> pa.Table:
     """Range-join the tile's probes with its targets in one block, and verify the candidates."""
     ids, copies, at_home = (tile[name].to_numpy() for name in ("id", "copies", "at_home"))
-    block, budget = tile["block"][0].as_py(), space.budget
-    vectors, norms = _scaled(as_matrix(tile["vector"], space.length))
-    grid = space.by_block(tile["grid"])[: block + 1].astype(np.float32)
-    squares = np.einsum("bij,bij->bi", grid, grid)[..., None]
-    probes, targets = np.flatnonzero(tile["is_probe"]), np.flatnonzero(tile["is_target"])
-
-    # The product of these terms is |p|² + |t|² - 2 p·t, the squared distance.
-    probe_terms = np.dstack([squares, np.ones_like(squares), grid])
-    target_terms = np.dstack([np.ones_like(squares), squares, -2 * grid]).take(targets, axis=1)
-    target_vectors = vectors[targets]
+    block, vectors = tile["block"][0].as_py(), space.vectors(tile["vector"])
+    blocks = space.by_block(tile["grid"]).astype(np.float32)
+    whole = blocks.swapaxes(0, 1).reshape(len(ids), -1)
+    # Rounding moves a point by at most half a step per axis, which bounds the error of a product.
+    least_product = space.min_cosine * _GRID**2 - _GRID * math.sqrt(whole.shape[1]) - whole.shape[1]
 
     links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    for first in range(0, len(probes) if len(targets) else 0, _STRIP_ROWS):
-        strip = probes[first : first + _STRIP_ROWS]
-        distances = probe_terms[block, strip] @ target_terms[block].T
-        pairs = np.stack(np.divmod(np.flatnonzero(distances <= budget), len(targets)))
-        left, right = strip[pairs[0]], targets[pairs[1]]
-        cosines = _products(vectors[strip], target_vectors, pairs) / (norms[left] * norms[right])
-        is_once = ~at_home[left] | (ids[left] < ids[right])
-        pairs = pairs[:, is_once & (cosines >= space.min_cosine)]
-        for earlier in range(block if pairs.size else 0):
-            distances = _products(probe_terms[earlier, strip], target_terms[earlier], pairs)
-            pairs = pairs[:, distances > budget]
-        left, right = strip[pairs[0]], targets[pairs[1]]
-        np.add.at(links, left, copies[right])
-        np.add.at(links, right, copies[left])
-        unite(roots, left, right)
+    sides = np.flatnonzero(tile["is_probe"]), np.flatnonzero(tile["is_target"])
+    for probes, targets, pairs in _within_range(blocks[block], *sides, space.budget):
+        pairs = pairs[:, _products(whole, probes, targets, pairs) >= least_product]
+        left, right = probes[pairs[0]], targets[pairs[1]]
+        pairs = pairs[:, ~at_home[left] | (ids[left] < ids[right])]
+        for earlier in blocks[:block] if pairs.size else ():
+            distances = _squared_distances(earlier[probes], earlier[targets])
+            pairs = pairs[:, distances[*pairs] > space.budget]
+        if pairs.size:
+            pairs = pairs[:, _cosines(vectors, probes, targets, pairs) >= space.min_cosine]
+            left, right = probes[pairs[0]], targets[pairs[1]]
+            np.add.at(links, left, copies[right])
+            np.add.at(links, right, copies[left])
+            unite(roots, left, right)
     return pa.table({"id": ids, "parent": ids[roots], "links": links}).filter(links > 0)
 
 
-def _products(left: np.ndarray, right: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """The dot products of pairs of rows. For dense pairs a matrix product is the cheaper way."""
-    if 64 * pairs.shape[1] > len(left) * len(right):
-        return (left @ right.T)[pairs[0], pairs[1]]
-    return np.einsum("ij,ij->i", left[pairs[0]], right[pairs[1]])
+def _within_range(
+    points: np.ndarray, probes: np.ndarray, targets: np.ndarray, budget: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Some probes, some targets, and the pairs of positions in those that are within the budget.
+
+    The targets are cut into small boxes, each of which meets only the probes that reach it.
+    """
+    near, living = points[probes], points[targets]
+    leaves = CellTree.fit(living, (len(targets) // _LEAF_ROWS).bit_length()).homes(living)
+    by_axis = near.T.copy()
+    for leaf in np.unique(leaves):
+        members, box = targets[leaves == leaf], living[leaves == leaf]
+        gaps = by_axis - by_axis.clip(box.min(axis=0)[:, None], box.max(axis=0)[:, None])
+        reaching = np.flatnonzero(np.einsum("ij,ij->j", gaps, gaps) <= budget)
+        for first in range(0, len(reaching), _STRIP_ROWS):
+            strip = reaching[first : first + _STRIP_ROWS]
+            hits = np.flatnonzero(_squared_distances(near.take(strip, axis=0), box) <= budget)
+            yield probes[strip], members, np.stack(np.divmod(hits, len(members)))
+
+
+def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """All of |l|² + |r|² - 2 l·r from a single matrix product."""
+    own, other = (np.einsum("ij,ij->i", side, side) for side in (left, right))
+    rows = np.column_stack([own, np.ones_like(own), left])
+    return rows @ np.column_stack([np.ones_like(other), other, -2 * right]).T
+
+
+def _products(
+    points: np.ndarray, left: np.ndarray, right: np.ndarray, pairs: np.ndarray
+) -> np.ndarray:
+    """The dot products of the pairs. Where they are dense, a matrix product is the cheaper way."""
+    if 16 * pairs.shape[1] > len(left) * len(right):
+        return (points[left] @ points[right].T)[*pairs]
+    sides = (points.take(rows, axis=0) for rows in (left[pairs[0]], right[pairs[1]]))
+    return np.einsum("ij,ij->i", *sides)
+
+
+def _cosines(
+    vectors: np.ndarray, left: np.ndarray, right: np.ndarray, pairs: np.ndarray
+) -> np.ndarray:
+    """The cosines of the pairs, from the vectors as they were given, in double precision."""
+    (own, own_norms), (other, other_norms) = _scaled(vectors[left]), _scaled(vectors[right])
+    return (own @ other.T)[*pairs] / (own_norms[pairs[0]] * other_norms[pairs[1]])
