@@ -4,21 +4,23 @@ A typed ``from_json`` would lose a whole array to one odd element and accept tex
 after the document. Variants keep every value's own JSON type, so each is judged by itself.
 """
 
+from staffgauge.functions.expressions import let
 from staffgauge.functions.numbers import finite
 
 
-def framed(json_text: str) -> str:
-    """Parse the text inside a frame whose end is only reached if the text is complete."""
-    return f"""from_json(
-        concat('{{"content":[', {json_text}, '],"complete":true}}'),
-        'content ARRAY<VARIANT>, complete BOOLEAN',
+def sole_document(json_text: str) -> str:
+    """The text as a variant if it is exactly one complete JSON value, else null.
+
+    It is parsed as the first element of an array whose second is the text's own hash. No text can
+    spell that, so one that closes the array early or adds elements to it is found out.
+    """
+    frame = f"""from_json(
+        concat('[', {json_text}, ',"', mark, '"]'),
+        'ARRAY<VARIANT>',
         map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'true')
     )"""
-
-
-def sole_document(frame: str) -> str:
-    """The variant in a :func:`framed` value if it held exactly one JSON value, else null."""
-    return f"if({frame}.complete AND size({frame}.content) = 1, get({frame}.content, 0), NULL)"
+    content = "if(size(frame) = 2 AND string(get(frame, 1)) = mark, get(frame, 0), NULL)"
+    return let("mark", f"sha2({json_text}, 256)", let("frame", frame, content))
 
 
 def _if_numeric(value: str, number: str) -> str:
@@ -31,8 +33,9 @@ def json_double(value: str) -> str:
 
 
 def json_long(value: str) -> str:
-    """The variant as a 64-bit integer if it is a JSON number in range, else null."""
-    return _if_numeric(value, f"try_cast({value} AS BIGINT)")
+    """The variant as a 64-bit integer if it is a whole JSON number in range, else null."""
+    is_whole = f"try_cast({value} AS DOUBLE) % 1 = 0"
+    return _if_numeric(value, f"if({is_whole}, try_cast({value} AS BIGINT), NULL)")
 
 
 def json_string(value: str) -> str:

@@ -1,15 +1,18 @@
 """Merging new rows into stored tables, such that repeating a merge changes nothing."""
 
+import logging
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from staffgauge.domain import KEYS, PROFESSIONS, STAFF_MEASURES
-from staffgauge.functions.expressions import named, record, stacked
+from staffgauge.functions.expressions import named, record, stacked, with_columns
 from staffgauge.operators.features import staff_by_profession
 from staffgauge.operators.totals import WORK_AMOUNTS, work_totals
 from staffgauge.sources.stored_table import StoredTable
 
+log = logging.getLogger(__name__)
+
 ROW_KEYS = ["profession", *KEYS]
 
 # Of two records for one district and profession, the one that is greater in these wins.
@@ -61,34 +64,46 @@ def staff_corrections(register: DataFrame, records: DataFrame) -> DataFrame:
 def merge_workload(table: StoredTable, workload: DataFrame, until: datetime | None = None) -> None:
     """Add the bookings that arrived since the last merge and before ``until``, by default all.
 
-    How far the table has come is stored together with its rows, so no booking is added twice.
+    How far the table has come, and how many bookings lay before that time, is stored together with
+    its rows. If more lie there now, some were filed late. Times can't tell which, so this one merge
+    totals the history again. If there are fewer, the totals can't be trusted and it refuses.
     """
     manifest = table.manifest()
-    if manifest:
-        since = datetime.fromisoformat(manifest["notes"]["until"])
-        if until and until <= since:
-            return
-        workload = workload.where(f"received_at >= TIMESTAMP_NTZ '{since}'")
-    if until is None:
-        newest = workload.agg(*named(newest="max(received_at)")).first().newest
-        if newest is None:
-            return
-        until = newest + timedelta(microseconds=1)
-    totals = work_totals(workload.where(f"received_at < TIMESTAMP_NTZ '{until}'"))
-    if manifest:
-        stored = table.read().select(*ROW_KEYS, *named(was=f"struct({', '.join(WORK_AMOUNTS)})"))
-        sums = {name: f"{name} + nvl(was.{name}, 0)" for name in WORK_AMOUNTS}
-        rows = totals.join(stored, ROW_KEYS, "left").select(
-            *ROW_KEYS, *named(**sums, previous_count="was.work_count", merged_until=f"'{until}'")
-        )
+    notes = manifest["notes"] if manifest else {"until": str(datetime.min), "bookings": 0}
+    since = datetime.fromisoformat(notes["until"])
+    number = manifest["number"] + 1 if manifest else 0
+
+    arrived = workload.where(_before(max(since, until))) if until else workload
+    figures = named(old=f"count_if({_before(since)})", now="count(*)", newest="max(received_at)")
+    old, now, newest = arrived.agg(*figures).first()
+    if old < notes["bookings"]:
+        raise ValueError(f"Bookings from before {since} have been merged but are gone")
+    if manifest and now == notes["bookings"]:
+        return
+
+    is_recount = old > notes["bookings"]
+    totals = work_totals(arrived if is_recount else arrived.where(f"NOT {_before(since)}"))
+    amounts = f"struct({', '.join(WORK_AMOUNTS)})"
+    stored = (table.read() if manifest else totals.limit(0)).select(*ROW_KEYS, *named(was=amounts))
+    rows = totals.join(stored, ROW_KEYS, "left")
+    if is_recount:
+        log.warning("%d bookings were filed late; totalling again", old - notes["bookings"])
+        rows = rows.where(f"was IS DISTINCT FROM {amounts}")
     else:
-        rows = totals.select("*", *named(previous_count="bigint(NULL)", merged_until="''"))
-    table.write(rows, notes={"until": str(until)})
+        rows = with_columns(rows, **{name: f"{name} + nvl(was.{name}, 0)" for name in WORK_AMOUNTS})
+    trace = named(previous_count="was.work_count", merge_no=f"{number}L")
+    reached = max(since, until or (newest + timedelta(microseconds=1) if newest else since))
+    notes = {"until": str(reached), "bookings": now}
+    table.write(rows.select(*ROW_KEYS, *WORK_AMOUNTS, *trace), number, notes)
+
+
+def _before(time: datetime) -> str:
+    return f"(received_at < TIMESTAMP_NTZ '{time}')"
 
 
 def merged_workload(table: StoredTable) -> DataFrame:
     """The stored totals, each with its count before the last merge and what that merge did."""
-    touched = f"merged_until = '{table.manifest()['notes']['until']}'"
+    touched = f"merge_no = {table.manifest()['number']}"
     return table.read().select(
         *ROW_KEYS,
         *WORK_AMOUNTS,

@@ -1,9 +1,11 @@
-"""The figures in studies' result files as tables. Each function takes rows like ``run_files``."""
+"""The figures in studies' result files as tables."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from staffgauge.domain import HOLDOUT_METHODS, PROFESSIONS, STATUSES
-from staffgauge.functions.expressions import named, record, with_columns
+from staffgauge.functions.expressions import named, position_in, record, with_columns
 from staffgauge.functions.json_values import (
     is_json_object,
     json_double,
@@ -14,7 +16,7 @@ from staffgauge.functions.json_values import (
     json_string,
 )
 from staffgauge.functions.ratings import r2_band
-from staffgauge.sources.run_files import current_files
+from staffgauge.sources.run_files import RunFiles, current_files
 
 RUN = ["study_id", "profession", "model_name"]
 
@@ -39,7 +41,7 @@ def _fields_of(value: str, fields: dict) -> dict[str, str]:
     return {name: typed(json_member(value, name)) for name, typed in fields.items()}
 
 
-def evaluation_files(files: DataFrame) -> DataFrame:
+def evaluation_files(files: RunFiles) -> DataFrame:
     """The current test result files with their figures, unreadable ones included."""
     counts = {
         name: json_long(json_member("document", f"classification_counts.{STATUSES[name]}"))
@@ -54,7 +56,18 @@ def evaluations(current: DataFrame) -> DataFrame:
     return current.where("readable").select(*RUN, *TEST_FIELDS, *derived)
 
 
-def epochs(files: DataFrame) -> DataFrame:
+def winners(evaluated: DataFrame, models: Sequence[str]) -> DataFrame:
+    """Per study and profession, the row of :func:`evaluations` with the highest R².
+
+    The earlier of the ``models`` wins a tie.
+    """
+    merit = f"struct(r2, -{position_in('model_name', models)})"
+    rated = evaluated.where("r2 IS NOT NULL").groupBy("study_id", "profession")
+    best = named(best=f"max_by(struct(model_name, r2, mae), {merit})", candidates="count(*)")
+    return rated.agg(*best).select("study_id", "profession", "best.*", "candidates")
+
+
+def epochs(files: RunFiles) -> DataFrame:
     """One row per stored run and epoch, with the lowest validation loss so far."""
     histories = current_files(files, "history", **_fields_of("document", HISTORY_FIELDS))
     zipped = f"posexplode(arrays_zip({', '.join(HISTORY_FIELDS)})) AS (place, figures)"
@@ -73,7 +86,7 @@ def epochs(files: DataFrame) -> DataFrame:
     )
 
 
-def stopping_points(files: DataFrame, patience: int) -> DataFrame:
+def stopping_points(files: RunFiles, patience: int) -> DataFrame:
     """Where early stopping would end each stored run, from one walk along its losses."""
     if patience < 1:
         raise ValueError("patience must be at least 1")
@@ -102,7 +115,7 @@ def stopping_points(files: DataFrame, patience: int) -> DataFrame:
     )
 
 
-def augmentation_runs(files: DataFrame) -> DataFrame:
+def augmentation_runs(files: RunFiles) -> DataFrame:
     """One row per stored augmentation run that names a profession, with its place in the file."""
     run = record(run_no="place + 1", **_fields_of("run", AUGMENTATION_FIELDS))
     runs = f"transform({json_elements('document')}, (run, place) -> {run})"
@@ -110,7 +123,7 @@ def augmentation_runs(files: DataFrame) -> DataFrame:
     return listed.where("profession IS NOT NULL")
 
 
-def holdout_runs(files: DataFrame) -> DataFrame:
+def holdout_runs(files: RunFiles) -> DataFrame:
     """One row per stored hold-out method and profession."""
     entries = ", ".join(
         record(method=f"'{m}'", profession=f"'{p}'", entry=json_member("document", f"{m}.{p}"))

@@ -1,88 +1,122 @@
 """Comparing past studies by the result files that they left behind.
 
 Every query reads the table ``run_files``, or with ``folder`` the files ``<folder>/<study>/<name>``.
+Files count only for the ``models`` asked for, by default the three networks.
 """
 
+import logging
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staffgauge.domain import LOGGED_MODELS, PROFESSIONS
-from staffgauge.functions.expressions import named, position_in, record, with_columns
+from staffgauge.functions.expressions import literal, named, one_of, record, with_columns
 from staffgauge.functions.ratings import r2_band
 from staffgauge.operators import run_results
 from staffgauge.sources.datasets import write_csv, write_json_lines, write_parquet
-from staffgauge.sources.run_files import current_files, run_files_in_folder
+from staffgauge.sources.run_files import RunFiles, current_files, run_files_in_folder
 from staffgauge.sources.tables import read_table
 from staffgauge.storage import materialize, output_folder
 
+log = logging.getLogger(__name__)
+
+_NAMES_IN_WARNING = 20
 _RUN_FIGURES = ("r2", "mae", "rmse", "mape", "num_samples", "train_size", "epochs", "internal_r2")
 
 
 def current_run_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    folder: str | None = None,
+    models: Sequence[str] = LOGGED_MODELS,
 ) -> DataFrame:
     """Every study's recognized result files: their versions, and whether the last is readable."""
-    return _set_unreadable_aside(current_files(_files(spark, data_dir, folder)), output_dir)
+    return _set_unreadable_aside(current_files(_files(spark, data_dir, folder, models)), output_dir)
 
 
 def collect_run_results(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    folder: str | None = None,
+    models: Sequence[str] = LOGGED_MODELS,
 ) -> DataFrame:
     """All studies' test results as one table of profession by model."""
-    current = run_results.evaluation_files(_files(spark, data_dir, folder))
+    files = _files(spark, data_dir, folder, models)
+    if folder:
+        _warn_of_other_models(files)
+    current = run_results.evaluation_files(files)
     return run_results.evaluations(_set_unreadable_aside(current, output_dir))
 
 
 def best_model_per_profession(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    models: Sequence[str] = LOGGED_MODELS,
 ) -> DataFrame:
     """The model with the highest test R² for each study and profession."""
-    merit = f"struct(r2, -{position_in('model_name', LOGGED_MODELS)})"
-    rated = _evaluations(spark, data_dir, folder).where("r2 IS NOT NULL")
-    winners = rated.groupBy("study_id", "profession").agg(
-        *named(best=f"max_by(struct(model_name, r2, mae), {merit})", candidates="count(*)")
-    )
-    return winners.select("study_id", "profession", "best.*", "candidates")
+    return run_results.winners(_evaluations(spark, data_dir, folder, models), models)
 
 
-def best_metrics(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def best_metrics(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    models: Sequence[str] = LOGGED_MODELS,
+) -> DataFrame:
     """Each study's headline figures: its highest R², but at least 0, and its lowest MAE."""
     headline = named(runs="count(*)", best_r2="greatest(max(r2), 0D)", best_mae="min(mae)")
-    return _evaluations(spark, data_dir, folder).groupBy("study_id").agg(*headline)
+    return _evaluations(spark, data_dir, folder, models).groupBy("study_id").agg(*headline)
 
 
-def metric_matrix(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def metric_matrix(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    models: Sequence[str] = LOGGED_MODELS,
+) -> DataFrame:
     """Each study's R² and MAE as a full matrix of professions by models, with 0 in empty cells."""
 
     def cell(profession: str, metric: str, model: str) -> str:
-        own = f"profession = '{profession}' AND model_name = '{model}'"
+        own = f"profession = '{profession}' AND model_name = {literal(model)}"
         return f"nvl(max({metric}) FILTER (WHERE {own}), 0D)"
 
     lines = ", ".join(
         record(
             profession=f"'{profession}'",
             metric=f"'{metric}'",
-            **{model: cell(profession, metric, model) for model in LOGGED_MODELS},
+            **{model: cell(profession, metric, model) for model in models},
         )
         for profession in PROFESSIONS
         for metric in ("r2", "mae")
     )
-    studies = _evaluations(spark, data_dir, folder).groupBy("study_id")
+    studies = _evaluations(spark, data_dir, folder, models).groupBy("study_id")
     matrices = studies.agg(*named(lines=f"array({lines})"))
     return matrices.selectExpr("study_id", "inline_outer(lines)")
 
 
-def training_curves(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def training_curves(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    models: Sequence[str] = LOGGED_MODELS,
+) -> DataFrame:
     """Stored training histories with one row per run and epoch, marking each improvement."""
-    return run_results.epochs(_files(spark, data_dir, folder))
+    return run_results.epochs(_files(spark, data_dir, folder, models))
 
 
 def early_stop_points(
-    spark: SparkSession, data_dir: str, folder: str | None = None, patience: int = 15
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    patience: int = 15,
+    models: Sequence[str] = LOGGED_MODELS,
 ) -> DataFrame:
     """Where early stopping would have ended each stored run, and which epoch it would keep."""
-    return run_results.stopping_points(_files(spark, data_dir, folder), patience)
+    return run_results.stopping_points(_files(spark, data_dir, folder, models), patience)
 
 
 def augmentation_lift(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -130,13 +164,22 @@ def generalization_gap(
 
 
 def all_runs_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    folder: str | None = None,
+    models: Sequence[str] = LOGGED_MODELS,
 ) -> DataFrame:
     """Write test, augmentation and hold-out runs as one flat CSV table for comparison."""
-    return _publish(_all_runs(_files(spark, data_dir, folder)), output_dir, "all_runs")
+    return _publish(_all_runs(_files(spark, data_dir, folder, models)), output_dir, "all_runs")
 
 
-def study_documents(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def study_documents(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    models: Sequence[str] = LOGGED_MODELS,
+) -> DataFrame:
     """All runs of each study as one JSON document that lists them by kind, ready to be served."""
     run = f"struct(run_no, profession, variant_name, {', '.join(_RUN_FIGURES)})"
     # A study's runs come from at most eleven files, which bounds the lists.
@@ -144,7 +187,7 @@ def study_documents(spark: SparkSession, data_dir: str, folder: str | None = Non
         kind: f"sort_array(collect_list({run}) FILTER (WHERE kind = '{kind}'))"
         for kind in ("test_results", "augmentation", "external")
     }
-    studies = _all_runs(_files(spark, data_dir, folder)).groupBy("study_id")
+    studies = _all_runs(_files(spark, data_dir, folder, models)).groupBy("study_id")
     return studies.agg(*named(document=f"to_json({record(**lists)})"))
 
 
@@ -162,14 +205,27 @@ def _all_runs(files: DataFrame) -> DataFrame:
     )
 
 
-def _files(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
+def _files(
+    spark: SparkSession, data_dir: str, folder: str | None, models: Sequence[str] = LOGGED_MODELS
+) -> RunFiles:
     if folder:
-        return run_files_in_folder(spark, folder)
-    return read_table(spark, data_dir, "run_files")
+        return RunFiles(run_files_in_folder(spark, folder), models)
+    return RunFiles(read_table(spark, data_dir, "run_files"), models)
 
 
-def _evaluations(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
-    return run_results.evaluations(run_results.evaluation_files(_files(spark, data_dir, folder)))
+def _warn_of_other_models(files: RunFiles) -> None:
+    is_known = one_of("file_name", files.roles)
+    is_other = f"endswith(file_name, '_test_results.json') AND NOT {is_known}"
+    if others := files.rows.where(is_other).select("file_name").distinct().take(_NAMES_IN_WARNING):
+        names = ", ".join(sorted(row.file_name for row in others))
+        log.warning("Skipping results of professions or models not asked for, such as %s", names)
+
+
+def _evaluations(
+    spark: SparkSession, data_dir: str, folder: str | None, models: Sequence[str]
+) -> DataFrame:
+    files = _files(spark, data_dir, folder, models)
+    return run_results.evaluations(run_results.evaluation_files(files))
 
 
 def _lift(r2: str, baseline: str) -> str:

@@ -1,10 +1,11 @@
 """Data sets that jobs publish: CSV for people and spreadsheets, JSON lines and Parquet."""
 
-from collections.abc import Mapping
+import csv
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from staffgauge.functions.expressions import literal, with_columns
+from staffgauge.functions.expressions import literal, named, with_columns
 from staffgauge.storage import require_replaceable
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -38,7 +39,7 @@ def write_csv(rows: DataFrame, path: str, *, byte_order_mark: bool = False) -> N
 def read_csv(
     spark: SparkSession, path: str, types: Mapping[str, str], keep_empty_text: bool = False
 ) -> DataFrame:
-    """Read those columns of ``types`` that the header has, which must be alike in all files.
+    """Read those columns of ``types`` that the header has. Files whose headers differ are refused.
 
     Files may be UTF-8, with or without a byte order mark, or Windows-1254, which is assumed for
     every record that isn't valid UTF-8. Empty cells and unreadable numbers give null, but with
@@ -48,8 +49,7 @@ def read_csv(
     if keep_empty_text:
         # The parser puts this into unquoted empty cells, and no Latin-1 text can equal it.
         reader = reader.option("nullValue", "\N{EMPTY SET}")
-    mark = BYTE_ORDER_MARK.encode().decode(_BYTE_CHARSET)
-    header = [name.removeprefix(mark).strip('"') for name in reader.csv(path).columns]
+    header = _common_header(spark, path)
     schema = ", ".join(f"`{name}` {types.get(name, 'string')}" for name in header)
     rows = reader.schema(schema).csv(path).selectExpr(*(name for name in types if name in header))
 
@@ -62,13 +62,30 @@ def read_csv(
     return with_columns(rows, **texts)
 
 
+def _common_header(spark: SparkSession, path: str) -> list[str]:
+    """Spark assigns cells by position, so a file in another order would swap columns unnoticed."""
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND value != ''")
+    firsts = lines.groupBy("_metadata.file_path").agg(*named(line="binary(first(value))"))
+    layouts = {}
+    for line, file in firsts.groupBy("line").agg(*named(file="min(file_path)")).collect():
+        text = line.removeprefix(BYTE_ORDER_MARK.encode()).decode(_BYTE_CHARSET)
+        layouts[tuple(next(csv.reader([text])))] = file
+    if len(layouts) > 1:
+        raise ValueError("The headers of {} and {} differ".format(*sorted(layouts.values())))
+    if not layouts:
+        raise ValueError(f"No file at {path} has a header")
+    return list(*layouts)
+
+
 def write_json_lines(rows: DataFrame, path: str) -> None:
     """Replace the data set at ``path`` with one UTF-8 JSON object per row, nulls included."""
     _replacing(rows, path).json(path, ignoreNullFields=False)
 
 
-def write_parquet(rows: DataFrame, path: str, folder_per: str | None = None) -> None:
-    """Replace the data set at ``path`` with Parquet files, optionally partitioned by a column."""
+def write_parquet(
+    rows: DataFrame, path: str, folder_per: str | Sequence[str] | None = None
+) -> None:
+    """Replace the data set at ``path`` with Parquet files, optionally partitioned by columns."""
     _replacing(rows, path).parquet(path, partitionBy=folder_per)
 
 

@@ -1,12 +1,14 @@
 """JSON result files of studies: recognized by name, parsed once, and reduced to their figures."""
 
+from collections.abc import Sequence
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staffgauge.domain import LOGGED_MODELS, PROFESSIONS
 from staffgauge.functions.expressions import named, one_of, record, relabel, with_columns
-from staffgauge.functions.json_values import framed, sole_document
+from staffgauge.functions.json_values import sole_document
 
 
 class FileRole(NamedTuple):
@@ -17,16 +19,22 @@ class FileRole(NamedTuple):
     model_name: str | None = None
 
 
-FILE_ROLES = {
-    **{
-        f"{profession}_{model}_{kind}.json": FileRole(kind, profession, model)
-        for kind in ("test_results", "history")
-        for profession in PROFESSIONS
-        for model in LOGGED_MODELS
-    },
-    "augmentation_runs.json": FileRole("augmentation"),
-    "external_test_results.json": FileRole("external"),
-}
+class RunFiles(NamedTuple):
+    """Rows like those of ``run_files``, and the names of the models whose files count."""
+
+    rows: DataFrame
+    models: Sequence[str] = LOGGED_MODELS
+
+    @property
+    def roles(self) -> dict[str, FileRole]:
+        """The file names that are recognized."""
+        per_model = product(("test_results", "history"), PROFESSIONS, self.models)
+        return {
+            **{f"{p}_{m}_{kind}.json": FileRole(kind, p, m) for kind, p, m in per_model},
+            "augmentation_runs.json": FileRole("augmentation"),
+            "external_test_results.json": FileRole("external"),
+        }
+
 
 # Of several versions of a file, the current one has the greatest value of this.
 VERSION_ORDER = "struct(written_at, file_id)"
@@ -50,27 +58,29 @@ def run_files_in_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def parse_files(files: DataFrame, kind: str | None = None) -> DataFrame:
+def parse_files(files: RunFiles, kind: str | None = None) -> DataFrame:
     """Keep the recognized files, or those of one kind, and add each one's variant ``document``.
 
     The document is null unless the text is one complete JSON object (an array for augmentation).
+    An object may repeat a key. Spark allows that only for a whole session, so it is switched on.
     """
-    roles = {name: role for name, role in FILE_ROLES.items() if kind in (None, role.kind)}
+    files.rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    roles = {name: role for name, role in files.roles.items() if kind in (None, role.kind)}
     is_list = one_of("file_name", (n for n, role in roles.items() if role.kind == "augmentation"))
     opens_right = rf"if({is_list}, json_text RLIKE r'\A\s*+\[', json_text RLIKE r'\A\s*+\{{')"
-    parsed = with_columns(files.where(one_of("file_name", roles)), frame=framed("json_text"))
-    return with_columns(parsed, document=f"if({opens_right}, {sole_document('frame')}, NULL)")
+    document = f"if({opens_right}, {sole_document('json_text')}, NULL)"
+    return with_columns(files.rows.where(one_of("file_name", roles)), document=document)
 
 
-def file_role() -> dict[str, str]:
+def file_role(files: RunFiles) -> dict[str, str]:
     """The columns ``kind``, ``profession`` and ``model_name``, derived from ``file_name``."""
     return {
-        part: relabel("file_name", {n: role[at] for n, role in FILE_ROLES.items() if role[at]})
+        part: relabel("file_name", {n: role[at] for n, role in files.roles.items() if role[at]})
         for at, part in enumerate(FileRole._fields)
     }
 
 
-def current_files(files: DataFrame, kind: str | None = None, /, **fields: str) -> DataFrame:
+def current_files(files: RunFiles, kind: str | None = None, /, **fields: str) -> DataFrame:
     """The last written version of each study's files, with ``fields`` taken from its ``document``.
 
     Fields are extracted before versions are compared, so the texts are never shuffled.
@@ -80,4 +90,5 @@ def current_files(files: DataFrame, kind: str | None = None, /, **fields: str) -
     current = versions.groupBy("study_id", "file_name").agg(
         *named(versions="count(*)", content=f"max_by(content, {VERSION_ORDER})")
     )
-    return current.select("study_id", "file_name", *named(**file_role()), "versions", "content.*")
+    role = named(**file_role(files))
+    return current.select("study_id", "file_name", *role, "versions", "content.*")

@@ -1,31 +1,39 @@
 """A Parquet table that incremental jobs add numbered batches of rows to."""
 
+from collections import deque
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from staffgauge.operators.ranking import top_per_group
-from staffgauge.sources.datasets import write_parquet
-from staffgauge.storage import matching_paths, read_document, write_document
+from staffgauge.storage import NewPaths, matching_paths, read_document, write_document
 
-# A table with keys is rewritten as a whole after this many batches, so that reading stays cheap.
-BATCHES_PER_REWRITE = 16
+# This many folders that cover equally many batches are merged into one. After a million batches a
+# read touches under 50 folders, and a row has been rewritten at most six times.
+PARTS_PER_MERGE = 8
+
+# A reader has this many batches to finish before the folders that it reads may be removed.
+VERSIONS_KEPT = 16
 
 
-@dataclass(frozen=True)
 class StoredTable:
     """Rows at ``path``. With ``keys`` a later row replaces an earlier one; without, rows add up.
 
+    A row for which the condition ``deletes`` holds removes its key instead.
+
     Each batch goes to its own folder and only counts once its manifest is written. A job that
     stops halfway therefore leaves the table as it was, and a batch costs what it changes rather
-    than what the table holds. There must be one writer at a time.
+    than what the table holds. There must be one writer at a time. It removes what it has itself
+    written and superseded, and never anything that it found there.
     """
 
-    spark: SparkSession
-    path: str
-    keys: Sequence[str] = ()
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str] = (), deletes: str = "false"
+    ):
+        self.spark, self.path, self.keys, self._deletes = spark, path, list(keys), deletes
+        self._paths, self._versions = NewPaths(spark), deque(maxlen=VERSIONS_KEPT)
 
     def manifest(self) -> dict | None:
         """The last complete batch's ``number`` and ``notes``, or ``None`` before the first."""
@@ -35,47 +43,60 @@ class StoredTable:
     def read(self, if_missing: StructType | None = None) -> DataFrame:
         """The current rows. Before the first batch, none of the schema ``if_missing``."""
         if manifest := self.manifest():
-            return self._rows(manifest).drop("_batch")
+            return self._rows(manifest, manifest["parts"]).drop("_batch")
         if if_missing is None:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
         return self.spark.createDataFrame([], if_missing)
 
     def write(
-        self, rows: DataFrame, number: int | None = None, notes: Mapping[str, str] | None = None
+        self, rows: DataFrame, number: int | None = None, notes: Mapping | None = None
     ) -> bool:
         """Store ``rows`` as batch ``number``, by default the next. False if already stored."""
+        before = self.manifest() or {"number": -1, "parts": []}
         if number is None:
-            number = last["number"] + 1 if (last := self.manifest()) else 0
-        elif self._manifest_of(number):
+            number = before["number"] + 1
+        elif number <= before["number"]:
             return False
-        before = self._manifest_of(number - 1) if number else {}
-        if before is None:
+        elif number > before["number"] + 1:
             raise ValueError(f"The table at {self.path} lacks the batch before number {number}")
         batch = rows.selectExpr("*", f"{number}L AS _batch")
-        write_parquet(batch, self._part("batch", number))
-        manifest = {**before, "number": number, "schema": batch.schema.jsonValue(), "notes": notes}
-        if self.keys and (number + 1) % BATCHES_PER_REWRITE == 0:
-            write_parquet(self._rows(manifest), self._part("whole", number))
-            manifest["whole"] = number
-        write_document(self.spark, self._part("manifest", number), manifest)
+        parts = [*before["parts"], self._store(batch, number, batches=1)]
+        layout = {"schema": batch.schema.jsonValue(), "keys": self.keys, "deletes": self._deletes}
+        manifest = {"number": number, "notes": notes, "parts": parts, **layout}
+        while alike := _due_for_merging(parts):
+            covered = sum(part["batches"] for part in alike)
+            parts[-len(alike) :] = [self._store(self._rows(manifest, alike), number, covered)]
+
+        committed = self._paths.make(f"{self.path}/manifest-{number:010d}")
+        write_document(self.spark, committed, manifest)
+        self._versions.append([committed, *self._folders(parts)])
+        self._paths.remove_all_but(chain.from_iterable(self._versions))
         return True
 
-    def _part(self, kind: str, number: int) -> str:
-        return f"{self.path}/{kind}-{number:010d}"
+    def _store(self, rows: DataFrame, number: int, batches: int) -> dict:
+        folder = self._paths.make(f"{self.path}/rows-{number:010d}")
+        (rows.hint("rebalance") if batches > 1 else rows).write.parquet(folder)
+        return {"folder": folder.rpartition("/")[2], "batches": batches}
 
-    def _manifest_of(self, number: int) -> dict | None:
-        return read_document(self.spark, self._part("manifest", number))
+    def _folders(self, parts: Sequence[dict]) -> list[str]:
+        return [f"{self.path}/{part['folder']}" for part in parts]
 
-    def _rows(self, manifest: dict) -> DataFrame:
+    def _rows(self, manifest: dict, parts: Sequence[dict]) -> DataFrame:
+        """What some consecutive parts amount to. Deletions stay while there are older parts."""
         reader = self.spark.read.schema(StructType.fromJson(manifest["schema"]))
-        start = manifest.get("whole", 0)
-        base = reader.parquet(self._part("whole" if "whole" in manifest else "batch", start))
-        later = [self._part("batch", number) for number in range(start + 1, manifest["number"] + 1)]
-        if not later:
-            return base
-        changes = reader.parquet(*later)
-        if self.keys:
-            # While the changes are few, this is a broadcast join and the base never moves.
-            base = base.join(changes, list(self.keys), "left_anti").select(base.columns)
-            changes = top_per_group(changes, self.keys, "_batch DESC", 1).drop("rank_no")
-        return base.union(changes)
+        oldest, *later = self._folders(parts)
+        rows, keys = reader.parquet(oldest), manifest["keys"]
+        if later:
+            changes = reader.parquet(*later)
+            if keys:
+                # While the changes are few, this is a broadcast join and the base never moves.
+                rows = rows.join(changes, keys, "left_anti").select(rows.columns)
+                changes = top_per_group(changes, keys, "_batch DESC", 1).drop("rank_no")
+            rows = rows.union(changes)
+        is_whole = parts[0] == manifest["parts"][0]
+        return rows.where(f"({manifest['deletes']}) IS NOT TRUE") if is_whole else rows
+
+
+def _due_for_merging(parts: Sequence[dict]) -> list[dict]:
+    alike = [part for part in parts if part["batches"] == parts[-1]["batches"]]
+    return alike if len(alike) >= PARTS_PER_MERGE else []

@@ -6,7 +6,7 @@ import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,6 +84,26 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} is not an earlier output, so it will not be replaced")
 
 
+class NewPaths:
+    """Hands out unused paths, and can remove what was written to them, but nothing else."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._made = spark, set()
+
+    def make(self, prefix: str) -> str:
+        """A path that starts with ``prefix`` and has never been used."""
+        path = f"{prefix}-{uuid.uuid4().hex}"
+        self._made.add(path)
+        return path
+
+    def remove_all_but(self, needed: Iterable[str]) -> None:
+        """Remove the paths from :meth:`make` that aren't needed any more."""
+        for path in self._made - set(needed):
+            file_system, location = _locate(self._spark, path)
+            file_system.delete(location, True)
+            self._made.remove(path)
+
+
 def write_document(spark: SparkSession, path: str, document: Any) -> None:
     """Write one small UTF-8 JSON file, such as a model or a run record, replacing an older one."""
     content = json.dumps(document, ensure_ascii=False).encode()

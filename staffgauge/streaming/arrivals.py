@@ -1,6 +1,6 @@
 """Delivered files, loaded as they arrive."""
 
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +27,7 @@ def stream_file_intake(
     """
     folder = output_folder(spark, output_dir, "stream")
 
+    @cache
     def table(name: str) -> StoredTable:
         return StoredTable(spark, f"{folder}/{name}")
 

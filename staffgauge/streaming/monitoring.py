@@ -2,43 +2,59 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffgauge.domain import KEYS, LOGGED_MODELS, PROFESSIONS
-from staffgauge.functions.expressions import named, record, text_array, with_columns
+from staffgauge.domain import KEYS, LOGGED_MODELS
+from staffgauge.functions.expressions import named, record, with_columns
 from staffgauge.functions.json_values import json_double, json_member
+from staffgauge.functions.numbers import NO_NUMBER
 from staffgauge.functions.ratings import assessment, status_counts
 from staffgauge.operators.features import staff_by_profession
 from staffgauge.operators.gaps import ESTIMATE_BY_AGE, SETS_A_NORM
 from staffgauge.operators.residuals import MODEL, log_metrics, usable_estimates
-from staffgauge.sources.run_files import VERSION_ORDER, file_role, parse_files
+from staffgauge.sources.run_files import VERSION_ORDER, RunFiles, file_role, parse_files
 from staffgauge.sources.stored_table import StoredTable
 from staffgauge.sources.tables import read_table, stream_table
 from staffgauge.storage import output_folder
-from staffgauge.streaming.runner import Pace, keep_current, once_per
+from staffgauge.streaming.runner import (
+    Pace,
+    for_each_batch,
+    keep_current,
+    once_per,
+    run,
+    store_batch,
+)
 
 
 def stream_status_board(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Each province's districts by status, from the table ``district_statuses`` that it keeps."""
+    """Each province's districts by status, kept in ``status_board`` after every batch.
+
+    The table ``district_statuses`` holds every district, as unclear until it is first scored. The
+    register is read once, by the first run.
+    """
     keys, folder = ["profession", *KEYS], output_folder(spark, output_dir, "stream")
-    table = StoredTable(spark, f"{folder}/district_statuses", keys)
-    staff = read_table(spark, data_dir, "staff")
-    headcounts = staff_by_profession(staff).select(*keys, *named(headcount="nvl(headcount, 0D)"))
+    register = StoredTable(spark, f"{folder}/headcounts")
+    statuses = StoredTable(spark, f"{folder}/district_statuses", keys)
+    board = StoredTable(spark, f"{folder}/status_board", ["profession", "il_kod"])
+    if not register.manifest():
+        staff = staff_by_profession(read_table(spark, data_dir, "staff"))
+        register.write(staff.select(*keys, *named(headcount="nvl(headcount, 0D)")))
+
+    def publish(districts: DataFrame, number: int) -> None:
+        rated = districts.select(*keys, "headcount", "prediction", *named(**assessment()))
+        store_batch(statuses, rated, number)
+        counts = named(**status_counts(), net_gap="nvl(sum(gap), 0D)")
+        board.write(statuses.read().groupBy(board.keys).agg(*counts), number)
+
+    if not board.manifest():
+        publish(with_columns(register.read(), prediction=NO_NUMBER), 0)
     estimates = stream_table(spark, data_dir, "estimates", pace.files_per_batch)
     # Joining after the aggregate means that a much-scored district is one row in the join.
     latest = named(prediction=f"max({ESTIMATE_BY_AGE}).predicted")
-    current = estimates.where(SETS_A_NORM).groupBy(keys).agg(*latest).join(headcounts, keys)
-    return status_board(staff, keep_current(with_columns(current, **assessment()), table, pace))
-
-
-def status_board(staff: DataFrame, statuses: DataFrame) -> DataFrame:
-    """Count the stored statuses per profession and province. Unscored districts are unclear."""
-    place, counts = ["profession", "il_kod"], status_counts("balanced", "deficit", "surplus")
-    provinces = staff.groupBy("il_kod").count()
-    lines = provinces.selectExpr(f"explode({text_array(PROFESSIONS)}) AS profession", "*")
-    scored = statuses.groupBy(place).agg(*named(**counts, net_gap="sum(gap)"))
-    board = lines.join(scored, place, "left").na.fill(0)
-    return board.selectExpr(*place, *counts, f"count - {' - '.join(counts)} AS unclear", "net_gap")
+    current = estimates.where(SETS_A_NORM).groupBy(keys).agg(*latest).join(register.read(), keys)
+    changes = for_each_batch(current, lambda rows, n: publish(rows, n + 1), statuses.path, "update")
+    run(pace, changes)
+    return board.read()
 
 
 def stream_model_metrics(
@@ -56,11 +72,12 @@ def stream_best_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Each study's best model per profession. A rewritten file withdraws its earlier version."""
-    keys = ["study_id", "profession"]
-    table = StoredTable(spark, f"{output_folder(spark, output_dir, 'stream')}/best_models", keys)
-    files = stream_table(spark, data_dir, "run_files", pace.files_per_batch)
+    keys, folder = ["study_id", "profession"], output_folder(spark, output_dir, "stream")
+    # A pair that has lost its last usable file comes without an R².
+    table = StoredTable(spark, f"{folder}/best_models", keys, deletes="r2 IS NULL")
+    files = RunFiles(stream_table(spark, data_dir, "run_files", pace.files_per_batch))
     r2 = json_double(json_member("document", "r2"))
-    versions = with_columns(parse_files(files, "test_results"), **file_role(), r2=r2)
+    versions = with_columns(parse_files(files, "test_results"), **file_role(files), r2=r2)
     # The state of a pair is the current version of each model's file.
     newest = {
         model: f"max_by(struct(r2, file_id), if(model_name = '{model}', {VERSION_ORDER}, NULL))"
@@ -74,5 +91,4 @@ def stream_best_models(
     winners = with_columns(pairs, best=f"greatest({', '.join(entrants)})").selectExpr(
         *keys, "best.name AS model_name", "best.r2", "best.file_id"
     )
-    # A pair that has lost its last usable file is stored without an R², which deletes it.
-    return keep_current(winners, table, pace).where("r2 IS NOT NULL")
+    return keep_current(winners, table, pace)

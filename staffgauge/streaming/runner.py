@@ -1,8 +1,11 @@
 """Starting streams into stored tables and waiting for them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -22,13 +25,15 @@ class Pace:
 
 def into_table(stream: DataFrame, table: StoredTable) -> DataStreamWriter:
     """Upsert each batch's changed rows into a table with keys, or append them to one without."""
+    mode = "update" if table.keys else "append"
+    return for_each_batch(stream, partial(store_batch, table), table.path, mode)
 
-    def store(batch: DataFrame, number: int) -> None:
-        if not table.write(batch, number):
-            # A replayed batch is stored already, but its state only advances if it runs.
-            batch.write.format("noop").mode("overwrite").save()
 
-    return for_each_batch(stream, store, table.path, "update" if table.keys else "append")
+def store_batch(table: StoredTable, batch: DataFrame, number: int) -> None:
+    """Write a stream's batch unless the table has it already, as it may after a restart."""
+    if not table.write(batch, number):
+        # The stream's state only advances if the batch runs.
+        batch.write.format("noop").mode("overwrite").save()
 
 
 def for_each_batch(
@@ -65,8 +70,11 @@ def once_per(stream: DataFrame, key: str) -> DataFrame:
     """Pass on the first row of each key, however long after it a copy arrives.
 
     Streams drop duplicates only after the shuffle, so a flood of copies would meet in one task.
-    Dropping them per input partition first leaves that task one copy from each, at the price of
-    keeping the keys twice.
+    So they are first thinned out within each Arrow batch, which needs no state.
     """
-    thinned = stream.selectExpr("*", "spark_partition_id() AS _salt").dropDuplicates([key, "_salt"])
-    return thinned.drop("_salt").dropDuplicates([key])
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])

@@ -29,6 +29,13 @@ def test_csv_round_trip(spark, tmp_path, marked):
     assert_same_rows(loaded, rows, tolerance=0)
 
 
+def test_files_with_different_headers_are_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("il_kod,ilce_kod\n1,20\n")
+    (tmp_path / "b.csv").write_text("ilce_kod,il_kod\n30,1\n")
+    with pytest.raises(ValueError, match="headers of .*a.csv and .*b.csv differ"):
+        read_csv(spark, str(tmp_path), {"il_kod": "bigint", "ilce_kod": "bigint"})
+
+
 def test_only_earlier_output_is_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("kept")
     for taken in (tmp_path, tmp_path / "notes.txt"):
@@ -94,14 +101,41 @@ def batch(spark, *rows):
     return frame(spark, "key INT, value STRING", rows)
 
 
+def folders_read(table):
+    return {file.split("/")[-2] for file in table.read().inputFiles()}
+
+
 def test_stored_table_upserts_through_rewrites(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "BATCHES_PER_REWRITE", 3)
+    monkeypatch.setattr(stored_table, "PARTS_PER_MERGE", 3)
     table = StoredTable(spark, str(tmp_path), ["key"])
     for number in range(4):
         table.write(batch(spark, (number, f"added {number}"), (9, f"changed {number}")))
     assert tuples(table.read()) == [*((n, f"added {n}") for n in range(4)), (9, "changed 3")]
-    folders = {file.split("/")[-2] for file in table.read().inputFiles()}
-    assert folders == {"whole-0000000002", "batch-0000000003"}
+    assert sorted(name[:15] for name in folders_read(table)) == [f"rows-{n:010d}" for n in (2, 3)]
+
+
+def test_a_deleted_key_stays_deleted_through_every_merge(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "PARTS_PER_MERGE", 2)
+    table, expected = StoredTable(spark, str(tmp_path), ["key"], "value IS NULL"), {}
+    changes = [(1, "a"), (2, "b"), (3, "c"), (3, None), (1, None), (4, "d"), (3, "e"), (2, None)]
+    for key, value in changes:
+        table.write(batch(spark, (key, value)))
+        expected[key] = value
+        reader = StoredTable(spark, str(tmp_path))
+        assert tuples(reader.read()) == sorted(row for row in expected.items() if row[1])
+    assert spark.read.parquet(*table.read().inputFiles()).count() == 2
+
+
+def test_a_long_run_keeps_few_folders_and_removes_only_its_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "VERSIONS_KEPT", 2)
+    StoredTable(spark, str(tmp_path)).write(batch(spark, (0, "a")))
+    found_there, table = set(tmp_path.iterdir()), StoredTable(spark, str(tmp_path))
+    for number in range(1, 42):
+        table.write(batch(spark, (number, "a")))
+    assert tuples(table.read()) == [(number, "a") for number in range(42)]
+    assert len(folders_read(table)) == 7
+    assert (len(list(tmp_path.glob("rows-*"))), len(list(tmp_path.glob("manifest-*")))) == (8, 3)
+    assert found_there <= set(tmp_path.iterdir())
 
 
 def test_stored_table_takes_a_batch_once(spark, tmp_path):
@@ -137,5 +171,6 @@ def test_runs_get_their_own_folders_in_the_shared_folder(spark):
 
 def test_only_a_local_session_may_lack_a_shared_folder():
     assert shared_folder(unconfigured_session("local[2]")).startswith("file:")
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(unconfigured_session("yarn"))
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            shared_folder(unconfigured_session(master))

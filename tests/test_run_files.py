@@ -42,6 +42,15 @@ def test_only_one_complete_object_is_readable(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out/unreadable_files")).count() == len(broken)
 
 
+def test_readability_is_the_same_on_a_session_with_default_settings(spark, tmp_path):
+    forged = ['{"r2":0.9}],"x":[1', '{"r2":0.9}],"complete":true} junk', '{"r2":0.9},"x"] junk']
+    folder = studies(tmp_path, TESTED, '{"r2":0.5,"r2":0.6,"num_samples":12.7}', *forged)
+    plain = spark.newSession()
+    assert plain.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    found = results.collect_run_results(plain, folder).select("study_id", "r2", "num_samples")
+    assert tuples(found) == [(0, 0.6, None)]
+
+
 def is_one_object(text):
     try:
         return isinstance(json.loads(text), dict)

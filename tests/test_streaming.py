@@ -10,9 +10,9 @@ import pytest
 from staffgauge.plans import features_sql, intake, training
 from staffgauge.sources.deliveries import intake_log, open_files
 from staffgauge.sources.stored_table import StoredTable
-from staffgauge.sources.tables import read_table
+from staffgauge.sources.tables import read_table, stream_table
 from staffgauge.streaming import answers, arrivals, monitoring, monitoring_sql, totals, totals_sql
-from staffgauge.streaming.runner import Pace
+from staffgauge.streaming.runner import Pace, once_per
 from tests.support import assert_same_rows, duck, raw_table, sample_table, tuples, write_tables
 
 
@@ -30,6 +30,9 @@ class Inbox:
     def run(self, job):
         return job(self.spark, self.data_dir, str(self.output), Pace(files_per_batch=1))
 
+    def stored(self, table):
+        return StoredTable(self.spark, str(self.output / table)).read()
+
     def forget_last_commit(self):
         """As if the job had stopped after writing its last batch, but before noting that."""
         for commits in self.output.glob("*_progress/commits"):
@@ -98,13 +101,61 @@ def test_a_rewritten_file_withdraws_the_winner(inbox):
             for model, day, text in files
         )
         box.receive(raw_table("run_files", records))
-        return tuples(box.run(monitoring.stream_best_models).select("model_name", "file_id"))
+        assert_same_rows(box.run(monitoring.stream_best_models), box.stored("best_models"))
+        return tuples(box.stored("best_models").select("model_name", "file_id"))
 
     assert winners_after(("resnet", 2, '{"r2": -1}'), ("mlp", 3, '{"r2": -1}')) == [("mlp", 3)]
     assert winners_after(("mlp", 4, "{"), ("resnet", 1, '{"r2": 0.9}')) == [("resnet", 2)]
     assert winners_after(("resnet", 5, '{"r2": NaN}')) == []
 
 
+def estimate(number, district, observed, predicted, day=1):
+    model = {"profession": "gida", "model_name": "mlp", "model_version": 1}
+    figures = {"observed": observed, "predicted": predicted, "scored_at": datetime(2024, 1, day)}
+    return {"estimate_id": number, "il_kod": 1, "ilce_kod": district, **model, **figures}
+
+
+def test_the_stored_board_is_current_between_batches(spark, tmp_path):
+    staff = [{"il_kod": 1, "ilce_kod": code, "gida_muhendisi": "5"} for code in (1, 2)]
+    register = write_tables(tmp_path / "register", staff=raw_table("staff", staff))
+    box = Inbox(spark, tmp_path, register, "estimates")
+
+    def stored_after(*estimates):
+        box.receive(raw_table("estimates", estimates))
+        box.run(monitoring.stream_status_board)
+        statuses = box.stored("district_statuses").where("profession = 'gida'")
+        [line] = box.stored("status_board").where("profession = 'gida'").collect()
+        return [row[-1] for row in tuples(statuses)], line[2:]
+
+    assert stored_after(estimate(1, 1, 0, 9, 5)) == (["norm_eksigi", "belirsiz"], (0, 1, 0, 1, -4))
+    # The register isn't needed again.
+    (tmp_path / "raw/staff.parquet").unlink()
+    late = estimate(2, 1, 0, 2, 6), estimate(3, 1, 0, 5, 4), estimate(4, 3, 0, 5)
+    assert stored_after(*late) == (["norm_fazlasi", "belirsiz"], (0, 0, 1, 1, 3))
+
+
+def test_every_estimate_weighs_the_same_and_is_remembered_once(spark, inbox):
+    box, first = inbox("estimates"), estimate(1, 1, 1, 4)
+    box.receive(raw_table("estimates", [first] * 3))
+    later = [first, estimate(2, 1, 4, 4), estimate(3, 1, 7, 7), estimate(4, 1, None, 1)]
+    box.receive(raw_table("estimates", later))
+    [metrics] = box.run(monitoring.stream_model_metrics).collect()
+    assert metrics[3:] == pytest.approx((3, 1, 3**0.5, 0.5))
+    unique = once_per(stream_table(spark, box.data_dir, "estimates"), "estimate_id")
+    assert unique._jdf.queryExecution().analyzed().toString().count("Deduplicate") == 1
+
+
+def test_a_late_booking_revises_its_own_month(inbox):
+    box, end_of_march = inbox("workload"), datetime(2024, 3, 31, 23, 59)
+    booking = {"il_kod": 1, "ilce_kod": 1, "profession": "gida", "islem_adeti": 2}
+    on_time = {**booking, "worked_at": end_of_march, "received_at": end_of_march}
+    box.receive(raw_table("workload", [on_time, on_time, {**on_time, "ilce_kod": None}]))
+    late = {**on_time, "ilce_kod": 2, "received_at": datetime(2025, 1, 1)}
+    box.receive(raw_table("workload", [late, {**late, "worked_at": None}]))
+    march = datetime(2024, 3, 1).date()
+    assert tuples(box.run(totals.stream_monthly_workload)) == [("gida", 1, march, 6, 0, 3, 1)]
+
+
 def test_each_delivery_is_loaded_once(spark, inbox, data_dir):
     box = inbox("deliveries")
     log = box.run_in_parts(arrivals.stream_file_intake, sample_table(data_dir, "deliveries"))
