@@ -1,6 +1,6 @@
 """What all families share: settings, examples, the training history and early stopping."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple, Protocol
 
@@ -8,10 +8,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from staffgauge.domain import SEED
-from staffgauge.functions.expressions import one_of
+from staffgauge.functions.draws import ticket, uniform
+from staffgauge.functions.expressions import one_of, position_in, with_columns
 from staffgauge.operators.feature_sets import FeatureSets, as_matrix
+from staffgauge.storage import materialize
+
+# Single precision halves what a pass reads, and hides the last digits of sums, which depend on the
+# order in which Spark added them up.
+SINGLE_PRECISION = "cast(vector AS ARRAY<FLOAT>)"
 
 
 @dataclass(frozen=True)
@@ -19,8 +26,11 @@ class TrainSettings:
     """How long and how cautiously to train.
 
     A ``strict`` run fits even its cleaning to the train rows alone, and leaves out the features
-    that give the headcount away. The last five settings concern the networks, which choose the
-    last two by the amount of data.
+    that give the headcount away. Width, dropout, learning rate and batch size concern the networks.
+
+    Networks and trees learn from rows dealt into ``shards``, which is also the most tasks that work
+    at once. Raise it for a large register, to about one per 250,000 rows. It helps decide
+    the model, so it never follows the size of the cluster by itself.
     """
 
     rounds: int = 100
@@ -31,11 +41,11 @@ class TrainSettings:
     hidden_width: int = 128
     dropout: float = 0.3
     learning_rate: float = 3e-3
-    batch_size: int | None = None
-    shards: int | None = None
+    batch_size: int = 80
+    shards: int = 8
 
     def __post_init__(self):
-        if min(self.rounds, self.patience, self.batch_size or 1, self.shards or 1) < 1:
+        if min(self.rounds, self.patience, self.batch_size, self.shards) < 1:
             raise ValueError("Rounds, patience, batch size and shards must be at least 1")
         if self.hidden_width < 4 or not 0 <= self.dropout < 1:
             raise ValueError("Networks need a width of at least 4 and a dropout from 0 to below 1")
@@ -59,6 +69,18 @@ class Examples:
         chosen = self.rows.where(one_of("split", splits))
         return chosen.selectExpr(f"{self.by} AS dataset", "split", "headcount", "vector", *also)
 
+    def in_shards(self, settings: TrainSettings) -> DataFrame:
+        """Store the train and validation rows in a layout that only they and the settings decide.
+
+        Each data set gets its own stretch of shards, so that a task serves only a few models.
+        """
+        own = ticket(settings.seed, "shard", *self.identity)
+        rows = self.of("train", "validation", also=[f"{own} AS ticket"])
+        place = f"{position_in('dataset', self.features)} - 1 + {uniform('ticket', 0)}"
+        shard = F.expr(f"int(({place}) * {settings.shards} / {len(self.features)})")
+        dealt = with_columns(rows, vector=SINGLE_PRECISION).repartitionById(settings.shards, shard)
+        return materialize(dealt.sortWithinPartitions("ticket").drop("ticket"))
+
 
 class Round(NamedTuple):
     """The errors after one round of training. Without validation rows those errors are null."""
@@ -146,6 +168,16 @@ class Fit(NamedTuple):
     history: History
 
 
+class Journal(Protocol):
+    """Where a long fit leaves its state as it goes on, so that another process can continue it."""
+
+    def recall(self, run: Run) -> tuple[Fit, dict] | None:
+        """The last fit and state that were kept for the run."""
+
+    def note(self, run: Run, fit: Fit, state: Callable[[], dict], is_last: bool) -> None:
+        """Learn of the best fit after another round, and of how to get the state as JSON."""
+
+
 def as_matrices(batch: pa.RecordBatch, split: str) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
     """Each data set's features and headcounts in a batch of :meth:`Examples.of`."""
     in_split = pc.equal(batch["split"], split)

@@ -62,8 +62,8 @@ class LinearSplines:
 
 def fit_linear(
     examples: Examples, families: Sequence[str], settings: TrainSettings
-) -> dict[Run, Fit]:
-    """Fit ``ridge`` or ``splines`` or both to every data set."""
+) -> Iterator[dict[Run, Fit]]:
+    """Fit ``ridge`` or ``splines`` or both to every data set. All runs end together."""
 
     def cross_products(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
         for batch in batches:
@@ -92,7 +92,7 @@ def fit_linear(
         history = History.until_stopped(rounds, settings)
         best = paths[run.name][history.best_round - 1]
         fits[run] = Fit(LinearSplines(KNOTS[run.family], best.tolist()), history)
-    return fits
+    yield fits
 
 
 def _terms(features: np.ndarray, knots: Sequence[float]) -> np.ndarray:

@@ -5,23 +5,25 @@ by shard size (McDonald, Hall and Mann, 2010). One Spark job per epoch serves al
 sets, and it validates the previous epoch's weights on its way through the rows.
 """
 
+import base64
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property, partial
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from staffgauge.functions.draws import ticket, uniform
-from staffgauge.functions.expressions import named, position_in, with_columns
+from staffgauge.functions.expressions import named
 from staffgauge.models.fitting import (
     Examples,
     Fit,
     History,
+    Journal,
     Round,
     Run,
     TrainSettings,
@@ -31,15 +33,6 @@ from staffgauge.models.fitting import (
 )
 from staffgauge.models.layers import Chain, build_layers
 from staffgauge.models.partial_sums import sum_by_name
-from staffgauge.storage import materialize
-
-# A shard needs enough rows for a useful number of steps, but not so many that it drifts
-# far from the other shards within an epoch.
-MIN_SHARD_ROWS = 256
-MAX_SHARD_ROWS = 262_144
-# Larger batches cost less per row, so they grow once a shard has rows for this many steps.
-STEPS_PER_EPOCH = 32
-BATCH_SIZES = (64, 512)
 
 MAX_GRADIENT_NORM = 1.0
 ADAM_DECAYS = (0.9, 0.999)
@@ -73,13 +66,24 @@ class Network:
         return self.layers(self.weights, features, None)[0][:, 0]
 
     def save(self, folder: str) -> dict:
-        """The whole network as JSON."""
-        return {**asdict(self), "weights": self.weights.tolist()}
+        """The whole network as JSON, with its weights as little-endian floats in Base64."""
+        return {**asdict(self), "weights": base64.b64encode(self.weights.astype("<f4")).decode()}
 
     @classmethod
     def load(cls, folder: str, saved: dict) -> "Network":
-        """The inverse of :meth:`save`."""
-        return cls(**{**saved, "weights": np.array(saved["weights"], np.float32)})
+        """The inverse of :meth:`save`. The weights may also be a list of numbers."""
+        stored = saved["weights"]
+        if isinstance(stored, str):
+            stored = np.frombuffer(base64.b64decode(stored), "<f4")
+        return cls(**{**saved, "weights": np.array(stored, np.float32)})
+
+
+class _Start(NamedTuple):
+    """What the shards need to know of a run for its next epoch."""
+
+    network: Network
+    rate: float
+    epoch: int
 
 
 @dataclass
@@ -88,10 +92,21 @@ class _Progress:
 
     network: Network
     rate: float
+    epochs: int = 0
     train_loss: float | None = None
     best: Network | None = None
     history: History = field(default_factory=History)
 
+    @property
+    def fit(self) -> Fit:
+        """The best network so far, with the history."""
+        return Fit(self.best, self.history)
+
+    def state(self, task: dict) -> dict:
+        """What it takes besides :attr:`fit` to go on, as JSON."""
+        figures = {"rate": self.rate, "epochs": self.epochs, "train_loss": self.train_loss}
+        return {"task": task, "network": self.network.save(""), **figures}
+
     def record(self, validation: np.ndarray | None) -> None:
         """Close the epoch that produced ``network``, now that it has been validated."""
         errors = validation_errors(validation)
@@ -105,45 +120,67 @@ class _Progress:
     def advance(self, shard_sums: np.ndarray) -> None:
         """Move on to the average of what the shards have learned."""
         means = shard_sums[1:] / shard_sums[0]
-        self.train_loss = float(means[0])
+        self.epochs, self.train_loss = self.epochs + 1, float(means[0])
         self.network = replace(self.network, weights=means[1:].astype(np.float32))
 
 
 def fit_networks(
-    examples: Examples, families: Sequence[str], settings: TrainSettings
-) -> dict[Run, Fit]:
-    """Fit any of ``mlp``, ``resnet`` and ``attention`` to every data set."""
-    figures = named(rows="count(*)", mean="avg(headcount)")
-    datasets = examples.of("train").groupBy("dataset").agg(*figures).collect()
-    cores = examples.rows.sparkSession.sparkContext.defaultParallelism
-    settings = _sized(settings, sum(one.rows for one in datasets), cores)
-    runs = {
-        Run(dataset, family): _untrained(family, len(examples.features[dataset]), mean, settings)
-        for dataset, _, mean in sorted(datasets)
-        for family in families
-    }
+    examples: Examples,
+    families: Sequence[str],
+    settings: TrainSettings,
+    journal: Journal | None = None,
+) -> Iterator[dict[Run, Fit]]:
+    """Fit any of ``mlp``, ``resnet`` and ``attention`` to every data set. Runs come as they end.
+
+    A run goes on from its state in ``journal`` if that belongs to the same rows and settings.
+    """
     # The cache spares every epoch a read of the shared folder, from which lost blocks come back.
-    shards = _deal_out(examples, settings.shards, settings.seed).persist()
+    shards = examples.in_shards(settings).persist()
     try:
-        _train(shards, runs, settings)
+        figures = named(
+            mean="avg(headcount) FILTER (WHERE split = 'train')",
+            content="sum(hash(split, headcount, vector))",
+        )
+        datasets = sorted(shards.groupBy("dataset").agg(*figures).collect())
+        task = {**asdict(settings), "rows": {one.dataset: one.content for one in datasets}}
+        runs = {}
+        for (dataset, mean, _), family in product(datasets, families):
+            run, inputs = Run(dataset, family), len(examples.features[dataset])
+            runs[run] = _recalled(journal, run, task) or _untrained(family, inputs, mean, settings)
+        yield from _train(shards, runs, settings, journal, task)
     finally:
         shards.unpersist()
-    return {run: Fit(progress.best, progress.history) for run, progress in runs.items()}
 
 
-def _train(shards: DataFrame, running: dict[Run, _Progress], settings: TrainSettings) -> None:
+def _train(
+    shards: DataFrame,
+    running: dict[Run, _Progress],
+    settings: TrainSettings,
+    journal: Journal | None,
+    task: dict,
+) -> Iterator[dict[Run, Fit]]:
     """Advance all runs by one epoch per job until each has stopped."""
-    epoch = 0
-    while running:
-        starts = {run: (progress.network, progress.rate) for run, progress in running.items()}
-        work = partial(_epoch_on_shard, starts, settings, epoch)
-        sums = sum_by_name(shards, work, settings.shards)
-        for run, progress in running.items():
-            if epoch:
-                progress.record(sums.get(f"{run.name} validation"))
-            progress.advance(sums[f"{run.name} train"])
-        running = {run: own for run, own in running.items() if not own.history.is_over(settings)}
-        epoch += 1
+    while True:
+        if ended := [run for run, own in running.items() if own.history.is_over(settings)]:
+            yield {run: running.pop(run).fit for run in ended}
+        if not running:
+            return
+        starts = {run: _Start(own.network, own.rate, own.epochs) for run, own in running.items()}
+        sums = sum_by_name(shards, partial(_epoch_on_shard, starts, settings), settings.shards)
+        for run, own in running.items():
+            if own.epochs:
+                own.record(sums.get(f"{run.name} validation"))
+            own.advance(sums[f"{run.name} train"])
+            if journal and own.best:
+                journal.note(run, own.fit, partial(own.state, task), own.history.is_over(settings))
+
+
+def _recalled(journal: Journal | None, run: Run, task: dict) -> _Progress | None:
+    fit, state = (journal and journal.recall(run)) or (None, {})
+    if state.get("task") != task:
+        return None
+    network = Network.load("", state["network"])
+    return _Progress(network, state["rate"], state["epochs"], state["train_loss"], *fit)
 
 
 def _untrained(architecture: str, inputs: int, mean: float, settings: TrainSettings) -> _Progress:
@@ -154,47 +191,20 @@ def _untrained(architecture: str, inputs: int, mean: float, settings: TrainSetti
     return _Progress(Network(*shape, weights.astype(np.float32)), settings.learning_rate)
 
 
-def _sized(settings: TrainSettings, rows: int, cores: int) -> TrainSettings:
-    """Fill in the number of shards and the batch size for so many train rows."""
-    busy_cores = min(cores, math.ceil(rows / MIN_SHARD_ROWS))
-    shards = settings.shards or max(2, busy_cores, math.ceil(rows / MAX_SHARD_ROWS))
-    batch_size = int(np.clip(rows / shards / STEPS_PER_EPOCH, *BATCH_SIZES))
-    return replace(settings, shards=shards, batch_size=settings.batch_size or batch_size)
-
-
-def _deal_out(examples: Examples, shards: int, seed: int) -> DataFrame:
-    """Store the train and validation rows in random shards, in random order.
-
-    Each data set gets its own stretch of shards, so that a task reports back only a few networks.
-    """
-    own = ticket(seed, "shard", *examples.identity)
-    rows = examples.of("train", "validation", also=[f"{own} AS ticket"])
-    place = f"{position_in('dataset', examples.features)} - 1 + {uniform('ticket', 0)}"
-    shard = F.expr(f"int(({place}) * {shards} / {len(examples.features)})")
-    # Single precision halves what every epoch hands to its tasks.
-    singles = with_columns(rows, vector="cast(vector AS ARRAY<FLOAT>)")
-    shuffled = singles.repartitionById(shards, shard).sortWithinPartitions("ticket")
-    return materialize(shuffled.drop("ticket"))
-
-
 def _epoch_on_shard(
-    starts: dict[Run, tuple[Network, float]],
-    settings: TrainSettings,
-    epoch: int,
-    batches: Iterator[pa.RecordBatch],
+    starts: dict[Run, _Start], settings: TrainSettings, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[str, np.ndarray]]:
     """Validate the starting networks on a shard, and train copies of them on it."""
-    seed = [settings.seed, epoch, TaskContext.get().partitionId()]
-    learners = {}
+    shard, learners = TaskContext.get().partitionId(), {}
     for batch in batches:
         for dataset, matrix, headcounts in as_matrices(batch, "validation"):
             for run in (run for run in starts if run.dataset == dataset):
-                predictions = starts[run][0].predict(matrix)
+                predictions = starts[run].network.predict(matrix)
                 yield f"{run.name} validation", error_sums(headcounts, predictions)
         for dataset, matrix, headcounts in as_matrices(batch, "train"):
             for run in (run for run in starts if run.dataset == dataset):
                 if run not in learners:
-                    learners[run] = _Learner(*starts[run], settings, seed)
+                    learners[run] = _Learner(starts[run], settings, shard)
                 learners[run].learn(matrix, headcounts.astype(np.float32))
     for run, learner in learners.items():
         yield f"{run.name} train", learner.weighted_result()
@@ -203,10 +213,10 @@ def _epoch_on_shard(
 class _Learner:
     """Mini-batch Adam (Kingma and Ba, 2015) on one shard for one epoch."""
 
-    def __init__(self, start: Network, rate: float, settings: TrainSettings, seed: list[int]):
-        self.layers, self.weights = start.layers, start.weights.copy()
-        self.rate, self.batch_size = rate, settings.batch_size
-        self.rng = np.random.default_rng(seed)
+    def __init__(self, start: _Start, settings: TrainSettings, shard: int):
+        self.layers, self.weights = start.network.layers, start.network.weights.copy()
+        self.rate, self.batch_size = start.rate, settings.batch_size
+        self.rng = np.random.default_rng([settings.seed, start.epoch, shard])
         self.decay = self.layers.learned() * np.float32(settings.weight_decay)
         self.gradient, self.mean, self.square = np.zeros((3, len(self.weights)), np.float32)
         self.steps = self.rows = self.squared_error = 0

@@ -1,8 +1,9 @@
 """A fitted model together with everything that scoring needs, so that nothing is fitted twice."""
 
 import time
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -21,21 +22,28 @@ from staffgauge.storage import read_document, write_document
 
 
 class Trainer(NamedTuple):
-    """Fits related families together, and loads what it has fitted."""
+    """Fits related families together, and loads what it has fitted.
+
+    ``fit`` takes examples, families and settings, and a journal too if it ``can_resume``.
+    """
 
     families: Sequence[str]
-    fit: Callable[[Examples, Sequence[str], TrainSettings], dict[Run, Fit]]
+    fit: Callable[..., Iterator[dict[Run, Fit]]]
     load: Callable[[str, dict], Regressor]
+    can_resume: bool = False
 
 
 TRAINERS = (
     Trainer(("ridge", "splines"), fit_linear, LinearSplines.load),
     Trainer(("forest", "boosted_trees"), fit_trees, Trees.load),
-    Trainer(ARCHITECTURES, fit_networks, Network.load),
+    Trainer(ARCHITECTURES, fit_networks, Network.load, can_resume=True),
 )
 FAMILIES = {family: trainer for trainer in TRAINERS for family in trainer.families}
 DEFAULT_FAMILY = "splines"
 
+# A run that doesn't improve still saves its progress after this many rounds.
+ROUNDS_PER_SAVE = 10
+
 
 @dataclass(frozen=True)
 class NormModel:
@@ -62,36 +70,115 @@ def by_trainer(families: Sequence[str]) -> list[list[str]]:
     return [group for group in groups if group]
 
 
+class TrainingStopped(Exception):
+    """A run has reached the round after which it was told to break off."""
+
+
+@dataclass(frozen=True)
+class ProgressFiles:
+    """The folder in which networks are kept while they train, and the round to break off after."""
+
+    folder: str
+    stop_after: int | None = None
+
+
 def fit_models(
     sets: TrainingSets,
     families: Sequence[str],
     settings: TrainSettings,
-    scaling: Scaling | None = None,
+    progress: ProgressFiles | None = None,
 ) -> list[NormModel]:
     """Fit every family to every data set. Validation rows only decide when to stop."""
+    ended = fit_one_by_one(sets, families, settings, progress=progress)
+    return sorted(chain.from_iterable(ended), key=lambda model: model.run)
+
+
+def fit_one_by_one(
+    sets: TrainingSets,
+    families: Sequence[str],
+    settings: TrainSettings,
+    scaling: Scaling | None = None,
+    progress: ProgressFiles | None = None,
+) -> Iterator[list[NormModel]]:
+    """The models of :func:`fit_models` as soon as they end, while the others go on training."""
     groups = by_trainer(families)
     if sets.split.sizes.get("train") == 0:
         raise ValueError("There are too few districts: the split leaves no train rows")
     scaling = scaling or sets.fit_scaling()
     examples = Examples(standardize(sets.rows, scaling, sets.by), sets.features, sets.by)
-    models = []
+
+    def complete(run: Run, fit: Fit) -> NormModel:
+        prepared_by = (sets.cleaning[run.dataset], scaling[run.dataset], sets.split)
+        return NormModel(run, *prepared_by, *fit, time.perf_counter() - started)
+
     for group in groups:
-        started = time.perf_counter()
-        fits = FAMILIES[group[0]].fit(examples, group, settings)
-        seconds = time.perf_counter() - started
-        for run, fit in fits.items():
-            prepared_by = (sets.cleaning[run.dataset], scaling[run.dataset], sets.split)
-            models.append(NormModel(run, *prepared_by, *fit, seconds))
-    return models
+        trainer, started, options = FAMILIES[group[0]], time.perf_counter(), {}
+        if progress and trainer.can_resume:
+            options["journal"] = _FileJournal(sets.rows.sparkSession, progress, complete)
+        for fits in trainer.fit(examples, group, settings, **options):
+            yield [complete(run, fit) for run, fit in fits.items()]
 
 
 def save_model(spark: SparkSession, folder: str, model: NormModel) -> None:
     """Write ``<folder>/<data set>_<family>_model.json``, replacing an earlier one."""
+    write_document(spark, f"{folder}/{model.run.name}_model.json", _as_document(folder, model))
+
+
+def load_model(spark: SparkSession, folder: str, run: Run) -> NormModel | None:
+    """Read a model that :func:`save_model` wrote, or else the best that a stopped run left."""
+    saved = read_document(spark, f"{folder}/{run.name}_model.json")
+    return _from_document(folder, run, saved) if saved else load_progress(spark, folder, run)
+
+
+def load_progress(spark: SparkSession, folder: str, run: Run) -> NormModel | None:
+    """The best network of the latest run in ``folder``, as far as that run has come."""
+    saved = _latest_progress(spark, folder, run)
+    return saved and _from_document(folder, run, saved)
+
+
+class _FileJournal:
+    """Writes to two files per run in turn, so that a stop while saving spoils only the newer."""
+
+    def __init__(
+        self, spark: SparkSession, files: ProgressFiles, complete: Callable[[Run, Fit], NormModel]
+    ):
+        self._spark, self._files, self._complete = spark, files, complete
+        self._saves: dict[Run, int] = {}
+
+    def recall(self, run: Run) -> tuple[Fit, dict] | None:
+        if saved := _latest_progress(self._spark, self._files.folder, run):
+            self._saves[run] = saved["save_no"]
+            model = _from_document(self._files.folder, run, saved)
+            return Fit(model.regressor, model.history), saved["state"]
+        return None
+
+    def note(self, run: Run, fit: Fit, state: Callable[[], dict], is_last: bool) -> None:
+        folder, trained = self._files.folder, len(fit.history.rounds)
+        is_due = trained in (fit.history.best_round, self._files.stop_after)
+        if is_due or is_last or trained % ROUNDS_PER_SAVE == 0:
+            self._saves[run] = number = self._saves.get(run, 0) + 1
+            document = _as_document(folder, self._complete(run, fit))
+            document |= {"save_no": number, "state": state()}
+            write_document(self._spark, _progress_path(folder, run, number), document)
+        if trained == self._files.stop_after and not is_last:
+            raise TrainingStopped(run.name)
+
+
+def _progress_path(folder: str, run: Run, number: int) -> str:
+    return f"{folder}/{run.name}_progress_{number % 2}.json"
+
+
+def _latest_progress(spark: SparkSession, folder: str, run: Run) -> dict | None:
+    both = (read_document(spark, _progress_path(folder, run, number)) for number in (0, 1))
+    return max(filter(None, both), key=lambda saved: saved["save_no"], default=None)
+
+
+def _as_document(folder: str, model: NormModel) -> dict:
     features = [
         {"name": name, **model.bounds[name]._asdict(), **scale._asdict()}
         for name, scale in model.scales.items()
     ]
-    document = {
+    return {
         **model.run._asdict(),
         "features": features,
         "split": asdict(model.split),
@@ -101,15 +188,9 @@ def save_model(spark: SparkSession, folder: str, model: NormModel) -> None:
         "seconds": model.seconds,
         "regressor": model.regressor.save(f"{folder}/{model.run.name}_model"),
     }
-    write_document(spark, f"{folder}/{model.run.name}_model.json", document)
 
 
-def load_model(spark: SparkSession, folder: str, run: Run) -> NormModel | None:
-    """Read a model that :func:`save_model` wrote, if there is one."""
-    saved = read_document(spark, f"{folder}/{run.name}_model.json")
-    if saved is None:
-        return None
-
+def _from_document(folder: str, run: Run, saved: dict) -> NormModel:
     def per_feature(kind: type) -> dict:
         return {one["name"]: kind(*map(one.get, kind._fields)) for one in saved["features"]}
 

@@ -35,13 +35,17 @@ def sum_by_name(
         partial = partial.selectExpr("*", "spark_partition_id() AS branch")
     while partitions > fan_in:
         partitions = math.ceil(partitions / fan_in)
-        grouped = with_columns(partial, branch=f"branch % {partitions}")
+        grouped = with_columns(partial, source="branch", branch=f"branch % {partitions}")
         partial = grouped.groupBy("name", "branch").applyInArrow(_merged, f"{_SCHEMA}, branch INT")
-    return _added(_unpacked(partial.toArrow()))
+    collected = partial.toArrow()
+    in_order = collected.sort_by("branch") if "branch" in collected.column_names else collected
+    return _added(_unpacked(in_order))
 
 
 def _merged(branch: pa.Table) -> pa.Table:
-    return _packed(_added(_unpacked(branch))).append_column("branch", branch["branch"][:1])
+    """Rounding depends on the order of a sum, so it isn't left to the order of arrival."""
+    total = _added(_unpacked(branch.sort_by("source")))
+    return _packed(total).append_column("branch", branch["branch"][:1])
 
 
 def _added(arrays: Iterable[tuple[str, np.ndarray]]) -> dict[str, np.ndarray]:

@@ -1,6 +1,6 @@
 """Random forests and gradient-boosted trees, trained by MLlib."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,11 +12,20 @@ from pyspark.ml.regression import (
     RandomForestRegressor,
 )
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from staffgauge.functions.expressions import literal, named
 from staffgauge.functions.metrics import headcount_metrics
-from staffgauge.models.fitting import Examples, Fit, History, Round, Run, TrainSettings
-from staffgauge.session import side_by_side
+from staffgauge.models.fitting import (
+    SINGLE_PRECISION,
+    Examples,
+    Fit,
+    History,
+    Round,
+    Run,
+    TrainSettings,
+)
+from staffgauge.session import as_finished
 
 FOREST = {"numTrees": 20, "maxDepth": 6, "minInstancesPerNode": 5, "maxBins": 64}
 BOOSTING = {"stepSize": 0.1, "maxDepth": 3, "minInstancesPerNode": 5, "maxBins": 64}
@@ -54,24 +63,26 @@ class Trees:
 
 def fit_trees(
     examples: Examples, families: Sequence[str], settings: TrainSettings
-) -> dict[Run, Fit]:
-    """Fit ``forest`` or ``boosted_trees`` or both to every data set, side by side."""
-    rows = examples.of("train", "validation")
+) -> Iterator[dict[Run, Fit]]:
+    """Fit ``forest`` or ``boosted_trees`` or both to every data set. Runs come as they end."""
+    # MLlib draws its samples partition by partition, so the layout has to be fixed first.
+    rows = examples.in_shards(settings)
 
-    def fit(run: Run) -> Fit:
+    def fit(run: Run) -> dict[Run, Fit]:
         own = rows.where(f"dataset = {literal(run.dataset)}")
         vectors = _with_ml_vector(own).select("split", "headcount", "_vector").persist()
+        learn = _fit_forest if run.family == "forest" else _fit_boosted
         try:
-            return (_fit_forest if run.family == "forest" else _fit_boosted)(vectors, settings)
+            return {run: learn(vectors, settings)}
         finally:
             vectors.unpersist()
 
     runs = [Run(dataset, family) for dataset in examples.features for family in families]
-    return dict(zip(runs, side_by_side(rows.sparkSession, (partial(fit, run) for run in runs))))
+    return as_finished(rows.sparkSession, (partial(fit, run) for run in runs))
 
 
 def _with_ml_vector(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_vector", array_to_vector("vector"))
+    return rows.withColumn("_vector", array_to_vector(F.expr(SINGLE_PRECISION)))
 
 
 def _fit_forest(vectors: DataFrame, settings: TrainSettings) -> Fit:

@@ -36,7 +36,7 @@ from staffgauge.plans.training import sets_for, timestamp
 from staffgauge.session import local_table, side_by_side
 from staffgauge.sources.datasets import write_csv
 from staffgauge.sources.tables import COMMON_SOURCES, read_sources
-from staffgauge.storage import materialize, output_folder, write_document
+from staffgauge.storage import materialize, output_folder, read_document, write_document
 
 # No augmentation, each method alone, and all of them together. The earlier setting wins a tie.
 AUGMENTATIONS = ("none", *DEFAULT_METHODS, "all")
@@ -224,7 +224,10 @@ def _profession_rows(sides: Mapping[str, dict], sets: TrainingSets) -> list[dict
 
 
 def _write_holdout_results(spark: SparkSession, folder: str, summary: Mapping[str, dict]) -> None:
-    write_document(spark, f"{folder}/external_test_results.json", summary)
+    """Replace the results of the methods that were run, and keep those of the others."""
+    path = f"{folder}/external_test_results.json"
+    summary = {**(read_document(spark, path) or {}), **summary}
+    write_document(spark, path, summary)
     flat = [
         {"method": method, "profession": profession, **figures}
         for method, professions in summary.items()

@@ -9,6 +9,7 @@ from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from staffgauge.domain import ALL_PROFESSIONS, KEYS, PROFESSIONS, STATUSES, require_known
 from staffgauge.functions.expressions import choose, named, one_of
@@ -20,9 +21,13 @@ from staffgauge.models.norm_model import (
     DEFAULT_FAMILY,
     FAMILIES,
     NormModel,
+    ProgressFiles,
+    TrainingStopped,
     by_trainer,
     fit_models,
+    fit_one_by_one,
     load_model,
+    load_progress,
     save_model,
 )
 from staffgauge.models.scoring import score, score_inputs, score_requests
@@ -89,6 +94,19 @@ def save_and_reload(
     return side_by_side(spark, (partial(through_files, model) for model in models))
 
 
+def fit_and_save(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str,
+    families: Sequence[str],
+    settings: TrainSettings,
+) -> list[NormModel]:
+    """Fit the families to every profession, and return the models that the files then hold."""
+    require_known("model", families, FAMILIES)
+    fitted = fit_models(sets_for(spark, data_dir, settings), families, settings)
+    return save_and_reload(spark, model_dir, fitted)
+
+
 def load_models(
     spark: SparkSession, model_dir: str, professions: Sequence[str], families: Sequence[str]
 ) -> list[NormModel]:
@@ -105,27 +123,35 @@ def load_models(
 
 
 def train_and_record(
-    sets: TrainingSets, families: Sequence[str], settings: TrainSettings, folder: str, **noted
+    sets: TrainingSets,
+    families: Sequence[str],
+    settings: TrainSettings,
+    output_dir: str | None,
+    **noted,
 ) -> list[Trained]:
     """Fit, save, reload and test every family on every profession, and write each run's record.
 
-    Unrelated families go through all of this side by side, so a slow or failing one doesn't keep
-    the others from being saved. ``noted`` adds to the settings in the records.
+    Each run goes through this as soon as it ends, so a slow or failing one doesn't keep the others
+    from being saved. ``noted`` adds to the settings in the records.
     """
     spark, groups = sets.rows.sparkSession, by_trainer(families)
-    scaling = sets.fit_scaling()
+    folder, scaling = output_folder(spark, output_dir, "models"), sets.fit_scaling()
 
-    def train(group: Sequence[str]) -> list[Trained]:
-        models = save_and_reload(spark, folder, fit_models(sets, group, settings, scaling))
+    def record(fitted: Sequence[NormModel]) -> list[Trained]:
+        models = save_and_reload(spark, folder, fitted)
         tested = score(sets.rows.where("split = 'test'"), models).groupBy("profession", "family")
         errors = tested.agg(*named(**headcount_metrics("mse", "mae", "r2"))).collect()
         by_run = {Run(row.profession, row.family): row for row in errors}
         config = {**asdict(settings), **noted}
         runs = [Trained(model, _run_record(model, by_run[model.run], config)) for model in models]
-        for model, record in runs:
-            write_document(spark, f"{folder}/{model.run.name}_results.json", record)
+        for model, written in runs:
+            write_document(spark, f"{folder}/{model.run.name}_results.json", written)
         return runs
 
+    def train(group: Sequence[str]) -> list[Trained]:
+        ended = fit_one_by_one(sets, group, settings, scaling, _progress_in(output_dir))
+        return list(chain.from_iterable(side_by_side(spark, (partial(record, e) for e in ended))))
+
     return list(chain.from_iterable(side_by_side(spark, (partial(train, g) for g in groups))))
 
 
@@ -147,7 +173,7 @@ def train_norm_model(
         sets.augmented(augmentation, factor) if augmentation else sets,
         [family],
         settings,
-        output_folder(spark, output_dir, "models"),
+        output_dir,
         augmentation=list(augmentation),
         factor=factor,
     )
@@ -166,7 +192,7 @@ def train_model_grid(
     """Train every profession with several families on one split, and mark each one's best."""
     require_known("model", families, FAMILIES)
     sets = sets_for(spark, data_dir, settings)
-    runs = train_and_record(sets, families, settings, output_folder(spark, output_dir, "models"))
+    runs = train_and_record(sets, families, settings, output_dir)
     lines = (
         {**record, "family": model.run.family, "family_no": families.index(model.run.family) + 1}
         for model, record in runs
@@ -197,13 +223,54 @@ def train_neural_networks(
     require_known("network", networks, ARCHITECTURES)
     sets = sets_for(spark, data_dir, settings, [profession])
     folder = output_folder(spark, output_dir, "models")
-    models = save_and_reload(spark, folder, fit_models(sets, networks, settings))
+    fitted = fit_models(sets, networks, settings, _progress_in(output_dir))
+    models = save_and_reload(spark, folder, fitted)
     size = choose("family", {model.run.family: f"{model.regressor.size}L" for model in models})
     return score(sets.rows, models).selectExpr(
         "family AS network", *KEYS, "split", "headcount", "prediction", f"{size} AS parameter_count"
     )
 
 
+def train_network(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str,
+    profession: str = "veteriner",
+    network: str = "mlp",
+    stop_after: int | None = None,
+    settings: TrainSettings = TrainSettings(),
+) -> DataFrame:
+    """Train one network, going on from where an earlier run in ``model_dir`` was stopped.
+
+    With ``stop_after`` it breaks off after that epoch and leaves the files as a crash would. Every
+    district is scored with the best network that the files hold.
+    """
+    require_known("network", [network], ARCHITECTURES)
+    sets = sets_for(spark, data_dir, settings, [profession])
+    try:
+        fitted = fit_models(sets, [network], settings, ProgressFiles(model_dir, stop_after))
+        [model] = save_and_reload(spark, model_dir, fitted)
+    except TrainingStopped:
+        model = load_progress(spark, model_dir, Run(profession, network))
+    history = model.history
+    return score(sets.rows, [model]).select(
+        *(*KEYS, "split", "headcount", "prediction"),
+        *named(best_epoch=str(history.best_round), last_epoch=str(len(history.rounds))),
+        F.lit(history.best.val_loss).cast("double").alias("val_mse"),
+    )
+
+
+def resume_network_training(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_after: int = 10
+) -> DataFrame:
+    """Rehearse a recovery: break a network's training off, continue it, and show both results."""
+    folder = output_folder(spark, output_dir, "models")
+    stopped = train_network(spark, data_dir, folder, stop_after=stop_after)
+    finished = train_network(spark, data_dir, folder)
+    first = stopped.selectExpr("'stopped' AS stage", "*")
+    return first.union(finished.selectExpr("'finished' AS stage", "*"))
+
+
 def validation_curve(
     spark: SparkSession,
     data_dir: str,
@@ -278,8 +345,7 @@ def evaluate_saved_models(
     """Fit and save one model per profession, then test the models from their files alone."""
     folder = output_folder(spark, output_dir, "evaluation")
     model_dir = f"{folder}/models"
-    for model in fit_models(sets_for(spark, data_dir, settings), [family], settings):
-        save_model(spark, model_dir, model)
+    fit_and_save(spark, data_dir, model_dir, [family], settings)
     return evaluate_models(spark, data_dir, model_dir, f"{folder}/results", families=[family])
 
 
@@ -325,6 +391,11 @@ def predict_requested_norms(
     return answers.dropDuplicates(["request_id", "profession"])
 
 
+def _progress_in(output_dir: str | None) -> ProgressFiles | None:
+    """Only a folder that the caller names can be found again by a later run."""
+    return ProgressFiles(output_dir) if output_dir else None
+
+
 def _run_record(model: NormModel, tested: Row, config: dict) -> dict:
     best = model.history.best
     return {

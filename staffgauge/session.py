@@ -1,7 +1,7 @@
 """The Spark session, and running independent jobs on it side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from typing import TypeVar
 
 import pyarrow as pa
@@ -29,8 +29,6 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # A result file that repeats a key is still valid JSON.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python line of every column operation makes plans slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Free the shared folder of checkpoints that nothing uses any more.
@@ -60,3 +58,12 @@ def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]
+
+
+def as_finished(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> Iterator[Result]:
+    """The results of jobs run side by side, as they come. A failure is raised after all of them."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        yield from (job.result() for job in as_completed(running) if not job.exception())
+    for job in running:
+        job.result()

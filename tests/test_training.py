@@ -1,10 +1,14 @@
 """The training, test and study jobs on the sample tables, judged by held-out accuracy."""
 
+from functools import partial
+from unittest.mock import Mock
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from staffgauge.domain import HELD_OUT_PROVINCES, PROFESSIONS
+from staffgauge.models import networks, trees
 from staffgauge.models.fitting import TrainSettings
 from staffgauge.models.norm_model import FAMILIES
 from staffgauge.plans import end_to_end, reports, results, studies, training
@@ -133,6 +137,46 @@ def test_finished_runs_stay_saved_when_another_family_fails(spark, tiny_dir, tmp
     assert len(saved) == len(list(tmp_path.glob("*_results.json"))) == 6
 
 
+def test_finished_forests_stay_saved_when_another_forest_fails(
+    spark, tiny_dir, tmp_path, monkeypatch
+):
+    def fail(*_):
+        raise RuntimeError("out of trees")
+
+    learners = iter([fail, trees._fit_forest, trees._fit_forest])
+    monkeypatch.setattr(trees, "_fit_forest", lambda *given: next(learners)(*given))
+    with pytest.raises(RuntimeError, match="out of trees"):
+        training.train_model_grid(spark, tiny_dir, str(tmp_path), ["forest"])
+    durations = {read_json(run)["training_time_seconds"] for run in tmp_path.glob("*_results.json")}
+    assert len(durations) == len(list(tmp_path.glob("*_model.json"))) == 2
+
+
+def test_a_stopped_network_is_usable_and_goes_on_as_if_unbroken(
+    spark, data_dir, tmp_path, monkeypatch
+):
+    train = partial(training.train_network, spark, data_dir, settings=TrainSettings(rounds=7))
+    unbroken = train(str(tmp_path / "unbroken")).toArrow()
+    stopped = train(str(tmp_path), stop_after=4).toPandas()
+    validated = stopped[stopped["split"] == "validation"]
+    errors = validated["headcount"] - validated["prediction"]
+    assert set(stopped["last_epoch"]) == {4}
+    assert stopped["val_mse"][0] == pytest.approx(np.mean(errors**2), abs=1e-4)
+
+    # The newer progress file is deliberately cut short, as by a stop while saving.
+    older, newer = sorted(tmp_path.glob("*_progress_?.json"), key=lambda f: read_json(f)["save_no"])
+    newer.write_text('{"dataset": "veter')
+    newer.with_name(f".{newer.name}.crc").unlink()
+    [usable] = training.load_models(spark, str(tmp_path), ["veteriner"], ["mlp"])
+    kept = len(read_json(older)["history"]["val_loss"])
+    assert 0 < len(usable.history.rounds) == kept < 4
+
+    passes = Mock(wraps=networks.sum_by_name)
+    monkeypatch.setattr(networks, "sum_by_name", passes)
+    assert_same_rows(train(str(tmp_path)), unbroken)
+    assert passes.call_count == 7 - kept
+    assert len(read_json(tmp_path, "veteriner_mlp_history.json")["val_loss"]) == 7
+
+
 def test_neural_networks(spark, data_dir):
     scored = training.train_neural_networks(spark, data_dir).toPandas()
     sizes = scored.groupby("network")["parameter_count"].first().to_dict()
@@ -203,6 +247,14 @@ def test_random_holdout(spark, data_dir, tmp_path):
     assert list(read_csv_files(tmp_path / "external_test_results")["method"]) == ["holdout"] * 3
 
 
+def test_both_holdout_methods_survive_in_one_folder(spark, tiny_dir, tmp_path):
+    studies.province_holdout_study(spark, tiny_dir, str(tmp_path))
+    studies.random_holdout_study(spark, tiny_dir, str(tmp_path))
+    assert read_json(tmp_path, "external_test_results.json").keys() == {"province_based", "holdout"}
+    methods = read_csv_files(tmp_path / "external_test_results")["method"]
+    assert sorted(methods) == ["holdout"] * 3 + ["province_based"] * 3
+
+
 def test_end_to_end_and_resuming_without_the_raw_tables(spark, data_dir, tmp_path):
     result = end_to_end.staffing_norms_end_to_end(spark, data_dir, str(tmp_path)).toArrow()
     scored = result.to_pandas()
