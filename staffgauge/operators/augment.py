@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 
 from staffgauge.domain import SEED, require_known
 from staffgauge.functions import draws
-from staffgauge.functions.expressions import text_array, with_columns
+from staffgauge.functions.expressions import choose, text_array, with_columns
+from staffgauge.functions.numbers import NO_NUMBER
 from staffgauge.operators.feature_sets import FeatureSets, per_dataset, per_feature
 from staffgauge.operators.neighbours import NEIGHBOURS, nearest_neighbours
 from staffgauge.operators.ranking import number_rows
@@ -30,6 +31,11 @@ _DEVIATION_FLOOR = 1e-8
 # Numbers of the draws that a sample makes once. Its cells use the numbers from 0 up.
 _PARENT, _PARTNER, _WEIGHT = -1, -2, -3
 
+_CELLS = "array_prepend(vector, headcount)"
+
+# A method's samples, and the expression that makes their cells from those of their districts.
+_Draw = tuple[DataFrame, str]
+
 
 @dataclass(frozen=True)
 class AugmentSettings:
@@ -65,57 +71,83 @@ class Augmenter:
 
     def noise(self, counts: Mapping[str, int]) -> DataFrame:
         """Random districts plus Gaussian noise in proportion to each column's deviation."""
-        settings = self._settings
-        cells = {name: ["headcount", *own] for name, own in self.features.items()}
-        districts = self._as("parent", "row_no").selectExpr("profession", "parent.cells AS vector")
-        scales = per_feature("profession", fit_scaling(districts, cells), "deviation")
-        level = f"if(place = 0, {settings.headcount_noise}D, {settings.feature_noise}D)"
-        spread = f"{level} * (own.deviation + {_DEVIATION_FLOOR}D)"
-        noise = f"transform({scales}, (own, place) -> {spread} * {draws.normal('ticket', 'place')})"
-        noisy = f"zip_with(parent.cells, {noise}, (value, noise) -> value + noise)"
-        return self._finish(self._with_parents(counts, "noise"), noisy)
+        return self._drawn_rows(["noise"], counts).drop("origin", "partner_ilce_kod", "weight")
 
     def smote(self, counts: Mapping[str, int]) -> DataFrame:
         """Random districts, each moved part of the way to one of its nearest neighbours."""
-        k, seed = self._settings.neighbours, self._settings.seed
-        neighbours = nearest_neighbours(self._numbered, k, seed=seed)
-        drawn = with_columns(
-            self._with_parents(self._where_pairs_exist(counts), "smote"),
-            ilce_kod="parent.ilce_kod",
-            neighbour_rank=f"int({draws.position('ticket', _PARTNER, f'least({k}, size - 1)')})",
-            weight=draws.between("ticket", _WEIGHT, *self._settings.step_range),
-        )
-        pairs = drawn.join(neighbours, ["profession", "ilce_kod", "neighbour_rank"]).join(
-            self._as("partner", "ilce_kod AS neighbour_ilce_kod"),
-            ["profession", "neighbour_ilce_kod"],
-        )
-        return self._blend(pairs, "own + weight * (other - own)")
+        return self._drawn_rows(["smote"], counts).drop("origin")
 
     def mixup(self, counts: Mapping[str, int]) -> DataFrame:
         """Blends of two different random districts, mostly close to one of the two."""
-        step = draws.position("ticket", _PARTNER, "size - 1")
-        drawn = with_columns(
-            self._with_parents(self._where_pairs_exist(counts), "mixup"),
-            row_no=f"1 + (row_no - 1 + {step}) % size",
-            weight=draws.symmetric_beta("ticket", _WEIGHT, self._settings.blend_shape),
-        )
-        pairs = drawn.join(self._as("partner", "row_no"), ["profession", "row_no"])
-        return self._blend(pairs, "weight * own + (1 - weight) * other")
+        return self._drawn_rows(["mixup"], counts).drop("origin")
 
     def synthesize(self, methods: Sequence[str], counts: Mapping[str, int]) -> DataFrame:
         """The rows of several methods in one table, told apart by ``origin``."""
         require_known("augmentation method", methods, METHODS)
-        jobs = [partial(self._rows_of, method, counts) for method in dict.fromkeys(methods)]
-        parts = side_by_side(self._numbered.sparkSession, jobs)
+        drawing = [method for method in DEFAULT_METHODS if method in methods]
+        parts = [self._drawn_rows(drawing, counts).drop("weight")] if drawing else []
+        if "jitter" in methods:
+            lineage = {"row_no": "sample_no", "ilce_kod": "parent_ilce_kod"}
+            copies = jitter(self._numbered, self._settings).withColumnsRenamed(lineage)
+            parts.append(with_columns(copies, origin="'jitter'"))
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
-    def _rows_of(self, method: str, counts: Mapping[str, int]) -> DataFrame:
-        if method == "jitter":
-            copies = jitter(self._numbered, self._settings)
-            rows = copies.withColumnsRenamed({"row_no": "sample_no", "ilce_kod": "parent_ilce_kod"})
+    def _drawn_rows(self, methods: Sequence[str], counts: Mapping[str, int]) -> DataFrame:
+        """The methods draw row numbers, and then all fetch their districts in the same joins."""
+        makers = {"noise": self._draw_noise, "smote": self._draw_smote, "mixup": self._draw_mixup}
+        jobs = (partial(makers[method], counts) for method in methods)
+        samples, recipes = zip(*side_by_side(self._numbered.sparkSession, jobs))
+        rows = self._fetch(reduce(DataFrame.unionByName, samples), "parent")
+        if any("partner" in recipe for recipe in recipes):
+            rows = self._fetch(rows, "partner")
         else:
-            rows = {"noise": self.noise, "smote": self.smote, "mixup": self.mixup}[method](counts)
-        return rows.drop("weight").selectExpr("*", f"'{method}' AS origin")
+            rows = with_columns(rows, partner="parent")
+        return with_columns(rows, cells=choose("origin", dict(zip(methods, recipes)))).selectExpr(
+            "profession",
+            "sample_no",
+            "parent.ilce_kod AS parent_ilce_kod",
+            "nullif(partner.ilce_kod, parent.ilce_kod) AS partner_ilce_kod",
+            "weight",
+            f"greatest(cells[0], {self._settings.lowest_headcount}D) AS headcount",
+            "slice(cells, 2, size(cells)) AS vector",
+            "origin",
+        )
+
+    def _draw_noise(self, counts: Mapping[str, int]) -> _Draw:
+        settings = self._settings
+        cells = {name: ["headcount", *own] for name, own in self.features.items()}
+        districts = self._numbered.selectExpr("profession", f"{_CELLS} AS vector")
+        scales = per_feature("profession", fit_scaling(districts, cells), "deviation")
+        level = f"if(place = 0, {settings.headcount_noise}D, {settings.feature_noise}D)"
+        spread = f"{level} * (own.deviation + {_DEVIATION_FLOOR}D)"
+        noise = f"transform({scales}, (own, place) -> {spread} * {draws.normal('ticket', 'place')})"
+        samples = self._samples(counts, "noise")
+        alone = with_columns(samples, partner_no="parent_no", weight=NO_NUMBER)
+        return alone, f"zip_with(parent.cells, {noise}, (value, noise) -> value + noise)"
+
+    def _draw_smote(self, counts: Mapping[str, int]) -> _Draw:
+        k, parent = self._settings.neighbours, ["profession", "parent_no"]
+        samples = with_columns(
+            self._samples(self._where_pairs_exist(counts), "smote"),
+            neighbour_rank=f"int({draws.position('ticket', _PARTNER, f'least({k}, size - 1)')})",
+            weight=draws.between("ticket", _WEIGHT, *self._settings.step_range),
+        )
+        # Row numbers rise with the district codes, so they break ties alike.
+        points = self._numbered.selectExpr("profession", "row_no AS ilce_kod", "vector")
+        drawn = samples.selectExpr("profession", "parent_no AS ilce_kod")
+        found = nearest_neighbours(points, k, asking=drawn, seed=self._settings.seed)
+        numbers = {"ilce_kod": "parent_no", "neighbour_ilce_kod": "partner_no"}
+        pairs = samples.join(found.withColumnsRenamed(numbers), [*parent, "neighbour_rank"])
+        return pairs.drop("neighbour_rank", "distance"), _blend("own + weight * (other - own)")
+
+    def _draw_mixup(self, counts: Mapping[str, int]) -> _Draw:
+        step = draws.position("ticket", _PARTNER, "size - 1")
+        pairs = with_columns(
+            self._samples(self._where_pairs_exist(counts), "mixup"),
+            partner_no=f"1 + (parent_no - 1 + {step}) % size",
+            weight=draws.symmetric_beta("ticket", _WEIGHT, self._settings.blend_shape),
+        )
+        return pairs, _blend("weight * own + (1 - weight) * other")
 
     def _where_pairs_exist(self, counts: Mapping[str, int]) -> dict[str, int]:
         return {name: count for name, count in counts.items() if self.sizes[name] > 1}
@@ -123,35 +155,26 @@ class Augmenter:
     def _per_profession(self, numbers: Mapping[str, int]) -> str:
         return per_dataset("profession", numbers, "BIGINT")
 
-    def _as(self, role: str, key: str) -> DataFrame:
-        """The districts for one role. Their ``cells`` are the headcount and then the features."""
-        district = f"struct(ilce_kod, array_prepend(vector, headcount) AS cells) AS {role}"
-        return self._numbered.selectExpr("profession", key, district)
-
-    def _with_parents(self, counts: Mapping[str, int], method: str) -> DataFrame:
-        """The wanted samples, each with its random ``ticket`` and the ``parent`` that it drew."""
+    def _samples(self, counts: Mapping[str, int], method: str) -> DataFrame:
+        """The wanted samples, each with its random ``ticket`` and the row number of its parent."""
         numbers = self._numbered.sparkSession.range(1, max(counts.values(), default=0) + 1)
         samples = numbers.selectExpr(
             f"explode({text_array(self.features)}) AS profession", "id AS sample_no"
         ).where(f"sample_no <= {self._per_profession(counts)}")
         ticket = draws.ticket(self._settings.seed, method, "profession", "sample_no")
         sized = with_columns(samples, ticket=ticket, size=self._per_profession(self.sizes))
-        drawn = with_columns(sized, row_no=draws.position("ticket", _PARENT, "size"))
-        return drawn.join(self._as("parent", "row_no"), ["profession", "row_no"])
+        parent = draws.position("ticket", _PARENT, "size")
+        return with_columns(sized, origin=f"'{method}'", parent_no=parent)
 
-    def _blend(self, pairs: DataFrame, of_own_and_other: str) -> DataFrame:
-        cells = f"zip_with(parent.cells, partner.cells, (own, other) -> {of_own_and_other})"
-        return self._finish(pairs, cells, "partner.ilce_kod AS partner_ilce_kod", "weight")
+    def _fetch(self, samples: DataFrame, role: str) -> DataFrame:
+        """Add the district whose row number the samples hold for this role."""
+        district = f"struct(ilce_kod, {_CELLS} AS cells) AS {role}"
+        districts = self._numbered.selectExpr("profession", f"row_no AS {role}_no", district)
+        return samples.join(districts, ["profession", f"{role}_no"])
 
-    def _finish(self, rows: DataFrame, cells: str, *lineage: str) -> DataFrame:
-        return with_columns(rows, cells=cells).selectExpr(
-            "profession",
-            "sample_no",
-            "parent.ilce_kod AS parent_ilce_kod",
-            *lineage,
-            f"greatest(cells[0], {self._settings.lowest_headcount}D) AS headcount",
-            "slice(cells, 2, size(cells)) AS vector",
-        )
+
+def _blend(of_own_and_other: str) -> str:
+    return f"zip_with(parent.cells, partner.cells, (own, other) -> {of_own_and_other})"
 
 
 def jitter(rows: DataFrame, settings: AugmentSettings = AugmentSettings()) -> DataFrame:

@@ -6,7 +6,7 @@ whatever is derived from them.
 """
 
 import logging
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -26,6 +26,7 @@ from staffgauge.functions.numbers import NO_NUMBER, finite, parse_decimal_comma,
 from staffgauge.operators import totals
 from staffgauge.operators.joins import left_join_repeated
 from staffgauge.operators.ranking import top_per_group
+from staffgauge.storage import materialize
 
 log = logging.getLogger(__name__)
 
@@ -116,20 +117,19 @@ def district_features(tables: Tables) -> DataFrame:
     return _in_table_order(_with_every_geography(tables, ()))
 
 
-def profession_features(tables: Tables, professions: Sequence[str] = ALL_PROFESSIONS) -> DataFrame:
-    """The feature table: :func:`district_features` with each profession's work and staff."""
-    return _by_profession(_with_every_geography(tables, professions), professions)
+def feature_tables(tables: Tables) -> tuple[DataFrame, Callable[[str], DataFrame]]:
+    """:func:`district_features` with each profession's work and staff, joined only once.
 
+    Gives the table of all professions, and a function for the table of one, which lacks the
+    columns that this profession doesn't have.
+    """
+    districts = materialize(_with_every_geography(tables, ALL_PROFESSIONS))
 
-def own_columns(features: DataFrame, profession: str, registered: Collection[str]) -> DataFrame:
-    """One profession's rows of the feature table, without the columns that it doesn't have.
+    def own_table(profession: str) -> DataFrame:
+        foreign = (name for name in WORK_RATIOS if name not in PROFESSIONS[profession].features)
+        return _by_profession(districts, [profession]).drop("profession", *foreign)
 
-    ``registered`` are the columns of the register that the table was made from.
-    """
-    spec = PROFESSIONS[profession]
-    foreign = [name for name in WORK_RATIOS if name not in spec.features]
-    absent = [name for name, column in spec.staff_columns.items() if column not in registered]
-    return features.where(f"profession = '{profession}'").drop("profession", *foreign, *absent)
+    return _by_profession(districts, ALL_PROFESSIONS), own_table
 
 
 def inputs_from_raw(

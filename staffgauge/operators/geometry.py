@@ -78,16 +78,23 @@ def follow_top_planes(
 
 
 def search_own_cell(rows: pa.Table, k: int, reach: float) -> pa.Table:
-    """A cell's residents with their k nearest ``hits`` among each other."""
-    residents = _Points.of(rows)
+    """Each resident of a cell that ``asks``, with its k nearest ``hits`` among all residents."""
+    asking = rows.filter(rows["asks"])
+    if not asking.num_rows:
+        return pa.table({})
+    queries, residents = _Points.of(asking), _Points.of(rows)
     tree, blocks = _blocks(residents)
-    radii = np.full(rows.num_rows, np.inf)
-    first = _hits(residents, radii, residents, zip(blocks.values(), blocks.values()), k)
+    radii = np.full(asking.num_rows, np.inf)
+
+    def search(ranges: np.ndarray | None) -> pa.ListArray:
+        meetings = ((own, blocks.get(node)) for node, own in _route(queries, tree, 1, ranges))
+        return _hits(queries, radii, residents, meetings, k)
+
+    first = search(None)
     has_enough = first.value_lengths().to_numpy() == k
     last_hits = first.offsets.to_numpy()[1:][has_enough] - 1
     radii[has_enough] = first.values.field("distance").to_numpy()[last_hits]
-    meetings = ((own, blocks.get(node)) for node, own in _route(residents, tree, 1, reach * radii))
-    return rows.append_column("hits", _hits(residents, radii, residents, meetings, k))
+    return asking.append_column("hits", search(reach * radii))
 
 
 def search_cell(visitors: pa.Table, rows: pa.Table, k: int, reach: float) -> pa.Table:

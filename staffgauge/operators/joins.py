@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from staffgauge.functions.expressions import named
@@ -10,6 +10,7 @@ from staffgauge.session import local_table
 from staffgauge.storage import materialize
 
 MAX_BROADCAST_ROWS = 100_000
+MAX_ROWS_OF_A_COOL_KEY = 1000
 
 
 def small_table(
@@ -25,18 +26,22 @@ def lookup_side(per_key: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataF
     Up to ``max_rows`` it is broadcast and those rows don't move. Beyond that it is a plain stored
     table, against which adaptive execution can split a hot key; against an aggregate it cannot.
     """
-    head = per_key.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return materialize(per_key)
-    return F.broadcast(per_key.sparkSession.createDataFrame(head))
+    size = Observation()
+    stored = materialize(per_key.observe(size, *named(rows="count(*)")))
+    if size.get["rows"] > max_rows:
+        return stored
+    # A table that is known to be empty is optimized away together with its joins.
+    return F.broadcast(stored) if size.get["rows"] else stored.limit(0)
 
 
 def left_join_repeated(unique: DataFrame, repeated: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join ``repeated``, in which most keys have one row but any key may have very many.
 
-    Adaptive execution cannot split a hot key on the right of a left join. So single rows are joined
-    as an aggregate, and only the other keys go through an inner join, which it can split.
+    Adaptive execution cannot split a hot key on the right of a left join. If there is one, single
+    rows are joined as an aggregate, and other keys go through an inner join, which it can split.
     """
+    if repeated.groupBy(*keys).count().where(f"count > {MAX_ROWS_OF_A_COOL_KEY}").isEmpty():
+        return unique.join(repeated, list(keys), "left")
     others = ", ".join(column for column in repeated.columns if column not in keys)
     summary = repeated.groupBy(*keys).agg(*named(_rows="count(*)", _one=f"max(struct({others}))"))
     joined = materialize(unique.join(summary, list(keys), "left"))

@@ -60,12 +60,14 @@ def nearest_neighbours(
     k: int = NEIGHBOURS,
     *,
     by: str = "profession",
+    asking: DataFrame | None = None,
     reach: float = 1.0,
     seed: int = SEED,
     limits: TaskLimits = TaskLimits(),
 ) -> DataFrame:
     """The ``k`` nearest other districts of a data set, by the Euclidean distance of ``vector``.
 
+    Given ``asking``, only the districts that it lists are answered, though any can be a neighbour.
     Ties go to the smaller district code. The result is exact with a ``reach`` of 1. A smaller one
     crosses only the planes within that share of the search radius: it visits fewer cells and may
     miss a neighbour, though never one nearer than that share of the farthest that it reports.
@@ -75,7 +77,13 @@ def nearest_neighbours(
     points = rows.selectExpr(f"{by} AS dataset", "1L AS cell", "bigint(ilce_kod) AS id", "vector")
     candidates, among_copies = _settle_copies(points, k)
     housed, levels = _cut_into_cells(candidates, seed, limits)
-    pairs = _search(housed, levels, k, reach, limits).union(among_copies)
+    if asking is None:
+        marked = with_columns(housed, asks="true")
+    else:
+        askers = asking.selectExpr(f"{by} AS dataset", "ilce_kod AS id", "true AS asks").distinct()
+        marked = housed.join(askers, ["dataset", "id"], "left")
+        among_copies = among_copies.join(askers, ["dataset", "id"], "left_semi")
+    pairs = _search(housed, marked, levels, k, reach, limits).union(among_copies)
     return top_per_group(pairs, ["id", "dataset"], "distance, neighbour", k).selectExpr(
         f"dataset AS {by}",
         "id AS ilce_kod",
@@ -93,6 +101,8 @@ def _settle_copies(points: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
     """
     marked = with_columns(points, fingerprint="xxhash64(dataset, vector)")
     floods = lookup_side(marked.groupBy("fingerprint").count().where(f"count > {k + 1}"))
+    if floods.isEmpty():
+        return points, points.limit(0).selectExpr("dataset", "id", "id AS neighbour", "0D")
     copies = marked.join(floods, "fingerprint", "left_semi")
     equal = ["fingerprint", "dataset", "vector"]
     firsts = top_per_group(copies, equal, "id", k + 1).drop("rank_no")
@@ -130,12 +140,17 @@ def _cut_into_cells(
 
 
 def _search(
-    housed: DataFrame, levels: list[Level], k: int, reach: float, limits: TaskLimits
+    housed: DataFrame,
+    marked: DataFrame,
+    levels: list[Level],
+    k: int,
+    reach: float,
+    limits: TaskLimits,
 ) -> DataFrame:
     """Pairs of ``id`` and ``neighbour`` with their ``distance``, among which are the k nearest."""
-    at_home = housed.groupBy(_CELL).applyInArrow(
+    at_home = marked.groupBy(_CELL).applyInArrow(
         lambda residents: search_own_cell(residents, k, reach),
-        StructType([*housed.schema, *StructType.fromDDL(_HITS)]),
+        StructType([*marked.schema, *StructType.fromDDL(_HITS)]),
     )
     if not levels:
         return at_home.selectExpr("dataset", "id", "inline(hits)")

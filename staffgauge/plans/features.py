@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from staffgauge.domain import (
     ALL_PROFESSIONS,
@@ -14,6 +14,7 @@ from staffgauge.domain import (
     require_known,
     wanted_features,
 )
+from staffgauge.functions.expressions import named
 from staffgauge.functions.numbers import NO_NUMBER
 from staffgauge.operators import features, totals
 from staffgauge.operators.audit import audit_keys
@@ -92,17 +93,15 @@ def build_feature_tables(
 ) -> DataFrame:
     """Write ``<profession>_features`` as CSV for every profession, and return all their rows."""
     folder = output_folder(spark, output_dir, "features")
-    sources = read_sources(spark, data_dir)
-    table = features.profession_features(sources)
+    table, own_table = features.feature_tables(read_sources(spark, data_dir))
 
     def publish(profession: str) -> dict:
-        own = features.own_columns(table, profession, sources["staff"].columns)
-        write_csv(own, f"{folder}/{profession}_features", byte_order_mark=True)
-        return {"profession": profession, "columns": len(own.columns)}
+        own, written = own_table(profession), Observation()
+        counted = own.observe(written, *named(rows="count(*)"))
+        write_csv(counted, f"{folder}/{profession}_features", byte_order_mark=True)
+        return {"profession": profession, "columns": len(own.columns), **written.get}
 
-    jobs = [table.count, *(partial(publish, profession) for profession in PROFESSIONS)]
-    rows, *written = side_by_side(spark, jobs)
-    shapes = [{**shape, "rows": rows // len(PROFESSIONS)} for shape in written]
+    shapes = side_by_side(spark, (partial(publish, profession) for profession in PROFESSIONS))
     write_document(spark, f"{folder}/feature_tables.json", shapes)
     for shape in shapes:
         log.info("%(profession)s: %(rows)d rows, %(columns)d columns", shape)
