@@ -6,6 +6,7 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Iterator, Sequence
+from types import ModuleType
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -21,6 +22,7 @@ from staffgauge.plans import (
     importing,
     intake,
     preparation,
+    release,
     reports,
     results,
     studies,
@@ -30,15 +32,17 @@ from staffgauge.session import start_session
 from staffgauge.streaming import answers, arrivals, monitoring, totals
 
 _BUILDING = (importing, features, intake, preparation, augmentation, training, studies, end_to_end)
-_REPORTING = (reports, estimates, results)
+_REPORTING = (release, reports, estimates, results)
 _STREAMING = (totals, arrivals, monitoring, answers)
+STAFFING = _BUILDING + _REPORTING + _STREAMING
 
 _OPTION_HELP = {
     "output_dir": "where to write; without it, a new folder within spark.checkpoint.dir",
     "folder": "read the files in this folder instead of the raw table",
     "analysis_dir": "read the analysis tables published here instead of the raw tables",
     "model_dir": "the folder of the saved models",
-    "export_dir": "the folder of the CSV and workbook exports",
+    "models": "the model names whose result files count",
+    "shards": "parts that the rows are trained in; about one per 250,000 rows",
     **dict.fromkeys(("profession", "professions"), ", ".join(PROFESSIONS)),
     **dict.fromkeys(("family", "families"), ", ".join(FAMILIES)),
     "status": ", ".join(STATUSES.values()),
@@ -52,10 +56,10 @@ _OPTION_HELP = {
 }
 
 
-def jobs() -> dict[str, Callable]:
+def jobs(modules: Sequence[ModuleType] = STAFFING) -> dict[str, Callable]:
     """The public functions that take a session and a data folder and return tables, by command."""
     found = {}
-    for module in _BUILDING + _REPORTING + _STREAMING:
+    for module in modules:
         for name, function in vars(module).items():
             if inspect.isfunction(function) and function.__module__ == module.__name__:
                 signature = inspect.signature(function)
@@ -66,11 +70,11 @@ def jobs() -> dict[str, Callable]:
     return found
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = STAFFING) -> argparse.ArgumentParser:
     """One sub-command per job."""
     parser = argparse.ArgumentParser(prog="staffgauge", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder of the raw tables")
@@ -84,13 +88,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = STAFFING) -> None:
     """Run the job that the arguments name and print the start of its result."""
-    parser = build_parser()
+    parser = build_parser(modules)
     given = parser.parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    spark, job = start_session(dict(s.split("=", 1) for s in given.conf)), jobs()[given.job]
+    spark, job = start_session(dict(s.split("=", 1) for s in given.conf)), jobs(modules)[given.job]
     try:
         result = job(spark, given.data_dir, **_values(job, vars(given)))
     except (ValueError, FileNotFoundError, FileExistsError, AnalysisException) as error:

@@ -25,6 +25,13 @@ def log_metrics(*names: str) -> list[Column]:
 
 def residual_bins(residuals: DataFrame, group: Sequence[str], bins: int) -> DataFrame:
     """Count each group's ``residual`` values in equal bins. A zero range is widened to 1."""
+    return bin_residuals(residuals, group, bins)[1]
+
+
+def bin_residuals(
+    residuals: DataFrame, group: Sequence[str], bins: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows, each with its ``bin_no``, and the counts of :func:`residual_bins`."""
     if bins < 1:
         raise ValueError("A histogram needs at least one bin")
     margin = "if(min(residual) = max(residual), 0.5D, 0D)"
@@ -35,9 +42,10 @@ def residual_bins(residuals: DataFrame, group: Sequence[str], bins: int) -> Data
     )
     ranges = lookup_side(residuals.groupBy(*group).agg(*extent))
     place = f"floor(try_divide({bins} * (residual - low), high - low))"
-    binned = residuals.join(ranges, list(group)).select(
-        *group, *named(bin_no=f"int(least({place}, {bins - 1})) + 1")
+    placed = residuals.join(ranges, list(group)).select(
+        *residuals.columns, *named(bin_no=f"int(least({place}, {bins - 1})) + 1")
     )
+    binned = placed.select(*group, "bin_no")
     every_bin = ranges.selectExpr("*", f"explode(sequence(1, {bins})) AS bin_no")
     counted = every_bin.join(binned.groupBy(binned.columns).count(), binned.columns, "left")
     figures = named(
@@ -45,4 +53,4 @@ def residual_bins(residuals: DataFrame, group: Sequence[str], bins: int) -> Data
         bin_high=f"low + bin_no * (high - low) / {bins}",
         estimates="nvl(count, 0)",
     )
-    return counted.select(*binned.columns, *figures, "mean_residual")
+    return placed, counted.select(*binned.columns, *figures, "mean_residual")

@@ -7,16 +7,15 @@ from staffgauge.functions.expressions import named
 from staffgauge.functions.ratings import assessment
 from staffgauge.models.fitting import TrainSettings
 from staffgauge.models.norm_model import DEFAULT_FAMILY, FAMILIES, NormModel, fit_models
-from staffgauge.models.scoring import score, score_inputs
-from staffgauge.operators import gaps, reports
+from staffgauge.models.scoring import score_inputs
+from staffgauge.operators import reports
 from staffgauge.operators.feature_sets import pack
 from staffgauge.operators.features import available_features, inputs_from_table
 from staffgauge.operators.training_sets import clean_and_split
 from staffgauge.plans.features import build_feature_tables, load_feature_tables
-from staffgauge.plans.reports import SIZE_SOURCES, write_analysis_tables
-from staffgauge.plans.training import load_models, save_and_reload, sets_for
+from staffgauge.plans.release import publish_norms
+from staffgauge.plans.training import fit_and_save, load_models, save_and_reload
 from staffgauge.sources.datasets import write_csv, write_parquet
-from staffgauge.sources.tables import read_tables
 from staffgauge.storage import materialize, output_folder
 
 STAGES = ("features", "training", "scoring", "reporting")
@@ -59,16 +58,20 @@ def learned_analysis_tables(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    model_dir: str | None = None,
     family: str = DEFAULT_FAMILY,
     settings: TrainSettings = TrainSettings(),
 ) -> DataFrame:
-    """Publish the analysis tables from freshly learned norms instead of logged estimates."""
-    require_known("model", [family], FAMILIES)
-    sets = sets_for(spark, data_dir, settings)
-    scored = score(sets.rows, fit_models(sets, [family], settings))
-    tables = read_tables(spark, data_dir, "staff", *SIZE_SOURCES)
-    analysis = gaps.analysis_table(tables, gaps.side_by_side_predictions(scored))
-    return write_analysis_tables(analysis, output_folder(spark, output_dir, "analysis"))
+    """Publish the analysis tables from one family's norms instead of logged estimates.
+
+    The models are those in ``model_dir``. Without it they are fitted and saved under ``models``.
+    """
+    folder = output_folder(spark, output_dir, "analysis")
+    if model_dir:
+        models = load_models(spark, model_dir, ALL_PROFESSIONS, [family])
+    else:
+        models = fit_and_save(spark, data_dir, f"{folder}/models", [family], settings)
+    return publish_norms(spark, data_dir, models, folder).analysis
 
 
 def _fit(inputs: DataFrame, family: str, settings: TrainSettings) -> list[NormModel]:

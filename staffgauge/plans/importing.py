@@ -4,68 +4,113 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staffgauge.domain import PROFESSIONS
-from staffgauge.functions.expressions import with_columns
-from staffgauge.functions.numbers import parse_whole
-from staffgauge.plans.features import source_key_audit
+from staffgauge.domain import KEYS, NAMES, STAFF_COLUMNS, YEARS
+from staffgauge.functions.expressions import named, with_columns
+from staffgauge.functions.numbers import parse_decimal, parse_whole
+from staffgauge.operators.joins import lookup_side
+from staffgauge.operators.ranking import top_per_group
 from staffgauge.session import side_by_side
-from staffgauge.sources.datasets import read_csv
-from staffgauge.sources.deliveries import accepted_records, deliveries_in_folder, open_files
-from staffgauge.sources.tables import ALL_SOURCES, SCHEMAS, conform
-from staffgauge.storage import exists, materialize
-
-
-def import_tables(spark: SparkSession, data_dir: str, export_dir: str) -> DataFrame:
-    """Create the eight feature sources in ``data_dir`` from exports, and audit their keys.
-
-    ``export_dir`` holds ``<table>.csv``, as a file or a folder of files. The population may come
-    as ``population.xlsx`` instead, and the workload as one ``workload_<profession>.csv`` each.
-    A table that exists already is never replaced.
+from staffgauge.sources.datasets import write_parquet
+from staffgauge.sources.deliveries import accepted_records, as_text, as_year, open_files
+from staffgauge.sources.tables import read_table, spread
+from staffgauge.storage import materialize, output_folder, qualified
+
+
+def _as_time(cell: str) -> str:
+    is_written_out = rf"{cell} RLIKE r'^(?!0000)\d{{4}}-\d\d-\d\d \d\d:\d\d:\d\d\z'"
+    return f"if({is_written_out}, try_cast({cell} AS TIMESTAMP_NTZ), NULL)"
+
+
+def _yearly(kind: str, years: tuple[int, ...] = YEARS) -> dict:
+    return {kind: as_text, **{f"y{year}": parse_decimal for year in years}}
+
+
+# The columns of each table's files after the two keys, with the rule that types them.
+EXPORTED = {
+    "staff": dict.fromkeys((*NAMES, *STAFF_COLUMNS), as_text),
+    "district_areas": {"merkez_ilce_mi": as_text, "yuzolcum": parse_decimal},
+    "population": {"yil": as_year, "gorunum_ad": as_text, "deger": parse_decimal},
+    "farmland": _yearly("land_use"),
+    "production": _yearly("crop", YEARS[1:]),
+    "livestock": _yearly("species"),
+    "inspections": {"denetim_sayisi": parse_whole},
+    "workload": {
+        **dict.fromkeys(("islem_adeti", "islem_suresi"), parse_whole),
+        "worked_at": _as_time,
+        "remark": as_text,
+    },
+}
+
+_RECORD = ["export_id", "record_no"]
+_BOOKING = ("profession", "islem_adeti", "islem_suresi", "worked_at", "received_at", "remark")
+_ALL_COLUMNS = (
+    *("table_name", *_RECORD, *KEYS),
+    *(*EXPORTED["staff"], *EXPORTED["district_areas"], *EXPORTED["population"]),
+    *("land_use", "crop", *EXPORTED["livestock"], *EXPORTED["inspections"], *_BOOKING),
+)
+
+
+def import_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Write the eight feature sources from exported files, and return all their records.
+
+    The files are the table ``exports``, or those in ``folder``: ``<table>.csv``, or
+    ``population.xlsx`` and ``workload_<profession>.csv``, each a file or a folder of files. Every
+    file has its own charset and order of columns. Of the staff records for one district, the last
+    received stays. Records that are rejected or superseded go to ``quarantine/records``, and files
+    that are empty, unreadable or of no known table are listed in ``quarantine/files``.
     """
-
-    def store(table: str) -> None:
-        rows = conform(_exported(spark, export_dir, table), table)
-        rows.write.parquet(f"{data_dir}/{table}.parquet")
-
-    side_by_side(spark, (partial(store, table) for table in ALL_SOURCES))
-    return source_key_audit(spark, data_dir)
-
-
-def _exported(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    if table == "population" and exists(spark, workbooks := f"{folder}/population.xlsx"):
-        return _sheet_rows(spark, workbooks, table)
-    if table != "workload":
-        return _typed_csv(spark, f"{folder}/{table}.csv", table)
-    if exists(spark, f"{folder}/workload.csv"):
-        return _with_booking_times(_typed_csv(spark, f"{folder}/workload.csv", table))
-    parts = (
-        with_columns(_typed_csv(spark, f"{folder}/workload_{p}.csv", table), profession=f"'{p}'")
-        for p in PROFESSIONS
-    )
+    output_dir = output_folder(spark, output_dir, "tables")
+    exports = _exports_in(spark, folder) if folder else read_table(spark, data_dir, "exports")
+    files = exports.withColumnsRenamed({"export_id": "delivery_id", "table_name": "topic"})
+    opened = materialize(open_files(spread(files), EXPORTED, aliases={}))
+
+    def accepted(table: str, *also: str) -> DataFrame:
+        records = accepted_records(opened, table, *also, topics=EXPORTED)
+        return records.withColumnRenamed("delivery_id", "export_id")
+
+    tables = {table: accepted(table) for table in EXPORTED}
+    newest_first = "received_at DESC, export_id DESC, record_no DESC"
+    current = top_per_group(accepted("staff", "received_at"), ["ilce_kod"], newest_first, 1)
+    superseded = tables["staff"].join(current, _RECORD, "left_anti")
+    professions = lookup_side(exports.select("export_id", "profession"))
+    bookings = accepted("workload", "received_at").join(professions, "export_id")
+    tables["staff"] = current.drop("received_at", "rank_no")
+    tables["workload"] = bookings.select(*_RECORD, *KEYS, *_BOOKING)
+
+    outputs = {f"{table}.parquet": rows.drop(*_RECORD) for table, rows in tables.items()}
+    outputs |= _quarantine(opened, superseded)
+    writes = (partial(write_parquet, rows, f"{output_dir}/{to}") for to, rows in outputs.items())
+    side_by_side(spark, writes)
+    marked = (with_columns(rows, table_name=f"'{table}'") for table, rows in tables.items())
     stack = partial(DataFrame.unionByName, allowMissingColumns=True)
-    return reduce(stack, map(_with_booking_times, parts))
-
-
-def _sheet_rows(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """An import must be complete, so unlike a delivery an unreadable workbook stops it."""
-    opened = materialize(open_files(deliveries_in_folder(spark, path, table)))
-    if unreadable := opened.where("outcome != 'loaded'").select("file_name").first():
-        raise ValueError(f"{unreadable.file_name} is not a readable workbook")
-    return accepted_records(opened, table)
-
-
-def _typed_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Spreadsheets write whole numbers as ``45``, ``45.0`` or ``045``; anything else gives null."""
-    if not exists(spark, path):
-        raise FileNotFoundError(f"There is no export at {path}")
-    whole = {column: kind for column, kind in SCHEMAS[table].items() if kind in ("int", "bigint")}
-    rows = read_csv(spark, path, SCHEMAS[table] | dict.fromkeys(whole, "string"))
-    present = [column for column in rows.columns if column in whole]
-    return with_columns(rows, **{c: f"try_cast({parse_whole(c)} AS {whole[c]})" for c in present})
-
-
-def _with_booking_times(bookings: DataFrame) -> DataFrame:
-    """Exports of plain totals carry no times; their rows count as arriving now."""
-    defaults = {"worked_at": "cast(NULL AS TIMESTAMP_NTZ)", "received_at": "localtimestamp()"}
-    absent = {column: value for column, value in defaults.items() if column not in bookings.columns}
-    return with_columns(bookings, **absent)
+    return reduce(stack, marked).select(*_ALL_COLUMNS)
+
+
+def _quarantine(opened: DataFrame, superseded: DataFrame) -> dict[str, DataFrame]:
+    rows = opened.withColumnsRenamed({"delivery_id": "export_id", "topic": "table_name"})
+    rejected = rows.where("record_no IS NOT NULL AND reason IS NOT NULL")
+    replaced = superseded.selectExpr("'staff'", *_RECORD, "'superseded'")
+    unused = rows.where("outcome != 'loaded'").replace("ignored", "unrecognized", "outcome")
+    return {
+        "quarantine/records": rejected.select("table_name", *_RECORD, "reason").union(replaced),
+        "quarantine/files": unused.select("export_id", "table_name", "file_name", "outcome"),
+    }
+
+
+def _exports_in(spark: SparkSession, folder: str) -> DataFrame:
+    """Present files as rows of ``exports``. What lies directly in the folder names the table."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    depth = len(list(filter(None, qualified(spark, folder).split("/"))))
+    name = f"regexp_replace(get(split(path, '/+'), {depth}), r'[.](csv|xlsx)$', '')"
+    return files.select(
+        named(
+            export_id="xxhash64(path)",
+            table_name=f"regexp_replace({name}, '^workload_.*', 'workload')",
+            profession=f"nullif(regexp_extract({name}, '^workload_(.*)', 1), '')",
+            file_name="path",
+            received_at="cast(modificationTime AS TIMESTAMP_NTZ)",
+            payload="content",
+        )
+    )

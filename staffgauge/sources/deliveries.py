@@ -6,7 +6,8 @@ cells instead. Typing and rejecting the records is left to Spark expressions.
 
 import csv
 import io
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 from itertools import islice
 
 import pyarrow as pa
@@ -24,23 +25,25 @@ RECORDS_PER_BATCH = 10_000
 HEADER_ALIASES = {"il_adi": ("il_adi", "il", "İl", "IL")}
 
 
-def _as_text(cell: str) -> str:
+def as_text(cell: str) -> str:
+    """The cell as it is."""
     return cell
 
 
-def _as_year(cell: str) -> str:
+def as_year(cell: str) -> str:
+    """The cell as a whole number of 32 bits, or null."""
     return f"try_cast({parse_whole(cell)} AS INT)"
 
 
 # Each topic's columns after the two keys, with the rule that types them.
 TOPICS = {
     "staff": {
-        "il_adi": _as_text,
-        "ilce_adi": _as_text,
+        "il_adi": as_text,
+        "ilce_adi": as_text,
         **dict.fromkeys(STAFF_COLUMNS, parse_decimal_comma),
     },
-    "farmland": {"land_use": _as_text, **{f"y{year}": parse_decimal for year in YEARS}},
-    "population": {"yil": _as_year, "gorunum_ad": _as_text, "deger": parse_decimal},
+    "farmland": {"land_use": as_text, **{f"y{year}": parse_decimal for year in YEARS}},
+    "population": {"yil": as_year, "gorunum_ad": as_text, "deger": parse_decimal},
 }
 WORKBOOK_TOPICS = frozenset({"population"})
 
@@ -59,6 +62,8 @@ _OPENED = pa.schema(
     }
 )
 
+Topics = Mapping[str, Mapping[str, Callable[[str], str]]]
+Headers = Mapping[str, tuple[str, ...]]
 Record = tuple[int, Mapping[int, str], int]
 
 
@@ -77,13 +82,20 @@ def deliveries_in_folder(spark: SparkSession, folder: str, topic: str) -> DataFr
     )
 
 
-def open_files(deliveries: DataFrame) -> DataFrame:
+def open_files(
+    deliveries: DataFrame, topics: Topics = TOPICS, aliases: Headers = HEADER_ALIASES
+) -> DataFrame:
     """One row per file, with its ``outcome``, and one per record, with its ``record_no``.
 
     ``reason`` says why a record or a file is rejected and is null for all others.
     """
     files = deliveries.select("delivery_id", "topic", "file_name", "received_at", "payload")
-    rows = files.mapInArrow(_open_batches, from_arrow_schema(_OPENED, prefer_timestamp_ntz=True))
+    columns = {
+        topic: {column: aliases.get(column, (column,)) for column in (*KEYS, *own)}
+        for topic, own in topics.items()
+    }
+    schema = from_arrow_schema(_OPENED, prefer_timestamp_ntz=True)
+    rows = files.mapInArrow(partial(_open_batches, columns), schema)
     keyed = with_columns(rows, il_kod=parse_whole("cells[0]"), ilce_kod=parse_whole("cells[1]"))
     return with_columns(
         keyed,
@@ -96,14 +108,16 @@ def open_files(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def accepted_records(opened: DataFrame, topic: str, *also: str) -> DataFrame:
+def accepted_records(
+    opened: DataFrame, topic: str, *also: str, topics: Topics = TOPICS
+) -> DataFrame:
     """The typed records of a topic, optionally with further columns of ``opened``.
 
     ``header`` lists the topic's columns that the record's file has.
     """
     typed = {
         column: parse(f"cells[{index}]")
-        for index, (column, parse) in enumerate(TOPICS[topic].items(), start=len(KEYS))
+        for index, (column, parse) in enumerate(topics[topic].items(), start=len(KEYS))
     }
     records = opened.where(f"topic = '{topic}' AND record_no IS NOT NULL AND reason IS NULL")
     return records.select("delivery_id", "record_no", *KEYS, *named(**typed), *also)
@@ -127,16 +141,19 @@ def intake_log(opened: DataFrame) -> DataFrame:
     )
 
 
-def _open_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for file in batch.to_pylist() for row in _open_file(file))
+def _open_batches(
+    columns: Mapping[str, Headers], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    files = (file for batch in batches for file in batch.to_pylist())
+    rows = (row for file in files for row in _open_file(file, columns.get(file["topic"])))
     while chunk := list(islice(rows, RECORDS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(chunk, _OPENED)
 
 
-def _open_file(file: dict) -> Iterator[dict]:
+def _open_file(file: dict, columns: Headers | None) -> Iterator[dict]:
     topic, payload = file["topic"], file.pop("payload")
-    if topic not in TOPICS or not payload:
-        yield {**file, "outcome": "empty" if topic in TOPICS else "ignored"}
+    if not columns or not payload:
+        yield {**file, "outcome": "empty" if columns else "ignored"}
         return
     try:
         charset, header, records = (_open_sheet if topic in WORKBOOK_TOPICS else _open_csv)(payload)
@@ -144,15 +161,14 @@ def _open_file(file: dict) -> Iterator[dict]:
         yield {**file, "outcome": "unreadable"}
         return
     yield {**file, "outcome": "loaded", "charset": charset}
-    places = {column: _place_of(column, header) for column in (*KEYS, *TOPICS[topic])}
+    places = {column: _place_of(aliases, header) for column, aliases in columns.items()}
     file["header"] = [column for column, place in places.items() if place is not None]
     for record_no, cells, extra_cells in records:
         wanted = [cells.get(place) or None for place in places.values()]
         yield {**file, "record_no": record_no, "cells": wanted, "extra_cells": extra_cells}
 
 
-def _place_of(column: str, header: Mapping[int, str]) -> int | None:
-    aliases = HEADER_ALIASES.get(column, (column,))
+def _place_of(aliases: tuple[str, ...], header: Mapping[int, str]) -> int | None:
     return next((at for alias in aliases for at, name in header.items() if name == alias), None)
 
 

@@ -55,6 +55,14 @@ SCHEMAS = {
         "received_at": "timestamp_ntz",
         "payload": "binary",
     },
+    "exports": {
+        "export_id": "bigint",
+        "table_name": "string",
+        "profession": "string",
+        "file_name": "string",
+        "received_at": "timestamp_ntz",
+        "payload": "binary",
+    },
     "norm_requests": {
         "request_id": "bigint",
         "profession": "string",

@@ -18,6 +18,7 @@ from tests.support import assert_same_rows, duck, raw_table, sample_table, tuple
 
 LINK = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+FINITE_YEARS = "CASE WHEN isfinite(COLUMNS('^y2')) THEN COLUMNS('^y2') END"
 
 
 def workbook(rows, shared=""):
@@ -202,6 +203,71 @@ def test_workload_refreshes_count_every_booking_once(spark, tiny_dir, tmp_path):
     assert_same_rows(intake.refresh_workload_totals(spark, tiny_dir, output), refreshed)
 
 
+def test_bookings_filed_after_a_refresh_are_neither_lost_nor_doubled(spark, tmp_path):
+    filed = []
+
+    def refreshed(*bookings):
+        for district, items, month, day in bookings:
+            place = {"il_kod": 1, "ilce_kod": district, "profession": "gida"}
+            filed.append({**place, "islem_adeti": items, "received_at": datetime(2024, month, day)})
+        folder = write_tables(tmp_path / str(len(filed)), workload=raw_table("workload", filed))
+        totals = intake.refresh_workload_totals(spark, folder, str(tmp_path / "out"))
+        return tuples(totals.select("ilce_kod", "work_count", "previous_count", "outcome"))
+
+    other = (2, 5, 5, "kept")
+    assert refreshed((1, 1, 3, 1), (2, 5, 3, 1), (1, 10, 12, 5)) == [(1, 11, 1, "updated"), other]
+    equal_and_earlier = refreshed((1, 100, 12, 5), (1, 1000, 6, 1))
+    assert equal_and_earlier == refreshed() == [(1, 1111, 11, "updated"), other]
+    assert refreshed((1, 10_000, 12, 6)) == [(1, 11_111, 1111, "updated"), other]
+    del filed[0]
+    with pytest.raises(ValueError, match="are gone"):
+        refreshed()
+
+
+def test_import_repairs_supersedes_and_quarantines(spark, tmp_path):
+    times = ["2024-03-09 07:00:00", "2024-02-30 09:00:00", "2024-03-09", "2024-03-09T07:00:00"]
+    bookings = "worked_at,ilce_kod,il_kod,islem_adeti\n" + "".join(f"{t},7,1,2.0\n" for t in times)
+    newer = 'il_kod,ilce_kod,il_adi,gida_muhendisi\n1,7,old,1\n1,7,Muğla," 2,5"\n1,x,a,1\n'
+    files = [
+        ("staff", 2, newer),
+        ("staff", 1, "ilce_kod,il_kod,il\n7,2,a\n008,1.0,b\n9\n"),
+        ("district_areas", 1, 'il_kod,ilce_kod,yuzolcum,clerk\n1,7,"12,5",a\n1,7,12.5,b\n'),
+        ("workload", 3, bookings),
+        *(("population", 1, "cut short"), ("farmland", 1, ""), ("Staff", 1, "il_kod\n1\n")),
+    ]
+    exports = (
+        {
+            "export_id": number,
+            "table_name": table,
+            "profession": "gida",
+            "received_at": datetime(2024, 1, day),
+            "payload": text.encode("windows-1254"),
+        }
+        for number, (table, day, text) in enumerate(files)
+    )
+    folder = write_tables(tmp_path / "raw", exports=raw_table("exports", exports))
+    records = importing.import_tables(spark, folder, str(tmp_path / "out"))
+    filled = [tuple(cell for cell in row if cell is not None) for row in tuples(records)]
+    arrival = datetime(2024, 1, 3)
+    assert filled == [
+        ("district_areas", 2, 1, 1, 7),
+        ("district_areas", 2, 2, 1, 7, 12.5),
+        ("staff", 0, 2, 1, 7, "Muğla", " 2,5"),
+        ("staff", 1, 2, 1, 8),
+        ("workload", 3, 1, 1, 7, "gida", 2, datetime(2024, 3, 9, 7), arrival),
+        *(("workload", 3, number, 1, 7, "gida", 2, arrival) for number in (2, 3, 4)),
+    ]
+    assert tuples(spark.read.parquet(str(tmp_path / "out/quarantine/records"))) == [
+        ("staff", 0, 1, "superseded"),
+        ("staff", 0, 3, "no valid key"),
+        ("staff", 1, 1, "superseded"),
+        ("staff", 1, 3, "too few cells"),
+    ]
+    unused = spark.read.parquet(str(tmp_path / "out/quarantine/files"))
+    assert [row[-1] for row in tuples(unused)] == ["unreadable", "empty", "unrecognized"]
+    assert features.build_feature_tables(spark, str(tmp_path / "out")).count() == 9
+
+
 def test_exports_become_raw_tables(spark, tiny_dir, tmp_path):
     exports, raw = tmp_path / "exports", str(tmp_path / "raw")
     for table in ("staff", "district_areas", "farmland", "production", "livestock", "inspections"):
@@ -211,10 +277,17 @@ def test_exports_become_raw_tables(spark, tiny_dir, tmp_path):
         bookings = 'il_kod,ilce_kod,islem_adeti,islem_suresi\n"45.0","007",3,\n"x","7",1,1\n'
         (exports / f"workload_{name}.csv").write_text(bookings)
 
-    audit = importing.import_tables(spark, raw, str(exports)).where("table_name = 'workload'")
-    assert audit.first()[1:3] == (6, 3)
+    records = importing.import_tables(spark, "", raw, folder=str(exports))
+    rejected = spark.read.parquet(f"{raw}/quarantine/records")
+    assert [rows.where("table_name = 'workload'").count() for rows in (records, rejected)] == [3, 3]
     assert_same_rows(features.staff_numbers(spark, raw), duck(tiny_dir, STAFF_NUMBERS))
-    assert_same_rows(features.yearly_totals(spark, raw), duck(tiny_dir, YEARLY_TOTALS))
+    # An export's infinite cells are not numbers, so they are imported as empty.
+    finite = {
+        table: duck(tiny_dir, f"SELECT il_kod, ilce_kod, {FINITE_YEARS} FROM {table}")
+        for table in ("farmland", "production", "livestock")
+    }
+    expected = duck(write_tables(tmp_path / "finite", tiny_dir, **finite), YEARLY_TOTALS)
+    assert_same_rows(features.yearly_totals(spark, raw), expected)
     assert tuples(features.latest_adult_population(spark, raw)) == [(45, 7, 2024, 1500)]
     assert set(tuples(features.workload_totals(spark, raw))) == {
         (name, 45, 7, 3, 0, 1) for name in PROFESSIONS
