@@ -250,8 +250,11 @@ def _within_range(
     near, living = points[probes], points[targets]
     leaves = CellTree.fit(living, (len(targets) // _LEAF_ROWS).bit_length()).homes(living)
     by_axis = near.T.copy()
-    for leaf in np.unique(leaves):
-        members, box = targets[leaves == leaf], living[leaves == leaf]
+    # Equal points can't be cut apart, so the leaves of a crowd are divided by number as well.
+    order = np.argsort(leaves, kind="stable")
+    places = np.arange(len(order)) - np.searchsorted(leaves[order], leaves[order])
+    for inside in np.split(order, np.flatnonzero(places % (2 * _LEAF_ROWS) == 0))[1:]:
+        members, box = targets[inside], living[inside]
         gaps = by_axis - by_axis.clip(box.min(axis=0)[:, None], box.max(axis=0)[:, None])
         reaching = np.flatnonzero(np.einsum("ij,ij->j", gaps, gaps) <= budget)
         for first in range(0, len(reaching), _STRIP_ROWS):

@@ -29,6 +29,12 @@ def test_links_are_those_of_all_pairs(spark, as_if_large, length, min_cosine):
     assert tuples(found) == [(i, n, roots[i], roots[i] == i) for i, n in enumerate(degrees)]
 
 
+def test_a_crowd_of_almost_equal_vectors_is_counted_in_full(spark):
+    crowd = 1 + np.random.default_rng(0).normal(0, 1e-6, (1500, 16))
+    found = link_similar_vectors(frame(spark, SCHEMA, enumerate(crowd.tolist())))
+    assert tuples(found) == [(number, 1499, 0, number == 0) for number in range(1500)]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [INF, 1.0]] * 2
     usable = [[1.0, 1.0], [1e-300, 1e-300], [1e300, 1.1e300], [-1.0, -1.0], [1.0, 1.0, 0.0]]
