@@ -30,6 +30,8 @@ TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr
 # Endings of Russian and Greek family names that show gender. A surrogate keeps them.
 _GENDERED_ENDING = re.compile("(?<=..)(?:[оеё]ва?|ина?|ск(?:ий|ая)|ος|ου|ης|ας|η|α)$")
 
+# Latin, Greek and Cyrillic. Scripts written without spaces would run into an address.
+_LETTER = "A-Za-zÀ-ÖØ-öø-ɏΆ-ҁ"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTETS = r"[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4})"
 _START, _END = r"(?<![0-9A-Za-z])(?<!\d[.-])", r"(?![0-9A-Za-z]|[.-]\d)"
@@ -39,7 +41,7 @@ _START, _END = r"(?<![0-9A-Za-z])(?<!\d[.-])", r"(?![0-9A-Za-z]|[.-]\d)"
 PATTERNS = {
     "email": (
         "@",
-        r"(?<![\w.+-])([\w.+-]{1,64}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24})(?![^\W_])",
+        rf"(?<![{_LETTER}\d_.+-])([{_LETTER}\d_.+-]++@(?:[{_LETTER}\d-]++\.)+[{_LETTER}]{{2,}})",
     ),
     "iban": (
         r"[A-Z]{2}\d\d ?[A-Z0-9]{4}",

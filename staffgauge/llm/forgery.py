@@ -13,7 +13,7 @@ _GROUPS = (
     digits,
     "aeiou",
     "bcdfghjklmnpqrstvwxyz",
-    "àáâäèéêëíîïıòóôöùúûü",
+    "àáâäèéêëíîïòóôöùúûü",
     "çğñş",
     "аеёиоуыэюя",
     "бвгджзйклмнпрстфхцчшщ",
@@ -102,7 +102,8 @@ def _neighbours(character: str) -> str:
     if not character.isalpha():
         return character
     nearby = map(chr, range(ord(character) & ~31, (ord(character) | 31) + 1))
-    return "".join(c for c in nearby if c.isalpha() and c.islower() == character.islower())
+    alike = (other for other in nearby if other.isalpha() and other.upper().lower() == other)
+    return "".join(alike) or character
 
 
 def _luhn(number: str) -> int:

@@ -41,6 +41,14 @@ def test_surrogates_keep_format_and_checksums_and_follow_the_key(spark):
     assert stand_ins(spark, texts[:1], b"another made-up key") != singles[:1]
 
 
+def test_an_address_is_found_between_words_without_spaces(spark):
+    around = "请联系" * 40
+    table = documents(spark, [f"{around}çağrı@example.org{around}"])
+    [row] = replace_personal_data(table, KEY).collect()
+    assert re.fullmatch(rf"{around}\w{{5}}@[a-z]{{7}}\.org{around}", row.text)
+    assert "çağrı" not in row.text
+
+
 def test_names_keep_gender_script_and_coreference(spark):
     texts = [
         "Maria Lopez met John Lopez. Later Maria thanked Dr. Weber, and Weber thanked her.",
