@@ -1,7 +1,6 @@
 """Each operator applied to a folder of corpus tables, with a compact report per row.
 
-The folder holds ``documents``, ``embeddings``, ``conversations``, ``benchmark`` and ``labels`` as
-``<name>.parquet``. Reports carry digests in place of long values, so that runs can be compared.
+Reports carry digests in place of long values, so that runs can be compared.
 """
 
 import logging
@@ -16,8 +15,8 @@ from staffgauge.llm.pieces import id_bytes, tokenize
 from staffgauge.llm.pigeonhole import link_similar_vectors
 from staffgauge.llm.secret_scan import KNOWN_FORMS, RANDOM, find_secrets
 from staffgauge.llm.surrogates import replace_personal_data
+from staffgauge.llm.tables import HELD_OUT, read_corpus_table, read_documents, training_labels
 from staffgauge.llm.token_store import read_token_store, write_token_store
-from staffgauge.sources.tables import spread
 from staffgauge.storage import materialize, output_folder
 
 log = logging.getLogger(__name__)
@@ -32,25 +31,6 @@ MIN_TOXICITY = 0.3
 KEY_SETTING = "spark.staffgauge.surrogate.secret"
 TRIAL_KEY = "public key for trials"
 
-# A quarter of the documents, whose labels no model learns from.
-HELD_OUT = "crc32(string(doc_id)) % 4 = 2"
-
-
-def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One of the corpus tables, which may be a file or a folder of files."""
-    return spark.read.parquet(f"{data_dir}/{table}.parquet")
-
-
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents, shared out if their files alone would leave cores idle."""
-    return spread(read_corpus_table(spark, data_dir, "documents"), "doc_id")
-
-
-def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
-    """One column of the labels as ``label``, for the documents that aren't held out."""
-    labels = read_corpus_table(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})")
-    return labels.selectExpr("doc_id", f"{column} AS label")
-
 
 def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text with its personal data replaced, and where the surrogates stand in it.

@@ -1,10 +1,14 @@
-"""What the classifiers share: a bounded sample of labelled texts, and the optimizer."""
+"""What the classifiers share: a bounded sample of labelled texts, the optimizer, and model files."""
+
+import base64
+import io
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffgauge.functions.expressions import named
+from staffgauge.storage import read_document, write_document
 
 type Weights = dict[str, np.ndarray]
 
@@ -37,6 +41,21 @@ def split_for_validation(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (np.delete(rows, held), held) if len(set(labels[held])) == 2 else (rows, rows)
 
 
+def save_classifier(spark: SparkSession, path: str, model: Weights) -> None:
+    """Write a fitted model to one file, so that later corpora can be scored without labels."""
+    archive = io.BytesIO()
+    np.savez_compressed(archive, **model)
+    write_document(spark, path, {"npz": base64.b64encode(archive.getvalue()).decode()})
+
+
+def load_classifier(spark: SparkSession, path: str) -> Weights:
+    """Read what :func:`save_classifier` wrote."""
+    saved = read_document(spark, path)
+    if saved is None:
+        raise FileNotFoundError(f"No classifier is saved at {path}")
+    return dict(np.load(io.BytesIO(base64.b64decode(saved["npz"]))))
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """Probabilities from log-odds, without overflow."""
     return np.exp(-np.logaddexp(0, -logits))

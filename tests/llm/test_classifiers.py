@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from staffgauge.llm import convolution, jobs, quality, random_indexing, toxicity
-from staffgauge.llm.learning import log_loss, sigmoid
+from staffgauge.llm.learning import load_classifier, log_loss, save_classifier, sigmoid
 from tests.llm.corpus import by_id, chunk, documents, prose
 from tests.support import assert_same_rows, frame, sample_table, tuples
 
@@ -87,13 +87,16 @@ def test_held_out_labels_and_other_columns_do_not_reach_a_score(spark, tiny_dir,
 
 
 @pytest.mark.parametrize("label", CLASSIFIERS)
-def test_odd_rows_all_get_a_score(spark, label):
+def test_odd_rows_all_get_a_score_from_the_saved_model(spark, tmp_path, label):
     fit, score, _ = CLASSIFIERS[label]
     rows = [(0, None), (1, ""), *[(2, "fine words")] * 2, (None, "x"), (3, "y " * 600_000)]
     table = frame(spark, "doc_id BIGINT, text STRING", rows)
     table = table.selectExpr("*", "'a' AS score", "9 AS label")
     labels = frame(spark, LABELS, [(0, 0), (2, 1), (2, 0), (3, None), (None, 1), (1, 7), (99, 0)])
-    scores = tuples(score(table, fit(table, labels)).select("doc_id", "score", "label"))
+    model, path = fit(table, labels), str(tmp_path / "model.json")
+    save_classifier(spark, path, model)
+    scores = tuples(score(table, load_classifier(spark, path)).drop("text"))
+    assert scores == tuples(score(table, model).drop("text"))
     assert len(scores) == 6 and all(0 <= value <= 1 and kept == 9 for _, value, kept in scores)
     assert scores[1][1] == scores[2][1] and scores[3] == scores[4]
 

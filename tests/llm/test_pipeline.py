@@ -5,9 +5,9 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from staffgauge.llm import jobs
 from staffgauge.llm.decontamination import find_contamination
 from staffgauge.llm.secret_scan import find_secrets
+from staffgauge.llm.tables import read_corpus_table
 from tests.llm.corpus import by_id
 from tests.support import frame, sample_table, tuples
 
@@ -16,7 +16,7 @@ SCHEMA = "doc_id BIGINT, text STRING, lang STRING, n_chars BIGINT, score STRING,
 
 def test_every_stage_takes_effect_and_a_second_run_reuses_them(spark, data_dir, tmp_path):
     result = corpus_pipeline.run(spark, data_dir, str(tmp_path))
-    raw = jobs.read_corpus_table(spark, data_dir, "documents")
+    raw = read_corpus_table(spark, data_dir, "documents")
     good, unique, clean, safe, _ = map(spark.read.parquet, sorted(map(str, tmp_path.glob("*/*"))))
     assert all(stage.dtypes == raw.dtypes for stage in (good, unique, clean, safe))
 
@@ -24,7 +24,7 @@ def test_every_stage_takes_effect_and_a_second_run_reuses_them(spark, data_dir,
     assert sum((row["doc_id"] in kept) == row["quality"] for row in labels) > 0.95 * len(labels)
     assert good.count() > unique.count() == unique.select("text").distinct().count()
 
-    benchmark = jobs.read_corpus_table(spark, data_dir, "benchmark")
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
     untouched = find_contamination(unique, benchmark).where("n_hit = 0").select(raw.columns)
     assert untouched.count() < unique.count() and untouched.exceptAll(clean).isEmpty()
     assert find_contamination(clean, benchmark).where("n_hit > 0").isEmpty()
