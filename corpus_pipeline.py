@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffgauge.llm import bpe, jobs
+from staffgauge.llm import bpe, jobs, tables
 from staffgauge.llm.decontamination import remove_contamination
 from staffgauge.llm.frames import free_name
 from staffgauge.llm.near_duplicates import drop_near_duplicates
@@ -27,7 +27,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     If none of the documents has a label, all stay.
     """
-    model = fit_quality_model(docs, jobs.training_labels(spark, sf_dir, "quality"))
+    model = fit_quality_model(docs, tables.training_labels(spark, sf_dir, "quality"))
     return keep_good_documents(docs, model, jobs.MIN_QUALITY)
 
 
@@ -44,7 +44,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     All other rows stay as they are, including repeated ones and those with a null text.
     """
-    benchmark = jobs.read_corpus_table(spark, sf_dir, "benchmark")
+    benchmark = tables.read_corpus_table(spark, sf_dir, "benchmark")
     return _edit_texts(docs, lambda rows: remove_contamination(rows, benchmark))
 
 
@@ -75,7 +75,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     A run that is started again with the same ``output_dir`` goes on after its last whole stage.
     """
     folder = output_folder(spark, output_dir, "corpus")
-    docs = jobs.read_documents(spark, sf_dir)
+    docs = tables.read_documents(spark, sf_dir)
     for number, (name, stage) in enumerate(STAGES, 1):
         attempts = f"{folder}/{number}-{name}"
         if finished := next(matching_paths(spark, f"{attempts}/*/_SUCCESS"), None):
