@@ -1,4 +1,4 @@
-"""What the classifiers share: a bounded sample of labelled texts, the optimizer, and model files."""
+"""What the classifiers share: a bounded sample of labelled texts, an optimizer, model files."""
 
 import base64
 import io
