@@ -7,6 +7,9 @@ The log has the columns ``conv_id``, ``turn``, ``role`` and ``text``. Turns are
 with those that have none last, then by role, then by a hash; the numbers themselves aren't compared
 between chats. A null role is ``unknown`` and a null text is empty. Repeated rows count once,
 and rows without a ``conv_id`` belong to no conversation and are left out.
+
+Snapshots are told by hashes alone, and the texts of a conversation are shuffled once. Only one that
+is too long for a single row is shared out over tasks, which takes a second shuffle of its texts.
 """
 
 from dataclasses import dataclass
@@ -15,11 +18,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffgauge.functions.expressions import literal, named, position_in, record, with_columns
+from staffgauge.llm.frames import join_side
 from staffgauge.llm.spans import running
 from staffgauge.storage import materialize
 
 ROLES = ("system", "user", "assistant")
 
+# What both orders and identifies the turn ``said`` within its conversation.
+_PLACE = record(
+    is_unnumbered="said.turn IS NULL",
+    turn="said.turn",
+    speaker=position_in("said.role", ROLES),
+    digest="unhex(left(sha2(concat(length(said.role), ':', said.role, said.text), 256), 32))",
+)
+
 # What a turn adds to each half of the rolling hash. Adding it again takes it back out.
 _TERMS = {half: f"xxhash64('{half}', depth, place.digest)" for half in ("high", "low")}
 _PREFIX = ["depth", *_TERMS]
@@ -47,33 +59,46 @@ def format_chats(
     rows, numbered from 0 in ``part``, so that no row and no task has to hold an endless one.
     Template marks within a turn are broken by a space, so that nobody can forge a turn.
     """
-    turns = _clean_turns(log)
-    prefixes = materialize(_prefix_hashes(turns))
-    kept = prefixes.join(materialize(_maximal_conversations(prefixes)), "conv_id")
-    numbered = turns.join(kept, ["conv_id", "place"])
-    parts = numbered.groupBy("conv_id", F.expr(f"(depth - 1) DIV {part_turns} AS part"), "n_copies")
-    said = record(depth="depth", role=_defused("role", template), text=_defused("text", template))
-    return _render(parts.agg(*named(turns=f"sort_array(collect_set({said}))")), template)
+    if part_turns < 1:
+        raise ValueError("A part must hold at least one turn")
+    short, long = _by_length(_clean_turns(log), part_turns)
+    long_prefixes = materialize(_sliced_prefix_hashes(long))
+    prefixes = materialize(_prefix_hashes(short)).unionByName(long_prefixes)
+    kept = join_side(_maximal_conversations(prefixes))
+
+    part = f"(depth - 1) DIV {part_turns} AS part"
+    kept_places = long_prefixes.selectExpr("conv_id", "place", part).join(kept, "conv_id")
+    divided = with_columns(long, place=_PLACE).join(kept_places, ["conv_id", "place"])
+    whole = with_columns(short.join(kept, "conv_id"), part="0L")
+    # Gathered before the union, whole conversations stay where their join has put them.
+    return _render(_gather(whole, template).union(_gather(divided, template)), template)
 
 
 def _clean_turns(log: DataFrame) -> DataFrame:
-    """The turns with their ``place``, which both orders and identifies them in a conversation."""
-    filled = log.where("conv_id IS NOT NULL").selectExpr(
-        "conv_id", "turn", "coalesce(role, 'unknown') AS role", "coalesce(text, '') AS text"
-    )
-    place = record(
-        is_unnumbered="turn IS NULL",
-        turn="turn",
-        speaker=position_in("role", ROLES),
-        digest="unhex(sha2(concat(length(role), ':', role, text), 256))",
-    )
-    return with_columns(filled, place=place).drop("turn")
+    said = record(turn="turn", role="coalesce(role, 'unknown')", text="coalesce(text, '')")
+    return log.where("conv_id IS NOT NULL").select("conv_id", *named(said=said))
+
+
+def _by_length(turns: DataFrame, max_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The turns of conversations of at most ``max_rows`` rows, repeats included, and the others."""
+    sizes = turns.groupBy("conv_id").agg(*named(size="count(*)"))
+    long = join_side(sizes.where(f"size > {max_rows}").select("conv_id"))
+    return turns.join(long, "conv_id", "left_anti"), turns.join(long, "conv_id", "left_semi")
 
 
 def _prefix_hashes(turns: DataFrame) -> DataFrame:
     """For each turn, its ``depth`` and a 128-bit rolling hash of the conversation up to it."""
-    places = turns.select("conv_id", "place").distinct().repartitionByRange("conv_id", "place")
-    sliced = materialize(with_columns(places, slice="spark_partition_id()"))
+    places = turns.select("conv_id", *named(place=_PLACE)).repartition("conv_id").distinct()
+    so_far = "OVER (PARTITION BY conv_id ORDER BY place ROWS UNBOUNDED PRECEDING)"
+    hashes = {half: f"bit_xor({term}) {so_far}" for half, term in _TERMS.items()}
+    return with_columns(with_columns(places, depth=f"count(*) {so_far}"), **hashes)
+
+
+def _sliced_prefix_hashes(turns: DataFrame) -> DataFrame:
+    """:func:`_prefix_hashes` for conversations that may be too long for one task."""
+    places = turns.select("conv_id", *named(place=_PLACE)).distinct()
+    ranges = places.repartitionByRange("conv_id", "place")
+    sliced = materialize(with_columns(ranges, slice="spark_partition_id()"))
     numbered = materialize(_accumulate(sliced, "sum", "+", depth="1L"))
     return _accumulate(numbered, "bit_xor", "^", **_TERMS).drop("slice")
 
@@ -105,6 +130,13 @@ def _maximal_conversations(prefixes: DataFrame) -> DataFrame:
     return distinct.join(continued, _PREFIX, "left_anti").select("conv_id", "n_copies")
 
 
+def _gather(turns: DataFrame, template: Template) -> DataFrame:
+    """One row per part, with its distinct ``turns`` in order."""
+    fields = {field: _defused(f"said.{field}", template) for field in ("role", "text")}
+    in_order = f"sort_array(transform(collect_set(said), said -> {record(place=_PLACE, **fields)}))"
+    return turns.groupBy("conv_id", "part", "n_copies").agg(*named(turns=in_order))
+
+
 def _defused(value: str, template: Template) -> str:
     for mark in (template.opening, template.closing):
         if len(mark) > 1:

@@ -37,6 +37,22 @@ def test_only_maximal_conversations_stay(spark, as_if_large):
     assert [part.n_turns for part in parts[:3]] == [300, 300, 100]
 
 
+def test_conversations_are_compared_alike_whether_or_not_they_are_shared_out(spark):
+    said = [("user", "a"), ("assistant", "b"), ("user", "c")]
+    other = [("user", "x"), ("assistant", "y")]
+    logged = {1: (said[:2], 500), 2: (said, 1), 3: (said, 500), 4: (other[:1], 1), 5: (other, 500)}
+    rows = [
+        (conv_id, turn, *words)
+        for conv_id, (chat, repeats) in logged.items()
+        for turn, words in list(enumerate(chat)) * repeats
+    ]
+    found = format_chats(frame(spark, LOG, rows), part_turns=3).collect()
+    assert sorted((row.conv_id, row.part, row.n_copies, row.text) for row in found) == [
+        (2, 0, 2, rendered(said)),
+        (5, 0, 1, rendered(other)),
+    ]
+
+
 def test_nulls_ties_repeats_and_forged_marks(spark):
     rows = [
         *[(1, 0, "user", "hi 😀")] * 2,
