@@ -11,7 +11,7 @@ from pyspark.ml.regression import (
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staffgauge.functions.expressions import literal, named
@@ -110,8 +110,14 @@ def _fit_boosted(vectors: DataFrame, settings: TrainSettings) -> Fit:
         for loss, mse, mae in curves
     )
     history = History.until_stopped(rounds, settings)
-    if history.best_round < settings.rounds:
-        # MLlib can neither wait out a plateau nor cut an ensemble short, but it grows the same
-        # trees again from the same seed.
-        boosted = learner.setMaxIter(history.best_round).fit(train)
-    return Fit(Trees("boosted_trees", boosted), history)
+    # MLlib's own early stopping cannot wait out a plateau, so the ensemble is cut afterwards.
+    best = _first_trees(vectors.sparkSession, boosted, history.best_round)
+    return Fit(Trees("boosted_trees", best), history)
+
+
+def _first_trees(spark: SparkSession, whole: GBTRegressionModel, count: int) -> GBTRegressionModel:
+    """The ensemble as it stood after ``count`` rounds. Only the JVM offers this constructor."""
+    assemble = getattr(spark._jvm, "org.apache.spark.ml.regression.GBTRegressionModel")
+    trees, weights = whole._java_obj.trees()[:count], whole._java_obj.treeWeights()[:count]
+    shortened = GBTRegressionModel(assemble(whole.uid, trees, weights))
+    return shortened.setFeaturesCol(whole.getFeaturesCol())

@@ -67,6 +67,17 @@ def test_reloaded_models_score_raw_inputs_alike(spark, inputs, models, scored, t
     assert_same_rows(score_inputs(inputs.repartition(3), reloaded), scored, tolerance=1e-12)
 
 
+def test_boosted_trees_are_cut_back_to_their_best_round(spark, sets, tmp_path):
+    noise = with_columns(sets.rows, headcount="double(pmod(xxhash64(ilce_kod), 10))")
+    [model] = fit_models(replace(sets, rows=noise), ["boosted_trees"], BRIEF)
+    assert model.regressor.ensemble.getNumTrees == model.history.best_round < BRIEF.rounds
+    save_model(spark, str(tmp_path), model)
+    reloaded = load_model(spark, str(tmp_path), model.run)
+    validation = score(noise, [reloaded]).where("split = 'validation'")
+    [loss] = validation.selectExpr("avg(pow(headcount - prediction, 2))").first()
+    assert loss == pytest.approx(model.history.best.val_loss)
+
+
 def test_test_headcounts_influence_nothing(sets, models):
     altered = with_columns(sets.rows, headcount="if(split = 'test', 99, headcount)")
     for model in fit_models(replace(sets, rows=altered), ["splines", "mlp"], BRIEF):
