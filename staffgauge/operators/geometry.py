@@ -43,6 +43,42 @@ class _Plane(NamedTuple):
     cut_id: int
 
 
+class _Box(NamedTuple):
+    """The least and the greatest value of every coordinate among some points."""
+
+    low: np.ndarray
+    high: np.ndarray
+
+    def reached_by(self, points: _Points, members: np.ndarray, radii: np.ndarray) -> np.ndarray:
+        """Those of the ``members`` of the points that have the box within their radius."""
+        vectors = points.vectors[members]
+        gaps = np.linalg.norm(vectors - vectors.clip(self.low, self.high), axis=1)
+        return members[gaps <= radii[members] * (1 + _ROUNDING)]
+
+
+class _Blocks:
+    """The residents of a cell, cut into blocks by further planes."""
+
+    def __init__(self, residents: _Points):
+        self._residents, self._planes = residents, {}
+        if len(residents.ids) > _BLOCK_ROWS:
+            sample = residents.take(np.argsort(residents.ids)[::_SAMPLE_STRIDE])
+            self._planes = _cut(sample, 1, _BLOCK_ROWS // _SAMPLE_STRIDE)
+        self._members = dict(_route(residents, self._planes, 1))
+
+    def meetings(
+        self, queries: _Points, radii: np.ndarray, reach: float | None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The queries that lie in a block or, given ``reach``, come near it, and its residents."""
+        ranges = None if reach is None else reach * radii
+        for node, asking in _route(queries, self._planes, 1, ranges):
+            if (living := self._members.get(node)) is not None:
+                vectors = self._residents.vectors[living]
+                box = _Box(vectors.min(axis=0), vectors.max(axis=0))
+                if len(asking := box.reached_by(queries, asking, radii)):
+                    yield asking, living
+
+
 def fit_planes(sample: pa.Table, largest_part: int) -> pa.Table:
     """The planes that cut a cell's sample into parts of at most ``largest_part`` points."""
     owner = {column: sample[column][0].as_py() for column in ("dataset", "cell")}
@@ -54,14 +90,26 @@ def fit_planes(sample: pa.Table, largest_part: int) -> pa.Table:
 def follow_planes(rows: pa.Table, planes: pa.Table, reach: float | None = None) -> pa.Table:
     """Move each point of a cell into the part that it lies in.
 
-    With ``reach``, copy it into every part that comes within that share of its ``radius``.
+    With ``reach``, copy it into every part that comes within that share of its ``radius``, unless
+    the part's bounding box is beyond the whole radius. For that, ``planes`` must also have a row
+    of ``node``, ``low`` and ``high`` for each part that has residents.
     """
     if not rows.num_rows or not planes.num_rows:
         return rows
-    columns = as_matrix(planes["normal"]), planes["cut"].to_numpy(), planes["cut_id"].to_numpy()
-    tree = dict(zip(planes["node"].to_pylist(), map(_Plane, *columns)))
-    ranges = None if reach is None else reach * rows["radius"].to_numpy()
-    parts = dict(_route(_Points.of(rows), tree, rows["cell"][0].as_py(), ranges))
+    inner = planes.filter(planes["normal"].is_valid())
+    columns = as_matrix(inner["normal"]), inner["cut"].to_numpy(), inner["cut_id"].to_numpy()
+    tree = dict(zip(inner["node"].to_pylist(), map(_Plane, *columns)))
+    points, root = _Points.of(rows), rows["cell"][0].as_py()
+    if reach is None:
+        parts = dict(_route(points, tree, root))
+    else:
+        leaves, radii = planes.filter(planes["low"].is_valid()), rows["radius"].to_numpy()
+        corners = as_matrix(leaves["low"]), as_matrix(leaves["high"])
+        boxes = dict(zip(leaves["node"].to_pylist(), map(_Box, *corners)))
+        parts = {
+            node: boxes[node].reached_by(points, near, radii) if node in boxes else near[:0]
+            for node, near in _route(points, tree, root, reach * radii)
+        }
     cells = np.repeat(list(parts), [len(members) for members in parts.values()])
     moved, column = rows.take(np.concatenate(list(parts.values()))), rows.column_names.index("cell")
     return moved.set_column(column, moved.field(column), [cells])
@@ -83,18 +131,16 @@ def search_own_cell(rows: pa.Table, k: int, reach: float) -> pa.Table:
     if not asking.num_rows:
         return pa.table({})
     queries, residents = _Points.of(asking), _Points.of(rows)
-    tree, blocks = _blocks(residents)
-    radii = np.full(asking.num_rows, np.inf)
+    blocks, radii = _Blocks(residents), np.full(asking.num_rows, np.inf)
 
-    def search(ranges: np.ndarray | None) -> pa.ListArray:
-        meetings = ((own, blocks.get(node)) for node, own in _route(queries, tree, 1, ranges))
-        return _hits(queries, radii, residents, meetings, k)
+    def search(reach: float | None) -> pa.ListArray:
+        return _hits(queries, radii, residents, blocks.meetings(queries, radii, reach), k)
 
     first = search(None)
     has_enough = first.value_lengths().to_numpy() == k
     last_hits = first.offsets.to_numpy()[1:][has_enough] - 1
     radii[has_enough] = first.values.field("distance").to_numpy()[last_hits]
-    return asking.append_column("hits", search(reach * radii))
+    return asking.append_column("hits", search(reach))
 
 
 def search_cell(visitors: pa.Table, rows: pa.Table, k: int, reach: float) -> pa.Table:
@@ -102,9 +148,7 @@ def search_cell(visitors: pa.Table, rows: pa.Table, k: int, reach: float) -> pa.
     if not visitors.num_rows or not rows.num_rows:
         return pa.table({})
     probes, residents, radii = _Points.of(visitors), _Points.of(rows), visitors["radius"].to_numpy()
-    tree, blocks = _blocks(residents)
-    meetings = ((own, blocks.get(node)) for node, own in _route(probes, tree, 1, reach * radii))
-    hits = _hits(probes, radii, residents, meetings, k)
+    hits = _hits(probes, radii, residents, _Blocks(residents).meetings(probes, radii, reach), k)
     return visitors.select(["dataset", "id"]).append_column("hits", hits)
 
 
@@ -144,31 +188,21 @@ def _route(
         parts += [(child, half) for child, half in halves if len(half)]
 
 
-def _blocks(residents: _Points) -> tuple[dict[int, _Plane], dict[int, np.ndarray]]:
-    """The planes within a cell, and the residents of each block."""
-    planes = {}
-    if len(residents.ids) > _BLOCK_ROWS:
-        sample = residents.take(np.argsort(residents.ids)[::_SAMPLE_STRIDE])
-        planes = _cut(sample, 1, _BLOCK_ROWS // _SAMPLE_STRIDE)
-    return planes, dict(_route(residents, planes, 1))
-
-
 def _hits(
     queries: _Points,
     radii: np.ndarray,
     residents: _Points,
-    meetings: Iterable[tuple[np.ndarray, np.ndarray | None]],
+    meetings: Iterable[tuple[np.ndarray, np.ndarray]],
     k: int,
 ) -> pa.ListArray:
     """Each query's nearest other residents among those it meets, by distance and then by id."""
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     for asking, living in meetings:
-        if living is not None:
-            own, near = queries.take(asking), residents.take(living)
-            left, right = _shortlist(own.vectors, radii[asking], near.vectors, k + 1)
-            distances = np.linalg.norm(own.vectors[left] - near.vectors[right], axis=1)
-            others = own.ids[left] != near.ids[right]
-            found.append((asking[left][others], near.ids[right][others], distances[others]))
+        own, near = queries.take(asking), residents.take(living)
+        left, right = _shortlist(own.vectors, radii[asking], near.vectors, k + 1)
+        distances = np.linalg.norm(own.vectors[left] - near.vectors[right], axis=1)
+        others = own.ids[left] != near.ids[right]
+        found.append((asking[left][others], near.ids[right][others], distances[others]))
     asker, neighbour, distance = map(np.concatenate, zip(*found))
     order = np.lexsort((neighbour, distance, asker))
     order = order[np.arange(len(order)) - np.searchsorted(asker[order], asker[order]) < k]

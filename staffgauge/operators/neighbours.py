@@ -3,7 +3,8 @@
 1. Space is cut by planes into cells of bounded size. A cell that is too large fits its own planes
    to a sample of its rows, so no task ever sees the whole tree.
 2. Each row finds neighbours in its own cell. The farthest of them gives its search radius.
-3. Each row follows the planes to the other cells that this radius reaches and searches them too.
+3. Each row follows the planes to the other cells that this radius reaches, and searches those
+   whose bounding box it reaches too. So an outlier, whose radius spans all planes, visits few.
 
 Cells are numbered like the nodes of a binary heap: the two halves of cell c are 2c and 2c + 1.
 Rows with equal features are settled beforehand, so a mass of copies costs no search.
@@ -14,7 +15,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Row
 from pyspark.sql.types import StructType
 
 from staffgauge.domain import SEED
@@ -28,7 +29,7 @@ from staffgauge.operators.geometry import (
     search_cell,
     search_own_cell,
 )
-from staffgauge.operators.joins import lookup_side
+from staffgauge.operators.joins import lookup_side, small_table
 from staffgauge.operators.ranking import top_per_group
 from staffgauge.storage import materialize
 
@@ -76,14 +77,17 @@ def nearest_neighbours(
         raise ValueError("k must be at least 1, and reach above 0 and at most 1")
     points = rows.selectExpr(f"{by} AS dataset", "1L AS cell", "bigint(ilce_kod) AS id", "vector")
     candidates, among_copies = _settle_copies(points, k)
-    housed, levels = _cut_into_cells(candidates, seed, limits)
+    shape = named(count="count(*)", width="max(size(vector))")
+    datasets = candidates.groupBy(_CELL).agg(*shape).collect()
+    housed, levels = _cut_into_cells(candidates, datasets, seed, limits)
     if asking is None:
         marked = with_columns(housed, asks="true")
     else:
         askers = asking.selectExpr(f"{by} AS dataset", "ilce_kod AS id", "true AS asks").distinct()
         marked = housed.join(askers, ["dataset", "id"], "left")
         among_copies = among_copies.join(askers, ["dataset", "id"], "left_semi")
-    pairs = _search(housed, marked, levels, k, reach, limits).union(among_copies)
+    may_be_busy = any(own["count"] > limits.visitors for own in datasets)
+    pairs = _search(housed, marked, levels, k, reach, limits, may_be_busy).union(among_copies)
     return top_per_group(pairs, ["id", "dataset"], "distance, neighbour", k).selectExpr(
         f"dataset AS {by}",
         "id AS ilce_kod",
@@ -115,11 +119,10 @@ def _settle_copies(points: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
 
 
 def _cut_into_cells(
-    points: DataFrame, seed: int, limits: TaskLimits
+    points: DataFrame, datasets: list[Row], seed: int, limits: TaskLimits
 ) -> tuple[DataFrame, list[Level]]:
-    """The points with their final cells, and the planes that lead there."""
-    sizes = _cells_over(points, 0)
-    largest = max((row["count"] for row in sizes.collect()), default=0)
+    """The points with their final cells, and the planes and boxes that lead there."""
+    largest = max((own["count"] for own in datasets), default=0)
     capacity = min(limits.residents, max(MIN_CELL_CAPACITY, largest // MIN_CELLS))
     rate = min(1.0, SAMPLES_PER_FULL_CELL / capacity)
 
@@ -127,18 +130,42 @@ def _cut_into_cells(
         # Aiming at half-full cells leaves room for sampling error.
         return fit_planes(sample, largest_part=int(rate * capacity / 2))
 
-    levels, crowded = [], sizes.where(f"count > {capacity}")
+    levels, roots = [], [own.asDict() for own in datasets if own["count"] > capacity]
+    crowded = small_table(points.sparkSession, roots, "cell BIGINT, dataset STRING, count BIGINT")
     while not crowded.isEmpty():
         draw = uniform(ticket(seed, "cells", "id"), len(levels))
         is_drawn = f"{draw} < least({rate}D, {limits.sample} / count)"
         samples = points.join(crowded, _CELL).where(is_drawn).groupBy(_CELL)
         planes = samples.applyInArrow(fit, PLANES_SCHEMA)
-        levels.append(materialize(planes) if levels else planes.toArrow())
-        points = materialize(_descend(points, levels[-1], _shifts(crowded, limits)))
-        crowded = _cells_over(points, capacity)
+        planes = materialize(planes) if levels else planes.toArrow()
+        points = materialize(_descend(points, planes, _shifts(crowded, limits)))
+        cells = lookup_side(_measure_cells(points, max(own.width for own in datasets)))
+        levels.append(_with_boxes(planes, cells))
+        crowded = cells.where(f"count > {capacity}").select(*_CELL, "count")
     return points, levels
 
 
+def _measure_cells(points: DataFrame, width: int) -> DataFrame:
+    """Each cell's ``count``, and the corners ``low`` and ``high`` of its bounding box."""
+
+    def corner(extreme: str) -> str:
+        axes = ", ".join(f"{extreme}(get(vector, {axis}))" for axis in range(width))
+        return f"slice(array({axes}), 1, max(size(vector)))"
+
+    figures = named(count="count(*)", low=corner("min"), high=corner("max"))
+    return points.groupBy(_CELL).agg(*figures)
+
+
+def _with_boxes(planes: Level, cells: DataFrame) -> Level:
+    """Add a row with the box of every cell that these planes have made."""
+    boxes = cells.where("cell > 1").selectExpr("dataset", "cell AS node", "low", "high")
+    if isinstance(planes, pa.Table):
+        return pa.concat_tables([planes, boxes.toArrow()], promote_options="default")
+    owners = planes.selectExpr("dataset", "cell", "node AS parent")
+    owned = with_columns(boxes, parent="node DIV 2").join(owners, ["dataset", "parent"])
+    return planes.unionByName(owned.drop("parent"), allowMissingColumns=True)
+
+
 def _search(
     housed: DataFrame,
     marked: DataFrame,
@@ -146,6 +173,7 @@ def _search(
     k: int,
     reach: float,
     limits: TaskLimits,
+    may_be_busy: bool,
 ) -> DataFrame:
     """Pairs of ``id`` and ``neighbour`` with their ``distance``, among which are the k nearest."""
     at_home = marked.groupBy(_CELL).applyInArrow(
@@ -165,8 +193,9 @@ def _search(
     scouts, shifts = probes.where(f"pmod(xxhash64(id, dataset), {stride}) = 0"), None
     for planes in levels:
         probes = _descend(probes, planes, shifts, reach).where("cell != home")
-        scouts = _descend(scouts, planes, shifts, reach).where("cell != home")
-        shifts = _shifts(_cells_over(scouts, limits.visitors, stride), limits)
+        if may_be_busy:
+            scouts = _descend(scouts, planes, shifts, reach).where("cell != home")
+            shifts = _shifts(_cells_over(scouts, limits.visitors, stride), limits)
     search = partial(search_cell, k=k, reach=reach)
     away = _visit(probes, housed, shifts, search, f"dataset STRING, id BIGINT, {_HITS}")
     return at_home.select(away.columns).union(away).selectExpr("dataset", "id", "inline(hits)")
@@ -185,7 +214,7 @@ def _descend(
 def _visit(
     guests: DataFrame,
     hosts: DataFrame,
-    shifts: DataFrame,
+    shifts: DataFrame | None,
     work: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType | str,
 ) -> DataFrame:
@@ -193,6 +222,9 @@ def _visit(
 
     The guests of a busy cell are salted into ``shifts``, and the cell's hosts attend every shift.
     """
+    if shifts is None:
+        together = guests.groupBy(_CELL).cogroup(hosts.groupBy(_CELL))
+        return together.applyInArrow(lambda left, right: work(left, right), schema)
 
     def in_shifts(rows: DataFrame, shift: str) -> GroupedData:
         salted = with_columns(rows.join(shifts, _CELL, "left"), shift=shift)
@@ -205,7 +237,7 @@ def _visit(
     )
 
 
-def _cells_over(points: DataFrame, rows: int, weight: int = 1) -> DataFrame:
+def _cells_over(points: DataFrame, rows: int, weight: int) -> DataFrame:
     """The cells whose ``count`` exceeds ``rows`` when each point stands for ``weight`` rows."""
     counted = points.groupBy(_CELL).agg(*named(count=f"{weight} * count(*)"))
     return lookup_side(counted.where(f"count > {rows}"))

@@ -6,6 +6,7 @@ import pyarrow.compute as pc
 import pytest
 
 from staffgauge.domain import PROFESSIONS
+from staffgauge.operators.geometry import fit_planes, follow_planes
 from staffgauge.operators.neighbours import TaskLimits, nearest_neighbours
 from staffgauge.plans import augmentation
 from staffgauge.plans.preparation_sql import CLEAN_FEATURES
@@ -59,6 +60,21 @@ def test_search_is_exact_for_skew_copies_ties_and_outliers(spark):
     assert_same_rows(found, by_all_pairs(point_sets))
 
 
+def test_an_outlier_visits_only_the_cells_whose_boxes_it_reaches():
+    def point(number, vector, **more):
+        return {"dataset": "a", "cell": 1, "id": number, "vector": vector, **more}
+
+    line = pa.Table.from_pylist([point(x, [float(x), 0.0]) for x in range(640)])
+    planes = fit_planes(line, largest_part=10)
+    cells = follow_planes(line, planes).group_by("cell").aggregate([("id", "min"), ("id", "max")])
+    ends = {own["cell"]: (own["id_min"], own["id_max"]) for own in cells.to_pylist()}
+    boxes = [{"node": n, "low": [low, 0.0], "high": [high, 0.0]} for n, (low, high) in ends.items()]
+    level = pa.concat_tables([planes, pa.Table.from_pylist(boxes)], promote_options="default")
+    outlier = pa.Table.from_pylist([point(-1, [319.0, 1e4], radius=np.hypot(2, 1e4))])
+    visited = follow_planes(outlier, level, reach=1.0)["cell"].to_pylist()
+    assert len(ends) == 64 and sorted(ends[cell] for cell in visited) == [(310, 319), (320, 329)]
+
+
 def test_more_neighbours_than_a_cell_holds(spark):
     point_sets = with_ids(cloud=np.random.default_rng(4).normal(size=(90, 3)))
     found = nearest_neighbours(as_rows(spark, point_sets), k=40, limits=TIGHT)
