@@ -24,8 +24,9 @@ from staffgauge.domain import (
 from staffgauge.functions.expressions import choose, named, one_of, record, stacked, with_columns
 from staffgauge.functions.numbers import NO_NUMBER, finite, parse_decimal_comma, ratio
 from staffgauge.operators import totals
-from staffgauge.operators.joins import left_join_repeated
+from staffgauge.operators.joins import has_hot_key, left_join_repeated
 from staffgauge.operators.ranking import top_per_group
+from staffgauge.session import side_by_side
 from staffgauge.storage import materialize
 
 log = logging.getLogger(__name__)
@@ -183,8 +184,16 @@ def _measures(tables: Tables, professions: Sequence[str]) -> list[DataFrame]:
 
 
 def _with_every_geography(tables: Tables, professions: Sequence[str]) -> DataFrame:
-    districts = attach(tables["staff"], _measures(tables, professions))
-    rows = left_join_repeated(districts, geography(tables["district_areas"]), MATCH_KEYS)
+    areas = geography(tables["district_areas"])
+    steps = [
+        lambda: has_hot_key(areas, MATCH_KEYS),
+        lambda: attach(tables["staff"], _measures(tables, professions)),
+    ]
+    is_skewed, districts = side_by_side(areas.sparkSession, steps)
+    if is_skewed:
+        rows = left_join_repeated(districts, areas, MATCH_KEYS)
+    else:
+        rows = districts.join(areas, MATCH_KEYS, "left")
     return _with_ratios(rows, DISTRICT_RATIOS)
 
 
@@ -212,16 +221,19 @@ def _by_profession(districts: DataFrame, professions: Sequence[str]) -> DataFram
         if any(PROFESSIONS[name].staff_columns[measure] in columns for name in professions)
     ]
 
-    def own(profession: str) -> str:
+    def own(profession: str) -> dict[str, str]:
         work = {name: f"{profession}_{name}" for name in totals.WORK_AMOUNTS}
         staff = staff_measures(districts, profession)
-        return record(
-            profession=f"'{profession}'",
+        return {
+            "profession": f"'{profession}'",
             **{name: column for name, column in work.items() if column in columns},
             **{measure: staff[measure] for measure in recorded},
-        )
+        }
 
-    rows = districts.selectExpr("*", stacked(map(own, professions)))
+    if len(professions) == 1:
+        rows = districts.select("*", *named(**own(*professions)))
+    else:
+        rows = districts.selectExpr("*", stacked(record(**own(name)) for name in professions))
     ratios = {name: _if_feature(name, value) for name, value in _ratios(rows, WORK_RATIOS).items()}
     return _in_table_order(rows.select("*", *named(**ratios)))
 

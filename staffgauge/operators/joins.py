@@ -34,14 +34,17 @@ def lookup_side(per_key: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataF
     return F.broadcast(stored) if size.get["rows"] else stored.limit(0)
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether any key has so many rows that a join on it has to be split."""
+    return not rows.groupBy(*keys).count().where(f"count > {MAX_ROWS_OF_A_COOL_KEY}").isEmpty()
+
+
 def left_join_repeated(unique: DataFrame, repeated: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join ``repeated``, in which most keys have one row but any key may have very many.
 
-    Adaptive execution cannot split a hot key on the right of a left join. If there is one, single
-    rows are joined as an aggregate, and other keys go through an inner join, which it can split.
+    Adaptive execution cannot split a hot key on the right of a left join. So single rows are
+    joined as an aggregate, and other keys go through an inner join, which it can split.
     """
-    if repeated.groupBy(*keys).count().where(f"count > {MAX_ROWS_OF_A_COOL_KEY}").isEmpty():
-        return unique.join(repeated, list(keys), "left")
     others = ", ".join(column for column in repeated.columns if column not in keys)
     summary = repeated.groupBy(*keys).agg(*named(_rows="count(*)", _one=f"max(struct({others}))"))
     joined = materialize(unique.join(summary, list(keys), "left"))
