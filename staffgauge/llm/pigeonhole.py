@@ -4,9 +4,12 @@ Unit vectors with a cosine of at least c are within the squared distance 2 - 2c,
 rotated. Cut into equal blocks, at least one block must then hold no more than its share of that
 budget. So each block is range-joined on its own, and the candidates are verified on whole vectors.
 
-Rotated coordinates are rounded to a whole-numbered grid, and the budget is widened to match. Block
+Rotated coordinates are rounded to one byte each, and the budget is widened to match. Block
 distances are then exact, so all tasks agree on the first block that finds a pair. Only that block
 reports it, and the union of the candidates needs no shuffle of pairs.
+
+The range joins move those bytes alone. Whole vectors follow only to the tiles in which they have
+a candidate.
 """
 
 import math
@@ -26,16 +29,24 @@ from staffgauge.llm.components import connected_components, unite
 from staffgauge.llm.frames import join_side
 from staffgauge.storage import materialize
 
-# Steps per unit length. Squared distances stay below 2**24, where float32 is still exact.
-_GRID = 1024
+# The grid spans so many standard deviations of a coordinate to either side. Clipping the few
+# beyond it only shortens distances, so no pair is lost.
+_GRID_STEPS = 127
+_GRID_DEVIATIONS = 2.75
+
+_TILE = ["block", "cell", "tile"]
 _LEAF_ROWS = 256
 _STRIP_ROWS = 1024
 _ROUTED_ROWS = 1024
+_SPARSE = 16
 
 _HAS_DIRECTION = (
     "forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
 )
 
+# Rows of probes, rows of targets, and a matrix that marks pairs of them.
+type Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -46,7 +57,7 @@ class Layout:
     """
 
     block_size: int = 8
-    cell_rows: int = 8192
+    cell_rows: int = 16_384
     sample_rows: int = 16_384
     seed: int = 0
 
@@ -99,19 +110,27 @@ def _range_join(
     space = _Subspaces(length, layout.block_size, min_cosine)
     rotation = space.rotation(layout.seed)
 
-    # As bytes, the many copies of a row are moved without looking at their numbers.
-    @F.arrow_udf("vector BINARY, grid BINARY")
+    @F.arrow_udf("BINARY")
     def rotate(rows: pa.Array) -> pa.Array:
-        vectors = as_matrix(rows, length)
-        vectors = vectors if vectors.dtype == np.float32 else vectors.astype(np.float64)
-        scaled, norms = _scaled(vectors)
-        grid = np.rint(scaled / norms[:, None] @ rotation * _GRID).astype(np.int16)
-        return records(vector=_packed(vectors), grid=_packed(grid))
+        scaled, norms = _scaled(as_matrix(rows, length))
+        grid = np.rint(scaled / norms[:, None] @ rotation * space.steps_per_unit)
+        return _packed(grid.clip(-_GRID_STEPS, _GRID_STEPS).astype(np.int8))
+
+    alike = originals.where(f"size(vector) = {length}").select("id", "copies", "vector")
+    points = materialize(alike.withColumn("grid", rotate("vector")))
+    visits = _visit_cells(points.select("id", "grid"), count, space, layout)
+    tiled = _deal_into_tiles(visits, layout)
+    screened = tiled.groupBy(_TILE).applyInArrow(
+        lambda tile: _screen_tile(tile, space), tiled.drop("grid").schema
+    )
+    candidates = points.join(join_side(screened), "id").groupBy(_TILE)
+    return candidates.applyInArrow(
+        lambda tile: _verify_tile(tile, space), "id BIGINT, parent BIGINT, links BIGINT"
+    )
 
-    alike = originals.where(f"size(vector) = {length}").withColumn("point", rotate("vector"))
-    points = materialize(alike.select("id", "copies", "point.*"))
-    visits = _visit_cells(points, count, space, layout)
 
+def _deal_into_tiles(visits: DataFrame, layout: Layout) -> DataFrame:
+    """Split crowded cells, so that each visitor meets each resident in one tile of bounded size."""
     # The cells are bounded by the blocks and the sample, whatever the number of vectors.
     shards = visits.groupBy("block", "cell").agg(
         *named(
@@ -126,18 +145,12 @@ def _range_join(
     )
     as_target = "if(at_home, sequence(down * acrosses, (down + 1) * acrosses - 1), array())"
     as_probe = "sequence(across, downs * acrosses - 1, acrosses)"
-    tiled = with_columns(dealt, tile=f"explode(array_union({as_target}, {as_probe}))").selectExpr(
-        *("block", "cell", "tile", "at_home", *points.columns),
+    return with_columns(dealt, tile=f"explode(array_union({as_target}, {as_probe}))").selectExpr(
+        *(*_TILE, "id", "grid", "at_home"),
         "at_home AND tile DIV acrosses = down AS is_target",
         "tile % acrosses = across AS is_probe",
     )
 
-    def join_tile(tile: pa.Table) -> pa.Table:
-        return _join_tile(tile, space)
-
-    schema = "id BIGINT, parent BIGINT, links BIGINT"
-    return tiled.groupBy("block", "cell", "tile").applyInArrow(join_tile, schema)
-
 
 @dataclass(frozen=True)
 class _Subspaces:
@@ -149,10 +162,14 @@ class _Subspaces:
     def blocks(self) -> int:
         return math.ceil(self.length / self.block_size)
 
+    @property
+    def steps_per_unit(self) -> float:
+        return _GRID_STEPS / _GRID_DEVIATIONS * math.sqrt(self.blocks * self.block_size)
+
     @property
     def budget(self) -> int:
         """A block's share of the squared distance on the grid, with a step of slack per axis."""
-        radius = _GRID * math.sqrt((2 - 2 * self.min_cosine) / self.blocks)
+        radius = self.steps_per_unit * math.sqrt((2 - 2 * self.min_cosine) / self.blocks)
         return math.ceil((radius + math.sqrt(self.block_size)) ** 2) + 1
 
     def rotation(self, seed: int) -> np.ndarray:
@@ -161,16 +178,10 @@ class _Subspaces:
         return np.linalg.qr(np.random.default_rng(seed).normal(size=shape)).Q.T
 
     def by_block(self, grid: pa.Array | pa.ChunkedArray) -> np.ndarray:
-        """Grid coordinates indexed by block, row and axis."""
-        flat = np.frombuffer(_joined(grid), np.int16)
+        """Grid coordinates by block, row and axis. Within a block, float32 sums them exactly."""
+        flat = np.frombuffer(_joined(grid), np.int8).astype(np.float32)
         return flat.reshape(len(grid), self.blocks, self.block_size).swapaxes(0, 1)
 
-    def vectors(self, packed: pa.ChunkedArray) -> np.ndarray:
-        """The vectors as they were given, in single or double precision."""
-        data = _joined(packed)
-        width = len(data) // (len(packed) * self.length)
-        return np.frombuffer(data, f"f{width}").reshape(len(packed), self.length)
-
 
 def _packed(matrix: np.ndarray) -> pa.Array:
     return pa.array(map(np.ndarray.tobytes, matrix), pa.binary())
@@ -213,37 +224,55 @@ def _scaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return scaled, np.sqrt(np.einsum("ij,ij->i", scaled, scaled))
 
 
-def _join_tile(tile: pa.Table, space: _Subspaces) -> pa.Table:
-    """Range-join the tile's probes with its targets in one block, and verify the candidates."""
-    ids, copies, at_home = (tile[name].to_numpy() for name in ("id", "copies", "at_home"))
-    block, vectors = tile["block"][0].as_py(), space.vectors(tile["vector"])
-    blocks = space.by_block(tile["grid"]).astype(np.float32)
-    whole = blocks.swapaxes(0, 1).reshape(len(ids), -1)
-    # Rounding moves a point by at most half a step per axis, which bounds the error of a product.
-    least_product = space.min_cosine * _GRID**2 - _GRID * math.sqrt(whole.shape[1]) - whole.shape[1]
+def _screen_tile(tile: pa.Table, space: _Subspaces) -> pa.Table:
+    """The rows of a tile that are in a candidate pair."""
+    is_candidate = np.zeros(len(tile), bool)
+    for probes, targets, pairs in _candidates(tile, space):
+        is_candidate[probes] |= pairs.any(axis=1)
+        is_candidate[targets] |= pairs.any(axis=0)
+    return tile.drop_columns("grid").filter(is_candidate)
 
+
+def _verify_tile(tile: pa.Table, space: _Subspaces) -> pa.Table:
+    """Link a tile's candidates by the cosines of the vectors as given, in double precision."""
+    ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
+    vectors = as_matrix(tile["vector"], space.length)
     links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    for probes, targets, pairs in _candidates(tile, space):
+        pairs &= _cosines(vectors[probes], vectors[targets]) >= space.min_cosine
+        links[probes] += np.einsum("ij,j->i", pairs, copies[targets])
+        links[targets] += np.einsum("ij,i->j", pairs, copies[probes])
+        left, right = _positions(pairs & (roots[probes, None] != roots[targets]))
+        unite(roots, probes[left], targets[right])
+    return pa.table({"id": ids, "parent": ids[roots], "links": links}).filter(links > 0)
+
+
+def _candidates(tile: pa.Table, space: _Subspaces) -> Iterator[Pairs]:
+    """The pairs that this tile's block is the first to find, if all blocks together allow them."""
+    ids, at_home = tile["id"].to_numpy(), tile["at_home"].to_numpy()
+    block, blocks = tile["block"][0].as_py(), space.by_block(tile["grid"])
+    whole, whole_budget = blocks.swapaxes(0, 1).reshape(len(ids), -1), space.budget * space.blocks
     sides = np.flatnonzero(tile["is_probe"]), np.flatnonzero(tile["is_target"])
     for probes, targets, pairs in _within_range(blocks[block], *sides, space.budget):
-        pairs = pairs[:, _products(whole, probes, targets, pairs) >= least_product]
-        left, right = probes[pairs[0]], targets[pairs[1]]
-        pairs = pairs[:, ~at_home[left] | (ids[left] < ids[right])]
-        for earlier in blocks[:block] if pairs.size else ():
-            distances = _squared_distances(earlier[probes], earlier[targets])
-            pairs = pairs[:, distances[*pairs] > space.budget]
-        if pairs.size:
-            pairs = pairs[:, _cosines(vectors, probes, targets, pairs) >= space.min_cosine]
-            left, right = probes[pairs[0]], targets[pairs[1]]
-            np.add.at(links, left, copies[right])
-            np.add.at(links, right, copies[left])
-            unite(roots, left, right)
-    return pa.table({"id": ids, "parent": ids[roots], "links": links}).filter(links > 0)
+        # Sparse pairs are nearly all chance hits, which are cheaper to rule out one by one.
+        if _SPARSE * np.count_nonzero(pairs) < pairs.size:
+            left, right = _positions(pairs)
+            gaps = whole.take(probes[left], axis=0) - whole.take(targets[right], axis=0)
+            hopeful = np.unique(left[np.einsum("ij,ij->i", gaps, gaps) <= whole_budget])
+            probes, pairs = probes[hopeful], pairs[hopeful]
+        pairs &= ~at_home[probes, None] | (ids[probes, None] < ids[targets])
+        for earlier in blocks[:block]:
+            if pairs.any():
+                pairs &= _squared_distances(earlier[probes], earlier[targets]) > space.budget
+        if pairs.any():
+            pairs &= _squared_distances(whole[probes], whole[targets]) <= whole_budget
+            yield probes, targets, pairs
 
 
 def _within_range(
     points: np.ndarray, probes: np.ndarray, targets: np.ndarray, budget: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Some probes, some targets, and the pairs of positions in those that are within the budget.
+) -> Iterator[Pairs]:
+    """The pairs within the budget, some probes and targets at a time.
 
     The targets are cut into small boxes, each of which meets only the probes that reach it.
     """
@@ -259,8 +288,8 @@ def _within_range(
         reaching = np.flatnonzero(np.einsum("ij,ij->j", gaps, gaps) <= budget)
         for first in range(0, len(reaching), _STRIP_ROWS):
             strip = reaching[first : first + _STRIP_ROWS]
-            hits = np.flatnonzero(_squared_distances(near.take(strip, axis=0), box) <= budget)
-            yield probes[strip], members, np.stack(np.divmod(hits, len(members)))
+            distances = _squared_distances(near.take(strip, axis=0), box)
+            yield probes[strip], members, distances <= budget
 
 
 def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -270,19 +299,10 @@ def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return rows @ np.column_stack([np.ones_like(other), other, -2 * right]).T
 
 
-def _products(
-    points: np.ndarray, left: np.ndarray, right: np.ndarray, pairs: np.ndarray
-) -> np.ndarray:
-    """The dot products of the pairs. Where they are dense, a matrix product is the cheaper way."""
-    if 16 * pairs.shape[1] > len(left) * len(right):
-        return (points[left] @ points[right].T)[*pairs]
-    sides = (points.take(rows, axis=0) for rows in (left[pairs[0]], right[pairs[1]]))
-    return np.einsum("ij,ij->i", *sides)
+def _positions(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.divmod(np.flatnonzero(marked), marked.shape[1])
 
 
-def _cosines(
-    vectors: np.ndarray, left: np.ndarray, right: np.ndarray, pairs: np.ndarray
-) -> np.ndarray:
-    """The cosines of the pairs, from the vectors as they were given, in double precision."""
-    (own, own_norms), (other, other_norms) = _scaled(vectors[left]), _scaled(vectors[right])
-    return (own @ other.T)[*pairs] / (own_norms[pairs[0]] * other_norms[pairs[1]])
+def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    (own, own_norms), (other, other_norms) = _scaled(left), _scaled(right)
+    return own @ other.T / np.outer(own_norms, other_norms)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from staffgauge.llm.cells import CellTree
-from staffgauge.llm.pigeonhole import Layout, link_similar_vectors
+from staffgauge.llm.pigeonhole import Layout, _Subspaces, link_similar_vectors
 from tests.llm.corpus import smallest_reachable
 from tests.support import INF, NAN, frame, tuples
 
@@ -35,6 +35,17 @@ def test_a_crowd_of_almost_equal_vectors_is_counted_in_full(spark):
     assert tuples(found) == [(number, 1499, 0, number == 0) for number in range(1500)]
 
 
+def test_pairs_at_the_threshold_are_told_apart_even_beyond_the_grid(spark):
+    # The rotation maps these directions onto single axes, where their coordinates are clipped.
+    axes = _Subspaces(64, Layout.block_size, 0.9).rotation(Layout.seed).T
+    others = np.linalg.qr(np.random.default_rng(1).normal(size=(64, 64))).Q
+    firsts, across = np.vstack([axes, others]).reshape(64, 2, 64).swapaxes(0, 1)
+    cosines = 0.9 + np.resize([1e-12, -1e-12], (64, 1))
+    seconds = cosines * firsts + np.sqrt(1 - cosines**2) * across
+    table = frame(spark, SCHEMA, enumerate(np.vstack([firsts, seconds]).tolist()))
+    assert [links for _, links, _, _ in tuples(link_similar_vectors(table))] == [1, 0] * 64
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [INF, 1.0]] * 2
     usable = [[1.0, 1.0], [1e-300, 1e-300], [1e300, 1.1e300], [-1.0, -1.0], [1.0, 1.0, 0.0]]
