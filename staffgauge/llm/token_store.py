@@ -6,6 +6,7 @@ ids as signed 64-bit integers, then the seek table. ``manifest.json`` is written
 store complete. Tasks reach the folder through PyArrow, so it may be a mount, HDFS, S3 or the like.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from itertools import chain, pairwise
@@ -133,7 +134,8 @@ def _frame(id_bytes: int, level: int) -> Column:
 
 
 def _shard_path(location: str, shard: int) -> str:
-    return f"{location}/shard-{shard:07d}.zst"
+    """The shard's URI for PyArrow, which knows Hadoop's schemes for S3 only as ``s3``."""
+    return f"{re.sub('^s3[an]:', 's3:', location)}/shard-{shard:07d}.zst"
 
 
 def _write_shard(uri: str, batches: Iterator[pa.RecordBatch]) -> np.ndarray:

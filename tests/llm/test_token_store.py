@@ -11,7 +11,7 @@ import zstandard
 from pyspark.errors import PythonException
 
 from staffgauge.llm import jobs, pieces
-from staffgauge.llm.token_store import read_token_store, write_token_store
+from staffgauge.llm.token_store import _shard_path, read_token_store, write_token_store
 from tests.support import frame, sample_table, tuples
 
 SCHEMA = "doc_id BIGINT, ids ARRAY<INT>"
@@ -73,3 +73,8 @@ def test_report_matches_the_library(spark, tiny_dir):
         expected.append((row["doc_id"], start, len(ids), zlib.crc32(np.array(ids, "<u4"))))
         start += len(ids)
     assert tuples(jobs.token_frames(spark, tiny_dir)) == expected
+
+
+@pytest.mark.parametrize(("hadoop", "arrow"), [("s3a", "s3"), ("s3n", "s3"), ("hdfs", "hdfs")])
+def test_shards_are_addressed_by_a_scheme_that_arrow_knows(hadoop, arrow):
+    assert _shard_path(f"{hadoop}://host/s3a:", 7) == f"{arrow}://host/s3a:/shard-0000007.zst"
