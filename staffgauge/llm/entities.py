@@ -1,7 +1,8 @@
-"""Finding personal data in texts: addresses, numbers and the names of people."""
+"""Finding personal data in texts: addresses, numbers, birth dates and the names of people."""
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
+from datetime import date, datetime
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -35,6 +36,28 @@ _LETTER = "A-Za-zÀ-ÖØ-öø-ɏΆ-ҁ"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTETS = r"[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4})"
 _START, _END = r"(?<![0-9A-Za-z])(?<!\d[.-])", r"(?![0-9A-Za-z]|[.-]\d)"
+_CAPITAL = f"[{''.join(letter for letter in map(chr, range(0x530)) if letter.isupper())}]"
+_SMALL = f"[{''.join(letter for letter in map(chr, range(0x530)) if letter.islower())}]"
+_NAME = rf"(?:O'|Ma?c(?={_CAPITAL}))?{_CAPITAL}{_SMALL}{{1,30}}(?:-{_CAPITAL}{_SMALL}{{1,30}})?\b"
+
+# Words for a street: after its name, joined to its name, and before its name.
+_STREET_AFTER = "Street|St|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane"
+_STREET_JOINED = r"straße|strasse|str\.|gasse|allee"
+_STREET_BEFORE = "[Rr]ue|[Aa]venue|[Bb]oulevard|[Cc]alle|[Aa]venida"
+_ARTICLES = "(?: (?:de|del|des|du|la|las|los)){0,2}"
+_HOUSE = r"[1-9]\d{0,4}[A-Za-z]?"
+_STREET_NAME = rf"(?: {_NAME}){{1,3}}"
+
+# The part of a street address that says nothing about the place. A surrogate keeps it.
+STREET_WORDS = re.compile(
+    rf"(?i)(\b(?:{_STREET_BEFORE}){_ARTICLES} |\b(?:{_STREET_AFTER})$|(?:{_STREET_JOINED}) )"
+)
+
+# What introduces a birth date in English, German, French and Spanish.
+_BORN = (
+    "(?i:born(?: on)?|dob|date of birth|birth ?date|geboren am|geburtsdatum|née? le"
+    "|date de naissance|nacid[oa] el|fecha de nacimiento):? {1,3}"
+)
 
 # For each kind, in order of precedence: a quick test that a text may hold one, and the pattern.
 # The group is the part that gets replaced; a country code stays.
@@ -67,14 +90,25 @@ PATTERNS = {
         rf"(?a){_START}(?:(?:\+?1[ .-]?)?((?:\(\d{{3}}\) ?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}})"
         rf"|\+(?:[17]|\d\d)[ .-]?(\(?\d(?:\)?[ .-]?\d){{6,11}})){_END}",
     ),
+    "street": (
+        rf"\d[A-Za-z]?,? (?:\S+ ){{0,3}}(?:{_STREET_AFTER}|{_STREET_BEFORE})"
+        rf"|(?:{_STREET_JOINED}) \d|(?:{_STREET_BEFORE}) (?:\S+ ){{1,5}}\d",
+        rf"{_START}\b({_HOUSE}{_STREET_NAME} (?:{_STREET_AFTER})"
+        rf"|{_HOUSE},? (?:{_STREET_BEFORE}){_ARTICLES}{_STREET_NAME}"
+        rf"|(?:{_STREET_BEFORE}){_ARTICLES}{_STREET_NAME},? {_HOUSE}"
+        rf"|{_CAPITAL}{_SMALL}{{2,30}}(?:{_STREET_JOINED}) {_HOUSE})\b{_END}",
+    ),
+    "birth_date": (
+        rf"{_BORN}\d",
+        rf"\b{_BORN}(?a:(\d{{4}}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{{4}})){_END}",
+    ),
 }
 
 # Kinds whose spaces and dashes are only layout: written with or without, it is the same entity.
 NUMBERED = ("iban", "card", "ssn", "phone")
 
-_CAPITAL = f"[{''.join(letter for letter in map(chr, range(0x530)) if letter.isupper())}]"
-_SMALL = f"[{''.join(letter for letter in map(chr, range(0x530)) if letter.islower())}]"
-_NAME = rf"(?:O'|Ma?c(?={_CAPITAL}))?{_CAPITAL}{_SMALL}{{1,30}}(?:-{_CAPITAL}{_SMALL}{{1,30}})?\b"
+# Kinds with so few values that a large corpus holds them all. They are exchanged among themselves.
+EXCHANGED = ("given_name", "birth_date")
 
 type NameLists = Mapping[tuple[str, str], Sequence[str]]
 
@@ -93,6 +127,20 @@ def iban_remainder(iban: str) -> int:
     return int("".join(str(int(symbol, 36)) for symbol in iban[4:] + iban[:4])) % 97
 
 
+def date_format(written: str) -> str:
+    """How a date is laid out. Between slashes the month comes first, if it can be one."""
+    if "/" in written:
+        return "%m/%d/%Y" if int(written.partition("/")[0]) <= 12 else "%d/%m/%Y"
+    return "%d.%m.%Y" if "." in written else "%Y-%m-%d"
+
+
+def _parse_date(written: str) -> date | None:
+    try:
+        return datetime.strptime(written, date_format(written)).date()
+    except ValueError:
+        return None
+
+
 class Detector:
     """Finds mentions by pattern, and names by a known given name or a title in front of them.
 
@@ -135,8 +183,10 @@ class Detector:
             value = fold(match[match.lastindex])
             if kind in NUMBERED:
                 value = "".join(filter(str.isalnum, value))
-            if kind != "iban" or iban_remainder(value) == 1:
-                yield Mention(*match.span(match.lastindex), kind, value)
+            elif kind == "birth_date":
+                value = _parse_date(value)
+            if value and (kind != "iban" or iban_remainder(value) == 1):
+                yield Mention(*match.span(match.lastindex), kind, str(value))
 
     def _names(self, text: str) -> Iterator[Mention]:
         people = (match[match.lastindex] for match in self._person.finditer(text))

@@ -2,11 +2,14 @@
 
 import hashlib
 import hmac
+import re
+from calendar import isleap
 from collections.abc import Callable, Sequence
+from datetime import date, timedelta
 from itertools import count
 from string import digits
 
-from staffgauge.llm.entities import NUMBERED, NameLists, iban_remainder
+from staffgauge.llm.entities import NUMBERED, STREET_WORDS, NameLists, date_format, iban_remainder
 
 # Characters are replaced within these groups: digits, then each script's vowels and consonants.
 _GROUPS = (
@@ -33,18 +36,22 @@ class Forger:
     """Makes candidates that depend only on the key, the entity and the number of the attempt."""
 
     def __init__(self, key: bytes, given_names: NameLists):
-        self._key, self._next_name = key, {}
+        self._key, self._next_name, self._next_day = key, {}, {}
         for names in given_names.values():
-            ring = sorted(set(names), key=lambda name: self._sign("given_name", name))
-            self._next_name.update(zip(ring, ring[1:] + ring[:1]))
+            self._next_name |= self._ring("given_name", set(names))
 
     def candidate(self, kind: str, value: str, attempt: int = 0) -> str:
         """A stand-in for the entity, written as its ``value`` is.
 
-        Given names move on by one place in a keyed order of their list, so they never collide.
+        Given names move on by one place in a keyed order of their list, and birth dates in one of
+        the days of their year, so they never collide.
         """
         if kind == "given_name":
             return self._next_name[value]
+        if kind == "birth_date":
+            if value not in self._next_day:
+                self._next_day |= self._ring(kind, _days_of(date.fromisoformat(value).year))
+            return self._next_day[value]
         pick, extra = self._picker(kind, value, attempt), attempt // ATTEMPTS_PER_LENGTH
         match kind:
             case "email":
@@ -65,9 +72,17 @@ class Forger:
                 return f"{value[:2]}{98 - iban_remainder(f'{value[:2]}00{account}'):02d}{account}"
             case "phone" | "ssn":
                 return pick("2345678") + _scramble(value[1:] + "0" * extra, pick)
+            case "street":
+                parts = STREET_WORDS.split(re.sub(r"\d+", lambda n: n[0] + "0" * extra, value))
+                parts[::2] = [_scramble(part, pick) for part in parts[::2]]
+                return re.sub(r"\b0", lambda _: pick(digits[1:]), "".join(parts))
             case _:
                 return _scramble(value + value[-2:] * extra, pick)
 
+    def _ring(self, kind: str, values: set[str]) -> dict[str, str]:
+        ring = sorted(values, key=lambda value: self._sign(kind, value))
+        return dict(zip(ring, ring[1:] + ring[:1]))
+
     def _sign(self, *parts: object) -> bytes:
         return hmac.digest(self._key, "\0".join(map(str, parts)).encode(), "sha256")
 
@@ -85,6 +100,8 @@ def in_format_of(written: str, kind: str, surrogate: str) -> str:
     """The surrogate with the capitals, spaces and dashes of one mention."""
     if kind == "given_name":
         return surrogate
+    if kind == "birth_date":
+        return date.fromisoformat(surrogate).strftime(date_format(written))
     if kind in NUMBERED:
         symbols = iter(surrogate.upper())
         laid_out = "".join([next(symbols) if old.isalnum() else old for old in written])
@@ -93,6 +110,10 @@ def in_format_of(written: str, kind: str, surrogate: str) -> str:
     return "".join(new.upper() if old.isupper() else new for old, new in pairs)
 
 
+def _days_of(year: int) -> set[str]:
+    return {str(date(year, 1, 1) + timedelta(days)) for days in range(365 + isleap(year))}
+
+
 def _scramble(template: str, pick: Pick) -> str:
     return "".join(pick(_ALIKE.get(character) or _neighbours(character)) for character in template)
 

@@ -2,7 +2,7 @@
 
 An entity has one surrogate wherever and however it is written, which keeps coreference. No two
 entities share one, which keeps them distinct, and no surrogate is a real entity of the corpus.
-Given names are the exception to that last rule: they are exchanged among themselves.
+Given names and birth dates are exceptions to that last rule: they are exchanged among themselves.
 
 Nearly every entity can take its first candidate, which any task can compute from the key. So only
 the few that collided are joined back to the documents, and the texts usually stay in place.
@@ -19,7 +19,7 @@ from pyspark.sql.types import DataType
 
 from staffgauge.functions.expressions import named
 from staffgauge.llm.batches import per_worker, text_udf
-from staffgauge.llm.entities import GIVEN_NAMES, Detector, Mention, NameLists
+from staffgauge.llm.entities import EXCHANGED, GIVEN_NAMES, Detector, Mention, NameLists
 from staffgauge.llm.forgery import ATTEMPTS_PER_LENGTH, Forger, in_format_of
 from staffgauge.llm.frames import add_fields, broadcast_if_few, free_name, join_side
 from staffgauge.storage import materialize
@@ -103,7 +103,7 @@ def _mentioned_entities(documents: DataFrame, detector: Callable[[], Detector])
     def find_entities(texts: pa.Array) -> pa.Array:
         rows = [None] * len(texts)
         for row, mentions in detector().mentions(texts).items():
-            rows[row] = list({(m.kind, m.value) for m in mentions if m.kind != "given_name"})
+            rows[row] = list({(m.kind, m.value) for m in mentions if m.kind not in EXCHANGED})
         return pa.array(rows, pa.list_(pa.struct(dict.fromkeys(_ENTITY, pa.string()))))
 
     found = text_udf(find_entities, "ARRAY<STRUCT<kind: STRING, value: STRING>>")("text")

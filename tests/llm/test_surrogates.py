@@ -1,6 +1,7 @@
 """Surrogates for personal data. All people, addresses and numbers here are made up for the test."""
 
 import re
+from datetime import date, timedelta
 
 import pytest
 
@@ -64,6 +65,34 @@ def test_names_keep_gender_script_and_coreference(spark):
     assert petrova == petrov != "Петр" and re.fullmatch("[А-Я][а-яё]{3}", petrov)
 
 
+def test_street_addresses_keep_their_word_for_street(spark):
+    streets = {
+        "221B Old Maria Street": " Street",
+        "7 Elm Rd": " Rd",
+        "Lindenstraße 12": "straße ",
+        "14, rue de la Fontaine": ", rue de la ",
+        "Calle Mayor, 30": "Calle ",
+    }
+    *found, again = stand_ins(spark, [f"at {street}." for street in streets] + ["7 Elm Rd"])
+    for (street, word), (surrogate,) in zip(streets.items(), found, strict=True):
+        assert surrogate != street and shape(surrogate) == shape(street) and word in surrogate
+    assert again == found[1]
+
+
+def test_birth_dates_stay_distinct_days_of_their_year_in_any_layout(spark):
+    days = [str(date(1984, 1, 1) + timedelta(number)) for number in range(366)]
+    texts = [
+        " ".join(f"born on {day}," for day in days),
+        "DOB: 01/14/1984, geboren am 14.1.1984, née le 14/01/1984",
+        "born 1984-02-30, born 1.2/1984, stubborn 1984-01-14, paid 1984-01-14, 3 Good Stories",
+    ]
+    year, layouts, others = stand_ins(spark, texts)
+    assert sorted(year) == days and not any(map(str.__eq__, year, days))
+    moved = date.fromisoformat(year[13])
+    assert layouts == [f"{moved:%m/%d/%Y}", f"{moved:%d.%m.%Y}", f"{moved:%d/%m/%Y}"]
+    assert others == []
+
+
 def test_a_crowded_format_still_gives_distinct_unreal_surrogates(spark, as_if_large):
     addresses = [".".join(f"{number:04d}") for number in range(0, 10_000, 2)]
     texts = [" ".join(addresses[first : first + 50]) for first in range(0, 5000, 50)]
