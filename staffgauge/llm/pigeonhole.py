@@ -130,25 +130,29 @@ def _range_join(
 
 
 def _deal_into_tiles(visits: DataFrame, layout: Layout) -> DataFrame:
-    """Split crowded cells, so that each visitor meets each resident in one tile of bounded size."""
+    """Split crowded cells into rows and columns of tiles, so that each pair meets in one tile.
+
+    Residents are the targets of a row, and guests the probes of a column. Residents also probe the
+    column of their row's number, as far as the diagonal.
+    """
     # The cells are bounded by the blocks and the sample, whatever the number of vectors.
+    most = 2 * layout.cell_rows
     shards = visits.groupBy("block", "cell").agg(
         *named(
-            downs=f"ceil(count_if(at_home) / {2 * layout.cell_rows})",
-            acrosses=f"ceil(count(*) / {4 * layout.cell_rows})",
+            downs=f"ceil(count_if(at_home) / {most})",
+            acrosses=f"ceil(greatest(count_if(at_home), count_if(NOT at_home)) / {most})",
         )
     )
     dealt = with_columns(
         visits.join(F.broadcast(shards.where("downs > 0")), ["block", "cell"]),
-        down="pmod(xxhash64(1, id), downs)",
-        across="pmod(xxhash64(2, id), acrosses)",
+        shard="pmod(xxhash64(1, id), if(at_home, downs, acrosses))",
     )
-    as_target = "if(at_home, sequence(down * acrosses, (down + 1) * acrosses - 1), array())"
-    as_probe = "sequence(across, downs * acrosses - 1, acrosses)"
+    as_target = "if(at_home, sequence(shard * acrosses, (shard + 1) * acrosses - 1), array())"
+    as_probe = "sequence(shard, if(at_home, shard + 1, downs) * acrosses - 1, acrosses)"
     return with_columns(dealt, tile=f"explode(array_union({as_target}, {as_probe}))").selectExpr(
-        *(*_TILE, "id", "grid", "at_home"),
-        "at_home AND tile DIV acrosses = down AS is_target",
-        "tile % acrosses = across AS is_probe",
+        *(*_TILE, "id", "grid"),
+        "at_home AND tile DIV acrosses = shard AS is_target",
+        "tile % acrosses = shard AS is_probe",
     )
 
 
@@ -249,9 +253,8 @@ def _verify_tile(tile: pa.Table, space: _Subspaces) -> pa.Table:
 
 def _candidates(tile: pa.Table, space: _Subspaces) -> Iterator[Pairs]:
     """The pairs that this tile's block is the first to find, if all blocks together allow them."""
-    ids, at_home = tile["id"].to_numpy(), tile["at_home"].to_numpy()
     block, blocks = tile["block"][0].as_py(), space.by_block(tile["grid"])
-    whole, whole_budget = blocks.swapaxes(0, 1).reshape(len(ids), -1), space.budget * space.blocks
+    whole, whole_budget = blocks.swapaxes(0, 1).reshape(len(tile), -1), space.budget * space.blocks
     sides = np.flatnonzero(tile["is_probe"]), np.flatnonzero(tile["is_target"])
     for probes, targets, pairs in _within_range(blocks[block], *sides, space.budget):
         # Sparse pairs are nearly all chance hits, which are cheaper to rule out one by one.
@@ -260,7 +263,6 @@ def _candidates(tile: pa.Table, space: _Subspaces) -> Iterator[Pairs]:
             gaps = whole.take(probes[left], axis=0) - whole.take(targets[right], axis=0)
             hopeful = np.unique(left[np.einsum("ij,ij->i", gaps, gaps) <= whole_budget])
             probes, pairs = probes[hopeful], pairs[hopeful]
-        pairs &= ~at_home[probes, None] | (ids[probes, None] < ids[targets])
         for earlier in blocks[:block]:
             if pairs.any():
                 pairs &= _squared_distances(earlier[probes], earlier[targets]) > space.budget
@@ -274,22 +276,28 @@ def _within_range(
 ) -> Iterator[Pairs]:
     """The pairs within the budget, some probes and targets at a time.
 
-    The targets are cut into small boxes, each of which meets only the probes that reach it.
+    The targets are cut into small boxes, each of which meets only the probes that reach it. If the
+    targets are probes as well, each meets only those before it.
     """
     near, living = points[probes], points[targets]
     leaves = CellTree.fit(living, (len(targets) // _LEAF_ROWS).bit_length()).homes(living)
-    by_axis = near.T.copy()
+    by_axis, order = near.T.copy(), np.argsort(leaves, kind="stable")
+    ranks = np.full(len(points), len(points))
+    ranks[targets[order]] = np.arange(len(order))
+    turns = ranks[probes]
     # Equal points can't be cut apart, so the leaves of a crowd are divided by number as well.
-    order = np.argsort(leaves, kind="stable")
     places = np.arange(len(order)) - np.searchsorted(leaves[order], leaves[order])
     for inside in np.split(order, np.flatnonzero(places % (2 * _LEAF_ROWS) == 0))[1:]:
         members, box = targets[inside], living[inside]
         gaps = by_axis - by_axis.clip(box.min(axis=0)[:, None], box.max(axis=0)[:, None])
-        reaching = np.flatnonzero(np.einsum("ij,ij->j", gaps, gaps) <= budget)
+        reaches = np.einsum("ij,ij->j", gaps, gaps) <= budget
+        reaching = np.flatnonzero(reaches & (turns > ranks[members[0]]))
         for first in range(0, len(reaching), _STRIP_ROWS):
             strip = reaching[first : first + _STRIP_ROWS]
-            distances = _squared_distances(near.take(strip, axis=0), box)
-            yield probes[strip], members, distances <= budget
+            pairs = _squared_distances(near.take(strip, axis=0), box) <= budget
+            in_box = np.flatnonzero(turns[strip] <= ranks[members[-1]])
+            pairs[in_box] &= turns[strip[in_box], None] > ranks[members]
+            yield probes[strip], members, pairs
 
 
 def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -300,7 +308,13 @@ def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _positions(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.divmod(np.flatnonzero(marked), marked.shape[1])
+    """As ``np.nonzero``, but faster on a sparse matrix, as it skips eight cells at a time."""
+    octets = np.packbits(marked)
+    used = np.flatnonzero(octets != 0)
+    bits = np.flatnonzero(np.unpackbits(octets[used]).view(bool))
+    cells = 8 * used[bits >> 3] + (bits & 7)
+    rows = cells // marked.shape[1]
+    return rows, cells - rows * marked.shape[1]
 
 
 def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
