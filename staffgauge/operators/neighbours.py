@@ -40,6 +40,7 @@ MIN_CELLS = 4
 MIN_CELL_CAPACITY = 512
 
 _CELL = ["cell", "dataset"]
+_FINGERPRINT = "xxhash64(dataset, vector)"
 _HITS = "hits ARRAY<STRUCT<neighbour: BIGINT, distance: DOUBLE>>"
 
 # The planes of one level of the tree. Those of the top level come from one bounded sample per data
@@ -76,9 +77,10 @@ def nearest_neighbours(
     if k < 1 or not 0 < reach <= 1:
         raise ValueError("k must be at least 1, and reach above 0 and at most 1")
     points = rows.selectExpr(f"{by} AS dataset", "1L AS cell", "bigint(ilce_kod) AS id", "vector")
-    candidates, among_copies = _settle_copies(points, k)
-    shape = named(count="count(*)", width="max(size(vector))")
-    datasets = candidates.groupBy(_CELL).agg(*shape).collect()
+    datasets = _measure_datasets(points, k)
+    is_flooded = any(own.most_copies > k + 1 for own in datasets)
+    no_pairs = points.limit(0).selectExpr("dataset", "id", "id AS neighbour", "0D")
+    candidates, among_copies = _settle_copies(points, k) if is_flooded else (points, no_pairs)
     housed, levels = _cut_into_cells(candidates, datasets, seed, limits)
     if asking is None:
         marked = with_columns(housed, asks="true")
@@ -97,16 +99,24 @@ def nearest_neighbours(
     )
 
 
+def _measure_datasets(points: DataFrame, k: int) -> list[Row]:
+    """Per data set: the ``count`` of points to search, their ``width`` and the ``most_copies``."""
+    equal = with_columns(points, fingerprint=_FINGERPRINT).groupBy(*_CELL, "fingerprint")
+    distinct = equal.agg(*named(copies="count(*)", width="max(size(vector))"))
+    figures = named(
+        count=f"sum(least(copies, {k + 1}))", width="max(width)", most_copies="max(copies)"
+    )
+    return distinct.groupBy(_CELL).agg(*figures).collect()
+
+
 def _settle_copies(points: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
     """The points that need a search, and the neighbours of all others.
 
     Among equal points only the k + 1 with the smallest ids can be anyone's neighbours, and the
     first k of those are the neighbours of all the rest.
     """
-    marked = with_columns(points, fingerprint="xxhash64(dataset, vector)")
+    marked = with_columns(points, fingerprint=_FINGERPRINT)
     floods = lookup_side(marked.groupBy("fingerprint").count().where(f"count > {k + 1}"))
-    if floods.isEmpty():
-        return points, points.limit(0).selectExpr("dataset", "id", "id AS neighbour", "0D")
     copies = marked.join(floods, "fingerprint", "left_semi")
     equal = ["fingerprint", "dataset", "vector"]
     firsts = top_per_group(copies, equal, "id", k + 1).drop("rank_no")
