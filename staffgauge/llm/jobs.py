@@ -6,17 +6,21 @@ Reports carry digests in place of long values, so that runs can be compared.
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staffgauge.llm import bpe, quality, toxicity
 from staffgauge.llm.chats import format_chats
+from staffgauge.llm.clustering import KMeans, cluster_vectors
 from staffgauge.llm.decontamination import find_contamination
 from staffgauge.llm.near_duplicates import Likeness, group_near_duplicates
 from staffgauge.llm.pieces import id_bytes, tokenize
 from staffgauge.llm.pigeonhole import link_similar_vectors
+from staffgauge.llm.prefix_trie import build_prefix_trie, with_end_digests
 from staffgauge.llm.secret_scan import KNOWN_FORMS, RANDOM, find_secrets
 from staffgauge.llm.surrogates import replace_personal_data
 from staffgauge.llm.tables import HELD_OUT, read_corpus_table, read_documents, training_labels
 from staffgauge.llm.token_store import read_token_store, write_token_store
+from staffgauge.llm.top_products import top_inner_products
 from staffgauge.storage import materialize, output_folder
 
 log = logging.getLogger(__name__)
@@ -133,6 +137,40 @@ def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_near_duplicates(read_documents(spark, data_dir), likeness).drop("n_rows")
 
 
+def centroid_clustering(
+    spark: SparkSession,
+    data_dir: str,
+    clusters: int = 40,
+    dimensions: int = 64,
+    rounds: int = 5,
+    seed: int = 2,
+) -> DataFrame:
+    """Each vector's cluster and squared distance, the inertias, and a digest of its centroid."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    found = cluster_vectors(embeddings, KMeans(clusters, dimensions, rounds, seed=seed))
+    per_cluster = found.clusters.selectExpr(
+        "cluster",
+        "inertia AS cluster_inertia",
+        "sum(inertia) OVER () AS inertia",
+        "sha2(array_join(cast(centroid AS ARRAY<STRING>), ','), 256) AS centroid_sha256",
+    )
+    joined = found.members.join(F.broadcast(per_cluster), "cluster")
+    return joined.select(*found.members.columns, *per_cluster.columns[1:])
+
+
+def conversation_prefix_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct beginning of a conversation, with its members, leaves and savings."""
+    return with_end_digests(build_prefix_trie(read_corpus_table(spark, data_dir, "conversations")))
+
+
+def exact_top_k_search(
+    spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50
+) -> DataFrame:
+    """The highest inner products, among all vectors, of those whose id ``query_every`` divides."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return top_inner_products(embeddings.where(f"vec_id % {query_every} = 0"), embeddings, k)
+
+
 def _verdict(min_score: float) -> tuple[str, ...]:
     held_out = f"coalesce({HELD_OUT}, false) AS held_out"
     return "doc_id", held_out, "score", f"int(score >= {min_score}D) AS predicted"

@@ -76,3 +76,56 @@ SELECT doc_id, len(w) AS n_words, coalesce(hit, 0) AS n_hit, coalesce(len(items)
     sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, n_hit > 0 AS contaminated
 FROM texts LEFT JOIN found USING (doc_id)
 """
+
+_GRID = """
+grid AS MATERIALIZED (
+    SELECT vec_id, [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding] AS v FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+)
+"""
+
+TOP_INNER_PRODUCTS = f"""
+WITH {_GRID},
+scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id,
+        coalesce(list_sum([pair[1] * pair[2] FOR pair IN list_zip(q.v, c.v)]), 0)::BIGINT AS score
+    FROM grid q JOIN grid c ON q.vec_id != c.vec_id WHERE q.vec_id % 50 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+    vec_id, score
+FROM scores QUALIFY rank <= 5
+"""
+
+# From ``centroids_<n>`` to the vectors assigned to them, and on to the next centroids.
+_K_MEANS_ROUND = """
+assigned_{n} AS MATERIALIZED (
+    SELECT vec_id, cluster, sum((x - c) * (x - c))::BIGINT AS distance
+    FROM cells JOIN centroids_{n} USING (axis) GROUP BY vec_id, cluster
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+),
+centroids_{next} AS MATERIALIZED (
+    SELECT cluster, axis, coalesce((total - (total % size + size) % size) // size, c)::BIGINT AS c
+    FROM centroids_{n} LEFT JOIN (
+        SELECT cluster, axis, sum(x) AS total, count(*) AS size
+        FROM assigned_{n} JOIN cells USING (vec_id) GROUP BY ALL
+    ) USING (cluster, axis)
+)
+"""
+
+CENTROID_CLUSTERS = f"""
+WITH {_GRID},
+cells AS (SELECT vec_id, unnest(range(64)) AS axis, unnest(v) AS x FROM grid WHERE len(v) = 64),
+seeds AS (
+    SELECT vec_id, row_number() OVER (ORDER BY sha256('2:' || vec_id))::INT - 1 AS cluster
+    FROM grid WHERE len(v) = 64 QUALIFY cluster < 40
+),
+centroids_0 AS (SELECT cluster, axis, x AS c FROM seeds JOIN cells USING (vec_id)),
+{",".join(_K_MEANS_ROUND.format(n=n, next=n + 1) for n in range(6))}
+SELECT vec_id, cluster, distance,
+    sum(distance) OVER (PARTITION BY cluster)::BIGINT AS cluster_inertia,
+    sum(distance) OVER ()::BIGINT AS inertia, centroid_sha256
+FROM assigned_5 JOIN (
+    SELECT cluster, sha256(string_agg(c, ',' ORDER BY axis)) AS centroid_sha256
+    FROM centroids_5 GROUP BY cluster
+) USING (cluster)
+"""

@@ -9,6 +9,8 @@ STATEMENTS = {
     jobs.embedding_near_dedup: jobs_sql.EMBEDDING_GROUPS,
     jobs.benchmark_decontamination: jobs_sql.BENCHMARK_OVERLAP,
     jobs.minhash_near_dedup: jobs_sql.NEAR_DUPLICATE_GROUPS,
+    jobs.centroid_clustering: jobs_sql.CENTROID_CLUSTERS,
+    jobs.exact_top_k_search: jobs_sql.TOP_INNER_PRODUCTS,
 }
 
 

@@ -5,7 +5,7 @@ from staffgauge.llm import jobs
 
 
 def test_each_operator_is_a_command(spark, tiny_dir, tmp_path, capsys):
-    assert len(cli.jobs([jobs])) == 10
+    assert len(cli.jobs([jobs])) == 13
     cli.main(["token-frames", tiny_dir, "--output-dir", str(tmp_path)], [jobs])
     assert "ids_crc32" in capsys.readouterr().out
     assert (tmp_path / "manifest.json").exists()
