@@ -3,10 +3,12 @@
 import functools
 import json
 import logging
+import os
 import re
 import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,9 @@ log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# These show an object only once it is whole, whereas they rename by copying.
+_OBJECT_STORES = frozenset({"s3", "s3a", "s3n", "gs"})
+
 
 @functools.cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -69,6 +74,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether what is at ``path`` is a folder rather than a file."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).isDirectory()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The paths that match a glob pattern, from the last in sorted order to the first."""
     file_system, location = _locate(spark, pattern)
@@ -76,6 +87,11 @@ def matching_paths(spark: SparkSession, pattern: str) -> Iterator[str]:
         yield found.getPath().toString()
 
 
+def literal_path(path: str) -> str:
+    """A path that Spark's readers take as it is, even if it holds the signs of a glob pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse to write over anything but an empty folder or a data set that Spark has written."""
     file_system, location = _locate(spark, path)
@@ -105,18 +121,62 @@ class NewPaths:
 
 
 def write_document(spark: SparkSession, path: str, document: Any) -> None:
-    """Write one small UTF-8 JSON file, such as a model or a run record, replacing an older one."""
+    """Write one small UTF-8 JSON file, such as a model or a run record, replacing an older one.
+
+    Whenever the writer stops, readers find the whole of either the older file or the new one. The
+    content goes into a hidden draft beside ``path``, which then takes its place in one step.
+    """
     content = json.dumps(document, ensure_ascii=False).encode()
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
+    scheme = file_system.getUri().getScheme()
+    if scheme in _OBJECT_STORES:
+        _write_file(spark, path, content)
+        return
+    target = file_system.makeQualified(location).toString()
+    drafts, (folder, _, name) = NewPaths(spark), target.rpartition("/")
+    replace = _replace_locally if scheme == "file" else _replace_remotely
     try:
-        stream.write(content)
-    finally:
-        stream.close()
+        replace(spark, drafts.make(f"{folder}/.{name}"), target, content)
+    except BaseException:
+        drafts.remove_all_but(())
+        raise
+
+
+def _replace_locally(spark: SparkSession, draft: str, target: str, content: bytes) -> None:
+    """Hadoop's local file system would move a file and its checksums one after the other."""
+    new, old = (Path(path.removeprefix("file:")) for path in (draft, target))
+    new.parent.mkdir(parents=True, exist_ok=True)
+    with new.open("xb") as file:
+        file.write(content)
+        file.flush()
+        os.fsync(file)
+    # If Hadoop wrote the older file, it would hold the new one to that one's checksums.
+    if (checksums := old.with_name(f".{old.name}.crc")).exists():
+        checksums.write_bytes(b"")
+    new.replace(old)
+
+
+def _replace_remotely(spark: SparkSession, draft: str, target: str, content: bytes) -> None:
+    """Of Hadoop's interfaces, only ``FileContext`` renames over an existing file."""
+    _write_file(spark, draft, content)
+    (_, new), (_, old) = _locate(spark, draft), _locate(spark, target)
+    rename = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    contexts = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+    contexts.getFileContext(old.toUri(), spark._jsc.hadoopConfiguration()).rename(new, old, options)
+
+
+def _write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, True)
+    # After a failed write the stream stays open, since closing it would publish the part written.
+    stream.write(content)
+    stream.close()
 
 
 def read_document(spark: SparkSession, path: str) -> Any | None:
-    """Read what :func:`write_document` wrote, or ``None`` if it never did or stopped halfway."""
+    """Read what :func:`write_document` wrote, or ``None`` if the file is absent or damaged."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return None
