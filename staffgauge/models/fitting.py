@@ -1,19 +1,22 @@
 """What all families share: settings, examples, the training history and early stopping."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from staffgauge.domain import SEED
-from staffgauge.functions.draws import ticket, uniform
-from staffgauge.functions.expressions import one_of, position_in, with_columns
+from staffgauge.functions.draws import ticket
+from staffgauge.functions.expressions import literal, named, one_of, with_columns
 from staffgauge.operators.feature_sets import FeatureSets, as_matrix
+from staffgauge.session import side_by_side
 from staffgauge.storage import materialize
 
 # Single precision halves what a pass reads, and hides the last digits of sums, which depend on the
@@ -28,9 +31,9 @@ class TrainSettings:
     A ``strict`` run fits even its cleaning to the train rows alone, and leaves out the features
     that give the headcount away. Width, dropout, learning rate and batch size concern the networks.
 
-    Networks and trees learn from rows dealt into ``shards``, which is also the most tasks that work
-    at once. Raise it for a large register, to about one per 250,000 rows. It helps decide
-    the model, so it never follows the size of the cluster by itself.
+    Networks and trees learn from rows dealt into shards, one per task. Each data set has at least
+    ``shards`` of its own, and more if that keeps each to about ``shard_rows`` train rows. The
+    layout helps decide the model, so it follows neither the cluster nor any setting of Spark.
     """
 
     rounds: int = 100
@@ -42,15 +45,28 @@ class TrainSettings:
     dropout: float = 0.3
     learning_rate: float = 3e-3
     batch_size: int = 64
-    shards: int = 8
+    shards: int = 2
+    shard_rows: int = 100_000
 
     def __post_init__(self):
-        if min(self.rounds, self.patience, self.batch_size, self.shards) < 1:
+        if min(self.rounds, self.patience, self.batch_size, self.shards, self.shard_rows) < 1:
             raise ValueError("Rounds, patience, batch size and shards must be at least 1")
         if self.hidden_width < 4 or not 0 <= self.dropout < 1:
             raise ValueError("Networks need a width of at least 4 and a dropout from 0 to below 1")
 
 
+class Shards(NamedTuple):
+    """A data set's train and validation rows in ``count`` partitions, numbered in ``shard``.
+
+    ``content`` is a hash of them all, and ``mean_headcount`` covers the train rows.
+    """
+
+    rows: DataFrame
+    count: int
+    content: int
+    mean_headcount: float
+
+
 @dataclass(frozen=True)
 class Examples:
     """Standardized rows with ``split`` and ``headcount``; column ``by`` names their data set."""
@@ -69,27 +85,40 @@ class Examples:
         chosen = self.rows.where(one_of("split", splits))
         return chosen.selectExpr(f"{self.by} AS dataset", "split", "headcount", "vector", *also)
 
-    def in_shards(self, settings: TrainSettings) -> DataFrame:
-        """Store the train and validation rows in a layout that only they and the settings decide.
+    def in_shards(self, settings: TrainSettings) -> dict[str, Shards]:
+        """Store each data set in a layout that only its own rows and the settings decide."""
+        drawn = f"{ticket(settings.seed, 'shard', *self.identity)} AS ticket"
+        rows = with_columns(self.of("train", "validation", also=[drawn]), vector=SINGLE_PRECISION)
+        figures = named(
+            size="count_if(split = 'train')",
+            content="sum(hash(ticket, headcount, vector))",
+            mean="avg(headcount) FILTER (WHERE split = 'train')",
+        )
+
+        def store(own: Row) -> tuple[str, Shards]:
+            count = max(settings.shards, math.ceil(own.size / settings.shard_rows))
+            chosen = rows.where(f"dataset = {literal(own.dataset)}")
+            numbered = with_columns(chosen, shard=f"int(pmod(ticket, {count}))")
+            dealt = numbered.repartitionById(count, F.col("shard")).sortWithinPartitions("ticket")
+            stored = materialize(dealt.drop("ticket"))
+            return own.dataset, Shards(stored, count, own.content, own.mean)
 
-        Each data set gets its own stretch of shards, so that a task serves only a few models.
-        """
-        own = ticket(settings.seed, "shard", *self.identity)
-        rows = self.of("train", "validation", also=[f"{own} AS ticket"])
-        place = f"{position_in('dataset', self.features)} - 1 + {uniform('ticket', 0)}"
-        shard = F.expr(f"int(({place}) * {settings.shards} / {len(self.features)})")
-        dealt = with_columns(rows, vector=SINGLE_PRECISION).repartitionById(settings.shards, shard)
-        return materialize(dealt.sortWithinPartitions("ticket").drop("ticket"))
+        datasets = sorted(rows.groupBy("dataset").agg(*figures).collect())
+        return dict(side_by_side(rows.sparkSession, (partial(store, own) for own in datasets)))
 
 
 class Round(NamedTuple):
-    """The errors after one round of training. Without validation rows those errors are null."""
+    """The errors after one round of training. Without validation rows those errors are null.
+
+    ``lr`` is the learning rate for the next round. Networks count their ``optimizer_steps`` so far.
+    """
 
     train_loss: float
     val_loss: float | None = None
     val_mae: float | None = None
     val_r2: float | None = None
     lr: float | None = None
+    optimizer_steps: int | None = None
 
 
 @dataclass
@@ -135,7 +164,7 @@ class History:
     @classmethod
     def from_arrays(cls, arrays: dict[str, list[float | None]]) -> "History":
         """The inverse of :meth:`as_arrays`."""
-        return cls([Round(*figures) for figures in zip(*(arrays[name] for name in Round._fields))])
+        return cls([Round(**dict(zip(arrays, figures))) for figures in zip(*arrays.values())])
 
 
 class Regressor(Protocol):

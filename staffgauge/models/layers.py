@@ -49,7 +49,8 @@ class Linear(Layer):
 
         def back(slope: np.ndarray, gradient: np.ndarray) -> np.ndarray:
             own = gradient.reshape(matrix.shape)
-            own[:-1], own[-1] = x.T @ slope, _column_sums(slope)
+            np.matmul(x.T, slope, out=own[:-1])
+            own[-1] = _column_sums(slope)
             return slope @ matrix[:-1].T
 
         return x @ matrix[:-1] + matrix[-1], back

@@ -1,24 +1,20 @@
 """Neural networks, trained in parallel over shards of the rows.
 
-In each epoch every shard runs mini-batch Adam from the same weights, and the results are averaged
-by shard size (McDonald, Hall and Mann, 2010). One Spark job per epoch serves all networks and data
-sets, and it validates the previous epoch's weights on its way through the rows.
+In each epoch every shard runs mini-batch Adam from the same weights and moments, and both are then
+averaged by shard size (McDonald, Hall and Mann, 2010). A second, light pass validates the average,
+so a network is judged and saved before its next epoch begins. The networks of a data set share
+these two Spark jobs, and data sets run side by side. Each network is the same as if trained alone.
 """
 
-import base64
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property, partial
-from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
 
-from staffgauge.functions.expressions import named
 from staffgauge.models.fitting import (
     Examples,
     Fit,
@@ -26,30 +22,36 @@ from staffgauge.models.fitting import (
     Journal,
     Round,
     Run,
+    Shards,
     TrainSettings,
-    as_matrices,
     error_sums,
     validation_errors,
 )
 from staffgauge.models.layers import Chain, build_layers
-from staffgauge.models.partial_sums import sum_by_name
+from staffgauge.models.optimizer import Adam, as_text, from_text, scheduled_rate
+from staffgauge.models.partial_sums import sum_over_shards
+from staffgauge.operators.feature_sets import as_matrix
+from staffgauge.session import interleaved
 
-MAX_GRADIENT_NORM = 1.0
-ADAM_DECAYS = (0.9, 0.999)
-ADAM_EPSILON = 1e-8
-# The learning rate halves whenever this many more epochs have passed without improvement.
-PLATEAU_EPOCHS = 6
+# The validation rows of this many shards take no more room than the train rows of one.
+_VALIDATED_SHARDS_PER_TASK = 7
+
+Sums = Iterator[tuple[str, np.ndarray]]
 
 
 @dataclass(frozen=True)
 class Network:
-    """An architecture with its weights and batch-normalization statistics."""
+    """An architecture with its weights and batch-normalization statistics.
+
+    ``optimizer`` is the state in which training reached those weights. Scoring doesn't need it.
+    """
 
     architecture: str
     inputs: int
     width: int
     dropout: float
     weights: np.ndarray
+    optimizer: Adam | None = None
 
     @cached_property
     def layers(self) -> Chain:
@@ -66,16 +68,15 @@ class Network:
         return self.layers(self.weights, features, None)[0][:, 0]
 
     def save(self, folder: str) -> dict:
-        """The whole network as JSON, with its weights as little-endian floats in Base64."""
-        return {**asdict(self), "weights": base64.b64encode(self.weights.astype("<f4")).decode()}
+        """The whole network as JSON."""
+        optimizer = self.optimizer and self.optimizer.save()
+        return {**asdict(self), "weights": as_text(self.weights), "optimizer": optimizer}
 
     @classmethod
     def load(cls, folder: str, saved: dict) -> "Network":
-        """The inverse of :meth:`save`. The weights may also be a list of numbers."""
-        stored = saved["weights"]
-        if isinstance(stored, str):
-            stored = np.frombuffer(base64.b64decode(stored), "<f4")
-        return cls(**{**saved, "weights": np.array(stored, np.float32)})
+        """The inverse of :meth:`save`."""
+        optimizer = Adam.load(saved["optimizer"]) if saved.get("optimizer") else None
+        return cls(**{**saved, "weights": from_text(saved["weights"]), "optimizer": optimizer})
 
 
 class _Start(NamedTuple):
@@ -86,14 +87,21 @@ class _Start(NamedTuple):
     epoch: int
 
 
+class _Tally(NamedTuple):
+    """What a shard did in an epoch, in figures that add up."""
+
+    shards: float
+    rows: float
+    batches: float
+    batch_losses: float
+
+
 @dataclass
 class _Progress:
-    """Where a run stands between two epochs."""
+    """Where a run stands between two epochs. ``task`` tells what it is being trained on and how."""
 
+    task: dict
     network: Network
-    rate: float
-    epochs: int = 0
-    train_loss: float | None = None
     best: Network | None = None
     history: History = field(default_factory=History)
 
@@ -102,26 +110,34 @@ class _Progress:
         """The best network so far, with the history."""
         return Fit(self.best, self.history)
 
-    def state(self, task: dict) -> dict:
+    def start(self, settings: TrainSettings) -> _Start:
+        """The point from which the next epoch sets out."""
+        rounds = self.history.rounds
+        rate = rounds[-1].lr if rounds else settings.learning_rate
+        return _Start(self.network, rate, len(rounds))
+
+    def state(self) -> dict:
         """What it takes besides :attr:`fit` to go on, as JSON."""
-        figures = {"rate": self.rate, "epochs": self.epochs, "train_loss": self.train_loss}
-        return {"task": task, "network": self.network.save(""), **figures}
-
-    def record(self, validation: np.ndarray | None) -> None:
-        """Close the epoch that produced ``network``, now that it has been validated."""
-        errors = validation_errors(validation)
-        self.history.rounds.append(Round(self.train_loss, *errors, self.rate))
-        stalled = len(self.history.rounds) - self.history.best_round
-        if stalled == 0:
+        latest = None if self.network is self.best else self.network.save("")
+        return {"task": self.task, "latest": latest}
+
+    def advance(self, shard_sums: np.ndarray) -> float:
+        """Move on to the average of what the shards have learned. Returns the mean batch loss."""
+        figures, weighted = np.split(shard_sums, [len(_Tally._fields)])
+        tally = _Tally(*figures.tolist())
+        weights, *moments = np.split(weighted / tally.rows, 3)
+        steps = self.network.optimizer.steps + math.ceil(tally.batches / tally.shards)
+        self.network = replace(self.network, weights=weights, optimizer=Adam(*moments, steps))
+        return tally.batch_losses / tally.batches
+
+    def close(self, loss: float, validation: np.ndarray | None, settings: TrainSettings) -> None:
+        """Record the epoch that produced ``network``, with the learning rate for the next."""
+        errors, rounds = validation_errors(validation), self.history.rounds
+        losses = [*(one.val_loss for one in rounds), errors[0]]
+        rate = scheduled_rate(settings.learning_rate, losses)
+        rounds.append(Round(loss, *errors, rate, self.network.optimizer.steps))
+        if self.history.best_round == len(rounds):
             self.best = self.network
-        elif stalled % PLATEAU_EPOCHS == 0:
-            self.rate /= 2
-
-    def advance(self, shard_sums: np.ndarray) -> None:
-        """Move on to the average of what the shards have learned."""
-        means = shard_sums[1:] / shard_sums[0]
-        self.epochs, self.train_loss = self.epochs + 1, float(means[0])
-        self.network = replace(self.network, weights=means[1:].astype(np.float32))
 
 
 def fit_networks(
@@ -134,115 +150,92 @@ def fit_networks(
 
     A run goes on from its state in ``journal`` if that belongs to the same rows and settings.
     """
-    # The cache spares every epoch a read of the shared folder, from which lost blocks come back.
-    shards = examples.in_shards(settings).persist()
-    try:
-        figures = named(
-            mean="avg(headcount) FILTER (WHERE split = 'train')",
-            content="sum(hash(split, headcount, vector))",
-        )
-        datasets = sorted(shards.groupBy("dataset").agg(*figures).collect())
-        task = {**asdict(settings), "rows": {one.dataset: one.content for one in datasets}}
-        runs = {}
-        for (dataset, mean, _), family in product(datasets, families):
-            run, inputs = Run(dataset, family), len(examples.features[dataset])
-            runs[run] = _recalled(journal, run, task) or _untrained(family, inputs, mean, settings)
-        yield from _train(shards, runs, settings, journal, task)
-    finally:
-        shards.unpersist()
+    trainings = []
+    for dataset, shards in examples.in_shards(settings).items():
+        task, inputs = {**asdict(settings), "rows": shards.content}, len(examples.features[dataset])
+        running = {}
+        for run in (Run(dataset, family) for family in families):
+            first = _untrained(run.family, inputs, shards.mean_headcount, settings)
+            running[run] = _recalled(journal, run, task) or _Progress(task, first)
+        trainings.append(_train(shards, running, settings, journal))
+    return interleaved(examples.rows.sparkSession, trainings)
 
 
 def _train(
-    shards: DataFrame,
-    running: dict[Run, _Progress],
-    settings: TrainSettings,
-    journal: Journal | None,
-    task: dict,
+    shards: Shards, running: dict[Run, _Progress], settings: TrainSettings, journal: Journal | None
 ) -> Iterator[dict[Run, Fit]]:
-    """Advance all runs by one epoch per job until each has stopped."""
-    while True:
-        if ended := [run for run, own in running.items() if own.history.is_over(settings)]:
-            yield {run: running.pop(run).fit for run in ended}
-        if not running:
-            return
-        starts = {run: _Start(own.network, own.rate, own.epochs) for run, own in running.items()}
-        sums = sum_by_name(shards, partial(_epoch_on_shard, starts, settings), settings.shards)
-        for run, own in running.items():
-            if own.epochs:
-                own.record(sums.get(f"{run.name} validation"))
-            own.advance(sums[f"{run.name} train"])
-            if journal and own.best:
-                journal.note(run, own.fit, partial(own.state, task), own.history.is_over(settings))
+    """Train, validate and save the runs of a data set, an epoch at a time, until each stops."""
+    # The cache spares every epoch a read of the shared folder, from which lost blocks come back.
+    train = shards.rows.where("split = 'train'").persist()
+    tasks = math.ceil(shards.count / _VALIDATED_SHARDS_PER_TASK)
+    validation = shards.rows.where("split = 'validation'").coalesce(tasks).persist()
+    try:
+        while True:
+            if ended := [run for run, own in running.items() if own.history.is_over(settings)]:
+                yield {run: running.pop(run).fit for run in ended}
+            if not running:
+                return
+            starts = {run.name: own.start(settings) for run, own in running.items()}
+            learned = sum_over_shards(train, partial(_learn, starts, settings), shards.count)
+            losses = {run: own.advance(learned[run.name]) for run, own in running.items()}
+            bare = {run.name: replace(own.network, optimizer=None) for run, own in running.items()}
+            errors = sum_over_shards(validation, partial(_validate, bare), shards.count)
+            for run, own in running.items():
+                own.close(losses[run], errors.get(run.name), settings)
+                if journal:
+                    journal.note(run, own.fit, own.state, own.history.is_over(settings))
+    finally:
+        train.unpersist()
+        validation.unpersist()
 
 
 def _recalled(journal: Journal | None, run: Run, task: dict) -> _Progress | None:
     fit, state = (journal and journal.recall(run)) or (None, {})
     if state.get("task") != task:
         return None
-    network = Network.load("", state["network"])
-    return _Progress(network, state["rate"], state["epochs"], state["train_loss"], *fit)
+    latest = Network.load("", state["latest"]) if state["latest"] else fit.regressor
+    return _Progress(task, latest, *fit)
 
 
-def _untrained(architecture: str, inputs: int, mean: float, settings: TrainSettings) -> _Progress:
+def _untrained(architecture: str, inputs: int, mean: float, settings: TrainSettings) -> Network:
     """Random weights around an output bias of the mean headcount, which saves the first epochs."""
     shape = (architecture, inputs, settings.hidden_width, settings.dropout)
-    weights = build_layers(*shape).initial(np.random.default_rng(settings.seed))
+    weights = build_layers(*shape).initial(np.random.default_rng(settings.seed)).astype(np.float32)
     weights[-1] = mean
-    return _Progress(Network(*shape, weights.astype(np.float32)), settings.learning_rate)
-
-
-def _epoch_on_shard(
-    starts: dict[Run, _Start], settings: TrainSettings, batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple[str, np.ndarray]]:
-    """Validate the starting networks on a shard, and train copies of them on it."""
-    shard, learners = TaskContext.get().partitionId(), {}
-    for batch in batches:
-        for dataset, matrix, headcounts in as_matrices(batch, "validation"):
-            for run in (run for run in starts if run.dataset == dataset):
-                predictions = starts[run].network.predict(matrix)
-                yield f"{run.name} validation", error_sums(headcounts, predictions)
-        for dataset, matrix, headcounts in as_matrices(batch, "train"):
-            for run in (run for run in starts if run.dataset == dataset):
-                if run not in learners:
-                    learners[run] = _Learner(starts[run], settings, shard)
-                learners[run].learn(matrix, headcounts.astype(np.float32))
-    for run, learner in learners.items():
-        yield f"{run.name} train", learner.weighted_result()
-
-
-class _Learner:
-    """Mini-batch Adam (Kingma and Ba, 2015) on one shard for one epoch."""
-
-    def __init__(self, start: _Start, settings: TrainSettings, shard: int):
-        self.layers, self.weights = start.network.layers, start.network.weights.copy()
-        self.rate, self.batch_size = start.rate, settings.batch_size
-        self.rng = np.random.default_rng([settings.seed, start.epoch, shard])
-        self.decay = self.layers.learned() * np.float32(settings.weight_decay)
-        self.gradient, self.mean, self.square = np.zeros((3, len(self.weights)), np.float32)
-        self.steps = self.rows = self.squared_error = 0
-
-    def learn(self, matrix: np.ndarray, headcounts: np.ndarray) -> None:
-        """Take one step per mini-batch of the rows, in random order."""
-        order = self.rng.permutation(len(matrix))
-        for chosen in np.array_split(order, math.ceil(len(order) / self.batch_size)):
-            output, back = self.layers(self.weights, matrix[chosen], self.rng)
-            errors = output - headcounts[chosen, None]
-            back(2 * errors / len(chosen), self.gradient)
-            self.rows += len(chosen)
-            self.squared_error += float(np.square(errors).sum())
-            self._step()
-
-    def weighted_result(self) -> np.ndarray:
-        """The rows seen, their squared error, and the weights times the rows."""
-        totals = np.array([self.rows, self.squared_error], np.float32)
-        return np.concatenate([totals, self.weights * self.rows])
-
-    def _step(self) -> None:
-        self.steps += 1
-        clipping = max(1.0, float(np.linalg.norm(self.gradient)) / MAX_GRADIENT_NORM)
-        gradient = self.gradient / clipping + self.decay * self.weights
-        first, second = ADAM_DECAYS
-        self.mean += (1 - first) * (gradient - self.mean)
-        self.square += (1 - second) * (gradient * gradient - self.square)
-        rate = self.rate * math.sqrt(1 - second**self.steps) / (1 - first**self.steps)
-        self.weights -= rate * self.mean / (np.sqrt(self.square) + ADAM_EPSILON)
+    return Network(*shape, weights, Adam(np.zeros_like(weights), np.zeros_like(weights)))
+
+
+def _validate(networks: Mapping[str, Network], shard: int, rows: pa.Table) -> Sums:
+    matrix, headcounts = as_matrix(rows["vector"]), rows["headcount"].to_numpy()
+    for name, network in networks.items():
+        yield name, error_sums(headcounts, network.predict(matrix))
+
+
+def _learn(
+    starts: Mapping[str, _Start], settings: TrainSettings, shard: int, rows: pa.Table
+) -> Sums:
+    matrix, headcounts = as_matrix(rows["vector"]), rows["headcount"].to_numpy().astype(np.float32)
+    for name, start in starts.items():
+        rng = np.random.default_rng([settings.seed, start.epoch, shard])
+        yield name, _epoch(start, matrix, headcounts, settings, rng)
+
+
+def _epoch(
+    start: _Start,
+    matrix: np.ndarray,
+    headcounts: np.ndarray,
+    settings: TrainSettings,
+    rng: np.random.Generator,
+) -> np.ndarray:
+    """One step per shuffled mini-batch. Gives the tally, then weights and moments times rows."""
+    layers, optimizer = start.network.layers, start.network.optimizer.copy()
+    weights, rows, losses = start.network.weights.copy(), len(matrix), []
+    gradient, decay = np.zeros_like(weights), layers.learned() * np.float32(settings.weight_decay)
+    for chosen in np.array_split(rng.permutation(rows), math.ceil(rows / settings.batch_size)):
+        output, back = layers(weights, matrix[chosen], rng)
+        errors = output - headcounts[chosen, None]
+        back(2 * errors / len(chosen), gradient)
+        optimizer.step(weights, gradient, start.rate, decay)
+        losses.append(float(np.square(errors).mean()))
+    tally = np.array(_Tally(1, rows, len(losses), sum(losses)), np.float32)
+    return np.concatenate([tally, rows * weights, rows * optimizer.mean, rows * optimizer.square])

@@ -120,7 +120,11 @@ def fit_one_by_one(
 
 
 def save_model(spark: SparkSession, folder: str, model: NormModel) -> None:
-    """Write ``<folder>/<data set>_<family>_model.json``, replacing an earlier one."""
+    """Write ``<folder>/<data set>_<family>_model.json``, replacing an earlier one.
+
+    The file is replaced in one step, after all that it refers to has been written elsewhere. So a
+    save that stops at any point leaves the earlier model loadable.
+    """
     write_document(spark, f"{folder}/{model.run.name}_model.json", _as_document(folder, model))
 
 
@@ -137,7 +141,7 @@ def load_progress(spark: SparkSession, folder: str, run: Run) -> NormModel | Non
 
 
 class _FileJournal:
-    """Writes to two files per run in turn, so that a stop while saving spoils only the newer."""
+    """Writes to two files per run in turn, so that a damaged one costs only the latest epochs."""
 
     def __init__(
         self, spark: SparkSession, files: ProgressFiles, complete: Callable[[Run, Fit], NormModel]

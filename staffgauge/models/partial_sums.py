@@ -2,9 +2,12 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from staffgauge.functions.expressions import with_columns
@@ -12,40 +15,58 @@ from staffgauge.functions.expressions import with_columns
 # No task, and not the final collection either, takes in more partial sums of an array than this.
 FAN_IN = 32
 
-_SCHEMA = "name STRING, kind STRING, content BINARY"
+_SCHEMA = "name STRING, source BIGINT, kind STRING, content BINARY"
 
 Summands = Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[str, np.ndarray]]]
+ShardSummands = Callable[[int, pa.Table], Iterable[tuple[str, np.ndarray]]]
 
 
-def sum_by_name(
-    rows: DataFrame, summands: Summands, partitions: int | None = None, fan_in: int = FAN_IN
-) -> dict[str, np.ndarray]:
+def sum_by_name(rows: DataFrame, summands: Summands, fan_in: int = FAN_IN) -> dict[str, np.ndarray]:
     """Add up, flattened and by name, the arrays that ``summands`` yields for each partition.
 
-    Partial sums are merged in a tree, so what is collected doesn't grow with the data. A caller
-    that makes many passes can give the number of ``partitions`` to save planning them twice.
+    Partial sums are merged in a tree, so what is collected doesn't grow with the data.
+    """
+
+    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _packed(_added(summands(batches)), TaskContext.get().partitionId()).to_batches()
+
+    return _total(rows.mapInArrow(of_partition, _SCHEMA), rows.rdd.getNumPartitions(), fan_in)
+
+
+def sum_over_shards(
+    rows: DataFrame, summands: ShardSummands, shards: int, fan_in: int = FAN_IN
+) -> dict[str, np.ndarray]:
+    """As :func:`sum_by_name`, for bounded partitions that hold each ``shard`` whole.
+
+    ``summands`` gets the shard's number, which is below ``shards``, and all its rows at once. The
+    tree follows those numbers, so neither batches nor partitions affect how a sum is rounded.
     """
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _packed(_added(summands(batches))).to_batches()
-
-    partitions = partitions or rows.rdd.getNumPartitions()
-    partial = rows.mapInArrow(of_partition, _SCHEMA)
-    if partitions > fan_in:
-        partial = partial.selectExpr("*", "spark_partition_id() AS branch")
-    while partitions > fan_in:
-        partitions = math.ceil(partitions / fan_in)
-        grouped = with_columns(partial, source="branch", branch=f"branch % {partitions}")
-        partial = grouped.groupBy("name", "branch").applyInArrow(_merged, f"{_SCHEMA}, branch INT")
-    collected = partial.toArrow()
-    in_order = collected.sort_by("branch") if "branch" in collected.column_names else collected
-    return _added(_unpacked(in_order))
-
-
-def _merged(branch: pa.Table) -> pa.Table:
+        if batches := list(batches):
+            held = pa.Table.from_batches(batches)
+            for shard in held["shard"].unique().to_pylist():
+                whole = held.filter(pc.equal(held["shard"], shard))
+                yield from _packed(_added(summands(shard, whole)), shard).to_batches()
+
+    return _total(rows.mapInArrow(of_partition, _SCHEMA), shards, fan_in)
+
+
+def _total(partial: DataFrame, sources: int, fan_in: int) -> dict[str, np.ndarray]:
+    def merge(branch: pa.Table) -> pa.Table:
+        return _packed(_merged(branch), branch["branch"][0].as_py())
+
+    while sources > fan_in:
+        sources = math.ceil(sources / fan_in)
+        grouped = with_columns(partial, branch=f"source DIV {fan_in}").groupBy("name", "branch")
+        partial = grouped.applyInArrow(merge, _SCHEMA)
+    return _merged(partial.toArrow())
+
+
+def _merged(partial: pa.Table) -> dict[str, np.ndarray]:
     """Rounding depends on the order of a sum, so it isn't left to the order of arrival."""
-    total = _added(_unpacked(branch.sort_by("source")))
-    return _packed(total).append_column("branch", branch["branch"][:1])
+    rows = sorted(partial.to_pylist(), key=itemgetter("source"))
+    return _added((row["name"], np.frombuffer(row["content"], row["kind"])) for row in rows)
 
 
 def _added(arrays: Iterable[tuple[str, np.ndarray]]) -> dict[str, np.ndarray]:
@@ -55,10 +76,9 @@ def _added(arrays: Iterable[tuple[str, np.ndarray]]) -> dict[str, np.ndarray]:
     return sums
 
 
-def _packed(sums: dict[str, np.ndarray]) -> pa.Table:
-    rows = [{"name": n, "kind": a.dtype.str, "content": a.tobytes()} for n, a in sums.items()]
+def _packed(sums: dict[str, np.ndarray], source: int) -> pa.Table:
+    rows = [
+        {"name": name, "source": source, "kind": array.dtype.str, "content": array.tobytes()}
+        for name, array in sums.items()
+    ]
     return pa.Table.from_pylist(rows)
-
-
-def _unpacked(table: pa.Table) -> Iterator[tuple[str, np.ndarray]]:
-    return ((row["name"], np.frombuffer(row["content"], row["kind"])) for row in table.to_pylist())

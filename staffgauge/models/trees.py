@@ -1,20 +1,21 @@
 """Random forests and gradient-boosted trees, trained by MLlib."""
 
+import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
+    DecisionTreeRegressor,
     GBTRegressionModel,
-    GBTRegressor,
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffgauge.functions.expressions import literal, named
+from staffgauge.functions.expressions import named, with_columns
 from staffgauge.functions.metrics import headcount_metrics
 from staffgauge.models.fitting import (
     SINGLE_PRECISION,
@@ -28,7 +29,8 @@ from staffgauge.models.fitting import (
 from staffgauge.session import as_finished
 
 FOREST = {"numTrees": 20, "maxDepth": 6, "minInstancesPerNode": 5, "maxBins": 64}
-BOOSTING = {"stepSize": 0.1, "maxDepth": 3, "minInstancesPerNode": 5, "maxBins": 64}
+BOOSTED_TREE = {"maxDepth": 3, "minInstancesPerNode": 5, "maxBins": 64}
+BOOSTING_RATE = 0.1
 
 _COLUMNS = {"featuresCol": "_vector", "labelCol": "headcount"}
 _MODEL_TYPES = {"forest": RandomForestRegressionModel, "boosted_trees": GBTRegressionModel}
@@ -51,14 +53,16 @@ class Trees:
         return self.ensemble.transform(_with_ml_vector(rows)).drop("vector", "_vector")
 
     def save(self, folder: str) -> dict:
-        """Write the trees into ``folder`` in MLlib's own format."""
-        self.ensemble.write().overwrite().save(folder)
-        return {"family": self.family}
+        """Write the trees in MLlib's format. A new subfolder leaves earlier ones as they are."""
+        version = f"version-{uuid.uuid4().hex}"
+        self.ensemble.save(f"{folder}/{version}")
+        return {"family": self.family, "version": version}
 
     @classmethod
     def load(cls, folder: str, saved: dict) -> "Trees":
         """The inverse of :meth:`save`."""
-        return cls(saved["family"], _MODEL_TYPES[saved["family"]].load(folder))
+        path = f"{folder}/{saved.get('version', '')}"
+        return cls(saved["family"], _MODEL_TYPES[saved["family"]].load(path))
 
 
 def fit_trees(
@@ -66,10 +70,10 @@ def fit_trees(
 ) -> Iterator[dict[Run, Fit]]:
     """Fit ``forest`` or ``boosted_trees`` or both to every data set. Runs come as they end."""
     # MLlib draws its samples partition by partition, so the layout has to be fixed first.
-    rows = examples.in_shards(settings)
+    shards = examples.in_shards(settings)
 
     def fit(run: Run) -> dict[Run, Fit]:
-        own = rows.where(f"dataset = {literal(run.dataset)}")
+        own = shards[run.dataset].rows
         vectors = _with_ml_vector(own).select("split", "headcount", "_vector").persist()
         learn = _fit_forest if run.family == "forest" else _fit_boosted
         try:
@@ -78,46 +82,61 @@ def fit_trees(
             vectors.unpersist()
 
     runs = [Run(dataset, family) for dataset in examples.features for family in families]
-    return as_finished(rows.sparkSession, (partial(fit, run) for run in runs))
+    return as_finished(examples.rows.sparkSession, (partial(fit, run) for run in runs))
 
 
 def _with_ml_vector(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_vector", array_to_vector(F.expr(SINGLE_PRECISION)))
 
 
+class Boosting:
+    """Gradient boosting under squared error that can be continued a tree at a time.
+
+    MLlib's own loop cannot be resumed, and its early stopping cannot wait out a plateau. This grows
+    the same trees from ``vectors``, and only as many as are asked for.
+    """
+
+    def __init__(self, vectors: DataFrame, seed: int):
+        self._vectors, self._seed, self._trees = vectors, seed, []
+        self._scored = with_columns(vectors, prediction="0D")
+
+    def rounds(self) -> Iterator[Round]:
+        """Grow a further tree for each round that is taken, and give the errors after it."""
+        while True:
+            # The first tree fits the headcounts, and each other the slope of the squared error.
+            target = f"{2 if self._trees else 1} * (headcount - prediction) AS headcount"
+            train = self._scored.where("split = 'train'").selectExpr(target, "_vector")
+            learner = DecisionTreeRegressor(**_COLUMNS, **BOOSTED_TREE, seed=self._seed)
+            self._trees.append(learner.fit(train))
+            self._scored = self.ensemble(len(self._trees)).transform(self._vectors)
+            yield _errors(self._scored)._replace(lr=BOOSTING_RATE)
+
+    def ensemble(self, count: int) -> GBTRegressionModel:
+        """The model as it stood after ``count`` rounds. Only the JVM offers this constructor."""
+        spark, package = self._vectors.sparkSession, "org.apache.spark.ml.regression"
+        new_array = spark.sparkContext._gateway.new_array
+        trees = new_array(getattr(spark._jvm, f"{package}.DecisionTreeRegressionModel"), count)
+        weights = new_array(spark._jvm.double, count)
+        for at, tree in enumerate(self._trees[:count]):
+            trees[at], weights[at] = tree._java_obj, BOOSTING_RATE if at else 1.0
+        assemble = getattr(spark._jvm, f"{package}.GBTRegressionModel")
+        assembled = GBTRegressionModel(assemble("boosted_trees", trees, weights))
+        return assembled.setFeaturesCol(_COLUMNS["featuresCol"])
+
+
+def _errors(scored: DataFrame) -> Round:
+    measured = scored.groupBy("split").agg(*named(**headcount_metrics("mse", "mae", "r2")))
+    errors = {split: figures for split, *figures in measured.collect()}
+    return Round(errors["train"][0], *errors.get("validation", ()))
+
+
 def _fit_forest(vectors: DataFrame, settings: TrainSettings) -> Fit:
     learner = RandomForestRegressor(**_COLUMNS, **FOREST, seed=settings.seed)
     forest = learner.fit(vectors.where("split = 'train'"))
-    metrics = named(**headcount_metrics("mse", "mae", "r2"))
-    measured = forest.transform(vectors).groupBy("split").agg(*metrics)
-    errors = {split: figures for split, *figures in measured.collect()}
-    only_round = Round(errors["train"][0], *errors.get("validation", ()))
-    return Fit(Trees("forest", forest), History([only_round]))
+    return Fit(Trees("forest", forest), History([_errors(forest.transform(vectors))]))
 
 
 def _fit_boosted(vectors: DataFrame, settings: TrainSettings) -> Fit:
-    train, validation = vectors.where("split = 'train'"), vectors.where("split = 'validation'")
-    learner = GBTRegressor(**_COLUMNS, **BOOSTING, seed=settings.seed)
-    boosted = learner.setMaxIter(settings.rounds).fit(train)
-    variance = validation.agg(*named(variance="var_pop(headcount)")).first().variance
-    curves = zip(
-        boosted.evaluateEachIteration(train, "squared"),
-        boosted.evaluateEachIteration(validation, "squared"),
-        boosted.evaluateEachIteration(validation, "absolute"),
-    )
-    rounds = (
-        Round(loss, mse, mae, 1 - mse / variance if variance else 0.0, BOOSTING["stepSize"])
-        for loss, mse, mae in curves
-    )
-    history = History.until_stopped(rounds, settings)
-    # MLlib's own early stopping cannot wait out a plateau, so the ensemble is cut afterwards.
-    best = _first_trees(vectors.sparkSession, boosted, history.best_round)
-    return Fit(Trees("boosted_trees", best), history)
-
-
-def _first_trees(spark: SparkSession, whole: GBTRegressionModel, count: int) -> GBTRegressionModel:
-    """The ensemble as it stood after ``count`` rounds. Only the JVM offers this constructor."""
-    assemble = getattr(spark._jvm, "org.apache.spark.ml.regression.GBTRegressionModel")
-    trees, weights = whole._java_obj.trees()[:count], whole._java_obj.treeWeights()[:count]
-    shortened = GBTRegressionModel(assemble(whole.uid, trees, weights))
-    return shortened.setFeaturesCol(whole.getFeaturesCol())
+    boosting = Boosting(vectors, settings.seed)
+    history = History.until_stopped(boosting.rounds(), settings)
+    return Fit(Trees("boosted_trees", boosting.ensemble(history.best_round)), history)

@@ -42,7 +42,7 @@ from staffgauge.plans.preparation import stored_inputs, training_sets
 from staffgauge.session import local_table, side_by_side
 from staffgauge.sources.datasets import write_csv, write_parquet
 from staffgauge.sources.tables import read_sources, read_table
-from staffgauge.storage import materialize, output_folder, write_document
+from staffgauge.storage import NewPaths, materialize, output_folder, write_document
 
 log = logging.getLogger(__name__)
 
@@ -57,6 +57,10 @@ _CURVE_COLUMNS = """
     profession STRING, round_no INT, train_loss DOUBLE, val_loss DOUBLE, val_mae DOUBLE,
     val_r2 DOUBLE, validation_rows BIGINT, is_best BOOLEAN
 """
+_SCHEDULE_COLUMNS = """
+    profession STRING, epoch INT, train_loss DOUBLE, val_loss DOUBLE, val_mae DOUBLE,
+    val_r2 DOUBLE, lr DOUBLE, optimizer_steps BIGINT, is_best BOOLEAN
+"""
 
 
 class Trained(NamedTuple):
@@ -207,7 +211,7 @@ def train_network_grid(
     output_dir: str | None = None,
     settings: TrainSettings = TrainSettings(),
 ) -> DataFrame:
-    """The model grid of the three neural networks. All nine share each epoch's pass."""
+    """The model grid of the three neural networks. All nine share each epoch's passes."""
     return train_model_grid(spark, data_dir, output_dir, ARCHITECTURES, settings)
 
 
@@ -261,12 +265,19 @@ def train_network(
 
 
 def resume_network_training(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_after: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stop_after: int = 10,
+    settings: TrainSettings = TrainSettings(),
 ) -> DataFrame:
-    """Rehearse a recovery: break a network's training off, continue it, and show both results."""
-    folder = output_folder(spark, output_dir, "models")
-    stopped = train_network(spark, data_dir, folder, stop_after=stop_after)
-    finished = train_network(spark, data_dir, folder)
+    """Rehearse a recovery: break a network's training off, continue it, and show both results.
+
+    Each rehearsal starts from nothing, in a new subfolder of ``output_dir``.
+    """
+    folder = NewPaths(spark).make(f"{output_folder(spark, output_dir, 'models')}/rehearsal")
+    stopped = train_network(spark, data_dir, folder, stop_after=stop_after, settings=settings)
+    finished = train_network(spark, data_dir, folder, settings=settings)
     first = stopped.selectExpr("'stopped' AS stage", "*")
     return first.union(finished.selectExpr("'finished' AS stage", "*"))
 
@@ -282,18 +293,29 @@ def validation_curve(
     require_known("model", [family], FAMILIES)
     sets = sets_for(spark, data_dir, settings)
     folder = output_folder(spark, output_dir, "models")
-    rounds = [
-        {
-            "profession": model.run.dataset,
-            "round_no": number,
-            **errors._asdict(),
-            "validation_rows": model.split.sizes["validation"],
-            "is_best": number == model.history.best_round,
-        }
-        for model in save_and_reload(spark, folder, fit_models(sets, [family], settings))
-        for number, errors in enumerate(model.history.rounds, start=1)
-    ]
-    return local_table(spark, rounds, _CURVE_COLUMNS)
+    models = save_and_reload(spark, folder, fit_models(sets, [family], settings))
+    return local_table(spark, _history_rows(models, "round_no"), _CURVE_COLUMNS)
+
+
+def network_training_schedule(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    professions: Sequence[str] = ALL_PROFESSIONS,
+    network: str = "mlp",
+    settings: TrainSettings = TrainSettings(learning_rate=1e-3, batch_size=32),
+) -> DataFrame:
+    """Train a network per profession, and log every epoch's errors, learning rate and steps.
+
+    ``lr`` is the rate for the next epoch, which halves when validation stalls. An improving network
+    is saved with its optimizer before that epoch begins, and a job that is started again goes on.
+    """
+    require_known("network", [network], ARCHITECTURES)
+    sets = sets_for(spark, data_dir, settings, professions)
+    folder = output_folder(spark, output_dir, "models")
+    fitted = fit_models(sets, [network], settings, ProgressFiles(folder))
+    epochs = _history_rows(save_and_reload(spark, folder, fitted), "epoch")
+    return local_table(spark, epochs, _SCHEDULE_COLUMNS)
 
 
 def evaluate_models(
@@ -360,6 +382,15 @@ def fit_linear_norms(
     return sets.rows, save_and_reload(spark, model_dir, models)
 
 
+def saved_or_linear_models(
+    spark: SparkSession, data_dir: str, output_dir: str, model_dir: str | None, family: str
+) -> list[NormModel]:
+    """The models of ``family`` in ``model_dir``, or else linear norms saved under ``models``."""
+    if model_dir:
+        return load_models(spark, model_dir, ALL_PROFESSIONS, [family])
+    return fit_linear_norms(spark, data_dir, f"{output_dir}/models")[1]
+
+
 def linear_norm_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every district's estimate under the linear norm, a yardstick without any randomness."""
     rows, models = fit_linear_norms(spark, data_dir, output_folder(spark, output_dir, "models"))
@@ -379,10 +410,7 @@ def predict_requested_norms(
     Requests for a profession without a model are set aside in ``rejected_requests``.
     """
     folder = output_folder(spark, output_dir, "requests")
-    if model_dir:
-        models = load_models(spark, model_dir, ALL_PROFESSIONS, [family])
-    else:
-        _, models = fit_linear_norms(spark, data_dir, f"{folder}/models")
+    models = saved_or_linear_models(spark, data_dir, folder, model_dir, family)
     requests = read_table(spark, data_dir, "norm_requests")
     answerable = f"nvl({one_of('profession', (model.run.dataset for model in models))}, false)"
     write_parquet(requests.where(f"NOT {answerable}").distinct(), f"{folder}/rejected_requests")
@@ -396,6 +424,20 @@ def _progress_in(output_dir: str | None) -> ProgressFiles | None:
     return ProgressFiles(output_dir) if output_dir else None
 
 
+def _history_rows(models: Sequence[NormModel], counter: str) -> list[dict]:
+    return [
+        {
+            "profession": model.run.dataset,
+            counter: number,
+            **errors._asdict(),
+            "validation_rows": model.split.sizes["validation"],
+            "is_best": number == model.history.best_round,
+        }
+        for model in models
+        for number, errors in enumerate(model.history.rounds, start=1)
+    ]
+
+
 def _run_record(model: NormModel, tested: Row, config: dict) -> dict:
     best = model.history.best
     return {

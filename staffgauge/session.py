@@ -1,7 +1,9 @@
 """The Spark session, and running independent jobs on it side by side."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor, as_completed
+from concurrent.futures import ThreadPoolExecutor
+from operator import call
+from queue import SimpleQueue
 from typing import TypeVar
 
 import pyarrow as pa
@@ -62,8 +64,22 @@ def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
 
 def as_finished(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> Iterator[Result]:
     """The results of jobs run side by side, as they come. A failure is raised after all of them."""
+    return interleaved(spark, (map(call, [job]) for job in jobs))
+
+
+def interleaved(spark: SparkSession, sources: Iterable[Iterator[Result]]) -> Iterator[Result]:
+    """As :func:`as_finished`, for jobs that each give several results over time."""
+    arrivals, end = SimpleQueue(), object()
+
+    def drain(source: Iterator[Result]) -> None:
+        for result in source:
+            arrivals.put(result)
+
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-        yield from (job.result() for job in as_completed(running) if not job.exception())
+        running = [pool.submit(inheritable_thread_target(spark)(drain), one) for one in sources]
+        for job in running:
+            job.add_done_callback(lambda _: arrivals.put(end))
+        for _ in running:
+            yield from iter(arrivals.get, end)
     for job in running:
         job.result()

@@ -1,11 +1,18 @@
 """The model families on small made-up examples."""
 
+import os
 from dataclasses import replace
+from itertools import islice
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressor
 
 from staffgauge.functions.expressions import with_columns
+from staffgauge.models import trees
 from staffgauge.models.fitting import History, Round, TrainSettings
 from staffgauge.models.layers import ARCHITECTURES, build_layers
 from staffgauge.models.norm_model import FAMILIES, fit_models, load_model, save_model
@@ -78,6 +85,39 @@ def test_boosted_trees_are_cut_back_to_their_best_round(spark, sets, tmp_path):
     assert loss == pytest.approx(model.history.best.val_loss)
 
 
+def test_boosting_grows_no_tree_after_its_patience_ends(sets, monkeypatch):
+    grown = Mock(wraps=trees.DecisionTreeRegressor)
+    monkeypatch.setattr(trees, "DecisionTreeRegressor", grown)
+    noise = with_columns(sets.rows, headcount="double(pmod(xxhash64(ilce_kod), 10))")
+    [model] = fit_models(replace(sets, rows=noise), ["boosted_trees"], replace(BRIEF, rounds=100))
+    assert grown.call_count == model.history.best_round + BRIEF.patience < 15
+
+
+def test_boosting_in_steps_grows_the_trees_of_one_go(sets):
+    vectors = sets.rows.withColumn("_vector", array_to_vector("vector"))
+    boosting = trees.Boosting(vectors, seed=1)
+    for count in (1, 3):
+        list(islice(boosting.rounds(), count))
+    learner = GBTRegressor(featuresCol="_vector", labelCol="headcount", **trees.BOOSTED_TREE)
+    at_once = learner.setMaxIter(4).fit(vectors.where("split = 'train'"))
+    scored = (model.transform(vectors) for model in (boosting.ensemble(4), at_once))
+    assert_same_rows(*(rows.select("ilce_kod", "prediction") for rows in scored))
+
+
+@pytest.mark.parametrize("family", ["splines", "forest", "mlp"])
+def test_a_save_that_stops_leaves_the_earlier_model(
+    spark, sets, models, scored, tmp_path, monkeypatch, family
+):
+    save_model(spark, str(tmp_path), models[family])
+    halved = replace(sets, rows=with_columns(sets.rows, headcount="headcount / 2"))
+    [later] = fit_models(halved, [family], replace(BRIEF, rounds=1))
+    monkeypatch.setattr(os, "fsync", Mock(side_effect=KeyboardInterrupt))
+    with pytest.raises(KeyboardInterrupt):
+        save_model(spark, str(tmp_path), later)
+    kept = load_model(spark, str(tmp_path), later.run)
+    assert_same_rows(score(sets.rows, [kept]), scored.filter(pc.field("family") == family))
+
+
 def test_test_headcounts_influence_nothing(sets, models):
     altered = with_columns(sets.rows, headcount="if(split = 'test', 99, headcount)")
     for model in fit_models(replace(sets, rows=altered), ["splines", "mlp"], BRIEF):

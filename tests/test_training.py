@@ -162,18 +162,17 @@ def test_a_stopped_network_is_usable_and_goes_on_as_if_unbroken(
     assert set(stopped["last_epoch"]) == {4}
     assert stopped["val_mse"][0] == pytest.approx(np.mean(errors**2), abs=1e-4)
 
-    # The newer progress file is deliberately cut short, as by a stop while saving.
+    # The newer progress file is deliberately cut short, as by a failing disk.
     older, newer = sorted(tmp_path.glob("*_progress_?.json"), key=lambda f: read_json(f)["save_no"])
     newer.write_text('{"dataset": "veter')
-    newer.with_name(f".{newer.name}.crc").unlink()
     [usable] = training.load_models(spark, str(tmp_path), ["veteriner"], ["mlp"])
     kept = len(read_json(older)["history"]["val_loss"])
     assert 0 < len(usable.history.rounds) == kept < 4
 
-    passes = Mock(wraps=networks.sum_by_name)
-    monkeypatch.setattr(networks, "sum_by_name", passes)
+    passes = Mock(wraps=networks.sum_over_shards)
+    monkeypatch.setattr(networks, "sum_over_shards", passes)
     assert_same_rows(train(str(tmp_path)), unbroken)
-    assert passes.call_count == 7 - kept
+    assert passes.call_count == 2 * (7 - kept)
     assert len(read_json(tmp_path, "veteriner_mlp_history.json")["val_loss"]) == 7
 
 
