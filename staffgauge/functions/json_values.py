@@ -4,23 +4,52 @@ A typed ``from_json`` would lose a whole array to one odd element and accept tex
 after the document. Variants keep every value's own JSON type, so each is judged by itself.
 """
 
-from staffgauge.functions.expressions import let
+from staffgauge.functions.expressions import let, literal, record, running
 from staffgauge.functions.numbers import finite
 
+# A key with its colon or any other string, a brace or stray quote, or what lies between those.
+_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"(?:\s*+:)?|["{}]|[^"{}]++'
+
 
 def sole_document(json_text: str) -> str:
     """The text as a variant if it is exactly one complete JSON value, else null.
 
     It is parsed as the first element of an array whose second is the text's own hash. No text can
     spell that, so one that closes the array early or adds elements to it is found out.
+
+    Of an object's repeated keys, the last counts. A variant allows those only by a setting of the
+    whole session, so a text that fails is tried once more with the earlier ones renamed.
     """
     frame = f"""from_json(
-        concat('[', {json_text}, ',"', mark, '"]'),
+        concat('[', if(is_retry, {_with_unique_keys(json_text)}, {json_text}), ',"', mark, '"]'),
         'ARRAY<VARIANT>',
         map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'true')
     )"""
     content = "if(size(frame) = 2 AND string(get(frame, 1)) = mark, get(frame, 0), NULL)"
-    return let("mark", f"sha2({json_text}, 256)", let("frame", frame, content))
+    attempt = f"(found, is_retry) -> coalesce(found, {let('frame', frame, content)})"
+    parsed = f"aggregate(array(false, true), cast(NULL AS VARIANT), {attempt})"
+    return let("mark", f"sha2({json_text}, 256)", parsed)
+
+
+def _with_unique_keys(json_text: str) -> str:
+    """The text with ``mark`` and a number in front of every key that its object repeats later.
+
+    Sorted by depth, the keys of each object follow its opening brace, which tells the objects
+    apart. Nothing else changes, so a broken text stays broken.
+    """
+    depths = running("transform(tokens, token -> int(token = '{') - int(token = '}'))")
+    placed = "transform(tokens, (token, place) -> struct(place AS place, token AS token))"
+    by_depth = f"sort_array(zip_with({depths}, {placed}, (depth, at) -> struct(depth, at AS at)))"
+    objects = running("transform(nested, at -> int(at.token = '{'))")
+    name = "get(json_object_keys(concat('{', at.token, '0}')), 0)"
+    entry = record(key=record(object="object", name=name), place="at.place", token="at.token")
+    by_key = f"sort_array(zip_with({objects}, nested, (object, at) -> {entry}))"
+    is_repeated = "at.key.name IS NOT NULL AND at.key = get(keyed, n + 1).key"
+    renamed = """concat('"', mark, at.place, ' ', substring(at.token, 2))"""
+    token = record(place="at.place", token=f"if({is_repeated}, {renamed}, at.token)")
+    joined = f"array_join(sort_array(transform(keyed, (at, n) -> {token})).token, '')"
+    joined = let("nested", f"{by_depth}.at", let("keyed", by_key, joined))
+    return let("tokens", f"regexp_extract_all({json_text}, {literal(_TOKEN)}, 0)", joined)
 
 
 def _if_numeric(value: str, number: str) -> str:

@@ -62,9 +62,7 @@ def parse_files(files: RunFiles, kind: str | None = None) -> DataFrame:
     """Keep the recognized files, or those of one kind, and add each one's variant ``document``.
 
     The document is null unless the text is one complete JSON object (an array for augmentation).
-    An object may repeat a key. Spark allows that only for a whole session, so it is switched on.
     """
-    files.rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     roles = {name: role for name, role in files.roles.items() if kind in (None, role.kind)}
     is_list = one_of("file_name", (n for n, role in roles.items() if role.kind == "augmentation"))
     opens_right = rf"if({is_list}, json_text RLIKE r'\A\s*+\[', json_text RLIKE r'\A\s*+\{{')"

@@ -1,13 +1,15 @@
 """Result files that are odd or broken. All texts here are made up for the tests."""
 
 import json
+import random
 from datetime import datetime
 
 import pyarrow as pa
 import pytest
 
+from staffgauge.functions.json_values import sole_document
 from staffgauge.plans import results, results_sql
-from tests.support import assert_same_rows, duck, raw_table, tuples, write_tables
+from tests.support import assert_same_rows, duck, evaluate, raw_table, tuples, write_tables
 
 TESTED = "gida_mlp_test_results.json"
 
@@ -49,6 +51,29 @@ def test_readability_is_the_same_on_a_session_with_default_settings(spark, tmp_p
     assert plain.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
     found = results.collect_run_results(plain, folder).select("study_id", "r2", "num_samples")
     assert tuples(found) == [(0, 0.6, None)]
+    assert plain.conf.getAll == spark.newSession().conf.getAll
+
+
+def test_the_last_of_repeated_keys_counts_at_every_depth(spark):
+    draw = random.Random(0)
+
+    def value(depth):
+        kind, size = draw.randrange(4) if depth else 0, draw.randrange(5)
+        if kind == 0:
+            return draw.choice([str(draw.randrange(99)), "null", '"a"', r'"}{\"a\":\\"'])
+        if kind == 1:
+            return f"[{','.join(value(depth - 1) for _ in range(size))}]"
+        keys = draw.choices(['"a":', '"b" \n:', r'"a":', '"":'], k=size)
+        return f"{{{', '.join(key + value(depth - 1) for key in keys)}}}"
+
+    def own_keys(pairs):
+        return {key: member for key, member in pairs if len(key) < 2}
+
+    texts = [f'{{"a": 0, "a": {value(4)}}}' for _ in range(300)]
+    texts.append("{" + ",".join(f'"a": {number}' for number in range(20_000)) + "}")
+    found = evaluate(spark, f"to_json({sole_document('x')})", "STRING", texts)
+    parsed = [json.loads(text, object_pairs_hook=own_keys) for text in found]
+    assert parsed == list(map(json.loads, texts))
 
 
 def is_one_object(text):
