@@ -5,13 +5,20 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from staffgauge.domain import KEYS, NAMES, STAFF_COLUMNS, YEARS
-from staffgauge.functions.expressions import named, with_columns
+from staffgauge.functions.expressions import named, one_of, with_columns
 from staffgauge.functions.numbers import parse_decimal, parse_whole
 from staffgauge.operators.joins import lookup_side
 from staffgauge.operators.ranking import top_per_group
 from staffgauge.session import side_by_side
+from staffgauge.sources.csv_pieces import PIECE_COLUMNS, files_in_pieces
 from staffgauge.sources.datasets import write_parquet
-from staffgauge.sources.deliveries import accepted_records, as_text, as_year, open_files
+from staffgauge.sources.deliveries import (
+    WORKBOOK_TOPICS,
+    accepted_records,
+    as_text,
+    as_year,
+    open_files,
+)
 from staffgauge.sources.tables import read_table, spread
 from staffgauge.storage import materialize, output_folder, qualified
 
@@ -74,7 +81,7 @@ def import_tables(
     newest_first = "received_at DESC, export_id DESC, record_no DESC"
     current = top_per_group(accepted("staff", "received_at"), ["ilce_kod"], newest_first, 1)
     superseded = tables["staff"].join(current, _RECORD, "left_anti")
-    professions = lookup_side(exports.select("export_id", "profession"))
+    professions = lookup_side(exports.select("export_id", "profession").distinct())
     bookings = accepted("workload", "received_at").join(professions, "export_id")
     tables["staff"] = current.drop("received_at", "rank_no")
     tables["workload"] = bookings.select(*_RECORD, *KEYS, *_BOOKING)
@@ -101,16 +108,17 @@ def _quarantine(opened: DataFrame, superseded: DataFrame) -> dict[str, DataFrame
 
 def _exports_in(spark: SparkSession, folder: str) -> DataFrame:
     """Present files as rows of ``exports``. What lies directly in the folder names the table."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     depth = len(list(filter(None, qualified(spark, folder).split("/"))))
     name = f"regexp_replace(get(split(path, '/+'), {depth}), r'[.](csv|xlsx)$', '')"
+    files = files_in_pieces(spark, folder, is_csv=f"NOT {one_of(name, WORKBOOK_TOPICS)}")
     return files.select(
-        named(
+        *named(
             export_id="xxhash64(path)",
             table_name=f"regexp_replace({name}, '^workload_.*', 'workload')",
             profession=f"nullif(regexp_extract({name}, '^workload_(.*)', 1), '')",
             file_name="path",
             received_at="cast(modificationTime AS TIMESTAMP_NTZ)",
             payload="content",
-        )
+        ),
+        *PIECE_COLUMNS,
     )

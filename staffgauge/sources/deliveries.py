@@ -8,7 +8,7 @@ import csv
 import io
 from collections.abc import Callable, Iterator, Mapping
 from functools import partial
-from itertools import islice
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from staffgauge.domain import KEYS, STAFF_COLUMNS, YEARS, require_known
 from staffgauge.functions.expressions import named, with_columns
 from staffgauge.functions.numbers import parse_decimal, parse_decimal_comma, parse_whole
+from staffgauge.sources.csv_pieces import PIECE_COLUMNS, charset_of, files_in_pieces
 from staffgauge.sources.workbooks import UnreadableWorkbook, first_sheet
 
 RECORDS_PER_BATCH = 10_000
@@ -70,15 +71,16 @@ Record = tuple[int, Mapping[int, str], int]
 def deliveries_in_folder(spark: SparkSession, folder: str, topic: str) -> DataFrame:
     """Present the files in a folder as deliveries of one topic, identified by their paths."""
     require_known("topic", [topic], TOPICS)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    files = files_in_pieces(spark, folder, is_csv=str(topic not in WORKBOOK_TOPICS))
     return files.select(
-        named(
+        *named(
             delivery_id="xxhash64(path)",
             topic=f"'{topic}'",
             file_name="path",
             received_at="cast(modificationTime AS TIMESTAMP_NTZ)",
             payload="content",
-        )
+        ),
+        *PIECE_COLUMNS,
     )
 
 
@@ -87,9 +89,11 @@ def open_files(
 ) -> DataFrame:
     """One row per file, with its ``outcome``, and one per record, with its ``record_no``.
 
-    ``reason`` says why a record or a file is rejected and is null for all others.
+    ``reason`` says why a record or a file is rejected and is null for all others. A file that
+    comes in pieces gives the same rows as it would whole.
     """
-    files = deliveries.select("delivery_id", "topic", "file_name", "received_at", "payload")
+    pieces = [column for column in PIECE_COLUMNS if column in deliveries.columns]
+    files = deliveries.select(*_OPENED.names[:4], "payload", *pieces)
     columns = {
         topic: {column: aliases.get(column, (column,)) for column in (*KEYS, *own)}
         for topic, own in topics.items()
@@ -151,19 +155,25 @@ def _open_batches(
 
 
 def _open_file(file: dict, columns: Headers | None) -> Iterator[dict]:
-    topic, payload = file["topic"], file.pop("payload")
+    """Of a file's pieces, only that which has no ``records_before`` speaks for the whole."""
+    payload, before = file.pop("payload"), file.pop("records_before", None)
+    is_workbook, charset = file["topic"] in WORKBOOK_TOPICS, file.pop("charset", None)
     if not columns or not payload:
-        yield {**file, "outcome": "empty" if columns else "ignored"}
+        if before is None:
+            yield {**file, "outcome": "empty" if columns else "ignored"}
         return
+    charset = None if is_workbook else charset or charset_of(payload)
     try:
-        charset, header, records = (_open_sheet if topic in WORKBOOK_TOPICS else _open_csv)(payload)
+        header, records = _open_sheet(payload) if is_workbook else _open_csv(payload, charset)
     except UnreadableWorkbook:
         yield {**file, "outcome": "unreadable"}
         return
-    yield {**file, "outcome": "loaded", "charset": charset}
+    if before is None:
+        yield {**file, "outcome": "loaded", "charset": charset}
     places = {column: _place_of(aliases, header) for column, aliases in columns.items()}
     file["header"] = [column for column, place in places.items() if place is not None]
-    for record_no, cells, extra_cells in records:
+    for number, cells, extra_cells in records:
+        record_no = number + (before or 0)
         wanted = [cells.get(place) or None for place in places.values()]
         yield {**file, "record_no": record_no, "cells": wanted, "extra_cells": extra_cells}
 
@@ -172,19 +182,17 @@ def _place_of(aliases: tuple[str, ...], header: Mapping[int, str]) -> int | None
     return next((at for alias in aliases for at, name in header.items() if name == alias), None)
 
 
-def _open_csv(payload: bytes) -> tuple[str, Mapping[int, str], Iterator[Record]]:
-    try:
-        charset, text = "utf-8", payload.decode("utf-8-sig")
-    except UnicodeDecodeError:
-        charset, text = "windows-1254", payload.decode("windows-1254", "replace")
+def _open_csv(payload: bytes, charset: str) -> tuple[Mapping[int, str], Iterator[Record]]:
+    text = payload.decode("utf-8-sig" if charset == "utf-8" else charset, "replace")
     csv.field_size_limit(max(csv.field_size_limit(), len(text)))
     lines = (dict(enumerate(cells)) for cells in csv.reader(io.StringIO(text, newline="")) if cells)
     header = next(lines, {})
     numbered = enumerate(lines, start=1)
-    return charset, header, ((no, cells, len(cells) - len(header)) for no, cells in numbered)
+    return header, ((no, cells, len(cells) - len(header)) for no, cells in numbered)
 
 
-def _open_sheet(payload: bytes) -> tuple[None, Mapping[int, str], Iterator[Record]]:
+def _open_sheet(payload: bytes) -> tuple[Mapping[int, str], Iterator[Record]]:
     rows = first_sheet(payload)
-    header = rows.pop(1, {})
-    return None, header, ((row_number, cells, 0) for row_number, cells in rows.items())
+    first = dict(islice(rows, 1))
+    header = first.pop(1, {})
+    return header, ((row_number, cells, 0) for row_number, cells in chain(first.items(), rows))

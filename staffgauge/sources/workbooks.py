@@ -5,41 +5,57 @@ import posixpath
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
+MAX_HELD_ROWS = 10_000
+_CHUNK_BYTES = 1 << 16
+
 _ARCHIVE_ERRORS = (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError)
 _CONTENT_ERRORS = (ElementTree.ParseError, LookupError, ValueError)
 
+# A row's number, and its texts by the numbers of their columns.
+SheetRow = tuple[int, dict[int, str]]
+
 
 class UnreadableWorkbook(Exception):
     """The bytes are not a complete workbook."""
 
 
-def first_sheet(payload: bytes) -> dict[int, dict[int, str]]:
-    """The sheet that comes first in the workbook's order, as row number → column number → text.
+def first_sheet(payload: bytes) -> Iterator[SheetRow]:
+    """The rows of the sheet that comes first in the workbook's order, without empty cells or rows.
 
-    Empty cells and empty rows are left out.
+    A damaged workbook is refused here, before it has given any row. So a sheet that is too long to
+    hold is read twice: to its end for the check, and again as its rows are taken.
     """
+    rows = _checked_rows(payload)
+    held = list(islice(rows, MAX_HELD_ROWS))
+    return _checked_rows(payload) if sum(1 for _ in rows) else iter(held)
+
+
+def _checked_rows(payload: bytes) -> Iterator[SheetRow]:
     try:
         with zipfile.ZipFile(io.BytesIO(payload)) as archive:
-            return dict(_first_sheet_rows(archive))
+            yield from _first_sheet_rows(archive)
     except _ARCHIVE_ERRORS + _CONTENT_ERRORS as error:
         raise UnreadableWorkbook(str(error)) from error
 
 
-def _first_sheet_rows(archive: zipfile.ZipFile) -> Iterator[tuple[int, dict[int, str]]]:
+def _first_sheet_rows(archive: zipfile.ZipFile) -> Iterator[SheetRow]:
     [book] = _linked_parts(archive, "", "officeDocument").values()
     sheet = ElementTree.fromstring(archive.read(book)).findall("{*}sheets/{*}sheet")[0]
     [link] = (value for name, value in sheet.items() if name.endswith("}id"))
     shared = [
         _rich_text(item)
         for part in _linked_parts(archive, book, "sharedStrings").values()
-        for item in _elements(archive, part, "si")
+        for item in _elements(archive, part, "{*}sst", "si")
     ]
-    row_number = 0
-    for row in _elements(archive, _linked_parts(archive, book, "sheet")[link], "row"):
-        row_number = int(row.get("r", row_number + 1))
+    row_number, part = 0, _linked_parts(archive, book, "sheet")[link]
+    for row in _elements(archive, part, "*/{*}sheetData", "row"):
+        above, row_number = row_number, int(row.get("r", row_number + 1))
+        if not above < row_number < 2**31:
+            raise ValueError(f"Row {row_number} cannot follow row {above}")
         cells, column = {}, 0
         for cell in row.iterfind("{*}c"):
             column = _column_number(cell.get("r", "")) or column + 1
@@ -60,13 +76,22 @@ def _linked_parts(archive: zipfile.ZipFile, part: str, kind: str) -> dict[str, s
     }
 
 
-def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element]:
-    """Stream a part's elements of one tag, releasing each after use."""
+def _elements(archive: zipfile.ZipFile, part: str, parent_path: str, tag: str) -> Iterator[Element]:
+    """Stream the children of an element, taking each out of the tree once it is complete."""
+    builder = ElementTree.TreeBuilder()
+    document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
+
+    def taken(complete: slice) -> Iterator[Element]:
+        for parent in document.findall(parent_path):
+            yield from (child for child in parent[complete] if child.tag.rpartition("}")[2] == tag)
+            del parent[complete]
+
     with archive.open(part) as content:
-        for _, element in ElementTree.iterparse(content):
-            if element.tag.rpartition("}")[2] == tag:
-                yield element
-                element.clear()
+        while chunk := content.read(_CHUNK_BYTES):
+            parser.feed(chunk)
+            yield from taken(slice(-1))
+    parser.close()
+    yield from taken(slice(None))
 
 
 def _column_number(address: str) -> int:

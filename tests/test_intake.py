@@ -1,6 +1,7 @@
 """Delivered files and the merges that use them. All files here are made up for the tests."""
 
 import io
+import tracemalloc
 import zipfile
 from datetime import datetime
 
@@ -10,6 +11,7 @@ import pytest
 from staffgauge.domain import PROFESSIONS
 from staffgauge.plans import features, importing, intake
 from staffgauge.plans.features_sql import STAFF_NUMBERS, WORKLOAD_TOTALS, YEARLY_TOTALS
+from staffgauge.sources import workbooks
 from staffgauge.sources.datasets import write_csv
 from staffgauge.sources.deliveries import intake_log, open_files
 from staffgauge.sources.tables import read_table
@@ -138,13 +140,28 @@ def test_workbooks_in_a_folder(spark, tmp_path):
 
 
 def test_no_damage_to_a_workbook_raises_another_error():
-    intact = first_sheet(POPULATION)
+    intact = list(first_sheet(POPULATION))
     for place in range(len(POPULATION)):
         damaged = POPULATION[:place] + bytes([POPULATION[place] ^ 0xFF]) + POPULATION[place + 1 :]
         try:
-            assert first_sheet(damaged) == intact
+            rows = first_sheet(damaged)
         except UnreadableWorkbook:
             continue
+        assert list(rows) == intact
+
+
+def test_a_long_sheet_is_streamed_and_one_damaged_at_its_end_gives_no_row(monkeypatch):
+    monkeypatch.setattr(workbooks, "MAX_HELD_ROWS", 100)
+    rows = "".join(f"<row>{texts(number, 'x' * 200)}</row>" for number in range(1, 20_001))
+    payload = workbook(rows)
+    tracemalloc.start()
+    matching = sum(cells[1] == str(number) for number, cells in first_sheet(payload))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert matching == 20_000 and peak < len(rows) / 4
+    for damage in ("<row>", '<row><c t="s"><v>9</v></c></row>', '<row r="7"/>'):
+        with pytest.raises(UnreadableWorkbook):
+            first_sheet(workbook(rows + damage))
 
 
 def test_every_delivery_is_logged(spark, tmp_path):
