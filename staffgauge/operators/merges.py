@@ -5,11 +5,14 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from staffgauge.domain import KEYS, PROFESSIONS, STAFF_MEASURES
+from staffgauge.domain import KEYS, MATCH_KEYS, PROFESSIONS, STAFF_MEASURES
 from staffgauge.functions.expressions import named, record, stacked, with_columns
 from staffgauge.operators.features import staff_by_profession
+from staffgauge.operators.joins import lookup_side
 from staffgauge.operators.totals import WORK_AMOUNTS, work_totals
+from staffgauge.sources.ledger import FileLedger
 from staffgauge.sources.stored_table import StoredTable
+from staffgauge.storage import NewPaths
 
 log = logging.getLogger(__name__)
 
@@ -18,6 +21,8 @@ ROW_KEYS = ["profession", *KEYS]
 # Of two records for one district and profession, the one that is greater in these wins.
 _PRECEDENCE = ("received_at", "delivery_id", "record_no")
 
+_NOTHING_MERGED = {"until": str(datetime.min), "bookings": 0}
+
 
 def register_rows(staff: DataFrame) -> DataFrame:
     """The register as it is stored before any delivery has been applied."""
@@ -61,40 +66,104 @@ def staff_corrections(register: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def merge_workload(table: StoredTable, workload: DataFrame, until: datetime | None = None) -> None:
-    """Add the bookings that arrived since the last merge and before ``until``, by default all.
+def add_deliveries(table: StoredTable, records: DataFrame) -> None:
+    """Store the ``records`` of those deliveries that the table doesn't hold yet."""
+    held = lookup_side(table.read(if_missing=records.schema).select("delivery_id").distinct())
+    table.write(records.join(held, "delivery_id", "left_anti"))
+
+
+def updated_population(population: DataFrame, records: DataFrame) -> DataFrame:
+    """The raw counts followed by the delivered ones, which compete with them like any revision."""
+    return population.union(records.select(population.columns))
+
 
-    How far the table has come, and how many bookings lay before that time, is stored together with
-    its rows. If more lie there now, some were filed late. Times can't tell which, so this one merge
-    totals the history again. If there are fewer, the totals can't be trusted and it refuses.
+def updated_farmland(farmland: DataFrame, records: DataFrame) -> DataFrame:
+    """The raw rows followed by the delivered ``records``, with every outdated cell set to null.
+
+    A file replaces all earlier cells of its districts in the years of its ``header``. Only the last
+    such file matters, so the order and batching of deliveries don't. Years that the raw table
+    lacks are left out, as they would lower the means of all other districts.
     """
-    manifest = table.manifest()
-    notes = manifest["notes"] if manifest else {"until": str(datetime.min), "bookings": 0}
-    since = datetime.fromisoformat(notes["until"])
-    number = manifest["number"] + 1 if manifest else 0
-
-    arrived = workload.where(_before(max(since, until))) if until else workload
-    figures = named(old=f"count_if({_before(since)})", now="count(*)", newest="max(received_at)")
-    old, now, newest = arrived.agg(*figures).first()
-    if old < notes["bookings"]:
+    years = [column for column in farmland.columns if column not in KEYS]
+    filed = with_columns(records, file="struct(received_at, delivery_id)")
+    last = {f"last_{y}": f"max(if(array_contains(header, '{y}'), file, NULL))" for y in years}
+    latest = lookup_side(filed.groupBy(MATCH_KEYS).agg(*named(records="count(*)", **last)))
+    rows = farmland.unionByName(filed.select(*farmland.columns, "file"), allowMissingColumns=True)
+    current = {year: f"if(file <=> last_{year}, {year}, NULL)" for year in years}
+    return rows.join(latest, MATCH_KEYS, "left").select(*KEYS, *named(**current))
+
+
+def merge_workload(table: StoredTable, data_dir: str, until: datetime | None = None) -> None:
+    """Add the bookings that the table lacks and that arrived before ``until``, by default all.
+
+    A ledger of the workload's files is stored together with the totals. Only the files that it
+    lacks are read, and those that an earlier ``until`` left half merged. A new file counts whole,
+    however old its bookings are.
+
+    Files that were rewritten, as by a compaction, are new too but bring merged bookings again. If
+    they bring just as many as are missing, those are passed over. If they bring more, times can't
+    tell which are new, so this one merge totals the history again. If fewer, it refuses.
+    """
+    manifest = table.manifest() or {"number": -1, "notes": _NOTHING_MERGED}
+    notes, number = manifest["notes"], manifest["number"] + 1
+    since, name = datetime.fromisoformat(notes["until"]), notes.get("ledger")
+    ledger = FileLedger(table.spark, data_dir, "workload", name and f"{table.path}/{name}")
+    has_arrived = _before(max(since, until)) if until else "true"
+
+    files, accounted = ledger.unsettled(since), ledger.accounted_rows()
+    counts = _count_bookings(ledger.read(files), since, has_arrived) if files else {}
+    new = [entry for entry in files if entry.taken is None]
+    missing = notes["bookings"] - accounted
+    brought = sum(counts[entry.file]["old"] for entry in new if entry.file in counts)
+    if brought < missing:
         raise ValueError(f"Bookings from before {since} have been merged but are gone")
-    if manifest and now == notes["bookings"]:
+    entries = [{**entry.asDict(), "taken": 0, **counts.get(entry.file, {})} for entry in files]
+    taken = sum(now["taken"] - (before.taken or 0) for before, now in zip(files, entries))
+    has_news = taken > missing or number == 0
+    if not (has_news or new):
         return
 
-    is_recount = old > notes["bookings"]
-    totals = work_totals(arrived if is_recount else arrived.where(f"NOT {_before(since)}"))
+    if is_recount := 0 < missing < brought:
+        log.warning("%d late bookings lie in rewritten files; totalling again", brought - missing)
+        bookings = ledger.read(ledger.unsettled(datetime.min))
+    else:
+        bookings = ledger.read(files).where(f"NOT {_before(since)}")
+        if brought > missing:
+            bookings = bookings.union(ledger.read(new).where(_before(since)))
+    rows = _changed_totals(table, work_totals(bookings.where(has_arrived)), is_recount)
+
+    newest = (own["newest"] + timedelta(microseconds=1) for own in counts.values())
+    next_ledger = NewPaths(table.spark).make(f"{table.path}/ledger-{number:010d}")
+    ledger.write(next_ledger, since, entries)
+    notes = {
+        "until": str(max([since, until] if until else [since, *newest])),
+        "bookings": accounted + taken,
+        "ledger": next_ledger.rpartition("/")[2],
+        "merge_no": number if has_news else _last_merge(manifest),
+    }
+    table.write(with_columns(rows, merge_no=f"{number}L"), number, notes)
+
+
+def _count_bookings(bookings: DataFrame, since: datetime, has_arrived: str) -> dict[str, dict]:
+    counts = {"old": f"count_if({_before(since)})", "taken": f"count_if({has_arrived})"}
+    figures = named(**counts, newest="max(received_at)")
+    return {row.file: row.asDict() for row in bookings.groupBy("file").agg(*figures).collect()}
+
+
+def _changed_totals(table: StoredTable, totals: DataFrame, is_recount: bool) -> DataFrame:
     amounts = f"struct({', '.join(WORK_AMOUNTS)})"
-    stored = (table.read() if manifest else totals.limit(0)).select(*ROW_KEYS, *named(was=amounts))
+    stored = table.read(if_missing=totals.schema).select(*ROW_KEYS, *named(was=amounts))
     rows = totals.join(stored, ROW_KEYS, "left")
     if is_recount:
-        log.warning("%d bookings were filed late; totalling again", old - notes["bookings"])
         rows = rows.where(f"was IS DISTINCT FROM {amounts}")
     else:
         rows = with_columns(rows, **{name: f"{name} + nvl(was.{name}, 0)" for name in WORK_AMOUNTS})
-    trace = named(previous_count="was.work_count", merge_no=f"{number}L")
-    reached = max(since, until or (newest + timedelta(microseconds=1) if newest else since))
-    notes = {"until": str(reached), "bookings": now}
-    table.write(rows.select(*ROW_KEYS, *WORK_AMOUNTS, *trace), number, notes)
+    return rows.select(*ROW_KEYS, *WORK_AMOUNTS, *named(previous_count="was.work_count"))
+
+
+def _last_merge(manifest: dict) -> int:
+    """The last batch that brought bookings. Later ones only noted rewritten files."""
+    return manifest["notes"].get("merge_no", manifest["number"])
 
 
 def _before(time: datetime) -> str:
@@ -103,7 +172,7 @@ def _before(time: datetime) -> str:
 
 def merged_workload(table: StoredTable) -> DataFrame:
     """The stored totals, each with its count before the last merge and what that merge did."""
-    touched = f"merge_no = {table.manifest()['number']}"
+    touched = f"merge_no = {_last_merge(table.manifest())}"
     return table.read().select(
         *ROW_KEYS,
         *WORK_AMOUNTS,

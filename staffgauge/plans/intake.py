@@ -29,14 +29,14 @@ def read_staff_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """Delivered staff files of mixed charsets and layouts as one typed table."""
-    return accepted_records(_opened(spark, data_dir, "staff", output_dir, folder), "staff")
+    return accepted_records(open_topic(spark, "staff", data_dir, output_dir, folder), "staff")
 
 
 def read_population_workbooks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """The first sheet of every delivered population workbook as one typed table."""
-    opened = _opened(spark, data_dir, "population", output_dir, folder)
+    opened = open_topic(spark, "population", data_dir, output_dir, folder)
     return accepted_records(opened, "population").withColumnRenamed("record_no", "sheet_row")
 
 
@@ -44,7 +44,7 @@ def read_farmland_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """Farmland per delivery and district, over whichever years each delivered file has."""
-    opened = _opened(spark, data_dir, "farmland", output_dir, folder)
+    opened = open_topic(spark, "farmland", data_dir, output_dir, folder)
     return delivered_year_totals(accepted_records(opened, "farmland", "header"))
 
 
@@ -64,7 +64,7 @@ def merge_staff_deliveries(
         register.write(merges.register_rows(read_table(spark, data_dir, "staff")), number=0)
 
     _, opened = side_by_side(
-        spark, [store_register, lambda: _opened(spark, data_dir, "staff", output_dir, folder)]
+        spark, [store_register, lambda: open_topic(spark, "staff", data_dir, output_dir, folder)]
     )
     records = accepted_records(opened, "staff", "received_at", "header")
     register.write(merges.staff_corrections(register.read(), records))
@@ -80,19 +80,23 @@ def refresh_workload_totals(
     """Add newly arrived bookings to the stored totals, without totalling the history again.
 
     The first run stores the totals of what arrived before ``first_load_until`` and goes on from
-    there. ``previous_count`` and ``outcome`` show what the last merge did to each row.
+    there. Later runs read only the files that have been added. ``previous_count`` and ``outcome``
+    show what the last merge did to each row.
     """
     folder = output_folder(spark, output_dir, "workload")
     table = StoredTable(spark, f"{folder}/workload_totals", merges.ROW_KEYS)
-    workload = read_table(spark, data_dir, "workload")
     if table.manifest() is None:
-        merges.merge_workload(table, workload, until=datetime.fromisoformat(first_load_until))
-    merges.merge_workload(table, workload)
+        merges.merge_workload(table, data_dir, until=datetime.fromisoformat(first_load_until))
+    merges.merge_workload(table, data_dir)
     return merges.merged_workload(table)
 
 
-def _opened(
-    spark: SparkSession, data_dir: str, topic: str, output_dir: str | None, folder: str | None
+def open_topic(
+    spark: SparkSession,
+    topic: str,
+    data_dir: str,
+    output_dir: str | None,
+    folder: str | None = None,
 ) -> DataFrame:
     """Open the topic's files once, and quarantine what cannot be loaded."""
     if folder:

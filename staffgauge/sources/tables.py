@@ -91,8 +91,8 @@ class SchemaError(ValueError):
     """A table lacks a required column or stores one under an unusable type."""
 
 
-def conform(stored: DataFrame, table: str) -> DataFrame:
-    """Check ``stored`` against the schema of ``table`` and select the declared columns."""
+def conform(stored: DataFrame, table: str, *also: str) -> DataFrame:
+    """Check ``stored`` against the schema of ``table``, and select its columns and ``also``."""
     types = dict(stored.dtypes)
     selected, problems = [], []
     for column, declared in SCHEMAS[table].items():
@@ -107,7 +107,7 @@ def conform(stored: DataFrame, table: str) -> DataFrame:
             problems.append(f"stores {column} as {types[column]} instead of {declared}")
     if problems:
         raise SchemaError(f"Table {table} {' and '.join(problems)}")
-    return stored.selectExpr(*selected)
+    return stored.selectExpr(*selected, *also)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
