@@ -27,12 +27,13 @@ from staffgauge.plans import (
     results,
     studies,
     training,
+    updates,
 )
 from staffgauge.session import start_session
 from staffgauge.streaming import answers, arrivals, monitoring, totals
 
 _BUILDING = (importing, features, intake, preparation, augmentation, training, studies, end_to_end)
-_REPORTING = (release, reports, estimates, results)
+_REPORTING = (release, updates, reports, estimates, results)
 _STREAMING = (totals, arrivals, monitoring, answers)
 STAFFING = _BUILDING + _REPORTING + _STREAMING
 
@@ -42,7 +43,8 @@ _OPTION_HELP = {
     "analysis_dir": "read the analysis tables published here instead of the raw tables",
     "model_dir": "the folder of the saved models",
     "models": "the model names whose result files count",
-    "shards": "parts that the rows are trained in; about one per 250,000 rows",
+    "shards": "the fewest parts that each data set is trained in, one per task",
+    "shard_rows": "train rows per part, beyond which there are more parts",
     **dict.fromkeys(("profession", "professions"), ", ".join(PROFESSIONS)),
     **dict.fromkeys(("family", "families"), ", ".join(FAMILIES)),
     "status": ", ".join(STATUSES.values()),
@@ -115,7 +117,8 @@ def _options(target: Callable) -> Iterator[inspect.Parameter]:
     """The parameters of a job, with the fields of a settings class in place of that class."""
     for parameter in _parameters(target):
         if dataclasses.is_dataclass(parameter.annotation):
-            yield from _options(parameter.annotation)
+            for option in _options(parameter.annotation):
+                yield option.replace(default=getattr(parameter.default, option.name))
         else:
             yield parameter
 

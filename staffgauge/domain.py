@@ -75,6 +75,17 @@ COMMON_FEATURES = tuple(f for f in FEATURES if not f.startswith(("production_",
 # Features that are 0 where a district has no staff, and so give its headcount away.
 TELLTALE_FEATURES = ("staff_age", "staff_efficiency")
 
+# The groups by which a norm is explained. The earlier one wins a tie.
+FEATURE_GROUPS = (
+    *("geography", "population", "livestock", "farmland"),
+    *("production", "inspections", "work", "staff"),
+)
+
+
+def group_of(feature: str) -> str:
+    """The group that a feature's name starts with. Area and central flag are the geography."""
+    return next((group for group in FEATURE_GROUPS if feature.startswith(group)), "geography")
+
 
 def _features_without(*prefixes: str) -> tuple[str, ...]:
     return tuple(feature for feature in FEATURES if not feature.startswith(prefixes))

@@ -148,6 +148,17 @@ def inputs_from_raw(
     return _target_and_features(_by_profession(districts, professions), professions, also)
 
 
+def inputs_from_numbers(tables: Tables, numbers: DataFrame) -> DataFrame:
+    """As :func:`inputs_from_raw`, with rows like :func:`staff_by_profession` for the register."""
+    sides = [*_measures(tables, ALL_PROFESSIONS), largest_geography(tables["district_areas"])]
+    own_work = {
+        name: choose("profession", {p: f"{p}_{name}" for p in PROFESSIONS})
+        for name in totals.WORK_AMOUNTS
+    }
+    rows = with_columns(attach(numbers, sides), **own_work)
+    return _target_and_features(_with_ratios(rows, DISTRICT_RATIOS | WORK_RATIOS), PROFESSIONS, ())
+
+
 def inputs_from_table(features: DataFrame) -> DataFrame:
     """As :func:`inputs_from_raw`, from a stored feature table. Non-finite cells are missing."""
     doubles = {column: finite(column) for column, kind in features.dtypes if kind == "double"}

@@ -1,4 +1,4 @@
-"""Putting saved models to use: inspecting errors, releasing the best, rating other registers.
+"""Putting saved models to use: inspecting, explaining and releasing them, rating other registers.
 
 Each job takes its models from ``model_dir`` and then fits nothing. Without that folder it first
 fits and saves them under ``models`` in its output.
@@ -13,6 +13,7 @@ from staffgauge.domain import ALL_PROFESSIONS, KEYS, MATCH_KEYS, NAMES
 from staffgauge.functions.expressions import named, one_of
 from staffgauge.functions.metrics import headcount_metrics
 from staffgauge.functions.ratings import assessment, relative_status, status_counts
+from staffgauge.models.explanations import group_effects, ranked_groups
 from staffgauge.models.fitting import Run, TrainSettings
 from staffgauge.models.norm_model import DEFAULT_FAMILY, FAMILIES, NormModel
 from staffgauge.models.scoring import score, score_inputs
@@ -30,8 +31,8 @@ from staffgauge.plans.training import (
     GRID_FAMILIES,
     evaluate_models,
     fit_and_save,
-    fit_linear_norms,
     load_models,
+    saved_or_linear_models,
 )
 from staffgauge.sources.datasets import write_csv, write_parquet
 from staffgauge.sources.tables import read_sources
@@ -129,6 +130,27 @@ def evaluation_residuals(
     return districts
 
 
+def explain_norms(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    family: str = "ridge",
+) -> DataFrame:
+    """How far each group of features raises or lowers every district's estimate.
+
+    Writes those rows as ``explained``, and each profession's groups by their mean absolute effect
+    as ``group_ranking``. Without ``model_dir`` the models are the linear norms.
+    """
+    folder = output_folder(spark, output_dir, "explanations")
+    models = saved_or_linear_models(spark, data_dir, folder, model_dir, family)
+    inputs = inputs_from_raw(read_sources(spark, data_dir), [model.run.dataset for model in models])
+    explained = materialize(group_effects(inputs, models))
+    write_parquet(explained, f"{folder}/explained", folder_per="profession")
+    write_csv(ranked_groups(explained), f"{folder}/group_ranking")
+    return explained
+
+
 def score_imported_districts(
     spark: SparkSession,
     data_dir: str,
@@ -144,10 +166,7 @@ def score_imported_districts(
     ``model_dir`` the models are the linear norms.
     """
     output_dir = output_folder(spark, output_dir, "imported")
-    if model_dir:
-        models = load_models(spark, model_dir, ALL_PROFESSIONS, [family])
-    else:
-        _, models = fit_linear_norms(spark, data_dir, f"{output_dir}/models")
+    models = saved_or_linear_models(spark, data_dir, output_dir, model_dir, family)
     imported = f"{output_dir}/tables"
     import_tables(spark, data_dir, imported, folder)
     build_feature_tables(spark, imported, f"{output_dir}/features")
