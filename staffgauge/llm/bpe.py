@@ -27,7 +27,7 @@ SHORT_WORD = 128
 _NO_MERGE = sys.maxsize
 _DECODED_ROWS = 256
 
-type Ranks = dict[tuple[int, int], int]
+Ranks = dict[tuple[int, int], int]
 
 
 def encode_texts(documents: DataFrame, tokenizer_path: str, and_decode: bool = False) -> DataFrame:

@@ -110,7 +110,7 @@ NUMBERED = ("iban", "card", "ssn", "phone")
 # Kinds with so few values that a large corpus holds them all. They are exchanged among themselves.
 EXCHANGED = ("given_name", "birth_date")
 
-type NameLists = Mapping[tuple[str, str], Sequence[str]]
+NameLists = Mapping[tuple[str, str], Sequence[str]]
 
 
 class Mention(NamedTuple):

@@ -29,7 +29,7 @@ _ALIKE = {character: group for group in _GROUPS for character in group}
 # After this many collisions a format counts as full, and the stand-in may be longer.
 ATTEMPTS_PER_LENGTH = 16
 
-type Pick = Callable[[Sequence], object]
+Pick = Callable[[Sequence], object]
 
 
 class Forger:

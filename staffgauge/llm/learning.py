@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from staffgauge.functions.expressions import named
 from staffgauge.storage import read_document, write_document
 
-type Weights = dict[str, np.ndarray]
+Weights = dict[str, np.ndarray]
 
 
 def clean_labels(labels: DataFrame) -> DataFrame:
@@ -19,13 +19,18 @@ def clean_labels(labels: DataFrame) -> DataFrame:
     return usable.groupBy("doc_id").agg(*named(label="int(max(label))"))
 
 
+def with_draws(rows: DataFrame, seed: int) -> DataFrame:
+    """Add the random ``draw`` by which a sample knows each ``doc_id``."""
+    return rows.withColumn("draw", F.expr(f"xxhash64({seed}L, doc_id)"))
+
+
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int, seed: int) -> DataFrame:
     """The ``text`` and ``label`` of at most ``max_rows`` documents, and a random ``draw`` for each.
 
     The choice and the draws depend on the seed and the ids, not on how the rows are partitioned.
     """
     present = clean_labels(labels).join(documents.select("doc_id"), "doc_id", "left_semi")
-    drawn = present.selectExpr("*", f"xxhash64({seed}L, doc_id) AS draw")
+    drawn = with_draws(present, seed)
     chosen = F.broadcast(drawn.orderBy("draw", "doc_id").limit(max_rows))
     texts = documents.select("doc_id", "text").join(chosen, "doc_id")
     return texts.groupBy("draw", "label").agg(*named(text="coalesce(max(text), '')"))

@@ -45,7 +45,7 @@ _HAS_DIRECTION = (
 )
 
 # Rows of probes, rows of targets, and a matrix that marks pairs of them.
-type Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
