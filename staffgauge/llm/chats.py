@@ -8,8 +8,8 @@ with those that have none last, then by role, then by a hash; the numbers themse
 between chats. A null role is ``unknown`` and a null text is empty. Repeated rows count once,
 and rows without a ``conv_id`` belong to no conversation and are left out.
 
-Snapshots are told by hashes alone, and the texts of a conversation are shuffled once. Only one that
-is too long for a single row is shared out over tasks, which takes a second shuffle of its texts.
+Snapshots are told by hashes alone, and the texts of a conversation are shuffled once. The hashes of
+a long one are shared out over tasks. Cutting it into parts takes a second shuffle of its texts.
 """
 
 from dataclasses import dataclass
@@ -17,13 +17,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staffgauge.functions.expressions import literal, named, position_in, record, with_columns
+from staffgauge.functions.expressions import (
+    literal,
+    named,
+    position_in,
+    record,
+    running,
+    with_columns,
+)
 from staffgauge.llm.frames import join_side
-from staffgauge.llm.spans import running
 from staffgauge.storage import materialize
 
 ROLES = ("system", "user", "assistant")
 
+# A conversation of more rows than this is hashed by several tasks. That doesn't affect the result.
+_ROWS_OF_ONE_TASK = 1024
+
 # What both orders and identifies the turn ``said`` within its conversation.
 _PLACE = record(
     is_unnumbered="said.turn IS NULL",
@@ -49,29 +58,35 @@ class Template:
 
 
 def format_chats(
-    log: DataFrame, template: Template = Template(), part_turns: int = 1024
+    log: DataFrame, template: Template = Template(), part_turns: int | None = None
 ) -> DataFrame:
     """Render every conversation whose turns aren't the beginning of a longer one.
 
     Of equal conversations the smallest ``conv_id`` stays, and ``n_copies`` counts them. The other
     columns are ``part``, ``n_turns``, ``text`` and ``learned_spans``, the offsets in code points of
-    what the loss should cover. A conversation of more than ``part_turns`` turns goes on in further
-    rows, numbered from 0 in ``part``, so that no row and no task has to hold an endless one.
-    Template marks within a turn are broken by a space, so that nobody can forge a turn.
+    what the loss should cover. Template marks within a turn are broken by a space, so that nobody
+    can forge a turn. Other columns of the log are ignored, and an empty log gives no rows.
+
+    A conversation is one row, however long it or its texts are. Only if ``part_turns`` is given
+    does it go on in a further row after so many turns, numbered from 0 in ``part``.
     """
-    if part_turns < 1:
+    if part_turns is not None and part_turns < 1:
         raise ValueError("A part must hold at least one turn")
-    short, long = _by_length(_clean_turns(log), part_turns)
+    turns = _clean_turns(log)
+    short, long = _by_length(turns, part_turns or _ROWS_OF_ONE_TASK)
     long_prefixes = materialize(_sliced_prefix_hashes(long))
     prefixes = materialize(_prefix_hashes(short)).unionByName(long_prefixes)
     kept = join_side(_maximal_conversations(prefixes))
+    undivided = short if part_turns else turns
+    whole = _gather(with_columns(undivided.join(kept, "conv_id"), part="0L"), template)
+    if not part_turns:
+        return _render(whole, template)
 
     part = f"(depth - 1) DIV {part_turns} AS part"
     kept_places = long_prefixes.selectExpr("conv_id", "place", part).join(kept, "conv_id")
     divided = with_columns(long, place=_PLACE).join(kept_places, ["conv_id", "place"])
-    whole = with_columns(short.join(kept, "conv_id"), part="0L")
     # Gathered before the union, whole conversations stay where their join has put them.
-    return _render(_gather(whole, template).union(_gather(divided, template)), template)
+    return _render(whole.union(_gather(divided, template)), template)
 
 
 def _clean_turns(log: DataFrame) -> DataFrame:

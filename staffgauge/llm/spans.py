@@ -1,19 +1,10 @@
 """SQL expressions over spans of a text. Offsets count code points from 0; ends are exclusive."""
 
-from staffgauge.functions.expressions import let, literal, record
+from staffgauge.functions.expressions import let, literal, record, running
 
 SPANS = "ARRAY<STRUCT<start: INT, end: INT, value: STRING>>"
 
 
-def running(values: str, combine: str = "{} + {}") -> str:
-    """The running totals of an array, by doubling, so that long arrays cost no quadratic time."""
-    reach = "shiftleft(1, step)"
-    total = f"if(at < {reach}, own, {combine.format('own', f'totals[at - {reach}]')})"
-    steps = "sequence(0, int(log2(greatest(size(terms), 1))))"
-    double = f"(totals, step) -> transform(totals, (own, at) -> {total})"
-    return let("terms", values, f"aggregate({steps}, terms, {double})")
-
-
 def match_spans(text: str, pattern: str, group: int = 0) -> str:
     """The leftmost matches that don't overlap, as ``SPANS`` of a ``group`` that ends the match."""
     pattern = literal(pattern)
@@ -37,7 +28,7 @@ def replace_spans(text: str, spans: str, replacement: str) -> str:
     before = "if(n = 0, 0, reached[n - 1])"
     kept = f"concat({between(before, 'span.start')}, {literal(replacement)})"
     pieces = f"transform({spans}, (span, n) -> if(span.start < {before}, '', {kept}))"
-    rest = between("element_at(reached, -1)", f"length({text})")
+    rest = between("element_at(reached, -1)", "length(wide) DIV 4")
     reached = running(f"transform({spans}, span -> span.end)", "greatest({}, {})")
     joined = let("reached", reached, f"concat(array_join({pieces}, ''), {rest})")
     return f"if(size({spans}) > 0, {let('wide', f"encode({text}, 'UTF-32')", joined)}, {text})"

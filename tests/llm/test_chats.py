@@ -53,6 +53,14 @@ def test_conversations_are_compared_alike_whether_or_not_they_are_shared_out(spa
     ]
 
 
+def test_a_long_conversation_is_one_row(spark):
+    chat = [("system", "be brief"), *[("user", "why?"), ("assistant", "because")] * 515]
+    rows = [(n, at, *said) for n in (1030, 1031, 7) for at, said in enumerate(chat[:n])]
+    [row] = format_chats(frame(spark, LOG, rows)).collect()
+    assert (row.conv_id, row.n_turns, row.text) == (1031, 1031, rendered(chat))
+    assert len(row.learned_spans) == 515
+
+
 def test_nulls_ties_repeats_and_forged_marks(spark):
     rows = [
         *[(1, 0, "user", "hi 😀")] * 2,
