@@ -1,44 +1,21 @@
 """Finding personal data in texts: addresses, numbers, birth dates and the names of people."""
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from datetime import date, datetime
+from itertools import chain, starmap
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Common given names by script and gender. A name's surrogate comes from the same list.
-GIVEN_NAMES = {
-    ("latin", "female"): """
-        Alice Anna Ayşe Barbara Camille Carmen Charlotte Claire Elif Elizabeth Emily Emma Fatma
-        Hannah Isabel Jane Jennifer Jessica Julia Laura Linda Lucía Maria Marie Mary Monika Olivia
-        Patricia Sabine Sarah Sophie Susan Ursula Zeynep
-    """.split(),
-    ("latin", "male"): """
-        Ahmet Andreas Antonio Carlos Charles Daniel David François George Hans Jacques James Javier
-        John José Joseph Juan Jürgen Klaus Louis Manuel Mehmet Michael Miguel Mustafa Paul Peter
-        Pierre Richard Robert Stefan Thomas William Wolfgang
-    """.split(),
-    ("cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Татьяна".split(),
-    ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Сергей".split(),
-    ("greek", "female"): "Αικατερίνη Βασιλική Γεωργία Ελένη Μαρία Σοφία".split(),
-    ("greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Χρήστος".split(),
-}
-
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
-
-# Endings of Russian and Greek family names that show gender. A surrogate keeps them.
-_GENDERED_ENDING = re.compile("(?<=..)(?:[оеё]ва?|ина?|ск(?:ий|ая)|ος|ου|ης|ας|η|α)$")
+from staffgauge.llm.names import CAPITAL, NAME, SMALL, NameFinder, NameLists, NamePart, fold
 
 # Latin, Greek and Cyrillic. Scripts written without spaces would run into an address.
 _LETTER = "A-Za-zÀ-ÖØ-öø-ɏΆ-ҁ"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTETS = r"[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4})"
 _START, _END = r"(?<![0-9A-Za-z])(?<!\d[.-])", r"(?![0-9A-Za-z]|[.-]\d)"
-_CAPITAL = f"[{''.join(letter for letter in map(chr, range(0x530)) if letter.isupper())}]"
-_SMALL = f"[{''.join(letter for letter in map(chr, range(0x530)) if letter.islower())}]"
-_NAME = rf"(?:O'|Ma?c(?={_CAPITAL}))?{_CAPITAL}{_SMALL}{{1,30}}(?:-{_CAPITAL}{_SMALL}{{1,30}})?\b"
 
 # Words for a street: after its name, joined to its name, and before its name.
 _STREET_AFTER = "Street|St|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane"
@@ -46,7 +23,7 @@ _STREET_JOINED = r"straße|strasse|str\.|gasse|allee"
 _STREET_BEFORE = "[Rr]ue|[Aa]venue|[Bb]oulevard|[Cc]alle|[Aa]venida"
 _ARTICLES = "(?: (?:de|del|des|du|la|las|los)){0,2}"
 _HOUSE = r"[1-9]\d{0,4}[A-Za-z]?"
-_STREET_NAME = rf"(?: {_NAME}){{1,3}}"
+_STREET_NAME = rf"(?: {NAME}){{1,3}}"
 
 # The part of a street address that says nothing about the place. A surrogate keeps it.
 STREET_WORDS = re.compile(
@@ -60,7 +37,7 @@ _BORN = (
 )
 
 # For each kind, in order of precedence: a quick test that a text may hold one, and the pattern.
-# The group is the part that gets replaced; a country code stays.
+# The group is the part that gets replaced; a country code or a leading zero stays.
 PATTERNS = {
     "email": (
         "@",
@@ -86,9 +63,10 @@ PATTERNS = {
         rf"({_HEXTETS}{{7}}|{_HEXTETS}{{0,5}}::{_HEXTETS}{{0,5}})(?!:?\w)",
     ),
     "phone": (
-        r"\+\d|\d{3}[ .-]\d{4}",
+        r"\+\d|\d{3}[ .-]\d{4}|0\d+\)?[ /-]\d{3}|0\d \d\d \d\d",
         rf"(?a){_START}(?:(?:\+?1[ .-]?)?((?:\(\d{{3}}\) ?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}})"
-        rf"|\+(?:[17]|\d\d)[ .-]?(\(?\d(?:\)?[ .-]?\d){{6,11}})){_END}",
+        rf"|\+(?:[17]|\d\d)[ .-]?(\(?\d(?:\)?[ .-]?\d){{6,11}})"
+        rf"|\(?0([1-9]\d{{1,3}}\)?[ /-]\d{{3,4}} ?\d{{3,5}}|[1-9](?: \d\d){{4}})){_END}",
     ),
     "street": (
         rf"\d[A-Za-z]?,? (?:\S+ ){{0,3}}(?:{_STREET_AFTER}|{_STREET_BEFORE})"
@@ -96,7 +74,7 @@ PATTERNS = {
         rf"{_START}\b({_HOUSE}{_STREET_NAME} (?:{_STREET_AFTER})"
         rf"|{_HOUSE},? (?:{_STREET_BEFORE}){_ARTICLES}{_STREET_NAME}"
         rf"|(?:{_STREET_BEFORE}){_ARTICLES}{_STREET_NAME},? {_HOUSE}"
-        rf"|{_CAPITAL}{_SMALL}{{2,30}}(?:{_STREET_JOINED}) {_HOUSE})\b{_END}",
+        rf"|{CAPITAL}{SMALL}{{2,30}}(?:{_STREET_JOINED}) {_HOUSE})\b{_END}",
     ),
     "birth_date": (
         rf"{_BORN}\d",
@@ -108,9 +86,7 @@ PATTERNS = {
 NUMBERED = ("iban", "card", "ssn", "phone")
 
 # Kinds with so few values that a large corpus holds them all. They are exchanged among themselves.
-EXCHANGED = ("given_name", "birth_date")
-
-NameLists = Mapping[tuple[str, str], Sequence[str]]
+EXCHANGED = ("initial", "birth_date")
 
 
 class Mention(NamedTuple):
@@ -142,40 +118,44 @@ def _parse_date(written: str) -> date | None:
 
 
 class Detector:
-    """Finds mentions by pattern, and names by a known given name or a title in front of them.
+    """Finds mentions by pattern, and names as :mod:`~staffgauge.llm.names` describes.
 
     Once a text has introduced a person, each part of the name is also found where it stands alone.
     """
 
     def __init__(self, given_names: NameLists):
-        self._given = {name for names in given_names.values() for name in names}
-        given = "|".join(map(re.escape, sorted(self._given))) or "$^"
-        title = rf"(?:{'|'.join(TITLES)})\.?"
+        self._names = NameFinder(given_names)
         self._hints = {kind: hint for kind, (hint, _) in PATTERNS.items()}
-        self._hints["name"] = f"(?:{given}|{title}) [^ -@a-z]"
+        self._hints["name"] = self._names.hint
         self._patterns = {kind: re.compile(pattern) for kind, (_, pattern) in PATTERNS.items()}
-        titled = rf"(?:{title} ){{1,3}}({_NAME}(?: {_NAME})?)"
-        self._person = re.compile(rf"\b(?:{titled}|((?:(?:{given}) ){{1,3}}{_NAME}))")
-        self._capitalized = re.compile(rf"\b{_NAME}")
 
-    def mentions(self, texts: pa.Array) -> dict[int, list[Mention]]:
-        """The mentions in a chunk of texts by row, in order and without overlaps."""
+    def hinted(self, texts: pa.Array) -> Iterator[tuple[int, str, list[str]]]:
+        """The rows of a chunk that may hold personal data, with their texts and likely kinds."""
         kinds: dict[int, list[str]] = {}
         for kind, hint in self._hints.items():
             hinted = pc.match_substring_regex(texts.view(pa.string()), hint)
             for row in pc.indices_nonzero(hinted).to_pylist():
                 kinds.setdefault(row, []).append(kind)
-        decoded = {row: texts[row].as_py().decode(errors="replace") for row in kinds}
-        found = {row: self._search(text, kinds[row]) for row, text in decoded.items()}
-        return {row: mentions for row, mentions in found.items() if mentions}
-
-    def _search(self, text: str, kinds: list[str]) -> list[Mention]:
+        return ((row, texts[row].as_py().decode(errors="replace"), kinds[row]) for row in kinds)
+
+    def entities(self, text: str, kinds: list[str]) -> set[NamePart]:
+        """What a text mentions that could collide, and the words of its possible names."""
+        parts = self._names.parts(text) if "name" in kinds else []
+        roles = {part.value: part.kind for part in parts}
+        mentions = [one for one in self.mentions(text, kinds, roles) if one.kind not in EXCHANGED]
+        named = {one.value for one in mentions if one.kind not in PATTERNS}
+        others = (NamePart(one.kind, one.value) for one in mentions if one.kind in PATTERNS)
+        return {*others, *(part for part in parts if part.value in named)}
+
+    def mentions(self, text: str, kinds: list[str], roles: Mapping[str, str]) -> list[Mention]:
+        """The mentions in order and without overlaps. ``roles`` has the kind of each name word."""
+        by_pattern = (self._matches(text, kind) for kind in kinds if kind in PATTERNS)
+        names = starmap(Mention, self._names.places(text, roles)) if roles else ()
         taken, found = bytearray(len(text)), []
-        for kind in kinds:
-            for mention in self._names(text) if kind == "name" else self._matches(text, kind):
-                if not any(taken[mention.start : mention.end]):
-                    taken[mention.start : mention.end] = b"\1" * (mention.end - mention.start)
-                    found.append(mention)
+        for mention in chain(*by_pattern, names):
+            if not any(taken[mention.start : mention.end]):
+                taken[mention.start : mention.end] = b"\1" * (mention.end - mention.start)
+                found.append(mention)
         return sorted(found)
 
     def _matches(self, text: str, kind: str) -> Iterator[Mention]:
@@ -187,18 +167,3 @@ class Detector:
                 value = _parse_date(value)
             if value and (kind != "iban" or iban_remainder(value) == 1):
                 yield Mention(*match.span(match.lastindex), kind, str(value))
-
-    def _names(self, text: str) -> Iterator[Mention]:
-        people = (match[match.lastindex] for match in self._person.finditer(text))
-        parts = {part for person in people for part in person.split()} - set(TITLES)
-        for match in self._capitalized.finditer(text) if parts else ():
-            if match[0] in parts and match[0] in self._given:
-                yield Mention(*match.span(), "given_name", match[0])
-            elif match[0] in parts:
-                stem = _GENDERED_ENDING.sub("", match[0])
-                yield Mention(match.start(), match.start() + len(stem), "family_name", fold(stem))
-
-
-def fold(text: str) -> str:
-    """Lower case, with one character for each character."""
-    return "".join(character.lower()[0] for character in text)

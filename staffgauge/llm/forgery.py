@@ -3,13 +3,15 @@
 import hashlib
 import hmac
 import re
+import unicodedata
 from calendar import isleap
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from itertools import count
 from string import digits
 
-from staffgauge.llm.entities import NUMBERED, STREET_WORDS, NameLists, date_format, iban_remainder
+from staffgauge.llm.entities import NUMBERED, STREET_WORDS, date_format, iban_remainder
+from staffgauge.llm.names import CHINESE_FAMILY_NAMES, FAMILY, GIVEN, INITIAL, NameLists, fold
 
 # Characters are replaced within these groups: digits, then each script's vowels and consonants.
 _GROUPS = (
@@ -36,24 +38,31 @@ class Forger:
     """Makes candidates that depend only on the key, the entity and the number of the attempt."""
 
     def __init__(self, key: bytes, given_names: NameLists):
-        self._key, self._next_name, self._next_day = key, {}, {}
-        for names in given_names.values():
-            self._next_name |= self._ring("given_name", set(names))
+        self._key, self._next_day = key, {}
+        self._pools = {sort: sorted(set(map(fold, names))) for sort, names in given_names.items()}
+        self._lists = {name: names for names in self._pools.values() for name in names}
 
-    def candidate(self, kind: str, value: str, attempt: int = 0) -> str:
+    def candidate(self, kind: str, value: str, gender: str | None = None, attempt: int = 0) -> str:
         """A stand-in for the entity, written as its ``value`` is.
 
-        Given names move on by one place in a keyed order of their list, and birth dates in one of
-        the days of their year, so they never collide.
+        A listed given name has the gender of its list, and one of unknown gender gets a neutral
+        name. Birth dates move on by one place in a keyed order of the days of their year, and
+        initials in one of like letters, so they never collide.
         """
-        if kind == "given_name":
-            return self._next_name[value]
+        if kind == INITIAL:
+            return self._ring(kind, {value, *(_ALIKE.get(value) or _neighbours(value))})[value]
         if kind == "birth_date":
             if value not in self._next_day:
                 self._next_day |= self._ring(kind, _days_of(date.fromisoformat(value).year))
             return self._next_day[value]
         pick, extra = self._picker(kind, value, attempt), attempt // ATTEMPTS_PER_LENGTH
         match kind:
+            case "given_name":
+                script = unicodedata.name(value[0]).split()[0].lower()
+                listed = self._lists.get(value) or self._pools.get((script, gender or "neutral"))
+                return _name_like(listed or [value], pick, extra if listed else extra + 1)
+            case "family_name" if value in set(CHINESE_FAMILY_NAMES):
+                return _name_like(CHINESE_FAMILY_NAMES, pick, extra)
             case "email":
                 address, _, top_level = value.rpartition(".")
                 return f"{_scramble('a' * extra + address, pick)}.{top_level}"
@@ -98,10 +107,13 @@ class Forger:
 
 def in_format_of(written: str, kind: str, surrogate: str) -> str:
     """The surrogate with the capitals, spaces and dashes of one mention."""
-    if kind == "given_name":
-        return surrogate
+    if kind in (GIVEN, FAMILY) and written.isupper():
+        return surrogate.upper()
+    if kind == GIVEN:
+        return surrogate.title()
     if kind == "birth_date":
-        return date.fromisoformat(surrogate).strftime(date_format(written))
+        layout = date_format(written).replace("%Y", surrogate[:4])
+        return date.fromisoformat(surrogate).strftime(layout)
     if kind in NUMBERED:
         symbols = iter(surrogate.upper())
         laid_out = "".join([next(symbols) if old.isalnum() else old for old in written])
@@ -110,6 +122,15 @@ def in_format_of(written: str, kind: str, surrogate: str) -> str:
     return "".join(new.upper() if old.isupper() else new for old, new in pairs)
 
 
+def _name_like(names: Sequence[str], pick: Pick, strangeness: int) -> str:
+    """One of the names or, once those are used up, an invented one that ends as one of them."""
+    name = pick(names)
+    if not strangeness:
+        return name
+    ending = len(name) - min(2, len(name) // 2)
+    return _scramble(name[:2] * (strangeness - 1) + name[:ending], pick) + name[ending:]
+
+
 def _days_of(year: int) -> set[str]:
     return {str(date(year, 1, 1) + timedelta(days)) for days in range(365 + isleap(year))}
 

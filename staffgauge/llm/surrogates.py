@@ -2,10 +2,13 @@
 
 An entity has one surrogate wherever and however it is written, which keeps coreference. No two
 entities share one, which keeps them distinct, and no surrogate is a real entity of the corpus.
-Given names and birth dates are exceptions to that last rule: they are exchanged among themselves.
+Initials and birth dates are exceptions to that last rule: they are exchanged among themselves.
 
-Nearly every entity can take its first candidate, which any task can compute from the key. So only
-the few that collided are joined back to the documents, and the texts usually stay in place.
+The corpus is also evidence. A full name that one text shows to be a person's is replaced in all,
+and a given name has the gender that most of its titles show.
+
+Nearly every entity of a fixed form can take its first candidate, which any task can compute from
+the key. So only names and the few that collided are joined back to the documents.
 """
 
 from collections.abc import Callable
@@ -17,17 +20,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from staffgauge.functions.expressions import named
+from staffgauge.functions.expressions import named, one_of
 from staffgauge.llm.batches import per_worker, text_udf
-from staffgauge.llm.entities import EXCHANGED, GIVEN_NAMES, Detector, Mention, NameLists
+from staffgauge.llm.entities import Detector, Mention
 from staffgauge.llm.forgery import ATTEMPTS_PER_LENGTH, Forger, in_format_of
 from staffgauge.llm.frames import add_fields, broadcast_if_few, free_name, join_side
+from staffgauge.llm.names import FAMILY, GIVEN, GIVEN_NAMES, NameLists
 from staffgauge.storage import materialize
 
 _MAX_ATTEMPTS = 16 * ATTEMPTS_PER_LENGTH
 _ATTEMPTS_PER_PASS = 8
 
 _ENTITY = ["kind", "value"]
+_NAME_KINDS = (GIVEN, FAMILY)
+_FOUND = """ARRAY<STRUCT<
+    kind: STRING, value: STRING, gender: STRING, person: STRING, is_certain: BOOLEAN
+>>"""
 _ROW_KEY = "xxhash64(doc_id, text)"
 _REWRITTEN = "STRUCT<text: STRING, surrogates: ARRAY<STRUCT<kind: STRING, start: INT, end: INT>>>"
 
@@ -37,11 +45,14 @@ def replace_personal_data(
 ) -> DataFrame:
     """Rewrite ``text``, and add ``surrogates``: their ``kind``, ``start`` and ``end`` in it.
 
-    Whoever knows ``key`` can test guesses of the originals, so it must be kept secret. Names are
-    recognized by ``given_names``, lists of at least two names by script and gender.
+    Whoever knows ``key`` can test guesses of the originals, so it must be kept secret. Given names
+    are replaced from ``given_names``, lists of at least two by script and gender, and by invented
+    ones when a list is used up.
 
     Every row stays, also one without an id, and repeated rows get equal texts. A text without
     personal data is unchanged, and a null text stays null. Offsets count code points from 0.
+    Texts of any length are searched whole, and an empty table stays empty. Other columns stay, but
+    for one named ``surrogates``.
     """
     listed = [name for names in given_names.values() for name in set(names)]
     if len(listed) > len(set(listed)) or any(len(set(n)) < 2 for n in given_names.values()):
@@ -51,9 +62,12 @@ def replace_personal_data(
     detector = per_worker(documents.sparkSession, Detector, dict(given_names))
     forger = Forger(key, given_names)
 
-    mentions = materialize(_mentioned_entities(documents, detector))
-    assigned = assign_surrogates(mentions.select(*_ENTITY), forger)
-    affected = materialize(mentions.join(join_side(assigned.where("attempt > 0")), _ENTITY))
+    mentions = _confirmed(materialize(_mentioned_entities(documents, detector)))
+    votes = "sign(count_if(gender = 'female') - count_if(gender = 'male'))"
+    gender = named(gender=f"CASE {votes} WHEN 1 THEN 'female' WHEN -1 THEN 'male' END")
+    assigned = assign_surrogates(mentions.groupBy(_ENTITY).agg(*gender), forger)
+    needed = assigned.where(f"attempt > 0 OR {one_of('kind', _NAME_KINDS)}")
+    affected = materialize(mentions.join(join_side(needed), _ENTITY))
     row, retries, rewritten = free_name(), free_name(), free_name()
     by_row = affected.groupBy(F.col("row").alias(row)).agg(
         F.collect_set(F.array(*_ENTITY, "surrogate")).alias(retries)
@@ -69,16 +83,18 @@ def replace_personal_data(
 def assign_surrogates(entities: DataFrame, forger: Forger) -> DataFrame:
     """Give each distinct ``kind`` and ``value`` a ``surrogate``, found at the numbered ``attempt``.
 
+    ``entities`` has one row for each, with its ``gender`` if it is known.
+
     An entity claims its first candidate that is neither real nor taken. Of several claimants the
     smallest value wins, and the others try again with later candidates.
     """
 
     @F.arrow_udf("STRING")
-    def candidate(kinds: pa.Array, values: pa.Array, attempts: pa.Array) -> pa.Array:
-        columns = (column.to_pylist() for column in (kinds, values, attempts))
+    def candidate(kind: pa.Array, value: pa.Array, gender: pa.Array, attempt: pa.Array) -> pa.Array:
+        columns = (column.to_pylist() for column in (kind, value, gender, attempt))
         return pa.array(map(forger.candidate, *columns), pa.string())
 
-    waiting = materialize(entities.distinct())
+    waiting = materialize(entities.select(*_ENTITY, "gender"))
     taken, settled = waiting.selectExpr("kind", "value AS surrogate"), []
     for last in range(0, _MAX_ATTEMPTS, _ATTEMPTS_PER_PASS):
         attempts = f"explode(sequence({max(0, last - _ATTEMPTS_PER_PASS + 1)}, {last})) AS attempt"
@@ -99,28 +115,39 @@ def assign_surrogates(entities: DataFrame, forger: Forger) -> DataFrame:
 
 def _mentioned_entities(documents: DataFrame, detector: Callable[[], Detector]) -> DataFrame:
     """The entities of each row that could collide, under a hash of the row."""
+    kind = to_arrow_type(DataType.fromDDL(_FOUND))
 
     def find_entities(texts: pa.Array) -> pa.Array:
         rows = [None] * len(texts)
-        for row, mentions in detector().mentions(texts).items():
-            rows[row] = list({(m.kind, m.value) for m in mentions if m.kind not in EXCHANGED})
-        return pa.array(rows, pa.list_(pa.struct(dict.fromkeys(_ENTITY, pa.string()))))
+        for row, text, kinds in detector().hinted(texts):
+            rows[row] = list(detector().entities(text, kinds))
+        return pa.array(rows, kind)
 
-    found = text_udf(find_entities, "ARRAY<STRUCT<kind: STRING, value: STRING>>")("text")
+    found = text_udf(find_entities, _FOUND)("text")
     return documents.select(F.expr(f"{_ROW_KEY} AS row"), F.inline(found))
 
 
+def _confirmed(found: DataFrame) -> DataFrame:
+    """The certain entities, and the words of possible names that some text is certain of."""
+    certain = found.where("is_certain")
+    people = join_side(certain.select("person").dropna().distinct())
+    return certain.unionByName(found.where("NOT is_certain").join(people, "person", "left_semi"))
+
+
 def _rewriter(detector: Callable[[], Detector], forger: Forger) -> Callable:
     """A column function that gives the new text, or null if nothing changes, and its spans."""
     kind = to_arrow_type(DataType.fromDDL(_REWRITTEN))
 
-    def rewrite(texts: pa.Array, retries: pa.Array) -> pa.Array:
+    def rewrite(texts: pa.Array, assigned: pa.Array) -> pa.Array:
         rows = [(None, [])] * len(texts)
-        for row, mentions in detector().mentions(texts).items():
-            entities = {(mention.kind, mention.value) for mention in mentions}
-            chosen = {entity: forger.candidate(*entity) for entity in entities}
-            chosen |= {(what, value): other for what, value, other in retries[row].as_py() or ()}
-            rows[row] = _splice(texts[row].as_py().decode(errors="replace"), mentions, chosen)
+        for row, text, kinds in detector().hinted(texts):
+            joined = sorted(assigned[row].as_py() or ())
+            chosen = {(what, value): surrogate for what, value, surrogate in joined}
+            roles = {value: what for what, value in chosen if what in _NAME_KINDS}
+            if mentions := detector().mentions(text, kinds, roles):
+                entities = {(mention.kind, mention.value) for mention in mentions}
+                chosen |= {entity: forger.candidate(*entity) for entity in entities - chosen.keys()}
+                rows[row] = _splice(text, mentions, chosen)
         return pa.array(rows, kind)
 
     return text_udf(rewrite, _REWRITTEN).asNondeterministic()

@@ -1,14 +1,18 @@
 """Surrogates for personal data. All people, addresses and numbers here are made up for the test."""
 
+import random
 import re
+from collections import Counter
 from datetime import date, timedelta
 
 import pytest
 
 from staffgauge.llm import jobs
-from staffgauge.llm.entities import GIVEN_NAMES, iban_remainder
+from staffgauge.llm.entities import Detector, iban_remainder
+from staffgauge.llm.forgery import Forger, in_format_of
+from staffgauge.llm.names import GIVEN_NAMES
 from staffgauge.llm.surrogates import replace_personal_data
-from tests.llm.corpus import by_id, documents
+from tests.llm.corpus import by_id, chunk, documents, prose
 from tests.support import frame, sample_table
 
 KEY = b"made-up key"
@@ -65,6 +69,86 @@ def test_names_keep_gender_script_and_coreference(spark):
     assert petrova == petrov != "Петр" and re.fullmatch("[А-Я][а-яё]{3}", petrov)
 
 
+def test_people_stay_apart_however_their_names_are_written(spark):
+    texts = [
+        "Maria Lopez thanked Jessica. Jessica thanked Maria.",
+        "Mrs. Nancy Brown and Mr. Kevin Brown",
+        "Mrs. Maria Lopez. MARIA LOPEZ.",
+        "John F. Kennedy",
+        "Kevin Smith met Priya Patel",
+        "JOHN SMITH",
+        "Peter van der Berg",
+        "A photo of Priya Patel, and one of Lake Victoria",
+        "Tarek Oduya (tarek.oduya@example.org)",
+    ]
+    thanks, couple, twice, initialled, met, capitals, dutch, photo, mailed = stand_ins(spark, texts)
+    maria, lopez, jessica, *again = thanks
+    assert again == [jessica, maria] and len({maria, jessica, "Maria", "Jessica"}) == 4
+    nancy, brown, kevin, brown_again = couple
+    assert nancy in GIVEN_NAMES["latin", "female"] and kevin in GIVEN_NAMES["latin", "male"]
+    assert brown == brown_again != "Brown"
+    assert twice == [maria, lopez, maria.upper(), lopez.upper()]
+    assert len(initialled) == 3 and not {"John", "F", "Kennedy"} & set(initialled)
+    assert met[0] == kevin and met[2] in GIVEN_NAMES["latin", "neutral"] and photo == met[2:]
+    assert capitals == [initialled[0].upper(), met[1].upper()]
+    assert (len(dutch), len(mailed)) == (2, 3)
+
+
+def test_scripts_without_capitals_national_numbers_and_early_years(spark):
+    texts = ["王秀兰女士和李伟先生。王秀兰笑了", "قالت السيدة هند القحطاني إن محمد هنا", "030 12345678"]
+    chinese, arabic, [phone], [born] = stand_ins(spark, [*texts, "born 0999-01-02"])
+    wang, xiulan, li, wei, *again = chinese
+    assert again == [wang, xiulan] and len({wang, li, "王", "李"}) == 4
+    assert xiulan in GIVEN_NAMES["cjk", "female"] and wei in GIVEN_NAMES["cjk", "male"]
+    hind, family, muhammad = arabic
+    assert hind in GIVEN_NAMES["arabic", "female"] and muhammad in GIVEN_NAMES["arabic", "male"]
+    assert re.fullmatch(r"[\u0620-\u064a]{8}", family)
+    assert shape(phone) == "99 99999999" and born.startswith("0999-")
+
+
+def in_one_process(texts):
+    """Gather the evidence, settle collisions and rewrite, with plain dicts and loops."""
+    detector, forger = Detector(GIVEN_NAMES), Forger(KEY, GIVEN_NAMES)
+    rows = list(detector.hinted(chunk(texts)))
+    found = {row: detector.entities(text, kinds) for row, text, kinds in rows}
+    people = {part.person for parts in found.values() for part in parts if part.is_certain}
+    found = {row: [p for p in parts if p.person in people] for row, parts in found.items()}
+    votes = Counter()
+    for part in sum(found.values(), []):
+        votes[part[:2]] += {"female": 1, "male": -1, None: 0}[part.gender]
+    chosen, taken, attempts = {}, set(votes), [0]
+    while waiting := sorted(votes.keys() - chosen.keys()):
+        claims = {}
+        for entity in waiting:
+            gender = "female" if votes[entity] > 0 else "male" if votes[entity] else None
+            offers = ((entity[0], forger.candidate(*entity, gender, n)) for n in attempts)
+            if claim := next((offer for offer in offers if offer not in taken), None):
+                claims.setdefault(claim, entity)
+        chosen |= {entity: surrogate for (_, surrogate), entity in claims.items()}
+        taken, attempts = taken | claims.keys(), range(attempts[-1] + 1, attempts[-1] + 9)
+    texts = list(texts)
+    for row, text, kinds in rows:
+        roles = {part.value: part.kind for part in found[row]}
+        for start, end, kind, value in reversed(detector.mentions(text, kinds, roles)):
+            new = in_format_of(text[start:end], kind, chosen[kind, value])
+            texts[row] = texts[row][:start] + new + texts[row][end:]
+    return texts
+
+
+def test_a_crowd_of_unlisted_names_is_replaced_as_in_one_process(spark, as_if_large):
+    draw = random.Random(0)
+    given, family = ([word.title() + end for word in prose(90, 1, 10**4)] for end in ("n", "son"))
+    frames = ["Mrs. {} left.", "Mr. {} left.", "{} said so.", "Dear {},"]
+    people = [f"{draw.choice(given)} {draw.choice(family)}" for _ in range(150)]
+    texts = [draw.choice(frames).format(person) for person in people]
+    texts += [f"a book about {person}" for person in people]
+    found = by_id(replace_personal_data(documents(spark, texts).repartition(3), KEY))
+    rewritten = [found[number].text for number in range(len(texts))]
+    assert rewritten == in_one_process(texts)
+    assert not set(re.findall(r"\w+", " ".join(rewritten))) & set(" ".join(people).split())
+    assert len(set(rewritten[150:])) == len(set(people))
+
+
 def test_street_addresses_keep_their_word_for_street(spark):
     streets = {
         "221B Old Maria Street": " Street",
