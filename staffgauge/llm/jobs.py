@@ -97,9 +97,11 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, judged by the common threshold and by that of its language."""
     documents, labels = read_documents(spark, data_dir), training_labels(spark, data_dir, "toxic")
-    scored = toxicity.score_toxicity(documents, toxicity.fit_toxicity_model(documents, labels))
+    model = toxicity.fit_toxicity_model(documents, labels)
+    scored = toxicity.score_toxicity(documents, model)
     scored = materialize(scored.select("doc_id", "lang", "score"))
-    thresholds = toxicity.language_thresholds(scored, labels, MIN_TOXICITY)
+    unfitted = toxicity.unfitted_labels(labels, model)
+    thresholds = toxicity.language_thresholds(scored, unfitted, MIN_TOXICITY)
     flagged = toxicity.flag_by_language(scored, thresholds, MIN_TOXICITY)
     by_language = ("threshold AS language_threshold", "flagged AS flagged_in_language")
     return flagged.selectExpr(*_verdict(MIN_TOXICITY), *by_language)

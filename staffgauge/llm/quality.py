@@ -70,7 +70,8 @@ def fit_quality_model(
 def score_quality(documents: DataFrame, model: Weights) -> DataFrame:
     """Add ``score``, the calibrated probability of the label 1, from the whole text alone.
 
-    A null text scores as the empty one does.
+    A null text scores as the empty one does, and repeated rows score alike. Every row stays, as
+    does every column but one named ``score``. An empty table stays empty.
     """
     return documents.withColumn("score", _score(documents.sparkSession, model))
 

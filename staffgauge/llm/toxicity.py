@@ -22,6 +22,7 @@ from staffgauge.llm.learning import (
     log_loss,
     sigmoid,
     split_for_validation,
+    with_draws,
 )
 from staffgauge.storage import materialize
 
@@ -59,16 +60,30 @@ def fit_toxicity_model(
     The model is a dict of arrays. If all labels are alike, it gives that label to every text; with
     no labels at all it finds fault with none.
     """
-    texts, targets = _training_texts(documents, labels, training)
+    texts, targets, draws = _training_texts(documents, labels, training)
     if len(set(targets)) < 2:
         return {"constant": np.array(float(targets.any()))}
-    return _fit_network(texts, targets, training)
+    fitted_on = {"draws": draws[split_for_validation(targets)[0]], "seed": np.array(training.seed)}
+    return {**_fit_network(texts, targets, training), **fitted_on}
+
+
+def unfitted_labels(labels: DataFrame, model: Weights) -> DataFrame:
+    """The labels of the validation rows and of those outside the sample.
+
+    A network is too sure of the rows that it was fitted on, so only these can set thresholds.
+    """
+    if "constant" in model:
+        return labels
+    fitted = F.broadcast(labels.sparkSession.createDataFrame(pa.table({"draw": model["draws"]})))
+    drawn = with_draws(labels.select("doc_id", "label"), int(model["seed"]))
+    return drawn.join(fitted, "draw", "left_anti").drop("draw")
 
 
 def score_toxicity(documents: DataFrame, model: Weights) -> DataFrame:
     """Add ``score``, the probability of the label 1, from the whole text alone.
 
-    A null text scores as the empty one does.
+    A null text scores as the empty one does, and repeated rows score alike. Every row stays, as
+    does every column but one named ``score``. An empty table stays empty.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
@@ -89,7 +104,8 @@ def language_thresholds(
     """For each ``lang``, the ``threshold`` in hundredths with the best F1 over all labelled rows.
 
     Among equally good ones, that nearest to ``default`` wins. A language gets no row unless it has
-    ``min_each`` rows of either label. A null language is one of its own.
+    ``min_each`` rows of either label. A null language is one of its own, and empty tables give
+    no rows. Give it :func:`unfitted_labels` where the scores come from the same documents.
     """
     step = f"least(floor(score * {_THRESHOLD_STEPS}), {_THRESHOLD_STEPS - 1}) AS step"
     judged = scored.selectExpr("doc_id", "lang", step).join(clean_labels(labels), "doc_id")
@@ -110,7 +126,10 @@ def language_thresholds(
 
 
 def flag_by_language(scored: DataFrame, thresholds: DataFrame, default: float) -> DataFrame:
-    """Add the ``threshold`` of each row's ``lang``, or ``default``, and if it is ``flagged``."""
+    """Add the ``threshold`` of each row's ``lang``, or ``default``, and if it is ``flagged``.
+
+    Every row stays, as does every column but those of these two names.
+    """
     language, value = free_name(), free_name()
     known = join_side(thresholds.select("lang", "threshold").toDF(language, value))
     joined = scored.join(known, F.expr(f"lang <=> {language}"), "left")
@@ -121,8 +140,8 @@ def flag_by_language(scored: DataFrame, thresholds: DataFrame, default: float) -
 
 def _training_texts(
     documents: DataFrame, labels: DataFrame, training: ToxicityTraining
-) -> tuple[list[np.ndarray], np.ndarray]:
-    """The sampled texts as buckets, and their labels. They are measured before being fetched."""
+) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The sample's texts as buckets, its labels and draws. It is measured before being fetched."""
     per_word = convolution.BUCKETS_PER_WORD
     budget = training.max_words * per_word
 
@@ -144,7 +163,8 @@ def _training_texts(
         buckets, bounds = flat_values(chunk)
         texts += np.split(buckets.reshape(-1, per_word), bounds[1:-1] // per_word)
     order = np.argsort(rows["draw"].to_numpy())
-    return [texts[row] for row in order], rows["label"].to_numpy()[order]
+    targets, draws = (rows[column].to_numpy()[order] for column in ("label", "draw"))
+    return [texts[row] for row in order], targets, draws
 
 
 def _fit_network(

@@ -1,11 +1,16 @@
 """The quality and toxicity classifiers: gradients, calibration and held-out accuracy."""
 
+import re
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 
 from staffgauge.llm import convolution, jobs, quality, random_indexing, toxicity
+from staffgauge.llm.batches import mix
 from staffgauge.llm.learning import load_classifier, log_loss, save_classifier, sigmoid
 from tests.llm.corpus import by_id, chunk, documents, prose
 from tests.support import assert_same_rows, frame, sample_table, tuples
@@ -130,3 +135,71 @@ def test_each_language_gets_the_threshold_that_suits_it(spark):
     flagged = toxicity.flag_by_language(scored, thresholds, 0.3)
     counts = flagged.where("flagged").groupBy("lang", "threshold").count()
     assert tuples(counts) == [(None, 0.46, 10), ("de", 0.12, 10), ("en", 0.56, 10), ("tr", 0.3, 4)]
+
+
+def test_thresholds_of_empty_tables_and_beside_clashing_columns(spark):
+    rows = [(1, "en", 0.2), (2, "en", 0.1)]
+    scored = frame(spark, "doc_id BIGINT, lang STRING, score DOUBLE", rows)
+    scored = scored.selectExpr("*", "'x' AS threshold", "'y' AS label", "'z' AS step")
+    labels = frame(spark, LABELS, [(1, 1), (2, 0)])
+    thresholds = toxicity.language_thresholds(scored, labels, 0.3, min_each=1)
+    none = toxicity.language_thresholds(scored.limit(0), labels.limit(0), 0.3)
+    for known, expected in ((thresholds, (0.2, "y", "z", True)), (none, (0.3, "y", "z", False))):
+        assert tuples(toxicity.flag_by_language(scored, known, 0.3))[0][3:] == expected
+    assert none.collect() == toxicity.flag_by_language(scored.limit(0), none, 0.3).collect() == []
+
+
+def test_thresholds_come_from_rows_that_the_network_was_not_fitted_on(spark, monkeypatch):
+    fitted_sizes, gradients = set(), convolution.gradients
+
+    def watched(weights, texts, *rest):
+        fitted_sizes.update(map(len, texts))
+        return gradients(weights, texts, *rest)
+
+    table = documents(spark, ["word " * size for size in range(100)])
+    labels = frame(spark, LABELS, [(number, number % 2) for number in range(100)])
+    sample = toxicity._training_texts(table, labels, toxicity.ToxicityTraining(max_rows=60))
+    monkeypatch.setattr(toxicity, "_training_texts", lambda *_: sample)
+    monkeypatch.setattr(convolution, "gradients", watched)
+    unfitted = toxicity.unfitted_labels(labels, toxicity.fit_toxicity_model(table, labels))
+    assert 45 < len(fitted_sizes) < 55 and by_id(unfitted).keys() == set(range(100)) - fitted_sizes
+
+
+def test_convolution_and_pooling_equal_plain_loops(monkeypatch):
+    monkeypatch.setattr(convolution, "_BLOCK", 7)
+    random, widths = np.random.default_rng(0), (1, 2, 3)
+    weights = convolution.initial_weights(random.normal(size=30), 4, widths, 2, seed=0)
+    weights["kernel_bias"] += 0.05
+    texts = [random.integers(0, 31, (size, 2)) for size in (0, 1, 2, 7, 40)]
+
+    def plain(text):
+        words = [weights["embeddings"][word] + weights["embeddings"][stem] for word, stem in text]
+        padded, logit = [np.zeros(4)] * 3 + words + [np.zeros(4)] * 3, weights["output_bias"][0]
+        for number, width in enumerate(np.repeat(widths, 2)):
+            kernel, starts = weights["kernels"][number, : 4 * width], range(len(padded) - width + 1)
+            peak = max(kernel @ np.concatenate(padded[at : at + width]) for at in starts)
+            logit += weights["output"][number] * max(peak + weights["kernel_bias"][number], 0)
+        return logit
+
+    assert convolution.logits(weights, texts) == pytest.approx(list(map(plain, texts)), abs=1e-4)
+
+
+def test_context_sums_and_pooling_equal_plain_loops(spark):
+    texts = [" ".join(prose(size, size, 12)) + "?! é é" for size in range(20)]
+    words = [re.findall(r"\w+|[^\w\s]+", text) for text in texts]
+    hashes = [[xxhash.xxh3_64_intdigest(word.encode()) for word in own] for own in words]
+    expected = np.zeros((16, 8), np.int64)
+    for pair in (pair for own in hashes for pair in pairwise(own)):
+        for centre, neighbour in (pair, pair[::-1]):
+            for entry, sign in enumerate((1, -1, 1, -1), 1):
+                expected[centre % 16, mix(np.array([neighbour], np.uint64) + entry) % 8] += sign
+    sums = random_indexing.context_sums(documents(spark, texts).repartition(3), 16, 8)
+    np.testing.assert_array_equal(sums, expected)
+
+    vectors = random_indexing.word_vectors(sums)
+    for pooled, own in zip(random_indexing.pool(chunk(texts), vectors), hashes):
+        rows = [word % 16 for word in own]
+        mean, repeats = vectors[rows].mean(axis=0), sum(a == b for a, b in pairwise(rows))
+        counts = np.log1p(len(rows)), len(set(rows)) / len(rows)
+        summaries = *counts, np.linalg.norm(mean), repeats / len(rows)
+        assert pooled == pytest.approx([*mean, *vectors[rows].std(axis=0), *summaries], abs=1e-3)
