@@ -8,19 +8,31 @@ from staffgauge.functions.expressions import constant, let, literal, record
 ALPHABETS = {
     "hex": digits + "abcdef",
     "upper_hex": digits + "ABCDEF",
+    "lower": ascii_lowercase,
+    "upper": ascii_uppercase,
     "base32": "234567" + ascii_uppercase,
     "base36": digits + ascii_lowercase,
     "upper_base36": digits + ascii_uppercase,
+    "letters": ascii_uppercase + ascii_lowercase,
     "base62": digits + ascii_uppercase + ascii_lowercase,
     "base64": "+/" + digits + ascii_uppercase + ascii_lowercase,
     "base64url": "-_" + digits + ascii_uppercase + ascii_lowercase,
 }
 
+# Below these lengths, letters of one case can't be told from a word. Such a token is taken for one
+# of the next larger alphabet, under which its lack of digits counts against it.
+_LEAST_LENGTHS = {"lower": 24, "upper": 24}
+
+# The twelve letters that make up four fifths of text in West European languages.
+_COMMON = "adehilnorstu"
+_RARE = "".join(letter for letter in ascii_lowercase if letter not in _COMMON)
+
 # Character classes, each under the letter that stands for it in a token's shape.
-_CLASSES = {"d": digits, "u": ascii_uppercase, "l": ascii_lowercase, "s": "+/-_"}
+CLASSES = dict(d=digits, c=_COMMON, r=_RARE, C=_COMMON.upper(), R=_RARE.upper(), s="+/-_")
 
 _ENCODINGS = """ARRAY<STRUCT<
-    name: STRING, alphabet: STRING, shares: MAP<STRING, DOUBLE>, pairs: DOUBLE, triples: DOUBLE
+    name: STRING, alphabet: STRING, least_length: INT,
+    shares: MAP<STRING, DOUBLE>, pairs: DOUBLE, triples: DOUBLE
 >>""".replace("\n", "")
 
 
@@ -30,14 +42,15 @@ def battery(token: str) -> str:
     The encoding is the smallest alphabet that holds the token; without one the struct is null.
 
     - ``symbols``, ``classes``: chi-squared tests that symbols, and classes such as digits and
-      capitals, occur as often as in the alphabet.
+      rare letters, occur as often as in the alphabet.
     - ``runs``: that the class changes between neighbours as often as chance has it.
     - ``serial``: that the values of neighbouring symbols are uncorrelated.
     """
     encodings = constant([_describe(*encoding) for encoding in ALPHABETS.items()], _ENCODINGS)
-    inferred = f"get(filter({encodings}, code -> btrim({token}, code.alphabet) = ''), 0)"
-    members = "".join(_CLASSES.values())
-    letters = "".join(letter * len(group) for letter, group in _CLASSES.items())
+    holds = f"length({token}) >= code.least_length AND btrim({token}, code.alphabet) = ''"
+    inferred = f"get(filter({encodings}, code -> {holds}), 0)"
+    members = "".join(CLASSES.values())
+    letters = "".join(letter * len(group) for letter, group in CLASSES.items())
     tests = record(
         encoding="code.name",
         symbols=_symbol_uniformity(token),
@@ -57,10 +70,11 @@ def combined_p(tests: str) -> str:
 
 def _describe(name: str, alphabet: str) -> dict:
     """An alphabet with the chances of each class, and that two and three draws share a class."""
-    counts = {letter: len(set(group) & set(alphabet)) for letter, group in _CLASSES.items()}
+    counts = {letter: len(set(group) & set(alphabet)) for letter, group in CLASSES.items()}
     shares = {letter: count / len(alphabet) for letter, count in counts.items() if count}
     pairs, triples = (sum(share**power for share in shares.values()) for power in (2, 3))
-    return dict(name=name, alphabet=alphabet, shares=shares, pairs=pairs, triples=triples)
+    chances = dict(shares=shares, pairs=pairs, triples=triples)
+    return dict(name=name, alphabet=alphabet, least_length=_LEAST_LENGTHS.get(name, 0), **chances)
 
 
 def _symbol_uniformity(token: str) -> str:
@@ -81,7 +95,7 @@ def _class_uniformity() -> str:
 
 
 def _runs() -> str:
-    changes = f"regexp_count(shape, '{'|'.join(f'{letter}+' for letter in _CLASSES)}') - 1"
+    changes = f"regexp_count(shape, '{'|'.join(f'{letter}+' for letter in CLASSES)}') - 1"
     overlapping = "2 * (n - 2) * (code.triples - pow(code.pairs, 2))"
     deviation = f"sqrt((n - 1) * code.pairs * (1 - code.pairs) + {overlapping})"
     excess = f"greatest(abs({changes} - (n - 1) * (1 - code.pairs)) - 0.5D, 0D)"

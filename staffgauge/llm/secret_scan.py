@@ -1,13 +1,14 @@
 """Secrets in texts, by known patterns and by tests of randomness, in Spark SQL alone.
 
-A key is drawn at random and an identifier or a path is not. Every long token that mixes letters and
-digits is put through the :mod:`~staffgauge.llm.randomness` battery. Those shown not to be random
+A key is drawn at random, and a word, an identifier or a path is not. Every long token but a plain
+number is put through the :mod:`~staffgauge.llm.randomness` battery. Those shown not to be random
 are cleared, and the rest are reported. A corpus holds billions of tokens, so clearing one is a
-*discovery* under the Benjamini-Hochberg procedure: of the tokens cleared, at most the share ``fdr``
-is expected to be random after all. The tests gain power with length, so the procedure is applied to
-each encoding and class of lengths separately.
+*discovery*: of the tokens cleared, at most about the share ``fdr`` is expected to be random after
+all. The tests gain power with length, so each encoding and class of lengths has its own cut-off.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,50 +33,81 @@ KINDS = (*KNOWN_FORMS, RANDOM)
 
 REDACTED = "[…]"
 
-# Shorter tokens leave the tests too little to tell words from keys.
-MIN_TOKEN_LENGTH = 20
-
-_TOKEN = f"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{MIN_TOKEN_LENGTH},}}"
-
 # P-values are rounded up to powers of 2 ** (-1 / 8), so that a small histogram describes them all.
 _LEVELS_PER_BIT = 8
 
 
-def find_secrets(documents: DataFrame, fdr: float = 0.05) -> DataFrame:
+@dataclass(frozen=True)
+class Screening:
+    """Which tokens are tested for randomness, and the false discovery rate among those cleared.
+
+    The shorter a token is, the less the tests can tell a word from a key. The README gives the
+    share of keys found and of words reported by length.
+    """
+
+    min_length: int = 16
+    fdr: float = 0.05
+
+    def __post_init__(self) -> None:
+        if self.min_length < 4 or not 0 < self.fdr < 1:
+            raise ValueError("Tokens need 4 characters, and the rate must lie in (0, 1)")
+
+    @property
+    def token(self) -> str:
+        """The pattern of a token."""
+        return f"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{self.min_length},}}"
+
+
+def find_secrets(documents: DataFrame, screening: Screening = Screening()) -> DataFrame:
     """Add ``secrets``: structs of ``kind``, ``start`` and ``end``, by start, then as in ``KINDS``.
 
     Offsets count code points from 0, and ends are exclusive. An assignment's span is its value.
-    Spans of one kind never overlap, while those of different kinds may. A null or empty text has
-    none. The corpus is read twice, for the cut-offs and for the spans, and is never shuffled.
+    Spans of one kind never overlap, while those of different kinds may. The corpus is read twice,
+    for the cut-offs and for the spans, and only its distinct tokens are shuffled.
+
+    Texts of any length are searched whole, and a null or empty one has no secrets. Every row stays,
+    repeated or not, as does every column but one named ``secrets``. An empty table stays empty.
     """
-    return documents.withColumn("secrets", F.expr(_secrets(clearing_levels(documents, fdr))))
+    return documents.withColumn("secrets", F.expr(_secrets(documents, screening)))
 
 
-def redact_secrets(documents: DataFrame, fdr: float = 0.05, mark: str = REDACTED) -> DataFrame:
+def redact_secrets(
+    documents: DataFrame, screening: Screening = Screening(), mark: str = REDACTED
+) -> DataFrame:
     """Replace every span of :func:`find_secrets` in ``text``. All rows stay, as do null texts."""
     name = free_name()
-    found = documents.withColumn(name, F.expr(_secrets(clearing_levels(documents, fdr))))
+    found = documents.withColumn(name, F.expr(_secrets(documents, screening)))
     return found.withColumn("text", F.expr(replace_spans("text", name, mark))).drop(name)
 
 
-def clearing_levels(documents: DataFrame, fdr: float) -> dict[str, int]:
+def clearing_levels(documents: DataFrame, screening: Screening = Screening()) -> dict[str, int]:
     """For each stratum, such as ``base62:5``, the least level of evidence that clears a token.
 
-    A stratum is an encoding and the binary logarithm of the length, so there are under 250. The
-    levels come from all tokens of the corpus. Where no token can be cleared, there is no entry.
+    A stratum is an encoding and the binary logarithm of the length, so there are under 350. The
+    levels come from all distinct tokens of the corpus, so a key isn't cleared by being repeated.
+    Where no token can be cleared, there is no entry.
+
+    The cut-off is that of Benjamini and Hochberg, or further out if words crowd a stratum: as far
+    as random tokens are at most the share ``fdr`` at the margin (Soloff, Xiang and Fithian, 2024).
+    Their number is estimated from the p-values above one half (Storey, 2002).
     """
-    if not 0 < fdr < 1:
-        raise ValueError("The false discovery rate must lie in (0, 1)")
-    tokens = documents.select(*named(token=f"explode(regexp_extract_all(text, '{_TOKEN}', 0))"))
-    judged = tokens.selectExpr(f"inline(array({_evidence('token')}))").where("stratum IS NOT NULL")
+    pattern, fdr = screening.token, f"{screening.fdr}D"
+    tokens = documents.select(*named(token=f"explode(regexp_extract_all(text, '{pattern}', 0))"))
+    judged = tokens.distinct().selectExpr(f"inline(array({_evidence('token')}))").dropna()
     histogram = judged.groupBy("stratum", "level").agg(*named(tokens="count(*)"))
+    unremarkable = f"sum(if(level < {_LEVELS_PER_BIT}, tokens, 0)) OVER (PARTITION BY stratum)"
     ranked = histogram.selectExpr(
         "*",
+        f"pow(2, -level / {_LEVELS_PER_BIT}) AS p",
         "sum(tokens) OVER (PARTITION BY stratum ORDER BY level DESC) AS rank",
         "sum(tokens) OVER (PARTITION BY stratum) AS tested",
+        f"2 * (1 + {unremarkable}) AS random",
     )
-    passing = ranked.where(f"pow(2, -level / {_LEVELS_PER_BIT}) <= {fdr}D * rank / tested")
-    return dict(passing.groupBy("stratum").agg(F.min("level")).collect())
+    gain = f"rank - random * p / {fdr}"
+    step_up = f"min(level) FILTER (WHERE p <= {fdr} * rank / tested)"
+    marginal = f"max_by(level, struct({gain}, level)) FILTER (WHERE p <= 0.5 AND {gain} > 0)"
+    levels = ranked.groupBy("stratum").agg(*named(level=f"least({step_up}, {marginal})"))
+    return dict(levels.dropna().collect())
 
 
 def _evidence(token: str) -> str:
@@ -85,10 +117,11 @@ def _evidence(token: str) -> str:
         level=f"int(-log2(greatest({combined_p('tests')}, 1e-30)) * {_LEVELS_PER_BIT})",
     )
     tested = let("tests", battery(token), f"if(tests IS NULL, NULL, {judged})")
-    return f"if({token} RLIKE '[0-9]' AND {token} RLIKE '[A-Za-z]', {tested}, NULL)"
+    return f"if({token} RLIKE '[A-Za-z]', {tested}, NULL)"
 
 
-def _secrets(levels: dict[str, int]) -> str:
+def _secrets(documents: DataFrame, screening: Screening) -> str:
+    levels = clearing_levels(documents, screening)
     needed = f"try_element_at({constant(levels, 'MAP<STRING, INT>')}, judged.stratum)"
     is_random = f"judged IS NOT NULL AND coalesce(judged.level < {needed}, true)"
     searches = [
@@ -96,7 +129,7 @@ def _secrets(levels: dict[str, int]) -> str:
         for pattern, group, least in KNOWN_FORMS.values()
     ]
     passes = let("judged", _evidence("span.value"), is_random)
-    searches.append((match_spans("text", _TOKEN), passes))
+    searches.append((match_spans("text", screening.token), passes))
     by_kind = [
         f"transform(filter({spans}, span -> {counts}), span -> "
         f"{record(start='span.start', place=str(place), end='span.end', kind=literal(kind))})"
