@@ -1,15 +1,16 @@
 """A generalised suffix automaton over the words of test items (Blumer et al., JACM 1987)."""
 
-import math
+from array import array
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from staffgauge.llm.batches import ALPHANUMERIC, Words, split_words
+from staffgauge.llm.batches import ALPHANUMERIC, Words, bounds_of, owners, split_words
 
 
 def normalised_words(texts: pa.Array) -> Words:
@@ -23,32 +24,29 @@ class ItemAutomaton:
     An item's windows are its runs of ``min_words`` words, or of the share ``item_coverage`` of its
     words if that is fewer. A state stands for runs that are suffixes of its longest one, and its
     suffix link leads to the state of the next shorter suffix.
+
+    States lie in flat arrays. Most have a single move; only the further moves are kept in dicts.
     """
 
     def __init__(self, item_ids: list, texts: list[bytes], min_words: int, item_coverage: float):
         words = normalised_words(pa.array(texts, pa.binary()))
-        vocabulary, codes = words.distinct()
-        items = [codes[first:end].tolist() for first, end in pairwise(words.bounds)]
-        self._vocabulary = pa.array(vocabulary, pa.binary())
-        self._moves: list[dict[int, int]] = [{}]
-        self._links, self._longest = [-1], [0]
-        for item in items:
-            state = 0
-            for symbol in item:
-                state = self._extend(state, symbol)
-
-        self._windows = defaultdict(lambda: defaultdict(set))
-        self._shortest_from = np.full(len(vocabulary), min_words)
-        for item_id, item in zip(item_ids, items):
-            size = min(min_words, math.ceil(item_coverage * len(item)))
-            self._mark_windows(item_id, item, size)
-            np.minimum.at(self._shortest_from, item[: len(item) - size + 1], size)
-        self._nearest_window = [0] * len(self._links)
-        for state in sorted(range(1, len(self._links)), key=self._longest.__getitem__):
-            inherited = self._nearest_window[self._links[state]]
-            self._nearest_window[state] = state if state in self._windows else inherited
-        pairs = {left * len(vocabulary) + right for item in items for left, right in pairwise(item)}
-        self._pairs = pa.array(pairs, pa.int64())
+        distinct, lengths = words.values.dictionary_encode(), np.diff(words.bounds)
+        self._item_ids, self._vocabulary = item_ids, distinct.dictionary
+        self._links, self._longest, self._symbols, self._targets = (array("i") for _ in range(4))
+        self._further: dict[int, dict[int, int]] = {}
+        self._add_state(-1, 0)
+        codes = distinct.indices.to_numpy()
+        for first, end in pairwise(words.bounds):
+            reduce(self._extend, codes[first:end].tolist(), 0)
+
+        sizes = np.minimum(min_words, np.ceil(item_coverage * lengths)).astype(np.int64)
+        self._index_windows(codes, words.bounds, sizes)
+        items, places = owners(words.bounds), np.arange(len(codes))
+        starts = places[places + sizes[items] <= words.bounds[items + 1]]
+        self._shortest_from = np.full(len(self._vocabulary), min_words)
+        np.minimum.at(self._shortest_from, codes[starts], sizes[items[starts]])
+        pairs = codes[:-1].astype(np.int64) * len(self._vocabulary) + codes[1:]
+        self._pairs = pa.array(np.unique(pairs[items[:-1] == items[1:]]))
 
     def occurrences(self, words: Words) -> Iterator[tuple[int, int, int, set]]:
         """Every occurrence of a window, which never spans two texts.
@@ -56,19 +54,18 @@ class ItemAutomaton:
         Each is given as the position of its first word, that after its last, the length of the
         longest match that ends there, and the items that have this window.
         """
-        moves, links, longest = self._moves, self._links, self._longest
-        nearest = self._nearest_window
+        links, longest, nearest = self._links, self._longest, self._nearest_window
         symbols = pc.index_in(words.values, self._vocabulary).fill_null(-1).to_numpy()
         for first, end in self._promising_runs(symbols, words.bounds):
             state = matched = 0
             for after, symbol in enumerate(symbols[first:end].tolist(), first + 1):
-                while symbol not in moves[state]:
+                while not (target := self._move(state, symbol)):
                     state = links[state]
                     matched = longest[state]
-                state, matched = moves[state][symbol], matched + 1
+                state, matched = target, matched + 1
                 suffix = nearest[state]
                 while suffix:
-                    for size, items in self._windows[suffix].items():
+                    for size, items in self._windows_of(suffix).items():
                         if size <= matched:
                             yield after - size, after, matched, items
                     suffix = nearest[links[suffix]]
@@ -87,12 +84,24 @@ class ItemAutomaton:
         chosen = np.unique(runs[places + self._shortest_from[symbols[places]] <= ends[runs]])
         return zip(firsts[chosen].tolist(), ends[chosen].tolist())
 
+    def _move(self, state: int, symbol: int) -> int:
+        """Where the symbol leads. No move leads to the first state, so 0 is none."""
+        if self._symbols[state] == symbol:
+            return self._targets[state]
+        return self._further[state].get(symbol, 0) if state in self._further else 0
+
+    def _set_move(self, state: int, symbol: int, target: int) -> None:
+        if self._symbols[state] in (-1, symbol):
+            self._symbols[state], self._targets[state] = symbol, target
+        else:
+            self._further.setdefault(state, {})[symbol] = target
+
     def _extend(self, last: int, symbol: int) -> int:
-        if symbol in self._moves[last]:
+        if self._move(last, symbol):
             return self._exact_successor(last, symbol)
-        new, state = self._add_state({}, 0, self._longest[last] + 1), last
-        while state >= 0 and symbol not in self._moves[state]:
-            self._moves[state][symbol] = new
+        new, state = self._add_state(0, self._longest[last] + 1), last
+        while state >= 0 and not self._move(state, symbol):
+            self._set_move(state, symbol, new)
             state = self._links[state]
         if state >= 0:
             self._links[new] = self._exact_successor(state, symbol)
@@ -100,27 +109,47 @@ class ItemAutomaton:
 
     def _exact_successor(self, state: int, symbol: int) -> int:
         """The state whose longest run is that of ``state`` plus the symbol; it may be a new one."""
-        target, length = self._moves[state][symbol], self._longest[state] + 1
+        target, length = self._move(state, symbol), self._longest[state] + 1
         if self._longest[target] == length:
             return target
-        clone = self._add_state(dict(self._moves[target]), self._links[target], length)
+        clone = self._add_state(self._links[target], length)
+        self._symbols[clone], self._targets[clone] = self._symbols[target], self._targets[target]
+        if target in self._further:
+            self._further[clone] = dict(self._further[target])
         self._links[target] = clone
-        while state >= 0 and self._moves[state].get(symbol) == target:
-            self._moves[state][symbol] = clone
+        while state >= 0 and self._move(state, symbol) == target:
+            self._set_move(state, symbol, clone)
             state = self._links[state]
         return clone
 
-    def _add_state(self, moves: dict[int, int], link: int, longest: int) -> int:
-        self._moves.append(moves)
+    def _add_state(self, link: int, longest: int) -> int:
         self._links.append(link)
         self._longest.append(longest)
-        return len(self._moves) - 1
-
-    def _mark_windows(self, item_id: str | None, item: Sequence[int], size: int) -> None:
-        state = 0
-        for seen, symbol in enumerate(item, 1):
-            state = self._moves[state][symbol]
-            while self._longest[self._links[state]] >= size:
-                state = self._links[state]
-            if seen >= size:
-                self._windows[state][size].add(item_id)
+        self._symbols.append(-1)
+        self._targets.append(0)
+        return len(self._links) - 1
+
+    def _index_windows(self, codes: np.ndarray, bounds: np.ndarray, sizes: np.ndarray) -> None:
+        """List the items by the states of their windows, and link each state to the next such."""
+        marks, self._sizes = array("q"), sizes.tolist()
+        for item, (size, (first, end)) in enumerate(zip(self._sizes, pairwise(bounds))):
+            state = 0
+            for seen, symbol in enumerate(codes[first:end].tolist(), 1):
+                state = self._move(state, symbol)
+                while self._longest[self._links[state]] >= size:
+                    state = self._links[state]
+                if seen >= size:
+                    marks.append(state * len(sizes) + item)
+        states, self._window_items = np.divmod(np.unique(marks), max(len(sizes), 1))
+        counts = np.bincount(states, minlength=len(self._links))
+        self._window_bounds = bounds_of(counts)
+        nearest = np.where(counts > 0, np.arange(len(counts)), np.maximum(self._links, 0))
+        while not np.array_equal(further := nearest[nearest], nearest):
+            nearest = further
+        self._nearest_window = array("i", nearest.astype(np.intc).tobytes())
+
+    def _windows_of(self, state: int) -> dict[int, set]:
+        by_size = defaultdict(set)
+        for item in self._window_items[slice(*self._window_bounds[state : state + 2])].tolist():
+            by_size[self._sizes[item]].add(self._item_ids[item])
+        return by_size

@@ -1,7 +1,8 @@
 """Finding passages of benchmark items in a corpus, and cutting them out.
 
 Each worker builds a suffix automaton of the items and streams the documents' words through it.
-The corpus is never shuffled.
+The corpus is never stored. It is shuffled, once, only if a benchmark of several passes has too many
+hits to broadcast.
 """
 
 import math
@@ -9,6 +10,7 @@ from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +19,14 @@ from pyspark.sql import functions as F
 
 from staffgauge.llm.automaton import ItemAutomaton, normalised_words
 from staffgauge.llm.batches import Words, bounds_of, flat_bytes, per_worker, text_udf
-from staffgauge.llm.frames import add_fields, free_name
+from staffgauge.llm.frames import add_fields, broadcast_if_few, free_name
 from staffgauge.llm.spans import replace_spans
 from staffgauge.storage import materialize
 
 # The ellipsis counts as a word, so the two sides of a cut don't join into a new passage.
 GAP_MARK = "[…]"
 
+_TEXT_HASH = "struct(xxhash64(1, text), xxhash64(2, text))"
 _FINDINGS = """STRUCT<
     n_words: BIGINT, n_hit: BIGINT, longest_match: BIGINT, item_ids: ARRAY<STRING>,
     spans: ARRAY<STRUCT<start: INT, end: INT, first_word: INT, end_word: INT>>
@@ -35,7 +38,7 @@ class Overlap:
     """Which matches count as leaked.
 
     A match counts if it has ``min_words`` words, or covers the share ``item_coverage`` of an item.
-    One automaton is built from about ``automaton_bytes`` of item text, and takes some fifty times
+    One automaton is built from about ``automaton_bytes`` of item text, and takes some thirty times
     that in a worker. A larger benchmark gives the same result in several passes over the corpus.
     """
 
@@ -58,7 +61,9 @@ def find_contamination(
     exclusive ends. ``item_ids`` are the items found, as sorted strings.
 
     A null text has no words, on either side. Items that share an id are listed once, and one
-    without an id is searched for but not listed.
+    without an id is searched for but not listed. Texts of any length are searched whole. Every row
+    stays, repeated or not, as does every column that no result replaces. An empty table stays
+    empty, and an empty benchmark hits nothing.
     """
     name = free_name()
     return add_fields(_scan(documents, benchmark, overlap, name), F.col(name)).drop(name)
@@ -84,21 +89,40 @@ def remove_contamination(
 
 def _scan(documents: DataFrame, benchmark: DataFrame, overlap: Overlap, name: str) -> DataFrame:
     items = benchmark.where("text IS NOT NULL").selectExpr(
-        "string(item_id) AS item_id", "binary(text) AS text"
+        "string(item_id) AS item_id", "binary(make_valid_utf8(text)) AS text"
     )
     items = items.distinct()
     size = items.selectExpr("nvl(sum(length(text) + nvl(length(item_id), 0)), 0)").first()[0]
     passes = max(1, math.ceil(size / overlap.automaton_bytes))
-    scanned = documents.withColumn(name, F.lit(None).cast(_FINDINGS))
-    for number in range(passes):
-        share = items.where(f"pmod(xxhash64(item_id, text), {passes}) = {number}")
-        # Storing a pass keeps its automaton from being in memory together with the next.
-        scanned = materialize(scanned) if number else scanned
-        scanned = scanned.withColumn(name, _findings(share, overlap, name))
-    return scanned
+    share = f"pmod(xxhash64(item_id, text), {passes})"
+    *earlier, last = (items.where(f"{share} = {number}") for number in range(passes))
+    known = _with_earlier_hits(documents, earlier, overlap, name)
+    return known.withColumn(name, _findings(last, overlap, F.col(name)))
 
 
-def _findings(items: DataFrame, overlap: Overlap, earlier_column: str) -> Column:
+def _with_earlier_hits(
+    documents: DataFrame, shares: list[DataFrame], overlap: Overlap, name: str
+) -> DataFrame:
+    """Add the findings of a pass for each share of the items.
+
+    Only the hits of a pass are stored, under a hash of the text. They are joined back together.
+    """
+    nothing, key = F.lit(None).cast(f"ARRAY<{_FINDINGS}>"), free_name()
+    if not shares:
+        return documents.withColumn(name, nothing)
+
+    def hits_of(share: DataFrame) -> DataFrame:
+        found = documents.select("text", _findings(share, overlap, nothing).alias(name))
+        hits = found.where(f"{name}.n_hit > 0").selectExpr(f"{_TEXT_HASH} AS {key}", name)
+        return materialize(hits.distinct())
+
+    hits = reduce(DataFrame.union, map(hits_of, shares))
+    entries = hits.selectExpr(f"nvl(sum(size({name}.spans) + size({name}.item_ids)), 0)").first()[0]
+    by_text = broadcast_if_few(hits.groupBy(key).agg(F.collect_list(name).alias(name)), entries)
+    return documents.join(by_text, F.expr(f"{_TEXT_HASH} = {key}"), "left").drop(key)
+
+
+def _findings(items: DataFrame, overlap: Overlap, earlier: Column) -> Column:
     item_ids, texts = items.toArrow().to_pydict().values()
     limits = (overlap.min_words, overlap.item_coverage)
     automaton = per_worker(items.sparkSession, ItemAutomaton, item_ids, texts, *limits)
@@ -109,8 +133,8 @@ def _findings(items: DataFrame, overlap: Overlap, earlier_column: str) -> Column
         for first, end, matched, found in automaton().occurrences(words):
             row = bisect_right(bounds, first) - 1
             hits[row].add(first - bounds[row], end - bounds[row], matched, found)
-        for row, known in enumerate(earlier.to_pylist()):
-            for span in known["spans"] if known else ():
+        for row, known in zip(earlier.value_parent_indices().tolist(), earlier.flatten().tolist()):
+            for span in known["spans"]:
                 place = span["first_word"], span["end_word"]
                 hits[row].add(*place, known["longest_match"], known["item_ids"])
 
@@ -119,10 +143,10 @@ def _findings(items: DataFrame, overlap: Overlap, earlier_column: str) -> Column
         offsets = flat_bytes(texts)[1]
         for row, found in hits.items():
             rows[row] |= found.describe(texts[row].as_py(), words, bounds[row], offsets[row])
-        return pa.array(rows, earlier.type)
+        return pa.array(rows, earlier.type.value_type)
 
     # Marked as it is, the optimizer doesn't compute it a second time for a filter.
-    return text_udf(find_items, _FINDINGS).asNondeterministic()("text", earlier_column)
+    return text_udf(find_items, _FINDINGS).asNondeterministic()(F.make_valid_utf8("text"), earlier)
 
 
 @dataclass

@@ -1,10 +1,15 @@
 """The suffix automaton against a plain search for every window."""
 
+import hashlib
 import math
 import random
+from unittest.mock import Mock
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from staffgauge.llm import decontamination, jobs
 from staffgauge.llm.decontamination import Overlap, find_contamination, remove_contamination
 from tests.llm.corpus import by_id, documents, prose
 from tests.support import frame, tuples
@@ -54,3 +59,26 @@ def test_empty_tables(spark):
     nothing = find_contamination(documents(spark, ["some words"]), frame(spark, ITEMS, []))
     assert tuples(nothing.select("n_words", "n_hit", "item_ids")) == [(2, 0, [])]
     assert remove_contamination(documents(spark, []), frame(spark, ITEMS, [(1, "a")])).count() == 0
+
+
+def test_several_passes_store_hits_but_no_text(spark, as_if_large, monkeypatch):
+    stored = Mock(wraps=decontamination.materialize)
+    monkeypatch.setattr(decontamination, "materialize", stored)
+    items = [" ".join(prose(12, seed)) for seed in range(6)]
+    table = documents(spark, [*[" and ".join(items)] * 3, items[0], "clean", None])
+    benchmark = frame(spark, ITEMS, enumerate(items))
+    in_passes = find_contamination(table, benchmark, Overlap(automaton_bytes=150))
+    assert tuples(in_passes) == tuples(find_contamination(table, benchmark))
+    assert stored.call_count == 2
+    for (hits,), _ in stored.call_args_list:
+        assert hits.count() <= 2 and "string" not in dict(hits.dtypes).values()
+
+
+def test_the_report_digests_the_items_in_the_order_of_strings(spark, tmp_path):
+    items = pa.table({"item_id": [9, 10, 11], "text": ["one two", "two three", "four"]})
+    pq.write_table(items, tmp_path / "benchmark.parquet")
+    texts = pa.table({"doc_id": [1], "text": ["Zero, ONE two three"]})
+    pq.write_table(texts, tmp_path / "documents.parquet")
+    digest = hashlib.sha256(b"10,9").hexdigest()
+    report = jobs.benchmark_decontamination(spark, str(tmp_path))
+    assert tuples(report) == [(1, 4, 3, 2, digest, True)]
