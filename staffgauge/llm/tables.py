@@ -25,3 +25,9 @@ def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFram
     """One column of the labels as ``label``, for the documents that aren't held out."""
     labels = read_corpus_table(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})")
     return labels.selectExpr("doc_id", f"{column} AS label")
+
+
+def table_version(spark: SparkSession, data_dir: str, table: str) -> int | None:
+    """A hash of the names, sizes and times of a table's files, none of which is opened."""
+    files = spark.read.format("binaryFile").load(f"{data_dir}/{table}.parquet")
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
