@@ -1,10 +1,15 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate, redact and encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
-corpus tables. All but the last return the columns that they were given. Run it with
-``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
+corpus tables. All but the last return the columns that they were given, whatever their names; the
+last ignores all but ``doc_id`` and ``text``. Every stage works on whole texts of any length, and
+turns an empty table into an empty one.
+
+Run it with ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR``.
 """
 
+import hashlib
+import inspect
 import sys
 import uuid
 from collections.abc import Callable
@@ -12,10 +17,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffgauge import __version__
 from staffgauge.llm import bpe, jobs, tables
 from staffgauge.llm.decontamination import remove_contamination
 from staffgauge.llm.frames import free_name
 from staffgauge.llm.near_duplicates import drop_near_duplicates
+from staffgauge.llm.pieces import read_tokenizer
 from staffgauge.llm.quality import fit_quality_model, keep_good_documents
 from staffgauge.llm.secret_scan import redact_secrets
 from staffgauge.session import start_session
@@ -25,7 +32,7 @@ from staffgauge.storage import matching_paths, output_folder
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Fit the quality classifier and drop what it rejects. A null text is judged as an empty one.
 
-    If none of the documents has a label, all stay.
+    If none of the documents has a label, all stay. Repeated rows stay or go together.
     """
     model = fit_quality_model(docs, tables.training_labels(spark, sf_dir, "quality"))
     return keep_good_documents(docs, model, jobs.MIN_QUALITY)
@@ -73,20 +80,33 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to ``documents``, each written as Parquet and read again by the next.
 
     A run that is started again with the same ``output_dir`` goes on after its last whole stage.
+    A stage is stored under a digest of all that it was made from, so if any of that has changed,
+    it runs again, and so do those after it.
     """
     folder = output_folder(spark, output_dir, "corpus")
-    docs = tables.read_documents(spark, sf_dir)
+    docs, inputs = tables.read_documents(spark, sf_dir), _other_inputs(spark, sf_dir)
+    source = tables.table_version(spark, sf_dir, "documents")
     for number, (name, stage) in enumerate(STAGES, 1):
-        attempts = f"{folder}/{number}-{name}"
-        if finished := next(matching_paths(spark, f"{attempts}/*/_SUCCESS"), None):
+        recipe = repr((source, inputs.get(stage), inspect.getsource(stage), __version__))
+        attempts = f"{folder}/{number}-{name}/{hashlib.sha256(recipe.encode()).hexdigest()[:16]}"
+        if finished := next(matching_paths(spark, f"{attempts}-*/_SUCCESS"), None):
             path = finished.removesuffix("/_SUCCESS")
         else:
-            path = f"{attempts}/{uuid.uuid4().hex}"
+            path = f"{attempts}-{uuid.uuid4().hex}"
             stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        docs, source = spark.read.parquet(path), path.rpartition("/")[2]
     return docs
 
 
+def _other_inputs(spark: SparkSession, sf_dir: str) -> dict[Callable, object]:
+    """What each stage depends on besides its documents and its code."""
+    return {
+        filter_quality: (tables.table_version(spark, sf_dir, "labels"), jobs.MIN_QUALITY),
+        decontaminate: tables.table_version(spark, sf_dir, "benchmark"),
+        encode: read_tokenizer(jobs.TOKENIZER),
+    }
+
+
 def _edit_texts(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply an operator that rewrites texts, and recount ``n_chars`` where the length changed."""
     if "n_chars" not in docs.columns:
