@@ -5,10 +5,11 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from staffgauge.llm import jobs
 from staffgauge.llm.decontamination import find_contamination
 from staffgauge.llm.secret_scan import find_secrets
 from staffgauge.llm.tables import read_corpus_table
-from tests.llm.corpus import by_id
+from tests.llm.corpus import by_id, prose
 from tests.support import frame, sample_table, tuples
 
 SCHEMA = "doc_id BIGINT, text STRING, lang STRING, n_chars BIGINT, score STRING, spans INT"
@@ -36,6 +37,25 @@ def test_every_stage_takes_effect_and_a_second_run_reuses_them(spark, data_dir,
     assert corpus_pipeline.run(spark, data_dir, str(tmp_path)).inputFiles() == result.inputFiles()
 
 
+def test_a_change_of_input_reruns_the_stages_that_it_reaches(spark, tmp_path, monkeypatch):
+    def stages_made(**tables):
+        for name, columns in tables.items():
+            pq.write_table(pa.table(columns), tmp_path / f"{name}.parquet")
+        before = set(tmp_path.glob("out/*/*"))
+        kept = by_id(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")))
+        return len(set(tmp_path.glob("out/*/*")) - before), sorted(kept)
+
+    texts, labels = {"doc_id": [1, 2], "text": ["one", "two"]}, {"doc_id": [99], "quality": [1]}
+    items = {"item_id": [1], "text": ["two"]}
+    assert stages_made(documents=texts, labels=labels, benchmark=items) == (5, [1])
+    assert stages_made() == (0, [1])
+    assert stages_made(benchmark={**items, "text": ["one"]}) == (3, [2])
+    assert stages_made(documents={**texts, "doc_id": [3, 4]}) == (5, [4])
+    assert stages_made(labels={**labels, "doc_id": [98]}) == (5, [4])
+    monkeypatch.setattr(jobs, "TOKENIZER", "byte_bpe_50k.json")
+    assert stages_made() == (1, [4])
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_copes_with_odd_rows_and_with_none(spark, tmp_path, name, stage):
     pq.write_table(pa.table({"doc_id": [99], "quality": [0]}), tmp_path / "labels.parquet")
@@ -48,3 +68,14 @@ def test_a_stage_copes_with_odd_rows_and_with_none(spark, tmp_path, name, stage)
     else:
         assert found == (rows[:-1] if stage is corpus_pipeline.deduplicate else rows)
     assert stage(spark, frame(spark, SCHEMA, []), str(tmp_path)).collect() == []
+
+
+def test_a_fitted_quality_model_judges_odd_rows(spark, tmp_path):
+    good = [" ".join(prose(80, seed, 300)) for seed in range(100)]
+    junk = [None, "", *("$$ " * size for size in range(1, 99))]
+    labels = pa.table({"doc_id": range(200), "quality": [1] * 100 + [0] * 100})
+    pq.write_table(labels, tmp_path / "labels.parquet")
+    texts = [*enumerate(good + junk), (0, good[0]), (None, good[1]), (500, "$$ " * 400_000)]
+    rows = [(doc_id, text, None, None, "mine", 7) for doc_id, text in texts]
+    kept = corpus_pipeline.filter_quality(spark, frame(spark, SCHEMA, rows), str(tmp_path))
+    assert tuples(kept) == [rows[-2], rows[0], *rows[:100]]
