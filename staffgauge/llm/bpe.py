@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from staffgauge.llm.batches import chunks, flat_values, lists, per_worker, records
 from staffgauge.llm.frames import add_fields
-from staffgauge.llm.pieces import PieceEncoder, load_tokenizer, read_tokenizer
+from staffgauge.llm.pieces import PieceEncoder, highest_id, load_tokenizer, read_tokenizer
 
 # Up to this many symbols, scanning the whole rank array beats keeping a heap.
 SHORT_WORD = 128
@@ -35,15 +35,17 @@ def encode_texts(documents: DataFrame, tokenizer_path: str, and_decode: bool = F
 
     Special tokens that the text spells out get their ids. A null text counts as empty.
     ``and_decode`` also adds what :func:`decode_ids` would, without a second worker for each task.
+    Every row stays, repeated or not, and so does every column that no result replaces. An empty
+    table stays empty.
     """
-    spark, definition = documents.sparkSession, _read_supported(tokenizer_path)
+    spark, config = documents.sparkSession, _read_supported(tokenizer_path)
 
-    def build(definition: str) -> PieceEncoder:
-        encoder = _Encoder(definition)
-        return PieceEncoder(definition, lambda pieces: map(encoder.encode, pieces))
+    def build(steps: dict, merges: np.ndarray, highest: int) -> PieceEncoder:
+        encoder = _Encoder(steps, merges)
+        return PieceEncoder(steps, highest, lambda pieces: map(encoder.encode, pieces))
 
-    encoder = per_worker(spark, build, definition)
-    decoder = per_worker(spark, _Decoder, definition, False) if and_decode else None
+    encoder = per_worker(spark, build, *_encoding_tables(config), highest_id(config))
+    decoder = per_worker(spark, _Decoder, *_spellings(config, False)) if and_decode else None
 
     # The results are several times the size of the texts, so they leave chunk by chunk.
     @F.arrow_udf("ids ARRAY<INT>, decoded STRING" if and_decode else "ids ARRAY<INT>")
@@ -64,7 +66,8 @@ def decode_ids(rows: DataFrame, tokenizer_path: str, readable: bool = False) ->
     then restores their bytes instead, with a space for each word end. Null and unknown ids are
     skipped, and a null list gives the empty text.
     """
-    decoder = per_worker(rows.sparkSession, _Decoder, _read_supported(tokenizer_path), readable)
+    spellings = _spellings(_read_supported(tokenizer_path), readable)
+    decoder = per_worker(rows.sparkSession, _Decoder, *spellings)
 
     @F.arrow_udf("STRING")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -112,10 +115,9 @@ def merge_long(symbols: list[int], ranks: Ranks, results: list[int]) -> list[int
     return [part for part in parts if part is not None]
 
 
-def _read_supported(path: str) -> str:
+def _read_supported(path: str) -> dict:
     """The tokenizer's definition, unless it asks for something that would be silently ignored."""
-    definition = read_tokenizer(path)
-    config = json.loads(definition)
+    config = json.loads(read_tokenizer(path))
     model, decoder = config["model"], (config["decoder"] or {}).get("type", "ByteLevel")
     options = "dropout unk_token continuing_subword_prefix byte_fallback ignore_merges".split()
     flags = ("single_word", "lstrip", "rstrip", "normalized")
@@ -126,19 +128,31 @@ def _read_supported(path: str) -> str:
     ]
     if unsupported:
         raise ValueError(f"{path} uses {', '.join(unsupported)}, which is not supported")
-    return definition
+    return config
+
+
+def _encoding_tables(config: dict) -> tuple[dict, np.ndarray]:
+    """All that a worker needs: the tokenizer cut down to its alphabet, and the merges as numbers.
+
+    A merge is the ids of its two parts and of its result.
+    """
+    model, ids = config["model"], config["model"]["vocab"]
+    word_end = model.get("end_of_word_suffix") or ""
+    alphabet = {token: number for token, number in ids.items() if token[1:] in ("", word_end)}
+    pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+    merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
+    steps = {**config, "model": {**model, "vocab": alphabet, "merges": []}}
+    return steps, np.array(merges, np.int32).reshape(-1, 3)
 
 
 class _Encoder:
-    def __init__(self, definition: str):
-        config, tokenizer = json.loads(definition), load_tokenizer(definition)
+    def __init__(self, config: dict, merges: np.ndarray):
+        tokenizer = load_tokenizer(json.dumps({**config, "added_tokens": []}))
         self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
-        model = config["model"]
-        self._ids = ids = model["vocab"]
-        self._word_end = model.get("end_of_word_suffix") or ""
-        merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
-        self._ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)}
-        self._results = [ids[left + right] for left, right in merges]
+        self._ids = config["model"]["vocab"]
+        self._word_end = config["model"].get("end_of_word_suffix") or ""
+        lefts, rights, self._results = merges.T.tolist()
+        self._ranks = {pair: rank for rank, pair in enumerate(zip(lefts, rights))}
         self._special = {token["content"]: token["id"] for token in config["added_tokens"]}
         longest_first = map(re.escape, sorted(self._special, key=len, reverse=True))
         self._around_special = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
@@ -167,18 +181,22 @@ class _Encoder:
         return merge(symbols, self._ranks, self._results)
 
 
+def _spellings(config: dict, readable: bool) -> tuple[pa.Array, bytes]:
+    """The bytes of each id, null where it is unused, and what stands between two tokens."""
+    tokens = {number: token for token, number in config["model"]["vocab"].items()}
+    tokens |= {token["id"]: token["content"] for token in config["added_tokens"]}
+    if readable or config["decoder"]:
+        word_end = config["model"].get("end_of_word_suffix") if readable else None
+        spellings, separator = _restored_bytes(tokens, word_end), b""
+    else:
+        spellings, separator = {number: token.encode() for number, token in tokens.items()}, b" "
+    return pa.array(map(spellings.get, range(max(tokens) + 1)), pa.binary()), separator
+
+
 class _Decoder:
-    def __init__(self, definition: str, readable: bool):
-        config = json.loads(definition)
-        tokens = {number: token for token, number in config["model"]["vocab"].items()}
-        tokens |= {token["id"]: token["content"] for token in config["added_tokens"]}
-        if readable or config["decoder"]:
-            word_end = config["model"].get("end_of_word_suffix") if readable else None
-            spellings, self._separator = _restored_bytes(tokens, word_end), b""
-        else:
-            spellings, self._separator = {n: token.encode() for n, token in tokens.items()}, b" "
-        self._spellings = pa.array(map(spellings.get, range(max(tokens) + 1)), pa.binary())
-        self._known = np.fromiter(tokens, np.int64)
+    def __init__(self, spellings: pa.Array, separator: bytes):
+        self._spellings, self._separator = spellings, separator
+        self._known = np.flatnonzero(spellings.is_valid())
 
     def decode(self, rows: pa.Array) -> pa.Array:
         ids, bounds = flat_values(rows)

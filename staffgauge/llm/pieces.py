@@ -2,14 +2,12 @@
 
 import json
 import os
-from array import array
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -18,19 +16,16 @@ from staffgauge.llm.batches import (
     WHITE_SPACE,
     Words,
     byte_classes,
-    flat_bytes,
+    flat_values,
     lists,
     per_worker,
     split_words,
     text_udf,
 )
-
-# What a worker may spend on remembered pieces, and what each costs besides its content.
-CACHE_BYTES = 160 << 20
-_ENTRY_BYTES = 120
+from staffgauge.llm.piece_cache import PieceCache
 
 # A piece is looked up once per chunk, so large chunks save lookups.
-LARGE_CHUNK = 8 << 20
+LARGE_CHUNK = 4 << 20
 _PIECES_PER_CALL = 1024
 
 # The split pattern of word-level tokenizers: contractions, letters, single digits, other signs.
@@ -66,52 +61,49 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def highest_id(config: dict) -> int:
+    """The largest id that a tokenizer can give."""
+    vocabulary = config["model"]["vocab"]
+    own = vocabulary.values() if isinstance(vocabulary, dict) else range(len(vocabulary))
+    return max([*own, *(token["id"] for token in config["added_tokens"])])
+
+
 def id_bytes(tokenizer_path: str) -> int:
     """Whether the tokenizer's ids fit into 2 bytes or need 4."""
-    ids = load_tokenizer(read_tokenizer(tokenizer_path)).get_vocab().values()
-    return 2 if max(ids) < 1 << 16 else 4
+    return 2 if highest_id(json.loads(read_tokenizer(tokenizer_path))) < 1 << 16 else 4
 
 
 class PieceEncoder:
-    """Encodes texts through ``encode``, which is asked only about pieces that are new to it.
+    """Encodes texts through ``encode``, which is asked only about pieces that it doesn't remember.
 
-    Texts are cut at white space and between a letter and a sign, provided that the tokenizer is
-    known to keep no context across those places. With any other, each whole text is one piece.
+    Texts are cut at white space and between a letter and a sign, provided that the tokenizer of
+    ``config`` keeps no context across those places. With any other, each whole text is one piece.
     """
 
-    def __init__(self, definition: str, encode: Callable[[list[str]], Iterable[Sequence[int]]]):
+    def __init__(
+        self, config: dict, highest_id: int, encode: Callable[[list[str]], Iterable[list[int]]]
+    ):
         self._encode = encode
-        self._can_cut = _is_word_level(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._cache = PieceCache(highest_id) if _is_word_level(config) else None
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, and the bounds that part them."""
-        if not self._can_cut:
-            data, offsets = flat_bytes(pa.array(self._packed(texts.to_pylist()), pa.binary()))
-            return np.frombuffer(data, np.int32), offsets // 4
+        if self._cache is None:
+            return flat_values(self._encoded(texts))
         pieces = _split(texts)
-        vocabulary, codes = pieces.distinct()
-        data, offsets = flat_bytes(self._recall(vocabulary).take(codes))
-        return np.frombuffer(data, np.int32), offsets[pieces.bounds] // 4
-
-    def _recall(self, pieces: list[bytes]) -> pa.Array:
-        if self._known_bytes > CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        recalled = pa.array(map(self._known.get, pieces), pa.binary())
-        is_new = recalled.is_null()
-        new = [pieces[place] for place in np.flatnonzero(is_new).tolist()]
-        packed = self._packed(new)
-        self._known.update(zip(new, packed))
-        self._known_bytes += _ENTRY_BYTES * len(new) + sum(map(len, new + packed))
-        return pc.replace_with_mask(recalled, is_new, pa.array(packed, pa.binary()))
-
-    def _packed(self, pieces: list[bytes]) -> list[bytes]:
-        return [
-            array("i", ids).tobytes()
-            for some in batched(pieces, _PIECES_PER_CALL)
-            for ids in self._encode([piece.decode(errors="replace") for piece in some])
-        ]
+        distinct = pieces.values.dictionary_encode()
+        held, recalled = self._cache.recall(distinct.dictionary)
+        missed = np.delete(np.arange(len(distinct.dictionary)), held)
+        encoded = self._encoded(new := distinct.dictionary.take(missed))
+        self._cache.offer(new, encoded)
+        in_order = pa.concat_arrays([recalled, encoded]).take(np.argsort(np.append(held, missed)))
+        ids, bounds = flat_values(in_order.take(distinct.indices))
+        return ids, bounds[pieces.bounds]
+
+    def _encoded(self, pieces: pa.Array) -> pa.Array:
+        texts = (piece.decode(errors="replace") for piece in pieces.to_numpy(False))
+        calls = map(self._encode, map(list, batched(texts, _PIECES_PER_CALL)))
+        return pa.chunked_array(map(list, calls), pa.list_(pa.int32())).combine_chunks()
 
 
 def _split(texts: pa.Array) -> Words:
@@ -146,7 +138,9 @@ def tokenize(documents: DataFrame, tokenizer_path: str, end_id: int | None = Non
     """
 
     def build(definition: str) -> PieceEncoder:
-        return PieceEncoder(definition, _LibraryEncoder(definition))
+        config = json.loads(definition)
+        library = _LibraryEncoder(config, load_tokenizer(definition))
+        return PieceEncoder(config, highest_id(config), library)
 
     encoder = per_worker(documents.sparkSession, build, read_tokenizer(tokenizer_path))
 
@@ -166,8 +160,8 @@ class _LibraryEncoder:
     those marks. Each has at least one, so as many marks as pieces prove that this is right.
     """
 
-    def __init__(self, definition: str):
-        config, self._tokenizer = json.loads(definition), load_tokenizer(definition)
+    def __init__(self, config: dict, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
         mark = config["model"].get("end_of_word_suffix") if _is_word_level(config) else None
         tokens = self._tokenizer.get_vocab().items()
         self._word_ends = {number for token, number in tokens if mark and token.endswith(mark)}

@@ -8,8 +8,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from staffgauge.llm import bpe, jobs, pieces
-from tests.llm.corpus import by_id, chunk, documents
+from staffgauge.llm import bpe, jobs, piece_cache, pieces
+from tests.llm.corpus import by_id, chunk, documents, prose
 from tests.support import frame, sample_table, tuples
 
 # Made-up fragments, some deliberately garbled, on which normalizing and splitting could go wrong.
@@ -71,19 +71,23 @@ def test_rank_array_and_heap_merge_alike(symbols, merges):
     assert bpe.merge_short(symbols, *table) == bpe.merge_long(symbols, *table)
 
 
-def test_a_piece_is_encoded_once_until_the_cache_is_full(monkeypatch):
-    asked = []
+def test_a_piece_is_encoded_once_and_a_frequent_one_outlasts_a_full_cache(monkeypatch):
+    asked, config = [], json.loads(pieces.read_tokenizer(jobs.TOKENIZER))
 
     def lengths(texts):
         asked.extend(texts)
         return [[len(text)] for text in texts]
 
-    encoder = pieces.PieceEncoder(pieces.read_tokenizer(jobs.TOKENIZER), lengths)
+    monkeypatch.setattr(piece_cache, "SLOTS", 64)
+    encoder = pieces.PieceEncoder(config, 99, lengths)
     assert encoder(chunk(["to be, or", "be"]))[0].tolist() == [2, 2, 1, 2, 2]
-    encoder(chunk(["or to"]))
-    monkeypatch.setattr(pieces, "CACHE_BYTES", 10)
-    encoder(chunk(["be"]))
-    assert asked == ["to", "be", ",", "or", "be"]
+    encoder(chunk(["or to be"]))
+    assert asked == ["to", "be", ",", "or"]
+    for seed in range(20):
+        words = ["be", *prose(300, seed, vocabulary=10**6)]
+        assert encoder(chunk([" ".join(words)]))[0].tolist() == list(map(len, words))
+    encoder(chunk(["to be"]))
+    assert (asked.count("be"), asked.count("to")) == (1, 2)
 
 
 def test_unsupported_options_are_refused(spark, tmp_path):
