@@ -30,6 +30,9 @@ _SIGNS = (1, -1, 1, -1)
 # The last columns of a pooled text, which describe the pool as a whole.
 SUMMARIES = 4
 
+# A task shuffles a whole table of sums, so it takes several splits where there are enough.
+_SPLITS_PER_TASK = 8
+
 _WORDS_AND_SIGNS = byte_classes(WHITE_SPACE, DIGITS + LETTERS + NON_ASCII, others=2)
 
 
@@ -51,10 +54,13 @@ def context_sums(documents: DataFrame, rows: int, dimensions: int) -> np.ndarray
             yield pa.record_batch([some, *sums[some].T.copy()], ["row", *axes])
 
     schema = ", ".join(f"{column} BIGINT" for column in ["row", *axes])
-    partial = documents.select("text").mapInArrow(accumulate, schema)
+    texts, cores = documents.select("text"), documents.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, texts.rdd.getNumPartitions() // _SPLITS_PER_TASK)
+    partial = texts.coalesce(tasks).mapInArrow(accumulate, schema)
     used, *totals = partial.groupBy("row").sum(*axes).toArrow().columns
     sums = np.zeros((rows, dimensions), np.int64)
-    sums[used.to_numpy()] = np.column_stack(totals)
+    for axis, total in enumerate(totals):
+        sums[used.to_numpy(), axis] = total
     return sums
 
 
