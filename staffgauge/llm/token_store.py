@@ -2,43 +2,61 @@
 
 A store is a folder of shards that cover ascending ranges of ``doc_id``. A shard has one frame per
 document, holding its ids as little-endian unsigned integers, then a frame that lists the documents'
-ids as signed 64-bit integers, then the seek table. ``manifest.json`` is written last and makes the
-store complete. Tasks reach the folder through PyArrow, so it may be a mount, HDFS, S3 or the like.
+ids as signed 64-bit integers, then the seek table. A Parquet table lists the shards.
+``manifest.json`` names that table, is written last and makes the store complete. Tasks reach the
+folder through PyArrow, so it may be a mount, HDFS, S3 or the like.
 """
 
+import math
 import re
 import uuid
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffgauge.functions.expressions import named
 from staffgauge.llm import seekable
 from staffgauge.llm.batches import bounds_of, flat_bytes, flat_values, lists, records
-from staffgauge.storage import exists, qualified, read_document, write_document
+from staffgauge.storage import exists, materialize, qualified, read_document, write_document
 
 MANIFEST = "manifest.json"
 
-# How many ids per shard are drawn to place the shards' ranges.
-_DRAWS_PER_SHARD = 16
+# Each task writes one range of ids. There are at most so many, each placed by a few drawn ids.
+MAX_RANGES = 32_768
+_DRAWS_PER_RANGE = 16
 _BATCH_TOKENS = 1 << 21
 
+_SHARD_FIGURES = ("range", "part", "first_id", "last_id", "documents", "tokens")
+
 
 def write_token_store(
-    tokens: DataFrame, folder: str, id_bytes: int = 4, shard_documents: int = 32_768, level: int = 3
+    tokens: DataFrame,
+    folder: str,
+    id_bytes: int = 4,
+    shard_documents: int = 32_768,
+    shard_bytes: int = 256 << 20,
+    level: int = 3,
 ) -> None:
     """Write the ``ids`` of every ``doc_id`` into a new store. A complete store is never replaced.
 
+    A task takes about ``shard_documents`` documents, or more once there are ``MAX_RANGES`` tasks.
+    It streams them into files, and begins a new one after about ``shard_bytes``.
+
     Documents are compressed before they are sorted, so the shuffle moves only frames. A task that
     runs again writes the same bytes, and a shard gets its name only once it is whole.
 
     A null list is stored as empty. Rows without a ``doc_id`` can't be asked for and are left out;
     rows that share one are all stored. An id that doesn't fit into ``id_bytes`` is an error.
+    A document of any length is one frame. Other columns are ignored, and an empty table gives a
+    complete store without shards.
     """
     spark = tokens.sparkSession
     if id_bytes not in (2, 4):
@@ -50,19 +68,19 @@ def write_token_store(
     cuts = _range_starts(rows, shard_documents)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if first := next(batches, None):
-            shard = first["shard"][0].as_py()
-            sizes = _write_shard(_shard_path(location, shard), chain([first], batches))
-            counts = {"documents": [len(sizes)], "tokens": [sizes.sum() // id_bytes]}
-            yield pa.record_batch({"shard": [shard], **counts})
+        for shard, slices in groupby(_by_shard(batches, shard_bytes), itemgetter(0)):
+            doc_ids, sizes = _write_shard(_shard_path(location, *shard), map(itemgetter(1), slices))
+            figures = *shard, doc_ids[0], doc_ids[-1], len(sizes), sizes.sum() // id_bytes
+            yield pa.record_batch([[figure] for figure in figures], _SHARD_FIGURES)
 
-    framed = rows.select("doc_id", _shard_of(cuts), _frame(id_bytes, level).alias("packed"))
-    dealt = framed.select("shard", "doc_id", "packed.*").repartitionById(len(cuts) + 1, "shard")
-    ordered = dealt.sortWithinPartitions("doc_id", "frame")
-    written = ordered.mapInArrow(write, "shard BIGINT, documents BIGINT, tokens BIGINT").collect()
-    shards = [row.asDict() for row in sorted(written)]
-    manifest = {"id_bytes": id_bytes, "range_starts": cuts.tolist(), "shards": shards}
-    write_document(spark, f"{folder}/{MANIFEST}", manifest)
+    framed = rows.select("doc_id", _range_of(cuts), _frame(id_bytes, level).alias("packed"))
+    dealt = framed.select("range", "doc_id", "packed.*").repartitionById(len(cuts) + 1, "range")
+    schema = ", ".join(f"{figure} BIGINT" for figure in _SHARD_FIGURES)
+    shards = materialize(dealt.sortWithinPartitions("doc_id", "frame").mapInArrow(write, schema))
+    listing = f"shards-{uuid.uuid4().hex}"
+    _with_starts(shards).write.parquet(f"{folder}/{listing}")
+    layout = {"range_starts": cuts.tolist(), "listing": listing, "shards": shards.count()}
+    write_document(spark, f"{folder}/{MANIFEST}", {"id_bytes": id_bytes, **layout})
 
 
 def read_token_store(
@@ -78,42 +96,57 @@ def read_token_store(
     if manifest is None:
         raise FileNotFoundError(f"{folder} holds no complete token store")
     location, id_bytes = qualified(spark, folder), manifest["id_bytes"]
-    cuts = np.array(manifest["range_starts"], np.int64)
-    totals = bounds_of([shard["tokens"] for shard in manifest["shards"]])
-    starts = {shard["shard"]: start for shard, start in zip(manifest["shards"], totals.tolist())}
-    reads_all = wanted is None
+    shards = spark.read.parquet(f"{folder}/{manifest['listing']}")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            doc_ids = None if reads_all else batch["doc_id"].to_numpy()
-            for shard in starts.keys() & batch["shard"].unique().to_pylist():
-                path = _shard_path(location, shard)
-                yield from _read_shard(path, starts[shard], id_bytes, doc_ids, packed)
-
-    if reads_all:
-        requests = spark.range(0, len(cuts) + 1, 1, len(cuts) + 1).toDF("shard")
-    else:
+        for shard in (shard for batch in batches for shard in batch.to_pylist()):
+            path = _shard_path(location, shard["range"], shard["part"])
+            yield from _read_shard(path, shard["start"], id_bytes, shard.get("doc_ids"), packed)
+
+    if wanted is not None:
         ids = wanted.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id").distinct()
-        requests = ids.select("doc_id", _shard_of(cuts)).repartition("shard")
-        requests = requests.sortWithinPartitions("doc_id")
+        placed = ids.select("doc_id", _range_of(np.array(manifest["range_starts"], np.int64)))
+        asked = placed.join(shards, "range").where("doc_id BETWEEN first_id AND last_id")
+        shards = asked.groupBy(shards.columns).agg(*named(doc_ids="collect_list(doc_id)"))
+    requests = shards.repartition(max(1, min(manifest["shards"], MAX_RANGES)))
     kind = "BINARY" if packed else "ARRAY<INT>"
     return requests.mapInArrow(read, f"doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids {kind}")
 
 
 def _range_starts(rows: DataFrame, shard_documents: int) -> np.ndarray:
-    """The first id of every shard but the first. Only the id column is read for them."""
-    one_in = max(1, shard_documents // _DRAWS_PER_SHARD)
+    """The first id of every range but the first. Only the id column is read for them."""
+    documents = max(shard_documents, math.ceil(rows.count() / MAX_RANGES))
+    one_in = max(1, documents // _DRAWS_PER_RANGE)
     drawn = rows.select("doc_id").where(f"pmod(xxhash64(doc_id), {one_in}) = 0").distinct()
-    step = shard_documents // one_in
+    step = documents // one_in
     return np.sort(drawn.toArrow()["doc_id"].to_numpy())[step::step]
 
 
-def _shard_of(cuts: np.ndarray) -> Column:
+def _range_of(cuts: np.ndarray) -> Column:
     @F.arrow_udf("INT")
-    def shard(doc_ids: pa.Array) -> pa.Array:
+    def range_of(doc_ids: pa.Array) -> pa.Array:
         return pa.array(np.searchsorted(cuts, doc_ids.fill_null(0), side="right"), pa.int32())
 
-    return shard("doc_id").alias("shard")
+    return range_of("doc_id").alias("range")
+
+
+def _by_shard(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[tuple]:
+    """Slices of a range's batches, each after the numbers of its range and of its part in that."""
+    written = 0
+    for batch in batches:
+        offsets = written + bounds_of(pc.binary_length(batch["frame"]).to_numpy())
+        parts, firsts = np.unique(offsets[:-1] // shard_bytes, return_index=True)
+        for part, first, end in zip(parts.tolist(), firsts, [*firsts[1:], len(batch)]):
+            yield (batch["range"][0].as_py(), part), batch[first:end]
+        written = offsets[-1]
+
+
+def _with_starts(shards: DataFrame) -> DataFrame:
+    """Add the tokens before each shard. Only the bounded ranges are totalled in one task."""
+    ranges = shards.groupBy("range").agg(*named(total="sum(tokens)"))
+    before = ranges.selectExpr("range", "sum(total) OVER (ORDER BY range) - total AS before")
+    within = "sum(tokens) OVER (PARTITION BY range ORDER BY part) - tokens"
+    return shards.join(before, "range").selectExpr(*shards.columns, f"before + {within} AS start")
 
 
 def _frame(id_bytes: int, level: int) -> Column:
@@ -133,13 +166,14 @@ def _frame(id_bytes: int, level: int) -> Column:
     return compress("ids")
 
 
-def _shard_path(location: str, shard: int) -> str:
+def _shard_path(location: str, number: int, part: int = 0) -> str:
     """The shard's URI for PyArrow, which knows Hadoop's schemes for S3 only as ``s3``."""
-    return f"{re.sub('^s3[an]:', 's3:', location)}/shard-{shard:07d}.zst"
+    name = f"shard-{number:07d}_{part:05d}" if part else f"shard-{number:07d}"
+    return f"{re.sub('^s3[an]:', 's3:', location)}/{name}.zst"
 
 
-def _write_shard(uri: str, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    """Stream sorted frames into a file, and return the sizes of their contents."""
+def _write_shard(uri: str, batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """Stream sorted frames into a file, and return their ids and the sizes of their contents."""
     file_system, path = FileSystem.from_uri(uri)
     folder = path.rpartition("/")[0]
     file_system.create_dir(folder)
@@ -156,7 +190,7 @@ def _write_shard(uri: str, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         table = np.vstack(entries)
         file.write(frame + seekable.seek_table(table))
     file_system.move(attempt, path)
-    return table[:-1, 1]
+    return np.frombuffer(index, "<i8"), table[:-1, 1]
 
 
 def _read_shard(

@@ -10,9 +10,9 @@ import xxhash
 import zstandard
 from pyspark.errors import PythonException
 
-from staffgauge.llm import jobs, pieces
+from staffgauge.llm import jobs, pieces, token_store
 from staffgauge.llm.token_store import _shard_path, read_token_store, write_token_store
-from tests.support import frame, sample_table, tuples
+from tests.support import frame, read_json, sample_table, tuples
 
 SCHEMA = "doc_id BIGINT, ids ARRAY<INT>"
 
@@ -32,6 +32,20 @@ def test_documents_come_back_in_order_across_shards(spark, tmp_path):
     assert tuples(chosen) == [expected[1], expected[100]]
 
 
+def test_ranges_are_bounded_and_shards_are_sized_by_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_store, "MAX_RANGES", 3)
+    rows = list(enumerate(np.random.default_rng(0).integers(2**30, size=(600, 25)).tolist()))
+    table = frame(spark, SCHEMA, rows)
+    write_token_store(table, str(tmp_path), shard_documents=8, shard_bytes=5000)
+    sizes = [path.stat().st_size for path in tmp_path.glob("*.zst")]
+    assert len(sizes) > 12 and max(sizes) < 6500
+    assert len(read_json(tmp_path, "manifest.json")["range_starts"]) <= 3
+    expected = [(doc_id, 25 * doc_id, 25, ids) for doc_id, ids in rows]
+    assert tuples(read_token_store(spark, str(tmp_path))) == expected
+    wanted = spark.range(0, 700, 7).toDF("doc_id")
+    assert tuples(read_token_store(spark, str(tmp_path), wanted)) == expected[::7]
+
+
 def test_files_are_plain_zstandard_and_damage_stays_within_its_frame(spark, tmp_path):
     write_token_store(frame(spark, SCHEMA, [(7, [1, 2]), (8, [3])]), str(tmp_path), id_bytes=2)
     (path,) = tmp_path.glob("*.zst")
