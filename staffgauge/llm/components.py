@@ -12,6 +12,9 @@ from staffgauge.storage import materialize
 
 LINKS = "id BIGINT, parent BIGINT"
 
+# A task joins this many links at a time, however large its partition is.
+MAX_HELD_LINKS = 1 << 21
+
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
     """Join the sets of each pair in place. Every node then points at the smallest of its set."""
@@ -32,7 +35,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         "greatest(id, parent) AS id", "least(id, parent) AS parent"
     )
     while True:
-        forest = materialize(edges.repartition("id").mapInArrow(_contract, LINKS))
+        dealt = edges.distinct().repartition("id").sortWithinPartitions("id")
+        forest = materialize(contract_partitions(dealt))
         unsettled = materialize(_unsettled_nodes(forest))
         count = unsettled.count()
         if not count:
@@ -42,14 +46,30 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = jumped.selectExpr("id", "coalesce(above, parent) AS parent")
 
 
+def contract_partitions(links: DataFrame) -> DataFrame:
+    """Links that connect the same ids, but about one per id and partition, without a shuffle."""
+    return links.select("id", "parent").mapInArrow(_contract, LINKS)
+
+
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    ends = [np.stack([batch["id"], batch["parent"]]) for batch in batches]
-    if ends:
-        ids, nodes = np.unique(np.hstack(ends), return_inverse=True)
-        roots = np.arange(len(ids))
-        unite(roots, *nodes.reshape(2, -1))
-        below = ids != ids[roots]
-        yield pa.record_batch({"id": ids[below], "parent": ids[roots][below]})
+    """The last id's link is held back, so an id whose links come in a row ends up with one."""
+    held = []
+    for batch in batches:
+        held.append(np.stack([batch["id"], batch["parent"]]))
+        if sum(ends.shape[1] for ends in held) >= MAX_HELD_LINKS:
+            forest = _forest(held)
+            is_last = forest[0] == held[-1][0, -1]
+            held = [forest[:, is_last]]
+            yield pa.record_batch(list(forest[:, ~is_last]), ["id", "parent"])
+    if held:
+        yield pa.record_batch(list(_forest(held)), ["id", "parent"])
+
+
+def _forest(links: list[np.ndarray]) -> np.ndarray:
+    ids, nodes = np.unique(np.hstack(links), return_inverse=True)
+    roots = np.arange(len(ids))
+    unite(roots, *nodes)
+    return np.stack([ids, ids[roots]])[:, ids != ids[roots]]
 
 
 def _unsettled_nodes(forest: DataFrame) -> DataFrame:

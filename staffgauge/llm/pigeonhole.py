@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from staffgauge.functions.expressions import named, with_columns
 from staffgauge.llm.batches import as_matrix, bounds_of, flat_bytes, lists, records
 from staffgauge.llm.cells import CellTree
-from staffgauge.llm.components import connected_components, unite
+from staffgauge.llm.components import connected_components, contract_partitions, unite
 from staffgauge.llm.frames import join_side
 from staffgauge.storage import materialize
 
@@ -72,7 +72,8 @@ def link_similar_vectors(
 
     Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing,
     and vectors of different lengths don't link with each other. Rows without an id are left out.
-    Rows that share an id count once, with the greatest of their vectors.
+    Rows that share an id count once, with the greatest of their vectors. Other columns are ignored,
+    and an empty table gives no rows.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("A cosine lies between -1 and 1")
@@ -91,7 +92,8 @@ def link_similar_vectors(
     found = materialize(reduce(DataFrame.union, joins, nothing))
 
     degrees = found.groupBy("id").agg(*named(links="sum(links)"))
-    placed = originals.join(degrees, "id", "left").join(connected_components(found), "id", "left")
+    components = connected_components(contract_partitions(found))
+    placed = originals.join(degrees, "id", "left").join(components, "id", "left")
     answers = placed.selectExpr(
         "fingerprint", "copies - 1 + nvl(links, 0) AS links", "coalesce(parent, id) AS root"
     )
@@ -117,13 +119,13 @@ def _range_join(
         return _packed(grid.clip(-_GRID_STEPS, _GRID_STEPS).astype(np.int8))
 
     alike = originals.where(f"size(vector) = {length}").select("id", "copies", "vector")
-    points = materialize(alike.withColumn("grid", rotate("vector")))
-    visits = _visit_cells(points.select("id", "grid"), count, space, layout)
+    points = materialize(alike.select("id", rotate("vector").alias("grid")))
+    visits = _visit_cells(points, count, space, layout)
     tiled = _deal_into_tiles(visits, layout)
     screened = tiled.groupBy(_TILE).applyInArrow(
         lambda tile: _screen_tile(tile, space), tiled.drop("grid").schema
     )
-    candidates = points.join(join_side(screened), "id").groupBy(_TILE)
+    candidates = points.join(join_side(screened), "id").join(alike, "id").groupBy(_TILE)
     return candidates.applyInArrow(
         lambda tile: _verify_tile(tile, space), "id BIGINT, parent BIGINT, links BIGINT"
     )

@@ -3,9 +3,10 @@
 import random
 from itertools import pairwise
 
+from staffgauge.llm import components
 from staffgauge.llm.components import LINKS, connected_components
 from tests.llm.corpus import smallest_reachable
-from tests.support import frame
+from tests.support import configured, frame
 
 
 def test_long_chains_and_stars_end_at_their_smallest_ids(spark, as_if_large):
@@ -16,5 +17,14 @@ def test_long_chains_and_stars_end_at_their_smallest_ids(spark, as_if_large):
     assert sorted(found) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
 
 
+def test_a_task_may_hold_only_a_few_links_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(components, "MAX_HELD_LINKS", 10)
+    links = [*pairwise(random.Random(2).sample(range(60), 60)), *((999, n) for n in range(70, 130))]
+    expected = smallest_reachable({node for link in links for node in link}, links)
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        found = connected_components(frame(spark, LINKS, links)).collect()
+    assert sorted(found) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
+
+
 def test_no_links_give_no_rows(spark):
     assert connected_components(frame(spark, LINKS, [])).count() == 0
