@@ -125,7 +125,9 @@ def _range_join(
     screened = tiled.groupBy(_TILE).applyInArrow(
         lambda tile: _screen_tile(tile, space), tiled.drop("grid").schema
     )
-    candidates = points.join(join_side(screened), "id").join(alike, "id").groupBy(_TILE)
+    wanted = join_side(screened)
+    vectors = alike.join(wanted, "id", "left_semi")
+    candidates = points.join(wanted, "id").join(vectors, "id").groupBy(_TILE)
     return candidates.applyInArrow(
         lambda tile: _verify_tile(tile, space), "id BIGINT, parent BIGINT, links BIGINT"
     )
