@@ -10,7 +10,7 @@ from staffgauge.functions.numbers import parse_decimal, parse_whole
 from staffgauge.operators.joins import lookup_side
 from staffgauge.operators.ranking import top_per_group
 from staffgauge.session import side_by_side
-from staffgauge.sources.csv_pieces import PIECE_COLUMNS, files_in_pieces
+from staffgauge.sources.csv_pieces import PIECE_COLUMNS, files_in_pieces, payloads_in_pieces
 from staffgauge.sources.datasets import write_parquet
 from staffgauge.sources.deliveries import (
     WORKBOOK_TOPICS,
@@ -70,8 +70,10 @@ def import_tables(
     """
     output_dir = output_folder(spark, output_dir, "tables")
     exports = _exports_in(spark, folder) if folder else read_table(spark, data_dir, "exports")
-    files = exports.withColumnsRenamed({"export_id": "delivery_id", "table_name": "topic"})
-    opened = materialize(open_files(spread(files), EXPORTED, aliases={}))
+    files = spread(exports.withColumnsRenamed({"export_id": "delivery_id", "table_name": "topic"}))
+    if not folder:
+        files = payloads_in_pieces(files, is_csv=f"NOT {one_of('topic', WORKBOOK_TOPICS)}")
+    opened = materialize(open_files(files, EXPORTED, aliases={}))
 
     def accepted(table: str, *also: str) -> DataFrame:
         records = accepted_records(opened, table, *also, topics=EXPORTED)

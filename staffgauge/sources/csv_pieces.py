@@ -27,11 +27,26 @@ MAX_WHOLE_BYTES = 16 << 20
 
 PIECE_COLUMNS = ("charset", "records_before")
 
-# As in Python's csv module, a quote only counts at the start of a cell.
-_QUOTED_REST = rb'(?:[^"]++|"")*+"'
-_CELL = rb'(?:"%s|(?!"))[^,\r\n]*+' % _QUOTED_REST
-_RECORD = re.compile(rb"[\r\n]*+%s(?:,%s)*+[\r\n]" % (_CELL, _CELL))
-_RECORD_REST = re.compile(rb"%s[^,\r\n]*+(?:,%s)*+[\r\n]" % (_QUOTED_REST, _CELL))
+
+class Dialect(NamedTuple):
+    """Patterns for a ``record`` with the empty lines before it, and its ``rest`` from a quote."""
+
+    record: re.Pattern
+    rest: re.Pattern
+
+    @classmethod
+    def ending_at(cls, breaks: bytes, empty_line: bytes) -> "Dialect":
+        """Records that end at any of ``breaks``. A quote only counts at the start of a cell."""
+        quoted_rest = rb'(?:[^"]++|"")*+"'
+        cell = rb'(?:"%s|(?!"))[^,%s]*+' % (quoted_rest, breaks)
+        further = rb"(?:,%s)*+[%s]" % (cell, breaks)
+        whole = rb"(?:%s)*+%s%s" % (empty_line, cell, further)
+        return cls(re.compile(whole), re.compile(rb"%s[^,%s]*+%s" % (quoted_rest, breaks, further)))
+
+
+# A carriage return by itself ends a record for Python's csv module, but is text to Spark's reader.
+PYTHON_CSV = Dialect.ending_at(rb"\r\n", empty_line=rb"[\r\n]")
+SPARK_CSV = Dialect.ending_at(rb"\n", empty_line=rb"\r?\n")
 
 
 class _Scan(NamedTuple):
@@ -87,18 +102,40 @@ def files_in_pieces(spark: SparkSession, folder: str, is_csv: str = "true") -> D
     def paths(cut: bool) -> list[str]:
         return [literal_path(file.path) for file in listed if file.cut == cut]
 
-    described = lookup_side(large.selectExpr("*", f"{_FILE} AS file"))
-    pieces = _in_pieces(spark.read.text(paths(True), lineSep="\n"), described)
+    pieces = with_columns(
+        runs_of_records(spark.read.text(paths(True), lineSep="\n"), large, PYTHON_CSV),
+        content="if(record_no = 0, header, concat(header, records))",
+        records_before="nullif(record_no, 0) - 1",
+    )
     # Only a condition on the length keeps Spark from loading a file, so the others are named.
     uncut = spark.read.format("binaryFile").load(paths(False)).select("*", *unknown)
-    parts = (rows.select(whole.columns) for rows in (pieces.join(described, "file"), uncut))
+    parts = (rows.select(whole.columns) for rows in (pieces, uncut))
     return DataFrame.union(*parts).union(whole.where(f"NOT {is_large}"))
 
 
-def _in_pieces(lines: DataFrame, files: DataFrame) -> DataFrame:
+def payloads_in_pieces(files: DataFrame, is_csv: str = "true") -> DataFrame:
+    """As :func:`files_in_pieces`, for files that a table holds in its column ``payload``.
+
+    One task has to read such a file, but only looks for the ends of its records. The pieces are
+    then dealt out among all tasks, which do the slower work of taking the cells apart.
+    """
+    is_cut = f"(length(payload) > {MAX_WHOLE_BYTES} AND ({is_csv})) IS TRUE"
+    whole = with_columns(files, charset="string(NULL)", records_before="bigint(NULL)")
+    cut = partial(_cut_payloads, MAX_WHOLE_BYTES // 4)
+    pieces = whole.where(is_cut).mapInArrow(cut, whole.schema.toNullable())
+    return whole.where(f"NOT ({is_cut})").union(pieces.hint("rebalance"))
+
+
+def runs_of_records(lines: DataFrame, files: DataFrame, dialect: Dialect) -> DataFrame:
+    """Put the ``lines`` of some files together as runs of whole ``records``.
+
+    ``files`` is a binary scan of the same files with their ``length``. A run has its columns, the
+    ``charset`` and ``header``, and the ``record_no`` that it starts at. Record 0 is the header.
+    """
+    files = lookup_side(files.selectExpr("*", f"{_FILE} AS file"))
     place = named(file=_FILE, split="_metadata.file_block_start")
     located = lines.select(*place, *named(line="binary(value)"))
-    scan = partial(_scanned_pieces, MAX_WHOLE_BYTES // 4)
+    scan = partial(_scanned_pieces, dialect, MAX_WHOLE_BYTES // 4)
     # Stored, so that the file is read once and both passes see the same pieces.
     scanned = materialize(located.mapInArrow(scan, from_arrow_schema(_SCANNED)))
     sized = with_columns(scanned, size="length(content)").drop("content")
@@ -119,19 +156,48 @@ def _in_pieces(lines: DataFrame, files: DataFrame) -> DataFrame:
     bodies = with_columns(placed, record_no="first_no + 1", records=between("head", "tail"))
     headers = seams.where("record_no = 0").selectExpr("file", "concat(mark, records) AS header")
     parts = seams.union(bodies.where("tail > head").select(seams.columns))
-    return parts.join(lookup_side(headers), "file").selectExpr(
-        "file",
-        "charset",
-        "if(record_no = 0, header, concat(header, records)) AS content",
-        "nullif(record_no, 0) - 1 AS records_before",
-    )
+    return parts.join(lookup_side(headers), "file").join(files, "file")
+
+
+def _cut_payloads(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in range(len(batch)):
+            [file] = batch.slice(row, 1).to_pylist()
+            file["charset"] = charset_of(file["payload"])
+            for before, content in _headed_pieces(file["payload"], file["charset"], size):
+                piece = {**file, "payload": content, "records_before": before}
+                yield pa.RecordBatch.from_pylist([piece], batch.schema)
+
+
+def _headed_pieces(payload: bytes, charset: str, size: int) -> Iterator[tuple[int | None, bytes]]:
+    """The header alone, then the header with each run of records and the number before that."""
+    is_marked = charset == "utf-8" and payload.startswith(codecs.BOM_UTF8)
+    first = PYTHON_CSV.record.match(payload, is_marked * len(codecs.BOM_UTF8))
+    ends = _record_ends(first, PYTHON_CSV)
+    start, before = next(ends, len(payload)), 0
+    header = payload[:start]
+    yield None, header
+    for number, end in enumerate(ends, start=1):
+        if end - start >= size:
+            yield before, header + payload[start:end]
+            start, before = end, number
+    if start < len(payload):
+        yield before, header + payload[start:]
+
+
+def _record_ends(found: re.Match | None, dialect: Dialect) -> Iterator[int]:
+    while found:
+        yield found.end()
+        found = dialect.record.match(found.string, found.end())
 
 
-def _scanned_pieces(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scanned_pieces(
+    dialect: Dialect, size: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     for split, own in groupby(rows, itemgetter(0, 1)):
         for number, content in enumerate(_joined(map(itemgetter(2), own), size)):
-            scans = [_scan(content, _RECORD), _scan(content, _RECORD_REST)]
+            scans = [_scan(content, dialect, starts_open) for starts_open in (False, True)]
             piece = (*split, number, content, charset_of(content) == "utf-8", scans)
             yield pa.record_batch([[value] for value in piece], _SCANNED)
 
@@ -147,13 +213,11 @@ def _joined(lines: Iterator[bytes], size: int) -> Iterator[bytes]:
         yield bytes(content)
 
 
-def _scan(content: bytes, first_record: re.Pattern) -> _Scan:
-    ends, found = [], first_record.match(content)
-    while found:
-        ends.append(found.end())
-        found = _RECORD.match(content, ends[-1])
+def _scan(content: bytes, dialect: Dialect, starts_open: bool) -> _Scan:
+    first = dialect.rest if starts_open else dialect.record
+    ends = list(_record_ends(first.match(content), dialect))
     if not ends:
-        is_open = first_record is _RECORD_REST or content.strip(b"\r\n") != b""
+        is_open = starts_open or content.strip(b"\r\n") != b""
         return _Scan(len(content), len(content), 0, int(is_open))
     return _Scan(ends[0], ends[-1], len(ends), int(content[ends[-1] :].strip(b"\r\n") != b""))
 

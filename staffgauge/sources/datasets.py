@@ -2,17 +2,23 @@
 
 import csv
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from staffgauge.functions.expressions import literal, named, with_columns
+from staffgauge.sources import csv_pieces
 from staffgauge.storage import require_replaceable
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-# Quoted line breaks make a CSV file unsplittable, so no single file may grow large.
+# Sharing out a file with quoted line breaks takes a further pass, which these files don't need.
 ROWS_PER_CSV_FILE = 500_000
 
+# No task reads more of a file than this, however many other files keep the cluster busy.
+MAX_TASK_BYTES = 512 << 20
+
 _CSV_FORMAT = {"header": True, "quote": '"', "escape": '"'}
 
 # Spark cannot decode Windows-1254. Latin-1 keeps every byte as one character instead, and a
@@ -20,6 +26,19 @@ _CSV_FORMAT = {"header": True, "quote": '"', "escape": '"'}
 _BYTE_CHARSET = "iso-8859-1"
 _UPPER_BYTES = bytes(range(0x80, 0x100))
 
+# A record that isn't an empty line. In a file that was cut short, the last quote may stay open.
+_CELL = r'(?:"(?:[^"]++|"")*+"?)?+[^,\n]*+'
+_RECORD = rf"(?=[^\n]){_CELL}(?:,{_CELL})*+"
+
+
+class _Files(NamedTuple):
+    """The header that some CSV files share, how it ends, and the bytes of the largest and all."""
+
+    header: list[str]
+    any_crlf: bool
+    largest: int
+    total: int
+
 
 def write_csv(rows: DataFrame, path: str, *, byte_order_mark: bool = False) -> None:
     """Replace the data set at ``path`` with headed UTF-8 CSV that keeps text exactly as it is.
@@ -44,14 +63,23 @@ def read_csv(
     Files may be UTF-8, with or without a byte order mark, or Windows-1254, which is assumed for
     every record that isn't valid UTF-8. Empty cells and unreadable numbers give null, but with
     ``keep_empty_text`` a pair of quotes gives empty text.
+
+    Records end in LF, or also in CRLF if their file's header does. A file that would keep the other
+    tasks waiting is cut between its records and read by many, which gives the same rows.
     """
-    reader = spark.read.options(**_CSV_FORMAT, multiLine=True, encoding=_BYTE_CHARSET)
-    if keep_empty_text:
-        # The parser puts this into unquoted empty cells, and no Latin-1 text can equal it.
-        reader = reader.option("nullValue", "\N{EMPTY SET}")
-    header = _common_header(spark, path)
+    # The parser puts this into unquoted empty cells, and no Latin-1 text can equal it.
+    options = {**_CSV_FORMAT, "nullValue": "\N{EMPTY SET}" if keep_empty_text else ""}
+    header, any_crlf, largest, total = _describe(spark, path)
     schema = ", ".join(f"`{name}` {types.get(name, 'string')}" for name in header)
-    rows = reader.schema(schema).csv(path).selectExpr(*(name for name in types if name in header))
+    reader = spark.read.options(**options, multiLine=True, lineSep="\n", encoding=_BYTE_CHARSET)
+    rows = reader.csv(path, schema)
+    share = total // spark.sparkContext.defaultParallelism
+    # Once Spark's reader expects CRLF, it silently runs together records that end in LF.
+    limit = 0 if any_crlf else min(max(2 * share, csv_pieces.MAX_WHOLE_BYTES), MAX_TASK_BYTES)
+    if largest > limit:
+        shared_out = _read_in_pieces(spark, path, limit, schema, options)
+        rows = rows.where(f"_metadata.file_size <= {limit}").union(shared_out)
+    rows = rows.selectExpr(*(name for name in types if name in header))
 
     strings = [column for column, kind in rows.dtypes if kind == "string"]
     raw = {column: f"string(encode({column}, '{_BYTE_CHARSET}'))" for column in strings}
@@ -62,19 +90,39 @@ def read_csv(
     return with_columns(rows, **texts)
 
 
-def _common_header(spark: SparkSession, path: str) -> list[str]:
+def _read_in_pieces(
+    spark: SparkSession, path: str, above_bytes: int, schema: str, options: Mapping
+) -> DataFrame:
+    """The rows of the larger files. Their cells go through the same parser as all others."""
+    lines = spark.read.text(path, lineSep="\n").where(f"_metadata.file_size > {above_bytes}")
+    files = spark.read.format("binaryFile").load(path).where(f"length > {above_bytes}")
+    runs = csv_pieces.runs_of_records(lines, files.select("length"), csv_pieces.SPARK_CSV)
+    each = f"explode(regexp_extract_all(decode(records, '{_BYTE_CHARSET}'), {literal(_RECORD)}, 0))"
+    bodies = runs.where("record_no > 0").selectExpr("records", "endswith(header, X'0D0A') AS crlf")
+    trimmed = r"if(crlf AND endswith(line, '\r'), left(line, length(line) - 1), line) AS record"
+    records = bodies.selectExpr("crlf", f"{each} AS line").selectExpr(trimmed).where("record != ''")
+    return records.select(F.from_csv("record", schema, options).alias("row")).select("row.*")
+
+
+def _describe(spark: SparkSession, path: str) -> _Files:
     """Spark assigns cells by position, so a file in another order would swap columns unnoticed."""
-    lines = spark.read.text(path).where("_metadata.file_block_start = 0 AND value != ''")
-    firsts = lines.groupBy("_metadata.file_path").agg(*named(line="binary(first(value))"))
-    layouts = {}
-    for line, file in firsts.groupBy("line").agg(*named(file="min(file_path)")).collect():
-        text = line.removeprefix(BYTE_ORDER_MARK.encode()).decode(_BYTE_CHARSET)
-        layouts[tuple(next(csv.reader([text])))] = file
+    lines = spark.read.text(path, lineSep="\n")
+    leading = lines.where("_metadata.file_block_start = 0 AND value != ''")
+    firsts = leading.groupBy("_metadata.file_path", "_metadata.file_size").agg(
+        *named(line=r"binary(first(value) FILTER (WHERE value != '\r'))"),
+        *named(crlf=r"endswith(first(value), '\r')"),
+    )
+    figures = named(file="min(file_path)", largest="max(file_size)", total="sum(file_size)")
+    kinds, layouts = firsts.groupBy("line", "crlf").agg(*figures).collect(), {}
+    for kind in (kind for kind in kinds if kind.line):
+        text = kind.line.removeprefix(BYTE_ORDER_MARK.encode()).decode(_BYTE_CHARSET)
+        layouts[tuple(next(csv.reader([text])))] = kind.file
     if len(layouts) > 1:
         raise ValueError("The headers of {} and {} differ".format(*sorted(layouts.values())))
     if not layouts:
         raise ValueError(f"No file at {path} has a header")
-    return list(*layouts)
+    sizes = max(kind.largest for kind in kinds), sum(kind.total for kind in kinds)
+    return _Files(list(*layouts), any(kind.crlf for kind in kinds), *sizes)
 
 
 def write_json_lines(rows: DataFrame, path: str) -> None:
