@@ -19,11 +19,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from staffgauge.functions.expressions import named, with_columns
-from staffgauge.llm.batches import as_matrix, bounds_of, flat_bytes, lists, records
+from staffgauge.llm.batches import bounds_of, flat_bytes, flat_values, lists, records
 from staffgauge.llm.cells import CellTree
 from staffgauge.llm.components import connected_components, contract_partitions, unite
 from staffgauge.llm.frames import join_side
@@ -86,8 +86,7 @@ def link_similar_vectors(
     equal = vectors.where("fingerprint IS NOT NULL").groupBy("fingerprint")
     originals = equal.agg(*named(id="min(id)", copies="count(*)", vector="any_value(vector)"))
     originals = materialize(originals)
-    lengths = originals.groupBy(F.size("vector")).count().where("`count` > 1").collect()
-    joins = [_range_join(originals, *length, min_cosine, layout) for length in lengths]
+    joins = [_range_join(originals, *span, min_cosine, layout) for span in _spans(originals)]
     nothing = originals.limit(0).selectExpr("id", "id AS parent", "copies AS links")
     found = materialize(reduce(DataFrame.union, joins, nothing))
 
@@ -105,20 +104,31 @@ def link_similar_vectors(
     )
 
 
+def _spans(originals: DataFrame) -> list[Row]:
+    """The shortest and longest vectors that are joined together, and about how many those are.
+
+    Lengths between two powers of two share a join, so there are at most 32 however many occur.
+    """
+    lengths = originals.groupBy(F.expr("size(vector) AS length")).agg(*named(vectors="count(*)"))
+    figures = named(shortest="min(length)", longest="max(length)", vectors="sum(vectors)")
+    octaves = lengths.where("vectors > 1").groupBy(F.expr("ceil(log2(length)) AS octave"))
+    return octaves.agg(*figures).drop("octave").collect()
+
+
 def _range_join(
-    originals: DataFrame, length: int, count: int, min_cosine: float, layout: Layout
+    originals: DataFrame, shortest: int, longest: int, count: int, min_cosine: float, layout: Layout
 ) -> DataFrame:
-    """Per tile and linked vector of this length: its ``links`` there, and its ``parent``."""
-    space = _Subspaces(length, layout.block_size, min_cosine)
+    """Per tile and linked vector of these lengths: its ``links`` there, and its ``parent``."""
+    space = _Subspaces(longest, layout.block_size, min_cosine)
     rotation = space.rotation(layout.seed)
 
     @F.arrow_udf("BINARY")
     def rotate(rows: pa.Array) -> pa.Array:
-        scaled, norms = _scaled(as_matrix(rows, length))
+        scaled, norms = _scaled(_padded(rows, longest)[0])
         grid = np.rint(scaled / norms[:, None] @ rotation * space.steps_per_unit)
         return _packed(grid.clip(-_GRID_STEPS, _GRID_STEPS).astype(np.int8))
 
-    alike = originals.where(f"size(vector) = {length}").select("id", "copies", "vector")
+    alike = originals.where(F.size("vector").between(shortest, longest)).drop("fingerprint")
     points = materialize(alike.select("id", rotate("vector").alias("grid")))
     visits = _visit_cells(points, count, space, layout)
     tiled = _deal_into_tiles(visits, layout)
@@ -225,6 +235,14 @@ def _visit_cells(points: DataFrame, count: int, space: _Subspaces, layout: Layou
     return points.select("*", F.inline(route("grid")))
 
 
+def _padded(vectors: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors as rows that go on with zeros, which changes no cosine, and their own lengths."""
+    values, bounds = flat_values(vectors)
+    matrix, lengths = np.zeros((len(vectors), width), values.dtype), np.diff(bounds)
+    matrix[np.arange(width) < lengths[:, None]] = values
+    return matrix, lengths
+
+
 def _scaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The vectors and their norms, scaled by powers of two, which is exact and stops overflow."""
     _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
@@ -244,9 +262,10 @@ def _screen_tile(tile: pa.Table, space: _Subspaces) -> pa.Table:
 def _verify_tile(tile: pa.Table, space: _Subspaces) -> pa.Table:
     """Link a tile's candidates by the cosines of the vectors as given, in double precision."""
     ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
-    vectors = as_matrix(tile["vector"], space.length)
+    vectors, lengths = _padded(tile["vector"].combine_chunks(), space.length)
     links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
     for probes, targets, pairs in _candidates(tile, space):
+        pairs &= lengths[probes, None] == lengths[targets]
         pairs &= _cosines(vectors[probes], vectors[targets]) >= space.min_cosine
         links[probes] += np.einsum("ij,j->i", pairs, copies[targets])
         links[targets] += np.einsum("ij,i->j", pairs, copies[probes])

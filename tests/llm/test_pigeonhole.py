@@ -1,8 +1,11 @@
 """The subspace pigeonhole join against all pairs."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
+from staffgauge.llm import pigeonhole
 from staffgauge.llm.cells import CellTree
 from staffgauge.llm.pigeonhole import Layout, _Subspaces, link_similar_vectors
 from tests.llm.corpus import smallest_reachable
@@ -56,6 +59,15 @@ def test_odd_vectors_link_with_nothing(spark):
     assert tuples(link_similar_vectors(table)) == expected
 
 
+def test_many_lengths_share_few_joins_and_stay_apart(spark, monkeypatch):
+    # All would be alike if the shorter ones simply went on with zeros.
+    pairs = [[1.0, *[tail] * (length - 1)] for length in range(17, 65) for tail in (0.0, 0.01)]
+    monkeypatch.setattr(pigeonhole, "_range_join", joins := Mock(wraps=pigeonhole._range_join))
+    found = link_similar_vectors(frame(spark, SCHEMA, enumerate(pairs)))
+    assert tuples(found) == [(n, 1, n - n % 2, n % 2 == 0) for n in range(len(pairs))]
+    assert joins.call_count == 2
+
+
 def test_empty_table(spark):
     assert link_similar_vectors(frame(spark, SCHEMA, [])).count() == 0
 
