@@ -50,20 +50,26 @@ class Clustering(NamedTuple):
     clusters: DataFrame
 
 
-def cluster_vectors(embeddings: DataFrame, settings: KMeans) -> Clustering:
+def cluster_vectors(
+    embeddings: DataFrame, settings: KMeans, start: DataFrame | None = None
+) -> Clustering:
     """Cluster the rows of ``vec_id`` and ``embedding``; other columns are ignored.
 
     The centroids start as the vectors with the smallest SHA-256 of ``<seed>:<vec_id>``, and are
     numbered from 0 in that order. A round moves each to the floor of its members' mean, and leaves
     one without members where it is. Of equally near centroids, a vector takes the first.
 
+    Given the ``clusters`` of an earlier result as ``start``, the rounds go on from its centroids.
+    With no rounds, that sorts new vectors into known clusters.
+
     Rows are left out that have no id, or whose vector is null, of another number of dimensions, or
     holds a null or non-finite number. Repeated rows and ids count each time. With fewer vectors
     than clusters there is one centroid per vector, so an empty table gives two empty tables.
     """
     usable = usable_embeddings(embeddings).where(f"size(embedding) = {settings.dimensions}")
+    given = None if start is None else _given_centroids(start, settings)
     vectors = store_on_grid(usable, settings.scale)
-    centroids = _first_centroids(vectors, settings)
+    centroids = _first_centroids(vectors, settings) if given is None else given
     for _ in range(settings.rounds):
         before, centroids = centroids, _moved_centroids(vectors, centroids)
         if np.array_equal(before, centroids):
@@ -81,6 +87,15 @@ def _first_centroids(vectors: DataFrame, settings: KMeans) -> np.ndarray:
     return np.array([row.vector for row in chosen], np.int64).reshape(-1, settings.dimensions)
 
 
+def _given_centroids(clusters: DataFrame, settings: KMeans) -> np.ndarray:
+    rows = clusters.select("cluster", "centroid").orderBy("cluster").take(settings.clusters + 1)
+    shapes = [(row.cluster, len(row.centroid or ())) for row in rows]
+    if shapes != [(number, settings.dimensions) for number in range(settings.clusters)]:
+        wanted = f"{settings.clusters} centroids of {settings.dimensions} dimensions"
+        raise ValueError(f"The start must have {wanted}, numbered from 0")
+    return np.array([row.centroid for row in rows], np.int64)
+
+
 def _moved_centroids(vectors: DataFrame, centroids: np.ndarray) -> np.ndarray:
     """One round. A cluster's row of sums ends in the number of its members."""
     orchard, (count, width) = per_worker(vectors.sparkSession, Orchard, centroids), centroids.shape

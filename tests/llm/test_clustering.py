@@ -1,6 +1,7 @@
 """K-means by Orchard's search against comparing every vector with every centroid."""
 
 import hashlib
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -76,6 +77,25 @@ def test_odd_rows_are_left_out_and_repeated_ones_count_each_time(spark):
     assert tuple(map(tuples, cluster_vectors(table, settings))) == plain_k_means(good, settings)
 
 
+def test_stored_clusters_can_be_continued_or_take_in_new_vectors(spark, tmp_path):
+    old, new = np.random.default_rng(2).normal(size=(2, 300, 3))
+    rows, settings = list(enumerate(old.tolist())), KMeans(clusters=7, dimensions=3, rounds=1)
+    table = frame(spark, VECTORS, rows)
+    cluster_vectors(table, settings).clusters.write.parquet(str(tmp_path / "clusters"))
+    stored = spark.read.parquet(str(tmp_path / "clusters"))
+    continued = cluster_vectors(table, replace(settings, rounds=2), start=stored)
+    assert tuple(map(tuples, continued)) == plain_k_means(rows, replace(settings, rounds=3))
+
+    arrivals = frame(spark, VECTORS, enumerate(new.tolist()))
+    placed = cluster_vectors(arrivals, replace(settings, rounds=0), start=stored)
+    centroids = np.array([centroid for _, centroid, _, _ in tuples(stored)])
+    nearest = nearest_of_all(np.floor(settings.scale * new), centroids)
+    assert tuples(placed.members) == list(zip(range(300), *nearest))
+    for unfit in (stored.where("cluster != 3"), stored.union(stored), stored.limit(0)):
+        with pytest.raises(ValueError, match="7 centroids of 3 dimensions"):
+            cluster_vectors(table, settings, start=unfit)
+
+
 def test_empty_table(spark):
     found = cluster_vectors(frame(spark, VECTORS, []), KMeans(3, 2))
     assert found.members.collect() == found.clusters.collect() == []
