@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from staffgauge.functions.expressions import named
+from staffgauge.llm.frames import join_side
 from staffgauge.storage import materialize
 
 # Between vectors of up to this length, products and squared distances fit into 64 bits.
@@ -17,6 +18,18 @@ def usable_embeddings(embeddings: DataFrame) -> DataFrame:
     return rows.selectExpr("bigint(vec_id) AS vec_id", "embedding")
 
 
+def one_per_id(rows: DataFrame, source: DataFrame) -> DataFrame:
+    """The greatest ``embedding`` of each ``vec_id`` in ``rows``, which are some of ``source``.
+
+    Repeated ids are found in the source's ids alone, so no other vector is shuffled as long as
+    those are few enough to broadcast.
+    """
+    counted = source.selectExpr("bigint(vec_id) AS vec_id").groupBy("vec_id").count()
+    repeated = join_side(counted.where("`count` > 1").select("vec_id"))
+    single, rivals = (rows.join(repeated, "vec_id", how) for how in ("left_anti", "left_semi"))
+    return single.union(rivals.groupBy("vec_id").agg(*named(embedding="max(embedding)")))
+
+
 def store_on_grid(usable: DataFrame, scale: float) -> DataFrame:
     """Store each ``vec_id`` with its ``vector`` of ``floor(scale * x)`` and that one's ``length``.
 

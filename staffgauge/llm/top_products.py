@@ -9,6 +9,7 @@ tile, which gives at most k rows per query.
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +19,10 @@ from pyspark.sql import functions as F
 
 from staffgauge.functions.expressions import constant, named, with_columns
 from staffgauge.llm.batches import flat_values
-from staffgauge.llm.grid import store_on_grid, usable_embeddings
+from staffgauge.llm.grid import one_per_id, store_on_grid, usable_embeddings
 from staffgauge.llm.norm_buckets import NO_FLOOR, SLACK, TileSearch, Vectors
 from staffgauge.operators.ranking import top_per_group
+from staffgauge.session import side_by_side
 from staffgauge.storage import materialize
 
 # Lengths within a band differ by 9% at most, and the grid allows for fewer than 250 bands.
@@ -62,8 +64,9 @@ def top_inner_products(
     """
     if min(k, tiling.tile_rows, tiling.bucket_rows) < 1:
         raise ValueError("The number of results and the sizes of tiles must be at least 1")
-    stored = with_columns(store_on_grid(_one_per_id(candidates), scale), band=_BAND)
-    asked = store_on_grid(_one_per_id(queries), scale)
+    sides = (partial(_prepared, side, scale) for side in (queries, candidates))
+    asked, stored = side_by_side(candidates.sparkSession, sides)
+    stored = with_columns(stored, band=_BAND)
     asked = materialize(asked.withColumn("floor", _floor(stored, k, skip_own, tiling)))
 
     bands = constant(_bands(stored, tiling), _BANDS)
@@ -83,8 +86,8 @@ def top_inner_products(
     return best.selectExpr("query_id", "rank_no AS rank", "vec_id", "score")
 
 
-def _one_per_id(embeddings: DataFrame) -> DataFrame:
-    return usable_embeddings(embeddings).groupBy("vec_id").agg(*named(embedding="max(embedding)"))
+def _prepared(embeddings: DataFrame, scale: float) -> DataFrame:
+    return store_on_grid(one_per_id(usable_embeddings(embeddings), embeddings), scale)
 
 
 def _floor(stored: DataFrame, k: int, skip_own: bool, tiling: Tiling) -> Column:
