@@ -27,6 +27,7 @@ from staffgauge.llm.batches import bounds_of, flat_bytes, flat_values, lists, re
 from staffgauge.llm.cells import CellTree
 from staffgauge.llm.components import connected_components, contract_partitions, unite
 from staffgauge.llm.frames import join_side
+from staffgauge.llm.grid import one_per_id
 from staffgauge.storage import materialize
 
 # The grid spans so many standard deviations of a coordinate to either side. Clipping the few
@@ -77,9 +78,9 @@ def link_similar_vectors(
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("A cosine lies between -1 and 1")
-    by_id = embeddings.where("vec_id IS NOT NULL").groupBy(F.expr("bigint(vec_id) AS id"))
+    rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding").dropna(subset="vec_id")
     fingerprint = f"if({_HAS_DIRECTION}, struct(xxhash64(1, vector), xxhash64(2, vector)), NULL)"
-    vectors = by_id.agg(*named(vector="max(embedding)"))
+    vectors = one_per_id(rows, embeddings).toDF("id", "vector")
     vectors = materialize(with_columns(vectors, fingerprint=fingerprint))
 
     # Equal vectors enter the join once, with their number as a weight.
