@@ -10,7 +10,7 @@ from staffgauge.functions.numbers import parse_decimal, parse_whole
 from staffgauge.operators.joins import lookup_side
 from staffgauge.operators.ranking import top_per_group
 from staffgauge.session import side_by_side
-from staffgauge.sources.csv_pieces import PIECE_COLUMNS, files_in_pieces, payloads_in_pieces
+from staffgauge.sources.csv_pieces import PIECE_COLUMNS, files_in_pieces
 from staffgauge.sources.datasets import write_parquet
 from staffgauge.sources.deliveries import (
     WORKBOOK_TOPICS,
@@ -18,6 +18,7 @@ from staffgauge.sources.deliveries import (
     as_text,
     as_year,
     open_files,
+    shared_out,
 )
 from staffgauge.sources.tables import read_table, spread
 from staffgauge.storage import materialize, output_folder, qualified
@@ -70,9 +71,8 @@ def import_tables(
     """
     output_dir = output_folder(spark, output_dir, "tables")
     exports = _exports_in(spark, folder) if folder else read_table(spark, data_dir, "exports")
-    files = spread(exports.withColumnsRenamed({"export_id": "delivery_id", "table_name": "topic"}))
-    if not folder:
-        files = payloads_in_pieces(files, is_csv=f"NOT {one_of('topic', WORKBOOK_TOPICS)}")
+    delivered = exports.withColumnsRenamed({"export_id": "delivery_id", "table_name": "topic"})
+    files = spread(delivered) if folder else shared_out(delivered)
     opened = materialize(open_files(files, EXPORTED, aliases={}))
 
     def accepted(table: str, *also: str) -> DataFrame:

@@ -17,6 +17,7 @@ from staffgauge.sources.deliveries import (
     deliveries_in_folder,
     open_files,
     rejections,
+    shared_out,
 )
 from staffgauge.sources.stored_table import StoredTable
 from staffgauge.sources.tables import read_table, spread
@@ -50,7 +51,8 @@ def read_farmland_files(
 
 def delivery_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered record or file that isn't loaded, with the reason to report to its sender."""
-    return rejections(open_files(spread(read_table(spark, data_dir, "deliveries")))).drop("cells")
+    files = shared_out(read_table(spark, data_dir, "deliveries"))
+    return rejections(open_files(files)).drop("cells")
 
 
 def merge_staff_deliveries(
@@ -100,10 +102,10 @@ def open_topic(
 ) -> DataFrame:
     """Open the topic's files once, and quarantine what cannot be loaded."""
     if folder:
-        files = deliveries_in_folder(spark, folder, topic)
+        files = spread(deliveries_in_folder(spark, folder, topic))
     else:
-        files = read_table(spark, data_dir, "deliveries").where(f"topic = '{topic}'")
-    opened = materialize(open_files(spread(files)))
+        files = shared_out(read_table(spark, data_dir, "deliveries").where(f"topic = '{topic}'"))
+    opened = materialize(open_files(files))
     quarantine = f"{output_folder(spark, output_dir, 'intake')}/quarantine/{topic}"
     write_parquet(rejections(opened), quarantine)
     return opened

@@ -15,9 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from staffgauge.domain import KEYS, STAFF_COLUMNS, YEARS, require_known
-from staffgauge.functions.expressions import named, with_columns
+from staffgauge.functions.expressions import named, one_of, with_columns
 from staffgauge.functions.numbers import parse_decimal, parse_decimal_comma, parse_whole
-from staffgauge.sources.csv_pieces import PIECE_COLUMNS, charset_of, files_in_pieces
+from staffgauge.sources.csv_pieces import (
+    PIECE_COLUMNS,
+    charset_of,
+    files_in_pieces,
+    payloads_in_pieces,
+)
+from staffgauge.sources.tables import spread
 from staffgauge.sources.workbooks import UnreadableWorkbook, first_sheet
 
 RECORDS_PER_BATCH = 10_000
@@ -84,6 +90,11 @@ def deliveries_in_folder(spark: SparkSession, folder: str, topic: str) -> DataFr
     )
 
 
+def shared_out(stored: DataFrame) -> DataFrame:
+    """The deliveries of a table spread over all tasks, with each large CSV file in pieces."""
+    return payloads_in_pieces(spread(stored), is_csv=f"NOT {one_of('topic', WORKBOOK_TOPICS)}")
+
+
 def open_files(
     deliveries: DataFrame, topics: Topics = TOPICS, aliases: Headers = HEADER_ALIASES
 ) -> DataFrame:

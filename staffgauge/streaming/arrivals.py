@@ -11,9 +11,10 @@ from staffgauge.sources.deliveries import (
     intake_log,
     open_files,
     rejections,
+    shared_out,
 )
 from staffgauge.sources.stored_table import StoredTable
-from staffgauge.sources.tables import spread, stream_table
+from staffgauge.sources.tables import stream_table
 from staffgauge.storage import output_folder
 from staffgauge.streaming.runner import Pace, for_each_batch, run
 
@@ -34,7 +35,7 @@ def stream_file_intake(
     log = table("intake_log")
 
     def load(deliveries: DataFrame, number: int) -> None:
-        opened = open_files(spread(deliveries)).persist()
+        opened = open_files(shared_out(deliveries)).persist()
         outputs = {f"{topic}_records": accepted_records(opened, topic) for topic in TOPICS}
         writes = (partial(table(name).write, rows, number) for name, rows in outputs.items())
         # The first write fills the cache, and the log comes last so that it never runs ahead.
