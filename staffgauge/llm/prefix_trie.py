@@ -31,6 +31,9 @@ FIGURES = ("n_convs", "n_children", "n_leaves", "saved_tokens")
 _SALTS = 1024
 _DIGESTS_PER_BATCH = 10_000
 
+_ROLE, _TEXT = "coalesce(role, '')", "coalesce(text, '')"
+_DIGEST = f"unhex(left(sha2(concat(octet_length({_ROLE}), ':', {_ROLE}, {_TEXT}), 256), 32))"
+
 _SHARD_NODES = pa.schema(
     {
         **dict.fromkeys(("shard", *NODE, "parent_conv_id", *FIGURES, "size"), pa.int64()),
@@ -105,13 +108,29 @@ def with_end_digests(trie: PrefixTrie) -> DataFrame:
     return with_columns(joined, ends_sha256="coalesce(ends_sha256, sha2('', 256))")
 
 
+def with_last_turns(trie: PrefixTrie, log: DataFrame) -> DataFrame:
+    """The nodes with the ``role`` and ``text`` of their last turn, from the trie's own ``log``.
+
+    This is the log with every shared beginning kept once, so its texts are shorter by the root's
+    ``saved_tokens``. A conversation is the way from the root to the node in ``ends`` that lists it.
+    Both columns are null for the root, and empty where the log has a null. Places are counted on
+    hashes, so the texts are shuffled only once, by keys that spread evenly.
+    """
+    described = named(conv_id="bigint(conv_id)", said=f"struct(turn, {_DIGEST} AS digest)")
+    content = named(role=_ROLE, text=_TEXT)
+    turns, turn = log.where("conv_id IS NOT NULL").select(*described, *content), ["conv_id", "said"]
+    depth = "bigint(row_number() OVER (PARTITION BY conv_id ORDER BY said)) AS depth"
+    owners = trie.nodes.join(turns.selectExpr(*turn, depth), NODE, "left")
+    spoken = owners.join(turns.dropDuplicates(turn), turn, "left")
+    return spoken.select(*trie.nodes.columns, "role", "text")
+
+
 def _encoded(log: DataFrame, conversations: DataFrame | None) -> DataFrame:
     """Each ``conv_id`` with the ``turn_ids`` and ``sizes`` of its turns in order."""
-    role, text = "coalesce(role, '')", "coalesce(text, '')"
     described = named(
         conv_id="bigint(conv_id)",
-        digest=f"unhex(left(sha2(concat(octet_length({role}), ':', {role}, {text}), 256), 32))",
-        size=f"octet_length({text})",
+        digest=_DIGEST,
+        size=f"octet_length({_TEXT})",
         salt=f"pmod(hash(conv_id, turn), {_SALTS})",
     )
     turns = materialize(log.where("conv_id IS NOT NULL").select("turn", *described))

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from staffgauge.llm import jobs
-from staffgauge.llm.prefix_trie import build_prefix_trie, with_end_digests
+from staffgauge.llm.prefix_trie import build_prefix_trie, with_end_digests, with_last_turns
 from staffgauge.llm.ternary_tree import Key, TernaryTree
 from tests.support import frame, sample_table, tuples
 
@@ -76,6 +76,36 @@ def test_nulls_ties_repeats_long_texts_and_clashing_columns(spark):
     assert tuples(with_end_digests(build_prefix_trie(log, log))) == all_prefixes(chats)
 
 
+def test_the_last_turns_give_every_conversation_back(spark, as_if_large):
+    draw, said = random.Random(5), [("user", "a"), ("user", "é😀"), ("assistant", "a"), ("", "")]
+    chats = {conv_id: draw.choices(said, k=draw.randrange(1, 6)) for conv_id in range(120)}
+    chats |= dict.fromkeys(range(40), [*said, ("user", "x" * 100_000)])
+    odd = [(200, None, None, None), *[(200, 1, "user", "a")] * 2, (None, 0, "user", "lost")]
+    log = log_of(spark, chats).union(frame(spark, LOG, odd)).selectExpr("*", "1 depth", "2 said")
+    chats[200] = [("", ""), *[("user", "a")] * 2]
+    trie = build_prefix_trie(log, shard_turns=17)
+    rows = with_last_turns(trie, log).collect()
+    nodes = {(row.conv_id, row.depth): row for row in rows}
+
+    def way_to(conv_id, depth):
+        own = nodes[conv_id, depth]
+        return [*way_to(own.parent_conv_id, depth - 1), (own.role, own.text)] if depth else []
+
+    assert {n: way_to(*node) for *node, members in trie.ends.collect() for n in members} == chats
+    logged = sum(len(text.encode()) for chat in chats.values() for _, text in chat)
+    kept, root = sum(len(row.text.encode()) for row in rows if row.depth), nodes[0, 0]
+    assert (root.role, root.text, root.saved_tokens) == (None, None, logged - kept)
+
+
+def test_tied_turns_keep_the_order_that_they_have_in_the_trie(spark):
+    tied = [(0, 0, "user", text) for text in "abcdef"]
+    log = frame(spark, LOG, [*tied, *((n, *row[1:]) for n, row in enumerate(tied, 1))])
+    trie = build_prefix_trie(log)
+    [shared] = with_last_turns(trie, log).where("depth = 1 AND n_convs = 2").collect()
+    [[[member]]] = trie.ends.where("conv_id = 0 AND depth = 1").select("members").collect()
+    assert shared.text == tied[member - 1][-1]
+
+
 def test_very_long_conversations(spark):
     chat = [("user", "ab")] * 20_000
     nodes = build_prefix_trie(log_of(spark, {1: chat, 2: chat[:15_000]}), shard_turns=1000).nodes
@@ -87,6 +117,8 @@ def test_an_empty_log_has_a_root_only_if_there_are_conversations(spark):
     assert with_end_digests(build_prefix_trie(frame(spark, LOG, []))).collect() == []
     trie = build_prefix_trie(frame(spark, LOG, []), frame(spark, "conv_id BIGINT", [(9,), (10,)]))
     assert tuples(with_end_digests(trie)) == all_prefixes({9: [], 10: []})
+    spoken = with_last_turns(trie, frame(spark, LOG, []))
+    assert tuples(spoken.select("depth", "role", "text")) == [(0, None, None)]
 
 
 def test_sample_log(spark, tiny_dir):
