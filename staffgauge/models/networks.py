@@ -36,6 +36,9 @@ from staffgauge.session import interleaved
 # The validation rows of this many shards take no more room than the train rows of one.
 _VALIDATED_SHARDS_PER_TASK = 7
 
+# These settings decide where a run ends, but not what any of its epochs learns.
+_LIMITS = ("rounds", "patience")
+
 Sums = Iterator[tuple[str, np.ndarray]]
 
 
@@ -148,7 +151,9 @@ def fit_networks(
 ) -> Iterator[dict[Run, Fit]]:
     """Fit any of ``mlp``, ``resnet`` and ``attention`` to every data set. Runs come as they end.
 
-    A run goes on from its state in ``journal`` if that belongs to the same rows and settings.
+    A run goes on from its state in ``journal`` if that belongs to the same rows and settings. Its
+    ``rounds`` and ``patience`` may differ, unless they would have ended it sooner. So a finished
+    run can be given more epochs, and ends as if it had had them from the start.
     """
     trainings = []
     for dataset, shards in examples.in_shards(settings).items():
@@ -156,7 +161,7 @@ def fit_networks(
         running = {}
         for run in (Run(dataset, family) for family in families):
             first = _untrained(run.family, inputs, shards.mean_headcount, settings)
-            running[run] = _recalled(journal, run, task) or _Progress(task, first)
+            running[run] = _recalled(journal, run, task, settings) or _Progress(task, first)
         trainings.append(_train(shards, running, settings, journal))
     return interleaved(examples.rows.sparkSession, trainings)
 
@@ -189,9 +194,14 @@ def _train(
         validation.unpersist()
 
 
-def _recalled(journal: Journal | None, run: Run, task: dict) -> _Progress | None:
+def _recalled(
+    journal: Journal | None, run: Run, task: dict, settings: TrainSettings
+) -> _Progress | None:
     fit, state = (journal and journal.recall(run)) or (None, {})
-    if state.get("task") != task:
+    if state.get("task", {}) | {limit: task[limit] for limit in _LIMITS} != task:
+        return None
+    allowed = History.until_stopped(iter(fit.history.rounds), settings)
+    if len(allowed.rounds) < len(fit.history.rounds):
         return None
     latest = Network.load("", state["latest"]) if state["latest"] else fit.regressor
     return _Progress(task, latest, *fit)

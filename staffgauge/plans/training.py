@@ -211,7 +211,7 @@ def train_network_grid(
     output_dir: str | None = None,
     settings: TrainSettings = TrainSettings(),
 ) -> DataFrame:
-    """The model grid of the three neural networks. All nine share each epoch's passes."""
+    """The model grid of the three neural networks. Those of a profession share their passes."""
     return train_model_grid(spark, data_dir, output_dir, ARCHITECTURES, settings)
 
 

@@ -112,6 +112,21 @@ def test_a_failure_in_the_next_epoch_leaves_the_improving_one(spark, food, tmp_p
     assert kept.features == list(PROFESSIONS["gida"].features)
 
 
+def test_a_finished_run_goes_on_only_if_that_gives_the_same_network(food, tmp_path, monkeypatch):
+    def trained(folder, **changes):
+        passes.reset_mock()
+        files = ProgressFiles(str(tmp_path / folder))
+        [model] = fit_models(food, ["mlp"], replace(BRIEF, **changes), files)
+        return passes.call_count // 2, (model.regressor.weights.tolist(), model.history)
+
+    passes = Mock(wraps=networks.sum_over_shards)
+    monkeypatch.setattr(networks, "sum_over_shards", passes)
+    (_, in_one_go), (_, short) = trained("once"), trained("steps", rounds=2, patience=1)
+    assert trained("steps") == (1, in_one_go)
+    assert trained("steps", rounds=2) == (2, short)
+    assert trained("steps", learning_rate=0.01)[0] == 3
+
+
 def test_every_rehearsal_is_broken_off_anew(spark, tiny_dir, tmp_path):
     for _ in range(2):
         stages = training.resume_network_training(spark, tiny_dir, str(tmp_path), 2, BRIEF)
