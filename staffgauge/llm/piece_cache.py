@@ -29,6 +29,8 @@ class PieceCache:
         """The positions of those of the distinct ``pieces`` that are held, and their ids."""
         places, keys, choices = self._locate(pieces)
         is_held = (self._keys[choices] == keys).all(axis=2) & (self._credit[choices] > 0)
+        # Both choices of a piece can be the same slot, where it must be found only once.
+        is_held[1] &= ~is_held[0]
         slots, places = choices[is_held], places[np.nonzero(is_held)[1]]
         self._credit[slots] = np.minimum(self._credit[slots] + 1, _MAX_CREDIT)
         counts = self._counts[slots]

@@ -42,3 +42,8 @@ def smallest_reachable(ids, links):
             merged = groups[left] | groups[right]
             groups.update(dict.fromkeys(merged, merged))
     return {node: min(group) for node, group in groups.items()}
+
+
+def texts_with_a_one_slot_word(chunk_bytes):
+    """Two texts, a chunk apart, that share an invented word whose two cache slots are the same."""
+    return ["the atzom sat on a mat".ljust(chunk_bytes), "atzom and the unheard-of dog sat down"]

@@ -9,7 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from staffgauge.llm import bpe, jobs, piece_cache, pieces
-from tests.llm.corpus import by_id, chunk, documents, prose
+from staffgauge.llm.batches import CHUNK_BYTES
+from tests.llm.corpus import by_id, chunk, documents, prose, texts_with_a_one_slot_word
 from tests.support import frame, sample_table, tuples
 
 # Made-up fragments, some deliberately garbled, on which normalizing and splitting could go wrong.
@@ -90,6 +91,16 @@ def test_a_piece_is_encoded_once_and_a_frequent_one_outlasts_a_full_cache(monkey
     assert (asked.count("be"), asked.count("to")) == (1, 2)
 
 
+def test_a_word_whose_two_cache_slots_coincide_shifts_no_other_word(spark):
+    texts, tokenizer = texts_with_a_one_slot_word(CHUNK_BYTES), library(jobs.TOKENIZER)
+    table = documents(spark, texts).coalesce(1)
+    found = by_id(bpe.encode_texts(table, jobs.TOKENIZER, and_decode=True))
+    for number, text in enumerate(texts):
+        ids = tokenizer.encode(text.strip(), add_special_tokens=False).ids
+        assert found[number].ids == ids
+        assert found[number].decoded == tokenizer.decode(ids, skip_special_tokens=False)
+
+
 def test_unsupported_options_are_refused(spark, tmp_path):
     config = json.loads(pieces.read_tokenizer(jobs.TOKENIZER))
     config["model"]["dropout"] = 0.1
