@@ -12,6 +12,7 @@ from pyspark.errors import PythonException
 
 from staffgauge.llm import jobs, pieces, token_store
 from staffgauge.llm.token_store import _shard_path, read_token_store, write_token_store
+from tests.llm.corpus import documents, texts_with_a_one_slot_word
 from tests.support import frame, read_json, sample_table, tuples
 
 SCHEMA = "doc_id BIGINT, ids ARRAY<INT>"
@@ -92,3 +93,15 @@ def test_report_matches_the_library(spark, tiny_dir):
 @pytest.mark.parametrize(("hadoop", "arrow"), [("s3a", "s3"), ("s3n", "s3"), ("hdfs", "hdfs")])
 def test_shards_are_addressed_by_a_scheme_that_arrow_knows(hadoop, arrow):
     assert _shard_path(f"{hadoop}://host/s3a:", 7) == f"{arrow}://host/s3a:/shard-0000007.zst"
+
+
+def test_a_word_whose_two_cache_slots_coincide_is_stored_like_any_other(spark, tmp_path):
+    texts = [*texts_with_a_one_slot_word(pieces.LARGE_CHUNK), "the end"]
+    tokens = pieces.tokenize(documents(spark, texts).coalesce(1), jobs.TOKENIZER, end_id=1)
+    write_token_store(tokens, str(tmp_path))
+    tokenizer, expected, start = pieces.load_tokenizer(pieces.read_tokenizer(jobs.TOKENIZER)), [], 0
+    for number, text in enumerate(texts):
+        ids = [*tokenizer.encode(text.strip(), add_special_tokens=False).ids, 1]
+        expected.append((number, start, len(ids), ids))
+        start += len(ids)
+    assert tuples(read_token_store(spark, str(tmp_path))) == expected
