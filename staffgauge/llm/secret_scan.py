@@ -58,17 +58,20 @@ class Screening:
         return f"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{{{self.min_length},}}"
 
 
-def find_secrets(documents: DataFrame, screening: Screening = Screening()) -> DataFrame:
+def find_secrets(
+    documents: DataFrame, screening: Screening = Screening(), with_keywords: bool = False
+) -> DataFrame:
     """Add ``secrets``: structs of ``kind``, ``start`` and ``end``, by start, then as in ``KINDS``.
 
-    Offsets count code points from 0, and ends are exclusive. An assignment's span is its value.
+    Offsets count code points from 0, and ends are exclusive. An assignment's span is its value, or
+    ``with_keywords`` all that its pattern matched, from the keyword to the end of the value.
     Spans of one kind never overlap, while those of different kinds may. The corpus is read twice,
     for the cut-offs and for the spans, and only its distinct tokens are shuffled.
 
     Texts of any length are searched whole, and a null or empty one has no secrets. Every row stays,
     repeated or not, as does every column but one named ``secrets``. An empty table stays empty.
     """
-    return documents.withColumn("secrets", F.expr(_secrets(documents, screening)))
+    return documents.withColumn("secrets", F.expr(_secrets(documents, screening, with_keywords)))
 
 
 def redact_secrets(
@@ -120,12 +123,12 @@ def _evidence(token: str) -> str:
     return f"if({token} RLIKE '[A-Za-z]', {tested}, NULL)"
 
 
-def _secrets(documents: DataFrame, screening: Screening) -> str:
+def _secrets(documents: DataFrame, screening: Screening, with_keywords: bool = False) -> str:
     levels = clearing_levels(documents, screening)
     needed = f"try_element_at({constant(levels, 'MAP<STRING, INT>')}, judged.stratum)"
     is_random = f"judged IS NOT NULL AND coalesce(judged.level < {needed}, true)"
     searches = [
-        (match_spans("text", pattern, group), f"length(span.value) >= {least}")
+        (match_spans("text", pattern, group, with_keywords), f"length(span.value) >= {least}")
         for pattern, group, least in KNOWN_FORMS.values()
     ]
     passes = let("judged", _evidence("span.value"), is_random)

@@ -5,13 +5,17 @@ from staffgauge.functions.expressions import let, literal, record, running
 SPANS = "ARRAY<STRUCT<start: INT, end: INT, value: STRING>>"
 
 
-def match_spans(text: str, pattern: str, group: int = 0) -> str:
-    """The leftmost matches that don't overlap, as ``SPANS`` of a ``group`` that ends the match."""
+def match_spans(text: str, pattern: str, group: int = 0, whole: bool = False) -> str:
+    """The leftmost matches that don't overlap, as ``SPANS`` of a ``group`` that ends the match.
+
+    With ``whole`` a span starts where its match does, while its ``value`` is still the group.
+    """
     pattern = literal(pattern)
     lengths = "transform(found, (hit, n) -> length(gaps[n]) + length(hit))"
     ends = let("gaps", f"split({text}, {pattern})", running(lengths))
     value = f"regexp_extract(hit, {pattern}, {group})" if group else "hit"
-    span = let("part", value, record(start="stop - length(part)", end="stop", value="part"))
+    start = "stop - length(hit)" if whole else "stop - length(part)"
+    span = let("part", value, record(start=start, end="stop", value="part"))
     located = f"zip_with(found, {ends}, (hit, stop) -> {span})"
     found = f"regexp_extract_all(coalesce({text}, ''), {pattern}, 0)"
     return let("found", found, f"if(size(found) = 0, cast(array() AS {SPANS}), {located})")
