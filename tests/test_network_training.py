@@ -154,3 +154,24 @@ def test_the_schedule_logs_every_epoch_and_trains_no_other(spark, data_dir, tmp_
 def test_the_command_line_has_the_defaults_of_its_job():
     given = cli.build_parser().parse_args(["network-training-schedule", "raw", "--patience", "3"])
     assert (given.learning_rate, given.batch_size, given.patience) == (0.001, 32, 3)
+
+
+def test_an_epoch_collects_one_state_however_many_shards_there_are(food, monkeypatch):
+    def trained():
+        sizes.clear()
+        [model] = fit_models(food, ["mlp"], replace(BRIEF, rounds=1))
+        return model.regressor.weights, sum(sizes)
+
+    def measured(rows):
+        table = collect(rows)
+        if "content" in table.column_names:
+            sizes.append(table["content"].nbytes)
+        return table
+
+    collect, sizes = type(food.rows).toArrow, []
+    monkeypatch.setattr(type(food.rows), "toArrow", measured)
+    weights, collected = trained()
+    assert 3 * weights.nbytes < collected < 4 * weights.nbytes
+    monkeypatch.setattr(networks, "_COLLECTED_STATES", networks.FAN_IN)
+    summed_at_the_end, from_all_shards = trained()
+    assert weights.tolist() == summed_at_the_end.tolist() and from_all_shards > 3 * collected
