@@ -1,6 +1,6 @@
 """The work that the neighbour search does on one bounded cell, inside a task."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,9 +19,20 @@ _BLOCK_ROWS = 768
 _SAMPLE_STRIDE = 16
 _QUERIES_AT_ONCE = 128
 
+# Routing makes several copies of the queries' vectors, so a cell's queries take turns.
+_QUERIES_PER_TURN = 8192
+
+# Ties and wide radii shortlist far more pairs than are kept. So pairs are measured in short runs,
+# and those that nearer ones have beaten are dropped along the way.
+_PAIRS_AT_ONCE = 4096
+_PAIRS_HELD = 65_536
+
 # A generous bound on the relative rounding error of a dot product of some dozen doubles.
 _ROUNDING = 1e-12
 
+# The positions of queries, the ids of residents, and their distances.
+_Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 class _Points(NamedTuple):
     vectors: np.ndarray
@@ -130,26 +141,37 @@ def search_own_cell(rows: pa.Table, k: int, reach: float) -> pa.Table:
     asking = rows.filter(rows["asks"])
     if not asking.num_rows:
         return pa.table({})
-    queries, residents = _Points.of(asking), _Points.of(rows)
-    blocks, radii = _Blocks(residents), np.full(asking.num_rows, np.inf)
-
-    def search(reach: float | None) -> pa.ListArray:
+    residents = _Points.of(rows)
+    blocks = _Blocks(residents)
+
+    def search(some: pa.Table) -> pa.ListArray:
+        queries, radii = _Points.of(some), np.full(some.num_rows, np.inf)
+        first = _hits(queries, radii, residents, blocks.meetings(queries, radii, None), k)
+        has_enough = first.value_lengths().to_numpy() == k
+        last_hits = first.offsets.to_numpy()[1:][has_enough] - 1
+        radii[has_enough] = first.values.field("distance").to_numpy()[last_hits]
         return _hits(queries, radii, residents, blocks.meetings(queries, radii, reach), k)
 
-    first = search(None)
-    has_enough = first.value_lengths().to_numpy() == k
-    last_hits = first.offsets.to_numpy()[1:][has_enough] - 1
-    radii[has_enough] = first.values.field("distance").to_numpy()[last_hits]
-    return asking.append_column("hits", search(reach))
+    return asking.append_column("hits", _in_turns(asking, search))
 
 
 def search_cell(visitors: pa.Table, rows: pa.Table, k: int, reach: float) -> pa.Table:
     """For each visitor, up to k nearest of a cell's residents within its ``radius``."""
     if not visitors.num_rows or not rows.num_rows:
         return pa.table({})
-    probes, residents, radii = _Points.of(visitors), _Points.of(rows), visitors["radius"].to_numpy()
-    hits = _hits(probes, radii, residents, _Blocks(residents).meetings(probes, radii, reach), k)
-    return visitors.select(["dataset", "id"]).append_column("hits", hits)
+    residents = _Points.of(rows)
+    blocks = _Blocks(residents)
+
+    def search(some: pa.Table) -> pa.ListArray:
+        probes, radii = _Points.of(some), some["radius"].to_numpy()
+        return _hits(probes, radii, residents, blocks.meetings(probes, radii, reach), k)
+
+    return visitors.select(["dataset", "id"]).append_column("hits", _in_turns(visitors, search))
+
+
+def _in_turns(queries: pa.Table, search: Callable[[pa.Table], pa.ListArray]) -> pa.ChunkedArray:
+    starts = range(0, queries.num_rows, _QUERIES_PER_TURN)
+    return pa.chunked_array([search(queries.slice(start, _QUERIES_PER_TURN)) for start in starts])
 
 
 def _cut(points: _Points, root: int, largest_part: int) -> dict[int, _Plane]:
@@ -196,44 +218,66 @@ def _hits(
     k: int,
 ) -> pa.ListArray:
     """Each query's nearest other residents among those it meets, by distance and then by id."""
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    found, held = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))], 0
+    for pairs in _measured(queries, radii, residents, meetings, k):
+        found.append(pairs)
+        if (held := held + len(pairs[0])) > max(_PAIRS_HELD, k * len(radii)):
+            found, held = [_nearest(found, k)], 0
+    asker, neighbour, distance = _nearest(found, k)
+    starts = np.searchsorted(asker, np.arange(len(radii) + 1)).astype(np.int32)
+    pairs = pa.record_batch({"neighbour": neighbour, "distance": distance})
+    return pa.ListArray.from_arrays(starts, pairs.to_struct_array())
+
+
+def _measured(
+    queries: _Points,
+    radii: np.ndarray,
+    residents: _Points,
+    meetings: Iterable[tuple[np.ndarray, np.ndarray]],
+    k: int,
+) -> Iterator[_Pairs]:
+    """The shortlisted pairs with their exact distances, a bounded number at a time."""
     for asking, living in meetings:
-        own, near = queries.take(asking), residents.take(living)
-        left, right = _shortlist(own.vectors, radii[asking], near.vectors, k + 1)
-        distances = np.linalg.norm(own.vectors[left] - near.vectors[right], axis=1)
-        others = own.ids[left] != near.ids[right]
-        found.append((asking[left][others], near.ids[right][others], distances[others]))
+        near = residents.take(living)
+        for left, right in _shortlist(queries.vectors, radii, asking, near.vectors, k + 1):
+            distances = np.linalg.norm(queries.vectors[left] - near.vectors[right], axis=1)
+            others = queries.ids[left] != near.ids[right]
+            yield left[others], near.ids[right][others], distances[others]
+
+
+def _nearest(found: list[_Pairs], k: int) -> _Pairs:
+    """The first ``k`` pairs of each query, by query, then distance, then id."""
     asker, neighbour, distance = map(np.concatenate, zip(*found))
     order = np.lexsort((neighbour, distance, asker))
     order = order[np.arange(len(order)) - np.searchsorted(asker[order], asker[order]) < k]
-    starts = np.searchsorted(asker[order], np.arange(len(radii) + 1)).astype(np.int32)
-    pairs = pa.record_batch({"neighbour": neighbour[order], "distance": distance[order]})
-    return pa.ListArray.from_arrays(starts, pairs.to_struct_array())
+    return asker[order], neighbour[order], distance[order]
 
 
 def _shortlist(
-    asking: np.ndarray, radii: np.ndarray, living: np.ndarray, count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs that include each query's ``count`` nearest residents within its radius.
+    queries: np.ndarray, radii: np.ndarray, asking: np.ndarray, living: np.ndarray, count: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index pairs that include each asking query's ``count`` nearest residents within its radius.
 
     A matrix product gives all squared distances quickly but not exactly, so every resident that
     rounding could have misplaced is kept.
     """
     centre = np.median(living[::_SAMPLE_STRIDE], axis=0)
-    asking, living = asking - centre, living - centre
-    norms = np.square(asking).sum(axis=1)
-    left = np.column_stack([-2 * asking, np.ones(len(asking)), norms])
+    living = living - centre
     right = np.column_stack([living, np.square(living).sum(axis=1), np.ones(len(living))]).T
-    found = []
     for start in range(0, len(asking), _QUERIES_AT_ONCE):
-        some = slice(start, start + _QUERIES_AT_ONCE)
-        squares, limits = left[some] @ right, np.square(radii[some])
+        some = asking[start : start + _QUERIES_AT_ONCE]
+        centred = queries[some] - centre
+        norms = np.square(centred).sum(axis=1)
+        left = np.column_stack([-2 * centred, np.ones(len(some)), norms])
+        squares, limits = left @ right, np.square(radii[some])
         crowded = np.count_nonzero(squares <= limits[:, None], axis=1) > 2 * count
         if crowded.any():
             limits[crowded] = np.partition(squares[crowded], count - 1)[:, count - 1]
-        limits += _ROUNDING * (norms[some] + np.abs(limits))
-        found.append(np.flatnonzero(~(squares > limits[:, None])) + start * len(living))
-    return np.divmod(np.concatenate(found), len(living))
+        limits += _ROUNDING * (norms + np.abs(limits))
+        listed = np.flatnonzero(~(squares > limits[:, None]))
+        for first in range(0, len(listed), _PAIRS_AT_ONCE):
+            rows, columns = np.divmod(listed[first : first + _PAIRS_AT_ONCE], len(living))
+            yield some[rows], columns
 
 
 def _heights(vectors: np.ndarray, normal: np.ndarray) -> np.ndarray:

@@ -1,12 +1,14 @@
 """The neighbour search against comparing all pairs."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
 from staffgauge.domain import PROFESSIONS
-from staffgauge.operators.geometry import fit_planes, follow_planes
+from staffgauge.operators.geometry import fit_planes, follow_planes, search_cell, search_own_cell
 from staffgauge.operators.neighbours import TaskLimits, nearest_neighbours
 from staffgauge.plans import augmentation
 from staffgauge.plans.preparation_sql import CLEAN_FEATURES
@@ -126,3 +128,28 @@ def test_approximately_nearest_districts(spark, data_dir, exact_districts):
     found = augmentation.nearest_districts_approx(spark, data_dir).toArrow()
     assert found.num_rows == exact_districts.num_rows
     assert recall(found, exact_districts).min() >= 0.9
+
+
+def cell_of(vectors, first_id=0, **columns):
+    ids = first_id + np.arange(len(vectors))
+    listed = pa.FixedSizeListArray.from_arrays(vectors.ravel(), vectors.shape[1])
+    return pa.table({"dataset": pa.repeat("a", len(ids)), "id": ids, "vector": listed, **columns})
+
+
+def with_peak_bytes(search, *arguments):
+    tracemalloc.start()
+    try:
+        return search(*arguments), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_busy_cell_is_searched_in_less_memory_than_its_visitors_take():
+    rng = np.random.default_rng(0)
+    living, asking = rng.normal(size=(1000, 28)), rng.normal(size=(100_000, 28))
+    visitors = cell_of(asking, len(living), radius=np.full(len(asking), np.inf))
+    found, peak = with_peak_bytes(search_cell, visitors, cell_of(living), 5, 1.0)
+    assert peak < asking.nbytes
+    for row in range(0, len(asking), 997):
+        nearest = np.argsort(np.linalg.norm(living - asking[row], axis=1))[:5].tolist()
+        assert [hit["neighbour"] for hit in found["hits"][row].as_py()] == nearest
