@@ -109,7 +109,7 @@ def files_in_pieces(spark: SparkSession, folder: str, is_csv: str = "true") -> D
     )
     # Only a condition on the length keeps Spark from loading a file, so the others are named.
     uncut = spark.read.format("binaryFile").load(paths(False)).select("*", *unknown)
-    parts = (rows.select(whole.columns) for rows in (pieces, uncut))
+    parts = (rows.select(whole.columns) for rows in (_with_known_charset(pieces), uncut))
     return DataFrame.union(*parts).union(whole.where(f"NOT {is_large}"))
 
 
@@ -123,7 +123,12 @@ def payloads_in_pieces(files: DataFrame, is_csv: str = "true") -> DataFrame:
     whole = with_columns(files, charset="string(NULL)", records_before="bigint(NULL)")
     cut = partial(_cut_payloads, MAX_WHOLE_BYTES // 4)
     pieces = whole.where(is_cut).mapInArrow(cut, whole.schema.toNullable())
-    return whole.where(f"NOT ({is_cut})").union(pieces.hint("rebalance"))
+    return whole.where(f"NOT ({is_cut})").union(_with_known_charset(pieces.hint("rebalance")))
+
+
+def _with_known_charset(pieces: DataFrame) -> DataFrame:
+    """Show the optimizer that pieces have a charset, so that asking for whole files cuts none."""
+    return with_columns(pieces, charset="coalesce(charset, 'utf-8')")
 
 
 def runs_of_records(lines: DataFrame, files: DataFrame, dialect: Dialect) -> DataFrame:

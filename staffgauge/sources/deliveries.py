@@ -7,11 +7,10 @@ cells instead. Typing and rejecting the records is left to Spark expressions.
 import csv
 import io
 from collections.abc import Callable, Iterator, Mapping
-from functools import partial
 from itertools import chain, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from staffgauge.domain import KEYS, STAFF_COLUMNS, YEARS, require_known
@@ -28,6 +27,9 @@ from staffgauge.sources.workbooks import UnreadableWorkbook, first_sheet
 
 RECORDS_PER_BATCH = 10_000
 
+# A task is handed files of at most this size together, or a single larger one.
+BUNDLE_BYTES = 1 << 20
+
 # Headers under which the province name is delivered; the first that a file has is used.
 HEADER_ALIASES = {"il_adi": ("il_adi", "il", "İl", "IL")}
 
@@ -109,8 +111,16 @@ def open_files(
         topic: {column: aliases.get(column, (column,)) for column in (*KEYS, *own)}
         for topic, own in topics.items()
     }
-    schema = from_arrow_schema(_OPENED, prefer_timestamp_ntz=True)
-    rows = files.mapInArrow(partial(_open_batches, columns), schema)
+    schema, given = from_arrow_schema(_OPENED, prefer_timestamp_ntz=True), files.columns
+
+    def open_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _open_batches(columns, (batch.select(given) for batch in batches))
+
+    whole = files.where("charset IS NULL") if pieces else files
+    rows = _in_bundles(whole).applyInArrow(open_all, schema)
+    if pieces:
+        # The pieces of large files have been dealt out already, so they stay where they are.
+        rows = rows.union(files.where("charset IS NOT NULL").mapInArrow(open_all, schema))
     keyed = with_columns(rows, il_kod=parse_whole("cells[0]"), ilce_kod=parse_whole("cells[1]"))
     return with_columns(
         keyed,
@@ -156,10 +166,21 @@ def intake_log(opened: DataFrame) -> DataFrame:
     )
 
 
+def _in_bundles(files: DataFrame) -> GroupedData:
+    """Files of like size, grouped by ranges of as many ids as fit into ``BUNDLE_BYTES``.
+
+    Left to itself, Spark fills a batch with tens of megabytes of files for every worker.
+    """
+    size = "shiftleft(1L, length(bin(nvl(length(payload), 0))))"
+    ids = f"greatest(1L, {BUNDLE_BYTES} DIV {size})"
+    keyed = with_columns(files, size_class=size, id_range=f"delivery_id DIV {ids}")
+    return keyed.groupBy("size_class", "id_range")
+
+
 def _open_batches(
     columns: Mapping[str, Headers], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    files = (file for batch in batches for file in batch.to_pylist())
+    files = (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
     rows = (row for file in files for row in _open_file(file, columns.get(file["topic"])))
     while chunk := list(islice(rows, RECORDS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(chunk, _OPENED)
