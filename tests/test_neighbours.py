@@ -153,3 +153,14 @@ def test_a_busy_cell_is_searched_in_less_memory_than_its_visitors_take():
     for row in range(0, len(asking), 997):
         nearest = np.argsort(np.linalg.norm(living - asking[row], axis=1))[:5].tolist()
         assert [hit["neighbour"] for hit in found["hits"][row].as_py()] == nearest
+
+
+def test_partners_among_near_copies_are_found_in_bounded_memory():
+    rng = np.random.default_rng(0)
+    vectors = np.repeat(rng.normal(size=(30, 28)), 200, axis=0) + rng.normal(0, 1e-9, (6000, 28))
+    rows = cell_of(vectors, asks=np.arange(len(vectors)) % 3 > 0)
+    found, peak = with_peak_bytes(search_own_cell, rows, 5, 1.0)
+    assert found.num_rows == 4000 and peak < 16 << 20
+    for row in found.to_pylist()[::97]:
+        distances = np.linalg.norm(vectors - vectors[row["id"]], axis=1)
+        assert [hit["neighbour"] for hit in row["hits"]] == np.argsort(distances)[1:6].tolist()
