@@ -50,8 +50,8 @@ def fit_quality_model(
     The model is a dict of arrays. If all labels are alike, it gives that label to every text; with
     no labels at all it finds fault with none.
     """
-    sums = random_indexing.context_sums(documents, training.word_rows, training.dimensions)
-    vectors = random_indexing.word_vectors(sums)
+    shape = training.word_rows, training.dimensions
+    vectors = random_indexing.word_vectors(random_indexing.context_sums(documents, *shape))
     shared = documents.sparkSession.sparkContext.broadcast(vectors)
 
     def pool(texts: pa.Array) -> pa.Array:
@@ -60,6 +60,7 @@ def fit_quality_model(
     sample = labelled_sample(documents, labels, training.max_rows, training.seed)
     pooled = sample.withColumn("features", text_udf(pool, "ARRAY<FLOAT>")("text")).drop("text")
     rows = pooled.toArrow().sort_by("draw")
+    shared.destroy()
     targets = rows["label"].to_numpy()
     if len(set(targets)) < 2:
         return {"constant": np.array(float(targets.all()))}

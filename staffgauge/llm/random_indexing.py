@@ -11,6 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
 from staffgauge.llm.batches import (
@@ -33,6 +34,9 @@ SUMMARIES = 4
 # A task shuffles a whole table of sums, so it takes several splits where there are enough.
 _SPLITS_PER_TASK = 8
 
+# Sums become vectors a few rows at a time, so that the table is never copied whole.
+_ROWS_AT_ONCE = 1024
+
 _WORDS_AND_SIGNS = byte_classes(WHITE_SPACE, DIGITS + LETTERS + NON_ASCII, others=2)
 
 
@@ -40,7 +44,7 @@ def context_sums(documents: DataFrame, rows: int, dimensions: int) -> np.ndarray
     """For each row of words, the sum of the index vectors of the words before and after them.
 
     A task adds up all its texts before the shuffle. The sums are whole numbers, so they don't
-    depend on how the corpus is partitioned.
+    depend on how the corpus is partitioned. Most are small, so they are collected compressed.
     """
     axes = [f"axis_{axis}" for axis in range(dimensions)]
 
@@ -53,14 +57,20 @@ def context_sums(documents: DataFrame, rows: int, dimensions: int) -> np.ndarray
         for some in np.array_split(used, 8):
             yield pa.record_batch([some, *sums[some].T.copy()], ["row", *axes])
 
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = np.column_stack(batch.columns).astype("<i8", copy=False)
+            yield pa.record_batch({"block": [zstandard.compress(block.tobytes())]})
+
     schema = ", ".join(f"{column} BIGINT" for column in ["row", *axes])
     texts, cores = documents.select("text"), documents.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, texts.rdd.getNumPartitions() // _SPLITS_PER_TASK)
     partial = texts.coalesce(tasks).mapInArrow(accumulate, schema)
-    used, *totals = partial.groupBy("row").sum(*axes).toArrow().columns
+    totals = partial.groupBy("row").sum(*axes).mapInArrow(compress, "block BINARY")
     sums = np.zeros((rows, dimensions), np.int64)
-    for axis, total in enumerate(totals):
-        sums[used.to_numpy(), axis] = total
+    for (packed,) in totals.collect():
+        block = np.frombuffer(zstandard.decompress(packed), "<i8").reshape(-1, 1 + dimensions)
+        sums[block[:, 0]] = block[:, 1:]
     return sums
 
 
@@ -81,8 +91,13 @@ def _add_contexts(sums: np.ndarray, texts: pa.Array) -> None:
 
 def word_vectors(sums: np.ndarray) -> np.ndarray:
     """Unit vectors from the sums. The square root keeps common neighbours from dominating."""
-    damped = np.copysign(np.sqrt(np.abs(sums), dtype=np.float32), sums, dtype=np.float32)
-    return damped / np.maximum(np.linalg.norm(damped, axis=1, keepdims=True), 1)
+    vectors = np.empty(sums.shape, np.float32)
+    for first in range(0, len(sums), _ROWS_AT_ONCE):
+        some = sums[first : first + _ROWS_AT_ONCE]
+        damped = np.copysign(np.sqrt(np.abs(some), dtype=np.float32), some, dtype=np.float32)
+        lengths = np.maximum(np.linalg.norm(damped, axis=1, keepdims=True), 1)
+        vectors[first : first + _ROWS_AT_ONCE] = damped / lengths
+    return vectors
 
 
 def pooled_width(vectors: np.ndarray) -> int:

@@ -1,6 +1,7 @@
 """The quality and toxicity classifiers: gradients, calibration and held-out accuracy."""
 
 import re
+import tracemalloc
 from itertools import pairwise
 
 import numpy as np
@@ -203,3 +204,14 @@ def test_context_sums_and_pooling_equal_plain_loops(spark):
         counts = np.log1p(len(rows)), len(set(rows)) / len(rows)
         summaries = *counts, np.linalg.norm(mean), repeats / len(rows)
         assert pooled == pytest.approx([*mean, *vectors[rows].std(axis=0), *summaries], abs=1e-3)
+
+
+def test_word_vectors_take_little_more_memory_than_their_result():
+    sums = np.random.default_rng(0).integers(-50, 50, (1 << 16, 64))
+    tracemalloc.start()
+    try:
+        vectors, peak = random_indexing.word_vectors(sums), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.2 * vectors.nbytes
+    np.testing.assert_allclose(np.linalg.norm(vectors, axis=1), 1, rtol=1e-5)
