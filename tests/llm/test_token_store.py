@@ -3,6 +3,7 @@
 import io
 import struct
 import zlib
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -10,10 +11,10 @@ import xxhash
 import zstandard
 from pyspark.errors import PythonException
 
-from staffgauge.llm import jobs, pieces, token_store
+from staffgauge.llm import jobs, pieces, tables, token_store
 from staffgauge.llm.token_store import _shard_path, read_token_store, write_token_store
 from tests.llm.corpus import documents, texts_with_a_one_slot_word
-from tests.support import frame, read_json, sample_table, tuples
+from tests.support import configured, frame, read_json, sample_table, tuples
 
 SCHEMA = "doc_id BIGINT, ids ARRAY<INT>"
 
@@ -105,3 +106,22 @@ def test_a_word_whose_two_cache_slots_coincide_is_stored_like_any_other(spark, t
         expected.append((number, start, len(ids), ids))
         start += len(ids)
     assert tuples(read_token_store(spark, str(tmp_path))) == expected
+
+
+@pytest.mark.parametrize("batch_rows", ["1", "10000"])
+def test_report_matches_the_library_on_odd_texts_and_ids(spark, tmp_path, batch_rows):
+    # Made-up texts, some deliberately garbled. Letters such as İ become two words when normalized.
+    texts = [None, "", " \t", "İzmir \u0958a ΟΔΟΣ", "it's<|endoftext|>a=\u0338</w>", "\x00 中😀½"]
+    texts += ["7" * 70_000, *texts_with_a_one_slot_word(pieces.LARGE_CHUNK)]
+    rows = list(zip([5, -(2**63), 2**63 - 1, 2**53 + 1, 2**53, 0, -7, 10, 9], texts, strict=True))
+    table = frame(spark, "doc_id BIGINT, text STRING", rows)
+    table.coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    tokenizer, expected, start = pieces.load_tokenizer(pieces.read_tokenizer(jobs.TOKENIZER)), [], 0
+    for doc_id, text in sorted(rows):
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+        expected.append((doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4"))))
+        start += len(ids)
+    batches = configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
+    # All texts meet the same worker's cache.
+    with batches, patch.object(tables, "spread", lambda scan, *keys: scan.coalesce(1)):
+        assert tuples(jobs.token_frames(spark, str(tmp_path))) == expected
