@@ -99,14 +99,14 @@ def fit_planes(sample: pa.Table, largest_part: int) -> pa.Table:
 
 
 def follow_planes(rows: pa.Table, planes: pa.Table, reach: float | None = None) -> pa.Table:
-    """Move each point of a cell into the part that it lies in.
+    """Each point of a cell, by ``position`` and ``id``, with the part that it lies in as ``cell``.
 
-    With ``reach``, copy it into every part that comes within that share of its ``radius``, unless
+    With ``reach``, list it with every part that comes within that share of its ``radius``, unless
     the part's bounding box is beyond the whole radius. For that, ``planes`` must also have a row
     of ``node``, ``low`` and ``high`` for each part that has residents.
     """
-    if not rows.num_rows or not planes.num_rows:
-        return rows
+    if not planes.num_rows:
+        return rows.select(["id", "cell"]).add_column(0, "position", [np.arange(rows.num_rows)])
     inner = planes.filter(planes["normal"].is_valid())
     columns = as_matrix(inner["normal"]), inner["cut"].to_numpy(), inner["cut_id"].to_numpy()
     tree = dict(zip(inner["node"].to_pylist(), map(_Plane, *columns)))
@@ -122,18 +122,34 @@ def follow_planes(rows: pa.Table, planes: pa.Table, reach: float | None = None)
             for node, near in _route(points, tree, root, reach * radii)
         }
     cells = np.repeat(list(parts), [len(members) for members in parts.values()])
-    moved, column = rows.take(np.concatenate(list(parts.values()))), rows.column_names.index("cell")
-    return moved.set_column(column, moved.field(column), [cells])
+    positions = np.concatenate(list(parts.values()))
+    return pa.table({"position": positions, "id": rows["id"].take(positions), "cell": cells})
+
+
+def with_parts(rows: pa.Table, planes: pa.Table, reach: float | None = None) -> pa.Table:
+    """Add to each point the ``parts`` that :func:`follow_planes` leads it to.
+
+    A larger data set has more parts within a radius, so a point is not copied for each of them.
+    """
+    if not rows.num_rows:
+        return pa.table({})
+
+    def parts_of(some: pa.Table) -> pa.ListArray:
+        found = follow_planes(some, planes, reach).drop_columns("id").sort_by("position")
+        starts = np.searchsorted(found["position"].to_numpy(), np.arange(some.num_rows + 1))
+        return pa.ListArray.from_arrays(starts.astype(np.int32), found["cell"].to_numpy())
+
+    return rows.append_column("parts", _in_turns(rows, parts_of))
 
 
 def follow_top_planes(
     planes: pa.Table, reach: float | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """:func:`follow_planes` for points of any data set that all start at the root."""
+    """:func:`with_parts` for points of any data set that all start at the root."""
     for batch in batches:
         for dataset in batch["dataset"].unique():
             own = (part.filter(pc.equal(part["dataset"], dataset)) for part in (batch, planes))
-            yield from follow_planes(*map(pa.table, own), reach).to_batches(batch.num_rows)
+            yield from with_parts(*map(pa.table, own), reach).to_batches()
 
 
 def search_own_cell(rows: pa.Table, k: int, reach: float) -> pa.Table:

@@ -24,10 +24,10 @@ from staffgauge.functions.expressions import named, with_columns
 from staffgauge.operators.geometry import (
     PLANES_SCHEMA,
     fit_planes,
-    follow_planes,
     follow_top_planes,
     search_cell,
     search_own_cell,
+    with_parts,
 )
 from staffgauge.operators.joins import lookup_side, small_table
 from staffgauge.operators.ranking import top_per_group
@@ -215,10 +215,13 @@ def _descend(
     points: DataFrame, planes: Level, shifts: DataFrame | None, reach: float | None = None
 ) -> DataFrame:
     """Take the points down one level: to their own cells, or to all cells within ``reach``."""
+    schema = StructType([*points.schema, *StructType.fromDDL("parts ARRAY<BIGINT>")])
     if isinstance(planes, pa.Table):
-        return points.mapInArrow(partial(follow_top_planes, planes, reach), points.schema)
-    follow = partial(follow_planes, reach=reach)
-    return _visit(points, planes, shifts, follow, points.schema)
+        routed = points.mapInArrow(partial(follow_top_planes, planes, reach), schema)
+    else:
+        routed = _visit(points, planes, shifts, partial(with_parts, reach=reach), schema)
+    # Spark makes the copies one by one, where a Python worker would hold all those of a batch.
+    return with_columns(routed, cell="explode(parts)").drop("parts")
 
 
 def _visit(

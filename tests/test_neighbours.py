@@ -8,7 +8,13 @@ import pyarrow.compute as pc
 import pytest
 
 from staffgauge.domain import PROFESSIONS
-from staffgauge.operators.geometry import fit_planes, follow_planes, search_cell, search_own_cell
+from staffgauge.operators.geometry import (
+    fit_planes,
+    follow_planes,
+    follow_top_planes,
+    search_cell,
+    search_own_cell,
+)
 from staffgauge.operators.neighbours import TaskLimits, nearest_neighbours
 from staffgauge.plans import augmentation
 from staffgauge.plans.preparation_sql import CLEAN_FEATURES
@@ -164,3 +170,19 @@ def test_partners_among_near_copies_are_found_in_bounded_memory():
     for row in found.to_pylist()[::97]:
         distances = np.linalg.norm(vectors - vectors[row["id"]], axis=1)
         assert [hit["neighbour"] for hit in row["hits"]] == np.argsort(distances)[1:6].tolist()
+
+
+def test_a_point_that_reaches_many_cells_is_held_once():
+    rng = np.random.default_rng(0)
+    living, asking = rng.normal(size=(2560, 28)), rng.normal(size=(1000, 28))
+    residents = cell_of(living, cell=np.ones(len(living), np.int64))
+    planes = fit_planes(residents, largest_part=10)
+    cells = follow_planes(residents, planes)["cell"].unique().to_pylist()
+    box = {"dataset": "a", "low": [-9.0] * 28, "high": [9.0] * 28}
+    boxes = pa.Table.from_pylist([{"node": cell, **box} for cell in cells])
+    level = pa.concat_tables([planes, boxes], promote_options="default")
+    probes = cell_of(asking, cell=np.ones(len(asking), np.int64), radius=np.full(len(asking), 99.0))
+    routed = pa.Table.from_batches(follow_top_planes(level, 1.0, probes.to_batches()))
+    assert len(cells) == 256 and routed.nbytes < probes.nbytes + 9 * len(cells) * len(asking)
+    assert routed.drop_columns("parts") == probes
+    assert all(sorted(parts) == sorted(cells) for parts in routed["parts"].to_pylist())
