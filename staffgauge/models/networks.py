@@ -174,7 +174,7 @@ def _train(
 ) -> Iterator[dict[Run, Fit]]:
     """Train, validate and save the runs of a data set, an epoch at a time, until each stops."""
     # The cache spares every epoch a read of the shared folder, from which lost blocks come back.
-    train = shards.rows.where("split = 'train'").persist()
+    train = shards.rows.where("split = 'train'").drop("dataset", "split").persist()
     tasks = math.ceil(shards.count / _VALIDATED_SHARDS_PER_TASK)
     validation = shards.rows.where("split = 'validation'").coalesce(tasks).persist()
     try:
@@ -183,12 +183,13 @@ def _train(
                 yield {run: running.pop(run).fit for run in ended}
             if not running:
                 return
-            starts = {run.name: own.start(settings) for run, own in running.items()}
-            learn = partial(_learn, starts, settings)
+            # A task trains one network on one shard. The short ones come last and fill the gaps.
+            by_size = sorted(running.items(), key=lambda entry: -len(entry[1].network.weights))
+            learn = [partial(_learn, run, own.start(settings), settings) for run, own in by_size]
             learned = sum_over_shards(train, learn, shards.count, FAN_IN, _COLLECTED_STATES)
             losses = {run: own.advance(learned[run.name]) for run, own in running.items()}
             bare = {run.name: replace(own.network, optimizer=None) for run, own in running.items()}
-            errors = sum_over_shards(validation, partial(_validate, bare), shards.count)
+            errors = sum_over_shards(validation, [partial(_validate, bare)], shards.count)
             for run, own in running.items():
                 own.close(losses[run], errors.get(run.name), settings)
                 if journal:
@@ -225,13 +226,10 @@ def _validate(networks: Mapping[str, Network], shard: int, rows: pa.Table) -> Su
         yield name, error_sums(headcounts, network.predict(matrix))
 
 
-def _learn(
-    starts: Mapping[str, _Start], settings: TrainSettings, shard: int, rows: pa.Table
-) -> Sums:
+def _learn(run: Run, start: _Start, settings: TrainSettings, shard: int, rows: pa.Table) -> Sums:
     matrix, headcounts = as_matrix(rows["vector"]), rows["headcount"].to_numpy().astype(np.float32)
-    for name, start in starts.items():
-        rng = np.random.default_rng([settings.seed, start.epoch, shard])
-        yield name, _epoch(start, matrix, headcounts, settings, rng)
+    rng = np.random.default_rng([settings.seed, start.epoch, shard])
+    yield run.name, _epoch(start, matrix, headcounts, settings, rng)
 
 
 def _epoch(

@@ -1,7 +1,8 @@
 """Adding up fixed-size arrays that every partition computes from its rows."""
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 from operator import itemgetter
 
 import numpy as np
@@ -36,18 +37,23 @@ def sum_by_name(rows: DataFrame, summands: Summands, fan_in: int = FAN_IN) -> di
 
 def sum_over_shards(
     rows: DataFrame,
-    summands: ShardSummands,
+    summands: Sequence[ShardSummands],
     shards: int,
     fan_in: int = FAN_IN,
     collected: int = FAN_IN,
 ) -> dict[str, np.ndarray]:
     """As :func:`sum_by_name`, for bounded partitions that hold each ``shard`` whole.
 
-    ``summands`` gets the shard's number, which is below ``shards``, and all its rows at once. The
-    tree follows those numbers, so neither batches nor partitions affect how a sum is rounded.
-    Tasks merge the partial sums of an array until at most ``collected`` are left.
+    Each of the ``summands`` has tasks of its own, which start in that order. It gets the shard's
+    number, which is below ``shards``, and all its rows at once. The tree follows those numbers, so
+    neither batches nor partitions affect how a sum is rounded. Tasks merge the partial sums of an
+    array until at most ``collected`` are left.
     """
+    partial = reduce(DataFrame.union, (_of_shards(rows, one) for one in summands))
+    return _total(partial, shards, fan_in, min(collected, fan_in))
 
+
+def _of_shards(rows: DataFrame, summands: ShardSummands) -> DataFrame:
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batches := list(batches):
             held = pa.Table.from_batches(batches)
@@ -55,7 +61,7 @@ def sum_over_shards(
                 whole = held.filter(pc.equal(held["shard"], shard))
                 yield from _packed(_added(summands(shard, whole)), shard).to_batches()
 
-    return _total(rows.mapInArrow(of_partition, _SCHEMA), shards, fan_in, min(collected, fan_in))
+    return rows.mapInArrow(of_partition, _SCHEMA)
 
 
 def _total(partial: DataFrame, sources: int, fan_in: int, collected: int) -> dict[str, np.ndarray]:

@@ -5,11 +5,13 @@ from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from staffgauge import cli
 from staffgauge.domain import PROFESSIONS
 from staffgauge.models import networks
 from staffgauge.models.fitting import Examples, Run, TrainSettings
+from staffgauge.models.layers import ARCHITECTURES
 from staffgauge.models.norm_model import ProgressFiles, fit_models, load_model
 from staffgauge.models.optimizer import Adam, scheduled_rate
 from staffgauge.operators.feature_sets import as_matrix
@@ -175,3 +177,21 @@ def test_an_epoch_collects_one_state_however_many_shards_there_are(food, monkeyp
     monkeypatch.setattr(networks, "_COLLECTED_STATES", networks.FAN_IN)
     summed_at_the_end, from_all_shards = trained()
     assert weights.tolist() == summed_at_the_end.tolist() and from_all_shards > 3 * collected
+
+
+def test_networks_learn_in_tasks_of_their_own_and_as_if_alone(food, tmp_path, monkeypatch):
+    def learned(families):
+        models = fit_models(food, families, replace(BRIEF, rounds=1))
+        return {model.run.family: model.regressor.weights.tolist() for model in models}
+
+    def noted(*arguments):
+        for name, sums in learn(*arguments):
+            (tmp_path / f"{TaskContext.get().partitionId():02d} {name}").touch()
+            yield name, sums
+
+    alone, learn = {family: learned([family])[family] for family in ARCHITECTURES}, networks._learn
+    monkeypatch.setattr(networks, "_learn", noted)
+    assert learned(ARCHITECTURES) == alone
+    tasks, names = zip(*sorted(path.name.split() for path in tmp_path.iterdir()))
+    assert len(set(tasks)) == 12
+    assert names == ("gida_resnet",) * 4 + ("gida_attention",) * 4 + ("gida_mlp",) * 4
